@@ -58,8 +58,9 @@ def retracted_citations(works: DataFrame) -> DataFrame:
 def disruption(works: DataFrame) -> DataFrame:
     """Score each cited and citing work from -1, if all its citers also cite its sources, to 1, if none does."""
     lists = _reference_lists(works)
-    edges = overlaps.memberships(lists).toDF("citing_id", "cited_id")
-    shared = overlaps.shared_members(edges, lists, "citing_id", "cited_id")
+    listed = overlaps.memberships(lists)
+    edges = listed.toDF("citing_id", "cited_id")
+    shared = overlaps.shared_members(edges, listed, "citing_id", "cited_id", sizes=lists)
     building = shared.groupBy(F.col("cited_id").alias("id")).agg(F.count_distinct("citing_id").alias("n_building"))
     received = edges.groupBy(F.col("cited_id").alias("id")).count()
     counts = received.join(lists.select("id"), "id").join(building, "id", "left").fillna({"n_building": 0})

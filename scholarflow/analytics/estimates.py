@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions import links
 from scholarflow.functions.text import tokens
-from scholarflow.scratch import materialize, materialize_with
+from scholarflow.scratch import materialize
 from scholarflow.search.indexing import text_of
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -51,7 +51,7 @@ def frequent_tokens(works: DataFrame, min_share: float = 0.001) -> DataFrame:
     costs less than the second pass over the texts that a heavy-hitter sketch would need for its counts.
     """
     occurrences = works.select(F.explode(tokens(text_of(works, ["abstract"]))).alias("token"))
-    counts, totals = materialize_with(occurrences.groupBy("token").agg(F.count("*").alias("occurrences")), all=F.sum("occurrences"))
-    total = totals["all"] or 0
+    counts = materialize(occurrences.groupBy("token").agg(F.count("*").alias("occurrences")))
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
     frequent = counts.where(F.col("occurrences") / max(total, 1) >= min_share)
     return frequent.withColumn("total_tokens", F.lit(total).cast("bigint"))

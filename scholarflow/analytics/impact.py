@@ -17,7 +17,8 @@ def author_impact(works: DataFrame) -> DataFrame:
     bylines = overlaps.as_sets(works, links.author_ids(), links.cited_ids().alias("cited"))
     edges = bylines.select(F.col("id").alias("citing_id"), F.explode("cited").alias("cited_id"))
     received = edges.groupBy(F.col("cited_id").alias("id")).agg(F.count("*").alias("citations"))
-    own = overlaps.shared_members(edges, bylines, "citing_id", "cited_id").groupBy("member").count()
+    on_both = overlaps.shared_members(edges, overlaps.memberships(bylines), "citing_id", "cited_id", sizes=bylines)
+    own = on_both.groupBy("member").count()
 
     # The window sees one row per distinct citation count of an author, not one per work.
     histogram = (

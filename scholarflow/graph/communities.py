@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.overlaps import LARGE_SET, largest_set, memberships
 from scholarflow.operators.ranking import top_per_group
-from scholarflow.scratch import materialize, materialize_and_count
+from scholarflow.scratch import materialize
 
 
 def propagate_labels(teams: DataFrame, iterations: int, large: int = LARGE_SET) -> DataFrame:
@@ -24,13 +24,13 @@ def propagate_labels(teams: DataFrame, iterations: int, large: int = LARGE_SET)
     """
     listed = memberships(teams, "size", "weight")
     in_large = listed.where(F.col("size") > large)
-    mains, n_mains = materialize_and_count(in_large.groupBy("member").agg(largest_set(large)["id"].alias("main")))
-    links = materialize(_links(listed, mains))
+    mains = materialize(in_large.groupBy("member").agg(largest_set(large)["id"].alias("main")))
+    links, any_large = materialize(_links(listed, mains)), not mains.isEmpty()
 
     labels = links.where(F.col("member") == F.col("neighbour")).select("member", F.col("member").alias("label"))
     for _ in range(iterations):
         votes = join_skewed(links, labels.withColumnRenamed("member", "neighbour"), "neighbour").drop("neighbour")
-        scores = _with_tallies(votes, in_large, mains, labels) if n_mains else _total(votes, "member", "label")
+        scores = _with_tallies(votes, in_large, mains, labels) if any_large else _total(votes, "member", "label")
         best = F.min(F.struct(-F.col("weight"), "label"))["label"]
         labels = materialize(scores.groupBy("member").agg(best.alias("label")))
     return labels

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_skewed
-from scholarflow.scratch import materialize, materialize_and_count
+from scholarflow.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood or component is ever gathered in one place.
     """
     proper = F.col("a") != F.col("b")
-    edges, remaining = materialize_and_count(_undirected(edges), proper)
+    edges = materialize(_undirected(edges))
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     merges: list[DataFrame] = []
-    while remaining:
-        edges, seed = edges.where(proper), F.lit(len(merges))
+    while not (edges := edges.where(proper)).isEmpty():
+        seed = F.lit(len(merges))
         leader = F.when(F.xxhash64(seed, "a") <= F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         offers = edges.select(F.explode(F.array("a", "b")).alias("id"), leader.alias("into"))
         merge = materialize(offers.groupBy("id").agg(F.min_by("into", F.xxhash64(seed, "into")).alias("into")))
         for end in ("a", "b"):
             edges = join_skewed(edges.withColumnRenamed(end, "id"), merge.withColumnRenamed("into", end), "id").drop("id")
-        edges, remaining = materialize_and_count(_undirected(edges.where(proper)))
+        edges = materialize(_undirected(edges.where(proper)))
         merges.append(merge)
 
     # From the last and smallest merge back to the first, each node takes the root of the one it went into.

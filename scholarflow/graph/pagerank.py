@@ -1,13 +1,21 @@
-"""PageRank over adjacency lists."""
+"""PageRank as a sum over path lengths.
+
+An iteration gives every node the same base amount plus what flows in along edges. By linearity, the final
+score is a weighted sum of *waves*: wave k is what reaches each node over paths of exactly k edges when all
+nodes start with 1. Computing the waves instead of the scores gives the same result and has two advantages.
+No total is needed between two hops, so several hops run as one job with one shuffle each; and in a
+citation network, where paths mostly lead back in time, the waves thin out quickly.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.operators.joins import shuffle_partitions
-from scholarflow.scratch import materialize_and_count, materialize_with
+from scholarflow.operators.joins import shuffle_partitions, union_all
+from scholarflow.scratch import materialize
+
+HOPS_PER_STEP = 5
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -15,32 +23,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iteratio
 
     ``edges`` are distinct ``(source, target)`` pairs of nodes. One node's outgoing edges have to fit in a
     row, as a reference list does; incoming edges may be any number, and are summed before the shuffle.
-
-    The adjacency lists are partitioned once and cached, so an iteration moves only scores. What does not
-    flow along edges, by damping or from nodes without any, is spread evenly and needs just one total.
+    The score of nodes without outgoing edges is spread evenly.
     """
-    nodes, n_nodes = materialize_and_count(nodes.select("id"))
-    edges, _ = materialize_and_count(edges.select("source", "target"))
-    lists = (
-        edges.repartition(shuffle_partitions(edges), "source")
-        .groupBy(F.col("source").alias("id"))
-        .agg(F.collect_list("target").alias("targets"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    inflows, even_share = nodes.withColumn("inflow", F.lit(0.0)).limit(0), 1 / max(n_nodes, 1)
-    received = F.coalesce("inflow", F.lit(0.0))
-    try:
-        for _ in range(iterations):
-            flows = lists.join(inflows.hint("shuffle_hash"), "id", "left").select(
-                F.explode("targets").alias("id"), (damping * (received + even_share) / F.size("targets")).alias("flow")
-            )
-            inflows, totals = materialize_with(flows.groupBy("id").agg(F.sum("flow").alias("inflow")), flowed=F.sum("inflow"))
-            even_share = (1 - (totals["flowed"] or 0.0)) / max(n_nodes, 1)
-    finally:
-        lists.unpersist()
-    degrees = edges.groupBy(F.col("target").alias("id")).count()
+    edges = materialize(edges.select("source", "target"))
+    start = materialize(nodes.select("id", F.lit(1.0).alias("amount"), F.lit(0).alias("hops")))
+    waves = union_all([start, *_waves(start, edges, damping, iterations)])
+
+    totals = dict(waves.groupBy("hops").agg(F.sum("amount")).collect())
+    bases: list[float] = []
+    for _ in range(iterations + 1):
+        flowing = sum(base * totals.get(hops, 0.0) for hops, base in enumerate(reversed(bases), start=1))
+        bases.append((1 - flowing) / totals.get(0, 1.0))
+
+    parts = waves.select("id", (F.col("amount") * F.get(F.lit(bases[::-1]), F.col("hops"))).alias("part"))
     return (
-        nodes.join(inflows, "id", "left")
-        .join(degrees, "id", "left")
-        .select("id", (received + even_share).alias("score"), F.coalesce("count", F.lit(0)).alias("in_degree"))
+        parts.unionByName(edges.withColumnRenamed("target", "id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.sum("part").alias("score"), F.count("source").alias("in_degree"))
     )
+
+
+def _waves(wave: DataFrame, edges: DataFrame, damping: float, count: int) -> list[DataFrame]:
+    """Stored tables of ``(id, amount, hops)``. The hops of one step share a single shuffle of the edges."""
+    lists = materialize(edges.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets")))
+    share = damping * F.col("amount") / F.size("targets")
+    stored, pending = [], []
+    for hops in range(1, count + 1):
+        flows = lists.join(wave.hint("shuffle_hash"), "id").select(F.explode("targets").alias("id"), share.alias("share"))
+        # The next join would add this filter to its own copy of the wave, and Spark would then run both.
+        wave = flows.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("share").alias("amount"))
+        pending.append(wave.withColumn("hops", F.lit(hops)))
+        if len(pending) == HOPS_PER_STEP or hops == count:
+            stored.append(materialize(union_all(pending)))
+            wave, pending = stored[-1].where(F.col("hops") == hops), []
+    return stored

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_in_tiles, join_skewed, union_all
-from scholarflow.scratch import materialize, materialize_and_count, materialize_with
+from scholarflow.scratch import materialize
 
 # A search keeps its levels as separate tables until there are this many, and then stores them as one.
 LEVELS_PER_TABLE = 16
@@ -39,10 +38,10 @@ def follow_chains(successors: DataFrame, scope: Sequence[str] = ()) -> DataFrame
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        advanced, totals = materialize_with(advanced, walks=F.count("*"), ended=F.count_if("ended"))
+        advanced = materialize(advanced)
         finished.append(advanced.where("ended"))
         walking = advanced.where(~F.col("ended"))
-        if totals["ended"] in (0, totals["walks"]):
+        if finished[-1].isEmpty():
             break
     ended = F.col("ended")
     return union_all([walking, *finished]).select(
@@ -61,15 +60,14 @@ def breadth_first(start: DataFrame, edges: DataFrame) -> DataFrame:
     Only each new level is written, never the nodes that are already known.
     """
     edges = materialize(edges.select("source", "target"))
-    level, size = materialize_and_count(start.select("id", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
-    levels = [level]
-    for distance in count(1):
-        if not size:
-            break
+    level = materialize(start.select("id", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
+    levels, distance = [level], 0
+    while not level.isEmpty():
+        distance += 1
         leaving = join_skewed(edges, level.select(F.col("id").alias("source")), "source", "left_semi")
         reached = leaving.groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
         new = reached.join(union_all(levels).select("id", "distance"), "id", "left").where(F.col("distance").isNull())
-        level, size = materialize_and_count(new.select("id", F.lit(distance).alias("distance"), "via"))
+        level = materialize(new.select("id", F.lit(distance).alias("distance"), "via"))
         levels.append(level)
         if len(levels) > LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels))]
@@ -83,13 +81,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths by all known ones, which doubles the length covered.
     """
     different = F.col("source") != F.col("target")
-    paths, longest = materialize_and_count(edges.where(different).select("source", "target", F.lit(1).alias("hops")).distinct())
+    paths = materialize(edges.where(different).select("source", "target", F.lit(1).alias("hops")).distinct())
     reach = 1
-    while longest:
-        heads = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("middle"))
+    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        heads = longest.select("source", F.col("target").alias("middle"))
         extended = join_in_tiles(heads, paths.withColumnRenamed("source", "middle"), "middle")
         longer = extended.where(different).select("source", "target", (F.col("hops") + reach).alias("hops"))
         reach *= 2
-        shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths, longest = materialize_and_count(shortest, F.col("hops") == reach)
+        paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
     return paths

@@ -43,20 +43,23 @@ def largest_set(large: int) -> Column:
     return F.max(F.when(F.col("size") > large, F.struct("size", "id")))
 
 
-def shared_members(pairs: DataFrame, sets: DataFrame, left: str, right: str) -> DataFrame:
+def shared_members(
+    pairs: DataFrame, listed: DataFrame, left: str, right: str, sizes: DataFrame | None = None
+) -> DataFrame:
     """``(left, right, member)`` for every member that the two sets named by a pair have in common.
 
-    The members of the smaller set are looked up in the larger, so a pair costs the smaller size.
+    The sets are given as ``(id, member)`` rows, so they may be of any size; pass their ``(id, size)`` if
+    that is at hand. The members of the smaller set are looked up in the larger, so a pair costs only the
+    smaller size.
     """
+    sizes = listed.groupBy("id").count() if sizes is None else sizes.select("id", "size")
     sized = pairs.select(left, right)
     for side in (left, right):
-        sized = join_skewed(sized, sets.select(F.col("id").alias(side), F.col("size").alias(f"{side}_size")), side)
+        sized = join_skewed(sized, sizes.toDF(side, f"{side}_size"), side)
     smaller = F.when(F.col(f"{left}_size") <= F.col(f"{right}_size"), F.col(left)).otherwise(F.col(right))
     larger = F.when(F.col("id") == F.col(left), F.col(right)).otherwise(F.col(left))
-    probes = join_skewed(sized.select(left, right, smaller.alias("id")), sets.select("id", "members"), "id").select(
-        left, right, larger.alias("id"), F.explode("members").alias("member")
-    )
-    return join_skewed(probes, memberships(sets), ["id", "member"], "left_semi").select(left, right, "member")
+    probes = join_skewed(sized.select(left, right, smaller.alias("id")), listed, "id").withColumn("id", larger)
+    return join_skewed(probes, listed, ["id", "member"], "left_semi").select(left, right, "member")
 
 
 def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scholarflow.entities import Entity
 from scholarflow.functions.text import tokens
 from scholarflow.operators.ranking import Order, with_position
-from scholarflow.scratch import materialize_with
+from scholarflow.scratch import materialize
 from scholarflow.search.filters import query_words
 from scholarflow.search.indexing import text_of
 
@@ -40,15 +40,15 @@ def count_facets(hits: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
         F.struct(F.lit(name).cast("string").alias("facet"), values.cast("array<string>").alias("values"))
         for name, values in listed.items()
     ]
-    counts, totals = materialize_with(
+    counts = materialize(
         hits.select(F.inline(F.array(*entries)))
         .select("facet", F.explode("values").alias("value"))
         .where(F.col("value") != "")
         .groupBy("facet", "value")
-        .agg(F.count("*").alias("n_hits")),
-        hits=F.max(F.when(F.col("facet").isNull(), F.col("n_hits"))),
+        .agg(F.count("*").alias("n_hits"))
     )
-    return counts.where(F.col("facet").isNotNull()).withColumn("share", F.col("n_hits") / (totals["hits"] or 1))
+    total = counts.where(F.col("facet").isNull()).select("n_hits").scalar()
+    return counts.where(F.col("facet").isNotNull()).withColumn("share", F.col("n_hits") / total)
 
 
 def rank_by_relevance(
@@ -56,8 +56,8 @@ def rank_by_relevance(
 ) -> DataFrame:
     """The ``top`` records for a query by Okapi BM25, as ``(rank, id, score)``.
 
-    One pass reduces every text to its length and the frequencies of the query's words, and gathers the
-    collection statistics on the way. Scores that agree to six decimals are ordered by id.
+    One pass reduces every text to its length and the frequencies of the query's words; the
+    collection statistics come from that small table. Scores that agree to six decimals are ordered by id.
     """
     words = query_words(records.sparkSession, query)
     frequency = {f"tf_{index}": word for index, word in enumerate(words)}
@@ -66,12 +66,12 @@ def rank_by_relevance(
         F.size("tokens").alias("length"),
         *[(F.size("tokens") - F.size(F.array_remove("tokens", word))).alias(tf) for tf, word in frequency.items()],
     )
-    counted, totals = materialize_with(
-        counted,
-        texts=F.count_if(F.col("length") > 0),
-        mean_length=F.avg(F.nullif("length", F.lit(0))),
-        **{tf: F.count_if(F.col(tf) > 0) for tf in frequency},
-    )
+    counted = materialize(counted)
+    totals = counted.agg(
+        F.count_if(F.col("length") > 0).alias("texts"),
+        F.avg(F.nullif("length", F.lit(0))).alias("mean_length"),
+        *[F.count_if(F.col(tf) > 0).alias(tf) for tf in frequency],
+    ).first()
 
     saturation = k1 * (1 - b + b * F.col("length") / (totals["mean_length"] or 1.0))
     score = F.lit(0.0)

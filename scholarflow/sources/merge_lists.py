@@ -13,7 +13,7 @@ from scholarflow.functions.arrays import bind
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import usable_merges
 from scholarflow.operators.parsing import is_blank
-from scholarflow.scratch import materialize_with
+from scholarflow.scratch import materialize
 from scholarflow.sources.snapshot import read_lines
 
 
@@ -29,9 +29,9 @@ def scan_merge_lists(
     folder = f"{filesystem.escape_glob(root)}/merged_ids"
     lines = read_lines(spark, root, [f"{folder}/{item.name}/*.gz" for item in entities if item.has_merge_list])
     lines = lines.where(F.col("path").rlike(r"\Amerged_ids/[^/]+/[^/]+\.gz\z"))
-    first_lines = lines.groupBy("path").agg(F.min("serial").alias("start"), F.min_by("line", "serial").alias("header"))
-    headers, totals = materialize_with(first_lines, width=F.max(F.size(F.split("header", ","))))
-    width = totals["width"] or 1
+    first_line = [F.min("serial").alias("start"), F.min_by("line", "serial").alias("header")]
+    headers = materialize(lines.groupBy("path").agg(*first_line))
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
 
     places = F.array(*[F.array_position(_cells("header", width), name).cast("int") - 1 for name in columns])
     rows = (
