@@ -13,7 +13,6 @@ from scholarflow.graph.paths import breadth_first
 from scholarflow.operators import overlaps
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import merged_ids_of
-from scholarflow.scratch import materialize
 
 
 def references(works: DataFrame) -> DataFrame:

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scholarflow.functions.arrays import bind, length
+from scholarflow.functions.arrays import bind, flatten_present, length
 
 _ENTRY_BITS = 32
 
 
-def _positions(listed: Column) -> Column:
-    return F.coalesce(F.array_compact(listed), F.array())
-
-
 def rebuild_abstract(index: Column) -> Column:
     """The words in position order, joined by single spaces; null for a null or entryless index.
 
@@ -22,14 +18,12 @@ def rebuild_abstract(index: Column) -> Column:
     # Position and entry number are packed into one long, so that the sort runs on a primitive array.
     slots = F.transform(
         F.map_values(index),
-        lambda listed, entry: F.transform(
-            _positions(listed), lambda position: F.shiftleft(position.cast("bigint"), _ENTRY_BITS) + entry
-        ),
+        lambda listed, entry: F.transform(listed, lambda spot: F.shiftleft(spot.cast("bigint"), _ENTRY_BITS) + entry),
     )
     words = bind(
         F.map_keys(index),
         lambda entries: F.transform(
-            F.sort_array(F.flatten(slots)),
+            F.sort_array(flatten_present(slots)),
             lambda slot: F.get(entries, slot.bitwiseAND(2**_ENTRY_BITS - 1).cast("int")),
         ),
     )
@@ -48,4 +42,4 @@ def abstract_words(index: Column) -> Column:
 
 def word_positions(index: Column) -> Column:
     """All non-null positions of an index, with repeats."""
-    return F.flatten(F.transform(F.map_values(index), _positions))
+    return flatten_present(F.map_values(index))

@@ -21,6 +21,11 @@ def length(values: Column | str) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0))
 
 
+def flatten_present(lists: Column) -> Column:
+    """The non-null elements of an array of arrays. With ``flatten``, one null array makes the result null."""
+    return F.array_compact(F.flatten(F.array_compact(lists)))
+
+
 def comma_join(values: Column | str) -> Column:
     """The non-null, non-empty elements joined by commas; null if there are none."""
     return F.nullif(F.array_join(F.array_remove(values, ""), ","), F.lit(""))

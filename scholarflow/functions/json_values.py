@@ -15,7 +15,8 @@ END_OF_LINE = "__end_of_line__"
 
 _NUMBER_TAG = "__number__:"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_NEXT_NUMBER = rf'(?:{_STRING}|[^"\d-]++)*+'
 
 # Variants hold an integer beyond 64 bits as a decimal of 19 or more digits.
 _INTEGER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))"
@@ -61,6 +62,11 @@ def is_empty(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null")).isin("null", '""', "[]", "{}")
 
 
+def fractions_as_doubles(json: Column) -> Column:
+    """Give fractions an exponent. A variant then holds ``2.0`` as a double, which does not pass for 2."""
+    return F.regexp_replace(json, rf'\G((?:{_STRING}|[^".]++|\.\d++[eE])*+\.\d++)', "$1e0")
+
+
 def protect_numbers(json: Column) -> Column:
     """Turn the numbers of a JSON text into tagged strings, so that parsing keeps their spelling.
 

@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.entities import ENTITIES, Entity
@@ -19,9 +19,8 @@ from scholarflow.ingest import open_schema as open_schemas
 from scholarflow.ingest.screening import account_for, screen
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.conform import apply_types
-from scholarflow.operators.joins import union_all
-from scholarflow.operators.merges import merged_id_set, merged_ids_of
-from scholarflow.operators.ranking import first_per_key
+from scholarflow.operators.joins import join_skewed, union_all
+from scholarflow.operators.merges import merged_id_set
 from scholarflow.scratch import materialize, temporary_folder, write_and_read
 from scholarflow.sinks.ledger import plan_load
 from scholarflow.sinks.store import Store
@@ -82,10 +81,10 @@ def load_snapshot(
 
 @dataclass(frozen=True)
 class Load:
-    """Where loaded lines go and by which rules. Batch and streaming loads share it."""
+    """Where lines go and by which rules, for batch and streaming loads. ``merged`` is a ``merged_id_set``."""
 
     store: Store
-    merged_ids: DataFrame
+    merged: DataFrame
     open_schema: bool = False
     cleaner: Cleaner = clean
 
@@ -96,47 +95,51 @@ class Load:
         due = [item for item in entities if sizes[item.name] or not self.store.records(item).exists()]
         if not due:
             return
-        with temporary_folder(spark, "landing") as landing, ThreadPoolExecutor(len(due)) as pool:
+        with temporary_folder(spark, "load") as scratch, ThreadPoolExecutor(len(due)) as pool:
 
             @inheritable_thread_target(spark)
             def load_entity(entity: Entity) -> DataFrame:
                 lines = read_listed_files(spark, root, sizes[entity.name])
-                return self.load_lines(lines, entity, f"{landing}/{entity.name}")
+                return self.load_lines(lines, entity, f"{scratch}/{entity.name}")
 
-            account_for(self.store, files, union_all(pool.map(load_entity, due)), self.merged_ids)
+            account_for(self.store, files, union_all(pool.map(load_entity, due)), self.merged)
 
-    def load_lines(self, lines: DataFrame, entity: Entity, landing: str) -> DataFrame:
-        """Upsert the sound records among ``(path, line, serial)`` rows into the entity's dataset.
+    def load_lines(self, lines: DataFrame, entity: Entity, scratch: str) -> DataFrame:
+        """Write the sound records among ``(path, line, serial)`` rows to the entity's dataset.
 
-        Lines are parsed and cleaned once, without a shuffle, into the new folder ``landing``. The cleaned
-        records then take one shuffle, by id, which serves both deduplication and the merge list.
+        Lines are parsed and cleaned once and stay where they are. Which of them are merged away, repeated or
+        already stored is decided on a narrow table of ids. Those exceptions are written out, so that Spark
+        knows their size: if they are few enough to broadcast, no whole record is ever shuffled.
 
         Returns:
-            ``(entity, path, serial, id, fault, line)`` for every line, read from ``landing``. The text is
-            kept for faulty lines only.
+            ``(entity, id, path, digest, serial, fault, line)`` for every line, kept in the folder ``scratch``.
+            Only faulty lines have their text.
         """
-        landed = write_and_read(self._cleaned(lines, entity), landing)
-        sound = landed.where(F.col("_fault").isNull())
-        latest = first_per_key(sound, ["id"], [F.desc("_path"), F.desc("_serial")]).drop(*_BOOKKEEPING)
-        records = latest.join(merged_ids_of(self.merged_ids, entity), "id", "left_anti")
-
         dataset = self.store.records(entity)
-        if self.open_schema:
-            open_schemas.migrate(dataset, records.schema)
-        dataset.upsert(records, unless=_stored_record_stays)
-        return landed.select(
-            F.lit(entity.name).alias("entity"),
-            "id",
-            *[F.col(name).alias(name[1:]) for name in ("_path", *_BOOKKEEPING)],
-        )
+        cleaned = self._cleaned(lines, entity).persist(StorageLevel.DISK_ONLY)
+        try:
+            narrow = [F.col(name).alias(name[1:]) for name in (*LINEAGE, *_BOOKKEEPING)]
+            screened = write_and_read(cleaned.select("id", *narrow), f"{scratch}/screened")
+            stored = dataset.read() if dataset.exists() else None
+            exceptions = write_and_read(self._exceptions(screened, entity, stored), f"{scratch}/exceptions")
+
+            sound = cleaned.where(F.col("_fault").isNull())
+            if self.open_schema:
+                open_schemas.migrate(dataset, sound.schema)
+            dataset.insert(sound.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING))
+            replacements = exceptions.where(~F.col("superseded"))
+            if stored is not None and not replacements.isEmpty():
+                dataset.upsert(sound.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING))
+        finally:
+            cleaned.unpersist()
+        return screened.withColumn("entity", F.lit(entity.name))
 
     def _cleaned(self, lines: DataFrame, entity: Entity) -> DataFrame:
-        schema, record = entity.schema, F.col("record")
+        lines = lines.withColumn("entity", F.lit(entity.name))
+        schema = entity.schema
         if self.open_schema:
-            schema = open_schemas.learn_schema(lines, entity, self.store.fields(entity))
-            record = record.cast(open_schemas.with_distinct_names(schema, (*LINEAGE, *_BOOKKEEPING)))
-        screened = screen(lines.withColumn("entity", F.lit(entity.name)), [entity], schema)
-        raw = screened.withColumn("record", record).select(
+            schema = open_schemas.learn_schema(lines, entity, self.store.fields(entity), (*LINEAGE, *_BOOKKEEPING))
+        raw = screen(lines, [entity], schema).select(
             "record.*",
             F.col("path").alias("_path"),
             F.xxhash64("line").alias("_digest"),
@@ -146,13 +149,20 @@ class Load:
         )
         return apply_types(self.cleaner(raw, entity), entity.types)
 
-
-def _stored_record_stays(stored: DataFrame, incoming: DataFrame) -> Column:
-    """It stays if it comes from a greater path, or if the same line of the same file came again."""
-    if "_path" not in stored.columns:
-        return F.lit(False)
-    repeated = (stored["_path"] == incoming["_path"]) & (stored["_digest"] == incoming["_digest"])
-    return (stored["_path"] > incoming["_path"]) | repeated
+    def _exceptions(self, screened: DataFrame, entity: Entity, stored: DataFrame | None) -> DataFrame:
+        """``(_serial, superseded)`` for the sound lines that are left out or else replace a stored record."""
+        sound = screened.where(F.col("fault").isNull())
+        copies = sound.groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct("path", "serial")).alias("last"))
+        earlier = join_skewed(sound, copies.where(F.col("n") > 1), "id").where(F.col("serial") != F.col("last.serial"))
+        merged = join_skewed(sound, self.merged.where(F.col("entity") == entity.name), "id", "left_semi")
+        verdicts = [lines.select("serial", F.lit(True).alias("loses")) for lines in (earlier, merged)]
+        if stored is not None:
+            origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]
+            came_again = (F.col("_path") == F.col("path")) & (F.col("_digest") == F.col("digest"))
+            loses = (F.col("_path") > F.col("path")) | came_again
+            verdicts.append(join_skewed(sound, stored.select("id", *origin), "id").select("serial", loses.alias("loses")))
+        by_line = union_all(verdicts).groupBy(F.col("serial").alias("_serial"))
+        return by_line.agg((F.count_if("loses") > 0).alias("superseded"))
 
 
 def _batches(files: Sequence[Row], max_bytes: int) -> Iterator[list[Row]]:

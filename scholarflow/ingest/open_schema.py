@@ -1,7 +1,7 @@
 """Open schemas: fields that no schema names become typed columns as they arrive.
 
 A new field gets the type its values have. Integers and fractions together give ``double``, other mixes of
-scalars give ``string``, and a mix of scalars, lists and objects gives ``variant``, so no value is lost.
+scalars and integers beyond 64 bits give ``string``, and a mix of scalars, lists and objects gives ``variant``.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarflow.entities import Entity
-from scholarflow.functions import json_values
 from scholarflow.operators.columns import column
 from scholarflow.operators.fields import MAX_FIELDS, TooManyFields, field_shapes
 from scholarflow.operators.nested import Steps, type_at, values_at, without_lists
+from scholarflow.operators.parsing import JSON_NAME
 from scholarflow.scratch import materialize
 from scholarflow.sinks.datasets import Dataset
 
@@ -33,17 +33,23 @@ class _Shape:
     children: dict[str | None, _Shape] = field(default_factory=lambda: defaultdict(_Shape))
 
 
-def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int = MAX_FIELDS) -> T.StructType:
+def learn_schema(
+    lines: DataFrame, entity: Entity, known: Dataset, reserved: Sequence[str] = (), limit: int = MAX_FIELDS
+) -> T.StructType:
     """The entity's schema, widened by the fields in ``lines`` and those that ``known`` holds from before.
 
     ``known`` is updated. Fields are ordered by when they first arrived, so earlier columns keep their place.
+    A name that is ``reserved``, or differs from an earlier one only in case, gets an underscore added.
 
     Raises:
         TooManyFields: If there are more than ``limit`` fields. Nothing is stored then.
     """
     maps = [item.name for item in entity.schema if isinstance(item.dataType, T.MapType)]
-    shapes = field_shapes(F.col("line"), opaque=[*maps, *entity.drop], scalar_type=_storable_type)
-    seen = lines.select(F.inline(shapes), F.current_timestamp().alias("first_seen"))
+    seen = field_shapes(lines, opaque=[*maps, *entity.drop]).select(
+        "steps",
+        F.when(F.col("overflows"), "string").otherwise(F.col("json_type")).alias("json_type"),
+        F.current_timestamp().alias("first_seen"),
+    )
     if known.exists():
         seen = seen.unionByName(known.read())
     seen = materialize(seen.groupBy(*known.key).agg(F.min("first_seen").alias("first_seen")))
@@ -53,7 +59,7 @@ def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int =
     if len(rows) > limit:
         raise TooManyFields(entity.name, limit)
     known.replace(seen)
-    return widen(entity.schema, rows)
+    return _with_distinct_names(widen(entity.schema, rows), reserved)
 
 
 def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Iterable[str]]]) -> T.StructType:
@@ -67,22 +73,6 @@ def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Ite
     return _type_for(root, schema)
 
 
-def with_distinct_names(data_type: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
-    """Add underscores to names that differ from an earlier one only in case, which Spark cannot tell apart."""
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(with_distinct_names(data_type.elementType))
-    if not isinstance(data_type, T.StructType):
-        return data_type
-    renamed, taken = T.StructType(), set(reserved)
-    for item in data_type:
-        name = item.name
-        while not name or name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        renamed.add(name, with_distinct_names(item.dataType))
-    return renamed
-
-
 def migrate(dataset: Dataset, schema: T.StructType) -> None:
     """Rewrite a dataset if ``schema`` changes the type of a stored field. New fields need no rewrite."""
     if not dataset.exists():
@@ -112,13 +102,6 @@ def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str]
     return records.select("id", F.inline(listed)).withColumn("value", F.explode("values")).drop("values")
 
 
-def _storable_type(value: Column) -> Column:
-    """An integer beyond 64 bits is kept as its digits."""
-    json_type = json_values.scalar_type(value)
-    overflows = F.when(json_type == "long", value.try_cast("bigint").isNull())
-    return F.when(overflows, "string").otherwise(json_type)
-
-
 def _type_for(shape: _Shape, declared: T.DataType | None) -> T.DataType:
     kinds = shape.json_types | ({"list"} if None in shape.children else set())
     if isinstance(declared, T.ArrayType) or (declared is None and kinds == {"list"}):
@@ -136,6 +119,22 @@ def _type_for(shape: _Shape, declared: T.DataType | None) -> T.DataType:
     return _SCALARS[kinds.pop()] if len(kinds) == 1 else T.StringType()
 
 
+def _with_distinct_names(data_type: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    renamed, taken = T.StructType(), set(reserved)
+    for item in data_type:
+        name = item.name
+        while not name or name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        metadata = {} if name == item.name else {JSON_NAME: item.name}
+        renamed.add(name, _with_distinct_names(item.dataType), metadata=metadata)
+    return renamed
+
+
 def _extends(new: T.DataType, old: T.DataType) -> bool:
     if isinstance(new, T.ArrayType) and isinstance(old, T.ArrayType):
         return _extends(new.elementType, old.elementType)

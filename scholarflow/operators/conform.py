@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from scholarflow.functions.arrays import names_where
 from scholarflow.functions.typed import strict_cast
-from scholarflow.operators.nested import reshape, type_at, values_at
+from scholarflow.operators.nested import is_multi_valued, reshape, steps_of, type_at, values_at
 
 
 def conform_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -32,10 +33,13 @@ def misfits(schema: StructType, types: Mapping[str, str], record: Column | None
     """
 
     def has_misfit(path: str, type_name: str) -> Column:
-        values = values_at(schema, path, record).cast("array<string>")
-        if "." not in path:
-            values = F.array_remove(values, "")
-        return F.exists(values, lambda value: strict_cast(value, type_name).isNull())
+        def is_misfit(value: Column) -> Column:
+            filled = value.isNotNull() if "." in path else value.cast("string") != ""
+            return filled & strict_cast(value, type_name).isNull()
+
+        if is_multi_valued(schema, path):
+            return F.exists(values_at(schema, path, record), is_misfit)
+        return is_misfit(F.col(path) if record is None else reduce(getitem, steps_of(path), record))
 
     pending = _unconverted(schema, types)
     return names_where({path: has_misfit(path, pending[path]) for path in sorted(pending)})

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.functions import json_values
-from scholarflow.functions.arrays import bind
 from scholarflow.scratch import materialize
 
 # More fields than this in one entity means that some object uses data as its keys.
 MAX_FIELDS = 100_000
 
-_FOUND = "array<struct<steps array<string>, json_type string>>"
-_OPEN = "array<struct<steps array<string>, value variant>>"
+_JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "long", float: "double"}
+_SHAPES = "entity string, steps array<string>, json_type string, overflows boolean, n_records bigint"
 
 
 class TooManyFields(ValueError):
@@ -25,53 +26,55 @@ class TooManyFields(ValueError):
         super().__init__(f"{entity} has more than {limit:,} fields; declare objects keyed by data as maps")
 
 
-def field_shapes(
-    line: Column,
-    opaque: Sequence[str] = (),
-    scalar_type: Callable[[Column], Column] = json_values.scalar_type,
-) -> Column:
-    """``(steps, json_type)`` for every object and scalar inside a line that is one JSON object.
-
-    ``steps`` are the member names leading to the value, with a null wherever a list is entered. The
-    top-level members named in ``opaque`` are reported but not looked into. The record is walked level by
-    level inside its row, to whatever depth it has.
-    """
-
-    def children(steps: Column, members: Column) -> Column:
-        return F.transform(F.map_entries(members), lambda entry: _node(steps, entry["key"], entry["value"]))
-
-    def unpack(node: Column) -> Column:
-        value = node["value"]
-        members, items = value.try_cast(json_values.MEMBERS), value.try_cast("array<variant>")
-        return node.withField("members", members).withField("items", items)
-
-    def describe(node: Column) -> Column:
-        json_type = F.when(node["members"].isNotNull(), "object").when(
-            node["items"].isNull(), scalar_type(node["value"])
-        )
-        return F.struct(node["steps"].alias("steps"), json_type.alias("json_type"))
-
-    def expand(node: Column) -> Column:
-        steps = node["steps"]
-        return F.coalesce(
-            F.when(~steps[0].isin(list(opaque)), children(steps, node["members"])),
-            F.transform(node["items"], lambda item: _node(steps, F.lit(None).cast("string"), item)),
-            F.array(),
-        )
+def field_shapes(lines: DataFrame, opaque: Sequence[str] = ()) -> DataFrame:
+    """The places and types of all values in the ``(entity, line)`` rows that are JSON objects.
 
-    def descend(walk: Column, _: Column) -> Column:
-        def next_level(nodes: Column) -> Column:
-            found = F.concat(walk["found"], F.transform(nodes, describe))
-            return _walk(found, F.flatten(F.transform(nodes, expand)))
+    Returns partial counts, ``(entity, steps, json_type, overflows, n_records)``. ``steps`` are the member
+    names leading to a value, with a null wherever a list is entered, and ``overflows`` marks integers beyond
+    64 bits. A record counts once per dotted name and type. Top-level members named in ``opaque`` are
+    reported but not looked into.
 
-        deeper = bind(F.transform(walk["open"], unpack), next_level)
-        return F.when(F.size(walk["open"]) > 0, deeper).otherwise(walk)
-
-    top = children(F.array().cast("array<string>"), json_values.object_members(line))
-    start = _walk(F.array(), top).cast(f"struct<found {_FOUND}, open {_OPEN}>")
-    depth_bound = F.regexp_count(line, F.lit(r"[\[{]"))
-    found = F.aggregate(F.sequence(F.lit(0), depth_bound), start, descend)["found"]
-    return F.filter(found, lambda shape: shape["json_type"].isNotNull())
+    This is the library's one step in Python: Spark has no expression that descends to any depth, and
+    unrolling the levels over variants takes several times as long.
+    """
+    closed = {(name,) for name in opaque}
+
+    def shapes_of(line: bytes) -> frozenset:
+        try:
+            # NaN and Infinity are not JSON, and int() refuses them.
+            record = json.loads(line.decode(errors="replace"), parse_constant=int)
+        except (ValueError, RecursionError):
+            return frozenset()
+        shapes, pending = set(), [((), record)] if type(record) is dict else []
+        while pending:
+            steps, value = pending.pop()
+            kind = type(value)
+            if kind is list:
+                pending += [((*steps, None), item) for item in value]
+            elif kind is dict and steps[:1] not in closed:
+                pending += [((*steps, name), member) for name, member in value.items()]
+            if steps and kind in _JSON_TYPES:
+                shapes.add((steps, _JSON_TYPES[kind], kind is int and not -(2**63) <= value < 2**63))
+        return frozenset(shapes)
+
+    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = Counter(zip(batch["entity"].to_pylist(), map(shapes_of, batch["line"].to_pylist())))
+            counts: Counter = Counter()
+            for (entity, shapes), n_records in layouts.items():
+                counted = set()
+                for steps, json_type, overflows in shapes:
+                    field = (".".join(step for step in steps if step is not None), json_type)
+                    counts[entity, steps, json_type, overflows] += 0 if field in counted else n_records
+                    counted.add(field)
+            rows = [
+                (entity, [step and step.encode(errors="replace").decode() for step in steps], *kind, n_records)
+                for (entity, steps, *kind), n_records in counts.items()
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), ["entity", "steps", "json_type", "overflows", "n_records"])
+
+    return lines.select("entity", F.col("line").cast("binary")).mapInArrow(count_shapes, _SHAPES)
 
 
 def discover_fields(
@@ -84,39 +87,18 @@ def discover_fields(
 
     Returns ``(entity, field, json_type, n_records, conflict)``, where ``conflict`` marks fields with
     several types. Lists are transparent. ``declared`` names, by entity, the top-level members to leave
-    out with all below them. Each record's fields are made distinct inside its row, so only partial counts
-    are shuffled.
+    out with all below them.
 
     Raises:
         TooManyFields: If an entity has more than ``limit`` fields.
     """
+    shapes = field_shapes(lines, opaque)
+    for entity, names in (declared or {}).items():
+        shapes = shapes.where((F.col("entity") != entity) | ~F.col("steps")[0].isin(list(names)))
+    field = F.array_join("steps", ".").alias("field")
+    counts = materialize(shapes.groupBy("entity", field, "json_type").agg(F.sum("n_records").alias("n_records")))
 
-    def is_undeclared(shape: Column) -> Column:
-        known = F.lit(False)
-        for entity, names in (declared or {}).items():
-            known |= (F.col("entity") == entity) & shape["steps"][0].isin(list(names))
-        return ~known
-
-    labels = F.transform(
-        F.filter(field_shapes(F.col("line"), opaque), is_undeclared),
-        lambda shape: F.concat(shape["json_type"], F.lit(" "), F.array_join(shape["steps"], ".")),
-    )
-    parts = F.split("label", " ", 2)
-    counts = materialize(
-        lines.select("entity", F.explode(F.array_distinct(labels)).alias("label"))
-        .groupBy("entity", "label")
-        .agg(F.count("*").alias("n_records"))
-        .select("entity", parts[1].alias("field"), parts[0].alias("json_type"), "n_records")
-    )
     sizes = counts.groupBy("entity").agg(F.count_distinct("field").alias("n_fields"))
     if oversized := sizes.where(F.col("n_fields") > limit).first():
         raise TooManyFields(oversized["entity"], limit)
     return counts.withColumn("conflict", F.count("*").over(Window.partitionBy("entity", "field")) > 1)
-
-
-def _node(steps: Column, step: Column, value: Column) -> Column:
-    return F.struct(F.concat(steps, F.array(step)).alias("steps"), value.alias("value"))
-
-
-def _walk(found: Column, still_open: Column) -> Column:
-    return F.struct(found.alias("found"), still_open.alias("open"))

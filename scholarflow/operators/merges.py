@@ -44,7 +44,7 @@ def exclude_merged(
     return records.join(gone, key == F.col("_gone"), "left_anti")
 
 
-def flag_merged(rows: DataFrame, merged_ids: DataFrame) -> DataFrame:
-    """Add ``is_merged`` to rows with an ``entity`` and a short ``id``, which may repeat at will."""
-    marks = merged_id_set(merged_ids).withColumn("is_merged", F.lit(True))
+def flag_merged(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Add ``is_merged`` to ``(entity, id)`` rows, which may repeat at will, given a :func:`merged_id_set`."""
+    marks = merged.withColumn("is_merged", F.lit(True))
     return join_skewed(rows, marks, ["entity", "id"], "left").fillna({"is_merged": False})

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from scholarflow.functions import json_values
 from scholarflow.functions.arrays import bind
 from scholarflow.operators.columns import with_column_once
 
+# A field's metadata holds its name in the JSON under this key, if that differs from its column name.
+JSON_NAME = "json_name"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -56,7 +59,7 @@ def _plain_record(line: Column, schema: StructType) -> Column:
         has_empty = F.arrays_overlap(F.array(*[record[name] for name in strings]), F.lit(["[]", "{}"]))
         return F.when(complete & ~F.coalesce(odd_id | has_empty, F.lit(False)), record)
 
-    return bind(F.from_json(text, envelope, _STRICT_JSON), if_plain)
+    return bind(F.from_json(text, _as_written(envelope), _STRICT_JSON).cast(envelope), if_plain)
 
 
 def _odd_record(line: Column, schema: StructType) -> Column:
@@ -64,7 +67,8 @@ def _odd_record(line: Column, schema: StructType) -> Column:
         usable_id = json_values.scalar_type(value).isin("string", "long", "double")
         return F.when(name == "id", usable_id).otherwise(~F.to_json(value).isin("[]", "{}"))
 
-    record = F.to_variant_object(F.map_filter(json_values.object_members(line), counts)).try_cast(schema)
+    members = json_values.object_members(json_values.fractions_as_doubles(line))
+    record = F.to_variant_object(F.map_filter(members, counts)).try_cast(_as_written(schema)).cast(schema)
     maps = [item for item in schema if isinstance(item.dataType, MapType)]
 
     def with_ordered_maps(parsed: Column) -> Column:
@@ -75,6 +79,16 @@ def _odd_record(line: Column, schema: StructType) -> Column:
     return bind(record, with_ordered_maps) if maps else record
 
 
+def _as_written(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_as_written(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    return StructType(
+        [StructField(item.metadata.get(JSON_NAME, item.name), _as_written(item.dataType)) for item in data_type]
+    )
+
+
 def _map_in_written_order(line: Column, item: StructField) -> Column:
     """Variants sort their keys, but the order of an inverted index decides between tied words."""
     loose = StructType().add(item.name, MapType(StringType(), VariantType()))

@@ -54,7 +54,7 @@ def write_token_index(token_rows: DataFrame, folder: str) -> DataFrame:
 def lookup_keys(records: DataFrame, entity: Entity, path: str) -> Column:
     """The array of keys under which a record is found by the keyword field at ``path``."""
     keys = F.transform(values_at(records.schema, path), lambda value: lookup_key(_stored(value, entity, path), entity, path))
-    return F.filter(keys, lambda key: key != "")
+    return F.filter(keys, lambda key: key.cast("string") != "")
 
 
 def lookup_key(value: Column, entity: Entity, path: str) -> Column:

@@ -3,8 +3,10 @@
 Parquet has no transactions, so nothing is ever overwritten. Each write adds a numbered folder, which counts
 only once Spark has put ``_SUCCESS`` in it::
 
-    works_2022_10_31/00000001-base/      every row, sorted by key within each file
-    works_2022_10_31/00000002-changes/   rows that replace or delete earlier ones
+    works_2022_10_31/00000001-base/      the whole content, sorted by key within each file
+    works_2022_10_31/00000002-inserts/   more rows, with new keys
+    works_2022_10_31/00000003-upserts/   rows that may replace earlier ones
+    works_2022_10_31/00000004-deletes/   keys that are removed, possibly beside upserted rows
 
 A write that stops halfway leaves the previous state readable. A batch of changes costs its own size, not
 the table's. Use one writer per dataset at a time.
@@ -20,12 +22,13 @@ from pyspark.sql import functions as F
 from scholarflow import filesystem
 from scholarflow.operators.ranking import first_per_key
 
-# Changes are folded into a new base once they outweigh half of the old one, so that a row is rewritten
+# Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
 # only a few times in its life. Opening a folder is charged as reading FOLDER_BYTES.
 FOLDER_BYTES = 4 << 20
 MIN_BYTES_TO_COMPACT = 64 << 20
 
-_BASE, _CHANGES = "base", "changes"
+_BASE, _INSERTS, _UPSERTS, _DELETES = _KINDS = ("base", "inserts", "upserts", "deletes")
+_CHANGES = (_UPSERTS, _DELETES)
 
 
 class Dataset:
@@ -48,11 +51,11 @@ class Dataset:
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no finished write in {self.folder}")
-        base, *changes = map(filesystem.escape_glob, folders)
-        rows = self.spark.read.parquet(base)
+        changes = [folder for folder in folders if folder.endswith(_CHANGES)]
+        rows = self._scan([folder for folder in folders if not folder.endswith(_CHANGES)])
         if not changes:
             return rows
-        log = self.spark.read.option("mergeSchema", True).parquet(*changes)
+        log = self._scan(changes)
         latest = first_per_key(log, self.key, [F.desc("_write"), "_deleted"])
         untouched = rows.join(log.select(*self.key), self.key, "left_anti")
         written = latest.where(~F.col("_deleted")).drop("_write", "_deleted")
@@ -62,6 +65,15 @@ class Dataset:
         """Make ``rows``, which are unique on the key, the whole content."""
         self._write(rows, _BASE)
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose keys are known to be new, which then cost nothing to merge. Creates the dataset."""
+        folders = self._live_folders()
+        if not folders or any(folder.endswith(_DELETES) for folder in folders):
+            # A key that was deleted has to outrank its deletion.
+            self.upsert(rows)
+        else:
+            self._add(rows, _INSERTS)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -77,7 +89,8 @@ class Dataset:
                 write, unless ``rows`` brings them again.
         """
         if not self.exists():
-            return self.replace(rows)
+            self.replace(rows)
+            return
         stored = self.read() if unless or replacing is not None else None
         if unless:
             same_key = [stored[name] == rows[name] for name in self.key]
@@ -86,11 +99,11 @@ class Dataset:
         if replacing is not None:
             outdated = stored.join(replacing, replacing.columns, "left_semi")
             changes = changes.unionByName(self._deletions(outdated), allowMissingColumns=True)
-        return self._append(changes)
+        self._add(changes, _UPSERTS if replacing is None else _DELETES)
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. Unknown and repeated keys do no harm."""
-        self._append(self._deletions(keys).distinct())
+        self._add(self._deletions(keys).distinct(), _DELETES)
 
     def compact(self) -> None:
         """Fold all changes into a new base, which any Parquet reader can use as it is."""
@@ -104,23 +117,26 @@ class Dataset:
     def _deletions(self, keys: DataFrame) -> DataFrame:
         return keys.select(*self.key, F.lit(True).alias("_deleted"))
 
-    def _append(self, changes: DataFrame) -> None:
-        self._write(changes, _CHANGES)
-        sizes = [filesystem.size_in_bytes(self.spark, folder) for folder in self._live_folders()]
-        pending = sum(size + FOLDER_BYTES for size in sizes[1:])
-        if sizes and pending > max(sizes[0] / 2, MIN_BYTES_TO_COMPACT):
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*map(filesystem.escape_glob, folders), mergeSchema=len(folders) > 1)
+
+    def _add(self, rows: DataFrame, kind: str) -> None:
+        self._write(rows, kind)
+        sizes = {folder: filesystem.size_in_bytes(self.spark, folder) for folder in self._live_folders()}
+        changed = sum(size for folder, size in sizes.items() if folder.endswith(_CHANGES))
+        if changed + FOLDER_BYTES * len(sizes) > max((sum(sizes.values()) - changed) / 2, MIN_BYTES_TO_COMPACT):
             self.compact()
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = 1 + max((int(_name(folder).split("-")[0]) for folder in self._folders()), default=0)
-        if kind == _CHANGES:
+        if kind in _CHANGES:
             rows = rows.withColumn("_write", F.lit(number))
         writer = rows.sortWithinPartitions(*self.key).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{number:08d}-{kind}")
 
     def _folders(self, holding: str = "") -> list[str]:
-        pattern = f"{filesystem.escape_glob(self.folder)}/[0-9]*-{{{_BASE},{_CHANGES}}}{holding}"
+        pattern = f"{filesystem.escape_glob(self.folder)}/[0-9]*-{{{','.join(_KINDS)}}}{holding}"
         return [path.removesuffix(holding) for path in filesystem.glob(self.spark, pattern)]
 
     def _live_folders(self) -> list[str]:

@@ -80,7 +80,9 @@ def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int])
     ordinary = scan(oversized=False)
     if max(sizes.values(), default=0) <= limit:
         return ordinary
-    return ordinary.unionByName(scan(oversized=True).repartition(shuffle_partitions(ordinary), "serial"))
+    # Each scan numbers its lines from 0, so the second is shifted to keep serials unique.
+    spread = scan(oversized=True).withColumn("serial", F.col("serial") + (1 << 62))
+    return ordinary.unionByName(spread.repartition(shuffle_partitions(spread), "serial"))
 
 
 def stream_lines(spark: SparkSession, root: str, entity: Entity, bytes_per_batch: int) -> DataFrame:

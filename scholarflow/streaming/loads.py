@@ -10,8 +10,8 @@ from scholarflow.ingest.loader import Load
 from scholarflow.ingest.screening import quarantine
 from scholarflow.ingest.updates import apply_updates
 from scholarflow.operators.joins import shuffle_partitions
-from scholarflow.operators.merges import usable_merges
-from scholarflow.scratch import temporary_folder
+from scholarflow.operators.merges import merged_id_set, usable_merges
+from scholarflow.scratch import materialize, temporary_folder
 from scholarflow.sinks.store import Store
 from scholarflow.sources import snapshot
 from scholarflow.streaming.runner import run_until_drained
@@ -20,20 +20,29 @@ from scholarflow.streaming.runner import run_until_drained
 BYTES_PER_BATCH = 1 << 40
 
 
-def ingest_new_files(load: Load, root: str, entity: Entity, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
+def ingest_new_files(
+    store: Store,
+    entity: Entity,
+    root: str,
+    merged_ids: DataFrame,
+    *,
+    open_schema: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> None:
     """Load the entity's files under ``root`` that earlier runs have not seen.
 
     The result equals that of one batch load, whatever order the files arrive in. Files are known by path,
     so one that changes in place is not read again; ``load_snapshot`` does notice that.
     """
-    spark, dataset = load.store.spark, load.store.records(entity)
+    spark, dataset = store.spark, store.records(entity)
+    load = Load(store, materialize(merged_id_set(merged_ids)), open_schema)
 
     def load_batch(batch: DataFrame) -> None:
         # A batch is often a handful of files, each read by one task, so their lines are spread for parsing.
         lines = snapshot.with_serial(batch).repartition(shuffle_partitions(batch), "serial")
-        with temporary_folder(spark, "landing") as landing:
-            screened = load.load_lines(lines, entity, f"{landing}/{entity.name}")
-            quarantine(load.store, screened.select("path").distinct(), screened, load.merged_ids)
+        with temporary_folder(spark, "load") as scratch:
+            screened = load.load_lines(lines, entity, scratch)
+            quarantine(store, screened.select("path").distinct(), screened, load.merged)
 
     run_until_drained(snapshot.stream_lines(spark, root, entity, bytes_per_batch), dataset, "files", load_batch)
 
