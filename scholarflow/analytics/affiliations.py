@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.arrays import bind
 from scholarflow.functions.identifiers import distinct_ids, short_id
-from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.joins import join_skewed
 from scholarflow.scratch import materialize
 
@@ -17,9 +16,11 @@ def flatten_authorships(works: DataFrame) -> DataFrame:
 
     An authorship without institutions keeps one row, with ``institution_pos`` 0.
     """
-    byline = F.arrays_zip(F.col("authorships.author").alias("author"), F.col("authorships.institutions").alias("institutions"))
-    authors = works.select("id", F.size("authorships.author").alias("n_authors"), byline.alias("byline")).select(
-        "id", "n_authors", F.posexplode("byline").alias("author_index", "authorship")
+    byline = F.arrays_zip(*[F.col(f"authorships.{name}").alias(name) for name in ("author", "institutions")])
+    authors = works.select(
+        "id",
+        F.size("authorships.author").alias("n_authors"),
+        F.posexplode(byline).alias("author_index", "authorship"),
     )
     return authors.select("*", F.posexplode_outer("authorship.institutions").alias("index", "institution")).select(
         F.col("id").alias("work_id"),
@@ -40,27 +41,36 @@ def institution_output(works: DataFrame) -> DataFrame:
     that authorship's institutions.
     """
     per_authorship = F.transform("authorships.institutions", lambda listed: distinct_ids(listed["id"]))
-    dated = with_column_once(works.where(F.col("publication_year").isNotNull()), "affiliations", per_authorship)
-    affiliated = F.size(F.filter("affiliations", lambda ids: F.size(ids) > 0))
+    return (
+        works.where(F.col("publication_year").isNotNull())
+        .select("publication_year", F.inline(bind(per_authorship, _contributions)))
+        .groupBy("institution_id", "publication_year")
+        .agg(
+            F.count_if("whole").alias("n_works"),
+            F.sum("credit").alias("credit"),
+            F.count_if("first").alias("n_first_author"),
+        )
+    )
+
 
-    def entry(institution: Column, n_works: int, credit: Column, first: Column) -> Column:
-        return F.struct(institution.alias("institution_id"), F.lit(n_works).alias("n_works"), credit.alias("credit"), first.alias("first"))
+def _contributions(affiliations: Column) -> Column:
+    """What one work adds to the totals: an entry per distinct institution, and one per share of its credit."""
+
+    def entry(institution: Column, whole: bool, credit: Column, first: Column) -> Column:
+        values = {"institution_id": institution, "whole": F.lit(whole), "credit": credit, "first": first}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
 
     def shares(n_affiliated: Column) -> Column:
         def split(ids: Column) -> Column:
-            return F.transform(ids, lambda one: entry(one, 0, 1 / n_affiliated / F.size(ids), F.lit(False)))
+            return F.transform(ids, lambda one: entry(one, False, 1 / n_affiliated / F.size(ids), F.lit(False)))
 
-        return F.flatten(F.transform("affiliations", split))
+        return F.flatten(F.transform(affiliations, split))
 
-    whole = F.transform(
-        F.array_distinct(F.flatten("affiliations")),
-        lambda one: entry(one, 1, F.lit(0.0), F.array_contains(F.get("affiliations", 0), one)),
-    )
-    return (
-        dated.select("publication_year", F.inline(F.concat(whole, bind(affiliated, shares))))
-        .groupBy("institution_id", "publication_year")
-        .agg(F.sum("n_works").alias("n_works"), F.sum("credit").alias("credit"), F.count_if("first").alias("n_first_author"))
+    once_each = F.transform(
+        F.array_distinct(F.flatten(affiliations)),
+        lambda one: entry(one, True, F.lit(0.0), F.array_contains(F.get(affiliations, 0), one)),
     )
+    return F.concat(once_each, bind(F.size(F.filter(affiliations, lambda ids: F.size(ids) > 0)), shares))
 
 
 def affiliation_history(works: DataFrame, max_gap_years: int = 3) -> DataFrame:
@@ -71,7 +81,8 @@ def affiliation_history(works: DataFrame, max_gap_years: int = 3) -> DataFrame:
         return F.transform(distinct_ids(institutions["id"]), lambda one: F.concat(short_id(author), F.lit("/"), one))
 
     pairs = F.array_distinct(F.flatten(F.zip_with("authorships.author.id", "authorships.institutions", sightings)))
-    years = works.select(F.explode(pairs).alias("pair"), F.col("publication_year").alias("year")).dropna().groupBy("pair", "year").count()
+    seen = works.select(F.explode(pairs).alias("pair"), F.col("publication_year").alias("year"))
+    years = seen.dropna().groupBy("pair", "year").count()
 
     # After counting, a window holds one row per year, however much the author wrote.
     in_time = Window.partitionBy("pair").orderBy("year")

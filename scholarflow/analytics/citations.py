@@ -11,6 +11,7 @@ from scholarflow.functions.identifiers import shorten_id_list
 from scholarflow.graph.pagerank import pagerank
 from scholarflow.graph.paths import breadth_first
 from scholarflow.operators import overlaps
+from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import merged_ids_of
 
@@ -42,8 +43,9 @@ def citation_edges(works: DataFrame, merged_ids: DataFrame) -> DataFrame:
 def retracted_citations(works: DataFrame) -> DataFrame:
     """The unretracted works that cite retracted ones, and how much of their reference list that is."""
     retracted = F.col("is_retracted").eqNullSafe(True)
-    listed = works.where(~retracted).select("id", links.cited_ids().alias("cited"))
-    entries = listed.select("id", F.size("cited").cast("bigint").alias("n_references"), F.explode_outer("cited").alias("cited_id"))
+    listed = with_column_once(works.where(~retracted), "cited", links.cited_ids())
+    n_references = F.size("cited").cast("bigint").alias("n_references")
+    entries = listed.select("id", n_references, F.explode("cited").alias("cited_id"))
     return (
         join_skewed(entries, works.where(retracted).select(F.col("id").alias("cited_id")), "cited_id")
         .groupBy("id", "n_references")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.functions import links
@@ -48,8 +48,12 @@ def top_coauthors(works: DataFrame, top: int = 5, large: int = overlaps.LARGE_SE
 
 def coauthor_components(works: DataFrame) -> DataFrame:
     """The connected groups of the co-authorship network. Linking each team to one member is enough."""
-    spokes = bind(links.author_ids(), lambda team: F.transform(team, lambda one: F.struct(one.alias("a"), team[0].alias("b"))))
-    return connected_components(works.select(F.inline(spokes))).withColumnRenamed("id", "author_id")
+
+    def spokes(team: Column) -> Column:
+        return F.transform(team, lambda member: F.struct(member.alias("a"), team[0].alias("b")))
+
+    edges = works.select(F.inline(bind(links.author_ids(), spokes)))
+    return connected_components(edges).withColumnRenamed("id", "author_id")
 
 
 def coauthor_communities(works: DataFrame, iterations: int = 10, large: int = overlaps.LARGE_SET) -> DataFrame:
@@ -64,7 +68,7 @@ def coauthor_communities(works: DataFrame, iterations: int = 10, large: int = ov
 
 def work_countries(works: DataFrame, institutions: DataFrame, *others: str) -> DataFrame:
     """``(id, *others, countries)``: the sorted, distinct countries of each work that has any."""
-    located = institutions.where(F.col("country_code") != "").select(F.col("id").alias("institution_id"), "country_code")
+    located = institutions.select(F.col("id").alias("institution_id"), "country_code").where("country_code != ''")
     affiliations = works.select("id", *others, F.explode(links.institution_ids()).alias("institution_id"))
     return (
         join_skewed(affiliations, located, "institution_id")

@@ -50,7 +50,9 @@ def venue_impact(works: DataFrame, last_year: int, window_years: int = 2) -> Dat
     dated = works.where(F.col("publication_year").isNotNull())
     published = F.col("publication_year").cast("int")
     items = dated.select("id", links.venue_id().alias("venue_id"), published.alias("published")).dropna()
-    citing = dated.select(F.explode(links.cited_ids()).alias("id"), links.venue_id().alias("citing_venue"), published.alias("year"))
+    citing = dated.select(
+        F.explode(links.cited_ids()).alias("id"), links.venue_id().alias("citing_venue"), published.alias("year")
+    )
 
     age = F.col("year") - F.col("published")
     received = (

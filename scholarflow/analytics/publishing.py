@@ -25,7 +25,8 @@ def enrich_works(
         .groupBy("id")
         .agg(of_best_tag("display_name").alias("main_concept_name"))
     )
-    linked = works.select("id", links.venue_id().alias("venue_id"), short_id(F.get("authorships.author.id", 0)).alias("author_id"))
+    first_author = short_id(F.get("authorships.author.id", 0))
+    linked = works.select("id", links.venue_id().alias("venue_id"), first_author.alias("author_id"))
     named = join_skewed(join_skewed(linked, venue_names, "venue_id", "left"), author_names, "author_id", "left")
     return (
         named.join(main_concepts, "id", "left")

@@ -6,6 +6,7 @@ A *catalogue* argument maps entity names to their records.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,23 @@ from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import merged_id_set, merged_ids_of
 from scholarflow.operators.nested import values_at
 
-# Each kind of link: the entity that holds it, its path there, and the entity that it points at.
+
+class Link(NamedTuple):
+    """Records of the entity ``holder`` keep ids of the entity ``target`` at ``path``."""
+
+    holder: str
+    path: str
+    target: str
+
+
 LINKS = {
-    "work_reference": ("works", "referenced_works", "works"),
-    "work_venue": ("works", "host_venue.id", "venues"),
-    "work_author": ("works", "authorships.author.id", "authors"),
-    "work_institution": ("works", "authorships.institutions.id", "institutions"),
-    "work_concept": ("works", "concepts.id", "concepts"),
-    "author_institution": ("authors", "last_known_institution.id", "institutions"),
-    "concept_ancestor": ("concepts", "ancestors.id", "concepts"),
+    "work_reference": Link("works", "referenced_works", "works"),
+    "work_venue": Link("works", "host_venue.id", "venues"),
+    "work_author": Link("works", "authorships.author.id", "authors"),
+    "work_institution": Link("works", "authorships.institutions.id", "institutions"),
+    "work_concept": Link("works", "concepts.id", "concepts"),
+    "author_institution": Link("authors", "last_known_institution.id", "institutions"),
+    "concept_ancestor": Link("concepts", "ancestors.id", "concepts"),
 }
 
 # Where each entity keeps its identifiers in other systems, by scheme.
@@ -58,20 +67,25 @@ def check_abstracts(works: DataFrame) -> DataFrame:
 
 def dangling_links(catalogue: Mapping[str, DataFrame], merged_ids: DataFrame) -> DataFrame:
     """For each kind of link in unmerged records, how many point at found, merged and missing records."""
-    mentions = union_all(
-        _labelled(records, {name: short_ids(values_at(records.schema, path)) for name, (holder, path, _) in LINKS.items() if holder == source}, "link")
-        for source, records in catalogue.items()
-        if any(holder == source for holder, _, _ in LINKS.values())
-    )
-    target_of = F.create_map(*[F.lit(part) for name, link in LINKS.items() for part in (name, link[2])])
-    counted = mentions.groupBy("link", "id").count().withColumn("entity", target_of[F.col("link")])
+
+    def mentions(holder: str) -> DataFrame:
+        records = catalogue[holder]
+        own = {name: values_at(records.schema, link.path) for name, link in LINKS.items() if link.holder == holder}
+        return _labelled(records, {name: short_ids(values) for name, values in own.items()}, "link")
+
+    holders = sorted({link.holder for link in LINKS.values()})
+    target_of = F.create_map(*[F.lit(part) for name, link in LINKS.items() for part in (name, link.target)])
+    counted = union_all(map(mentions, holders)).groupBy("link", "id").count()
+    counted = counted.withColumn("entity", target_of[F.col("link")])
     known = _stack(catalogue, "id").withColumn("state", F.lit("found"))
     targets = known.unionByName(merged_id_set(merged_ids).withColumn("state", F.lit("merged")))
 
     state = F.coalesce("state", F.lit("missing"))
-    totals = counted.join(targets, ["entity", "id"], "left").groupBy("link").agg(
-        *[F.sum(F.when(state == name, F.col("count"))).alias(f"n_{name}") for name in ("found", "merged", "missing")],
-        F.count_if(state == "missing").alias("n_missing_ids"),
+    sums = [F.sum(F.when(state == name, F.col("count"))).alias(f"n_{name}") for name in ("found", "merged", "missing")]
+    totals = (
+        counted.join(targets, ["entity", "id"], "left")
+        .groupBy("link")
+        .agg(*sums, F.count_if(state == "missing").alias("n_missing_ids"))
     )
     kinds = merged_ids.sparkSession.range(1).select(F.explode(F.lit(list(LINKS))).alias("link"))
     return kinds.join(totals, "link", "left").fillna(0)
@@ -80,7 +94,7 @@ def dangling_links(catalogue: Mapping[str, DataFrame], merged_ids: DataFrame) ->
 def reconcile_counts(catalogue: Mapping[str, DataFrame]) -> DataFrame:
     """The works and citations of every other record as counted from the works, beside its own claim."""
     works = catalogue["works"]
-    paths = {target: path for holder, path, target in LINKS.values() if holder == "works" != target}
+    paths = {link.target: link.path for link in LINKS.values() if link.holder == "works" and link.target != "works"}
     named = {target: distinct_ids(values_at(works.schema, path)) for target, path in paths.items()}
     counted = (
         _labelled(works, named, "entity", "cited_by_count")
@@ -88,7 +102,8 @@ def reconcile_counts(catalogue: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.count("*").alias("works"), F.sum("cited_by_count").alias("citations"))
     )
     stated = _stack({name: catalogue[name] for name in paths}, "id", "works_count")
-    return stated.join(counted, ["entity", "id"], "left").fillna(0, ["works", "citations"]).select(
+    compared = stated.join(counted, ["entity", "id"], "left").fillna(0, ["works", "citations"])
+    return compared.select(
         "entity",
         "id",
         F.col("works_count").alias("stated_works"),
@@ -121,7 +136,8 @@ def external_id_crosswalk(catalogue: Mapping[str, DataFrame]) -> DataFrame:
     key = ["entity", "scheme", "value"]
     rows = union_all(outside_ids(ENTITY_BY_NAME[name]) for name in EXTERNAL_IDS).where(F.col("value") != "")
     ambiguous = rows.groupBy(*key).count().where(F.col("count") > 1)
-    return join_skewed(rows, ambiguous, key, "left").select(*rows.columns, F.coalesce("count", F.lit(1)).alias("n_records"))
+    n_records = F.coalesce("count", F.lit(1)).alias("n_records")
+    return join_skewed(rows, ambiguous, key, "left").select(*rows.columns, n_records)
 
 
 def snapshot_diff(
@@ -139,7 +155,12 @@ def snapshot_diff(
     after = current.select(shorten("id").alias("id"), compared.alias("new"))
 
     differing = comma_join(names_where({name: ~old[name].eqNullSafe(new[name]) for name in values}))
-    change = F.when(old.isNull(), "added").when(new.isNotNull(), "changed").when(F.col("is_merged"), "merged").otherwise("deleted")
+    change = (
+        F.when(old.isNull(), "added")
+        .when(new.isNotNull(), "changed")
+        .when(F.col("is_merged"), "merged")
+        .otherwise("deleted")
+    )
     return (
         before.join(after, "id", "full")
         .where(~old.eqNullSafe(new))

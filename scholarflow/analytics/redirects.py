@@ -19,7 +19,7 @@ def resolve_merge_chains(merged_ids: DataFrame) -> DataFrame:
 
     Where an id was merged several times, its latest ``merge_date`` counts, and then the least successor.
     """
-    merges = usable_merges(merged_ids).select("entity", "id", short_id("merge_into_id").alias("successor"), "merge_date")
+    merges = usable_merges(merged_ids).withColumn("successor", short_id("merge_into_id"))
     moves = merges.where(F.col("successor") != F.col("id"))
     successors = first_per_key(moves, ["entity", "id"], [F.desc_nulls_last("merge_date"), "successor"])
     return follow_chains(successors, scope=["entity"])
@@ -28,7 +28,8 @@ def resolve_merge_chains(merged_ids: DataFrame) -> DataFrame:
 def redirect_citations(works: DataFrame, redirects: DataFrame) -> DataFrame:
     """For each unmerged work, its citers before (``n_direct``) and after (``n_resolved``) redirecting."""
     moved = redirects.where((F.col("entity") == WORKS.name) & ~F.col("cyclic"))
-    resolved = join_skewed(references(works), moved.select(F.col("id").alias("cited_id"), "final_id"), "cited_id", "left")
+    targets = moved.select(F.col("id").alias("cited_id"), "final_id")
+    resolved = join_skewed(references(works), targets, "cited_id", "left")
     counts = (
         resolved.groupBy(F.coalesce("final_id", "cited_id").alias("id"), "citing_id")
         .agg(F.bool_or(F.col("final_id").isNull()).alias("direct"))

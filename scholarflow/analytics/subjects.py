@@ -71,7 +71,9 @@ def concept_trends(works: DataFrame, concepts: DataFrame) -> DataFrame:
 def top_works_per_concept(works: DataFrame, concepts: DataFrame, top: int = 10) -> DataFrame:
     """The most cited unretracted works of every concept."""
     competing = works.where(~F.col("is_retracted").eqNullSafe(True) & F.col("cited_by_count").isNotNull())
-    entries = competing.select(F.explode(links.concept_ids()).alias("concept_id"), F.col("id").alias("work_id"), "cited_by_count")
+    entries = competing.select(
+        F.explode(links.concept_ids()).alias("concept_id"), F.col("id").alias("work_id"), "cited_by_count"
+    )
     best = top_per_group(entries, ["concept_id"], [F.desc("cited_by_count"), "work_id"], top)
     names = concepts.select(F.col("id").alias("concept_id"), F.col("display_name").alias("concept_name"))
     return best.join(names, "concept_id").select("concept_id", "rank", "concept_name", "work_id", "cited_by_count")

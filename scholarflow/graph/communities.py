@@ -43,12 +43,14 @@ def _links(listed: DataFrame, mains: DataFrame) -> DataFrame:
     pairs = join_in_tiles(placed.where(~in_main), placed.select("id", F.col("member").alias("neighbour")), "id")
     others = _total(pairs.where(F.col("member") != F.col("neighbour")), "member", "main", "neighbour")
     # The tally counts the member too, with the team's weight where 1 is due.
-    own = placed.groupBy("member", "main").agg((1 - F.sum(F.when(in_main, F.col("weight")).otherwise(0))).alias("weight"))
+    tallied = F.sum(F.when(in_main, F.col("weight")).otherwise(0))
+    own = placed.groupBy("member", "main").agg((1 - tallied).alias("weight"))
     return others.unionByName(own.withColumn("neighbour", F.col("member")))
 
 
 def _with_tallies(votes: DataFrame, in_large: DataFrame, mains: DataFrame, labels: DataFrame) -> DataFrame:
-    tallies = materialize(_total(join_skewed(in_large, labels, "member").withColumnRenamed("id", "main"), "main", "label"))
+    held = join_skewed(in_large, labels, "member").withColumnRenamed("id", "main")
+    tallies = materialize(_total(held, "main", "label"))
     # Two leaders, because the first may owe its lead to the member's own label.
     leaders = top_per_group(tallies, ["main"], [F.desc("weight"), "label"], 2).select("main", "label")
     nominations = join_skewed(mains, leaders, "main").withColumn("weight", F.lit(0))

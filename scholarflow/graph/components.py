@@ -28,14 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array("a", "b")).alias("id"), leader.alias("into"))
         merge = materialize(offers.groupBy("id").agg(F.min_by("into", F.xxhash64(seed, "into")).alias("into")))
         for end in ("a", "b"):
-            edges = join_skewed(edges.withColumnRenamed(end, "id"), merge.withColumnRenamed("into", end), "id").drop("id")
+            edges = join_skewed(edges, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
         edges = materialize(_undirected(edges.where(proper)))
         merges.append(merge)
 
     # From the last and smallest merge back to the first, each node takes the root of the one it went into.
-    first, *later = [nodes.withColumn("into", F.col("id")), *merges][::-1]
-    roots = first
-    for merge in later:
+    roots, *earlier = [*reversed(merges), nodes.withColumn("into", F.col("id"))]
+    for merge in earlier:
         onward = roots.select(F.col("id").alias("into"), F.col("into").alias("root"))
         roots = join_skewed(merge, onward, "into", "left").select("id", F.coalesce("root", "into").alias("into"))
     roots = materialize(roots)

@@ -21,11 +21,8 @@ def follow_chains(successors: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     ends. Every iteration doubles the distance that open walks have covered, so a chain of n links takes
     about log2(n) iterations. One in which no walk ends shows that only endless walks are left.
     """
-    walking = materialize(
-        successors.select(
-            *scope, "id", F.col("successor").alias("at"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
-        )
-    )
+    first_hop = {"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    walking = materialize(successors.select(*scope, "id", F.col("successor").alias("at")).withColumns(first_hop))
     finished: list[DataFrame] = []
     while True:
         onward = union_all([walking, *finished]).select(

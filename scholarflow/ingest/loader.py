@@ -7,13 +7,14 @@ after their records are written, and writing the same records again changes noth
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
 from scholarflow.ingest import open_schema as open_schemas
 from scholarflow.ingest.screening import account_for, screen
@@ -65,11 +66,17 @@ def load_snapshot(
         ``(entity, path, size, modified)`` of the files that this run read.
     """
     store = Store(spark, out, version)
-    listing = list_data_files(spark, root, entities) if listing is None else listing
-    plan = plan_load(listing, store.ledger.read(), version, entities)
-    pending = materialize(plan.where("to_load").select("entity", "path", "size", "modified"))
-    merged_ids = scan_merge_lists(spark, root, entities) if merged_ids is None else merged_ids
-    load = Load(store, materialize(merged_id_set(merged_ids)), open_schema, cleaner)
+
+    def find_pending() -> DataFrame:
+        files = list_data_files(spark, root, entities) if listing is None else listing
+        plan = plan_load(files, store.ledger.read(), version, entities)
+        return materialize(plan.where("to_load").select("entity", "path", "size", "modified"))
+
+    def find_merged() -> DataFrame:
+        return materialize(merged_id_set(scan_merge_lists(spark, root, entities) if merged_ids is None else merged_ids))
+
+    pending, merged = side_by_side(spark, find_pending, find_merged)
+    load = Load(store, merged, open_schema, cleaner)
 
     # Spark's readers take a list of paths: one entry per file, as in their own file index.
     files = pending.select("path", "entity", "size").collect()
@@ -93,16 +100,15 @@ class Load:
         spark = self.store.spark
         sizes = {item.name: {file.path: file.size for file in batch if file.entity == item.name} for item in entities}
         due = [item for item in entities if sizes[item.name] or not self.store.records(item).exists()]
-        if not due:
-            return
-        with temporary_folder(spark, "load") as scratch, ThreadPoolExecutor(len(due)) as pool:
 
-            @inheritable_thread_target(spark)
-            def load_entity(entity: Entity) -> DataFrame:
-                lines = read_listed_files(spark, root, sizes[entity.name])
-                return self.load_lines(lines, entity, f"{scratch}/{entity.name}")
+        def load_entity(entity: Entity, scratch: str) -> DataFrame:
+            lines = read_listed_files(spark, root, sizes[entity.name])
+            return self.load_lines(lines, entity, f"{scratch}/{entity.name}")
 
-            account_for(self.store, files, union_all(pool.map(load_entity, due)), self.merged)
+        if due:
+            with temporary_folder(spark, "load") as scratch:
+                screened = side_by_side(spark, *[partial(load_entity, entity, scratch) for entity in due])
+                account_for(self.store, files, union_all(screened), self.merged)
 
     def load_lines(self, lines: DataFrame, entity: Entity, scratch: str) -> DataFrame:
         """Write the sound records among ``(path, line, serial)`` rows to the entity's dataset.
@@ -160,7 +166,8 @@ class Load:
             origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]
             came_again = (F.col("_path") == F.col("path")) & (F.col("_digest") == F.col("digest"))
             loses = (F.col("_path") > F.col("path")) | came_again
-            verdicts.append(join_skewed(sound, stored.select("id", *origin), "id").select("serial", loses.alias("loses")))
+            already_stored = join_skewed(sound, stored.select("id", *origin), "id")
+            verdicts.append(already_stored.select("serial", loses.alias("loses")))
         by_line = union_all(verdicts).groupBy(F.col("serial").alias("_serial"))
         return by_line.agg((F.count_if("loses") > 0).alias("superseded"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
 from scholarflow.functions.identifiers import short_id
 from scholarflow.functions.typed import strict_cast
@@ -136,7 +137,10 @@ def account_for(store: Store, files: DataFrame, screened: DataFrame, merged: Dat
 
     Call this only after the files' records are written: a marked file is not read again.
     """
-    quarantine(store, files, screened, merged)
-    store.audit.upsert(audit_files(files, screened, merged))
+    side_by_side(
+        store.spark,
+        lambda: quarantine(store, files, screened, merged),
+        lambda: store.audit.upsert(audit_files(files, screened, merged)),
+    )
     finished = store.audit.read().where("finished").join(files, "path", "left_semi")
     store.ledger.mark_finished(finished.withColumn("version", F.lit(store.version)))

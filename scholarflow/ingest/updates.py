@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
 from scholarflow.functions.identifiers import short_id
 from scholarflow.ingest.screening import BAD_TYPE, NO_ID
@@ -23,8 +24,13 @@ def load_table(store: Store, entity: Entity, records: DataFrame, merged_ids: Dat
     if merged_ids is not None:
         records = exclude_merged(records, merged_ids, entity)
     fits = F.size(misfits(records.schema, entity.types)) == 0
-    store.records(entity).replace(apply_types(clean(records.where(fits), entity), entity.types))
-    store.rejected_records(entity).replace(_as_rejects(records.where(~fits), short_id("id").alias("id"), BAD_TYPE))
+    loaded = apply_types(clean(records.where(fits), entity), entity.types)
+    refused = _as_rejects(records.where(~fits), short_id("id").alias("id"), BAD_TYPE)
+    side_by_side(
+        store.spark,
+        lambda: store.records(entity).replace(loaded),
+        lambda: store.rejected_records(entity).replace(refused),
+    )
 
 
 def apply_updates(
@@ -39,13 +45,15 @@ def apply_updates(
     """
     has_id = short_id("id").isNotNull()
     refused = _as_rejects(updates.where(~has_id), F.col("update_id"), NO_ID)
-    store.rejected_updates(entity).upsert(refused.dropDuplicates(["update_id"]))
-
     cleaned = clean(updates.where(has_id), entity)
     latest = first_per_key(cleaned, ["id"], [_revision(cleaned).desc()])
     if merged_ids is not None:
         latest = latest.join(merged_ids_of(merged_ids, entity), "id", "left_anti")
-    store.records(entity).upsert(latest, unless=_is_not_older if keep_newer else None)
+    side_by_side(
+        store.spark,
+        lambda: store.records(entity).upsert(latest, unless=_is_not_older if keep_newer else None),
+        lambda: store.rejected_updates(entity).upsert(refused.dropDuplicates(["update_id"])),
+    )
 
 
 def _as_rejects(records: DataFrame, key: Column, reason: str) -> DataFrame:

@@ -48,6 +48,7 @@ def _profiles(authors: DataFrame, merged_ids: DataFrame) -> DataFrame:
     """What each record says about its person, and the ``person`` that past merges resolve it to."""
     name = F.regexp_replace(fold("display_name"), r"\p{M}", "")
     parts = tokens(F.regexp_replace(name, r"(?s)^([^,]*),(.*)", "$2 $1"))
+    given_name, surname = F.get("parts", 0), F.try_element_at("parts", F.lit(-1))
     redirects = resolve_merge_chains(merged_ids.where(F.col("entity") == AUTHORS.name))
     retired = merged_ids_of(merged_ids, AUTHORS).withColumn("retired", F.lit(True))
     return (
@@ -56,8 +57,8 @@ def _profiles(authors: DataFrame, merged_ids: DataFrame) -> DataFrame:
         .join(retired, "id", "left")
         .select(
             "id",
-            F.concat(F.substring(F.get("parts", 0), 1, 1), F.lit(" "), F.try_element_at("parts", F.lit(-1))).alias("short_name"),
-            F.when(F.length(F.get("parts", 0)) > 1, F.get("parts", 0)).alias("given_name"),
+            F.concat(F.substring(given_name, 1, 1), F.lit(" "), surname).alias("short_name"),
+            F.when(F.length(given_name) > 1, given_name).alias("given_name"),
             short_id("orcid").alias("orcid"),
             short_id("last_known_institution.id").alias("last_institution"),
             F.struct((-F.coalesce("works_count", F.lit(0)).cast("bigint")).alias("works"), "id").alias("precedence"),
@@ -80,7 +81,8 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
     def per_author(byline: Column) -> Column:
         def entry(institutions: Column, place: Column) -> Column:
             close = F.array(*[F.get(byline, at) for at in (F.lit(0), place - 1, place + 1, F.size(byline) - 1)])
-            met = F.concat(of_kind(COAUTHOR, close), of_kind(INSTITUTION, short_ids(institutions["id"])), of_kind(WORK, F.array("id")))
+            employers = short_ids(institutions["id"])
+            met = F.concat(of_kind(COAUTHOR, close), of_kind(INSTITUTION, employers), of_kind(WORK, F.array("id")))
             return F.struct(F.get(byline, place).alias("id"), met.alias("met"))
 
         return F.transform("authorships.institutions", entry)
@@ -118,7 +120,8 @@ def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -
     )
     described = pairs.join(shared, ["one", "other"], "left")
     for side in ("one", "other"):
-        described = join_skewed(described, profiles.select(F.col("id").alias(side), F.struct("*").alias(f"{side}_is")), side)
+        whole = profiles.select(F.col("id").alias(side), F.struct("*").alias(f"{side}_is"))
+        described = join_skewed(described, whole, side)
 
     def agree(field: str) -> Column:
         return F.col("one_is")[field] == F.col("other_is")[field]
@@ -158,5 +161,6 @@ def _score(pairs: DataFrame) -> DataFrame:
     patterns = assembler.transform(patterns)
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4).fit(patterns)
     score = vector_to_array(F.col("probability"))[1]
-    on_known = model.transform(patterns.where(F.col("label") == 1)).agg(F.sum(score * F.col("count")) / F.sum("count")).first()[0]
+    duplicates = model.transform(patterns.where(F.col("label") == 1))
+    on_known = duplicates.agg(F.sum(score * F.col("count")) / F.sum("count")).first()[0]
     return model.transform(assembler.transform(pairs)).withColumn("probability", F.least(score / on_known, F.lit(1.0)))

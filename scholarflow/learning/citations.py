@@ -27,9 +27,8 @@ def predict_citations(works: DataFrame) -> DataFrame:
     traits = _traits()
     actual = F.when(F.col("cited_by_count") >= 0, F.log1p("cited_by_count"))
     is_training = F.col("split") == TRAIN
-    examples = materialize(
-        works.select("id", split_by_id(actual).alias("split"), actual.alias("actual"), F.array(*traits.values()).alias("traits"))
-    )
+    known = {"split": split_by_id(actual), "actual": actual, "traits": F.array(*traits.values())}
+    examples = materialize(works.withColumns(known).select("id", *known))
     mean = examples.where(is_training).agg(F.avg("actual")).first()[0]
     shown = ["id", "split", "actual"]
     if mean is None:
@@ -40,7 +39,11 @@ def predict_citations(works: DataFrame) -> DataFrame:
         .select(*shown, "kind", F.explode("values").alias("value"))
         .withColumn("own_excess", F.when(is_training, F.col("actual") - mean).otherwise(0.0))
     )
-    records = held.where(is_training).groupBy("kind", "value").agg(F.sum("own_excess").alias("excess"), F.count("*").alias("n"))
+    records = (
+        held.where(is_training)
+        .groupBy("kind", "value")
+        .agg(F.sum("own_excess").alias("excess"), F.count("*").alias("n"))
+    )
     score = (F.col("excess") - F.col("own_excess")) / (F.col("n") - is_training.cast("int") + PRIOR_WORKS)
     features = {}
     for index, name in enumerate(traits):

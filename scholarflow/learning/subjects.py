@@ -21,6 +21,7 @@ HASHED_WORDS = 1 << 17
 
 # The classifier travels to every task, so its weights, one per field and hashed word, are limited.
 MAX_WEIGHTS = 1 << 22
+MAX_FIELDS = 1 << 12
 
 
 def classify_fields(works: DataFrame, concepts: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -34,16 +35,18 @@ def classify_fields(works: DataFrame, concepts: DataFrame, smoothing: float = 0.
     labelled = texts.join(work_fields(works, concepts), "id", "left")
     examples = materialize(labelled.withColumn("split", split_by_id(F.col("field_id"))))
     is_training = F.col("split") == TRAIN
-    sizes = dict(examples.where(is_training).groupBy("field_id").count().collect())
+    sizes = dict(examples.where(is_training).groupBy("field_id").count().take(MAX_FIELDS + 1))
+    if len(sizes) > MAX_FIELDS:
+        raise ValueError(f"cannot learn more than {MAX_FIELDS:,} fields of study")
     fields = sorted(sizes, key=lambda field: (-sizes[field], field))
     shown = ["id", "split", "field_id"]
     if not fields:
         return examples.select(*shown, F.lit(None).cast("string").alias("predicted_field"))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=min(HASHED_WORDS, MAX_WEIGHTS // len(fields)))
-    hashed = hashing.transform(examples)
+    width = min(HASHED_WORDS, MAX_WEIGHTS // len(fields))
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=width).transform(examples)
     training = hashed.where(is_training).withColumn("label", F.array_position(F.lit(fields), F.col("field_id")) - 1)
-    model = NaiveBayes(modelType="complement", smoothing=smoothing, probabilityCol="", rawPredictionCol="").fit(training)
+    model = NaiveBayes(modelType="complement", smoothing=smoothing).fit(training)
     predicted = F.get(F.lit(fields), F.col("prediction").cast("int"))
     return model.transform(hashed).select(*shown, predicted.alias("predicted_field"))
 

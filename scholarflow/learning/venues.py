@@ -22,11 +22,8 @@ def recommend_venues(history: DataFrame, top: int = 5) -> DataFrame:
     their own needs only the first ``top + k`` places of either ranking, so the result is exact without
     pairing every author with every venue.
     """
-    published = materialize(
-        history.select(
-            links.venue_id().alias("venue_id"), links.author_ids().alias("authors"), links.concept_ids().alias("subjects")
-        ).where(F.col("venue_id").isNotNull())
-    )
+    linked = {"venue_id": links.venue_id(), "authors": links.author_ids(), "subjects": links.concept_ids()}
+    published = materialize(history.withColumns(linked).select(*linked)).where(F.col("venue_id").isNotNull())
     rankings = _rank_venues(published)
     bylines = published.select(F.explode("authors").alias("author_id"), "venue_id", "subjects")
     own_venues = bylines.select("author_id", "venue_id").distinct()

@@ -41,7 +41,8 @@ def exclude_merged(
         return records
     key = shorten("id") if normalize_keys else F.col("id")
     gone = merged_ids.where(F.col("entity") == entity.name).select(key.alias("_gone")).distinct()
-    return records.join(gone, key == F.col("_gone"), "left_anti")
+    # Not an anti join: below one of those, Spark reads and shuffles all nested fields, needed or not.
+    return records.join(gone, key == F.col("_gone"), "left").where(F.col("_gone").isNull()).drop("_gone")
 
 
 def flag_merged(rows: DataFrame, merged: DataFrame) -> DataFrame:

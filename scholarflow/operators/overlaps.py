@@ -94,7 +94,8 @@ def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:
         .where((F.col("n_sets") > 1) | F.col("id").isNotNull())
         .withColumn("member", F.when(F.col("hidden_by_a"), F.col("b")).otherwise(F.col("a")))
     )
-    in_large_sets = listed.where(F.col("size") > large).select("id", "member", F.struct("weight", "latest").alias("more"))
+    more = F.struct("weight", "latest").alias("more")
+    in_large_sets = listed.where(F.col("size") > large).select("id", "member", more)
     return (
         join_skewed(candidates, in_large_sets, ["id", "member"], "left")
         .where((F.col("n_sets") > 1) | F.col("more").isNotNull())
@@ -131,7 +132,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     def prefixes(side: str, shared_part: float) -> DataFrame:
         prefix = F.slice("members", 1, F.col("size") - at_least(F.col("size") * shared_part) + 1)
         return ordered.select(
-            F.col("id").alias(side), F.col("size").alias(f"{side}_size"), F.posexplode(prefix).alias(f"{side}_at", "member")
+            F.col("id").alias(side),
+            F.col("size").alias(f"{side}_size"),
+            F.posexplode(prefix).alias(f"{side}_at", "member"),
         )
 
     small_size, big_size = F.col("small_size"), F.col("big_size")

@@ -53,7 +53,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "orcid": short_id("orcid"),
         "works_count": F.col("works_count"),
     }
-    changes = quality.snapshot_diff(tables["authors_previous"], tables["authors"], tables["merged_ids"], AUTHORS, compared)
+    previous, current = tables["authors_previous"], tables["authors"]
+    changes = quality.snapshot_diff(previous, current, tables["merged_ids"], AUTHORS, compared)
     counts = [F.col(f"{side}.cited_by_count").alias(f"{side}_cited_by_count") for side in ("old", "new")]
     return changes.select("id", "change", "changed_fields", *counts)
 

@@ -152,7 +152,7 @@ def match_text(spark: SparkSession, data_dir: str, query: str = "Velora, TANMIR
     """The works and concepts whose text holds any or all of the query's words."""
     tables = Tables(spark, data_dir)
     return union_all(
-        filters.match_text(tables.unmerged(entity), entity, query).select(
+        tables.without_merged(filters.match_text(tables.all(entity), entity, query), entity).select(
             F.lit(entity.name).alias("entity"), "id", "n_matched", "all_matched"
         )
         for entity in (WORKS, CONCEPTS)
@@ -168,6 +168,19 @@ FROM word WHERE token IN ('velora', 'tanmir', 'oskél') GROUP BY entity, id
 """
 
 
+def search_token_index(
+    spark: SparkSession, data_dir: str, query: str = "velora tanmir", out: str | None = None
+) -> DataFrame:
+    """Write the text index and find in it, without reading any text, the records with all the query's words."""
+    index = tokenize_text(spark, data_dir, out)
+    return filters.match_indexed_text(index, query, require_all=True).select("entity", "id")
+
+
+SEARCH_TOKEN_INDEX_SQL = f"""
+SELECT entity, id FROM ({_TOKENS_SQL}) WHERE value IN ('velora', 'tanmir') GROUP BY ALL HAVING count(DISTINCT value) = 2
+"""
+
+
 def page_results(spark: SparkSession, data_dir: str, offset: int | None = None, size: int = 1_000) -> DataFrame:
     """One page of all works, most cited first. By default the one in the middle, the hardest to reach."""
     works = Tables(spark, data_dir).unmerged(WORKS).select("id", "display_name", "cited_by_count", "publication_year")
@@ -216,8 +229,10 @@ LOOKUP_BY_NAME_SQL = sql.union(
 
 def search_facets(spark: SparkSession, data_dir: str, query: str = "velora tanmir", since: int = 2010) -> DataFrame:
     """Search recent, unretracted works and count the hits by type, year, venue, institution and concept."""
-    works = Tables(spark, data_dir).unmerged(WORKS).where(~F.col("is_retracted").eqNullSafe(True))
-    hits = filters.match_text(filters.filter_range(works, "publication_year", at_least=since), WORKS, query)
+    tables = Tables(spark, data_dir)
+    works = tables.all(WORKS).where(~F.col("is_retracted").eqNullSafe(True))
+    recent = filters.filter_range(works, "publication_year", at_least=since)
+    hits = recent.where(filters.matched_words(recent, WORKS, query) > 0)
     facets = {
         "type": F.array("type"),
         "year": F.array("publication_year"),
@@ -225,7 +240,7 @@ def search_facets(spark: SparkSession, data_dir: str, query: str = "velora tanmi
         "institution": links.institution_ids(),
         "concept": links.concept_ids(),
     }
-    return results.count_facets(hits, facets).withColumnRenamed("n_hits", "n_works")
+    return results.count_facets(tables.without_merged(hits, WORKS), facets).withColumnRenamed("n_hits", "n_works")
 
 
 SEARCH_FACETS_SQL = f"""{sql.WITH_WORKS},
@@ -245,7 +260,8 @@ FROM valued WHERE value <> '' GROUP BY facet, value
 
 def ranked_search(spark: SparkSession, data_dir: str, query: str = "velora tanmir oskél", top: int = 100) -> DataFrame:
     """The works most relevant to a text query, by BM25 over titles and abstracts."""
-    return results.rank_by_relevance(Tables(spark, data_dir).unmerged(WORKS), WORKS, query, top)
+    tables = Tables(spark, data_dir)
+    return results.rank_by_relevance(tables.all(WORKS), WORKS, query, top, merged_ids=tables["merged_ids"])
 
 
 RANKED_SEARCH_SQL = f"""{sql.WITH_WORKS},

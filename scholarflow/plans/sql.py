@@ -97,7 +97,8 @@ IS_DATA_FILE = rf"regexp_full_match(path, '({'|'.join(ENTITY_NAMES)})/[^/]+/[^/]
 def _misfit(path: str, type_name: str, applies: str = "true") -> str:
     empty = "'null'" if "." in path else """'null', '""', '[]', '{}'"""
     value = typed(f"(doc ->> '$.{path}')", type_name)
-    return f"CASE WHEN {applies} AND (doc -> '$.{path}')::varchar NOT IN ({empty}) AND {value} IS NULL THEN '{path}' END"
+    filled = f"(doc -> '$.{path}')::varchar NOT IN ({empty})"
+    return f"CASE WHEN {applies} AND {filled} AND {value} IS NULL THEN '{path}' END"
 
 
 # Common table expressions: the non-blank lines of data files, with their JSON object, id and misfits.

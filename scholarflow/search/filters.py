@@ -55,8 +55,8 @@ def query_words(spark: SparkSession, query: str) -> list[str]:
     return spark.range(1).select(query_tokens(query)).first()[0]
 
 
-def match_text(records: DataFrame, entity: Entity, query: str, *, require_all: bool = False) -> DataFrame:
-    """The records whose text fields hold any word of the query, with ``n_matched`` and ``all_matched``."""
+def matched_words(records: DataFrame, entity: Entity, query: str) -> Column:
+    """How many of the query's distinct words a record's text fields hold."""
     wanted = query_tokens(query)
 
     def count_matches(text: Column) -> Column:
@@ -64,8 +64,13 @@ def match_text(records: DataFrame, entity: Entity, query: str, *, require_all: b
         may_match = F.exists(wanted, lambda token: text.contains(token))
         return F.when(may_match, F.size(F.array_intersect(tokens(text), wanted))).otherwise(0)
 
-    n_matched = bind(F.lower(text_of(records, entity.texts)), count_matches)
-    return _matches(with_column_once(records, "n_matched", n_matched), wanted, require_all)
+    return bind(F.lower(text_of(records, entity.texts)), count_matches)
+
+
+def match_text(records: DataFrame, entity: Entity, query: str, *, require_all: bool = False) -> DataFrame:
+    """The records whose text fields hold any word of the query, with ``n_matched`` and ``all_matched``."""
+    counted = with_column_once(records, "n_matched", matched_words(records, entity, query))
+    return _matches(counted, query_tokens(query), require_all)
 
 
 def match_indexed_text(index: DataFrame, query: str, *, require_all: bool = False) -> DataFrame:

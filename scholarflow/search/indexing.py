@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.entities import Entity
+from scholarflow.entities import WORKS, Entity
 from scholarflow.functions.abstracts import abstract_words
 from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.identifiers import shorten
@@ -23,14 +23,16 @@ from scholarflow.sinks.datasets import publish
 def normalize_keywords(records: DataFrame, entity: Entity) -> DataFrame:
     """Each name and publisher as ``value``, with a ``keyword`` that ignores case and accents."""
     values = {path: F.col(path) for path in entity.folded_keywords}
-    return _by_field(records, entity, values).where(F.col("value") != "").withColumn("keyword", folded_key(F.col("value")))
+    filled = _by_field(records, entity, values).where(F.col("value") != "")
+    return filled.withColumn("keyword", folded_key(F.col("value")))
 
 
 def cap_keywords(records: DataFrame, entity: Entity) -> DataFrame:
     """Each single-valued capped identifier as ``value``, with itself as ``keyword`` unless it is too long."""
     paths = [path for path in entity.capped_keywords if not is_multi_valued(records.schema, path)]
     values = {path: _stored(F.col(path), entity, path) for path in paths}
-    return _by_field(records, entity, values).where(F.col("value") != "").withColumn("keyword", exact_key(F.col("value")))
+    filled = _by_field(records, entity, values).where(F.col("value") != "")
+    return filled.withColumn("keyword", exact_key(F.col("value")))
 
 
 def flatten_paths(records: DataFrame, entity: Entity) -> DataFrame:
@@ -53,7 +55,8 @@ def write_token_index(token_rows: DataFrame, folder: str) -> DataFrame:
 
 def lookup_keys(records: DataFrame, entity: Entity, path: str) -> Column:
     """The array of keys under which a record is found by the keyword field at ``path``."""
-    keys = F.transform(values_at(records.schema, path), lambda value: lookup_key(_stored(value, entity, path), entity, path))
+    values = values_at(records.schema, path)
+    keys = F.transform(values, lambda value: lookup_key(_stored(value, entity, path), entity, path))
     return F.filter(keys, lambda key: key.cast("string") != "")
 
 
@@ -66,9 +69,8 @@ def lookup_key(value: Column, entity: Entity, path: str) -> Column:
 
 def text_of(records: DataFrame, fields: Sequence[str]) -> Column:
     """The words of the given text fields. A raw work's ``abstract`` is taken from its inverted index."""
-    raw = "abstract" not in records.columns
-    texts = [abstract_words(F.col("abstract_inverted_index")) if raw and name == "abstract" else name for name in fields]
-    return F.concat_ws(" ", *texts)
+    abstract = F.col("abstract") if "abstract" in records.columns else abstract_words(F.col(WORKS.inverted_index))
+    return F.concat_ws(" ", *[abstract if name == "abstract" else F.col(name) for name in fields])
 
 
 def _stored(value: Column, entity: Entity, path: str) -> Column:

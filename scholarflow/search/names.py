@@ -28,7 +28,9 @@ def match_concept_names(concepts: DataFrame, works: DataFrame) -> DataFrame:
     Each distinct name is looked up only by its word that is rarest in titles, and the few titles found are
     checked for the others. A common word in a name therefore adds no candidates.
     """
-    titles = materialize(works.select(F.col("id").alias("work_id"), _words().alias("title"), links.concept_ids().alias("tags")))
+    titles = materialize(
+        works.select(F.col("id").alias("work_id"), _words().alias("title"), links.concept_ids().alias("tags"))
+    )
     names = concepts.select(F.col("id").alias("concept_id"), F.sort_array(_words()).alias("name"))
     title_words = titles.select("work_id", F.explode("title").alias("word"))
 

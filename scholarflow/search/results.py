@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import Entity
 from scholarflow.functions.text import tokens
+from scholarflow.operators.merges import exclude_merged
 from scholarflow.operators.ranking import Order, with_position
 from scholarflow.scratch import materialize
 from scholarflow.search.filters import query_words
@@ -52,12 +53,20 @@ def count_facets(hits: DataFrame, facets: Mapping[str, Column]) -> DataFrame:
 
 
 def rank_by_relevance(
-    records: DataFrame, entity: Entity, query: str, top: int = 100, k1: float = 1.2, b: float = 0.75
+    records: DataFrame,
+    entity: Entity,
+    query: str,
+    top: int = 100,
+    *,
+    merged_ids: DataFrame | None = None,
+    k1: float = 1.2,
+    b: float = 0.75,
 ) -> DataFrame:
     """The ``top`` records for a query by Okapi BM25, as ``(rank, id, score)``.
 
-    One pass reduces every text to its length and the frequencies of the query's words; the
-    collection statistics come from that small table. Scores that agree to six decimals are ordered by id.
+    One pass reduces every text to its length and the frequencies of the query's words. Merged records are
+    excluded from that small table, which then gives the collection statistics. Scores that agree to six
+    decimals are ordered by id.
     """
     words = query_words(records.sparkSession, query)
     frequency = {f"tf_{index}": word for index, word in enumerate(words)}
@@ -66,7 +75,7 @@ def rank_by_relevance(
         F.size("tokens").alias("length"),
         *[(F.size("tokens") - F.size(F.array_remove("tokens", word))).alias(tf) for tf, word in frequency.items()],
     )
-    counted = materialize(counted)
+    counted = materialize(counted if merged_ids is None else exclude_merged(counted, merged_ids, entity))
     totals = counted.agg(
         F.count_if(F.col("length") > 0).alias("texts"),
         F.avg(F.nullif("length", F.lit(0))).alias("mean_length"),

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Cleaning rules make hundreds of column expressions, and recording a call site for each is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a load generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

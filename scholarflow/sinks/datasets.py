@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow import filesystem
+from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.ranking import first_per_key
 
 # Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
@@ -97,7 +98,7 @@ class Dataset:
             rows = rows.join(stored, [*same_key, unless(stored, rows)], "left_anti")
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
-            outdated = stored.join(replacing, replacing.columns, "left_semi")
+            outdated = join_skewed(stored, replacing, replacing.columns, "left_semi")
             changes = changes.unionByName(self._deletions(outdated), allowMissingColumns=True)
         self._add(changes, _UPSERTS if replacing is None else _DELETES)
 

@@ -33,10 +33,11 @@ def export_documents(records: DataFrame, out: str, index: str, per_file: int = D
     tagged = content.withColumns({"_index": F.lit(index), "_id": F.col("id")})
     documents = to_documents(tagged).select("document")
     if filesystem.exists(spark, filesystem.escape_glob(folder)):
-        exported = read_export(spark, folder).select("document")
-        if not exported.join(documents, "document", "left_anti").isEmpty():
+        digest = F.md5("document")
+        exported = read_export(spark, folder).select(digest.alias("exported"))
+        if not exported.subtract(documents.select(digest)).isEmpty():
             raise ExportConflict(f"{folder} holds an export of other records")
-        documents = documents.join(exported, "document", "left_anti")
+        documents = documents.join(exported, digest == F.col("exported"), "left_anti")
     documents.write.mode("append").option("maxRecordsPerFile", per_file).text(folder)
     return folder
 

@@ -29,7 +29,8 @@ class Tables:
 
     def unmerged(self, entity: Entity) -> DataFrame:
         """The records that were not merged away, with a short ``id`` and otherwise unchanged."""
-        records = self[entity.name]
-        if entity.has_merge_list:
-            records = exclude_merged(records, self["merged_ids"], entity)
-        return records.withColumn("id", shorten("id"))
+        return self.without_merged(self.all(entity), entity)
+
+    def without_merged(self, records: DataFrame, entity: Entity) -> DataFrame:
+        """Exclude merged records later in a job, once a search or projection has made the rows small."""
+        return exclude_merged(records, self["merged_ids"], entity) if entity.has_merge_list else records

@@ -34,7 +34,8 @@ def lines(spark: SparkSession, texts: Iterable[str], entity: str = "works") -> D
 
 def evaluate(spark: SparkSession, expression: Column, input_type: str, inputs: Iterable) -> list:
     """The value of an expression over column ``x`` for each input."""
-    return [row[0] for row in table(spark, f"x {input_type}", [(value,) for value in inputs]).select(expression).collect()]
+    given = table(spark, f"x {input_type}", [(value,) for value in inputs])
+    return [row[0] for row in given.select(expression).collect()]
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -42,7 +43,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=repr)
 
 
-def work(work_id: str, authors: Iterable[str] = (), cites: Iterable[str] = (), tags: Iterable[str] = (), **more) -> dict:
+def work(work_id: str, authors: Iterable = (), cites: Iterable = (), tags: Iterable = (), **more) -> dict:
     return {
         "id": work_id,
         "authorships": [{"author": {"id": author}} for author in authors],

@@ -41,7 +41,8 @@ CHOICES = {
     "latitude": [0.0, -12.5],
     "abstract_inverted_index": [0, 1, 1, 2, 5, -4, 2**31 - 1],
 }
-ODD_JSON = [[], {}, "", "[]", "12", "x", 12.5, 2.0, 0, 40000, True, "true", None, [None], {"a": None}, [[1, "b"], {"c": 1}]]
+ODD_JSON = ["", "[]", "12", "x", 12.5, 2.0, 0, 40000, True, "true", None]
+ODD_JSON += [[], {}, [None], {"a": None}, [[1, "b"], {"c": 1}]]
 BROKEN_LINES = ["", "  ", "\t", "null", "[1, 2]", '"text"', '{"id": "W1"', '{"id": "W1"} x', '{"id": 1}{"id": 2}', "{}"]
 
 
@@ -74,7 +75,8 @@ class _Maker:
             return pick([pick(NAMES), " ".join(self.random.choices(WORDS, k=3))])
         if pa.types.is_boolean(data_type):
             return self.random.random() < 0.3
-        return pick(CHOICES.get(name) or (["a/b", "a/b/", "é?q=1", "", "y" * 129] if data_type == pa.string() else [0, 1]))
+        anything = ["a/b", "a/b/", "é?q=1", "", "y" * 129] if data_type == pa.string() else [0, 1]
+        return pick(CHOICES.get(name, anything))
 
     def record(self, schema: pa.Schema, record_id: str | None) -> dict:
         return {item.name: self.value(item.type, item.name) for item in schema} | {"id": record_id}

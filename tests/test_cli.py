@@ -12,7 +12,8 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
         main([*arguments, "--store", str(tmp_path / "store"), "--version", "v1"])
         return re.sub(" *[|] *", "|", capsys.readouterr().out)
 
-    root = write_files(tmp_path / "in", {"works/d/a.gz": [{"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1"}]})
+    first = {"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1"}
+    root = write_files(tmp_path / "in", {"works/d/a.gz": [first]})
     source = ["--snapshot", root, "--entities", "works", "--doi-resolver", "r/"]
     assert "|works|1|1|1|0|0|0|0|1|" in run("load", *source)
 

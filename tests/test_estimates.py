@@ -46,7 +46,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_quantiles_stay_close_where_the_sketch_has_to_compress(spark):
     works = spark.range(500_000).select(
-        (F.col("id") * 7919 % 500_000).alias("cited_by_count"), F.lit(2020).alias("publication_year"), F.lit("").alias("type")
+        (F.col("id") * 7919 % 500_000).alias("cited_by_count"),
+        F.lit(2020).alias("publication_year"),
+        F.lit("book").alias("type"),
     )
     marks = estimates.citation_quantiles(works).first()
     assert [marks.p50, marks.p90, marks.p99] == pytest.approx([250_000, 450_000, 495_000], abs=500)

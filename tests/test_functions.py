@@ -20,7 +20,7 @@ def check(spark, expression, input_type, cases):
 
 
 def test_shortening_is_a_plain_split(spark):
-    cases = [("W1", "W1"), ("a/b/", ""), ("a/b?x=1", "b?x=1"), ("wiki/AC/DC", "DC"), ("a/b%20c ", "b%20c "), (None, None)]
+    cases = [("W1", "W1"), ("a/b/", ""), ("a/b?x=1", "b?x=1"), ("w/AC/DC", "DC"), ("a/b%20c ", "b%20c "), (None, None)]
     check(spark, identifiers.shorten("x"), "string", cases)
 
 

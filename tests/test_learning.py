@@ -33,7 +33,11 @@ def test_fields_are_predicted_far_better_than_by_the_commonest(spark, sample_dir
 
 
 def test_held_out_labels_are_not_learned_and_every_work_gets_a_field(spark, fields):
-    rows = [work("W1", tags=["C1"], display_name="a"), work("W5", tags=["C2"], display_name="b"), work("W2", tags=["C3"])]
+    rows = [
+        work("W1", tags=["C1"], display_name="a"),
+        work("W5", tags=["C2"], display_name="b"),
+        work("W2", tags=["C3"]),
+    ]
     assert rows_of(subjects.classify_fields(records(spark, WORKS, rows), fields)) == [
         ("W1", "train", "C1", "C1"),
         ("W2", "unlabelled", None, "C1"),
@@ -101,8 +105,8 @@ def test_recommended_venues_beat_the_most_popular_ones(spark, sample_dir):
 
 def test_fewer_venues_are_recommended_only_if_too_few_exist(spark):
     placed = [("A1", "V1", "C1"), ("A1", "V2", "C1"), ("A2", "V3", "C2"), (None, "V3", "C2"), (None, "V4", "C1")]
-    history = records(spark, WORKS, [work("W", [author], tags=[tag], host_venue={"id": at}) for author, at, tag in placed])
-    assert rows_of(venues.recommend_venues(history)) == [
+    history = [work("W", [author], tags=[tag], host_venue={"id": venue}) for author, venue, tag in placed]
+    assert rows_of(venues.recommend_venues(records(spark, WORKS, history))) == [
         ("A1", 1, "V4"),
         ("A1", 2, "V3"),
         ("A2", 1, "V1"),
@@ -118,8 +122,8 @@ def test_hidden_merges_are_proposed_again(spark, data_root):
     proposals = authors.propose_merges(tables.all(AUTHORS), tables.unmerged(WORKS), known).collect()
 
     present = {row.id for row in tables.all(AUTHORS).select("id").collect()}
-    hidden = {frozenset(pair) for pair in merges.where(is_hidden).select(shorten("id"), shorten("merge_into_id")).collect()}
-    hidden = {pair for pair in hidden if pair <= present and len(pair) == 2}
+    hidden_rows = merges.where(is_hidden).select(shorten("id"), shorten("merge_into_id")).collect()
+    hidden = {pair for pair in map(frozenset, hidden_rows) if pair <= present and len(pair) == 2}
     proposed = {frozenset((row.author_id, row.merge_into_id)) for row in proposals}
     assert len(hidden & proposed) >= 0.6 * len(hidden)
     # Some proposals are duplicates that no list names, so the true precision is higher than this.
@@ -128,6 +132,7 @@ def test_hidden_merges_are_proposed_again(spark, data_root):
 
 
 def test_no_merges_are_proposed_without_examples(spark):
-    namesakes = records(spark, AUTHORS, [{"id": key, "display_name": "Ana Li"} for key in ("A1", "A2")] + [{"id": "A3"}])
+    names = {"A1": "Ana Li", "A2": "Li, Ana", "A3": None}
+    namesakes = records(spark, AUTHORS, [{"id": key, "display_name": name} for key, name in names.items()])
     merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", [])
     assert authors.propose_merges(namesakes, records(spark, WORKS, []), merges).isEmpty()

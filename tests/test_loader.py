@@ -114,12 +114,14 @@ def test_a_table_load_sets_misfits_aside(spark, store):
 
 def test_updates_replace_whole_records_and_replays_add_nothing(spark, store):
     schema = "id string, updated_date string, display_name string, update_id bigint"
-    store.records(WORKS).replace(table(spark, schema, [("W1", "2030", "stored"), ("W2", "2030", "kept")]).drop("update_id"))
-    updates = table(spark, schema, [("c/W1", "2022", None, 1), ("W1", None, "older", 2), ("W3", "", "new", 3), ("", "", "", 4)] * 2)
+    works = store.records(WORKS)
+    works.replace(table(spark, schema, [("W1", "2030", "stored"), ("W2", "2030", "kept")]).drop("update_id"))
+    delivered = [("c/W1", "2022", None, 1), ("W1", None, "older", 2), ("W3", "", "new", 3), ("", "", "", 4)]
+    updates = table(spark, schema, delivered * 2)
 
     apply_updates(store, WORKS, updates, keep_newer=True)
-    assert rows_of(store.records(WORKS).read(), "id", "display_name") == [("W1", "stored"), ("W2", "kept"), ("W3", "new")]
+    assert rows_of(works.read(), "id", "display_name") == [("W1", "stored"), ("W2", "kept"), ("W3", "new")]
     for _ in range(2):
         apply_updates(store, WORKS, updates)
-    assert rows_of(store.records(WORKS).read(), "id", "display_name") == [("W1", None), ("W2", "kept"), ("W3", "new")]
+    assert rows_of(works.read(), "id", "display_name") == [("W1", None), ("W2", "kept"), ("W3", "new")]
     assert rows_of(store.rejected_updates(WORKS).read(), "update_id", "reason") == [(4, "no_id")]

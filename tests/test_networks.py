@@ -81,7 +81,9 @@ def test_cocitations(works, lists):
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_related_works(works, lists, threshold):
     sets = sorted((key, set(members)) for key, members in lists.items() if len(set(members)) >= 2)
-    pairs = [(a, b, len(one & other), len(one & other) / len(one | other)) for (a, one), (b, other) in combinations(sets, 2)]
+    pairs = [
+        (a, b, len(one & other), len(one & other) / len(one | other)) for (a, one), (b, other) in combinations(sets, 2)
+    ]
     found = citations.related_works(works, min_references=2, threshold=threshold)
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[3] >= threshold])
 
@@ -101,12 +103,14 @@ def test_pagerank_equals_plain_iteration(spark, lists):
 def test_components_of_a_long_path_a_star_and_a_lone_node(spark):
     edges = [(f"p{n:03}", f"p{n + 1:03}") for n in range(99)] + [("s9", f"s{n}") for n in range(9)] + [("x", "x")]
     found = connected_components(table(spark, "a string, b string", edges))
-    assert Counter(rows_of(found, "component_id", "component_size")) == {("p000", 100): 100, ("s0", 10): 10, ("x", 1): 1}
+    members = Counter(rows_of(found, "component_id", "component_size"))
+    assert members == {("p000", 100): 100, ("s0", 10): 10, ("x", 1): 1}
 
 
 def test_long_chains_end_and_cycles_are_recognised(spark):
     links = [(str(n), str(n + 1)) for n in range(70)] + [("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a")]
-    expected = [(str(n), "70", 70 - n, False) for n in range(70)] + [(n, None, None, True) for n in ("a", "b", "c", "tail")]
+    expected = [(str(n), "70", 70 - n, False) for n in range(70)]
+    expected += [(node, None, None, True) for node in ("a", "b", "c", "tail")]
     assert_same_rows(paths.follow_chains(table(spark, "id string, successor string", links)).collect(), expected)
 
 
@@ -119,4 +123,5 @@ def test_breadth_first_search_goes_round_a_ring_once(spark, monkeypatch):
 
 def test_shortest_paths_on_a_ring(spark):
     ring = table(spark, "source int, target int", [(n, (n + 1) % 11) for n in range(11)] * 2)
-    assert_same_rows(paths.shortest_paths(ring).collect(), [(a, b, (b - a) % 11) for a, b in permutations(range(11), 2)])
+    expected = [(a, b, (b - a) % 11) for a, b in permutations(range(11), 2)]
+    assert_same_rows(paths.shortest_paths(ring).collect(), expected)

@@ -23,7 +23,7 @@ NOTHING_IS_SMALL = {
 
 
 def largest_partition_share(rows) -> float:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = dict(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -38,8 +38,8 @@ def test_a_hot_key_is_split_even_next_to_aggregations_on_it(skewed, set_conf):
     sizes = skewed.groupBy("key").count()
     plans = []
     for joined in (skewed.join(sizes, "key"), join_skewed(skewed, sizes, "key")):
-        totals = joined.groupBy("key").agg(F.max(F.col("id") + F.col("count")).alias("total")).where("key + total = 79997")
-        assert (0, 79_997) in map(tuple, totals.collect())
+        totals = joined.groupBy("key").agg(F.max(F.col("id") + F.col("count")))
+        assert (0, 59_997 + 20_000) in map(tuple, totals.collect())
         plans.append(physical_plan(totals))
     assert ["skew=true" in plan for plan in plans] == [False, True]
 
@@ -61,7 +61,8 @@ def test_a_huge_team_is_not_paired_up(spark):
     """All pairs of these 50,000 authors, each of whom also has a paper with a neighbour, would be 2.5 billion."""
 
     def byline(first, last):
-        return F.transform(F.sequence(first, last), lambda n: F.struct(F.struct(n.cast("string").alias("id")).alias("author")))
+        ids = F.sequence(first, last).cast("array<string>")
+        return F.transform(ids, lambda one: F.struct(F.struct(one.alias("id")).alias("author")))
 
     duos = spark.range(100_000, 150_000, 2).select(byline(F.col("id"), F.col("id") + 1).alias("authorships"))
     works = duos.union(spark.range(1).select(byline(F.lit(100_000), F.col("id") + 149_999)))

@@ -13,7 +13,8 @@ from tests.building import physical_plan, records, rows_of, table
 def test_a_folded_field_folds_the_term_and_ignores_overlong_values(spark):
     names = ["Zoë MÜLLER", "zoe muller ", "ß" * 100, "ss" * 100, None]
     authors = table(spark, "id int, display_name string", enumerate(names))
-    assert rows_of(filters.filter_term(authors, AUTHORS, "display_name", ["ZOE müller", "ß" * 100]), "id") == [(0,), (2,)]
+    found = filters.filter_term(authors, AUTHORS, "display_name", ["ZOE müller", "ß" * 100])
+    assert rows_of(found, "id") == [(0,), (2,)]
 
 
 def test_one_list_element_has_to_meet_all_bounds(spark):

@@ -16,7 +16,10 @@ UPDATES = """update_id bigint, received_at timestamp_ntz, id string, updated_dat
     is_retracted boolean, referenced_works array<string>"""
 NEWER = (2, "2022-11-05T00:00:00", "c/W1", "2022-11-05T10:00:00", "book", True, ["W7", "W8", "W1"])
 OLDER = (1, "2022-11-04T00:00:00", "W1", "2022-11-01", "", True, ["c/W8", "W9"])
-OTHERS = [(3, "2022-11-05T00:00:00", None, "soon", "book", True, ["W7"]), (4, "2022-11-05T00:00:00", "W5", None, "book")]
+OTHERS = [
+    (3, "2022-11-05T00:00:00", None, "soon", "book", True, ["W7"]),
+    (4, "2022-11-05T00:00:00", "W5", None, "book", None, None),
+]
 MERGES = "entity string, id string"
 
 
