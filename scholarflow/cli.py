@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import ENTITY_BY_NAME, WORKS, Entity
 from scholarflow.functions.identifiers import DOI_RESOLVER
-from scholarflow.ingest.loader import load_snapshot
+from scholarflow.ingest.loader import LINEAGE, load_snapshot
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
 from scholarflow.search.results import rank_by_relevance
 from scholarflow.session import build_session
@@ -67,7 +67,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write loaded records as JSON documents for bulk indexing."""
     for dataset in map(_store(spark, options).records, _entities(options)):
-        print(export_documents(dataset.read(), options.out, dataset.name))
+        print(export_documents(dataset.read().drop(*LINEAGE), options.out, dataset.name))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     for command in (_load, _follow):
-        add(command, snapshot).add_argument("--open-schema", action="store_true", help="keep undeclared fields")
+        add(command, snapshot).add_argument(
+            "--declared-only", dest="open_schema", action="store_false", help="skip undeclared fields, which is faster"
+        )
     add(_status, snapshot)
     add(_export, entities).add_argument("--out", required=True, help="gets one folder per index")
     add(_compact, entities)

@@ -77,6 +77,8 @@ class Entity:
         return replace(self, ddl=rename(self.ddl), doi_resolver=doi_resolver, **paths)
 
 
+# The field lists below are the source's own names. They define the stored form of each entity's records.
+
 _COUNTS_AND_MAG = {"works_count": "int", "cited_by_count": "int", "ids.mag": "bigint"}
 
 WORKS = Entity(

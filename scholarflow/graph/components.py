@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_skewed
@@ -14,33 +16,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least id. Give an isolated node an edge to itself.
 
-    In each iteration every node merges into whichever of itself and its neighbours has the least hash,
-    under a new hash function. The graph shrinks by a constant factor whatever its diameter, and no
-    neighbourhood or component is ever gathered in one place.
+    In each iteration every node merges into a nearby one that is chosen by a new hash function. The graph
+    shrinks by a constant factor whatever its diameter, and no neighbourhood or component is ever gathered
+    in one place.
     """
     proper = F.col("a") != F.col("b")
     edges = materialize(_undirected(edges))
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     merges: list[DataFrame] = []
     while not (edges := edges.where(proper)).isEmpty():
-        seed = F.lit(len(merges))
-        leader = F.when(F.xxhash64(seed, "a") <= F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("id"), leader.alias("into"))
-        merge = materialize(offers.groupBy("id").agg(F.min_by("into", F.xxhash64(seed, "into")).alias("into")))
+        merge = materialize(_leaders(edges, seed=len(merges)))
         for end in ("a", "b"):
             edges = join_skewed(edges, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
         edges = materialize(_undirected(edges.where(proper)))
         merges.append(merge)
 
     # From the last and smallest merge back to the first, each node takes the root of the one it went into.
-    roots, *earlier = [*reversed(merges), nodes.withColumn("into", F.col("id"))]
-    for merge in earlier:
-        onward = roots.select(F.col("id").alias("into"), F.col("into").alias("root"))
-        roots = join_skewed(merge, onward, "into", "left").select("id", F.coalesce("root", "into").alias("into"))
-    roots = materialize(roots)
+    steps = [*reversed(merges), nodes.withColumn("into", F.col("id"))]
+    roots = materialize(reduce(lambda later, merge: _followed_by(merge, later), steps))
     summary = roots.groupBy("into").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
     return join_skewed(roots, summary, "into").drop("into")
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """``(id, into)`` for one contraction.
+
+    Every node picks its neighbour with the least hash, and goes into that one or into that one's own pick,
+    whichever hashes lower. The second step lets a hub take all its leaves at once.
+    """
+
+    def priority(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    both_ways = edges.select("a", "b").union(edges.select("b", "a")).toDF("id", "pick")
+    picks = both_ways.groupBy("id").agg(F.min_by("pick", priority("pick")).alias("pick"))
+    into = F.when(priority("onward") < priority("pick"), F.col("onward")).otherwise(F.col("pick"))
+    return join_skewed(picks, picks.toDF("pick", "onward"), "pick").select("id", into.alias("into"))
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    moved_on = join_skewed(first, second.toDF("into", "onward"), "into", "left")
+    return moved_on.select("id", F.coalesce("onward", "into").alias("into"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -47,7 +47,7 @@ def load_snapshot(
     *,
     listing: DataFrame | None = None,
     merged_ids: DataFrame | None = None,
-    open_schema: bool = False,
+    open_schema: bool = True,
     cleaner: Cleaner = clean,
     bytes_per_commit: int = BYTES_PER_COMMIT,
 ) -> DataFrame:
@@ -59,7 +59,7 @@ def load_snapshot(
     Args:
         listing: The source's ``(path, size, modified)`` manifest. By default the folder is listed.
         merged_ids: ``(entity, id)`` rows to exclude. By default the snapshot's own merge lists are read.
-        open_schema: Keep undeclared fields as typed columns, at the cost of one more pass over the files.
+        open_schema: Keep undeclared fields as typed columns. Turning this off saves a pass over the files.
         cleaner: Replaces the entity's cleaning rules. It must pass on the columns it does not know.
 
     Returns:
@@ -92,7 +92,7 @@ class Load:
 
     store: Store
     merged: DataFrame
-    open_schema: bool = False
+    open_schema: bool = True
     cleaner: Cleaner = clean
 
     def commit_files(self, root: str, entities: Sequence[Entity], batch: Sequence[Row], files: DataFrame) -> None:

@@ -11,7 +11,8 @@ from scholarflow.functions.identifiers import short_id
 from scholarflow.ingest.screening import BAD_TYPE, NO_ID
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.conform import apply_types, misfits
-from scholarflow.operators.merges import exclude_merged, merged_ids_of
+from scholarflow.operators.joins import unmatched_in
+from scholarflow.operators.merges import exclude_merged, usable_merges
 from scholarflow.operators.ranking import first_per_key
 from scholarflow.sinks.store import Store
 
@@ -48,7 +49,7 @@ def apply_updates(
     cleaned = clean(updates.where(has_id), entity)
     latest = first_per_key(cleaned, ["id"], [_revision(cleaned).desc()])
     if merged_ids is not None:
-        latest = latest.join(merged_ids_of(merged_ids, entity), "id", "left_anti")
+        latest = unmatched_in(latest, usable_merges(merged_ids).where(F.col("entity") == entity.name), ["id"])
     side_by_side(
         store.spark,
         lambda: store.records(entity).upsert(latest, unless=_is_not_older if keep_newer else None),

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from scholarflow.scratch import materialize
 from scholarflow.search.indexing import text_of
 
 HASHED_WORDS = 1 << 17
+HASHED_TOPIC_WORDS = 1 << 15
 
 # The classifier travels to every task, so its weights, one per field and hashed word, are limited.
 MAX_WEIGHTS = 1 << 22
@@ -58,12 +58,10 @@ def cluster_topics(works: DataFrame, n_topics: int = 12, iterations: int = 20, s
     if len(texts.select("id").take(2)) < 2:
         return texts.select("id", F.lit(0).alias("topic"))
 
-    # Cosine distance is undefined for a zero vector, which an abstract without a telling word would have.
-    texts = texts.withColumn("offset", F.lit(1e-6))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS // 4, binary=True),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        VectorAssembler(inputCols=["weights", "offset"], outputCol="features"),
-        KMeans(k=n_topics, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="topic"),
-    ]
-    return Pipeline(stages=stages).fit(texts).transform(texts).select("id", "topic")
+    # Cosine distance is undefined for a zero vector, so every text gets an empty word and every word some weight.
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_TOPIC_WORDS, binary=True)
+    counts = hashing.transform(texts.withColumn("words", F.array_append("words", "")))
+    rarity = IDF(inputCol="counts", minDocFreq=2).fit(counts).idf + 1e-6
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counts)
+    means = KMeans(k=n_topics, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+    return means.fit(vectors).transform(vectors).select("id", "topic")

@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay cheap when one key holds a large share of the rows, or one side dwarfs the other."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows per side that meet in one cell of a many-to-many join.
@@ -64,6 +64,26 @@ def join_in_tiles(
     return tiled_left.join(tiled_right.hint("merge"), cell).drop("_rows", "_columns")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFrame:
+    """The rows whose values ``on`` are not a row of ``keys``.
+
+    Written as an outer join, because below an anti join Spark reads all nested fields, needed or not.
+    """
+    names = [f"_key_{index}" for index in range(len(on))]
+    joined = rows.join(keys.toDF(*names), [value == F.col(name) for value, name in zip(on, names)], "left")
+    return joined.where(F.col(names[0]).isNull()).drop(*names)
+
+
+def unmatched_in(batch: DataFrame, table: DataFrame, key: Sequence[str], condition: Column | None = None) -> DataFrame:
+    """The rows of a batch, unique on ``key``, for which a far larger table has no row that meets ``condition``.
+
+    A plain anti join would shuffle the table for every batch. This way it is only scanned, as long as the
+    batch's keys are few enough to broadcast.
+    """
+    tests = [table[name] == batch[name] for name in key] + ([] if condition is None else [condition])
+    return batch.join(table.join(batch, tests, "left_semi").select(*key).distinct(), list(key), "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables with the same column names."""
     return reduce(DataFrame.unionByName, parts)

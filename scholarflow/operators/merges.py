@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import MERGEABLE, Entity
 from scholarflow.functions.identifiers import shorten
-from scholarflow.operators.joins import join_skewed
+from scholarflow.operators.joins import join_skewed, without_keys
 
 
 def merged_id_set(merged_ids: DataFrame) -> DataFrame:
@@ -40,9 +40,7 @@ def exclude_merged(
     if not entity.has_merge_list:
         return records
     key = shorten("id") if normalize_keys else F.col("id")
-    gone = merged_ids.where(F.col("entity") == entity.name).select(key.alias("_gone")).distinct()
-    # Not an anti join: below one of those, Spark reads and shuffles all nested fields, needed or not.
-    return records.join(gone, key == F.col("_gone"), "left").where(F.col("_gone").isNull()).drop("_gone")
+    return without_keys(records, merged_ids.where(F.col("entity") == entity.name).select(key).distinct(), [key])
 
 
 def flag_merged(rows: DataFrame, merged: DataFrame) -> DataFrame:

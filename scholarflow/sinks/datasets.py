@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow import filesystem
-from scholarflow.operators.joins import join_skewed
+from scholarflow.operators.joins import join_skewed, unmatched_in, without_keys
 from scholarflow.operators.ranking import first_per_key
 
 # Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
@@ -58,7 +58,7 @@ class Dataset:
             return rows
         log = self._scan(changes)
         latest = first_per_key(log, self.key, [F.desc("_write"), "_deleted"])
-        untouched = rows.join(log.select(*self.key), self.key, "left_anti")
+        untouched = without_keys(rows, log.select(*self.key), [F.col(name) for name in self.key])
         written = latest.where(~F.col("_deleted")).drop("_write", "_deleted")
         return untouched.unionByName(written, allowMissingColumns=True)
 
@@ -94,8 +94,7 @@ class Dataset:
             return
         stored = self.read() if unless or replacing is not None else None
         if unless:
-            same_key = [stored[name] == rows[name] for name in self.key]
-            rows = rows.join(stored, [*same_key, unless(stored, rows)], "left_anti")
+            rows = unmatched_in(rows, stored, self.key, unless(stored, rows))
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
             outdated = join_skewed(stored, replacing, replacing.columns, "left_semi")

@@ -20,7 +20,7 @@ def export_documents(records: DataFrame, out: str, index: str, per_file: int = D
     """Write one sparse document per record, tagged with ``_index`` and ``_id``, to ``<out>/<index>``.
 
     Only documents that the folder lacks are added, so an export can be repeated or resumed and each
-    document is there once. Columns starting with ``_`` are bookkeeping and are left out.
+    document is there once.
 
     Returns:
         The folder.
@@ -29,8 +29,7 @@ def export_documents(records: DataFrame, out: str, index: str, per_file: int = D
         ExportConflict: If records changed since the last export. Export to a new folder then.
     """
     spark, folder = records.sparkSession, f"{out}/{index}"
-    content = records.drop(*[name for name in records.columns if name.startswith("_")])
-    tagged = content.withColumns({"_index": F.lit(index), "_id": F.col("id")})
+    tagged = records.withColumns({"_index": F.lit(index), "_id": F.col("id")})
     documents = to_documents(tagged).select("document")
     if filesystem.exists(spark, filesystem.escape_glob(folder)):
         digest = F.md5("document")

@@ -26,7 +26,7 @@ def ingest_new_files(
     root: str,
     merged_ids: DataFrame,
     *,
-    open_schema: bool = False,
+    open_schema: bool = True,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> None:
     """Load the entity's files under ``root`` that earlier runs have not seen.

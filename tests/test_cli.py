@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import re
 
 from scholarflow.cli import main
@@ -12,20 +13,22 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
         main([*arguments, "--store", str(tmp_path / "store"), "--version", "v1"])
         return re.sub(" *[|] *", "|", capsys.readouterr().out)
 
-    first = {"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1"}
+    first = {"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1", "language": "en"}
     root = write_files(tmp_path / "in", {"works/d/a.gz": [first]})
     source = ["--snapshot", root, "--entities", "works", "--doi-resolver", "r/"]
     assert "|works|1|1|1|0|0|0|0|1|" in run("load", *source)
 
     write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "c/W2", "abstract_inverted_index": {"Optics": [0]}}]})
     assert "|works|new|1|" in run("status", *source)
-    run("follow", *source)
+    run("follow", *source, "--declared-only")
     assert "00000001-base" in run("compact", "--entities", "works")
     assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
 
     folder = run("export", "--entities", "works", "--out", str(tmp_path / "export")).strip()
-    exported = rows_of(read_export(spark, folder), "doc_id", "document")
-    assert [doc_id for doc_id, _ in exported] == ["W1", "W2"] and '"doi":"10.1"' in exported[0][1]
+    assert [json.loads(text) for _, text in rows_of(read_export(spark, folder), "doc_id", "document")] == [
+        {"_index": "works_v1", "_id": "W1", "id": "W1", "display_name": "Wave optics", "doi": "10.1", "language": "en"},
+        {"_index": "works_v1", "_id": "W2", "id": "W2", "abstract": "Optics"},
+    ]
 
 
 def test_a_ready_made_job_writes_its_result(spark, sample_dir, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,11 +14,24 @@ JOBS = ready_made_jobs()
 STATEMENTS = {name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Starts the selected comparisons ahead of their tests. One tiny job at a time would leave most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir}
+
+    def compare(name, data):
+        assert_matches_sql(JOBS[name](spark, folders[data]), STATEMENTS[name], folders[data])
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_sql(comparisons, request, name, data):
+    comparisons[request.node.name].result()
 
 
 def test_only_estimates_and_models_lack_sql():

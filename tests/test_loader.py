@@ -9,6 +9,7 @@ from scholarflow.ingest.updates import apply_updates, load_table
 from scholarflow.operators.cleaning import clean
 from scholarflow.sinks.ledger import Ledger
 from scholarflow.sinks.store import Store
+from scholarflow.sources import snapshot
 from tests.building import rows_of, table, write_files
 
 # Made-up files, with deliberately broken lines in the second.
@@ -31,7 +32,8 @@ REJECTED = [(3, "malformed"), (5, "bad_type"), (7, "no_id")]
 
 
 def load(store, root, entities=(VENUES,), **options):
-    return rows_of(load_snapshot(store.spark, root, store.folder, store.version, entities, **options), "path")
+    read = load_snapshot(store.spark, root, store.folder, store.version, entities, open_schema=False, **options)
+    return rows_of(read, "path")
 
 
 def venues(store):
@@ -78,6 +80,14 @@ def test_a_stop_between_write_and_ledger_loses_and_doubles_nothing(store, tmp_pa
     assert (venues(store), rejects(store)) == (LOADED, REJECTED)
 
 
+def test_losing_the_cached_records_changes_nothing(spark, store, tmp_path, monkeypatch):
+    """As after the loss of all executors, every step has to read and number the lines again."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, _: rows)
+    monkeypatch.setattr(snapshot, "MIN_BYTES_TO_SPREAD", 0)
+    load(store, write_files(tmp_path / "snapshot", VENUE_FILES))
+    assert (venues(store), rejects(store)) == (LOADED, REJECTED)
+
+
 def test_a_lesser_path_that_comes_later_does_not_win_and_versions_coexist(spark, store, tmp_path):
     root = write_files(tmp_path / "snapshot", {"venues/d/z.gz": [{"id": "V1", "display_name": "z"}]})
     load(store, root)

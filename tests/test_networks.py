@@ -114,7 +114,7 @@ def test_long_chains_end_and_cycles_are_recognised(spark):
     assert_same_rows(paths.follow_chains(table(spark, "id string, successor string", links)).collect(), expected)
 
 
-def test_breadth_first_search_goes_round_a_ring_once(spark, monkeypatch):
+def test_breadth_first_search_ends_on_a_ring(spark, monkeypatch):
     monkeypatch.setattr(paths, "LEVELS_PER_TABLE", 2)
     ring = table(spark, "source string, target string", [*zip("abcde", "bcdea"), ("a", "z"), ("z", "c"), ("y", "a")])
     found = paths.breadth_first(table(spark, "id string", [("a",)]), ring)

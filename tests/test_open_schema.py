@@ -13,7 +13,7 @@ from tests.building import lines, rows_of, write_files
 def test_new_fields_become_typed_searchable_columns_as_they_arrive(spark, store, tmp_path):
     def arrive(name, *records):
         root = write_files(tmp_path / "snapshot", {f"institutions/d/{name}.gz": records})
-        load_snapshot(spark, root, store.folder, store.version, [INSTITUTIONS], open_schema=True)
+        load_snapshot(spark, root, store.folder, store.version, [INSTITUTIONS])
         return store.records(INSTITUTIONS).read()
 
     first = {"id": "I1", "staff": 3, "code": 7, "Notes": {"a": 1}, "grants": [{"n": 1}], "x_concepts": [{"z": 1}]}

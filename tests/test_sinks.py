@@ -99,8 +99,7 @@ def test_the_ledger_tells_files_apart_by_version_size_and_time(spark, store):
 def test_an_export_is_batched_resumable_and_never_stale(spark, tmp_path, pairs):
     export_documents(pairs(a=1, b=None), str(tmp_path), "things_v1", per_file=2)
     for _ in range(2):
-        everything = pairs(a=1, b=None, c=3, d=4, e=5).withColumn("_path", F.lit("bookkeeping"))
-        folder = export_documents(everything, str(tmp_path), "things_v1", per_file=2)
+        folder = export_documents(pairs(a=1, b=None, c=3, d=4, e=5), str(tmp_path), "things_v1", per_file=2)
 
     assert max(len(part.read_text().splitlines()) for part in Path(folder).glob("part-*")) == 2
     exported = rows_of(read_export(spark, folder), "doc_id", "document")

@@ -64,9 +64,9 @@ def test_files_may_arrive_in_any_order(spark, store, tmp_path, stopping_after_wr
     merged = table(spark, MERGES, [("venues", "V3")])
     root = write_files(tmp_path / "in", {"venues/d/z.gz": [{"id": "V1"}, "broken", {"id": "V1", "type": "last"}]})
     with stopping_after_writing("rejects"):
-        loads.ingest_new_files(store, VENUES, root, merged)
+        loads.ingest_new_files(store, VENUES, root, merged, open_schema=False)
     write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1", "type": "late"}, {"id": "V2"}, {"id": "V3"}]})
-    loads.ingest_new_files(store, VENUES, root, merged)
+    loads.ingest_new_files(store, VENUES, root, merged, open_schema=False)
     assert rows_of(store.records(VENUES).read(), "id", "type") == [("V1", "last"), ("V2", None)]
     assert rows_of(store.rejects.read(), "path", "line_no", "record") == [("venues/d/z.gz", 2, "broken")]
 
