@@ -14,6 +14,7 @@ from scholarflow.operators import overlaps
 from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import merged_ids_of
+from scholarflow.scratch import materialize
 
 
 def references(works: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def retracted_citations(works: DataFrame) -> DataFrame:
 
 def disruption(works: DataFrame) -> DataFrame:
     """Score each cited and citing work from -1, if all its citers also cite its sources, to 1, if none does."""
-    lists = _reference_lists(works)
+    lists = overlaps.as_sets(_cited_lists(works), F.col("members"))
     listed = overlaps.memberships(lists)
     edges = listed.toDF("citing_id", "cited_id")
     shared = overlaps.shared_members(edges, listed, "citing_id", "cited_id", sizes=lists)
@@ -76,9 +77,9 @@ def disruption(works: DataFrame) -> DataFrame:
 
 def cocitations(works: DataFrame, large: int = overlaps.LARGE_SET) -> DataFrame:
     """The pairs of works that at least two works both cite, with the cosine of their citers as ``strength``."""
-    lists = _reference_lists(works)
-    received = overlaps.memberships(lists).groupBy("member").count()
-    pairs = overlaps.recurring_pairs(lists.withColumns({"weight": F.lit(1), "latest": F.lit(0)}), large)
+    lists = materialize(overlaps.at_most_two_copies(_cited_lists(works)))
+    received = overlaps.memberships(lists, "weight").groupBy("member").agg(F.sum("weight"))
+    pairs = overlaps.recurring_pairs(lists, large)
     for side in ("a", "b"):
         pairs = join_skewed(pairs, received.toDF(side, f"n_{side}"), side)
     return pairs.select(
@@ -108,7 +109,6 @@ def generations(works: DataFrame, landmark_id: str) -> DataFrame:
     return reached.toDF("id", "generation", "via_id")
 
 
-def _reference_lists(works: DataFrame) -> DataFrame:
-    """A set table of what each work cites. No list is longer than the one in the work's own record."""
-    lists = citations(works).groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("cited_id").alias("cited"))
-    return overlaps.as_sets(lists, F.col("cited"))
+def _cited_lists(works: DataFrame) -> DataFrame:
+    """``(id, members)``: what each work cites. No list is longer than the one in the work's own record."""
+    return citations(works).groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("cited_id").alias("members"))

@@ -20,13 +20,8 @@ def author_ids() -> Column:
     return distinct_ids("authorships.author.id")
 
 
-def institution_links() -> Column:
-    """The institution ids of all authorships as they are stored, with repeats."""
-    return F.flatten(F.array_compact("authorships.institutions"))["id"]
-
-
 def institution_ids() -> Column:
-    return distinct_ids(institution_links())
+    return distinct_ids(F.flatten(F.array_compact("authorships.institutions"))["id"])
 
 
 def concept_ids() -> Column:
@@ -34,10 +29,10 @@ def concept_ids() -> Column:
 
 
 def referenced_ids() -> Column:
-    """The distinct works in the reference list, the work itself included if it lists itself."""
+    """The distinct works that a work lists, itself included if it does."""
     return distinct_ids("referenced_works")
 
 
 def cited_ids() -> Column:
-    """The distinct other works in the reference list. Needs a short ``id`` column."""
+    """The distinct other works that a work lists. Needs a short ``id`` column."""
     return F.array_remove(referenced_ids(), F.col("id"))

@@ -121,21 +121,11 @@ class Load:
             ``(entity, id, path, digest, serial, fault, line)`` for every line, kept in the folder ``scratch``.
             Only faulty lines have their text.
         """
-        dataset = self.store.records(entity)
         cleaned = self._cleaned(lines, entity).persist(StorageLevel.DISK_ONLY)
         try:
             narrow = [F.col(name).alias(name[1:]) for name in (*LINEAGE, *_BOOKKEEPING)]
             screened = write_and_read(cleaned.select("id", *narrow), f"{scratch}/screened")
-            stored = dataset.read() if dataset.exists() else None
-            exceptions = write_and_read(self._exceptions(screened, entity, stored), f"{scratch}/exceptions")
-
-            sound = cleaned.where(F.col("_fault").isNull())
-            if self.open_schema:
-                open_schemas.migrate(dataset, sound.schema)
-            dataset.insert(sound.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING))
-            replacements = exceptions.where(~F.col("superseded"))
-            if stored is not None and not replacements.isEmpty():
-                dataset.upsert(sound.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING))
+            self._write(cleaned.where(F.isnull("_fault")), screened.where(F.isnull("fault")), entity, scratch)
         finally:
             cleaned.unpersist()
         return screened.withColumn("entity", F.lit(entity.name))
@@ -144,7 +134,7 @@ class Load:
         lines = lines.withColumn("entity", F.lit(entity.name))
         schema = entity.schema
         if self.open_schema:
-            schema = open_schemas.learn_schema(lines, entity, self.store.fields(entity), (*LINEAGE, *_BOOKKEEPING))
+            schema = open_schemas.learn_schema(lines, entity, self.store.fields(entity))
         raw = screen(lines, [entity], schema).select(
             "record.*",
             F.col("path").alias("_path"),
@@ -155,12 +145,25 @@ class Load:
         )
         return apply_types(self.cleaner(raw, entity), entity.types)
 
-    def _exceptions(self, screened: DataFrame, entity: Entity, stored: DataFrame | None) -> DataFrame:
+    def _write(self, records: DataFrame, sound: DataFrame, entity: Entity, scratch: str) -> None:
+        """Insert the new ``records`` and upsert those that beat a stored one. ``sound`` is their narrow table."""
+        dataset = self.store.records(entity)
+        if self.open_schema:
+            open_schemas.migrate(dataset, records.schema)
+        stored = dataset.read() if dataset.exists() else None
+        exceptions = write_and_read(self._exceptions(sound, entity, stored), f"{scratch}/exceptions")
+        replacements = exceptions.where(~F.col("superseded"))
+
+        if stored is None or not sound.join(exceptions, F.col("serial") == F.col("_serial"), "left_anti").isEmpty():
+            dataset.insert(records.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING))
+        if stored is not None and not replacements.isEmpty():
+            dataset.upsert(records.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING))
+
+    def _exceptions(self, sound: DataFrame, entity: Entity, stored: DataFrame | None) -> DataFrame:
         """``(_serial, superseded)`` for the sound lines that are left out or else replace a stored record."""
-        sound = screened.where(F.col("fault").isNull())
         copies = sound.groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct("path", "serial")).alias("last"))
         earlier = join_skewed(sound, copies.where(F.col("n") > 1), "id").where(F.col("serial") != F.col("last.serial"))
-        merged = join_skewed(sound, self.merged.where(F.col("entity") == entity.name), "id", "left_semi")
+        merged = join_skewed(sound, self.merged.where(F.col("entity") == entity.name), "id")
         verdicts = [lines.select("serial", F.lit(True).alias("loses")) for lines in (earlier, merged)]
         if stored is not None:
             origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]

@@ -33,13 +33,12 @@ class _Shape:
     children: dict[str | None, _Shape] = field(default_factory=lambda: defaultdict(_Shape))
 
 
-def learn_schema(
-    lines: DataFrame, entity: Entity, known: Dataset, reserved: Sequence[str] = (), limit: int = MAX_FIELDS
-) -> T.StructType:
+def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int = MAX_FIELDS) -> T.StructType:
     """The entity's schema, widened by the fields in ``lines`` and those that ``known`` holds from before.
 
     ``known`` is updated. Fields are ordered by when they first arrived, so earlier columns keep their place.
-    A name that is ``reserved``, or differs from an earlier one only in case, gets an underscore added.
+    An underscore is appended to a name that differs from an earlier one only in case, and to a top-level
+    name that starts with one, as bookkeeping columns do.
 
     Raises:
         TooManyFields: If there are more than ``limit`` fields. Nothing is stored then.
@@ -59,7 +58,7 @@ def learn_schema(
     if len(rows) > limit:
         raise TooManyFields(entity.name, limit)
     known.replace(seen)
-    return _with_distinct_names(widen(entity.schema, rows), reserved)
+    return _with_distinct_names(widen(entity.schema, rows), top_level=True)
 
 
 def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Iterable[str]]]) -> T.StructType:
@@ -119,14 +118,14 @@ def _type_for(shape: _Shape, declared: T.DataType | None) -> T.DataType:
     return _SCALARS[kinds.pop()] if len(kinds) == 1 else T.StringType()
 
 
-def _with_distinct_names(data_type: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
+def _with_distinct_names(data_type: T.DataType, top_level: bool = False) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_with_distinct_names(data_type.elementType))
     if not isinstance(data_type, T.StructType):
         return data_type
-    renamed, taken = T.StructType(), set(reserved)
+    renamed, taken = T.StructType(), set()
     for item in data_type:
-        name = item.name
+        name = f"{item.name}_" if top_level and item.name.startswith("_") else item.name
         while not name or name.lower() in taken:
             name += "_"
         taken.add(name.lower())

@@ -1,4 +1,4 @@
-"""Overlaps between sets, such as the author lists or the reference lists of works.
+"""Overlaps between sets, such as the authors or the cited works of each work.
 
 A *set table* has the columns ``(id, members, size)``, with distinct, non-null members. Most sets are small,
 a few are huge, and some members are in a large share of all sets. Everything here is exact, and nothing
@@ -33,6 +33,13 @@ def distinct_sets(sets: DataFrame, *aggregates: Column) -> DataFrame:
     return grouped.withColumns({"id": fingerprint("members"), "size": F.size("members")})
 
 
+def at_most_two_copies(sets: DataFrame) -> DataFrame:
+    """Collapse equal sets into two, whose ``weight`` adds up to their count, so that their pairs still recur."""
+    weights = F.array_remove(F.array(F.lit(1).cast("bigint"), F.col("weight") - 1), 0)
+    copies = distinct_sets(sets).select("id", "members", "size", F.posexplode(weights).alias("copy", "weight"))
+    return copies.withColumn("id", F.concat("id", F.encode(F.col("copy").cast("string"), "utf-8"))).drop("copy")
+
+
 def memberships(sets: DataFrame, *others: str) -> DataFrame:
     """One ``(id, member, *others)`` row per member of each set."""
     return sets.select("id", F.explode("members").alias("member"), *others)
@@ -65,14 +72,16 @@ def shared_members(
 def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:
     """The pairs of members ``a < b`` that are together in at least two sets.
 
-    Sets also have a ``weight`` and a ``latest`` value. Returns ``(a, b, weight, latest)`` with the sum and
-    the maximum over the sets that hold both.
+    Sets also have a ``weight``, and may have a ``latest`` value. Returns ``(a, b, weight, latest)`` with the
+    sum and the maximum over the sets that hold both.
 
     Of two sets that hold a pair, the smaller is not the largest set of either member. Candidates are
     therefore formed without each member's largest set, if it is large, and without members of a single
     set. The one shared set that this can hide is added by a lookup. A huge set thus pairs up only those
     of its members that are also in an even larger one.
     """
+    if "latest" not in sets.columns:
+        sets = sets.withColumn("latest", F.lit(None).cast("int"))
     listed = memberships(sets, "size", "weight", "latest")
     profiles = listed.groupBy("member").agg(F.count("*").alias("n_sets"), largest_set(large).alias("largest"))
     kept = materialize(

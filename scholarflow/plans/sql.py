@@ -21,10 +21,6 @@ def id_list(items: str, field: str = "") -> str:
     return f"coalesce(list_filter({shortened}, lambda one: one <> ''), [])"
 
 
-def joined(items: str) -> str:
-    return f"nullif(array_to_string({items}, ','), '')"
-
-
 def tokens(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')"
 

@@ -118,7 +118,10 @@ class Dataset:
         return keys.select(*self.key, F.lit(True).alias("_deleted"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(*map(filesystem.escape_glob, folders), mergeSchema=len(folders) > 1)
+        """Folders may differ in their columns but the files of one do not, so one file each gives the schema."""
+        patterns = list(map(filesystem.escape_glob, folders))
+        samples = [f"{pattern}/part-00000-*" for pattern in patterns]
+        return self.spark.read.schema(self.spark.read.parquet(*samples, mergeSchema=True).schema).parquet(*patterns)
 
     def _add(self, rows: DataFrame, kind: str) -> None:
         self._write(rows, kind)

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from scholarflow import filesystem
@@ -85,10 +86,14 @@ def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int])
     return ordinary.unionByName(spread.repartition(shuffle_partitions(spread), "serial"))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that skips no file for being old. Mirrors keep the file times of their source."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_lines(spark: SparkSession, root: str, entity: Entity, bytes_per_batch: int) -> DataFrame:
     """A stream of ``(path, line)`` over the entity's data files, as they arrive."""
-    # Mirrors keep the source's file times, and by default Spark skips a file a week older than the newest.
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    reader = file_stream(spark).option("maxBytesPerTrigger", bytes_per_batch)
     lines = _with_path(reader.text(data_file_pattern(root, entity)), root)
     return only_data_files(lines, [entity]).drop("entity")
 

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from scholarflow.operators.columns import no_rows
 from scholarflow.sinks.datasets import Dataset
+from scholarflow.sources.snapshot import file_stream
 
 
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``. The schema defaults to that of those there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
+    reader = file_stream(spark).schema(schema or spark.read.parquet(folder).schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

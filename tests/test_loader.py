@@ -56,6 +56,7 @@ def test_a_load_accounts_for_every_line_and_can_be_repeated_and_repaired(store,
 
     assert load(store, root) == [("venues/d/b.gz",)]
     assert (venues(store), rejects(store)) == (LOADED, REJECTED)
+    assert [folder.name for folder in (tmp_path / "store/venues_v1").iterdir()] == ["00000001-base"]
     assert rows_of(store.ledger.read(), "path") == [("venues/d/a.gz",), ("venues/d/empty.gz",)]
 
     write_files(tmp_path / "snapshot", {"venues/d/b.gz": [{"id": "V1", "display_name": "repaired"}, {"id": "V9"}]})
