@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +47,12 @@ def author_impact(works: DataFrame) -> DataFrame:
     )
 
 
-def venue_impact(works: DataFrame, last_year: int, window_years: int = 2) -> DataFrame:
-    """Per venue and year up to ``last_year``: that year's citations to its works of the years just before."""
+def venue_impact(works: DataFrame, last_year: int | None = None, window_years: int = 2) -> DataFrame:
+    """Per venue and year up to ``last_year``: that year's citations to its works of the years just before.
+
+    By default the last year is the current one.
+    """
+    last_year = date.today().year if last_year is None else last_year
     dated = works.where(F.col("publication_year").isNotNull())
     published = F.col("publication_year").cast("int")
     items = dated.select("id", links.venue_id().alias("venue_id"), published.alias("published")).dropna()

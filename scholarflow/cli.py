@@ -1,4 +1,4 @@
-"""Load, export and search snapshots of a scholarly catalogue, or run a ready-made job."""
+"""Load, export, search and analyse snapshots of a scholarly catalogue."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from scholarflow.entities import ENTITY_BY_NAME, WORKS, Entity
 from scholarflow.functions.identifiers import DOI_RESOLVER
 from scholarflow.ingest.loader import LINEAGE, load_snapshot
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
+from scholarflow.reports import REPORTS, run_report
 from scholarflow.search.results import rank_by_relevance
 from scholarflow.session import build_session
 from scholarflow.sinks.exports import export_documents
@@ -85,6 +86,12 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     best.join(works.select("id", "display_name"), "id").orderBy("rank").show(options.top, truncate=80)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Analyse the loaded datasets and write the result as Parquet."""
+    store = _store(spark, options)
+    run_report(options.report, lambda entity: store.records(entity).read()).write.parquet(options.out)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of raw Parquet tables and write its result as Parquet."""
     ready_made_jobs()[options.job](spark, options.tables).write.parquet(options.out)
@@ -128,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     searching = add(_search, store)
     searching.add_argument("query")
     searching.add_argument("--top", type=int, default=20)
+    reporting = add(_report, store)
+    reporting.add_argument("report", choices=sorted(REPORTS), metavar="report", help="one of: %(choices)s")
+    reporting.add_argument("--out", required=True, help="a folder that does not exist yet")
     running = add(_run)
     running.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of: %(choices)s")
     running.add_argument("--tables", required=True, help="a folder with works.parquet, merged_ids.parquet, ...")

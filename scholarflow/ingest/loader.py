@@ -149,7 +149,7 @@ class Load:
         """Insert the new ``records`` and upsert those that beat a stored one. ``sound`` is their narrow table."""
         dataset = self.store.records(entity)
         if self.open_schema:
-            open_schemas.migrate(dataset, records.schema)
+            open_schemas.migrate(dataset, entity, records.schema)
         stored = dataset.read() if dataset.exists() else None
         exceptions = write_and_read(self._exceptions(sound, entity, stored), f"{scratch}/exceptions")
         replacements = exceptions.where(~F.col("superseded"))
@@ -168,11 +168,12 @@ class Load:
         if stored is not None:
             origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]
             came_again = (F.col("_path") == F.col("path")) & (F.col("_digest") == F.col("digest"))
-            loses = (F.col("_path") > F.col("path")) | came_again
+            # A stored record without a path came from an update, which is newer than any snapshot file.
+            loses = F.isnull("_path") | (F.col("_path") > F.col("path")) | came_again
             already_stored = join_skewed(sound, stored.select("id", *origin), "id")
             verdicts.append(already_stored.select("serial", loses.alias("loses")))
         by_line = union_all(verdicts).groupBy(F.col("serial").alias("_serial"))
-        return by_line.agg((F.count_if("loses") > 0).alias("superseded"))
+        return by_line.agg(F.bool_or("loses").alias("superseded"))
 
 
 def _batches(files: Sequence[Row], max_bytes: int) -> Iterator[list[Row]]:

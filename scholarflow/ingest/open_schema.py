@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from scholarflow.entities import Entity
 from scholarflow.operators.columns import column
+from scholarflow.operators.conform import types_in_force
 from scholarflow.operators.fields import MAX_FIELDS, TooManyFields, field_shapes
-from scholarflow.operators.nested import Steps, type_at, values_at, without_lists
+from scholarflow.operators.nested import Steps, type_at, types_agree, values_at, without_lists
 from scholarflow.operators.parsing import JSON_NAME
 from scholarflow.scratch import materialize
 from scholarflow.sinks.datasets import Dataset
@@ -72,15 +73,17 @@ def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Ite
     return _type_for(root, schema)
 
 
-def migrate(dataset: Dataset, schema: T.StructType) -> None:
-    """Rewrite a dataset if ``schema`` changes the type of a stored field. New fields need no rewrite."""
+def migrate(dataset: Dataset, entity: Entity, schema: T.StructType) -> None:
+    """Rewrite a dataset if ``schema`` widens the type of a stored field. New fields need no rewrite."""
     if not dataset.exists():
         return
     stored = dataset.read()
+    if types_in_force(stored.schema, entity.types) != entity.types:
+        raise TypeError(f"{dataset.folder} was written without the declared types")
     changed = [
         schema[item.name]
         for item in stored.schema
-        if item.name in schema.names and not _extends(schema[item.name].dataType, item.dataType)
+        if item.name in schema.names and not types_agree(schema[item.name].dataType, item.dataType)
     ]
     if changed:
         dataset.replace(stored.withColumns({item.name: _through_json(item) for item in changed}))
@@ -134,14 +137,6 @@ def _with_distinct_names(data_type: T.DataType, top_level: bool = False) -> T.Da
     return renamed
 
 
-def _extends(new: T.DataType, old: T.DataType) -> bool:
-    if isinstance(new, T.ArrayType) and isinstance(old, T.ArrayType):
-        return _extends(new.elementType, old.elementType)
-    if isinstance(new, T.StructType) and isinstance(old, T.StructType):
-        return all(_extends(new[item.name].dataType, item.dataType) for item in old if item.name in new.names)
-    return new.simpleString() == old.simpleString()
-
-
 def _through_json(target: T.StructField) -> Column:
     json = F.to_json(F.struct(column(target.name).alias("value")))
     return F.from_json(json, T.StructType().add("value", target.dataType))["value"]

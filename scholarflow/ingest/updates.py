@@ -10,7 +10,7 @@ from scholarflow.entities import Entity
 from scholarflow.functions.identifiers import short_id
 from scholarflow.ingest.screening import BAD_TYPE, NO_ID
 from scholarflow.operators.cleaning import clean
-from scholarflow.operators.conform import apply_types, misfits
+from scholarflow.operators.conform import apply_types, misfits, types_in_force
 from scholarflow.operators.joins import unmatched_in
 from scholarflow.operators.merges import exclude_merged, usable_merges
 from scholarflow.operators.ranking import first_per_key
@@ -26,7 +26,7 @@ def load_table(store: Store, entity: Entity, records: DataFrame, merged_ids: Dat
         records = exclude_merged(records, merged_ids, entity)
     fits = F.size(misfits(records.schema, entity.types)) == 0
     loaded = apply_types(clean(records.where(fits), entity), entity.types)
-    refused = _as_rejects(records.where(~fits), short_id("id").alias("id"), BAD_TYPE)
+    refused = _as_rejects(records.where(~fits), short_id("id").alias("id"), F.lit(BAD_TYPE))
     side_by_side(
         store.spark,
         lambda: store.records(entity).replace(loaded),
@@ -41,24 +41,28 @@ def apply_updates(
 
     Among the updates of one record the greatest ``updated_date`` wins, then the greatest ``update_id``.
     The winner replaces the stored record; with ``keep_newer``, only if it would also win against it, which
-    makes the order of batches irrelevant. Updates without a usable id go to ``store.rejected_updates``.
-    Applying a batch again changes nothing.
+    makes the order of batches irrelevant. Applying a batch again changes nothing.
+
+    Updates are given those of the declared types that the stored records have. One with a value that does
+    not fit them, or without a usable id, goes to ``store.rejected_updates``.
     """
-    has_id = short_id("id").isNotNull()
-    refused = _as_rejects(updates.where(~has_id), F.col("update_id"), NO_ID)
-    cleaned = clean(updates.where(has_id), entity)
+    dataset = store.records(entity)
+    types = types_in_force(dataset.read().schema, entity.types) if dataset.exists() else {}
+    fault = F.when(short_id("id").isNull(), NO_ID).when(F.size(misfits(updates.schema, types)) > 0, BAD_TYPE)
+    refused = _as_rejects(updates.where(fault.isNotNull()), F.col("update_id"), fault)
+    cleaned = apply_types(clean(updates.where(fault.isNull()), entity), types)
     latest = first_per_key(cleaned, ["id"], [_revision(cleaned).desc()])
     if merged_ids is not None:
         latest = unmatched_in(latest, usable_merges(merged_ids).where(F.col("entity") == entity.name), ["id"])
     side_by_side(
         store.spark,
-        lambda: store.records(entity).upsert(latest, unless=_is_not_older if keep_newer else None),
+        lambda: dataset.upsert(latest, unless=_is_not_older if keep_newer else None),
         lambda: store.rejected_updates(entity).upsert(refused.dropDuplicates(["update_id"])),
     )
 
 
-def _as_rejects(records: DataFrame, key: Column, reason: str) -> DataFrame:
-    return records.select(key, F.lit(reason).alias("reason"), F.to_json(F.struct("*")).alias("record"))
+def _as_rejects(records: DataFrame, key: Column, reason: Column) -> DataFrame:
+    return records.select(key, reason.alias("reason"), F.to_json(F.struct("*")).alias("record"))
 
 
 def _revision(records: DataFrame) -> Column:

@@ -14,8 +14,8 @@ from scholarflow.scratch import materialize
 _ANY_SUBJECT = "/"
 
 
-def recommend_venues(history: DataFrame, top: int = 5) -> DataFrame:
-    """``(author_id, rank, venue_id)``: for each author in ``history``, venues they have not published in.
+def recommend_venues(works: DataFrame, top: int = 5) -> DataFrame:
+    """``(author_id, rank, venue_id)``: for each author of ``works``, venues they have not published in.
 
     An author's subject is the concept on most of their works, the broadest of equals. Venues are ranked by
     their works in that subject and then, as a fallback, by their works overall. An author with k venues of
@@ -23,7 +23,7 @@ def recommend_venues(history: DataFrame, top: int = 5) -> DataFrame:
     pairing every author with every venue.
     """
     linked = {"venue_id": links.venue_id(), "authors": links.author_ids(), "subjects": links.concept_ids()}
-    published = materialize(history.withColumns(linked).select(*linked)).where(F.col("venue_id").isNotNull())
+    published = materialize(works.withColumns(linked).select(*linked)).where(F.col("venue_id").isNotNull())
     rankings = _rank_venues(published)
     bylines = published.select(F.explode("authors").alias("author_id"), "venue_id", "subjects")
     own_venues = bylines.select("author_id", "venue_id").distinct()

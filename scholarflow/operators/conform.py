@@ -45,6 +45,12 @@ def misfits(schema: StructType, types: Mapping[str, str], record: Column | None
     return names_where({path: has_misfit(path, pending[path]) for path in sorted(pending)})
 
 
+def types_in_force(schema: StructType, types: Mapping[str, str]) -> dict[str, str]:
+    """Those of the declared types that a table does not contradict."""
+    contradicted = _unconverted(schema, types)
+    return {path: type_name for path, type_name in types.items() if path not in contradicted}
+
+
 def _unconverted(schema: StructType, types: Mapping[str, str]) -> dict[str, str]:
     found = {path: type_at(schema, path) for path in types}
     return {

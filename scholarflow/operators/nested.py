@@ -86,6 +86,15 @@ def type_at(schema: StructType, path: str | Steps) -> DataType | None:
     return data_type
 
 
+def types_agree(one: DataType, other: DataType) -> bool:
+    """Whether two types are equal wherever both have a field."""
+    if isinstance(one, ArrayType) and isinstance(other, ArrayType):
+        return types_agree(one.elementType, other.elementType)
+    if isinstance(one, StructType) and isinstance(other, StructType):
+        return all(types_agree(item.dataType, other[item.name].dataType) for item in one if item.name in other.names)
+    return one.simpleString() == other.simpleString()
+
+
 def is_multi_valued(schema: StructType, path: str | Steps) -> bool:
     """Whether a path passes through, or ends in, a list."""
     steps = steps_of(path)

@@ -14,7 +14,7 @@ from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.scratch import materialize
 
 # A set with more members than this is looked into, rather than paired up, wherever that is possible.
-LARGE_SET = 256
+LARGE_SET = 64
 
 
 def as_sets(rows: DataFrame, members: Column, *others: Column | str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from scholarflow import filesystem
 from scholarflow.operators.joins import join_skewed, unmatched_in, without_keys
+from scholarflow.operators.nested import types_agree
 from scholarflow.operators.ranking import first_per_key
 
 # Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
@@ -73,6 +74,7 @@ class Dataset:
             # A key that was deleted has to outrank its deletion.
             self.upsert(rows)
         else:
+            self._check_types(rows, self.read())
             self._add(rows, _INSERTS)
 
     def upsert(
@@ -92,7 +94,8 @@ class Dataset:
         if not self.exists():
             self.replace(rows)
             return
-        stored = self.read() if unless or replacing is not None else None
+        stored = self.read()
+        self._check_types(rows, stored)
         if unless:
             rows = unmatched_in(rows, stored, self.key, unless(stored, rows))
         changes = rows.withColumn("_deleted", F.lit(False))
@@ -114,6 +117,12 @@ class Dataset:
         """Superseded and unfinished writes. They may be deleted when no job is using the dataset."""
         return sorted(set(self._folders()) - set(self._live_folders()))
 
+    def _check_types(self, rows: DataFrame, stored: DataFrame) -> None:
+        """Rows may bring new fields, but another type for a stored one would make the dataset unreadable."""
+        for name in set(rows.columns) & set(stored.columns):
+            if not types_agree(rows.schema[name].dataType, stored.schema[name].dataType):
+                raise TypeError(f"column {name} has another type in {self.folder}")
+
     def _deletions(self, keys: DataFrame) -> DataFrame:
         return keys.select(*self.key, F.lit(True).alias("_deleted"))
 

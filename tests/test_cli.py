@@ -24,6 +24,9 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
     assert "00000001-base" in run("compact", "--entities", "works")
     assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
 
+    run("report", "frequent_tokens", "--out", str(tmp_path / "report"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [("optics", 1, 1)]
+
     folder = run("export", "--entities", "works", "--out", str(tmp_path / "export")).strip()
     assert [json.loads(text) for _, text in rows_of(read_export(spark, folder), "doc_id", "document")] == [
         {"_index": "works_v1", "_id": "W1", "id": "W1", "display_name": "Wave optics", "doi": "10.1", "language": "en"},

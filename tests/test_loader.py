@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,21 @@ def test_each_entity_gets_its_own_typed_dataset_even_without_files(store, tmp_pa
     assert store.records(AUTHORS).read().select("last_known_institution.id").isEmpty()
 
 
+def test_updates_take_the_types_of_a_loaded_dataset_and_outlast_a_rerun(spark, store, tmp_path):
+    lines = [{"id": key, "publication_date": "2020-01-01", "ids": {"mag": 1}} for key in ("W1", "W2", None)]
+    root = write_files(tmp_path / "snapshot", {"works/d/a.gz": lines})
+    load(store, root, [WORKS])
+    schema = "id string, update_id bigint, updated_date string, publication_date string, ids struct<mag string>"
+    updates = table(spark, schema, [("W1", 1, "", "2021-01-01", {"mag": "2"}), ("W2", 2, "", "soon", {"mag": "n/a"})])
+    apply_updates(store, WORKS, updates)
+    assert load(store, root, [WORKS]) == [("works/d/a.gz",)]
+    assert rows_of(store.records(WORKS).read(), "id", "publication_date", "ids.mag") == [
+        ("W1", date(2021, 1, 1), 2),
+        ("W2", date(2020, 1, 1), 1),
+    ]
+    assert rows_of(store.rejected_updates(WORKS).read(), "update_id", "reason") == [(2, "bad_type")]
+
+
 def test_a_table_load_sets_misfits_aside(spark, store):
     raw = table(spark, "id string, ids struct<mag string>", [("c/A1", {"mag": "7"}), ("c/A2", {"mag": "n/a"})])
     for _ in range(2):

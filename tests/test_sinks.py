@@ -52,6 +52,13 @@ def test_a_group_of_rows_can_be_replaced(dataset, pairs):
     assert rows_of(dataset.read()) == [("b", 1), ("c", 2), ("d", 1)]
 
 
+def test_rows_that_contradict_a_stored_type_are_refused(dataset, pairs):
+    dataset.replace(pairs(a=1))
+    for write in (dataset.insert, dataset.upsert):
+        with pytest.raises(TypeError, match="column value"):
+            write(pairs(b=2).withColumn("value", F.lit("text")))
+
+
 def test_a_write_that_stops_leaves_the_dataset_readable(dataset, pairs):
     dataset.replace(pairs(a=1))
     half_written = f"{dataset.folder}/00000002-base"
