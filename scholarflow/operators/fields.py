@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from scholarflow.scratch import materialize
 # More fields than this in one entity means that some object uses data as its keys.
 MAX_FIELDS = 100_000
 
+_RECORDS_PER_WALK = 100
 _JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "long", float: "double"}
 _SHAPES = "entity string, steps array<string>, json_type string, overflows boolean, n_records bigint"
 
@@ -39,42 +42,52 @@ def field_shapes(lines: DataFrame, opaque: Sequence[str] = ()) -> DataFrame:
     """
     closed = {(name,) for name in opaque}
 
-    def shapes_of(line: bytes) -> frozenset:
+    def parse(line: bytes) -> dict:
         try:
             # NaN and Infinity are not JSON, and int() refuses them.
             record = json.loads(line.decode(errors="replace"), parse_constant=int)
         except (ValueError, RecursionError):
-            return frozenset()
-        shapes, pending = set(), [((), record)] if type(record) is dict else []
+            return {}
+        return record if type(record) is dict else {}
+
+    def walk(records: list[dict]) -> Iterator[tuple[tuple, type, list]]:
+        """Each place and type in the records, with all ``(record number, value)`` pairs found there."""
+        pending = [((), list(enumerate(records)))]
         while pending:
-            steps, value = pending.pop()
-            kind = type(value)
-            if kind is list:
-                pending += [((*steps, None), item) for item in value]
-            elif kind is dict and steps[:1] not in closed:
-                pending += [((*steps, name), member) for name, member in value.items()]
-            if steps and kind in _JSON_TYPES:
-                shapes.add((steps, _JSON_TYPES[kind], kind is int and not -(2**63) <= value < 2**63))
-        return frozenset(shapes)
-
-    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            steps, found = pending.pop()
+            by_type, below = defaultdict(list), defaultdict(list)
+            for pair in found:
+                by_type[type(pair[1])].append(pair)
+            for number, items in by_type.get(list, ()):
+                below[None] += [(number, item) for item in items]
+            for number, members in () if steps[:1] in closed else by_type.get(dict, ()):
+                for name, member in members.items():
+                    below[name].append((number, member))
+            pending += [((*steps, step), pairs) for step, pairs in below.items()]
+            yield from ((steps, kind, pairs) for kind, pairs in by_type.items() if steps and kind in _JSON_TYPES)
+
+    def count_shapes(entity: str, texts: Sequence[bytes]) -> Iterator[dict]:
+        counted = defaultdict(set)
+        for steps, kind, pairs in walk([parse(text) for text in texts]):
+            holders = counted[".".join(step for step in steps if step is not None), kind]
+            new_holders = {number for number, _ in pairs} - holders
+            holders |= new_holders
+            yield {
+                "entity": entity,
+                "steps": [step and step.encode(errors="replace").decode() for step in steps],
+                "json_type": _JSON_TYPES[kind],
+                "overflows": kind is int and not all(-(2**63) <= value < 2**63 for _, value in pairs),
+                "n_records": len(new_holders),
+            }
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = Counter(zip(batch["entity"].to_pylist(), map(shapes_of, batch["line"].to_pylist())))
-            counts: Counter = Counter()
-            for (entity, shapes), n_records in layouts.items():
-                counted = set()
-                for steps, json_type, overflows in shapes:
-                    field = (".".join(step for step in steps if step is not None), json_type)
-                    counts[entity, steps, json_type, overflows] += 0 if field in counted else n_records
-                    counted.add(field)
-            rows = [
-                (entity, [step and step.encode(errors="replace").decode() for step in steps], *kind, n_records)
-                for (entity, steps, *kind), n_records in counts.items()
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["entity", "steps", "json_type", "overflows", "n_records"])
-
-    return lines.select("entity", F.col("line").cast("binary")).mapInArrow(count_shapes, _SHAPES)
+            for entity in batch["entity"].unique().to_pylist():
+                texts = batch.filter(pc.field("entity") == entity)["line"].to_pylist()
+                if rows := [row for part in batched(texts, _RECORDS_PER_WALK) for row in count_shapes(entity, part)]:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+    return lines.select("entity", F.col("line").cast("binary")).mapInArrow(count_batches, _SHAPES)
 
 
 def discover_fields(
