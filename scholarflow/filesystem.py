@@ -42,3 +42,19 @@ def depth(spark: SparkSession, folder: str) -> int:
     """The number of names in a folder's absolute path."""
     store, location = locate(spark, folder)
     return store.makeQualified(location).depth()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and absolute location, as executors need it."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    store, location = locate(spark, path)
+    stream = store.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,3 +44,22 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), part)
     return numbered.withColumn(name, start + F.col("_serial").bitwiseAND(2**_ROW_BITS - 1)).drop("_serial")
+
+
+def with_offset(
+    rows: DataFrame,
+    order: Order,
+    size: Column | str,
+    name: str = "offset",
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Give each row the sum of ``size`` over all rows before it in ``order``, which must have no ties.
+
+    The rows are dealt into ranges and summed within each; only the total of each range is collected.
+    """
+    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), F.col("_range"))
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn(name, start + F.coalesce(F.sum(size).over(earlier), F.lit(0))).drop("_range")

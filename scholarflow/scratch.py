@@ -14,9 +14,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarflow import filesystem
+from scholarflow.session import changed_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step's table is written, nothing can ask for its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -65,3 +69,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     store, location = filesystem.locate(rows.sparkSession, folder)
     store.deleteOnExit(location)
     return stored
+
+
+class Steps:
+    """The intermediate tables of one job. Its disk use is that of the live tables plus one step's shuffles."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and cut their lineage. The table lasts until it is released or the job ends."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        with changed_settings(self._spark, _RELEASE_SHUFFLES):
+            stored = write_and_read(rows, folder)
+        self._tables.append((stored, folder))
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that no later step reads. Other tables are left alone."""
+        for stored, folder in self._tables:
+            if any(stored is table for table in tables):
+                store, location = filesystem.locate(self._spark, folder)
+                store.delete(location, True)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlive the job, until the application ends."""
+        with changed_settings(self._spark, _RELEASE_SHUFFLES):
+            return materialize(rows)
+
+
+@contextmanager
+def job_steps(spark: SparkSession, label: str) -> Iterator[Steps]:
+    """Room for a job's intermediate tables, which are all removed when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield Steps(spark, folder)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared folder, which is removed when the application ends."""
+    folder = new_folder(spark, label)
+    store, location = filesystem.locate(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
