@@ -8,8 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarflow.llm import warc
+from scholarflow.llm.decontamination import find_contamination
 from scholarflow.llm.exact_dedup import find_repeats
+from scholarflow.llm.jaccard_join import jaccard_components
+from scholarflow.llm.language_id import fit_language_model, predict_language
 from scholarflow.llm.packing import pack_along_curve
+from scholarflow.llm.repeated_spans import remove_repeats
 from scholarflow.llm.secret_scan import BASE_RULES, find_secrets
 from scholarflow.llm.sharding import assign_shards
 from scholarflow.llm.token_files import read_token_files, write_token_files
@@ -53,6 +58,23 @@ def token_planes(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of at least 85% Jaccard similarity on four-word shingles."""
+    return jaccard_components(Tables(spark, data_dir)["documents"], width=4, min_percent=85)
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all strings of 200 bytes that occur twice are removed."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(Tables(spark, data_dir)["documents"], min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
 
@@ -71,6 +93,28 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and describe each page as it is read back."""
+    out = out or lasting_folder(spark, "archives")
+    warc.write_archives(Tables(spark, data_dir)["pages"], out, min_revisit_bytes=0)
+    page_id, refers_to = warc.page_id("record_id").alias("page_id"), warc.page_id("refers_to").alias("refers_to")
+    return warc.read_archives(spark, out).select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has seen nothing of the third of them that is ``held_out``."""
+    docs = Tables(spark, data_dir)["documents"]
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    predictions = predict_language(docs, fit_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it contains, as they are or with other values filled in."""
+    tables = Tables(spark, data_dir)
+    return find_contamination(tables["documents"], tables["benchmark"])
+
+
 def tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal bytes, cut by language, source and length."""
     dimensions = ["lang", "source", F.log1p(F.octet_length("text"))]
