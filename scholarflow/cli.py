@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import ENTITY_BY_NAME, WORKS, Entity
 from scholarflow.functions.identifiers import DOI_RESOLVER
-from scholarflow.ingest.loader import LINEAGE, load_snapshot
+from scholarflow.ingest.lines import LINEAGE
+from scholarflow.ingest.loader import load_snapshot
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
 from scholarflow.reports import REPORTS, run_report
 from scholarflow.search.results import rank_by_relevance

@@ -58,3 +58,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def file_details(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, size and modification time in epoch milliseconds of each file that matches a glob pattern."""
+    store, location = locate(spark, pattern)
+    files = (status for status in store.globStatus(location) or () if status.isFile())
+    return [(file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files]

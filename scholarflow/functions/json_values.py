@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ MEMBERS = "map<string, variant>"
 
 # Spark's JSON parsers stop after the first value and ignore whatever follows it. A line is therefore
 # parsed as the first element of a list, and counts only if this marker turns up as the second.
-END_OF_LINE = "__end_of_line__"
+# Markers are drawn at random, so that no data can imitate them.
+END_OF_LINE = f"end-{secrets.token_hex(8)}"
 
-_NUMBER_TAG = "__number__:"
+_NUMBER_TAG = f"number-{secrets.token_hex(8)}:"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_NUMBER = rf'(?:{_STRING}|[^"\d-]++)*+'

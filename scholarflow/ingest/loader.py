@@ -6,36 +6,34 @@ after their records are written, and writing the same records again changes noth
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 
-from pyspark import StorageLevel
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
-from scholarflow.ingest import open_schema as open_schemas
-from scholarflow.ingest.screening import account_for, screen
+from scholarflow.ingest import reconciling
+from scholarflow.ingest.lines import Cleaner, Load
+from scholarflow.ingest.screening import account_for
 from scholarflow.operators.cleaning import clean
-from scholarflow.operators.conform import apply_types
-from scholarflow.operators.joins import join_skewed, union_all
+from scholarflow.operators.columns import few_rows
+from scholarflow.operators.joins import union_all
 from scholarflow.operators.merges import merged_id_set
-from scholarflow.scratch import materialize, temporary_folder, write_and_read
+from scholarflow.scratch import materialize, temporary_folder
 from scholarflow.sinks.ledger import plan_load
 from scholarflow.sinks.store import Store
+from scholarflow.sources.gzip_files import find_damage
 from scholarflow.sources.merge_lists import scan_merge_lists
 from scholarflow.sources.snapshot import list_data_files, read_listed_files
 
-Cleaner = Callable[[DataFrame, Entity], DataFrame]
-
-# Progress is recorded after this many compressed bytes, which bounds the work that a stop can lose.
-BYTES_PER_COMMIT = 4 << 40
-
-# Stored with every record: its source file and a hash of its line.
-LINEAGE = ("_path", "_digest")
-_BOOKKEEPING = ("_serial", "_fault", "_line")
+# Progress is recorded after this many compressed bytes per core, which is a few minutes of work.
+COMMIT_BYTES_PER_CORE = 128 << 20
+FILES_PER_COMMIT = 20_000
 
 
 def load_snapshot(
@@ -49,140 +47,102 @@ def load_snapshot(
     merged_ids: DataFrame | None = None,
     open_schema: bool = True,
     cleaner: Cleaner = clean,
-    bytes_per_commit: int = BYTES_PER_COMMIT,
+    bytes_per_commit: int | None = None,
+    remove_missing: bool = False,
 ) -> DataFrame:
     """Load the files under ``root`` that the ledger in ``out`` does not show as finished for ``version``.
 
     Each entity goes to the dataset ``<entity>_<version>``. Where an id occurs more than once, the greatest
-    path wins and then the later line, however many runs the load takes.
+    path wins and then the later line, however many runs the load takes. A record that a changed file has lost, or
+    that was merged away since, is removed, and a copy that it had displaced returns. A file that cannot be unpacked
+    is reported in ``unreadable_<version>``; it contributes nothing, stops no other file and is tried again next time.
 
     Args:
         listing: The source's ``(path, size, modified)`` manifest. By default the folder is listed.
         merged_ids: ``(entity, id)`` rows to exclude. By default the snapshot's own merge lists are read.
-        open_schema: Keep undeclared fields as typed columns. Turning this off saves a pass over the files.
+        open_schema: Keep undeclared fields as typed columns.
         cleaner: Replaces the entity's cleaning rules. It must pass on the columns it does not know.
+        bytes_per_commit: The compressed bytes that a stop may cost. By default it grows with the cluster.
+        remove_missing: Also remove the records of files that are no longer listed, so that the store equals a
+            fresh load. It is off by default, since a wrong ``root`` would then empty the datasets.
 
     Returns:
-        ``(entity, path, size, modified)`` of the files that this run read.
+        ``(entity, path, size, modified)`` of the files that this run read or tried to.
     """
     store = Store(spark, out, version)
+    loaded_before = [entity for entity in entities if store.sources(entity).exists()]
 
-    def find_pending() -> DataFrame:
+    def plan_files() -> DataFrame:
         files = list_data_files(spark, root, entities) if listing is None else listing
-        plan = plan_load(files, store.ledger.read(), version, entities)
-        return materialize(plan.where("to_load").select("entity", "path", "size", "modified"))
+        return materialize(plan_load(files, reconciling.ledger_in_force(store, entities), version, entities))
 
     def find_merged() -> DataFrame:
-        return materialize(merged_id_set(scan_merge_lists(spark, root, entities) if merged_ids is None else merged_ids))
+        listed = scan_merge_lists(spark, root, entities) if merged_ids is None else merged_ids
+        return materialize(merged_id_set(reconciling.with_purged(store, listed)))
 
-    pending, merged = side_by_side(spark, find_pending, find_merged)
+    plan, merged = side_by_side(spark, plan_files, find_merged)
     load = Load(store, merged, open_schema, cleaner)
-
-    # Spark's readers take a list of paths: one entry per file, as in their own file index.
-    files = pending.select("path", "entity", "size").collect()
-    for batch in _batches(sorted(files), bytes_per_commit):
+    columns = ["entity", "path", "size", "modified"]
+    listed, pending = plan.where("status != 'deleted'").select(*columns), plan.where("to_load").select(*columns)
+    if remove_missing:
+        reconciling.forget_unlisted(store, loaded_before, listed)
+    load_files(load, root, entities, pending, bytes_per_commit)
+    if not loaded_before:
+        return pending
+
+    displaced = side_by_side(spark, *[partial(reconciling.drop_stale, store, item, merged) for item in loaded_before])
+    again = listed.join(union_all(displaced), "path", "left_semi").select(*columns)
+    load_files(load, root, entities, again, bytes_per_commit)
+    return pending.union(again).distinct()
+
+
+def load_files(
+    load: Load, root: str, entities: Sequence[Entity], files: DataFrame, bytes_per_commit: int | None = None
+) -> None:
+    """Load ``(entity, path, size, modified)`` files in path order, recording the progress after each batch."""
+    limit = bytes_per_commit or COMMIT_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    for batch in _batches(files, limit):
         in_batch = F.col("path").between(batch[0].path, batch[-1].path) if batch else F.lit(False)
-        load.commit_files(root, entities, batch, pending.where(in_batch))
-    return pending
-
-
-@dataclass(frozen=True)
-class Load:
-    """Where lines go and by which rules, for batch and streaming loads. ``merged`` is a ``merged_id_set``."""
-
-    store: Store
-    merged: DataFrame
-    open_schema: bool = True
-    cleaner: Cleaner = clean
-
-    def commit_files(self, root: str, entities: Sequence[Entity], batch: Sequence[Row], files: DataFrame) -> None:
-        """Load a batch of files, all entities side by side, and then account for it."""
-        spark = self.store.spark
-        sizes = {item.name: {file.path: file.size for file in batch if file.entity == item.name} for item in entities}
-        due = [item for item in entities if sizes[item.name] or not self.store.records(item).exists()]
-
-        def load_entity(entity: Entity, scratch: str) -> DataFrame:
-            lines = read_listed_files(spark, root, sizes[entity.name])
-            return self.load_lines(lines, entity, f"{scratch}/{entity.name}")
-
-        if due:
-            with temporary_folder(spark, "load") as scratch:
-                screened = side_by_side(spark, *[partial(load_entity, entity, scratch) for entity in due])
-                account_for(self.store, files, union_all(screened), self.merged)
-
-    def load_lines(self, lines: DataFrame, entity: Entity, scratch: str) -> DataFrame:
-        """Write the sound records among ``(path, line, serial)`` rows to the entity's dataset.
-
-        Lines are parsed and cleaned once and stay where they are. Which of them are merged away, repeated or
-        already stored is decided on a narrow table of ids. Those exceptions are written out, so that Spark
-        knows their size: if they are few enough to broadcast, no whole record is ever shuffled.
-
-        Returns:
-            ``(entity, id, path, digest, serial, fault, line)`` for every line, kept in the folder ``scratch``.
-            Only faulty lines have their text.
-        """
-        cleaned = self._cleaned(lines, entity).persist(StorageLevel.DISK_ONLY)
+        _commit(load, root, entities, batch, files.where(in_batch))
+
+
+def _commit(load: Load, root: str, entities: Sequence[Entity], batch: Sequence[Row], files: DataFrame) -> None:
+    """Load a batch of files, all entities side by side, and then account for it."""
+    store, spark = load.store, load.store.spark
+    sizes = {item.name: {file.path: file.size for file in batch if file.entity == item.name} for item in entities}
+    damage: dict[str, str] = {}
+
+    def attempt(entity: Entity, without: Mapping[str, str], scratch: str) -> DataFrame:
+        readable = {path: size for path, size in sizes[entity.name].items() if path not in without}
+        own = files.where((F.col("entity") == entity.name) & ~F.col("path").isin(list(without)))
+        return load.write_lines(read_listed_files(spark, root, readable), entity, scratch, own)
+
+    def load_entity(entity: Entity, scratch: str) -> DataFrame:
+        # Damage is rare, so files are examined one by one only after a read has failed. Nothing is stored by then.
         try:
-            narrow = [F.col(name).alias(name[1:]) for name in (*LINEAGE, *_BOOKKEEPING)]
-            screened = write_and_read(cleaned.select("id", *narrow), f"{scratch}/screened")
-            self._write(cleaned.where(F.isnull("_fault")), screened.where(F.isnull("fault")), entity, scratch)
-        finally:
-            cleaned.unpersist()
-        return screened.withColumn("entity", F.lit(entity.name))
-
-    def _cleaned(self, lines: DataFrame, entity: Entity) -> DataFrame:
-        lines = lines.withColumn("entity", F.lit(entity.name))
-        schema = entity.schema
-        if self.open_schema:
-            schema = open_schemas.learn_schema(lines, entity, self.store.fields(entity))
-        raw = screen(lines, [entity], schema).select(
-            "record.*",
-            F.col("path").alias("_path"),
-            F.xxhash64("line").alias("_digest"),
-            F.col("serial").alias("_serial"),
-            F.col("fault").alias("_fault"),
-            F.when(F.col("fault").isNotNull(), F.col("line")).alias("_line"),
-        )
-        return apply_types(self.cleaner(raw, entity), entity.types)
-
-    def _write(self, records: DataFrame, sound: DataFrame, entity: Entity, scratch: str) -> None:
-        """Insert the new ``records`` and upsert those that beat a stored one. ``sound`` is their narrow table."""
-        dataset = self.store.records(entity)
-        if self.open_schema:
-            open_schemas.migrate(dataset, entity, records.schema)
-        stored = dataset.read() if dataset.exists() else None
-        exceptions = write_and_read(self._exceptions(sound, entity, stored), f"{scratch}/exceptions")
-        replacements = exceptions.where(~F.col("superseded"))
-
-        if stored is None or not sound.join(exceptions, F.col("serial") == F.col("_serial"), "left_anti").isEmpty():
-            dataset.insert(records.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING))
-        if stored is not None and not replacements.isEmpty():
-            dataset.upsert(records.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING))
-
-    def _exceptions(self, sound: DataFrame, entity: Entity, stored: DataFrame | None) -> DataFrame:
-        """``(_serial, superseded)`` for the sound lines that are left out or else replace a stored record."""
-        copies = sound.groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct("path", "serial")).alias("last"))
-        earlier = join_skewed(sound, copies.where(F.col("n") > 1), "id").where(F.col("serial") != F.col("last.serial"))
-        merged = join_skewed(sound, self.merged.where(F.col("entity") == entity.name), "id")
-        verdicts = [lines.select("serial", F.lit(True).alias("loses")) for lines in (earlier, merged)]
-        if stored is not None:
-            origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]
-            came_again = (F.col("_path") == F.col("path")) & (F.col("_digest") == F.col("digest"))
-            # A stored record without a path came from an update, which is newer than any snapshot file.
-            loses = F.isnull("_path") | (F.col("_path") > F.col("path")) | came_again
-            already_stored = join_skewed(sound, stored.select("id", *origin), "id")
-            verdicts.append(already_stored.select("serial", loses.alias("loses")))
-        by_line = union_all(verdicts).groupBy(F.col("serial").alias("_serial"))
-        return by_line.agg(F.bool_or("loses").alias("superseded"))
-
-
-def _batches(files: Sequence[Row], max_bytes: int) -> Iterator[list[Row]]:
-    """Runs of consecutive files. There is always one, so that an empty snapshot gives empty datasets."""
-    batch, size = [], 0
-    for file in files:
-        if batch and size + file.size > max_bytes:
-            yield batch
-            batch, size = [], 0
-        batch.append(file)
-        size += file.size
-    yield batch
+            return attempt(entity, {}, f"{scratch}/{entity.name}")
+        except (Py4JJavaError, PySparkException):
+            if not (found := find_damage(spark, root, list(sizes[entity.name]))):
+                raise
+        damage.update(found)
+        return attempt(entity, found, f"{scratch}/{entity.name}-readable")
+
+    if due := [item for item in entities if sizes[item.name] or not store.records(item).exists()]:
+        with temporary_folder(spark, "load") as scratch:
+            screened = side_by_side(spark, *[partial(load_entity, entity, scratch) for entity in due])
+            if damage or store.unreadable.exists():
+                reasons = few_rows(spark, "path string, reason string", damage.items())
+                store.unreadable.upsert(reasons, replacing=files.select("path"))
+            account_for(store, files.where(~F.col("path").isin(list(damage))), union_all(screened))
+
+
+def _batches(files: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
+    """Runs of consecutive files, fetched one at a time. An empty table gives one, so that it gives empty datasets."""
+    remaining = files = files.select("path", "entity", "size")
+    while True:
+        page = remaining.orderBy("path").take(FILES_PER_COMMIT)
+        batch = page[: max(1, sum(total <= max_bytes for total in accumulate(file.size for file in page)))]
+        yield batch
+        if len(batch) == len(page) < FILES_PER_COMMIT:
+            return
+        remaining = files.where(F.col("path") > batch[-1].path)

@@ -1,14 +1,17 @@
 """Open schemas: fields that no schema names become typed columns as they arrive.
 
-A new field gets the type its values have. Integers and fractions together give ``double``, other mixes of
-scalars and integers beyond 64 bits give ``string``, and a mix of scalars, lists and objects gives ``variant``.
+A new field gets the type its values have. Fractions together with integers that a double holds exactly give
+``double``, other mixes of scalars and integers beyond 64 bits give ``string``, and a mix of scalars, lists and
+objects gives ``variant``. When a type widens, stored values are made again from the lines they came from, so they
+are the same in whatever order and batches the files arrive.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +22,23 @@ from scholarflow.operators.columns import column
 from scholarflow.operators.conform import types_in_force
 from scholarflow.operators.fields import MAX_FIELDS, TooManyFields, field_shapes
 from scholarflow.operators.nested import Steps, type_at, types_agree, values_at, without_lists
-from scholarflow.operators.parsing import JSON_NAME
+from scholarflow.operators.parsing import JSON_NAME, fits_schema
 from scholarflow.scratch import materialize
+from scholarflow.search.indexing import folded_column
 from scholarflow.sinks.datasets import Dataset
 
-_SCALARS = {"string": T.StringType(), "boolean": T.BooleanType(), "long": T.LongType(), "double": T.DoubleType()}
+# So many lines of the first batch give a provisional schema. All others are then checked against it.
+SEED_LINES = 2000
+
+# An integer that a bigint holds and a double does not.
+_WIDE = "wide_long"
+_SCALARS = {
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "long": T.LongType(),
+    _WIDE: T.LongType(),
+    "double": T.DoubleType(),
+}
 
 
 @dataclass
@@ -41,25 +56,33 @@ def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int =
     An underscore is appended to a name that differs from an earlier one only in case, and to a top-level
     name that starts with one, as bookkeeping columns do.
 
+    Only lines that do not fit the fields known so far are taken apart, so a settled schema costs almost nothing.
+
     Raises:
         TooManyFields: If there are more than ``limit`` fields. Nothing is stored then.
     """
     maps = [item.name for item in entity.schema if isinstance(item.dataType, T.MapType)]
-    seen = field_shapes(lines, opaque=[*maps, *entity.drop]).select(
-        "steps",
-        F.when(F.col("overflows"), "string").otherwise(F.col("json_type")).alias("json_type"),
-        F.current_timestamp().alias("first_seen"),
-    )
-    if known.exists():
-        seen = seen.unionByName(known.read())
-    seen = materialize(seen.groupBy(*known.key).agg(F.min("first_seen").alias("first_seen")))
 
-    places = seen.groupBy("steps").agg(F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since"))
-    rows = places.orderBy("since", "steps").select("steps", "types").take(limit + 1)
-    if len(rows) > limit:
-        raise TooManyFields(entity.name, limit)
+    def shapes_in(some_lines: DataFrame) -> DataFrame:
+        bits = F.col("n_bits")
+        json_type = F.when(bits > 63, "string").when(bits > 53, _WIDE).otherwise(F.col("json_type"))
+        shapes = field_shapes(some_lines, opaque=[*maps, *entity.drop])
+        return shapes.select("steps", json_type.alias("json_type"), F.lit(arrival).alias("first_seen"))
+
+    def schema_for(shapes: DataFrame) -> T.StructType:
+        places = shapes.groupBy("steps").agg(F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since"))
+        rows = places.orderBy("since", "steps").select("steps", "types").take(limit + 1)
+        if len(rows) > limit:
+            raise TooManyFields(entity.name, limit)
+        return _with_distinct_names(widen(entity.schema, rows), top_level=True)
+
+    arrival = datetime.now(UTC)
+    before = known.read() if known.exists() else materialize(shapes_in(lines.limit(SEED_LINES)))
+    seen = before.unionByName(shapes_in(lines.where(~fits_schema(F.col("line"), schema_for(before)))))
+    seen = materialize(seen.groupBy(*known.key).agg(F.min("first_seen").alias("first_seen")))
+    schema = schema_for(seen)
     known.replace(seen)
-    return _with_distinct_names(widen(entity.schema, rows), top_level=True)
+    return schema
 
 
 def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Iterable[str]]]) -> T.StructType:
@@ -73,8 +96,11 @@ def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Ite
     return _type_for(root, schema)
 
 
-def migrate(dataset: Dataset, entity: Entity, schema: T.StructType) -> None:
-    """Rewrite a dataset if ``schema`` widens the type of a stored field. New fields need no rewrite."""
+def migrate(dataset: Dataset, entity: Entity, schema: T.StructType, reparse: Callable[[], DataFrame]) -> None:
+    """Rewrite a dataset if ``schema`` widens the type of a stored field. New fields need no rewrite.
+
+    ``reparse`` gives the records that have undeclared values, made again from their lines.
+    """
     if not dataset.exists():
         return
     stored = dataset.read()
@@ -86,7 +112,10 @@ def migrate(dataset: Dataset, entity: Entity, schema: T.StructType) -> None:
         if item.name in schema.names and not types_agree(schema[item.name].dataType, item.dataType)
     ]
     if changed:
-        dataset.replace(stored.withColumns({item.name: _through_json(item) for item in changed}))
+        remade = materialize(reparse()) if "_path" in stored.columns else stored.select("id").limit(0)
+        others = stored.join(remade.select("id"), "id", "left_anti")
+        retyped = others.withColumns({item.name: _through_json(item) for item in changed})
+        dataset.replace(retyped.unionByName(remade, allowMissingColumns=True))
 
 
 def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +127,7 @@ def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str]
             values_at(records.schema, steps).cast("array<string>").alias("values"),
         )
         for steps in _leaves(records.schema)
-        if steps[0] not in ignore and type_at(entity.schema, steps) is None
+        if steps[0] not in (*ignore, *map(folded_column, entity.folded_keywords)) and type_at(entity.schema, steps) is None
     ]
     listed = F.array(*fields).cast("array<struct<field string, data_type string, values array<string>>>")
     return records.select("id", F.inline(listed)).withColumn("value", F.explode("values")).drop("values")
@@ -118,6 +147,8 @@ def _type_for(shape: _Shape, declared: T.DataType | None) -> T.DataType:
         return T.VariantType()
     if kinds == {"long", "double"}:
         return T.DoubleType()
+    if kinds == {"long", _WIDE}:
+        return T.LongType()
     return _SCALARS[kinds.pop()] if len(kinds) == 1 else T.StringType()
 
 

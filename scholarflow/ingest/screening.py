@@ -2,7 +2,7 @@
 
 A line falls in the first class that applies: ``blank``; ``malformed``, not exactly one JSON object;
 ``no_id``; merged away; ``bad_type``, a value that does not fit its declared type; or else it is loaded.
-An argument named ``merged`` is the result of ``merged_id_set``.
+An argument named ``judged`` holds screened lines to which ``flag_merged`` has added ``is_merged``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from scholarflow.functions.identifiers import short_id
 from scholarflow.functions.typed import strict_cast
 from scholarflow.operators.conform import misfits
 from scholarflow.operators.joins import join_skewed
-from scholarflow.operators.merges import flag_merged
 from scholarflow.operators.nested import Steps, is_multi_valued, steps_of
 from scholarflow.operators.parsing import is_blank, parse_records
 from scholarflow.sinks.store import Store
@@ -87,36 +86,36 @@ def typed_values(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
     return objects.select(*[name for name in lines.columns if name != "line"], *values, "misfits")
 
 
-def with_outcome(screened: DataFrame, merged: DataFrame) -> DataFrame:
+def with_outcome(judged: DataFrame) -> DataFrame:
     """Drop blank lines and add ``outcome``, which also takes the merge lists into account."""
     outcome = F.when(F.col("is_merged"), MERGED).otherwise(F.coalesce("fault", F.lit(LOADED)))
-    return flag_merged(screened.where(~F.col("fault").eqNullSafe(BLANK)), merged).withColumn("outcome", outcome)
+    return judged.where(~F.col("fault").eqNullSafe(BLANK)).withColumn("outcome", outcome)
 
 
-def find_rejects(screened: DataFrame, merged: DataFrame) -> DataFrame:
+def find_rejects(judged: DataFrame) -> DataFrame:
     """``(path, line_no, entity, reason, record)`` for each refused line, with its text unchanged.
 
     Lines that were read from files have a ``serial`` instead of a ``line_no``, and are numbered here.
     """
-    faulty = screened.where(F.col("fault").isin(*REASONS))
-    if "line_no" not in screened.columns:
-        starts = screened.groupBy("path").agg(F.min("serial").alias("start"))
+    faulty = judged.where(F.col("fault").isin(*REASONS))
+    if "line_no" not in judged.columns:
+        starts = judged.groupBy("path").agg(F.min("serial").alias("start"))
         faulty = join_skewed(faulty, starts, "path").withColumn("line_no", F.col("serial") - F.col("start") + 1)
     return (
-        with_outcome(faulty, merged)
+        with_outcome(faulty)
         .where(F.col("outcome") != MERGED)
         .select("path", "line_no", "entity", F.col("outcome").alias("reason"), F.col("line").alias("record"))
     )
 
 
-def audit_files(files: DataFrame, screened: DataFrame, merged: DataFrame) -> DataFrame:
+def audit_files(files: DataFrame, judged: DataFrame) -> DataFrame:
     """Add to each of ``files`` the number of its lines in every class, and whether it is ``finished``.
 
     A file is finished if none of its lines was refused, so an empty file is.
     """
     classes = (MALFORMED, NO_ID, MERGED, BAD_TYPE, LOADED)
     counts = (
-        with_outcome(screened.select("entity", "path", "id", "fault"), merged)
+        with_outcome(judged.select("path", "fault", "is_merged"))
         .groupBy("path")
         .agg(
             F.count("*").alias("n_records"),
@@ -127,20 +126,20 @@ def audit_files(files: DataFrame, screened: DataFrame, merged: DataFrame) -> Dat
     return audited.withColumn("finished", sum(F.col(f"n_{reason}") for reason in REASONS) == 0)
 
 
-def quarantine(store: Store, files: DataFrame, screened: DataFrame, merged: DataFrame) -> None:
+def quarantine(store: Store, files: DataFrame, judged: DataFrame) -> None:
     """Store the rejects of ``files`` in place of those from any earlier reading of the same files."""
-    store.rejects.upsert(find_rejects(screened, merged), replacing=files.select("path"))
+    store.rejects.upsert(find_rejects(judged), replacing=files.select("path"))
 
 
-def account_for(store: Store, files: DataFrame, screened: DataFrame, merged: DataFrame) -> None:
+def account_for(store: Store, files: DataFrame, judged: DataFrame) -> None:
     """Store the rejects and the audit of ``(entity, path, size, modified)`` files, then mark finished ones.
 
     Call this only after the files' records are written: a marked file is not read again.
     """
     side_by_side(
         store.spark,
-        lambda: quarantine(store, files, screened, merged),
-        lambda: store.audit.upsert(audit_files(files, screened, merged)),
+        lambda: quarantine(store, files, judged),
+        lambda: store.audit.upsert(audit_files(files, judged)),
     )
     finished = store.audit.read().where("finished").join(files, "path", "left_semi")
     store.ledger.mark_finished(finished.withColumn("version", F.lit(store.version)))

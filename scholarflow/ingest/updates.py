@@ -14,6 +14,7 @@ from scholarflow.operators.conform import apply_types, misfits, types_in_force
 from scholarflow.operators.joins import unmatched_in
 from scholarflow.operators.merges import exclude_merged, usable_merges
 from scholarflow.operators.ranking import first_per_key
+from scholarflow.search.indexing import folded_column, with_folded_keys
 from scholarflow.sinks.store import Store
 
 
@@ -25,7 +26,7 @@ def load_table(store: Store, entity: Entity, records: DataFrame, merged_ids: Dat
     if merged_ids is not None:
         records = exclude_merged(records, merged_ids, entity)
     fits = F.size(misfits(records.schema, entity.types)) == 0
-    loaded = apply_types(clean(records.where(fits), entity), entity.types)
+    loaded = with_folded_keys(apply_types(clean(records.where(fits), entity), entity.types), entity)
     refused = _as_rejects(records.where(~fits), short_id("id").alias("id"), F.lit(BAD_TYPE))
     side_by_side(
         store.spark,
@@ -47,11 +48,14 @@ def apply_updates(
     not fit them, or without a usable id, goes to ``store.rejected_updates``.
     """
     dataset = store.records(entity)
-    types = types_in_force(dataset.read().schema, entity.types) if dataset.exists() else {}
+    stored = dataset.read().schema if dataset.exists() else None
+    types = types_in_force(stored, entity.types) if stored else {}
     fault = F.when(short_id("id").isNull(), NO_ID).when(F.size(misfits(updates.schema, types)) > 0, BAD_TYPE)
     refused = _as_rejects(updates.where(fault.isNotNull()), F.col("update_id"), fault)
     cleaned = apply_types(clean(updates.where(fault.isNull()), entity), types)
-    latest = first_per_key(cleaned, ["id"], [_revision(cleaned).desc()])
+    if stored is None or {*map(folded_column, entity.folded_keywords)} <= {*stored.names}:
+        cleaned = with_folded_keys(cleaned, entity)
+    latest = first_per_key(cleaned, ["id"], [revision_of(cleaned).desc()])
     if merged_ids is not None:
         latest = unmatched_in(latest, usable_merges(merged_ids).where(F.col("entity") == entity.name), ["id"])
     side_by_side(
@@ -65,7 +69,7 @@ def _as_rejects(records: DataFrame, key: Column, reason: Column) -> DataFrame:
     return records.select(key, reason.alias("reason"), F.to_json(F.struct("*")).alias("record"))
 
 
-def _revision(records: DataFrame) -> Column:
+def revision_of(records: DataFrame) -> Column:
     """Orders the versions of a record. One that came from a snapshot has no ``update_id``, which sorts first."""
     update_id = records["update_id"] if "update_id" in records.columns else F.lit(None)
     changed = F.coalesce(records["updated_date"].cast("string"), F.lit(""))
@@ -73,4 +77,4 @@ def _revision(records: DataFrame) -> Column:
 
 
 def _is_not_older(stored: DataFrame, incoming: DataFrame) -> Column:
-    return _revision(stored) >= _revision(incoming)
+    return revision_of(stored) >= revision_of(incoming)

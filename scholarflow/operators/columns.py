@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def column(name: str) -> Column:
@@ -26,3 +29,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(item.dataType).alias(item.name) for item in fields]
     return spark.range(1).select(*columns).limit(0)
+
+
+def few_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table of plain values, built in the JVM so that reading it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    objects = [dict(zip(fields.names, row)) for row in rows]
+    if not objects:
+        return no_rows(spark, fields)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(objects)), ArrayType(fields))))

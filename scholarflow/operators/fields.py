@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarflow.operators.joins import shuffle_partitions
 from scholarflow.scratch import materialize
+from scholarflow.tasks import Columns, as_columns, map_batches
 
 # More fields than this in one entity means that some object uses data as its keys.
 MAX_FIELDS = 100_000
 
 _RECORDS_PER_WALK = 100
 _JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "long", float: "double"}
-_SHAPES = "entity string, steps array<string>, json_type string, overflows boolean, n_records bigint"
+_SHAPES = "entity string, steps array<string>, json_type string, n_bits int, n_records bigint"
+
+# Pieces of valid JSON. Every rewrite below stops where a line stops being valid, so it stays invalid.
+_SPACE = r"[ \t\r\n]*+"
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+_SMALL_INTEGER = r"-?(?:0|[1-9]\d{0,14}+)(?![\d.eE])"
+_FRACTION = r"-?(?:0|[1-9]\d*+)\.\d++(?![eE])"
+_POSITIONS = rf"(?:null|\[{_SPACE}(?:(?:{_SMALL_INTEGER}|null){_SPACE}(?:,{_SPACE}(?!\])|(?=\])))*+\])"
+_INDEX = rf"\{{{_SPACE}(?:{_TEXT}{_SPACE}:{_SPACE}{_POSITIONS}{_SPACE}(?:,{_SPACE}(?!\}})|(?=\}})))*+\}}"
 
 
 class TooManyFields(ValueError):
@@ -32,62 +44,17 @@ class TooManyFields(ValueError):
 def field_shapes(lines: DataFrame, opaque: Sequence[str] = ()) -> DataFrame:
     """The places and types of all values in the ``(entity, line)`` rows that are JSON objects.
 
-    Returns partial counts, ``(entity, steps, json_type, overflows, n_records)``. ``steps`` are the member
-    names leading to a value, with a null wherever a list is entered, and ``overflows`` marks integers beyond
-    64 bits. A record counts once per dotted name and type. Top-level members named in ``opaque`` are
+    Returns partial counts, ``(entity, steps, json_type, n_bits, n_records)``. ``steps`` are the member names leading
+    to a value, with a null wherever a list is entered. ``n_bits`` is the size of the largest integer there, if it has
+    more than 15 digits. A record counts once per dotted name and type. Top-level members named in ``opaque`` are
     reported but not looked into.
 
-    This is the library's one step in Python: Spark has no expression that descends to any depth, and
-    unrolling the levels over variants takes several times as long.
+    Spark has no expression that descends to any depth. So each line is reduced to its outline in the JVM, and only
+    the distinct outlines are walked in Python, with their counts. One that is nested too deeply raises an error.
     """
-    closed = {(name,) for name in opaque}
-
-    def parse(line: bytes) -> dict:
-        try:
-            # NaN and Infinity are not JSON, and int() refuses them.
-            record = json.loads(line.decode(errors="replace"), parse_constant=int)
-        except (ValueError, RecursionError):
-            return {}
-        return record if type(record) is dict else {}
-
-    def walk(records: list[dict]) -> Iterator[tuple[tuple, type, list]]:
-        """Each place and type in the records, with all ``(record number, value)`` pairs found there."""
-        pending = [((), list(enumerate(records)))]
-        while pending:
-            steps, found = pending.pop()
-            by_type, below = defaultdict(list), defaultdict(list)
-            for pair in found:
-                by_type[type(pair[1])].append(pair)
-            for number, items in by_type.get(list, ()):
-                below[None] += [(number, item) for item in items]
-            for number, members in () if steps[:1] in closed else by_type.get(dict, ()):
-                for name, member in members.items():
-                    below[name].append((number, member))
-            pending += [((*steps, step), pairs) for step, pairs in below.items()]
-            yield from ((steps, kind, pairs) for kind, pairs in by_type.items() if steps and kind in _JSON_TYPES)
-
-    def count_shapes(entity: str, texts: Sequence[bytes]) -> Iterator[dict]:
-        counted = defaultdict(set)
-        for steps, kind, pairs in walk([parse(text) for text in texts]):
-            holders = counted[".".join(step for step in steps if step is not None), kind]
-            new_holders = {number for number, _ in pairs} - holders
-            holders |= new_holders
-            yield {
-                "entity": entity,
-                "steps": [step and step.encode(errors="replace").decode() for step in steps],
-                "json_type": _JSON_TYPES[kind],
-                "overflows": kind is int and not all(-(2**63) <= value < 2**63 for _, value in pairs),
-                "n_records": len(new_holders),
-            }
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for entity in batch["entity"].unique().to_pylist():
-                texts = batch.filter(pc.field("entity") == entity)["line"].to_pylist()
-                if rows := [row for part in batched(texts, _RECORDS_PER_WALK) for row in count_shapes(entity, part)]:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    return lines.select("entity", F.col("line").cast("binary")).mapInArrow(count_batches, _SHAPES)
+    outlines = lines.groupBy("entity", _outline(F.col("line"), opaque).cast("binary").alias("outline")).count()
+    # Outlines compress so well that adaptive execution would leave the walk to a single task.
+    return map_batches(outlines.repartition(shuffle_partitions(lines)), partial(_count_batches, set(opaque)), _SHAPES)
 
 
 def discover_fields(
@@ -115,3 +82,69 @@ def discover_fields(
     if oversized := sizes.where(F.col("n_fields") > limit).first():
         raise TooManyFields(oversized["entity"], limit)
     return counts.withColumn("conflict", F.count("*").over(Window.partitionBy("entity", "field")) > 1)
+
+
+def _outline(line: Column, opaque: Sequence[str]) -> Column:
+    """A line with the same fields and types, in which values are blanked and runs of equal ones in a list are one."""
+    nested = rf'(?:[^"\[\]{{}}]++|{_TEXT})'
+    for _ in range(5):
+        nested = rf'(?:[^"\[\]{{}}]++|{_TEXT}|[\[{{]{nested}*+[\]}}])'
+    if opaque:
+        name = rf"(?:{'|'.join(re.escape(json.dumps(name)) for name in opaque)}){_SPACE}:{_SPACE}"
+        line = F.regexp_replace(line, rf"\A({_SPACE}\{{(?:(?!{name}\{{){nested})*+{name}){_INDEX}", "$1{}")
+    value = rf"{_TEXT}(?!{_SPACE}:)"
+    line = F.regexp_replace(line, rf'\G((?:[^"]++|{_TEXT}{_SPACE}:)*+){value}', '$1""')
+    for number, blank in ((_SMALL_INTEGER, "0"), (_FRACTION, "0.0")):
+        before = rf'(?:[^":,\[]++|{_TEXT}|[:,\[](?!{_SPACE}{number}))*+[:,\[]{_SPACE}'
+        line = F.regexp_replace(line, rf"\G({before}){number}", f"$1 {blank}")
+    run = rf'\[{_SPACE}""(?:,{_SPACE}"")++'
+    return F.regexp_replace(line, rf'\G((?:[^"\[]++|{_TEXT}|(?!{run})\[)*+){run}', '$1[""')
+
+
+def _count_batches(opaque: set[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for entity in batch["entity"].unique().to_pylist():
+            own = batch.filter(pc.field("entity") == entity)
+            parts = batched(zip(own["outline"].to_pylist(), own["count"].to_pylist()), _RECORDS_PER_WALK)
+            if rows := [{"entity": entity, **row} for part in parts for row in _count_shapes(*zip(*part), opaque)]:
+                yield as_columns(rows)
+
+
+def _count_shapes(outlines: Sequence[bytes], counts: Sequence[int], opaque: set[str]) -> Iterator[dict]:
+    counted = defaultdict(set)
+    for steps, kind, pairs in _walk(list(map(_parse, outlines)), opaque):
+        holders = counted[".".join(step for step in steps if step is not None), kind]
+        new_holders = {number for number, _ in pairs} - holders
+        holders |= new_holders
+        yield {
+            "steps": [step and step.encode(errors="replace").decode() for step in steps],
+            "json_type": _JSON_TYPES[kind],
+            "n_bits": max(max(value, ~value) for _, value in pairs).bit_length() if kind is int else 0,
+            "n_records": sum(counts[number] for number in new_holders),
+        }
+
+
+def _parse(outline: bytes) -> dict:
+    try:
+        # NaN and Infinity are not JSON, and int() refuses them. Forty digits tell that an integer is too large.
+        record = json.loads(outline.decode(errors="replace"), parse_constant=int, parse_int=lambda text: int(text[:40]))
+    except ValueError:
+        return {}
+    return record if type(record) is dict else {}
+
+
+def _walk(records: list[dict], opaque: set[str]) -> Iterator[tuple[tuple, type, list]]:
+    """Each place and type in the records, with all ``(record number, value)`` pairs found there."""
+    pending = [((), list(enumerate(records)))]
+    while pending:
+        steps, found = pending.pop()
+        by_type, below = defaultdict(list), defaultdict(list)
+        for pair in found:
+            by_type[type(pair[1])].append(pair)
+        for number, items in by_type.get(list, ()):
+            below[None] += [(number, item) for item in items]
+        for number, members in () if steps and steps[0] in opaque else by_type.get(dict, ()):
+            for name, member in members.items():
+                below[name].append((number, member))
+        pending += [((*steps, step), pairs) for step, pairs in below.items()]
+        yield from ((steps, kind, pairs) for kind, pairs in by_type.items() if steps and kind in _JSON_TYPES)

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from scholarflow.functions import json_values
 from scholarflow.functions.arrays import bind
-from scholarflow.operators.columns import with_column_once
 
 # A field's metadata holds its name in the JSON under this key, if that differs from its column name.
 JSON_NAME = "json_name"
 
+# The column that marks the lines which one plain pass could not read as they are.
+IRREGULAR = "irregular"
+
+# JSON scalars that a column of each type takes without any change. Longer integers may not survive as doubles.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_SCALAR_PATTERNS = {
+    "string": rf"{_TEXT}|-?\d++|true|false",
+    "boolean": "true|false",
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,15}+",
+    "double": r"-?\d{1,15}+(?:\.\d++)?+(?:[eE][+-]?\d++)?+",
+}
+_END_OF_ITEM = r"\s*+(?:,|(?=[\]}]))"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,11 +48,39 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     other value as its JSON text; elsewhere a value of the wrong shape becomes null and harms no other.
 
     Nearly all lines take one pass of ``from_json``. The few that it cannot read, or reads ambiguously, are
-    parsed again as variants, which is slower but sees the JSON type of every value.
+    parsed again as variants, which is slower but sees the JSON type of every value. They are marked ``irregular``.
     """
     line = F.col("line")
-    record = F.coalesce(_plain_record(line, schema), _odd_record(line, schema))
-    return with_column_once(lines, "record", record)
+
+    def either_way(plain: Column) -> Column:
+        return F.struct(F.coalesce(plain, _odd_record(line, schema)).alias("record"), plain.isNull().alias(IRREGULAR))
+
+    # Columns that come from a generator are computed once, however many filters mention them.
+    return lines.select("*", F.inline(F.transform(F.array(_plain_record(line, schema)), either_way)))
+
+
+def fits_schema(line: Column, schema: StructType) -> Column:
+    """Whether a line certainly holds no field and no shape of value that the schema lacks.
+
+    This is one pass of a regular expression, far cheaper than parsing. In doubt, the answer is no.
+    """
+    return line.rlike(rf"\A\s*+{_value_pattern(_as_written(schema))}\s*+\z")
+
+
+def misshapen_members(line: Column, schema: StructType) -> Column:
+    """``(field, value)``, as JSON, for each top-level member of a line that its column cannot hold whole."""
+
+    def check(members: Column) -> Column:
+        def entry(item: StructField) -> Column:
+            member = json_values.member_at(members, item.name)
+            envelope = StructType().add("value", item.dataType).add("failure", StringType())
+            parsed = F.from_json(F.concat(F.lit('{"value":'), F.to_json(member), F.lit("}")), envelope, _STRICT_JSON)
+            lost = bind(parsed, lambda whole: whole["failure"].isNotNull()) & ~json_values.is_empty(member)
+            return F.when(lost, F.struct(F.lit(item.name).alias("field"), F.to_json(member).alias("value")))
+
+        return F.array_compact(F.array(*[entry(item) for item in schema if not isinstance(item.dataType, StringType)]))
+
+    return bind(json_values.object_members(line), check)
 
 
 def member_of_type(name: str, *json_types: str) -> Column:
@@ -79,6 +123,19 @@ def _odd_record(line: Column, schema: StructType) -> Column:
     return bind(record, with_ordered_maps) if maps else record
 
 
+def _value_pattern(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return rf"(?>\[(?:\s*+{_value_pattern(data_type.elementType)}{_END_OF_ITEM})*+\s*+\]|null)"
+    if isinstance(data_type, MapType):
+        members = {_TEXT: data_type.valueType}
+    elif isinstance(data_type, StructType):
+        members = {re.escape(json.dumps(item.name, ensure_ascii=False)): item.dataType for item in data_type}
+    else:
+        return f"(?>{_SCALAR_PATTERNS.get(data_type.simpleString(), 'null')}|null)"
+    member = "|".join(rf"{name}\s*+:\s*+{_value_pattern(inner)}" for name, inner in members.items())
+    return rf"(?>\{{(?:\s*+(?>{member}){_END_OF_ITEM})*+\s*+\}}|null)"
+
+
 def _as_written(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_as_written(data_type.elementType))

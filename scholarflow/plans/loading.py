@@ -11,7 +11,7 @@ from scholarflow.ingest import screening
 from scholarflow.ingest.updates import apply_updates, load_table
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.joins import union_all
-from scholarflow.operators.merges import merged_id_set
+from scholarflow.operators.merges import flag_merged, merged_id_set
 from scholarflow.plans import sql
 from scholarflow.plans.cleaning import AUTHOR_RECORDS_SQL
 from scholarflow.scratch import materialize, new_folder
@@ -25,10 +25,11 @@ VERSION = "2022_10_31"
 PREVIOUS_VERSION = "2022_10_12"
 
 
-def _screened_lines(tables: Tables) -> DataFrame:
+def _judged_lines(tables: Tables) -> DataFrame:
     screened = screening.screen(only_data_files(tables["snapshot_lines"]))
     text_if_faulty = F.when(F.col("fault").isNotNull(), F.col("line"))
-    return screened.select("entity", "path", "line_no", "id", "fault", text_if_faulty.alias("line"))
+    narrow = screened.select("entity", "path", "line_no", "id", "fault", text_if_faulty.alias("line"))
+    return flag_merged(narrow, merged_id_set(tables["merged_ids"]))
 
 
 def skip_loaded_files(spark: SparkSession, data_dir: str, version: str = VERSION) -> DataFrame:
@@ -57,7 +58,7 @@ FROM judged
 def quarantine_rejects(spark: SparkSession, data_dir: str, out: str | None = None, version: str = VERSION) -> DataFrame:
     """Store every line that a load refuses, with its file, text and reason, for repair and replay."""
     tables, store = Tables(spark, data_dir), Store(spark, out or new_folder(spark, "store"), version)
-    store.rejects.replace(screening.find_rejects(_screened_lines(tables), merged_id_set(tables["merged_ids"])))
+    store.rejects.replace(screening.find_rejects(_judged_lines(tables)))
     return store.rejects.read()
 
 
@@ -71,7 +72,7 @@ def audit_load(spark: SparkSession, data_dir: str, out: str | None = None, versi
     """Account for every record of every file, store the rejects, and mark the files that have none."""
     tables, store = Tables(spark, data_dir), Store(spark, out or new_folder(spark, "store"), version)
     files = only_data_files(tables["snapshot_files"])
-    screening.account_for(store, files, materialize(_screened_lines(tables)), merged_id_set(tables["merged_ids"]))
+    screening.account_for(store, files, materialize(_judged_lines(tables)))
     return store.audit.read().drop("size", "modified")
 
 

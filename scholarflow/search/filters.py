@@ -15,16 +15,20 @@ from scholarflow.functions.arrays import bind
 from scholarflow.functions.text import fold, tokens
 from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.nested import is_multi_valued, values_at
-from scholarflow.search.indexing import lookup_key, lookup_keys, text_of
+from scholarflow.search.indexing import folded_column, lookup_key, lookup_keys, text_of
 
 
 def filter_term(records: DataFrame, entity: Entity, path: str, terms: Sequence[Any]) -> DataFrame:
     """The records whose keyword or boolean field equals one of ``terms``.
 
     A field inside lists matches on any element. A folded field folds the terms too, and a value that is
-    too long to have a key matches nothing. On a plain field the test is pushed down to the scan.
+    too long to have a key matches nothing. Raw and cleaned records give the same hits, and no record
+    is found by an empty term. On a plain field or a stored key the test is pushed down to the scan.
     """
-    wanted = [fold(F.lit(term)) if path in entity.folded_keywords else F.lit(term) for term in terms]
+    wanted = [F.lit(term) for term in terms if term != ""]
+    wanted = list(map(fold, wanted)) if path in entity.folded_keywords else wanted
+    if folded_column(path) in records.columns:
+        return records.where(F.col(folded_column(path)).isin(wanted))
     if is_multi_valued(records.schema, path):
         return records.where(F.exists(lookup_keys(records, entity, path), lambda key: key.isin(wanted)))
     return records.where(lookup_key(F.col(path), entity, path).isin(wanted))

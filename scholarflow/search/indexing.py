@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from scholarflow.entities import WORKS, Entity
 from scholarflow.functions.abstracts import abstract_words
 from scholarflow.functions.arrays import value_counts
-from scholarflow.functions.identifiers import shorten
+from scholarflow.functions.identifiers import shorten, shorten_doi
 from scholarflow.functions.text import exact_key, folded_key, tokens
 from scholarflow.operators.nested import is_multi_valued, values_at
 from scholarflow.sinks.datasets import publish
 
+TOKEN_KEY = ("token", "entity", "id", "field")
+
 
 def normalize_keywords(records: DataFrame, entity: Entity) -> DataFrame:
     """Each name and publisher as ``value``, with a ``keyword`` that ignores case and accents."""
@@ -49,19 +51,31 @@ def tokenize_texts(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 def write_token_index(token_rows: DataFrame, folder: str) -> DataFrame:
-    """Store token rows as a dataset, sorted so that a search for a word skips most of every file."""
-    return publish(token_rows, folder, ["token", "entity", "id", "field"])
+    """Store token rows in ranges of their key, so that a word lies in few files and a frequent one is still spread."""
+    return publish(token_rows, folder, TOKEN_KEY, in_ranges=True)
+
+
+def folded_column(path: str) -> str:
+    """The column in which a load stores the lookup key of a folded field."""
+    return f"_{path}_key"
+
+
+def with_folded_keys(records: DataFrame, entity: Entity) -> DataFrame:
+    """Add the lookup key of each name and publisher, so that searches need not fold stored text."""
+    paths = [path for path in entity.folded_keywords if path in records.columns]
+    return records.withColumns({folded_column(path): folded_key(F.col(path)) for path in paths})
 
 
 def lookup_keys(records: DataFrame, entity: Entity, path: str) -> Column:
     """The array of keys under which a record is found by the keyword field at ``path``."""
     values = values_at(records.schema, path)
-    keys = F.transform(values, lambda value: lookup_key(_stored(value, entity, path), entity, path))
+    keys = F.transform(values, lambda value: lookup_key(value, entity, path))
     return F.filter(keys, lambda key: key.cast("string") != "")
 
 
 def lookup_key(value: Column, entity: Entity, path: str) -> Column:
-    """The key of one stored value: folded or capped if the entity says so, and otherwise the value."""
+    """The key of one raw or stored value: its stored form, folded or capped if the entity says so."""
+    value = _stored(value, entity, path)
     if path in entity.folded_keywords:
         return folded_key(value)
     return exact_key(value) if path in entity.capped_keywords else value
@@ -74,6 +88,8 @@ def text_of(records: DataFrame, fields: Sequence[str]) -> Column:
 
 
 def _stored(value: Column, entity: Entity, path: str) -> Column:
+    if path in entity.dois:
+        return shorten_doi(value, entity.doi_resolver)
     return shorten(value) if path in entity.shorten else value
 
 

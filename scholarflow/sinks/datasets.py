@@ -34,12 +34,16 @@ _CHANGES = (_UPSERTS, _DELETES)
 
 
 class Dataset:
-    """A table in ``folder`` that is unique on ``key``. Key columns must not be null."""
+    """A table in ``folder`` that is unique on ``key``. Key columns must not be null.
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ("id",)):
+    With ``in_ranges``, each write is sorted as a whole, so that a lookup by key skips nearly all of its files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ("id",), in_ranges: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = list(key)
+        self.in_ranges = in_ranges
 
     @property
     def name(self) -> str:
@@ -48,6 +52,10 @@ class Dataset:
     def exists(self) -> bool:
         return bool(self._live_folders())
 
+    def last_write(self) -> str | None:
+        """Names the current state, for telling whether something derived from it is out of date."""
+        return max(map(_name, self._live_folders()), default=None)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         folders = self._live_folders()
@@ -143,7 +151,7 @@ class Dataset:
         number = 1 + max((int(_name(folder).split("-")[0]) for folder in self._folders()), default=0)
         if kind in _CHANGES:
             rows = rows.withColumn("_write", F.lit(number))
-        writer = rows.sortWithinPartitions(*self.key).write
+        writer = (rows.orderBy(*self.key) if self.in_ranges else rows.sortWithinPartitions(*self.key)).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{number:08d}-{kind}")
 
@@ -157,9 +165,9 @@ class Dataset:
         return finished[bases[-1] :] if bases else []
 
 
-def publish(rows: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
+def publish(rows: DataFrame, folder: str, key: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """Make ``rows`` the content of the dataset in ``folder``, and return them as read from there."""
-    dataset = Dataset(rows.sparkSession, folder, key)
+    dataset = Dataset(rows.sparkSession, folder, key, in_ranges)
     dataset.replace(rows)
     return dataset.read()
 

@@ -19,9 +19,9 @@ class Store:
     folder: str
     version: str
 
-    def dataset(self, name: str, *key: str) -> Dataset:
+    def dataset(self, name: str, *key: str, in_ranges: bool = False) -> Dataset:
         """The dataset ``<name>_<version>``."""
-        return Dataset(self.spark, f"{self.folder}/{name}_{self.version}", key)
+        return Dataset(self.spark, f"{self.folder}/{name}_{self.version}", key, in_ranges)
 
     def records(self, entity: Entity) -> Dataset:
         """An entity's cleaned records, by short id."""
@@ -31,6 +31,18 @@ class Store:
         """The fields and JSON types that loads under an open schema have met."""
         return self.dataset(f"{entity.name}_fields", "steps", "json_type")
 
+    def sources(self, entity: Entity) -> Dataset:
+        """The ``id`` on every sound line of every loaded file, stored or not.
+
+        The ``line`` is kept too where it has undeclared fields or values of the wrong shape, so that no later change
+        of a column's type, and no null in place of such a value, loses what the source wrote.
+        """
+        return self.dataset(f"{entity.name}_sources", "path", "serial")
+
+    def tokens(self, entity: Entity) -> Dataset:
+        """The words of an entity's texts. Each file covers one range of tokens, so a search reads few of them."""
+        return self.dataset(f"{entity.name}_tokens", "token", "id", "field", in_ranges=True)
+
     def rejected_records(self, entity: Entity) -> Dataset:
         """Rows of a raw table that could not be loaded."""
         return self.dataset(f"{entity.name}_rejected_records", "id")
@@ -49,6 +61,16 @@ class Store:
         """For each snapshot file, what became of its records when it was last read."""
         return self.dataset("audit", "path")
 
+    @property
+    def unreadable(self) -> Dataset:
+        """The snapshot files that could not be unpacked when last tried, with the reason. Exists only after one."""
+        return self.dataset("unreadable", "path")
+
+    @property
+    def purged(self) -> Dataset:
+        """The ids that merge notices have retired, which later loads leave out too."""
+        return self.dataset("purged", "entity", "id")
+
     @property
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger")

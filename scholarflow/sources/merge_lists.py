@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow import filesystem
 from scholarflow.entities import ENTITIES, Entity
 from scholarflow.functions.arrays import bind
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import usable_merges
 from scholarflow.operators.parsing import is_blank
 from scholarflow.scratch import materialize
-from scholarflow.sources.snapshot import read_lines
+from scholarflow.sources.snapshot import list_gzip_files, read_lines
 
 
 def scan_merge_lists(
@@ -26,9 +25,8 @@ def scan_merge_lists(
     positions in one of them, and so read wrong ids where headers differ. A cell or column that is missing
     gives null, and a missing folder gives no rows.
     """
-    folder = f"{filesystem.escape_glob(root)}/merged_ids"
-    lines = read_lines(spark, root, [f"{folder}/{item.name}/*.gz" for item in entities if item.has_merge_list])
-    lines = lines.where(F.col("path").rlike(r"\Amerged_ids/[^/]+/[^/]+\.gz\z"))
+    folders = [f"merged_ids/{item.name}" for item in entities if item.has_merge_list]
+    lines = read_lines(root, list_gzip_files(spark, root, folders))
     first_line = [F.min("serial").alias("start"), F.min_by("line", "serial").alias("header")]
     headers = materialize(lines.groupBy("path").agg(*first_line))
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1

@@ -1,7 +1,7 @@
 """Read a snapshot folder: gzip JSON lines at ``<entity>/<folder>/<name>.gz``, exactly so deep.
 
-Paths in the returned tables are relative to the snapshot root. As everywhere in Spark, files whose names
-start with ``.`` or ``_`` are hidden, which keeps a mirroring tool's unfinished downloads out of a load.
+Paths in the returned tables are relative to the snapshot root. Spark's sources hide files whose names start with
+``.`` or ``_``. Here those are data like any other, so they are listed and read separately.
 """
 
 from __future__ import annotations
@@ -15,16 +15,15 @@ from pyspark.sql.types import StructType
 
 from scholarflow import filesystem
 from scholarflow.entities import ENTITIES, Entity
-from scholarflow.operators.columns import no_rows
+from scholarflow.operators.columns import few_rows, no_rows
 from scholarflow.operators.joins import shuffle_partitions, union_all
 from scholarflow.operators.parsing import is_blank, member_of_type, parse_records
+from scholarflow.sources.gzip_files import read_by_name
 
 # A file below this size is never worth a shuffle of its lines.
 MIN_BYTES_TO_SPREAD = 1 << 20
 
-
-def data_file_pattern(root: str, entity: Entity) -> str:
-    return f"{filesystem.escape_glob(root)}/{entity.name}/*/*.gz"
+_VISIBLE, _HIDDEN = "[^._]*.gz", "[._]*.gz"
 
 
 def only_data_files(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -36,14 +35,27 @@ def only_data_files(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
 
 def list_data_files(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """``(path, size, modified)`` of every data file, with times in UTC. No file is opened."""
-    patterns = _matching(spark, [data_file_pattern(root, entity) for entity in entities])
+    return list_gzip_files(spark, root, [f"{entity.name}/*" for entity in entities])
+
+
+def list_gzip_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """``(path, size, modified)`` of the gzip files directly in some folders, given as patterns two levels deep."""
+    hidden = list_hidden_files(spark, root, folders)
+    patterns = _matching(spark, [_pattern(root, folder, _VISIBLE) for folder in folders])
     if not patterns:
-        return no_rows(spark, "path string, size bigint, modified timestamp_ntz")
-    return spark.read.load(patterns, format="binaryFile").select(
-        relative_path(spark, root).alias("path"),
-        F.col("length").alias("size"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified"),
+        return hidden
+    visible = spark.read.load(patterns, format="binaryFile").select(
+        relative_path(spark, root).alias("path"), F.col("length").alias("size"), _in_utc(F.col("modificationTime"))
     )
+    return visible.where(F.size(F.split("path", "/")) == 3).unionByName(hidden)
+
+
+def list_hidden_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The same for only those files that Spark's own sources would skip."""
+    found = (file for folder in folders for file in filesystem.file_details(spark, _pattern(root, folder, _HIDDEN)))
+    rows = [("/".join(path.split("/")[-3:]), size, modified) for path, size, modified in found]
+    files = few_rows(spark, "path string, size bigint, modified bigint", rows)
+    return files.select("path", "size", _in_utc(F.timestamp_millis("modified")))
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
@@ -61,9 +73,9 @@ def with_serial(lines: DataFrame) -> DataFrame:
     return lines.withColumn("serial", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    """``(path, line, serial)`` for the gzip files that match; no rows and no error if none does."""
-    return _scan(spark, root, _matching(spark, patterns))
+def read_lines(root: str, files: DataFrame) -> DataFrame:
+    """``(path, line, serial)`` for a listing of files. As in any Spark scan, their names are held by the session."""
+    return read_listed_files(files.sparkSession, root, dict(files.select("path", "size").collect()))
 
 
 def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int]) -> DataFrame:
@@ -74,16 +86,17 @@ def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int])
     """
     limit = max(2 * sum(sizes.values()) / spark.sparkContext.defaultParallelism, MIN_BYTES_TO_SPREAD)
 
-    def scan(oversized: bool) -> DataFrame:
-        paths = [f"{root}/{path}" for path, size in sizes.items() if (size > limit) == oversized]
-        return _scan(spark, root, [filesystem.escape_glob(path) for path in paths])
+    groups: dict[tuple[bool, bool], list[str]] = {(False, False): []}
+    for path, size in sorted(sizes.items()):
+        groups.setdefault((path.rpartition("/")[2].startswith((".", "_")), size > limit), []).append(path)
+
+    def scan(hidden: bool, oversized: bool, paths: list[str]) -> DataFrame:
+        lines = with_serial(read_by_name(spark, root, paths)) if hidden else _scan(spark, root, paths)
+        # Each scan numbers its lines from 0, so they are shifted apart to keep serials unique.
+        lines = lines.withColumn("serial", F.col("serial") + (oversized << 62) + (hidden << 61))
+        return lines.repartition(shuffle_partitions(lines), "serial") if oversized else lines
 
-    ordinary = scan(oversized=False)
-    if max(sizes.values(), default=0) <= limit:
-        return ordinary
-    # Each scan numbers its lines from 0, so the second is shifted to keep serials unique.
-    spread = scan(oversized=True).withColumn("serial", F.col("serial") + (1 << 62))
-    return ordinary.unionByName(spread.repartition(shuffle_partitions(spread), "serial"))
+    return union_all(scan(*kind, paths) for kind, paths in groups.items())
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -92,9 +105,9 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_lines(spark: SparkSession, root: str, entity: Entity, bytes_per_batch: int) -> DataFrame:
-    """A stream of ``(path, line)`` over the entity's data files, as they arrive."""
+    """A stream of ``(path, line)`` over the entity's data files as they arrive, except for the hidden ones."""
     reader = file_stream(spark).option("maxBytesPerTrigger", bytes_per_batch)
-    lines = _with_path(reader.text(data_file_pattern(root, entity)), root)
+    lines = _with_path(reader.text(_pattern(root, f"{entity.name}/*", _VISIBLE)), root)
     return only_data_files(lines, [entity]).drop("entity")
 
 
@@ -103,9 +116,7 @@ def scan_snapshot(spark: SparkSession, root: str, entity: Entity, schema: Struct
 
     ``record`` is a struct of the entity's declared schema, or of ``schema``; null if the line is malformed.
     """
-    lines = only_data_files(read_lines(spark, root, [data_file_pattern(root, entity)]), [entity])
-    filled = lines.where(~is_blank(F.col("line"))).select("entity", "path", "line")
-    return parse_records(filled, schema or entity.schema)
+    return _scan_records(spark, root, [entity], schema or entity.schema)
 
 
 def snapshot_inventory(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -119,22 +130,33 @@ def snapshot_inventory(spark: SparkSession, root: str, entities: Sequence[Entity
         member_of_type("display_name", "string"),
         member_of_type("updated_date", "string"),
     ]
+    needed = StructType.fromDDL("id string, display_name string, updated_date string")
+    return _scan_records(spark, root, entities, needed).select("entity", "path", *columns)
 
-    def scan(entity: Entity) -> DataFrame:
-        needed = StructType([entity.schema[name] for name in ("id", "display_name", "updated_date")])
-        return scan_snapshot(spark, root, entity, needed)
 
-    return union_all(map(scan, entities)).select("entity", "path", *columns)
+def _scan_records(spark: SparkSession, root: str, entities: Sequence[Entity], schema: StructType) -> DataFrame:
+    lines = only_data_files(read_lines(root, list_data_files(spark, root, entities)), entities)
+    return parse_records(lines.where(~is_blank(F.col("line"))), schema).select("entity", "path", "line", "record")
+
+
+def _pattern(root: str, folder: str, name: str) -> str:
+    return f"{filesystem.escape_glob(root)}/{folder}/{name}"
+
+
+def _in_utc(moment: Column) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), moment).alias("modified")
 
 
 def _matching(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
     return [pattern for pattern in patterns if filesystem.exists(spark, pattern)]
 
 
-def _scan(spark: SparkSession, root: str, patterns: list[str]) -> DataFrame:
-    if not patterns:
+def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    if not paths:
         return no_rows(spark, "path string, line string, serial bigint")
-    return with_serial(_with_path(spark.read.text(patterns), root))
+    # A session that skips bad files would let a load mark them finished.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return with_serial(_with_path(reader.text([filesystem.escape_glob(f"{root}/{path}") for path in paths]), root))
 
 
 def _with_path(text: DataFrame, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.entities import Entity
-from scholarflow.ingest.loader import Load
+from scholarflow.ingest.lines import Load
+from scholarflow.ingest.loader import COMMIT_BYTES_PER_CORE, load_files
+from scholarflow.ingest.reconciling import with_purged
 from scholarflow.ingest.screening import quarantine
 from scholarflow.ingest.updates import apply_updates
 from scholarflow.operators.joins import shuffle_partitions
@@ -16,9 +18,6 @@ from scholarflow.sinks.store import Store
 from scholarflow.sources import snapshot
 from scholarflow.streaming.runner import run_until_drained
 
-# Compressed bytes per batch of snapshot files.
-BYTES_PER_BATCH = 1 << 40
-
 
 def ingest_new_files(
     store: Store,
@@ -27,7 +26,7 @@ def ingest_new_files(
     merged_ids: DataFrame,
     *,
     open_schema: bool = True,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Load the entity's files under ``root`` that earlier runs have not seen.
 
@@ -35,17 +34,24 @@ def ingest_new_files(
     so one that changes in place is not read again; ``load_snapshot`` does notice that.
     """
     spark, dataset = store.spark, store.records(entity)
-    load = Load(store, materialize(merged_id_set(merged_ids)), open_schema)
+    load = Load(store, materialize(merged_id_set(with_purged(store, merged_ids))), open_schema)
+    bytes_per_batch = bytes_per_batch or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
     def load_batch(batch: DataFrame) -> None:
         # A batch is often a handful of files, each read by one task, so their lines are spread for parsing.
         lines = snapshot.with_serial(batch).repartition(shuffle_partitions(batch), "serial")
         with temporary_folder(spark, "load") as scratch:
-            screened = load.load_lines(lines, entity, scratch)
-            quarantine(store, screened.select("path").distinct(), screened, load.merged)
+            judged = load.write_lines(lines, entity, scratch)
+            quarantine(store, judged.select("path").distinct(), judged)
 
     run_until_drained(snapshot.stream_lines(spark, root, entity, bytes_per_batch), dataset, "files", load_batch)
 
+    # The stream never sees files with hidden names, so the audit remembers which of those were read.
+    hidden = snapshot.only_data_files(snapshot.list_hidden_files(spark, root, [f"{entity.name}/*"]), [entity])
+    unseen = hidden.join(store.audit.read(), "path", "left_anti") if store.audit.exists() else hidden
+    if not unseen.isEmpty():
+        load_files(load, root, [entity], materialize(unseen), bytes_per_batch)
+
 
 def upsert_revisions(store: Store, entity: Entity, updates: DataFrame, merged_ids: DataFrame) -> None:
     """Apply a stream of delivered records, except merged ones. A late or repeated one changes nothing."""
@@ -59,5 +65,10 @@ def upsert_revisions(store: Store, entity: Entity, updates: DataFrame, merged_id
 def purge_merged(store: Store, entity: Entity, notices: DataFrame) -> None:
     """Delete the stored records that a stream of ``(entity, id)`` merge notices retires."""
     dataset = store.records(entity)
-    retired = usable_merges(notices).where(F.col("entity") == entity.name).select("id")
-    run_until_drained(retired, dataset, "merge_notices", dataset.delete)
+    retired = usable_merges(notices).where(F.col("entity") == entity.name).select("entity", "id")
+
+    def purge(batch: DataFrame) -> None:
+        store.purged.upsert(batch.distinct())
+        dataset.delete(batch)
+
+    run_until_drained(retired, dataset, "merge_notices", purge)

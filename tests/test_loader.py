@@ -153,3 +153,54 @@ def test_updates_replace_whole_records_and_replays_add_nothing(spark, store):
         apply_updates(store, WORKS, updates)
     assert rows_of(works.read(), "id", "display_name") == [("W1", None), ("W2", "kept"), ("W3", "new")]
     assert rows_of(store.rejected_updates(WORKS).read(), "update_id", "reason") == [(4, "no_id")]
+
+
+def test_files_with_hidden_names_are_read_like_any_other(store, tmp_path):
+    files = {
+        "venues/d/_b.gz": [{"id": "V1", "display_name": "underscore"}, "broken", {"id": "V3"}],
+        "venues/d/.c.gz": [{"id": "V2", "display_name": "dot"}, {"id": "V1"}],
+        "venues/_d/_x=1.gz": [{"id": "V4"}],
+        "venues/.d/a.gz": [{"id": "V5"}],
+        "merged_ids/venues/_m.gz": ["id", "V3"],
+    }
+    assert len(load(store, write_files(tmp_path / "my [snapshot] 100%", files))) == 4
+    assert venues(store) == [("V1", "underscore", None), ("V2", "dot", None), ("V4", None, None), ("V5", None, None)]
+    assert rejects(store) == [(2, "malformed")]
+    assert rows_of(store.ledger.read(), "path") == [("venues/.d/a.gz",), ("venues/_d/_x=1.gz",), ("venues/d/.c.gz",)]
+
+
+def test_damaged_and_missing_files_are_reported_while_the_others_finish(spark, store, tmp_path, set_conf):
+    set_conf({"spark.sql.files.ignoreCorruptFiles": "true"})
+    files = {"venues/d/a.gz": [{"id": "V1"}], "venues/d/b.gz": ["broken", *({"id": f"V{n}"} for n in range(9000))]}
+    root, damaged = write_files(tmp_path / "snapshot", files), tmp_path / "snapshot/venues/d/b.gz"
+    # The damage is made up for the test.
+    damaged.write_bytes(damaged.read_bytes()[: damaged.stat().st_size // 2])
+    load(store, root)
+    assert (venues(store), rejects(store)) == ([("V1", None, None)], [])
+    assert rows_of(store.ledger.read(), "path") == [("venues/d/a.gz",)]
+    assert [(row.path, row.reason[:8]) for row in store.unreadable.read().collect()] == [("venues/d/b.gz", "EOFError")]
+
+    write_files(tmp_path / "snapshot", {"venues/d/b.gz": files["venues/d/b.gz"]})
+    listing = snapshot.list_data_files(spark, root)
+    listing = listing.union(listing.limit(1).withColumn("path", F.lit("venues/d/absent.gz")))
+    assert load(store, root, listing=listing) == [("venues/d/absent.gz",), ("venues/d/b.gz",)]
+    assert (len(venues(store)), rejects(store)) == (9000, [(1, "malformed")])
+    assert rows_of(store.unreadable.read(), "path") == [("venues/d/absent.gz",)]
+    assert rows_of(store.ledger.read(), "path") == [("venues/d/a.gz",)]
+
+
+def test_a_changed_mirror_gives_the_records_of_a_fresh_load(spark, store, tmp_path):
+    def named(name, *ids):
+        return {f"venues/d/{name}.gz": [{"id": key, "display_name": name} for key in ids]}
+
+    root = write_files(tmp_path / "in", named("a", "V1", "V2") | named("b", "V1", "V3", "V4") | named("c", "V5"))
+    load(store, root)
+    write_files(tmp_path / "in", named("b", "V4") | {"merged_ids/venues/m.gz": ["id", "V2"]})
+    assert load(store, root) == [("venues/d/a.gz",), ("venues/d/b.gz",)]
+    assert venues(store) == [("V1", "a", None), ("V4", "b", None), ("V5", "c", None)]
+
+    without_c = snapshot.list_data_files(spark, root).where("path != 'venues/d/c.gz'")
+    assert load(store, root, listing=without_c, remove_missing=True) == []
+    assert venues(store) == [("V1", "a", None), ("V4", "b", None)]
+    assert load(store, root) == [("venues/d/c.gz",)]
+    assert len(venues(store)) == 3

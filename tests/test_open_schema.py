@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import pytest
 
-from scholarflow.entities import INSTITUTIONS
-from scholarflow.ingest.loader import LINEAGE, load_snapshot
+from scholarflow.entities import INSTITUTIONS, WORKS
+from scholarflow.ingest import open_schema as open_schemas
+from scholarflow.ingest.lines import LINEAGE
+from scholarflow.ingest.loader import load_snapshot
 from scholarflow.ingest.open_schema import learn_schema, undeclared_values
+from scholarflow.ingest.reconciling import misshapen_values
 from scholarflow.operators.fields import TooManyFields
 from scholarflow.search.filters import filter_range, filter_term
 from tests.building import lines, rows_of, write_files
@@ -47,3 +50,43 @@ def test_a_schema_does_not_grow_past_the_limit(spark, store):
     with pytest.raises(TooManyFields):
         learn_schema(raw, INSTITUTIONS, store.fields(INSTITUTIONS), limit=4)
     assert not store.fields(INSTITUTIONS).exists()
+
+
+@pytest.mark.parametrize("arrivals", [["a", "b", "c"], ["cb", "a"], ["abc"]])
+def test_values_stay_exact_in_any_order_and_batch_size(spark, store, tmp_path, arrivals):
+    files = {
+        "a": [{"id": "I1", "n": 9007199254740993, "geo": {"x": 7}}, {"id": "I2", "n": 7}, {"id": "I5"}],
+        "b": [{"id": "I3", "n": 2.5, "geo": {"x": 0.5}}],
+        "c": [{"id": "I4", "n": "x", "geo": {"x": "y"}}],
+    }
+    for names in arrivals:
+        root = write_files(tmp_path / "snapshot", {f"institutions/d/{name}.gz": files[name] for name in names})
+        load_snapshot(spark, root, store.folder, store.version, [INSTITUTIONS])
+    assert rows_of(store.records(INSTITUTIONS).read(), "id", "n", "geo.x") == [
+        ("I1", "9007199254740993", "7"),
+        ("I2", "7", None),
+        ("I3", "2.5", "0.5"),
+        ("I4", "x", "y"),
+        ("I5", None, None),
+    ]
+
+
+@pytest.mark.parametrize("open_schema", [False, True])
+def test_values_of_the_wrong_shape_can_be_recovered(spark, store, tmp_path, open_schema):
+    odd = {"id": "W1", "referenced_works": "c/W2", "authorships": {"author": None}, "biblio": "12(3)", "concepts": []}
+    root = write_files(tmp_path / "snapshot", {"works/d/a.gz": [odd, {"id": "W2", "referenced_works": ["W1"]}]})
+    load_snapshot(spark, root, store.folder, store.version, [WORKS], open_schema=open_schema)
+    assert rows_of(store.records(WORKS).read(), "id", "referenced_works") == [("W1", None), ("W2", ["W1"])]
+    assert rows_of(misshapen_values(store, WORKS)) == [
+        ("W1", "works/d/a.gz", "authorships", '{"author":null}'),
+        ("W1", "works/d/a.gz", "biblio", '"12(3)"'),
+        ("W1", "works/d/a.gz", "referenced_works", '"c/W2"'),
+    ]
+    assert rows_of(store.sources(WORKS).read().dropna(), "id") == [("W1",)]
+
+
+def test_fields_beyond_the_first_lines_are_learned(spark, store, monkeypatch):
+    monkeypatch.setattr(open_schemas, "SEED_LINES", 1)
+    raw = lines(spark, ['{"id": "I1", "n": 1}', '{"id": "I2", "n": 2}', '{"id": "I3", "n": 0.5, "geo": {"z": [true]}}'])
+    schema = learn_schema(raw, INSTITUTIONS, store.fields(INSTITUTIONS))
+    assert (schema["n"].simpleString(), schema["geo"].dataType["z"].simpleString()) == ("n:double", "z:array<boolean>")
