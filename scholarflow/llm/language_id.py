@@ -175,7 +175,7 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     label = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
     # Few more than the limit pass this filter, so the ranking below never sees a large group.
-    likely = labelled.where(draw < F.lit([(1.25 * limit + 50) / n_docs for n_docs in counts.values()])[label])
+    likely = labelled.where(draw < F.get(F.lit([(1.25 * limit + 50) / n_docs for n_docs in counts.values()]), label))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
     return likely.select(label.alias("label"), place.alias("place"), "text").where(F.col("place") <= limit)
 
