@@ -24,26 +24,58 @@ def teams(works: DataFrame) -> DataFrame:
 def top_coauthors(works: DataFrame, top: int = 5, large: int = overlaps.LARGE_SET) -> DataFrame:
     """Each author's closest collaborators, by joint works and then by id.
 
-    A coauthor who is met in one team only ties with, or loses to, every other member of that team, and so
-    can make the list only as one of the team's ``top + 1`` least ids. Just those and the coauthors from
-    several teams are ranked, which gives the exact result without forming all pairs of a large team.
+    Only small teams are paired up. Authors who are in the same large teams form a cohort, whose members differ by id
+    alone. Through large teams, an author's closest are therefore those of the cohort's first member, and they are
+    among the ``top + 1`` least ids of their own cohorts. The result is exact for teams of any size.
     """
     bylines = teams(works)
-    recurring = overlaps.recurring_pairs(bylines, large)
+    grouped = overlaps.cohorts(bylines.where(F.col("size") > large))
+    nominated = join_skewed(grouped.members.toDF("a", "cohort"), _closest_to_cohorts(grouped, top, large), "cohort")
+    direct = overlaps.pairs_within(bylines.where(F.col("size") <= large), "weight", "latest")
+    candidates = (
+        direct.unionByName(nominated.where(F.col("a") != F.col("b")).drop("cohort"), allowMissingColumns=True)
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_small"), F.max("latest").alias("last_small"))
+    )
+    for side in ("a", "b"):
+        candidates = join_skewed(candidates, grouped.members.toDF(side, f"cohort_{side}"), side, "left")
+    candidates, sides = materialize(candidates), ["cohort_a", "cohort_b"]
+
+    listed = grouped.sets.select(F.col("cohort").alias("id"), F.struct("id", "weight", "latest").alias("member"))
+    shared = overlaps.shared_members(candidates.select(*sides).dropna().distinct(), listed, *sides)
+    in_large = shared.groupBy(*sides).agg(F.sum("member.weight").alias("n_large"), F.max("member.latest").alias("last_large"))
+    joint = join_skewed(candidates, in_large, sides, "left").select(
+        F.col("a").alias("author_id"),
+        F.col("b").alias("coauthor_id"),
+        (F.coalesce("n_small", F.lit(0)) + F.coalesce("n_large", F.lit(0))).alias("n_joint"),
+        F.greatest("last_small", "last_large").alias("last_year"),
+    )
+    closest = top_per_group(joint, ["author_id"], [F.desc("n_joint"), "coauthor_id"], top)
+    return closest.select("author_id", "rank", "coauthor_id", "n_joint", "last_year")
+
+
+def _closest_to_cohorts(grouped: overlaps.Cohorts, top: int, large: int) -> DataFrame:
+    """``(cohort, b)``: each cohort's first member, and that member's ``top + 1`` closest through large teams.
+
+    A coauthor who is met in one team only ties with, or loses to, every other member of that team, and so can make
+    the list only as one of the team's least ids. Just those and the coauthors from several teams are ranked.
+    """
+    least = materialize(top_per_group(grouped.members, ["cohort"], ["member"], top + 1))
+    thinned = join_skewed(least, grouped.sets, "cohort").groupBy("id", "weight")
+    thinned = thinned.agg(F.sort_array(F.collect_list("member")).alias("members"))
+    thinned = overlaps.as_sets(thinned, F.col("members"), "weight")
+
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    recurring = overlaps.recurring_pairs(thinned, large).select(F.inline(both_ways), "weight")
     least_ids = (
-        bylines.select("members", F.slice("members", 1, top + 1).alias("least"), "weight", "latest")
-        .select(F.explode("members").alias("a"), "least", "weight", "latest")
-        .select("a", F.explode("least").alias("b"), "weight", "latest")
+        thinned.select("members", F.slice("members", 1, top + 2).alias("least"), "weight")
+        .select(F.explode("members").alias("a"), "least", "weight")
+        .select("a", F.explode("least").alias("b"), "weight")
         .where(F.col("a") != F.col("b"))
     )
-    candidates = (
-        least_ids.unionByName(recurring.select(F.inline(both_ways), "weight", "latest"))
-        .groupBy(F.col("a").alias("author_id"), F.col("b").alias("coauthor_id"))
-        .agg(F.max("weight").alias("n_joint"), F.max("latest").alias("last_year"))
-    )
-    closest = top_per_group(candidates, ["author_id"], [F.desc("n_joint"), "coauthor_id"], top)
-    return closest.select("author_id", "rank", "coauthor_id", "n_joint", "last_year")
+    firsts = least.where(F.col("rank") == 1).select("cohort", F.col("member").alias("a"))
+    weights = join_skewed(least_ids.union(recurring), firsts, "a").groupBy("cohort", "b").agg(F.max("weight").alias("n"))
+    return top_per_group(weights, ["cohort"], [F.desc("n"), "b"], top + 1).select("cohort", "b").union(firsts)
 
 
 def coauthor_components(works: DataFrame) -> DataFrame:

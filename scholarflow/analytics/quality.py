@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scholarflow.entities import ENTITY_BY_NAME, Entity
 from scholarflow.functions.abstracts import rebuild_abstract, word_positions
 from scholarflow.functions.arrays import comma_join, names_where
-from scholarflow.functions.identifiers import distinct_ids, doi_key, short_ids, shorten, shorten_doi
+from scholarflow.functions.identifiers import DOI_RESOLVER, distinct_ids, doi_key, short_ids, shorten, shorten_doi
 from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import merged_id_set, merged_ids_of
 from scholarflow.operators.nested import values_at
@@ -122,12 +122,12 @@ def duplicate_dois(works: DataFrame) -> DataFrame:
     return join_skewed(keyed, shared, "doi_key").select("id", "doi_key", "group_size", "keep_id")
 
 
-def external_id_crosswalk(catalogue: Mapping[str, DataFrame]) -> DataFrame:
+def external_id_crosswalk(catalogue: Mapping[str, DataFrame], doi_resolver: str = DOI_RESOLVER) -> DataFrame:
     """One lookup table from outside identifiers to records. ``n_records`` above 1 marks an ambiguous one."""
 
     def outside_ids(entity: Entity) -> DataFrame:
         values = [
-            (shorten_doi(path, entity.doi_resolver) if path in entity.dois else shorten(path)).alias(scheme)
+            (shorten_doi(path, doi_resolver) if path in entity.dois else shorten(path)).alias(scheme)
             for scheme, path in EXTERNAL_IDS[entity.name].items()
         ]
         wide = catalogue[entity.name].select(F.lit(entity.name).alias("entity"), "id", *values)

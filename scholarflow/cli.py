@@ -15,7 +15,9 @@ from scholarflow.ingest.lines import LINEAGE
 from scholarflow.ingest.loader import load_snapshot
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
 from scholarflow.reports import REPORTS, run_report
-from scholarflow.search.results import rank_by_relevance
+from scholarflow.search.indexing import folded_column
+from scholarflow.search.results import rank_indexed
+from scholarflow.search.stored import Search, index_texts
 from scholarflow.session import build_session
 from scholarflow.sinks.exports import export_documents
 from scholarflow.sinks.ledger import plan_load
@@ -24,6 +26,8 @@ from scholarflow.sources.merge_lists import scan_merge_lists
 from scholarflow.sources.snapshot import list_data_files
 from scholarflow.streaming.loads import ingest_new_files
 
+_BOUNDS = ("at_least", "above", "at_most", "below")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -42,20 +46,41 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a snapshot, or resume a load, and show what became of its records."""
+    store = _store(spark, options)
     load_snapshot(
-        spark, options.snapshot, options.store, options.version, _entities(options), open_schema=options.open_schema
+        spark,
+        options.snapshot,
+        options.store,
+        options.version,
+        _entities(options),
+        open_schema=options.open_schema,
+        bytes_per_commit=_commit_bytes(options),
+        remove_missing=options.remove_missing,
     )
-    audit = _store(spark, options).audit.read()
+    if options.index:
+        index_texts(store, _entities(options))
+    audit = store.audit.read().where(F.col("size").isNotNull())
     totals = [F.sum(name).alias(name) for name in audit.columns if name.startswith("n_")]
     files = [F.count("*").alias("files"), F.count_if("finished").alias("finished")]
     audit.groupBy("entity").agg(*files, *totals).orderBy("entity").show()
+    if store.unreadable.exists() and (n_unreadable := store.unreadable.read().count()):
+        store.unreadable.read().orderBy("path").show(truncate=False)
+        raise SystemExit(f"{n_unreadable} files could not be read; restore them and load again")
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the snapshot files that have arrived since the last run."""
     for entity in _entities(options):
         merged_ids = scan_merge_lists(spark, options.snapshot, [entity])
-        ingest_new_files(_store(spark, options), entity, options.snapshot, merged_ids, open_schema=options.open_schema)
+        settings = {"open_schema": options.open_schema, "bytes_per_batch": _commit_bytes(options)}
+        ingest_new_files(_store(spark, options), entity, options.snapshot, merged_ids, **settings)
+    if options.index:
+        _index(spark, options)
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the token tables up to date with the stored records."""
+    index_texts(_store(spark, options), _entities(options))
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,8 +93,10 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write loaded records as JSON documents for bulk indexing."""
-    for dataset in map(_store(spark, options).records, _entities(options)):
-        print(export_documents(dataset.read().drop(*LINEAGE), options.out, dataset.name))
+    for entity in _entities(options):
+        dataset = _store(spark, options).records(entity)
+        records = dataset.read().drop(*LINEAGE, *map(folded_column, entity.folded_keywords))
+        print(export_documents(records, options.out, dataset.name))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,9 +109,29 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the loaded works that are most relevant to some words."""
-    works = _store(spark, options).records(WORKS).read()
-    best = F.broadcast(rank_by_relevance(works, WORKS, options.query, options.top))
-    best.join(works.select("id", "display_name"), "id").orderBy("rank").show(options.top, truncate=80)
+    store = _store(spark, options)
+    index_texts(store, [WORKS])
+    best = F.broadcast(rank_indexed(store.tokens(WORKS).read(), options.query, options.top))
+    titles = store.records(WORKS).read().select("id", "display_name")
+    best.join(titles, "id").orderBy("rank").show(options.top, truncate=80)
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show one page of the loaded records that meet all given conditions, most cited first."""
+    store, entity = _store(spark, options), ENTITY_BY_NAME[options.entity]
+    found = Search.of(store, entity)
+    for path, *terms in options.term:
+        found = found.term(path, *terms)
+    for bound in _BOUNDS:
+        for path, value in getattr(options, bound):
+            found = found.range(path, **{bound: value})
+    if options.name is not None:
+        found = found.name(options.name)
+    for query, require_all in ((options.any_word, False), (options.all_words, True)):
+        if query is not None:
+            index_texts(store, [entity])
+            found = found.text(query, require_all=require_all)
+    found.page(options.page, options.page_size).orderBy("position").show(options.page_size, truncate=80)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,7 +142,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of raw Parquet tables and write its result as Parquet."""
-    ready_made_jobs()[options.job](spark, options.tables).write.parquet(options.out)
+    job = ready_made_jobs()[options.job]
+    settings = {"doi_resolver": options.doi_resolver} if "doi_resolver" in inspect.signature(job).parameters else {}
+    job(spark, options.tables, **settings).write.parquet(options.out)
+
+
+def _commit_bytes(options: argparse.Namespace) -> int | None:
+    return options.commit_mb and options.commit_mb << 20
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
@@ -126,16 +179,32 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    for command in (_load, _follow):
-        add(command, snapshot).add_argument(
-            "--declared-only", dest="open_schema", action="store_false", help="skip undeclared fields, which is faster"
-        )
+    loading_options = argparse.ArgumentParser(add_help=False, parents=[snapshot])
+    option = loading_options.add_argument
+    option("--declared-only", dest="open_schema", action="store_false", help="skip undeclared fields")
+    option("--no-index", dest="index", action="store_false", help="leave the token tables for later")
+    option("--commit-mb", type=int, help="compressed MiB between two records of progress; by default 128 per core")
+    add(_load, loading_options).add_argument(
+        "--remove-missing", action="store_true", help="remove the records of files that the snapshot no longer has"
+    )
+    add(_follow, loading_options)
+    add(_index, entities)
     add(_status, snapshot)
     add(_export, entities).add_argument("--out", required=True, help="gets one folder per index")
     add(_compact, entities)
     searching = add(_search, store)
     searching.add_argument("query")
     searching.add_argument("--top", type=int, default=20)
+    option = add(_find, store).add_argument
+    option("entity", choices=ENTITY_BY_NAME)
+    option("--term", nargs="+", action="append", default=[], metavar=("FIELD", "VALUE"), help="equals one of the values")
+    for bound in _BOUNDS:
+        option(f"--{bound.replace('_', '-')}", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
+    option("--name", help="the display name, regardless of case and accents")
+    option("--any-word", help="words of which the texts hold at least one")
+    option("--all-words", help="words that the texts all hold")
+    option("--page", type=int, default=1)
+    option("--page-size", type=int, default=20)
     reporting = add(_report, store)
     reporting.add_argument("report", choices=sorted(REPORTS), metavar="report", help="one of: %(choices)s")
     reporting.add_argument("--out", required=True, help="a folder that does not exist yet")
@@ -143,4 +212,5 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of: %(choices)s")
     running.add_argument("--tables", required=True, help="a folder with works.parquet, merged_ids.parquet, ...")
     running.add_argument("--out", required=True, help="a folder that does not exist yet")
+    running.add_argument("--doi-resolver", default=DOI_RESOLVER, help="the prefix to remove from DOIs")
     return parser

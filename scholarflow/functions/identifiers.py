@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The prefix that the source puts before every DOI.
-DOI_RESOLVER = "https://doi.example/"
+DOI_RESOLVER = "https://doi.org/"
 
 
 def non_empty(text: Column | str) -> Column:

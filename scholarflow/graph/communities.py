@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_in_tiles, join_skewed
-from scholarflow.operators.overlaps import LARGE_SET, largest_set, memberships
+from scholarflow.operators.overlaps import LARGE_SET, Cohorts, cohorts, memberships, pairs_within
 from scholarflow.operators.ranking import top_per_group
-from scholarflow.scratch import materialize
+from scholarflow.scratch import Steps, job_steps
 
 
 def propagate_labels(teams: DataFrame, iterations: int, large: int = LARGE_SET) -> DataFrame:
@@ -18,46 +18,70 @@ def propagate_labels(teams: DataFrame, iterations: int, large: int = LARGE_SET)
     start with their own id as label, and in each iteration take the label with the greatest link weight,
     ties going to the least.
 
-    A member's largest team, if it is large, is not turned into links. Its labels are tallied once per
-    iteration instead. A label that the member meets nowhere else can win only by leading that tally, so
-    the member weighs just the leaders and the labels that reach it through its other teams.
+    Large teams are never turned into links. Their labels are tallied once per iteration, and all members of the same
+    large teams, a cohort, see the same tallies. A label that a member meets in no small team can win only by leading
+    those, so the member weighs just the leaders and the labels of its small teams.
     """
-    listed = memberships(teams, "size", "weight")
-    in_large = listed.where(F.col("size") > large)
-    mains = materialize(in_large.groupBy("member").agg(largest_set(large)["id"].alias("main")))
-    links, any_large = materialize(_links(listed, mains)), not mains.isEmpty()
-
-    labels = links.where(F.col("member") == F.col("neighbour")).select("member", F.col("member").alias("label"))
-    for _ in range(iterations):
-        votes = join_skewed(links, labels.withColumnRenamed("member", "neighbour"), "neighbour").drop("neighbour")
-        scores = _with_tallies(votes, in_large, mains, labels) if any_large else _total(votes, "member", "label")
-        best = F.min(F.struct(-F.col("weight"), "label"))["label"]
-        labels = materialize(scores.groupBy("member").agg(best.alias("label")))
-    return labels
-
-
-def _links(listed: DataFrame, mains: DataFrame) -> DataFrame:
-    """``(member, main, neighbour, weight)`` for all links that the tally of a main team does not cover."""
-    placed = materialize(join_skewed(listed, mains, "member", "left").select("id", "member", "main", "weight"))
-    in_main = F.col("main").eqNullSafe(F.col("id"))
-    pairs = join_in_tiles(placed.where(~in_main), placed.select("id", F.col("member").alias("neighbour")), "id")
-    others = _total(pairs.where(F.col("member") != F.col("neighbour")), "member", "main", "neighbour")
-    # The tally counts the member too, with the team's weight where 1 is due.
-    tallied = F.sum(F.when(in_main, F.col("weight")).otherwise(0))
-    own = placed.groupBy("member", "main").agg((1 - tallied).alias("weight"))
-    return others.unionByName(own.withColumn("neighbour", F.col("member")))
-
-
-def _with_tallies(votes: DataFrame, in_large: DataFrame, mains: DataFrame, labels: DataFrame) -> DataFrame:
-    held = join_skewed(in_large, labels, "member").withColumnRenamed("id", "main")
-    tallies = materialize(_total(held, "main", "label"))
-    # Two leaders, because the first may owe its lead to the member's own label.
-    leaders = top_per_group(tallies, ["main"], [F.desc("weight"), "label"], 2).select("main", "label")
-    nominations = join_skewed(mains, leaders, "main").withColumn("weight", F.lit(0))
-    scores = _total(votes.unionByName(nominations), "member", "main", "label")
-    tallied = join_skewed(scores, tallies.withColumnRenamed("weight", "tally"), ["main", "label"], "left")
+    with job_steps(teams.sparkSession, "communities") as steps:
+        grouped = cohorts(teams.where(F.col("size") > large), steps.store)
+        everyone = memberships(teams).select("member").distinct()
+        links = steps.store(_links(everyone, teams.where(F.col("size") <= large), grouped))
+        any_large = not grouped.members.isEmpty()
+
+        labels = everyone.withColumn("label", F.col("member"))
+        for _ in range(iterations):
+            votes = join_skewed(links, labels.withColumnRenamed("member", "neighbour"), "neighbour").drop("neighbour")
+            best = F.min(F.struct(-F.col("weight"), "label"))["label"]
+            with job_steps(teams.sparkSession, "tallies") as own:
+                scores = _with_tallies(votes, grouped, labels, own) if any_large else _total(votes, "member", "label")
+                earlier, labels = labels, steps.store(scores.groupBy("member").agg(best.alias("label")))
+            steps.release(earlier)
+        return steps.result(labels)
+
+
+def _links(everyone: DataFrame, small: DataFrame, grouped: Cohorts) -> DataFrame:
+    """``(member, cohort, neighbour, weight)`` for all links that the tallies of large teams do not cover."""
+    others = _total(pairs_within(small, "weight").toDF("member", "neighbour", "weight"), "member", "neighbour")
+    # The tallies count the member too, with its teams' weights where 1 is due.
+    tallied = join_skewed(grouped.members, _total(grouped.sets, "cohort"), "cohort")
+    own = everyone.join(tallied, "member", "left").select("member", "member", 1 - F.coalesce("weight", F.lit(0)))
+    return join_skewed(others.union(own), grouped.members, "member", "left")
+
+
+def _with_tallies(votes: DataFrame, grouped: Cohorts, labels: DataFrame, steps: Steps) -> DataFrame:
+    held = steps.store(grouped.members.join(labels, "member").groupBy("cohort", "label").count())
+    in_teams = join_skewed(held, grouped.sets, "cohort").withColumn("weight", F.col("weight") * F.col("count"))
+    tallies = steps.store(_total(in_teams, "id", "label"))
+
+    def with_tally(rows: DataFrame) -> DataFrame:
+        asked = join_skewed(rows.select("cohort", "label").distinct(), grouped.sets.select("cohort", "id"), "cohort")
+        return _total(join_skewed(asked, tallies, ["id", "label"]), "cohort", "label")
+
+    leaders = _leading_two(with_tally(_contenders(held, tallies, grouped)), "cohort", "weight")
+    nominations = join_skewed(grouped.members, leaders, "cohort").withColumn("weight", F.lit(0))
+    scores = steps.store(_total(votes.unionByName(nominations), "member", "cohort", "label"))
+    tallied = join_skewed(scores, with_tally(scores).withColumnRenamed("weight", "tally"), ["cohort", "label"], "left")
     return tallied.withColumn("weight", F.col("weight") + F.coalesce("tally", F.lit(0)))
 
 
+def _contenders(held: DataFrame, tallies: DataFrame, grouped: Cohorts) -> DataFrame:
+    """``(cohort, label)`` rows that include the two labels which lead each cohort's tallies.
+
+    A label that the cohort meets only in its largest team has to lead that team. One that is held in a single
+    cohort has to lead there, since every team counts all members of a cohort alike.
+    """
+    spanning = held.groupBy("label").count().where(F.col("count") > 1).select("label")
+    strong = spanning.union(_leading_two(held, "cohort", "count").select("label"))
+    offered = join_skewed(tallies.select("id", "label"), strong, "label", "left_semi")
+    of_largest = join_skewed(grouped.sets.where("largest"), _leading_two(tallies, "id", "weight"), "id")
+    of_others = join_in_tiles(grouped.sets.where(~F.col("largest")).select("id", "cohort"), offered, "id")
+    return of_largest.select("cohort", "label").union(of_others.select("cohort", "label"))
+
+
+def _leading_two(rows: DataFrame, group: str, score: str) -> DataFrame:
+    """Two leaders, because the first may owe its lead to a member's own label."""
+    return top_per_group(rows, [group], [F.desc(score), "label"], 2).select(group, "label")
+
+
 def _total(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.sum("weight").alias("weight"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_skewed
-from scholarflow.scratch import materialize
+from scholarflow.scratch import job_steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,19 +21,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in one place.
     """
     proper = F.col("a") != F.col("b")
-    edges = materialize(_undirected(edges))
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    merges: list[DataFrame] = []
-    while not (edges := edges.where(proper)).isEmpty():
-        merge = materialize(_leaders(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            edges = join_skewed(edges, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
-        edges = materialize(_undirected(edges.where(proper)))
-        merges.append(merge)
-
-    # From the last and smallest merge back to the first, each node takes the root of the one it went into.
-    steps = [*reversed(merges), nodes.withColumn("into", F.col("id"))]
-    roots = materialize(reduce(lambda later, merge: _followed_by(merge, later), steps))
+    with job_steps(edges.sparkSession, "components") as steps:
+        stored = steps.store(_undirected(edges))
+        nodes = steps.store(stored.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        merges: list[DataFrame] = []
+        while not (edges := stored.where(proper)).isEmpty():
+            merge = steps.store(_leaders(edges, seed=len(merges)))
+            for end in ("a", "b"):
+                edges = join_skewed(edges, merge.toDF(end, "into"), end).withColumn(end, F.col("into")).drop("into")
+            earlier, stored = stored, steps.store(_undirected(edges.where(proper)))
+            steps.release(earlier)
+            merges.append(merge)
+
+        # From the last and smallest merge back to the first, each node takes the root of the one it went into.
+        chain = [*reversed(merges), nodes.withColumn("into", F.col("id"))]
+        roots = steps.result(reduce(lambda later, merge: _followed_by(merge, later), chain))
     summary = roots.groupBy("into").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
     return join_skewed(roots, summary, "into").drop("into")
 

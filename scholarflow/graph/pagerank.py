@@ -49,7 +49,7 @@ def _waves(wave: DataFrame, edges: DataFrame, damping: float, count: int) -> lis
     share = damping * F.col("amount") / F.size("targets")
     stored, pending = [], []
     for hops in range(1, count + 1):
-        sending = lists.join(wave.hint("shuffle_hash"), "id")
+        sending = lists.join(wave, "id")
         flows = sending.select(F.explode("targets").alias("id"), share.alias("share"))
         # The next join would add this filter to its own copy of the wave, and Spark would then run both.
         wave = flows.where(F.col("id").isNotNull()).groupBy("id").agg(F.sum("share").alias("amount"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
-from scholarflow.operators.joins import join_skewed
+from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import flag_merged
 from scholarflow.operators.parsing import misshapen_members
 from scholarflow.scratch import materialize
@@ -82,6 +82,21 @@ def drop_stale(store: Store, entity: Entity, merged: DataFrame) -> DataFrame:
     return differences.where("missing").select("path")
 
 
+def file_states(store: Store, entities: Sequence[Entity]) -> DataFrame:
+    """``(path, status, n_stored)`` for every file that a load has met, with the stored records that come from it.
+
+    The status is ``unreadable``, ``rejects`` if some line was refused, or else ``finished``.
+    """
+    present = store.audit.read().where(F.col("size").isNotNull())
+    states = present.select("path", F.when(F.col("finished"), "finished").otherwise("rejects").alias("status"))
+    if store.unreadable.exists():
+        unreadable = store.unreadable.read().select("path", F.lit("unreadable").alias("status"))
+        states = states.join(unreadable, "path", "left_anti").union(unreadable)
+    origins = union_all(store.records(entity).read().select(F.col("_path").alias("path")) for entity in entities)
+    counts = origins.groupBy("path").agg(F.count("*").alias("n_stored"))
+    return states.join(counts, "path", "left").fillna(0, ["n_stored"])
+
+
 def misshapen_values(store: Store, entity: Entity) -> DataFrame:
     """``(id, path, field, value)`` for the members of loaded lines that did not have their declared shape.
 

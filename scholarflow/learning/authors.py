@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from scholarflow.analytics.redirects import resolve_merge_chains
 from scholarflow.entities import AUTHORS
+from scholarflow.functions import links
 from scholarflow.functions.arrays import bind, comma_join, names_where
 from scholarflow.functions.identifiers import short_id, short_ids
 from scholarflow.functions.text import fold, tokens
 from scholarflow.operators import overlaps
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import merged_ids_of
-from scholarflow.operators.ranking import first_per_key
+from scholarflow.operators.ranking import first_per_key, top_per_group, with_position
 from scholarflow.scratch import materialize
 
 COAUTHOR, INSTITUTION, WORK = "coauthor", "institution", "work"
 
+# In a block, each record is compared with so many of those that follow it.
+NEIGHBOURS = 3
+
 
 def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(author_id, merge_into_id, probability, evidence)`` for unmerged records that look like one person.
@@ -34,7 +38,9 @@ def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame,
     """
     profiles = materialize(_profiles(authors, merged_ids))
     contacts = materialize(_contacts(profiles, works))
-    pairs = materialize(_with_evidence(materialize(_candidates(profiles, contacts)), profiles, contacts))
+    candidates = materialize(_candidates(profiles, contacts))
+    candidates = candidates.join(_linked_by_large_teams(candidates, works), ["one", "other"], "left")
+    pairs = materialize(_with_evidence(candidates, profiles, contacts))
     likely = _score(pairs).where(F.col("both_current") & (F.col("probability") >= threshold))
     return first_per_key(likely, ["one"], [F.desc("probability"), "other"]).select(
         F.col("one").alias("author_id"),
@@ -69,10 +75,9 @@ def _profiles(authors: DataFrame, merged_ids: DataFrame) -> DataFrame:
 
 
 def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
-    """Distinct ``(id, kind, contact)`` rows: each author's works, institutions and close coauthors.
+    """Distinct ``(id, kind, contact)`` rows: each author's works, institutions and coauthors in small teams.
 
-    Close are a work's first and last author and the neighbours in its byline. That is everyone on a small
-    team, while merely being on the same huge team says little about who someone is.
+    The coauthors in large teams are too many to list for everyone; :func:`_linked_by_large_teams` looks them up.
     """
 
     def of_kind(kind: str, ids: Column) -> Column:
@@ -80,7 +85,7 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
 
     def per_author(byline: Column) -> Column:
         def entry(institutions: Column, place: Column) -> Column:
-            close = F.array(*[F.get(byline, at) for at in (F.lit(0), place - 1, place + 1, F.size(byline) - 1)])
+            close = F.when(F.size(byline) <= overlaps.LARGE_SET, byline).otherwise(F.array())
             employers = short_ids(institutions["id"])
             met = F.concat(of_kind(COAUTHOR, close), of_kind(INSTITUTION, employers), of_kind(WORK, F.array("id")))
             return F.struct(F.get(byline, place).alias("id"), met.alias("met"))
@@ -93,20 +98,46 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Pair each record, as ``one``, with the leading record of every block that it is in.
+    """``(one, other)`` for the records worth comparing, where ``other`` is the one that would stay.
 
-    Records share a block by ORCID, by name, or by name and a contact. Blocks of namesakes can be huge, but
-    each member adds one pair only, and the finer blocks bring the true duplicates among them together.
+    Records share a block by ORCID, by name, or by name and a contact. Blocks of namesakes can be huge, so each is
+    sorted with alike records next to each other, and a record meets the block's leader and its own next few. That is
+    every pair of a small block, and the finer blocks bring the true duplicates in a large one together.
     """
     circles = contacts.select("id", "contact").union(profiles.select("id", F.lit("")))
     by_name = [F.concat_ws("/", "short_name", "contact"), F.concat_ws("/", "short_name", "contact", "given_name")]
+    likeness = F.struct("short_name", "current", "orcid", "given_name", "last_institution").alias("likeness")
     named = join_skewed(circles, profiles.where(F.col("short_name").isNotNull()), "id")
-    blocks = named.select("id", "precedence", F.explode(F.array(*by_name)).alias("block")).union(
-        profiles.where(F.col("orcid").isNotNull()).select("id", "precedence", "orcid")
-    )
-    leaders = blocks.groupBy("block").agg(F.min("precedence")["id"].alias("other"), F.count("*").alias("size"))
-    paired = join_skewed(blocks, leaders.where(F.col("size") > 1), "block")
-    return paired.select(F.col("id").alias("one"), "other").where(F.col("one") != F.col("other")).distinct()
+    blocks = named.select("precedence", likeness, F.explode(F.array(*by_name)).alias("block"))
+    blocks = blocks.union(profiles.where(F.col("orcid").isNotNull()).select("precedence", likeness, "orcid")).distinct()
+    leaders = blocks.groupBy("block").agg(F.min("precedence").alias("leader"), F.count("*").alias("size"))
+    shared = materialize(join_skewed(blocks, leaders.where(F.col("size") > 1), "block"))
+
+    placed = with_position(shared, ["block", "likeness", "precedence"])
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + NEIGHBOURS)).alias("position")
+    adjacent = placed.join(placed.select("block", following, F.col("precedence").alias("near")), ["block", "position"])
+    pairs = adjacent.select("precedence", "near").union(shared.select("precedence", "leader"))
+    ends = F.greatest("precedence", "near")["id"].alias("one"), F.least("precedence", "near")["id"].alias("other")
+    return pairs.select(*ends).where(F.col("one") != F.col("other")).distinct()
+
+
+def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
+    """The pairs, with ``via_large_team``, that have a common coauthor whom at least one of them met in a large team.
+
+    Each two teams are intersected once, however many pairs ask, and three common members are enough to tell.
+    """
+    bylines = overlaps.as_sets(works, links.author_ids(), (F.size("authorships.author.id") > overlaps.LARGE_SET).alias("large"))
+    listed = overlaps.memberships(bylines, "large")
+    both_ways = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("member"))
+    in_large = join_skewed(both_ways, listed.where("large"), "member").withColumnRenamed("id", "team")
+    partner = F.when(F.col("member") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("member")
+    asked = join_skewed(in_large.select("one", "other", "team", partner), listed, "member").withColumnRenamed("id", "their_team")
+    asked, teams = materialize(asked), ["team", "their_team"]
+
+    common = overlaps.shared_members(asked.select(*teams).distinct(), listed.drop("large"), *teams, sizes=bylines)
+    witnesses = top_per_group(common, teams, ["member"], 3).groupBy(*teams).agg(F.collect_list("member").alias("common"))
+    third_parties = join_skewed(asked, witnesses, teams).where(F.size(F.array_except("common", F.array("one", "other"))) > 0)
+    return third_parties.select("one", "other", F.lit(True).alias("via_large_team")).distinct()
 
 
 def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -136,6 +167,7 @@ def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -
         "shared_institution": F.col(INSTITUTION) > 0,
         "shared_coauthor": F.col(COAUTHOR) > 0,
         "several_shared_coauthors": F.col(COAUTHOR) > 2,
+        "shared_coauthor_in_large_team": F.col("via_large_team"),
         "on_one_byline": F.col(WORK) > 0,
     }
     return described.select(

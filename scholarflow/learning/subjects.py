@@ -19,32 +19,28 @@ from scholarflow.search.indexing import text_of
 HASHED_WORDS = 1 << 17
 HASHED_TOPIC_WORDS = 1 << 15
 
-# The classifier travels to every task, so its weights, one per field and hashed word, are limited.
-MAX_WEIGHTS = 1 << 22
-MAX_FIELDS = 1 << 12
 
-
-def classify_fields(works: DataFrame, concepts: DataFrame, smoothing: float = 0.1) -> DataFrame:
+def classify_fields(
+    works: DataFrame, concepts: DataFrame, smoothing: float = 0.1, hashed_words: int = HASHED_WORDS
+) -> DataFrame:
     """Learn fields of study from titles and abstracts, and predict one for every work.
 
     Returns ``(id, split, field_id, predicted_field)``. The model is complement naive Bayes (Rennie et al.,
     2003), which copes with fields of very different sizes. Training only adds up counts, so reruns agree.
     A work without text gets the commonest field; without any training rows, predictions are null.
+    The model has one weight for each field and each of the ``hashed_words``, however many works there are.
     """
     texts = works.select("id", F.array_distinct(tokens(text_of(works, WORKS.texts))).alias("words"))
     labelled = texts.join(work_fields(works, concepts), "id", "left")
     examples = materialize(labelled.withColumn("split", split_by_id(F.col("field_id"))))
     is_training = F.col("split") == TRAIN
-    sizes = dict(examples.where(is_training).groupBy("field_id").count().take(MAX_FIELDS + 1))
-    if len(sizes) > MAX_FIELDS:
-        raise ValueError(f"cannot learn more than {MAX_FIELDS:,} fields of study")
+    sizes = dict(examples.where(is_training).groupBy("field_id").count().collect())
     fields = sorted(sizes, key=lambda field: (-sizes[field], field))
     shown = ["id", "split", "field_id"]
     if not fields:
         return examples.select(*shown, F.lit(None).cast("string").alias("predicted_field"))
 
-    width = min(HASHED_WORDS, MAX_WEIGHTS // len(fields))
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=width).transform(examples)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words).transform(examples)
     training = hashed.where(is_training).withColumn("label", F.array_position(F.lit(fields), F.col("field_id")) - 1)
     model = NaiveBayes(modelType="complement", smoothing=smoothing).fit(training)
     predicted = F.get(F.lit(fields), F.col("prediction").cast("int"))

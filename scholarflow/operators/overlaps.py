@@ -7,6 +7,9 @@ pairs up the members of a huge set, or the sets of a popular member, just becaus
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,33 @@ def memberships(sets: DataFrame, *others: str) -> DataFrame:
     return sets.select("id", F.explode("members").alias("member"), *others)
 
 
+def pairs_within(small_sets: DataFrame, *others: str) -> DataFrame:
+    """``(a, b, *others)`` for every two members of each set, both ways round. The sets' size must be bounded."""
+    half = small_sets.select(F.explode("members").alias("a"), "members", *others)
+    return half.select("a", F.explode("members").alias("b"), *others).where(F.col("a") != F.col("b"))
+
+
+class Cohorts(NamedTuple):
+    """Members that are in exactly the same sets, and so can stand in for each other.
+
+    ``members`` has ``(member, cohort)``. ``sets`` has the ``cohort`` beside each of its sets, without their members,
+    and marks the ``largest``.
+    """
+
+    members: DataFrame
+    sets: DataFrame
+
+
+def cohorts(sets: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Cohorts:
+    """Group the members of a set table. Huge sets that nearly coincide have few cohorts."""
+    listed = memberships(sets, "size")
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"half_{seed}") for seed in (0, 1)]
+    signed = store(listed.groupBy("member").agg(F.concat_ws("/", *halves).alias("cohort"), F.max_by("id", F.struct("size", "id")).alias("main")))
+    examples = signed.groupBy("cohort", "main").agg(F.min("member").alias("member"))
+    own = join_skewed(listed, examples, "member").select("cohort", "id", (F.col("id") == F.col("main")).alias("largest"))
+    return Cohorts(signed.drop("main"), store(join_skewed(own, sets.drop("members"), "id")))
+
+
 def largest_set(large: int) -> Column:
     """Aggregates a member's memberships to the ``(size, id)`` of its largest set; null unless that is large."""
     return F.max(F.when(F.col("size") > large, F.struct("size", "id")))

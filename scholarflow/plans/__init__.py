@@ -6,3 +6,7 @@ takes an ``out`` folder, and otherwise uses a new one in the shared scratch fold
 Where SQL can state a job's result, a ``*_SQL`` constant beside it does so in DuckDB's dialect, over views
 named after the tables. The tests compare the two.
 """
+
+# The DOI prefix of the sample catalogue, to which the jobs' other defaults refer as well. The command line and
+# everything outside this package default to the public resolver instead.
+SAMPLE_DOI_RESOLVER = "https://doi.example/"

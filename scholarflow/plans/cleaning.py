@@ -12,7 +12,7 @@ from scholarflow.operators import merges, nested
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.documents import to_documents
 from scholarflow.operators.joins import union_all
-from scholarflow.plans import sql
+from scholarflow.plans import SAMPLE_DOI_RESOLVER, sql
 from scholarflow.plans.sql import short, usable
 from scholarflow.sources.tables import Tables
 
@@ -43,9 +43,9 @@ def _list_sql(items: str, element: str, value: str) -> str:
     return f"CASE WHEN len({items}) > 0 THEN list_transform({items}, lambda {element}: {value}) END"
 
 
-def clean_works(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_works(spark: SparkSession, data_dir: str, doi_resolver: str = SAMPLE_DOI_RESOLVER) -> DataFrame:
     """Every work as the sparse JSON document that is stored: short ids, no redundancy, readable abstract."""
-    return _cleaned_documents(spark, data_dir, WORKS)
+    return _cleaned_documents(spark, data_dir, WORKS.for_source(doi_resolver))
 
 
 _ALTERNATE_VENUE_SQL = _struct_sql(
@@ -153,12 +153,14 @@ CLEAN_CONCEPTS_SQL = _documents_sql(CONCEPT_RECORDS_SQL)
 def drop_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work without its redundant fields, at all depths, and otherwise as it came."""
     works = Tables(spark, data_dir)["works"]
-    return to_documents(nested.drop_fields(works, [*WORKS.drop, WORKS.inverted_index]))
+    return to_documents(nested.drop_fields(works, WORKS.drop))
 
 
-DROP_FIELDS_SQL = _documents_sql(f"""
-SELECT * EXCLUDE (title, ngrams_url, cited_by_api_url, created_date, related_works, abstract_inverted_index)
+# Null position lists are values of a map and stay, so the index is put in after the other nulls are stripped.
+_WITHOUT_REDUNDANCY_SQL = _documents_sql(f"""
+SELECT * EXCLUDE (title, ngrams_url, cited_by_api_url, created_date, related_works)
 REPLACE (
+    CASE WHEN abstract_inverted_index IS NOT NULL THEN 0 END AS abstract_inverted_index,
     {_struct_sql("ids", pmid="ids.pmid", mag="ids.mag")} AS ids,
     {_struct_sql("host_venue", id="host_venue.id", pmid="host_venue.pmid")} AS host_venue,
     list_transform(authorships, lambda a:
@@ -166,6 +168,11 @@ REPLACE (
     list_transform(concepts, lambda c: {_struct_sql("c", id="c.id", score="c.score")}) AS concepts)
 FROM works
 """)
+DROP_FIELDS_SQL = f"""
+SELECT id, members, replace(document, '"abstract_inverted_index":0',
+    concat('"abstract_inverted_index":', to_json(abstract_inverted_index)::varchar)) AS document
+FROM ({_WITHOUT_REDUNDANCY_SQL}) JOIN works USING (id)
+"""
 
 
 def transform_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,16 +212,16 @@ FROM institutions
 """
 
 
-def shorten_doi(spark: SparkSession, data_dir: str, resolver: str = identifiers.DOI_RESOLVER) -> DataFrame:
+def shorten_doi(spark: SparkSession, data_dir: str, doi_resolver: str = SAMPLE_DOI_RESOLVER) -> DataFrame:
     """Both copies of every work's DOI without the resolver prefix, and whether a bare DOI is left."""
-    doi = identifiers.shorten_doi("doi", resolver)
+    doi = identifiers.shorten_doi("doi", doi_resolver)
     return (
         Tables(spark, data_dir)
         .all(WORKS)
         .select(
             "id",
             doi.alias("doi"),
-            identifiers.shorten_doi("ids.doi", resolver).alias("ids_doi"),
+            identifiers.shorten_doi("ids.doi", doi_resolver).alias("ids_doi"),
             doi.startswith("10.").alias("is_bare"),
         )
     )

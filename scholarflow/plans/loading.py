@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.entities import AUTHORS, WORKS
+from scholarflow.analytics import extracts
+from scholarflow.entities import AUTHORS, ENTITIES, WORKS
 from scholarflow.functions.arrays import length
-from scholarflow.ingest import screening
+from scholarflow.ingest import history, screening
 from scholarflow.ingest.updates import apply_updates, load_table
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.joins import union_all
 from scholarflow.operators.merges import flag_merged, merged_id_set
-from scholarflow.plans import sql
+from scholarflow.plans import SAMPLE_DOI_RESOLVER, sql
 from scholarflow.plans.cleaning import AUTHOR_RECORDS_SQL
 from scholarflow.scratch import materialize, new_folder
 from scholarflow.sinks import exports
@@ -173,3 +174,84 @@ SELECT _index AS index_name, _id AS doc_id, array_to_string(list_sort(json_keys(
     document::varchar AS document
 FROM (SELECT *, json_strip_nulls(to_json(tagged)) AS document FROM tagged)
 """
+
+
+def work_revision_history(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    version: str = VERSION,
+    doi_resolver: str = SAMPLE_DOI_RESOLVER,
+) -> DataFrame:
+    """Store every revision of every work with the period in which it was current, and list those periods."""
+    tables, store = Tables(spark, data_dir), Store(spark, out or new_folder(spark, "store"), version)
+    works = WORKS.for_source(doi_resolver)
+    revisions = history.start_history(store, works, tables["works"])
+    history.add_revisions(revisions, works, tables["work_updates"])
+    return revisions.read().select(
+        "id", "revision", "update_id", "valid_from", "valid_to", "display_name", "cited_by_count", "is_retracted"
+    )
+
+
+WORK_REVISION_HISTORY_SQL = f"""
+WITH delivered AS (
+    SELECT DISTINCT {sql.usable("id")} AS id, update_id, received_at AS valid_from, display_name, cited_by_count,
+        is_retracted, (coalesce(updated_date, ''), update_id) AS merit
+    FROM work_updates),
+version AS (
+    SELECT * FROM delivered WHERE id IS NOT NULL QUALIFY merit = max(merit) OVER (PARTITION BY id ORDER BY valid_from)
+    UNION ALL BY NAME SELECT {sql.short("id")} AS id, display_name, cited_by_count, is_retracted FROM works)
+SELECT id, (row_number() OVER by_time)::int AS revision, update_id, valid_from,
+    lead(valid_from) OVER by_time AS valid_to, nullif(display_name, '') AS display_name, cited_by_count, is_retracted
+FROM version WINDOW by_time AS (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+"""
+
+
+def extract_subcatalogue(
+    spark: SparkSession,
+    data_dir: str,
+    concept_id: str = "C1",
+    out: str | None = None,
+    version: str = VERSION,
+    doi_resolver: str = SAMPLE_DOI_RESOLVER,
+) -> DataFrame:
+    """Store a subject's works, the works they cite and all records that these need, and tell why each is there."""
+    tables, store = Tables(spark, data_dir), Store(spark, out or new_folder(spark, "store"), version)
+    catalogue = {entity.name: tables.unmerged(entity) for entity in ENTITIES}
+    entities = [entity.for_source(doi_resolver) for entity in ENTITIES]
+    extracts.write_extract(store, catalogue, extracts.select_subject(catalogue, concept_id), entities)
+    shown = ["id", F.col("_role").alias("role"), "display_name", F.col("_n_core_works").alias("n_core_works")]
+    return union_all(store.records(item).read().select(F.lit(item.name).alias("entity"), *shown) for item in entities)
+
+
+_LINKS_SQL = sql.union(
+    f"SELECT id AS work_id, '{entity}' AS entity, unnest({ids}) AS target FROM work"
+    for entity, ids in (
+        ("works", sql.id_list("referenced_works")),
+        ("authors", sql.id_list("authorships", ".author.id")),
+        ("institutions", sql.id_list(sql.INSTITUTION_LINKS, ".id")),
+        ("venues", sql.id_list("[host_venue]", ".id")),
+        ("venues", sql.id_list("alternate_host_venues", ".id")),
+        ("concepts", sql.id_list("concepts", ".id")),
+    )
+)
+_RECORDS_SQL = sql.union(
+    f"SELECT '{name}' AS entity, id, display_name FROM {sql.unmerged(name)}" for name in sql.ENTITY_NAMES
+)
+EXTRACT_SUBCATALOGUE_SQL = f"""{sql.WITH_WORKS.replace("WITH", "WITH RECURSIVE", 1)},
+link AS (SELECT DISTINCT * FROM ({_LINKS_SQL})),
+core AS (SELECT DISTINCT id FROM tag WHERE concept = 'C1'),
+named AS (SELECT entity, target AS id, count(*) AS n FROM link WHERE work_id IN (FROM core) GROUP BY ALL),
+direct AS (SELECT DISTINCT entity, target AS id FROM link WHERE work_id IN (FROM core)
+    OR entity <> 'works' AND work_id IN (SELECT id FROM named WHERE entity = 'works')),
+above(id) AS (
+    SELECT id FROM direct WHERE entity = 'concepts'
+    UNION SELECT unnest({sql.id_list("ancestors", ".id")}) FROM concept JOIN above USING (id)),
+needed AS (SELECT DISTINCT * FROM (
+    FROM direct UNION ALL SELECT 'works', id FROM core UNION ALL SELECT 'concepts', id FROM above
+    UNION ALL SELECT 'institutions', {sql.short("last_known_institution.id")} FROM {sql.unmerged("authors")}
+        WHERE id IN (SELECT id FROM direct WHERE entity = 'authors')))
+SELECT entity, id, CASE WHEN entity <> 'works' THEN 'linked' WHEN id IN (FROM core) THEN 'core' ELSE 'cited' END AS role,
+    nullif(display_name, '') AS display_name, coalesce(n, 0) AS n_core_works
+FROM needed JOIN ({_RECORDS_SQL}) USING (entity, id) LEFT JOIN named USING (entity, id)
+"""

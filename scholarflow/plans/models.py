@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.analytics.subjects import work_fields
-from scholarflow.entities import AUTHORS, CONCEPTS, WORKS
-from scholarflow.learning import authors, citations, subjects, venues
+from scholarflow.entities import AUTHORS, CONCEPTS, INSTITUTIONS, WORKS
+from scholarflow.learning import affiliations, authors, citations, subjects, venues
 from scholarflow.sources.tables import Tables
 
 
@@ -39,3 +39,9 @@ def disambiguate_authors(spark: SparkSession, data_dir: str, threshold: float =
     """Proposed merges of author records that look like one person, learned from past merges."""
     tables = Tables(spark, data_dir)
     return authors.propose_merges(tables.all(AUTHORS), tables.unmerged(WORKS), tables["merged_ids"], threshold)
+
+
+def link_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An institution for every raw affiliation text, so that authorships which name none get one too."""
+    tables = Tables(spark, data_dir)
+    return affiliations.link_affiliations(tables.unmerged(WORKS), tables.all(INSTITUTIONS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarflow.analytics import publishing, quality
 from scholarflow.entities import AUTHORS, ENTITIES, ENTITY_BY_NAME, WORKS
 from scholarflow.functions.identifiers import non_empty, short_id
-from scholarflow.plans import sql
+from scholarflow.plans import SAMPLE_DOI_RESOLVER, sql
 from scholarflow.scratch import new_folder
 from scholarflow.sinks.datasets import publish
 from scholarflow.sources.tables import Tables
@@ -18,10 +18,11 @@ def _unmerged_catalogue(tables: Tables) -> dict[str, DataFrame]:
     return {entity.name: tables.unmerged(entity) for entity in ENTITIES}
 
 
-def external_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_id_crosswalk(spark: SparkSession, data_dir: str, doi_resolver: str = SAMPLE_DOI_RESOLVER) -> DataFrame:
     """One lookup table from DOIs and person, organisation and wiki ids to catalogue ids."""
     tables = Tables(spark, data_dir)
-    return quality.external_id_crosswalk({name: tables.all(ENTITY_BY_NAME[name]) for name in quality.EXTERNAL_IDS})
+    catalogue = {name: tables.all(ENTITY_BY_NAME[name]) for name in quality.EXTERNAL_IDS}
+    return quality.external_id_crosswalk(catalogue, doi_resolver)
 
 
 _OUTSIDE_IDS_SQL = sql.union(

@@ -11,9 +11,10 @@ from scholarflow.entities import AUTHORS, CONCEPTS, INSTITUTIONS, VENUES, WORKS
 from scholarflow.functions import links
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.joins import union_all
-from scholarflow.plans import sql
+from scholarflow.plans import SAMPLE_DOI_RESOLVER, sql
 from scholarflow.scratch import new_folder
 from scholarflow.search import filters, indexing, names, results
+from scholarflow.sinks.datasets import Dataset
 from scholarflow.sources.tables import Tables
 
 NAMED_ENTITIES = (AUTHORS, INSTITUTIONS, VENUES, CONCEPTS)
@@ -171,8 +172,10 @@ FROM word WHERE token IN ('velora', 'tanmir', 'oskél') GROUP BY entity, id
 def search_token_index(
     spark: SparkSession, data_dir: str, query: str = "velora tanmir", out: str | None = None
 ) -> DataFrame:
-    """Write the text index and find in it, without reading any text, the records with all the query's words."""
-    index = tokenize_text(spark, data_dir, out)
+    """Find the records with all the query's words in the text index, which is written only if ``out`` has none."""
+    out = out or new_folder(spark, "index")
+    stored = Dataset(spark, f"{out}/tokens", indexing.TOKEN_KEY)
+    index = stored.read() if stored.exists() else tokenize_text(spark, data_dir, out)
     return filters.match_indexed_text(index, query, require_all=True).select("entity", "id")
 
 
@@ -196,11 +199,13 @@ FROM work QUALIFY position - count(*) OVER () // 2 BETWEEN 1 AND 1000
 """
 
 
-def citing_works(spark: SparkSession, data_dir: str, work_id: str = "W2") -> DataFrame:
+def citing_works(
+    spark: SparkSession, data_dir: str, work_id: str = "W2", doi_resolver: str = SAMPLE_DOI_RESOLVER
+) -> DataFrame:
     """The unmerged works that cite a given work, with their DOIs and abstracts."""
     citing = filters.filter_term(Tables(spark, data_dir).unmerged(WORKS), WORKS, "referenced_works", [work_id])
     shown = citing.select("id", "doi", "publication_year", WORKS.inverted_index)
-    return clean(shown, WORKS)
+    return clean(shown, WORKS.for_source(doi_resolver))
 
 
 CITING_WORKS_SQL = f"""{sql.WITH_WORKS}

@@ -55,7 +55,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a folder that does not exist yet, and return them as read from there."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

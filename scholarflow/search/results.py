@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +75,19 @@ def rank_by_relevance(
         F.size("tokens").alias("length"),
         *[(F.size("tokens") - F.size(F.array_remove("tokens", word))).alias(tf) for tf, word in frequency.items()],
     )
-    counted = materialize(counted if merged_ids is None else exclude_merged(counted, merged_ids, entity))
+    counted = counted if merged_ids is None else exclude_merged(counted, merged_ids, entity)
+    return _best_by_bm25(materialize(counted), list(frequency), top, k1, b)
+
+
+def rank_indexed(index: DataFrame, query: str, top: int = 100, *, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The same ranking from one entity's token table, without reading or splitting any text."""
+    frequency = {f"tf_{number}": word for number, word in enumerate(query_words(index.sparkSession, query))}
+    sums = [F.sum(F.when(F.col("token") == word, F.col("tf")).otherwise(0)).alias(tf) for tf, word in frequency.items()]
+    return _best_by_bm25(materialize(index.groupBy("id").agg(F.sum("tf").alias("length"), *sums)), list(frequency), top, k1, b)
+
+
+def _best_by_bm25(counted: DataFrame, frequency: Sequence[str], top: int, k1: float, b: float) -> DataFrame:
+    """Rank ``(id, length, *frequency)`` rows, which cover the whole collection."""
     totals = counted.agg(
         F.count_if(F.col("length") > 0).alias("texts"),
         F.avg(F.nullif("length", F.lit(0))).alias("mean_length"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +21,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing = threading.Lock()
+_earlier: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset when ``spark-submit`` names it."""
@@ -28,15 +33,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings of a session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change SQL settings of a session for the length of a block.
+
+    Threads may ask for the same values at once; the last one to finish restores what was there before.
+    """
+    with _changing:
+        for name, value in settings.items():
+            _earlier[spark, name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _changing:
+            for name in settings:
+                if (value := _earlier[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+                if not _earlier[spark, name]:
+                    del _earlier[spark, name]

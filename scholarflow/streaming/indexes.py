@@ -1,0 +1,52 @@
+"""Keep a stored token table current as revisions arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scholarflow.entities import Entity
+from scholarflow.functions.identifiers import short_id
+from scholarflow.ingest.updates import revision_of
+from scholarflow.operators.joins import unmatched_in
+from scholarflow.operators.merges import merged_ids_of
+from scholarflow.operators.ranking import first_per_key
+from scholarflow.scratch import temporary_folder, write_and_read
+from scholarflow.search.indexing import tokenize_texts
+from scholarflow.sinks.datasets import Dataset
+from scholarflow.sinks.store import Store
+from scholarflow.streaming.runner import run_until_drained
+
+
+def refresh_tokens(store: Store, entity: Entity, updates: DataFrame, merged_ids: DataFrame) -> Dataset:
+    """Replace the entries of ``store.tokens`` for every record that a stream of raw ``updates`` revises.
+
+    Any update beats the snapshot; among updates the greatest ``updated_date`` wins, then the greatest ``update_id``.
+    Only winning updates are tokenized. They are noted after their tokens are written, so a batch that is delivered
+    again after a stop ends the same. Returns the dataset of the ``(id, updated_date, update_id)`` now indexed.
+    """
+    tokens, revisions = store.tokens(entity), store.dataset(f"{entity.name}_indexed_revisions", "id")
+
+    def refresh(batch: DataFrame) -> None:
+        latest = first_per_key(batch, ["id"], [revision_of(batch).desc()])
+        latest = unmatched_in(latest, merged_ids_of(merged_ids, entity), ["id"])
+        with temporary_folder(store.spark, "batch") as folder:
+            winners = write_and_read(latest, f"{folder}/latest")
+            if revisions.exists():
+                indexed = revisions.read()
+                newer = unmatched_in(winners, indexed, ["id"], revision_of(indexed) >= revision_of(winners))
+                winners = write_and_read(newer, f"{folder}/winners")
+            tokens.upsert(tokenize_texts(winners, entity), replacing=winners.select("id"))
+            revisions.upsert(winners.select("id", "updated_date", "update_id"))
+
+    identified = updates.withColumn("id", short_id("id")).where(F.col("id").isNotNull())
+    run_until_drained(identified, revisions, "tokens", refresh)
+    return revisions
+
+
+def token_usage(tokens: DataFrame, revised: DataFrame) -> DataFrame:
+    """``(field, token, n_records, n_revised, n_occurrences)`` of a token table; ``revised`` has distinct ids."""
+    marked = tokens.join(revised.select("id", F.lit(True).alias("revised")), "id", "left")
+    return marked.groupBy("field", "token").agg(
+        F.count("*").alias("n_records"), F.count("revised").alias("n_revised"), F.sum("tf").alias("n_occurrences")
+    )

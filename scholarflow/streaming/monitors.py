@@ -22,7 +22,7 @@ def track_activity(store: Store, updates: DataFrame, late_after_days: int = 1) -
     """Count revisions per day of change and work type, and how late they were delivered.
 
     No update is too late and a delivery may repeat at any time, so there is no watermark and the state
-    keeps every ``update_id``. Use Spark's RocksDB state store for a long-lived feed.
+    keeps every ``update_id``, in RocksDB.
     """
     received = F.col("received_at").cast("date")
     change_day = F.coalesce(strict_cast(F.substring("updated_date", 1, 10), "date"), received)

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scholarflow.operators.columns import no_rows
+from scholarflow.session import changed_settings
 from scholarflow.sinks.datasets import Dataset
 from scholarflow.sources.snapshot import file_stream
 
+# State lives on disk rather than on the heap, and only its changes are uploaded with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType | None = None, files_per_batch: int | None = None
@@ -29,13 +38,14 @@ def run_until_drained(
     batch that was interrupted is delivered again, so ``apply_batch`` has to be idempotent. If nothing has
     arrived yet, an empty batch creates the target.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", f"{target.folder}/_streams/{job}")
         .trigger(availableNow=True)
-        .start()
     )
+    with changed_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start()
     query.awaitTermination()
     if not target.exists():
         apply_batch(no_rows(target.spark, stream.schema))

@@ -17,9 +17,9 @@ from tests.building import physical_plan, records, rows_of, table
 GOLDEN = [
     (
         WORKS,
-        """{"id": "https://cat.example/W1", "doi": "https://doi.example/10.1/a/b", "title": "T", "display_name": "T",
+        """{"id": "https://cat.example/W1", "doi": "https://doi.org/10.1/a/b", "title": "T", "display_name": "T",
         "type": "", "publication_year": 2020, "cited_by_count": 0, "is_retracted": false,
-        "ids": {"catalog": "https://cat.example/W1", "doi": "https://doi.example/10.1/a/b", "pmid": "p/77"},
+        "ids": {"catalog": "https://cat.example/W1", "doi": "https://doi.org/10.1/a/b", "pmid": "p/77"},
         "host_venue": {"id": "https://cat.example/V1", "issn": ["1-2"], "url": "https://v.example/x"},
         "alternate_host_venues": [{"id": 42, "url": "https://v.example/y", "license": ""}],
         "authorships": [
