@@ -13,23 +13,26 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
         main([*arguments, "--store", str(tmp_path / "store"), "--version", "v1"])
         return re.sub(" *[|] *", "|", capsys.readouterr().out)
 
-    first = {"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1", "language": "en"}
+    first = {"id": "c/W1", "display_name": "Wave optics", "doi": "r/10.1", "language": "en", "cited_by_count": 3}
     root = write_files(tmp_path / "in", {"works/d/a.gz": [first]})
     source = ["--snapshot", root, "--entities", "works", "--doi-resolver", "r/"]
-    assert "|works|1|1|1|0|0|0|0|1|" in run("load", *source)
+    assert "|works|1|1|1|0|0|0|0|1|" in run("load", *source, "--commit-mb", "1")
 
     write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "c/W2", "abstract_inverted_index": {"Optics": [0]}}]})
     assert "|works|new|1|" in run("status", *source)
     run("follow", *source, "--declared-only")
     assert "00000001-base" in run("compact", "--entities", "works")
     assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
+    assert re.findall(r"\|(W\d)\|", run("find", "works", "--any-word", "optics", "--page", "2", "--page-size", "1")) == ["W2"]
+    conditions = ["--term", "doi", "10.1", "10.2", "--at-least", "cited_by_count", "3", "--below", "cited_by_count", "10"]
+    assert re.findall(r"\|(W\d)\|", run("find", "works", *conditions)) == ["W1"]
 
     run("report", "frequent_tokens", "--out", str(tmp_path / "report"))
     assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [("optics", 1, 1)]
 
     folder = run("export", "--entities", "works", "--out", str(tmp_path / "export")).strip()
     assert [json.loads(text) for _, text in rows_of(read_export(spark, folder), "doc_id", "document")] == [
-        {"_index": "works_v1", "_id": "W1", "id": "W1", "display_name": "Wave optics", "doi": "10.1", "language": "en"},
+        {**first, "_index": "works_v1", "_id": "W1", "id": "W1", "doi": "10.1"},
         {"_index": "works_v1", "_id": "W2", "id": "W2", "abstract": "Optics"},
     ]
 

@@ -9,9 +9,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from scholarflow.entities import AUTHORS, CONCEPTS, WORKS
+from scholarflow.entities import AUTHORS, CONCEPTS, INSTITUTIONS, WORKS
 from scholarflow.functions.identifiers import shorten
-from scholarflow.learning import authors, citations, subjects, venues
+from scholarflow.learning import affiliations, authors, citations, subjects, venues
 from scholarflow.plans import models, sql
 from scholarflow.sources.tables import Tables
 from tests.building import records, rows_of, table, work
@@ -136,3 +136,45 @@ def test_no_merges_are_proposed_without_examples(spark):
     namesakes = records(spark, AUTHORS, [{"id": key, "display_name": name} for key, name in names.items()])
     merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", [])
     assert authors.propose_merges(namesakes, records(spark, WORKS, []), merges).isEmpty()
+
+
+def test_live_duplicates_are_compared_although_another_record_leads_their_block(spark):
+    rows = [{"id": f"A{n}", "display_name": "Ana Li", "orcid": "o/1", "works_count": 9 - n} for n in (1, 2, 3)]
+    merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", [("authors", "A1", "A9")])
+    profiles = authors._profiles(records(spark, AUTHORS, rows), merges)
+    pairs = authors._candidates(profiles, authors._contacts(profiles, records(spark, WORKS, [])))
+    assert rows_of(pairs) == [("A2", "A1"), ("A3", "A1"), ("A3", "A2")]
+
+
+def test_every_coauthor_counts_in_teams_of_any_size(spark):
+    crowd = [f"B{n}" for n in range(200)]
+    bylines = {"W1": list("abcdefgh"), "W2": ["x", *crowd, "w"], "W3": ["y", "B100"], "W4": ["z", "a"]}
+    works = records(spark, WORKS, [work(key, byline) for key, byline in bylines.items()])
+    contacts = authors._contacts(table(spark, "id string, last_institution string", []), works)
+    assert rows_of(contacts.where("id = 'b' AND kind = 'coauthor'"), "contact") == [(one,) for one in "acdefgh"]
+    pairs = table(spark, "one string, other string", [("y", "x"), ("x", "z"), ("w", "y")])
+    assert rows_of(authors._linked_by_large_teams(pairs, works), "one", "other") == [("w", "y"), ("y", "x")]
+
+
+def test_held_out_affiliations_are_linked(spark, data_root):
+    held_out = models.link_affiliations(spark, f"{data_root}/sf0.1").where("split = 'test'").collect()
+    assert fmean(row.predicted_id == row.stated_id for row in held_out) >= 0.9
+
+
+def test_affiliations_are_linked_by_examples_or_by_name_and_never_by_held_out_labels(spark):
+    def byline(*entries):
+        return [entry and {"raw_affiliation_string": entry[0], "institutions": [{"id": at} for at in entry[1:]]} for entry in entries]
+
+    names = {"I1": "Arbo University", "I2": "Zelmá University", "I3": None}
+    institutions = records(spark, INSTITUTIONS, [{"id": key, "display_name": name} for key, name in names.items()])
+    bylines = {
+        "W1": byline(None, ("AU, main campus", "I9", "c/I1", "I2"), ("",  "I1")),
+        "W5": byline(("main campus au", "I3"), ("Unheard of", "I3"), ("Physics, ZELMA university",)),
+    }
+    works = records(spark, WORKS, [{"id": key, "authorships": listed} for key, listed in bylines.items()])
+    assert rows_of(affiliations.link_affiliations(works, institutions)) == [
+        ("W1", 2, "train", "I1", "I1"),
+        ("W5", 1, "test", "I3", "I1"),
+        ("W5", 2, "test", "I3", None),
+        ("W5", 3, "unlabelled", None, "I2"),
+    ]

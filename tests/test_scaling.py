@@ -74,6 +74,40 @@ def test_a_huge_team_is_not_paired_up(spark):
     assert labels.where(F.col("author_id") == "149999").first().community_id == "149998"
 
 
+def test_huge_teams_that_nearly_coincide_are_not_paired_up(spark):
+    """Team ``n`` of four has the authors 100000 to 120000 but for ``100000 + n``: 400 million ordered pairs each."""
+    ids = F.array_remove(F.sequence(F.lit(100_000), F.lit(120_000)), (F.col("id") + 100_000).cast("int"))
+    bylines = F.transform(ids.cast("array<string>"), lambda one: F.struct(F.struct(one.alias("id")).alias("author")))
+    works = spark.range(4).select(bylines.alias("authorships"), (2020 - F.col("id")).alias("publication_year"))
+
+    closest = collaboration.top_coauthors(works, top=2).groupBy("rank", "coauthor_id", "n_joint", "last_year").count()
+    assert sorted(closest.collect()) == [
+        (1, "100004", 3, 2019, 1),
+        (1, "100004", 3, 2020, 3),
+        (1, "100004", 4, 2020, 19_996),
+        (1, "100005", 4, 2020, 1),
+        (2, "100005", 3, 2019, 1),
+        (2, "100005", 3, 2020, 3),
+        (2, "100005", 4, 2020, 19_995),
+        (2, "100006", 4, 2020, 2),
+    ]
+    labels = collaboration.coauthor_communities(works, iterations=1)
+    assert sorted(labels.select("community_id", "community_size").distinct().collect()) == [("100004", 20_000), ("100005", 1)]
+
+
+def test_a_job_removes_its_own_tables_and_keeps_its_result(spark):
+    def exists(files):
+        return Path(files[0].removeprefix("file://")).exists()
+
+    with scratch.job_steps(spark, "test") as steps:
+        first = steps.store(spark.range(3))
+        second = steps.store(first)
+        steps.release(first, spark.range(3))
+        assert (exists(first.inputFiles()), exists(second.inputFiles())) == (False, True)
+        result = steps.result(second)
+    assert not exists(second.inputFiles()) and result.count() == 3
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
-from scholarflow.entities import AUTHORS, CONCEPTS, WORKS
+from scholarflow.entities import AUTHORS, CONCEPTS, ENTITIES, VENUES, WORKS
 from scholarflow.operators.cleaning import clean
+from scholarflow.operators.joins import union_all
+from scholarflow.plans import SAMPLE_DOI_RESOLVER, search
 from scholarflow.search import filters, indexing, results
+from scholarflow.search.stored import Search, index_texts, load_searchable
 from scholarflow.sources.tables import Tables
-from tests.building import physical_plan, records, rows_of, table
+from tests.building import physical_plan, records, rows_of, table, write_files
 
 
 def test_a_folded_field_folds_the_term_and_ignores_overlong_values(spark):
@@ -60,3 +65,50 @@ def test_a_page_beyond_the_result_window_is_refused(spark):
     assert results.page_results(spark.range(3), [], results.MAX_RESULT_WINDOW - 10, 10).isEmpty()
     with pytest.raises(ValueError, match="300,000,000"):
         results.page_results(spark.range(3), [], results.MAX_RESULT_WINDOW - 10, 11)
+
+
+@pytest.mark.parametrize("entity", [item.for_source(SAMPLE_DOI_RESOLVER) for item in ENTITIES], ids=lambda item: item.name)
+def test_every_keyword_field_finds_the_same_raw_and_cleaned_records(spark, sample_dir, entity):
+    raw = Tables(spark, sample_dir)[entity.name].withColumn("number", F.col("id"))
+    cleaned = clean(raw, entity).cache()
+    paths = (*entity.keywords, *entity.capped_keywords, *entity.folded_keywords)
+    terms = cleaned.select(*[F.max(F.array_max(indexing.lookup_keys(cleaned, entity, path))) for path in paths]).first()
+
+    def hits(source):
+        each = (filters.filter_term(source, entity, path, [term, ""]) for path, term in zip(paths, terms))
+        return rows_of(union_all(found.select(F.lit(path).alias("path"), "number") for path, found in zip(paths, each)))
+
+    found = hits(raw)
+    assert found == hits(cleaned) and {path for path, _ in found} == set(paths)
+
+
+def test_the_token_index_is_written_once_in_ranges(spark, sample_dir, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for query in ("velora", "tanmir"):
+        assert not search.search_token_index(spark, sample_dir, query, str(tmp_path)).isEmpty()
+    (folder,) = (tmp_path / "tokens").iterdir()
+    files = spark.read.parquet(str(folder)).groupBy("_metadata.file_name").agg(F.min("token"), F.max("token"))
+    ranges = sorted(files.collect())
+    assert len(ranges) > 1 and all(one[2] <= following[1] for one, following in pairwise(ranges))
+
+
+def test_a_loaded_store_is_searched_by_its_stored_keys_and_tokens(store, tmp_path):
+    titles = {"W1": ("Wave optics", 5), "W2": ("Optics", None), "W3": ("optics of a wave", 5), "W4": ("Waves", 9)}
+    works = [{"id": key, "display_name": title, "cited_by_count": n} for key, (title, n) in titles.items()]
+    venues = [{"id": "V1", "publisher": "Éclair"}, {"id": "V2", "publisher": "eclair "}]
+    root = write_files(tmp_path / "in", {"works/d/a.gz": works, "venues/d/a.gz": venues})
+    load_searchable(store, root, [WORKS, VENUES])
+
+    by_publisher = Search.of(store, VENUES).term("publisher", "ECLAIR").hits
+    assert rows_of(by_publisher, "id") == [("V1",)]
+    assert "EqualTo(_publisher_key,eclair)" in physical_plan(by_publisher)
+    optics = Search.of(store, WORKS).text("OPTICS, wave")
+    assert rows_of(optics.pages(size=2), "id", "position", "page") == [("W1", 1, 1), ("W2", 3, 2), ("W3", 2, 1)]
+    assert rows_of(optics.text("wave optics", require_all=True).page(2, size=1), "id") == [("W3",)]
+    assert "regexp_extract_all" not in physical_plan(optics.hits)
+
+    index_texts(store, [WORKS])
+    assert store.tokens(WORKS).last_write() == "00000001-base"
+    write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "W1", "display_name": "Acoustics"}]})
+    load_searchable(store, root, [WORKS])
+    assert rows_of(Search.of(store, WORKS).text("optics").range("cited_by_count", above=1).hits, "id") == [("W3",)]

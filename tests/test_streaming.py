@@ -2,13 +2,16 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scholarflow.entities import AUTHORS, VENUES, WORKS
+from scholarflow.ingest.loader import load_snapshot
+from scholarflow.search.indexing import tokenize_texts
 from scholarflow.sinks.datasets import Dataset
-from scholarflow.streaming import loads, monitors
+from scholarflow.streaming import indexes, loads, monitors
 from scholarflow.streaming.runner import parquet_feed
 from tests.building import rows_of, table, write_files
 
@@ -93,6 +96,7 @@ def test_activity_counts_each_delivery_once(store, deliver, stopping_after_writi
         monitors.track_activity(store, deliver([NEWER, NEWER]))
     activity = monitors.track_activity(store, deliver([OLDER, NEWER, *OTHERS]))
     assert rows_of(activity.read()) == [(date(2022, 11, 1), "unknown", 1, 1, 3), (date(2022, 11, 5), "book", 3, 0, 0)]
+    assert list(Path(activity.folder).glob("_streams/activity/state/**/*.changelog"))
 
 
 def test_a_new_citation_keeps_its_earliest_sighting(store, deliver, works, stopping_after_writing):
@@ -108,3 +112,32 @@ def test_only_new_retractions_raise_alerts(store, deliver, works, stopping_after
         monitors.track_retractions(store, deliver([NEWER, known]), works, works)
     alerts = monitors.track_retractions(store, deliver([OLDER, NEWER]), works, works)
     assert rows_of(alerts.read()) == [("W1", "W2", datetime(2022, 11, 4), "two")]
+
+
+def test_files_with_hidden_names_arrive_too_and_are_read_once(spark, store, tmp_path):
+    merged = table(spark, MERGES, [])
+    for name, key in (("_a", "V1"), (".b", "V2")):
+        loads.ingest_new_files(store, VENUES, write_files(tmp_path / "in", {f"venues/d/{name}.gz": [{"id": key}]}), merged)
+    assert rows_of(store.records(VENUES).read(), "id", "_path") == [("V1", "venues/d/_a.gz"), ("V2", "venues/d/.b.gz")]
+    assert not store.sources(VENUES).last_write().endswith("deletes")
+
+
+def test_a_later_load_does_not_bring_purged_records_back(spark, store, tmp_path, deliver):
+    root = write_files(tmp_path / "in", {"authors/d/a.gz": [{"id": "A1"}, {"id": "A2"}]})
+    load_snapshot(spark, root, store.folder, store.version, [AUTHORS])
+    loads.purge_merged(store, AUTHORS, deliver([("authors", "A1")], MERGES))
+    load_snapshot(spark, root, store.folder, store.version, [AUTHORS])
+    assert rows_of(store.records(AUTHORS).read(), "id") == [("A2",)]
+
+
+def test_revised_words_replace_the_indexed_ones(spark, store, deliver, stopping_after_writing):
+    schema = "id string, display_name string, abstract string, updated_date string, update_id bigint"
+    store.tokens(WORKS).replace(tokenize_texts(table(spark, schema, [("W1", "old word", "gone"), ("W2", "word")]), WORKS))
+    merged = table(spark, MERGES, [("works", "W5")])
+    newer = ("c/W1", "Word word", None, "2", 1)
+    with stopping_after_writing("works_tokens"):
+        indexes.refresh_tokens(store, WORKS, deliver([newer, ("W5", "merged", None, "1", 2)], schema), merged)
+    late = [("W1", "late", None, None, 3), newer, ("W3", None, "new", None, 4), ("", "nameless", None, "1", 5)]
+    revised = indexes.refresh_tokens(store, WORKS, deliver(late, schema), merged)
+    usage = indexes.token_usage(store.tokens(WORKS).read(), revised.read())
+    assert rows_of(usage) == [("abstract", "new", 1, 1, 1), ("display_name", "word", 2, 1, 3)]
