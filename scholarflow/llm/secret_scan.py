@@ -19,8 +19,8 @@ from scholarflow.llm.trigrams import EVERY_TEXT, Query, postings, trigram_query
 class Rule:
     """One kind of secret.
 
-    The secret is group ``group`` of a leftmost, non-overlapping match, and has to end where the match ends. A match
-    whose secret is shorter than ``min_length`` is dropped. The pattern must not match the empty string.
+    Matches are leftmost and do not overlap. Group ``group`` is the secret value, and has to end where the match ends.
+    A match whose value is shorter than ``min_length`` is dropped. The pattern must not match the empty string.
     """
 
     kind: str
@@ -31,7 +31,9 @@ class Rule:
 
 # Assigned passwords and tokens, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -50,10 +52,12 @@ FORMAT_RULES = (
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """``(doc_id, spans)`` for every document, with each secret as ``(kind, start, end)``.
+    """``(doc_id, spans)`` for every document, with each match as ``(kind, start, end, value_start)``.
 
-    Positions count code points from 0, the end is exclusive, and spans are ordered by start and then as the rules
-    are. A rule is verified on the documents whose postings satisfy its trigram query, and on all documents if it
+    Positions count code points from 0, the end is exclusive, and ``value_start`` skips a label such as ``token=``.
+    Spans are ordered by start and then as the rules are.
+
+    A rule is verified on the documents whose postings satisfy its trigram query, and on all documents if it
     has no mandatory trigram. ``index`` is a stored result of :func:`scholarflow.llm.trigrams.postings`; without
     it, the postings of the rules' trigrams are built first.
 
@@ -73,13 +77,13 @@ def find_secrets(
 
     so_far = Window.partitionBy("doc_id", "rule").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     located = matches.repartition("doc_id").withColumn("end", F.sum("advance").over(so_far)).where("long_enough")
-    span = F.struct((F.col("end") - F.col("length")).alias("start"), "rule", "end")
-    found = located.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    starts = {"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("value_length")}
+    span = F.struct("start", "rule", "end", "value_start")
+    found = located.withColumns(starts).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     kinds = F.lit([rule.kind for rule in rules])
-    spans = F.transform(
-        "spans", lambda s: F.struct(kinds[s.rule].alias("kind"), s.start.alias("start"), s.end.alias("end"))
-    )
+    places = ("start", "end", "value_start")
+    spans = F.transform("spans", lambda s: F.struct(kinds[s.rule].alias("kind"), *(s[at].alias(at) for at in places)))
     everyone = docs.select("doc_id").join(found, "doc_id", "left")
     return everyone.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
@@ -102,7 +106,8 @@ def _matches(rule: Rule, number: int) -> Column:
             F.lit(number).alias("rule"),
             ordinal.alias("ordinal"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["whole"]).alias("length"),
+            F.length(part["secret"]).alias("value_length"),
             (F.length(part["secret"]) >= rule.min_length).alias("long_enough"),
         )
 

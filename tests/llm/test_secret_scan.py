@@ -13,20 +13,36 @@ from tests.llm.corpora import by_id, documents, with_odd_texts
 
 # None of these credentials is real; all are made up for the test.
 FRAGMENTS = [
-    *["token", "PassWord", "api_key", "APIKEY", "secret", "passwd", "=", ": ", '"', "'", " ", "\n", "😀", "İ", "ſecret="],
+    *[
+        "token",
+        "PassWord",
+        "api_key",
+        "APIKEY",
+        "secret",
+        "passwd",
+        "=",
+        ": ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "😀",
+        "İ",
+        "ſecret=",
+    ],
     *["abc", "abcdef", "0123456789ab", "AKIA", "EXAMPLE0", "token=short", "-----BEGIN RSA PRIVATE KEY-----"],
     *[f" ghp_{'x' * 36}", " xoxb-0000000000", "db://user:not-a-password@host", f" sk_live_{'0' * 16}"],
 ]
 
 
-def brute_force(text: str | None) -> list[tuple[str, int, int]]:
+def brute_force(text: str | None) -> list[tuple[str, int, int, int]]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end())
+        (match.start(), number, rule.kind, match.end(), match.start(rule.group))
         for number, rule in enumerate(BASE_RULES + FORMAT_RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+    return [(kind, start, end, value_start) for start, _, kind, end, value_start in sorted(found)]
 
 
 def test_spans_equal_those_of_a_plain_scan(spark):
@@ -42,12 +58,17 @@ def test_spans_equal_those_of_a_plain_scan(spark):
 
 def test_only_rules_without_trigrams_run_where_the_index_has_no_posting(spark):
     docs = documents(spark, {1: f"token={'a' * 24}"})
-    assert by_id(find_secrets(docs, index=postings(corpus.texts(docs)).limit(0)), "spans") == {1: [("hex", 6, 30)]}
+    assert by_id(find_secrets(docs, index=postings(corpus.texts(docs)).limit(0)), "spans") == {1: [("hex", 6, 30, 6)]}
 
 
 @pytest.mark.parametrize(
     ("pattern", "trigrams"),
-    [("AKIA[A-Z]+", "aki kia"), ("ab[cd]e", "abc bce abd bde"), ("(?:abc)+x*(def|ghi)", "abc def ghi"), ("ab_?c", "abc ab_ b_c")],
+    [
+        ("AKIA[A-Z]+", "aki kia"),
+        ("ab[cd]e", "abc bce abd bde"),
+        ("(?:abc)+x*(def|ghi)", "abc def ghi"),
+        ("ab_?c", "abc ab_ b_c"),
+    ],
 )
 def test_mandatory_trigrams(pattern, trigrams):
     assert trigram_query(pattern).trigrams() == set(trigrams.split())
@@ -62,7 +83,7 @@ def test_the_report_and_its_plan(spark, tmp_path):
     texts = {1: f"😀 token = '{'a1' * 12}' xoxb-0000000000", 2: None, 3: "token=token: abcdefgh"}
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = queries.secret_scan(spark, str(tmp_path))
-    base, nothing = "assign:11:35,hex:11:35", (0, 0, 0, hashlib.sha256().hexdigest(), "")
+    base, nothing = "assign:2:35,hex:11:35", (0, 0, 0, hashlib.sha256().hexdigest(), "")
     first = (1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},slack_token:37:52")
     assert by_id(report, *report.columns[1:]) == {1: first, 2: nothing, 3: nothing}
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().executedPlan().toString())
