@@ -19,7 +19,7 @@ from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.ranking import with_offset
 from scholarflow.scratch import Steps, job_steps
 
-# Equal texts move as one, up to this share of a shard or twice the largest document, whichever is more.
+# A cut may pass through equal texts only if they exceed this share of a shard and twice the largest document.
 GROUP_SHARE = 0.02
 
 
@@ -34,7 +34,7 @@ def assign_shards(
 
     ``size`` is the text's UTF-8 bytes plus ``row_overhead``, and ``slot`` numbers a shard's documents from 0 by id.
     A numeric dimension's width in a node is measured against its range in the corpus; other values are placed by
-    their hash. Equal texts share a shard, unless there are so many that it would upset the balance.
+    their hash. Equal texts lie at one point, and share a shard unless a cut has to divide them to keep the balance.
 
     A null, NaN or infinite coordinate counts as 0, and a null text as empty. Ties go by a hash of the text. A text
     larger than a shard stays whole, and some shards are then empty, as they are with few documents. An empty
@@ -58,7 +58,7 @@ def assign_shards(
         spans = [F.max(axis) - F.min(axis) for axis in axes]
         total, largest, *spans = (value or 1 for value in measured.agg(F.sum("size"), F.max("size"), *spans).first())
         n_shards = n_shards or -(-total // target_bytes)
-        members = steps.store(_in_units(measured, max(GROUP_SHARE * total / n_shards, 2 * largest)))
+        members = steps.store(_in_units(measured, axes, max(GROUP_SHARE * total / n_shards, 2 * largest)))
 
         scaled = [(F.min(axis) / span).alias(axis) for axis, span in zip(axes, spans)]
         units = members.groupBy("unit").agg(F.sum("size").alias("size"), *scaled)
@@ -82,12 +82,12 @@ def _coordinate(value: Column, kind: DataType) -> Column:
     return F.when(value.isNotNull() & (F.abs(number) < float("inf")), number).otherwise(0.0)
 
 
-def _in_units(measured: DataFrame, unit_bytes: float) -> DataFrame:
-    """Name the ``unit`` that each document moves with: its equal texts, or a part of them if they are too many."""
+def _in_units(measured: DataFrame, axes: Sequence[str], unit_bytes: float) -> DataFrame:
+    """Give each document the point of its equal texts, and the ``unit`` it moves with: all of them, or a part."""
     n_parts = F.ceil(F.sum("size") / unit_bytes).alias("n_parts")
-    heavy = measured.groupBy("text_hash").agg(n_parts).where(F.col("n_parts") > 1)
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
-    return join_skewed(measured, heavy, "text_hash", "left").withColumn("unit", F.xxhash64("text_hash", part))
+    groups = measured.groupBy("text_hash").agg(n_parts, *(F.min(axis).alias(axis) for axis in axes))
+    part = F.pmod(F.xxhash64("doc_id"), F.greatest("n_parts", F.lit(1))).alias("part")
+    return join_skewed(measured.drop(*axes), groups, "text_hash").withColumn("unit", F.struct("text_hash", part))
 
 
 def _split_nodes(units: DataFrame, axes: Sequence[str], shard_bytes: float, steps: Steps) -> DataFrame:
