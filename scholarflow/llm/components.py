@@ -7,7 +7,6 @@ that are left, so neither a component nor the links of one hub ever have to fit
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -29,8 +28,7 @@ def components(links: DataFrame, steps: Steps, links_per_task: int = LINKS_PER_T
     places = None
     for seed in count():
         n_tasks = max(1, -(-links.count() // links_per_task))
-        dealt = links.groupBy(F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(n_tasks)))
-        proposals = dealt.applyInArrow(_merger(seed), "doc_id long, place long, priority long")
+        proposals = _proposals(links, n_tasks, seed)
         moves = steps.store(proposals.groupBy("doc_id").agg(F.min_by("place", "priority").alias("place")))
         places = moves if places is None else steps.store(_moved(places, "place", moves))
         if n_tasks == 1:
@@ -46,11 +44,12 @@ def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("onward", column)).drop("onward")
 
 
-def _merger(seed: int) -> Callable[[pa.Table], pa.Table]:
-    def merge(links: pa.Table) -> pa.Table:
-        return _merge(seed, links)
+def _proposals(links: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+    def merge(own: pa.Table) -> pa.Table:
+        return _merge(seed, own)
 
-    return merge
+    dealt = links.groupBy(F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(n_tasks)))
+    return dealt.applyInArrow(merge, "doc_id long, place long, priority long")
 
 
 def _merge(seed: int, links: pa.Table) -> pa.Table:

@@ -142,7 +142,8 @@ def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
         own = F.col("doc_tokens")[index]
         return F.struct((F.col("position") + index).alias("position"), token.alias("item"), own.alias("doc"))
 
-    aligned = hits.repartition("doc_id").groupBy("doc_id", "item_id", "n_tokens", F.col("doc_position") - F.col("position"))
+    distance = F.col("doc_position") - F.col("position")
+    aligned = hits.repartition("doc_id").groupBy("doc_id", "item_id", "n_tokens", distance)
     aligned = aligned.agg(F.array_distinct(F.flatten(F.collect_list(F.transform("tokens", pair)))).alias("pairs"))
 
     slots = F.filter("pairs", lambda p: p["item"].bitwiseAND(KIND_MASK) != Kind.WORD.value)

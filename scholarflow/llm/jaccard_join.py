@@ -121,7 +121,8 @@ def _connect(members: DataFrame, segments: DataFrame, min_percent: int, steps: S
         if last:
             return labels
 
-        labelled = members.join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        labelled = members.join(labels, "doc_id", "left")
+        labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
         left, right, n_open, n_members = _open_pairs(steps.store(_unsettled(labelled)), min_percent)
         if not n_open:
             return labels

@@ -42,11 +42,7 @@ FROM folded WINDOW equal AS (PARTITION BY text)
 
 def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place among the sequences of 1,024 tokens."""
-    return piece_checksums(pack_along_curve(Tables(spark, data_dir)["documents"], vocabulary_file(), 1024, end_id=0))
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    pieces = pack_along_curve(Tables(spark, data_dir)["documents"], vocabulary_file(), length=1024, end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 

@@ -47,7 +47,8 @@ SEGMENTS_PER_GROUP = 2048
 _POSITION_BITS = 20
 _WINDOWS_PER_PASS = 1 << 15
 _MIN_PERIODS = 16
-_ANCHORED = "doc_id long, start int, n_windows int, anchor int, key long, known boolean"
+_RUNS = "doc_id long, start int, n_windows int"
+_ANCHORED = f"{_RUNS}, anchor int, key long, known boolean"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, group_limit: int = SEG
         anchored = map_batches(docs.sortWithinPartitions("doc_id"), partial(_anchor_windows, shape), _ANCHORED)
         recurs = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
         recurring = anchored.withColumn("recurs", recurs).where("recurs").groupBy("doc_id")
-        suspects = steps.store(recurring.agg(F.collect_list(F.struct("start", "n_windows", "anchor")).alias("suspects")))
+        suspects = steps.store(
+            recurring.agg(F.collect_list(F.struct("start", "n_windows", "anchor")).alias("suspects"))
+        )
 
         segments = steps.store(_cut_out(docs.join(suspects, "doc_id"), shape))
         cleared = _unique_windows(segments, shape, group_limit, steps).groupBy("doc_id")
@@ -188,7 +191,7 @@ def _unique_windows(segments: DataFrame, shape: _Shape, group_limit: int, steps:
 
         sortable = join_skewed(distinct, undecided.where(~F.col("crowded")), "group", "left_semi")
         grouped = sortable.repartition("group").sortWithinPartitions("group")
-        found.append(steps.store(map_batches(grouped, partial(_sort_groups, shape), "doc_id long, start int, n_windows int")))
+        found.append(steps.store(map_batches(grouped, partial(_sort_groups, shape), _RUNS)))
         if undecided.where("crowded").isEmpty():
             steps.release(distinct)
             return union_all(found)
@@ -221,7 +224,8 @@ def _sort_groups(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         column = np.arange(shape.window)
         after = stretches[bounds[:-1] + anchor + shape.window] * (column < (sizes - anchor)[:, None])
         before = (stretches[bounds[:-1] + anchor, ::-1] * (column < anchor[:, None]))[:, : shape.n_leads]
-        (forward, forward_common), (backward, backward_common) = sort_suffixes(after, groups), sort_suffixes(before, groups)
+        forward, forward_common = sort_suffixes(after, groups)
+        backward, backward_common = sort_suffixes(before, groups)
         forward_rank, backward_rank = np.argsort(forward), np.argsort(backward)
 
         unique = np.zeros((len(batch), shape.n_leads + 2), bool)
@@ -247,8 +251,9 @@ def _remove(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
     for batch in bounded(batches):
         data, bounds = flat_bytes(batch["text"])
         # Cleared runs lie within suspect ones, so a window is repeated if an odd number of run edges precede it.
-        edges, times = np.unique([*_edges(batch["suspects"], bounds), *_edges(batch["cleared"], bounds)], return_counts=True)
-        begin, stop = edges[times % 2 == 1].astype(np.int64).reshape(-1, 2).T
+        all_edges = np.concatenate([_edges(batch[runs], bounds) for runs in ("suspects", "cleared")])
+        edges, times = np.unique(all_edges, return_counts=True)
+        begin, stop = edges[times % 2 == 1].reshape(-1, 2).T
         owner = np.searchsorted(bounds + np.arange(len(bounds)), begin, "right") - 1
         end = stop + shape.window - 1
         opens = np.ones(len(begin), bool)
@@ -267,9 +272,9 @@ def _remove(shape: _Shape, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
         }
 
 
-def _edges(runs: pa.Array, bounds: np.ndarray) -> list[int]:
+def _edges(runs: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Where runs of windows start and stop in a batch, with one unused position between documents."""
     owner = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy())
     flat = runs.flatten()
     starts = bounds[owner] + owner + flat.field("start").to_numpy()
-    return np.concatenate([starts, starts + flat.field("n_windows").to_numpy()]).tolist()
+    return np.concatenate([starts, starts + flat.field("n_windows").to_numpy()])

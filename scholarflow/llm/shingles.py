@@ -121,7 +121,9 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     shared = repeated[np.searchsorted(repeated, hashes)] == hashes
     offsets = offsets_of(shared)[offsets // entries.itemsize]
     filled = np.diff(offsets) > 0
-    yield {"block": pa.concat_arrays(blocks).filter(filled), "entries": binaries(entries[shared], offsets).filter(filled)}
+    yield {
+        "block": pa.concat_arrays(blocks).filter(filled), "entries": binaries(entries[shared], offsets).filter(filled)
+    }
 
 
 def _gather(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -130,7 +132,9 @@ def _gather(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             block = batch.slice(start, stop - start)
-            doc_ids, sizes = (np.frombuffer(block[name].drop_null()[0].as_py(), np.int64) for name in ("doc_ids", "sizes"))
+            doc_ids, sizes = (
+                np.frombuffer(block[name].drop_null()[0].as_py(), np.int64) for name in ("doc_ids", "sizes")
+            )
             entries = np.sort(flat_bytes(block["entries"])[0].view(np.uint64))
             entries = entries[run_starts(entries)]
             n_shared = np.bincount(_owners(entries), minlength=len(doc_ids))

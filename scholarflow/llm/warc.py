@@ -153,7 +153,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             stream.seek(start)
             data = stream.read(split["stop"] - start + len(magic) - 1)
             places = (start + match.start() for match in re.finditer(re.escape(magic), data))
-            links = [(at, end) for at in places if (end := warc_format.record_end(stream, at, split["length"], compressed))]
+            links = [
+                (at, end) for at in places if (end := warc_format.record_end(stream, at, split["length"], compressed))
+            ]
         if links:
             offsets, successors = np.array(links).T
             following = np.minimum(np.searchsorted(offsets, successors), len(links) - 1)
@@ -169,7 +171,9 @@ def _reachable(candidates: DataFrame, files: DataFrame, most_splits: int, steps:
     starts = files.select("path", F.lit(0).cast("long").alias("offset"))
     entries = starts.union(candidates.select("path", "exit")).distinct()
     nodes = entries.join(candidates, ["path", "offset"], "left")
-    nodes = steps.store(nodes.select("path", "offset", F.col("exit").alias("jump"), (F.col("offset") == 0).alias("reached")))
+    nodes = steps.store(
+        nodes.select("path", "offset", F.col("exit").alias("jump"), (F.col("offset") == 0).alias("reached"))
+    )
     for _ in range(most_splits.bit_length()):
         targets = nodes.where("reached").select("path", F.col("jump").alias("offset"), F.lit(True).alias("hit"))
         onward = nodes.select("path", F.col("offset").alias("jump"), F.col("jump").alias("double"))

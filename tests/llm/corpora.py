@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from scholarflow.llm.tokenizing import vocabulary_file
 
 # Names that the operators use for their own columns.
-CLASHING = "count row key digest keep_id kept size shard slot score spans start ids component_id _range _key_hash".split()
+CLASHING = """
+    count row key digest keep_id kept size shard slot score spans start ids component_id _range _key_hash docs chosen
+""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "ÄÖ 😀 漢字 \x00    end", "1234 !!!", "same", "same", "SAME"]
 
@@ -29,7 +31,9 @@ def with_odd_texts(texts: Sequence[str | None]) -> dict[int, str | None]:
     return {**dict(enumerate(texts)), **odd, 2**62: prose(-1, 40_000)}
 
 
-def documents(spark: SparkSession, texts: Mapping[int, str | None], langs: Mapping[int, str] | None = None) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Mapping[int, str | None], langs: Mapping[int, str] | None = None
+) -> DataFrame:
     """The texts as an awkward table: some rows repeat, one has no id, and extra columns have clashing names."""
     rows = [(doc_id, text, (langs or {}).get(doc_id), None, None) for doc_id, text in texts.items()]
     if rows:

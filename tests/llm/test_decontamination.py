@@ -67,4 +67,6 @@ def test_the_sample_agrees_with_a_plain_search_for_thirteen_words(spark, sample_
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, {}), benchmark(spark, ITEMS)).count() == 0
-    assert by_id(find_contamination(documents(spark, {1: ITEMS[1]}), benchmark(spark, {})), "contaminated") == {1: False}
+    assert by_id(
+        find_contamination(documents(spark, {1: ITEMS[1]}), benchmark(spark, {})), "contaminated"
+    ) == {1: False}

@@ -65,7 +65,9 @@ def test_a_tie_at_the_threshold_links(spark):
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     compared, verified = [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest)
+    )
     texts = {n: f"{prose(0, 80)} own{n}" for n in range(3000)}
     assert set(by_id(jaccard_components(documents(spark, texts)), "component_id").values()) == {0}
     assert sum(compared) < 2 * len(texts)
@@ -73,7 +75,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
 def test_tables_without_links(spark):
     assert jaccard_components(documents(spark, {})).count() == 0
-    assert by_id(jaccard_components(documents(spark, {1: None, 2: ""})), "n_shingles", "component_id") == {1: (0, 1), 2: (0, 2)}
+    assert by_id(
+        jaccard_components(documents(spark, {1: None, 2: ""})), "n_shingles", "component_id"
+    ) == {1: (0, 1), 2: (0, 2)}
 
 
 def test_components_are_found_when_the_links_span_many_tasks(spark):

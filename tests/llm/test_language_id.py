@@ -51,7 +51,9 @@ def test_held_out_labels_and_partitioning_have_no_effect(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "one/documents.parquet"))
     relabelled = docs.withColumn("lang", F.when(held_out, "zz").otherwise(F.col("lang")))
     relabelled.repartition(2).write.parquet(str(tmp_path / "other/documents.parquet"))
-    one, other = (by_id(queries.language_id(spark, str(tmp_path / name)), "lang_pred", "score") for name in ("one", "other"))
+    one, other = (
+        by_id(queries.language_id(spark, str(tmp_path / name)), "lang_pred", "score") for name in ("one", "other")
+    )
     assert one == other
 
 

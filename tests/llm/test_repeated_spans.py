@@ -51,7 +51,9 @@ def test_passages_are_removed_as_by_brute_force(spark, group_limit):
     ]
     exact, one_short = prose(100, 99, "abcdefgh")[:200], prose(101, 99, "abcdefgh")[:199]
     edges = [f"<{exact}>", f"[{exact}]", f"<{one_short}>", f"[{one_short}]", exact[:100], exact[100:]]
-    within = [f"{prose(102, 50)} | {prose(102, 50)}", "-" * 200, "=" * 201, "ab" * 100 + "a", f"x{'é.' * 9000}y", "é." * 67]
+    within = [
+        f"{prose(102, 50)} | {prose(102, 50)}", "-" * 200, "=" * 201, "ab" * 100 + "a", f"x{'é.' * 9000}y", "é." * 67
+    ]
     texts = with_odd_texts([*quoting, *edges, *within, *[prose(103, 60)] * 40, "+" * 100_000])
     found = by_id(remove_repeats(documents(spark, texts), 200, group_limit), "n_bytes", "spans", "kept")
     assert found == brute_force(texts, 200)

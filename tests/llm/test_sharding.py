@@ -22,7 +22,9 @@ def leaves(points: list[tuple], n_leaves: int, spans: list[float]) -> list[set[i
 
 def test_shards_are_the_leaves_of_the_tree(spark):
     points = [(n, float(n * n % 1021), float(n * 389 % 1024)) for n in range(299)] + [(299, 1024.0, 1024.0)]
-    docs = spark.createDataFrame([(*point, f"{point[0]:04d}") for point in points], "doc_id long, x double, y double, text string")
+    docs = spark.createDataFrame(
+        [(*point, f"{point[0]:04d}") for point in points], "doc_id long, x double, y double, text string"
+    )
     found = by_id(assign_shards(docs, ["x", "y"], target_bytes=600), "shard")
     assert [{n for n in found if found[n] == shard} for shard in range(6)] == leaves(points, 6, [1024, 1024])
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from scholarflow.llm.__main__ import main
 from scholarflow.llm.packing import assemble_sequences, hilbert_keys, pack_along_curve
 from scholarflow.llm.token_files import read_token_files, write_token_files
 from scholarflow.llm.tokenizing import Encoder, load_encoder, vocabulary_file
@@ -115,3 +117,10 @@ def test_empty_tables(spark, tmp_path):
     assert pack_along_curve(documents(spark, {}), vocabulary_file()).count() == 0
     assert write_token_files(documents(spark, {}), str(tmp_path), vocabulary_file(), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
+
+
+def test_the_command_line_writes_the_sample_as_token_files(spark, sample_dir, tmp_path):
+    main(["token_planes", "--tables", sample_dir, "--out", str(tmp_path / "ids"), "--report", str(tmp_path / "report")])
+    texts = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"), "text")
+    expected = {doc_id: zlib.crc32(np.array([*plain_ids(text), 2], "<u4")) for doc_id, text in texts.items()}
+    assert by_id(spark.read.parquet(str(tmp_path / "report")), "ids_crc32") == expected
