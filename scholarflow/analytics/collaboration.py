@@ -43,7 +43,9 @@ def top_coauthors(works: DataFrame, top: int = 5, large: int = overlaps.LARGE_SE
 
     listed = grouped.sets.select(F.col("cohort").alias("id"), F.struct("id", "weight", "latest").alias("member"))
     shared = overlaps.shared_members(candidates.select(*sides).dropna().distinct(), listed, *sides)
-    in_large = shared.groupBy(*sides).agg(F.sum("member.weight").alias("n_large"), F.max("member.latest").alias("last_large"))
+    in_large = shared.groupBy(*sides).agg(
+        F.sum("member.weight").alias("n_large"), F.max("member.latest").alias("last_large")
+    )
     joint = join_skewed(candidates, in_large, sides, "left").select(
         F.col("a").alias("author_id"),
         F.col("b").alias("coauthor_id"),
@@ -74,7 +76,8 @@ def _closest_to_cohorts(grouped: overlaps.Cohorts, top: int, large: int) -> Data
         .where(F.col("a") != F.col("b"))
     )
     firsts = least.where(F.col("rank") == 1).select("cohort", F.col("member").alias("a"))
-    weights = join_skewed(least_ids.union(recurring), firsts, "a").groupBy("cohort", "b").agg(F.max("weight").alias("n"))
+    met = join_skewed(least_ids.union(recurring), firsts, "a")
+    weights = met.groupBy("cohort", "b").agg(F.max("weight").alias("n"))
     return top_per_group(weights, ["cohort"], [F.desc("n"), "b"], top + 1).select("cohort", "b").union(firsts)
 
 

@@ -36,7 +36,9 @@ def select_subject(catalogue: Mapping[str, DataFrame], concept_id: str) -> DataF
 
     authors = catalogue[AUTHORS.name].join(_ids_of(direct, AUTHORS), "id", "left_semi")
     employers = authors.select(F.lit(INSTITUTIONS.name), short_id("last_known_institution.id"))
-    upward = catalogue[CONCEPTS.name].select(F.col("id").alias("source"), F.explode(distinct_ids("ancestors.id")).alias("target"))
+    upward = catalogue[CONCEPTS.name].select(
+        F.col("id").alias("source"), F.explode(distinct_ids("ancestors.id")).alias("target")
+    )
     ancestors = breadth_first(_ids_of(direct, CONCEPTS), upward).select(F.lit(CONCEPTS.name), "id")
     core = works.where(is_core).select(F.lit(WORKS.name).alias("entity"), "id", F.lit(CORE).alias("role"))
 

@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     searching.add_argument("--top", type=int, default=20)
     option = add(_find, store).add_argument
     option("entity", choices=ENTITY_BY_NAME)
-    option("--term", nargs="+", action="append", default=[], metavar=("FIELD", "VALUE"), help="equals one of the values")
+    option("--term", nargs="+", action="append", default=[], metavar=("FIELD", "VALUE"), help="is one of these")
     for bound in _BOUNDS:
         option(f"--{bound.replace('_', '-')}", nargs=2, action="append", default=[], metavar=("FIELD", "VALUE"))
     option("--name", help="the display name, regardless of case and accents")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scholarflow.entities import Entity
@@ -53,7 +53,8 @@ def add_revisions(history: Dataset, entity: Entity, updates: DataFrame) -> None:
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     """The records that were current at a moment, given in UTC without a zone."""
     then = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    return history.where((F.isnull("valid_from") | (F.col("valid_from") <= then)) & (F.isnull("valid_to") | (F.col("valid_to") > then)))
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= then)
+    return history.where(begun & (F.isnull("valid_to") | (F.col("valid_to") > then)))
 
 
 def _ever_current(versions: DataFrame) -> DataFrame:
@@ -90,5 +91,5 @@ def _periods(current: DataFrame) -> DataFrame:
     )
 
 
-def _before(order: str, *group: str):
+def _before(order: str, *group: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -88,7 +88,9 @@ class Load:
             )
             records = cleaned.where(F.isnull("_fault"))
             if self.open_schema:
-                open_schemas.migrate(self.store.records(entity), entity, records.schema, lambda: self._reparsed(entity, schema))
+                open_schemas.migrate(
+                    self.store.records(entity), entity, records.schema, lambda: self._reparsed(entity, schema)
+                )
             self._write(records, sound, exceptions, entity)
         return screened
 

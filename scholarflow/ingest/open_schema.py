@@ -70,7 +70,9 @@ def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int =
         return shapes.select("steps", json_type.alias("json_type"), F.lit(arrival).alias("first_seen"))
 
     def schema_for(shapes: DataFrame) -> T.StructType:
-        places = shapes.groupBy("steps").agg(F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since"))
+        places = shapes.groupBy("steps").agg(
+            F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since")
+        )
         rows = places.orderBy("since", "steps").select("steps", "types").take(limit + 1)
         if len(rows) > limit:
             raise TooManyFields(entity.name, limit)
@@ -120,6 +122,7 @@ def migrate(dataset: Dataset, entity: Entity, schema: T.StructType, reparse: Cal
 
 def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str] = ()) -> DataFrame:
     """``(id, field, data_type, value)`` for every value in a column that only the open schema provided."""
+    derived = (*ignore, *map(folded_column, entity.folded_keywords))
     fields = [
         F.struct(
             F.lit(".".join(steps)).alias("field"),
@@ -127,7 +130,7 @@ def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str]
             values_at(records.schema, steps).cast("array<string>").alias("values"),
         )
         for steps in _leaves(records.schema)
-        if steps[0] not in (*ignore, *map(folded_column, entity.folded_keywords)) and type_at(entity.schema, steps) is None
+        if steps[0] not in derived and type_at(entity.schema, steps) is None
     ]
     listed = F.array(*fields).cast("array<struct<field string, data_type string, values array<string>>>")
     return records.select("id", F.inline(listed)).withColumn("value", F.explode("values")).drop("values")

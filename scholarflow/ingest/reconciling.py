@@ -73,7 +73,8 @@ def drop_stale(store: Store, entity: Entity, merged: DataFrame) -> DataFrame:
     compared = flag_merged(due.join(stored, "id", "full").withColumn("entity", F.lit(entity.name)), merged)
 
     is_stored, is_merged = F.col("is_stored").isNotNull(), F.col("is_merged")
-    stale = (is_stored & is_merged) | (F.col("stored_path").isNotNull() & ~F.col("stored_path").eqNullSafe(F.col("path")))
+    from_wrong_file = F.col("stored_path").isNotNull() & ~F.col("stored_path").eqNullSafe(F.col("path"))
+    stale = (is_stored & is_merged) | from_wrong_file
     missing = F.col("path").isNotNull() & ~is_merged & (stale | ~is_stored)
     differences = compared.select("id", "path", stale.alias("stale"), missing.alias("missing"))
     differences = materialize(differences.where("stale OR missing"))

@@ -1,4 +1,4 @@
-"""Link free-text affiliations to institutions, from the authorships that state both and from the institutions' names."""
+"""Link free-text affiliations to institutions, by their names and by the authorships that state both."""
 
 from __future__ import annotations
 
@@ -53,13 +53,16 @@ def _authorships(works: DataFrame, institutions: DataFrame) -> DataFrame:
     rows = listed.where(F.col("text") != "").select("*", F.posexplode_outer("stated").alias("order", "stated_id"))
     existing = institutions.select(F.col("id").alias("stated_id"), F.lit(True).alias("exists"))
     first = F.min_by("stated_id", F.when(F.col("exists"), F.col("order"))).alias("stated_id")
-    checked = join_skewed(rows.drop("stated"), existing, "stated_id", "left").groupBy("id", "author_pos", "text").agg(first)
-    return checked.withColumn("split", split_by_id(F.col("stated_id")))
+    checked = join_skewed(rows.drop("stated"), existing, "stated_id", "left")
+    authorships = checked.groupBy("id", "author_pos", "text").agg(first)
+    return authorships.withColumn("split", split_by_id(F.col("stated_id")))
 
 
 def _name_matches(texts: DataFrame, institutions: DataFrame, min_share: float) -> DataFrame:
     """``(words, predicted_id, votes, standing)``. A name is looked up only by its rarest word."""
-    described = institutions.select("id", _words("display_name").alias("name"), _words("geo.city").alias("city"), "works_count")
+    described = institutions.select(
+        "id", _words("display_name").alias("name"), _words("geo.city").alias("city"), "works_count"
+    )
     places = first_per_key(described, ["name", "city"], [F.desc_nulls_last("works_count"), "id"])
     name_words = described.select("name").distinct().withColumn("word", F.explode("name"))
     # Whole-number weights add up the same in any order.
@@ -76,5 +79,7 @@ def _name_matches(texts: DataFrame, institutions: DataFrame, min_share: float) -
     scored = met.select("words", "name", held.alias("held"), (held / total(F.col("weighted"))).alias("share"))
     standing = F.struct("held", F.arrays_overlap("city", "words").alias("in_city"), "works_count")
     return join_skewed(scored.where(F.col("share") >= min_share), places, "name").select(
-        "words", F.col("id").alias("predicted_id"), (NAME_VOTES * F.col("share")).alias("votes"), standing.alias("standing")
+        "words", F.col("id").alias("predicted_id"), (
+            NAME_VOTES * F.col("share")
+        ).alias("votes"), standing.alias("standing")
     )

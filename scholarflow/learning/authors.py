@@ -126,17 +126,23 @@ def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
 
     Each two teams are intersected once, however many pairs ask, and three common members are enough to tell.
     """
-    bylines = overlaps.as_sets(works, links.author_ids(), (F.size("authorships.author.id") > overlaps.LARGE_SET).alias("large"))
+    bylines = overlaps.as_sets(
+        works, links.author_ids(), (F.size("authorships.author.id") > overlaps.LARGE_SET).alias("large")
+    )
     listed = overlaps.memberships(bylines, "large")
     both_ways = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("member"))
     in_large = join_skewed(both_ways, listed.where("large"), "member").withColumnRenamed("id", "team")
     partner = F.when(F.col("member") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("member")
-    asked = join_skewed(in_large.select("one", "other", "team", partner), listed, "member").withColumnRenamed("id", "their_team")
-    asked, teams = materialize(asked), ["team", "their_team"]
+    asked = join_skewed(in_large.select("one", "other", "team", partner), listed, "member")
+    asked, teams = materialize(asked.withColumnRenamed("id", "their_team")), ["team", "their_team"]
 
     common = overlaps.shared_members(asked.select(*teams).distinct(), listed.drop("large"), *teams, sizes=bylines)
-    witnesses = top_per_group(common, teams, ["member"], 3).groupBy(*teams).agg(F.collect_list("member").alias("common"))
-    third_parties = join_skewed(asked, witnesses, teams).where(F.size(F.array_except("common", F.array("one", "other"))) > 0)
+    witnesses = top_per_group(common, teams, ["member"], 3).groupBy(*teams).agg(
+        F.collect_list("member").alias("common")
+    )
+    third_parties = join_skewed(asked, witnesses, teams).where(
+        F.size(F.array_except("common", F.array("one", "other"))) > 0
+    )
     return third_parties.select("one", "other", F.lit(True).alias("via_large_team")).distinct()
 
 

@@ -68,10 +68,12 @@ class Cohorts(NamedTuple):
 def cohorts(sets: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Cohorts:
     """Group the members of a set table. Huge sets that nearly coincide have few cohorts."""
     listed = memberships(sets, "size")
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"half_{seed}") for seed in (0, 1)]
-    signed = store(listed.groupBy("member").agg(F.concat_ws("/", *halves).alias("cohort"), F.max_by("id", F.struct("size", "id")).alias("main")))
+    cohort = F.concat_ws("/", *[F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in (0, 1)]).alias("cohort")
+    signed = store(listed.groupBy("member").agg(cohort, F.max_by("id", F.struct("size", "id")).alias("main")))
     examples = signed.groupBy("cohort", "main").agg(F.min("member").alias("member"))
-    own = join_skewed(listed, examples, "member").select("cohort", "id", (F.col("id") == F.col("main")).alias("largest"))
+    own = join_skewed(listed, examples, "member").select(
+        "cohort", "id", (F.col("id") == F.col("main")).alias("largest")
+    )
     return Cohorts(signed.drop("main"), store(join_skewed(own, sets.drop("members"), "id")))
 
 

@@ -251,7 +251,8 @@ needed AS (SELECT DISTINCT * FROM (
     FROM direct UNION ALL SELECT 'works', id FROM core UNION ALL SELECT 'concepts', id FROM above
     UNION ALL SELECT 'institutions', {sql.short("last_known_institution.id")} FROM {sql.unmerged("authors")}
         WHERE id IN (SELECT id FROM direct WHERE entity = 'authors')))
-SELECT entity, id, CASE WHEN entity <> 'works' THEN 'linked' WHEN id IN (FROM core) THEN 'core' ELSE 'cited' END AS role,
+SELECT entity, id,
+    CASE WHEN entity <> 'works' THEN 'linked' WHEN id IN (FROM core) THEN 'core' ELSE 'cited' END AS role,
     nullif(display_name, '') AS display_name, coalesce(n, 0) AS n_core_works
 FROM needed JOIN ({_RECORDS_SQL}) USING (entity, id) LEFT JOIN named USING (entity, id)
 """

@@ -83,7 +83,9 @@ def rank_indexed(index: DataFrame, query: str, top: int = 100, *, k1: float = 1.
     """The same ranking from one entity's token table, without reading or splitting any text."""
     frequency = {f"tf_{number}": word for number, word in enumerate(query_words(index.sparkSession, query))}
     sums = [F.sum(F.when(F.col("token") == word, F.col("tf")).otherwise(0)).alias(tf) for tf, word in frequency.items()]
-    return _best_by_bm25(materialize(index.groupBy("id").agg(F.sum("tf").alias("length"), *sums)), list(frequency), top, k1, b)
+    return _best_by_bm25(
+        materialize(index.groupBy("id").agg(F.sum("tf").alias("length"), *sums)), list(frequency), top, k1, b
+    )
 
 
 def _best_by_bm25(counted: DataFrame, frequency: Sequence[str], top: int, k1: float, b: float) -> DataFrame:

@@ -23,8 +23,12 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
     run("follow", *source, "--declared-only")
     assert "00000001-base" in run("compact", "--entities", "works")
     assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
-    assert re.findall(r"\|(W\d)\|", run("find", "works", "--any-word", "optics", "--page", "2", "--page-size", "1")) == ["W2"]
-    conditions = ["--term", "doi", "10.1", "10.2", "--at-least", "cited_by_count", "3", "--below", "cited_by_count", "10"]
+    assert re.findall(
+        r"\|(W\d)\|", run("find", "works", "--any-word", "optics", "--page", "2", "--page-size", "1")
+    ) == ["W2"]
+    conditions = [
+        "--term", "doi", "10.1", "10.2", "--at-least", "cited_by_count", "3", "--below", "cited_by_count", "10"
+    ]
     assert re.findall(r"\|(W\d)\|", run("find", "works", *conditions)) == ["W1"]
 
     run("report", "frequent_tokens", "--out", str(tmp_path / "report"))

@@ -11,7 +11,7 @@ from datetime import datetime
 
 import pytest
 
-from scholarflow.entities import AUTHORS, CONCEPTS, INSTITUTIONS, VENUES, WORKS
+from scholarflow.entities import AUTHORS, CONCEPTS, ENTITIES, INSTITUTIONS, VENUES, WORKS
 from scholarflow.ingest import history
 from scholarflow.plans import cleaning, indicators, loading, networks, quality, raw_records, search
 from tests.building import records, rows_of, table
@@ -23,7 +23,9 @@ def work(work_id, year, venue, byline, cites, tags, title, **more) -> dict:
         "id": f"c/{work_id}",
         "publication_year": year,
         "host_venue": {"id": venue},
-        "authorships": [{"author": {"id": one}, "institutions": [{"id": at} for at in places]} for one, places in byline],
+        "authorships": [
+            {"author": {"id": one}, "institutions": [{"id": at} for at in places]} for one, places in byline
+        ],
         "referenced_works": cites,
         "concepts": [{"id": tag, "score": score} for tag, score in tags.items()],
         "display_name": title,
@@ -35,8 +37,8 @@ INDEX = {"Velora": [1, 0], "unused": None}
 CATALOGUE = {
     WORKS.name: [
         work("W1", 2019, "c/V1", [("A1", ["I1", "I2"])], None, {"C2": 0.5, "C3": 0.5}, "velora", type="book"),
-        work("W2", 2020, "V1", [("A1", ["I1"]), ("A2", []), ("c/A1", [])], ["W1", "c/W1", "W2"], {"C9": 0.9, "C3": None},
-             "tanmir", type="book"),
+        work("W2", 2020, "V1", [("A1", ["I1"]), ("A2", []), ("c/A1", [])], ["W1", "c/W1", "W2"],
+             {"C9": 0.9, "C3": None}, "tanmir", type="book"),
         work("W3", 2021, "V2", [(None, []), ("A2", ["I3"])], ["W1", "W2", "W6", "W9", None], {}, "on optics",
              abstract_inverted_index=INDEX, type=""),
         work("W4", 2021, None, [("A3", ["I9"])], ["W2"], {"c/C1": None}, "Tanmir!", is_retracted=True),
@@ -69,7 +71,7 @@ AUTHOR_LINES = [
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("by-hand")
-    made = {entity.name: records(spark, entity, CATALOGUE[entity.name]) for entity in (WORKS, AUTHORS, INSTITUTIONS, VENUES, CONCEPTS)}
+    made = {entity.name: records(spark, entity, CATALOGUE[entity.name]) for entity in ENTITIES}
     made["merged_ids"] = table(spark, "entity string, id string", MERGED)
     numbered = [("authors/d/a.gz", number, line) for number, line in enumerate(AUTHOR_LINES, start=1)]
     made["snapshot_lines"] = table(spark, "path string, line_no bigint, line string", numbered)
@@ -79,7 +81,9 @@ def tables(spark, tmp_path_factory) -> str:
 
 
 def test_author_impact(spark, tables):
-    assert rows_of(indicators.author_impact(spark, tables)) == [("A1", 2, 5, 1, 2), ("A2", 2, 2, 1, 1), ("A3", 1, 0, 0, 0)]
+    assert rows_of(indicators.author_impact(spark, tables)) == [
+        ("A1", 2, 5, 1, 2), ("A2", 2, 2, 1, 1), ("A3", 1, 0, 0, 0)
+    ]
 
 
 def test_venue_impact(spark, tables):
@@ -99,7 +103,9 @@ def test_ranked_search(spark, tables):
     """Four works have 1, 1, 4 and 1 tokens. Each word is in two of them, which makes its rarity ln 2."""
     single, twice = 2.2 / (1 + 1.2 * (0.25 + 0.75 / 1.75)), 4.4 / (2 + 1.2 * (0.25 + 3 / 1.75))
     expected = [(1, "W1", single), (2, "W2", single), (3, "W4", single), (4, "W3", twice)]
-    assert_same_rows(search.ranked_search(spark, tables).collect(), [(*row[:2], math.log(2) * row[2]) for row in expected])
+    assert_same_rows(
+        search.ranked_search(spark, tables).collect(), [(*row[:2], math.log(2) * row[2]) for row in expected]
+    )
 
 
 def test_search_facets(spark, tables):
@@ -172,11 +178,15 @@ def test_a_history_is_the_same_in_any_order_of_batches(spark, store):
         return datetime(2022, 11, 1, hour, minute)
 
     def add(*rows):
-        updates = [(number, moment.isoformat(), key, changed, f"update {number}") for number, moment, key, changed in rows]
+        updates = [
+            (number, moment.isoformat(), key, changed, f"update {number}") for number, moment, key, changed in rows
+        ]
         schema = "update_id bigint, received_at timestamp_ntz, id string, updated_date string, display_name string"
         history.add_revisions(revisions, WORKS, table(spark, schema, updates))
 
-    snapshot = table(spark, "id string, updated_date string, display_name string", [("c/W1", "9", "old"), ("W3", "", "")])
+    snapshot = table(
+        spark, "id string, updated_date string, display_name string", [("c/W1", "9", "old"), ("W3", "", "")]
+    )
     revisions = history.start_history(store, WORKS, snapshot)
     late = [(4, at(11), "W1", "2"), (5, at(12), "W1", "3"), (6, at(12), "W1", "3"), (7, at(9), "W2", None)]
     add(*late, *late, (8, at(9), "c/", "1"))

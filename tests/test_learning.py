@@ -163,7 +163,10 @@ def test_held_out_affiliations_are_linked(spark, data_root):
 
 def test_affiliations_are_linked_by_examples_or_by_name_and_never_by_held_out_labels(spark):
     def byline(*entries):
-        return [entry and {"raw_affiliation_string": entry[0], "institutions": [{"id": at} for at in entry[1:]]} for entry in entries]
+        return [
+            entry and {"raw_affiliation_string": entry[0], "institutions": [{"id": at} for at in entry[1:]]}
+            for entry in entries
+        ]
 
     names = {"I1": "Arbo University", "I2": "Zelmá University", "I3": None}
     institutions = records(spark, INSTITUTIONS, [{"id": key, "display_name": name} for key, name in names.items()])

@@ -92,7 +92,9 @@ def test_huge_teams_that_nearly_coincide_are_not_paired_up(spark):
         (2, "100006", 4, 2020, 2),
     ]
     labels = collaboration.coauthor_communities(works, iterations=1)
-    assert sorted(labels.select("community_id", "community_size").distinct().collect()) == [("100004", 20_000), ("100005", 1)]
+    assert sorted(
+        labels.select("community_id", "community_size").distinct().collect()
+    ) == [("100004", 20_000), ("100005", 1)]
 
 
 def test_a_job_removes_its_own_tables_and_keeps_its_result(spark):

@@ -67,7 +67,9 @@ def test_a_page_beyond_the_result_window_is_refused(spark):
         results.page_results(spark.range(3), [], results.MAX_RESULT_WINDOW - 10, 11)
 
 
-@pytest.mark.parametrize("entity", [item.for_source(SAMPLE_DOI_RESOLVER) for item in ENTITIES], ids=lambda item: item.name)
+@pytest.mark.parametrize(
+    "entity", [item.for_source(SAMPLE_DOI_RESOLVER) for item in ENTITIES], ids=lambda item: item.name
+)
 def test_every_keyword_field_finds_the_same_raw_and_cleaned_records(spark, sample_dir, entity):
     raw = Tables(spark, sample_dir)[entity.name].withColumn("number", F.col("id"))
     cleaned = clean(raw, entity).cache()

@@ -117,7 +117,9 @@ def test_only_new_retractions_raise_alerts(store, deliver, works, stopping_after
 def test_files_with_hidden_names_arrive_too_and_are_read_once(spark, store, tmp_path):
     merged = table(spark, MERGES, [])
     for name, key in (("_a", "V1"), (".b", "V2")):
-        loads.ingest_new_files(store, VENUES, write_files(tmp_path / "in", {f"venues/d/{name}.gz": [{"id": key}]}), merged)
+        loads.ingest_new_files(
+            store, VENUES, write_files(tmp_path / "in", {f"venues/d/{name}.gz": [{"id": key}]}), merged
+        )
     assert rows_of(store.records(VENUES).read(), "id", "_path") == [("V1", "venues/d/_a.gz"), ("V2", "venues/d/.b.gz")]
     assert not store.sources(VENUES).last_write().endswith("deletes")
 
@@ -132,7 +134,9 @@ def test_a_later_load_does_not_bring_purged_records_back(spark, store, tmp_path,
 
 def test_revised_words_replace_the_indexed_ones(spark, store, deliver, stopping_after_writing):
     schema = "id string, display_name string, abstract string, updated_date string, update_id bigint"
-    store.tokens(WORKS).replace(tokenize_texts(table(spark, schema, [("W1", "old word", "gone"), ("W2", "word")]), WORKS))
+    store.tokens(WORKS).replace(
+        tokenize_texts(table(spark, schema, [("W1", "old word", "gone"), ("W2", "word")]), WORKS)
+    )
     merged = table(spark, MERGES, [("works", "W5")])
     newer = ("c/W1", "Word word", None, "2", 1)
     with stopping_after_writing("works_tokens"):
