@@ -16,14 +16,17 @@ def rebuild_abstract(index: Column) -> Column:
     Gaps close up, and words that share a position keep the order of their entries.
     """
     # Position and entry number are packed into one long, so that the sort runs on a primitive array.
+    # A null position gives a null word, which the join skips.
     slots = F.transform(
         F.map_values(index),
-        lambda listed, entry: F.transform(listed, lambda spot: F.shiftleft(spot.cast("bigint"), _ENTRY_BITS) + entry),
+        lambda listed, entry: F.transform(
+            F.coalesce(listed, F.array()), lambda spot: F.shiftleft(spot.cast("bigint"), _ENTRY_BITS).bitwiseOR(entry)
+        ),
     )
     words = bind(
         F.map_keys(index),
         lambda entries: F.transform(
-            F.sort_array(flatten_present(slots)),
+            F.sort_array(F.flatten(slots)),
             lambda slot: F.get(entries, slot.bitwiseAND(2**_ENTRY_BITS - 1).cast("int")),
         ),
     )

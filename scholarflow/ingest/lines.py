@@ -20,6 +20,7 @@ from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.conform import apply_types
 from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import flag_merged
+from scholarflow.operators.nested import without_paths
 from scholarflow.operators.parsing import IRREGULAR, fits_schema
 from scholarflow.operators.ranking import first_per_key
 from scholarflow.scratch import write_and_read
@@ -95,6 +96,7 @@ class Load:
         return screened
 
     def _cleaned(self, lines: DataFrame, entity: Entity, schema: StructType, kept: Column) -> DataFrame:
+        schema = without_paths(schema, entity.drop) if self.cleaner is clean else schema
         doubtful = F.col(IRREGULAR) | F.col("fault").isNotNull()
         raw = screen(lines.withColumn("entity", F.lit(entity.name)), [entity], schema).select(
             "record.*",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 
@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.operators.joins import shuffle_partitions
+from scholarflow.functions import json_values
+from scholarflow.functions.arrays import bind
 from scholarflow.scratch import materialize
 from scholarflow.tasks import Columns, as_columns, map_batches
 
@@ -25,13 +26,10 @@ _RECORDS_PER_WALK = 100
 _JSON_TYPES = {dict: "object", str: "string", bool: "boolean", int: "long", float: "double"}
 _SHAPES = "entity string, steps array<string>, json_type string, n_bits int, n_records bigint"
 
-# Pieces of valid JSON. Every rewrite below stops where a line stops being valid, so it stays invalid.
-_SPACE = r"[ \t\r\n]*+"
-_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
-_SMALL_INTEGER = r"-?(?:0|[1-9]\d{0,14}+)(?![\d.eE])"
-_FRACTION = r"-?(?:0|[1-9]\d*+)\.\d++(?![eE])"
-_POSITIONS = rf"(?:null|\[{_SPACE}(?:(?:{_SMALL_INTEGER}|null){_SPACE}(?:,{_SPACE}(?!\])|(?=\])))*+\])"
-_INDEX = rf"\{{{_SPACE}(?:{_TEXT}{_SPACE}:{_SPACE}{_POSITIONS}{_SPACE}(?:,{_SPACE}(?!\}})|(?=\}})))*+\}}"
+# A variant's schema merges the types within a list, and gives huge integers and fractions alike.
+_AMBIGUOUS = r"(?s)ARRAY<.*(BIGINT|DECIMAL)|VARIANT|DOUBLE|DECIMAL\((19|[23]\d),0\)"
+_SCHEMA_TOKEN = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(?:\(\d+,\d+\))?|>")
+_EXAMPLES = {"OBJECT": dict, "ARRAY": list, "STRING": str, "BOOLEAN": bool, "BIGINT": int, "DECIMAL": float}
 
 
 class TooManyFields(ValueError):
@@ -45,16 +43,38 @@ def field_shapes(lines: DataFrame, opaque: Sequence[str] = ()) -> DataFrame:
     """The places and types of all values in the ``(entity, line)`` rows that are JSON objects.
 
     Returns partial counts, ``(entity, steps, json_type, n_bits, n_records)``. ``steps`` are the member names leading
-    to a value, with a null wherever a list is entered. ``n_bits`` is the size of the largest integer there, if it has
-    more than 15 digits. A record counts once per dotted name and type. Top-level members named in ``opaque`` are
-    reported but not looked into.
+    to a value, with a null wherever a list is entered, and ``n_bits`` is the size of the largest integer there. A
+    record counts once per dotted name and type. Top-level members named in ``opaque`` are reported but not looked into.
 
-    Spark has no expression that descends to any depth. So each line is reduced to its outline in the JVM, and only
-    the distinct outlines are walked in Python, with their counts. One that is nested too deeply raises an error.
+    Spark has no expression that descends to any depth, so each line is walked in Python; one that is nested too deeply
+    for that raises an error. Give this only the lines that cheaper means cannot settle.
     """
-    outlines = lines.groupBy("entity", _outline(F.col("line"), opaque).cast("binary").alias("outline")).count()
-    # Outlines compress so well that adaptive execution would leave the walk to a single task.
-    return map_batches(outlines.repartition(shuffle_partitions(lines)), partial(_count_batches, set(opaque)), _SHAPES)
+    weighted = lines.select("entity", F.col("line").cast("binary").alias("source"), F.lit(1).alias("count"))
+    return map_batches(weighted, partial(_count_batches, _parse, set(opaque)), _SHAPES)
+
+
+def _all_shapes(lines: DataFrame, opaque: Sequence[str]) -> DataFrame:
+    """The counts of :func:`field_shapes`, from the distinct shapes that the JVM finds for each top-level member.
+
+    Only a line for which those shapes leave a doubt is walked itself.
+    """
+
+    def shape(member: Column) -> Column:
+        name, value = member["key"], member["value"]
+        listed = F.array_sort(F.array_distinct(F.transform(value.try_cast("array<variant>"), F.schema_of_variant)))
+        closed = name.isin(list(opaque)) & value.try_cast("struct<_ boolean>").isNotNull()
+        schema = F.coalesce(F.concat(F.lit("["), F.array_join(listed, ", ")), F.schema_of_variant(value))
+        return F.struct(name.alias("name"), F.when(closed, "OBJECT<>").otherwise(schema).alias("schema"))
+
+    def or_whole_line(shapes: Column) -> Column:
+        doubtful = F.exists(shapes, lambda one: one["name"].contains(".") | one["schema"].rlike(_AMBIGUOUS))
+        whole = F.struct(F.lit(None).cast("string").alias("name"), F.make_valid_utf8("line").alias("schema"))
+        return F.when(~doubtful, shapes).otherwise(F.array(whole))
+
+    members = F.map_entries(json_values.object_members(F.col("line")))
+    sources = lines.select("entity", F.explode(bind(F.transform(members, shape), or_whole_line)).alias("source"))
+    distinct = sources.groupBy("entity", "source").count()
+    return map_batches(distinct, partial(_count_batches, _example, set(opaque)), _SHAPES)
 
 
 def discover_fields(
@@ -72,7 +92,7 @@ def discover_fields(
     Raises:
         TooManyFields: If an entity has more than ``limit`` fields.
     """
-    shapes = field_shapes(lines, opaque)
+    shapes = _all_shapes(lines, opaque)
     for entity, names in (declared or {}).items():
         shapes = shapes.where((F.col("entity") != entity) | ~F.col("steps")[0].isin(list(names)))
     field = F.array_join("steps", ".").alias("field")
@@ -84,35 +104,38 @@ def discover_fields(
     return counts.withColumn("conflict", F.count("*").over(Window.partitionBy("entity", "field")) > 1)
 
 
-def _outline(line: Column, opaque: Sequence[str]) -> Column:
-    """A line with the same fields and types, in which values are blanked and runs of equal ones in a list are one."""
-    nested = rf'(?:[^"\[\]{{}}]++|{_TEXT})'
-    for _ in range(5):
-        nested = rf'(?:[^"\[\]{{}}]++|{_TEXT}|[\[{{]{nested}*+[\]}}])'
-    if opaque:
-        name = rf"(?:{'|'.join(re.escape(json.dumps(name)) for name in opaque)}){_SPACE}:{_SPACE}"
-        line = F.regexp_replace(line, rf"\A({_SPACE}\{{(?:(?!{name}\{{){nested})*+{name}){_INDEX}", "$1{}")
-    value = rf"{_TEXT}(?!{_SPACE}:)"
-    line = F.regexp_replace(line, rf'\G((?:[^"]++|{_TEXT}{_SPACE}:)*+){value}', '$1""')
-    for number, blank in ((_SMALL_INTEGER, "0"), (_FRACTION, "0.0")):
-        before = rf'(?:[^":,\[]++|{_TEXT}|[:,\[](?!{_SPACE}{number}))*+[:,\[]{_SPACE}'
-        line = F.regexp_replace(line, rf"\G({before}){number}", f"$1 {blank}")
-    run = rf'\[{_SPACE}""(?:,{_SPACE}"")++'
-    return F.regexp_replace(line, rf'\G((?:[^"\[]++|{_TEXT}|(?!{run})\[)*+){run}', '$1[""')
-
-
-def _count_batches(opaque: set[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _example(source: dict) -> dict:
+    """A record with one member of the given variant schema, where ``[`` opens a list of several; or a whole line."""
+    if source["name"] is None:
+        return _parse(source["schema"].encode())
+    values: list = []
+    opened: list[list | dict] = [values]
+    for name, kind in _SCHEMA_TOKEN.findall(source["schema"] or "VOID"):
+        if not kind:
+            opened.pop()
+            continue
+        value = None if kind == "VOID" else _EXAMPLES[kind]()
+        if name:
+            opened[-1][name[1:-1].replace("``", "`") if name.startswith("`") else name] = value
+        else:
+            opened[-1].append(value)
+        if kind in ("OBJECT", "ARRAY"):
+            opened.append(value)
+    return {source["name"]: values if (source["schema"] or "").startswith("[") else values[0]}
+
+
+def _count_batches(read: Callable[..., dict], opaque: set[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for entity in batch["entity"].unique().to_pylist():
             own = batch.filter(pc.field("entity") == entity)
-            parts = batched(zip(own["outline"].to_pylist(), own["count"].to_pylist()), _RECORDS_PER_WALK)
+            parts = batched(zip(map(read, own["source"].to_pylist()), own["count"].to_pylist()), _RECORDS_PER_WALK)
             if rows := [{"entity": entity, **row} for part in parts for row in _count_shapes(*zip(*part), opaque)]:
                 yield as_columns(rows)
 
 
-def _count_shapes(outlines: Sequence[bytes], counts: Sequence[int], opaque: set[str]) -> Iterator[dict]:
+def _count_shapes(records: Sequence[dict], counts: Sequence[int], opaque: set[str]) -> Iterator[dict]:
     counted = defaultdict(set)
-    for steps, kind, pairs in _walk(list(map(_parse, outlines)), opaque):
+    for steps, kind, pairs in _walk(records, opaque):
         holders = counted[".".join(step for step in steps if step is not None), kind]
         new_holders = {number for number, _ in pairs} - holders
         holders |= new_holders
@@ -124,16 +147,16 @@ def _count_shapes(outlines: Sequence[bytes], counts: Sequence[int], opaque: set[
         }
 
 
-def _parse(outline: bytes) -> dict:
+def _parse(line: bytes) -> dict:
     try:
         # NaN and Infinity are not JSON, and int() refuses them. Forty digits tell that an integer is too large.
-        record = json.loads(outline.decode(errors="replace"), parse_constant=int, parse_int=lambda text: int(text[:40]))
+        record = json.loads(line.decode(errors="replace"), parse_constant=int, parse_int=lambda text: int(text[:40]))
     except ValueError:
         return {}
     return record if type(record) is dict else {}
 
 
-def _walk(records: list[dict], opaque: set[str]) -> Iterator[tuple[tuple, type, list]]:
+def _walk(records: Sequence[dict], opaque: set[str]) -> Iterator[tuple[tuple, type, list]]:
     """Each place and type in the records, with all ``(record number, value)`` pairs found there."""
     pending = [((), list(enumerate(records)))]
     while pending:

@@ -86,6 +86,20 @@ def type_at(schema: StructType, path: str | Steps) -> DataType | None:
     return data_type
 
 
+def without_paths[T: DataType](data_type: T, paths: Iterable[str | Steps]) -> T:
+    """A type without the fields at ``paths``, for not reading what would be dropped."""
+    paths = list(map(steps_of, paths))
+    if isinstance(data_type, ArrayType):
+        return ArrayType(without_paths(data_type.elementType, paths))
+    if not isinstance(data_type, StructType):
+        return data_type
+    narrowed = StructType()
+    for item in data_type:
+        if () not in (below := [path[1:] for path in paths if path[0] == item.name]):
+            narrowed.add(item.name, without_paths(item.dataType, below), metadata=item.metadata)
+    return narrowed
+
+
 def types_agree(one: DataType, other: DataType) -> bool:
     """Whether two types are equal wherever both have a field."""
     if isinstance(one, ArrayType) and isinstance(other, ArrayType):

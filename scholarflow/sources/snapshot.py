@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from scholarflow import filesystem
 from scholarflow.entities import ENTITIES, Entity
+from scholarflow.operators.cleaning import clean
 from scholarflow.operators.columns import few_rows, no_rows
 from scholarflow.operators.joins import shuffle_partitions, union_all
+from scholarflow.operators.nested import without_paths
 from scholarflow.operators.parsing import is_blank, member_of_type, parse_records
 from scholarflow.sources.gzip_files import read_by_name
 
@@ -119,6 +121,12 @@ def scan_snapshot(spark: SparkSession, root: str, entity: Entity, schema: Struct
     return _scan_records(spark, root, [entity], schema or entity.schema)
 
 
+def scan_cleaned(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
+    """The entity's well-formed records, cleaned as they are read. Fields that cleaning drops are never parsed."""
+    scanned = scan_snapshot(spark, root, entity, without_paths(entity.schema, entity.drop))
+    return clean(scanned.where(F.col("record").isNotNull()).select("record.*"), entity)
+
+
 def snapshot_inventory(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """What a snapshot holds, line by line: ``(entity, path, malformed, id, display_name, updated_date)``.
 

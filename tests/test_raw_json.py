@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import json
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from scholarflow.entities import WORKS
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.documents import coerce_ids, json_objects, slim_documents
-from scholarflow.operators.fields import TooManyFields, discover_fields
+from scholarflow.operators.fields import TooManyFields, discover_fields, field_shapes
 from scholarflow.operators.parsing import parse_records
 from tests.building import lines, rows_of
 
@@ -86,3 +90,21 @@ def test_too_many_fields_are_an_error(spark):
     assert discover_fields(raw, limit=3).count() == 4
     with pytest.raises(TooManyFields, match="works has more than 2 fields"):
         discover_fields(raw, limit=2)
+
+
+def test_counting_by_shapes_equals_walking_every_record(spark):
+    dice, names = random.Random(4), ["a", "b", "A", "x y", "`", "7", "", "é: <,>", "STRING", "words", "a.b"]
+    scalars = [None, "s", "[]", True, 1, 2, -(2**63), 2.5, 2.0] * 3 + [1e-9, 10**19, 10**40]
+
+    def value(depth):
+        kind = dice.randrange(4) if depth else 0
+        if kind == 2:
+            return [value(depth - 1) for _ in range(dice.randrange(3))]
+        return members(depth - 1) if kind == 3 else dice.choice(scalars)
+
+    def members(depth):
+        return {name: value(depth) for name in dice.sample(names, dice.randrange(4))}
+
+    raw = lines(spark, [json.dumps(members(3)) for _ in range(1500)])
+    walked = field_shapes(raw, ["words"]).groupBy(F.array_join("steps", "."), "json_type").sum("n_records")
+    assert rows_of(discover_fields(raw, opaque=["words"]), "field", "json_type", "n_records") == rows_of(walked)

@@ -56,3 +56,12 @@ def test_merge_lists_are_read_by_each_files_own_header(spark, tmp_path):
 
 def test_missing_merge_lists_count_as_empty(spark, tmp_path):
     assert scan_merge_lists(spark, str(tmp_path)).isEmpty()
+
+
+def test_scans_take_hidden_names_and_clean_without_parsing_dropped_fields(spark, tmp_path):
+    raw = {"id": "c/W1", "doi": "https://doi.org/10.1/x", "title": "t", "host_venue": {"id": "c/V1", "issn": "odd"}}
+    root = write_files(tmp_path, {"works/d/_a.gz": [raw, "{"], "works/d/.b.gz": [{"id": "W2"}]})
+    cleaned = snapshot.scan_cleaned(spark, root, WORKS)
+    assert rows_of(cleaned, "id", "doi", "host_venue.id") == [("W1", "10.1/x", "V1"), ("W2", None, None)]
+    assert "title" not in cleaned.columns
+    assert snapshot.snapshot_inventory(spark, root).count() == 3
