@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from scholarflow.llm.batches import WordCache, binaries, flat_bytes, offsets_of
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -23,8 +24,8 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, with no special tokens added or recognised.
 
-    A plain byte-level tokenizer never merges across the start of a run of white space. Texts are cut there, and
-    the tokenizer sees each distinct word only once. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the start of a run of white space, or the end of a run of
+    letters. Texts are cut there, and the ids of frequent words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -52,7 +53,9 @@ class Encoder:
         """The ids of all texts, each followed by ``end_id``, and the offset of each text's first id."""
         if self._by_word:
             data, bounds = flat_bytes(texts)
-            cuts = _word_cuts(data, bounds)
+            starts = _word_starts(data)
+            starts[bounds] = True
+            cuts = np.flatnonzero(starts)
             ids, offsets = self._words.expand(binaries(data, cuts))
             offsets = offsets[np.searchsorted(cuts, bounds)]
         else:
@@ -62,13 +65,15 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
+        """Words are encoded several at a time, except where writing them in a row could merge them."""
+        joined, word_ends = b"".join(words), offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        may_merge = ~_word_starts(np.frombuffer(joined, np.uint8))[word_ends]
+        may_merge[::_WORDS_PER_CALL] = True
         ids: list[int] = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            ids += self._tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)[0].ids
+        for start, stop in pairwise(word_ends[may_merge].tolist()):
+            ids += self._tokenizer.encode_batch_fast([joined[start:stop].decode()], add_special_tokens=False)[0].ids
         flat = np.array(ids, "<u4")
         # Every token stands for a known number of bytes, which tells where each word's tokens end.
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
         offsets = np.searchsorted(offsets_of(self._token_bytes[flat]), word_ends)
         return binaries(flat, offsets).to_numpy(zero_copy_only=False)
 
@@ -79,11 +84,15 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and each space or line feed after a character that is certainly not white space."""
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each gap between UTF-8 bytes, both ends included, whether a token certainly starts there.
+
+    That holds for a space or line feed after a visible character, and for a digit or common mark after an ASCII letter.
+    """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+    before, after = data[:-1] | 0x20, data[1:]
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    starts[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & (after >= ord("!")) & (after <= ord("@"))
+    return starts
