@@ -20,11 +20,12 @@ from scholarflow.llm.tokenizing import vocabulary_file
 from scholarflow.scratch import job_steps
 from scholarflow.sources.tables import Tables
 
-MIN_LANGUAGE_SCORE = 0.5
+# Below one half, so that a text that is half in one language and half in another stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those for which no language is at least as likely as all others together.
+    """Drop texts without a letter, and those for which no language reaches ``MIN_LANGUAGE_SCORE``.
 
     The model is learned from the documents' own ``lang``. If no document has one, only texts without a letter go.
     """
