@@ -31,6 +31,7 @@ MAX_LANGUAGES = 256
 
 _N_FEATURES = 1 << FEATURE_BITS
 _CALIBRATION_EVERY = 5
+_POINTS_PER_PASS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,16 @@ def _term_counts(texts: pa.Array) -> _Vectors:
     owner = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, pc.utf8_length(padded).to_numpy())
     # Every text starts with spaces, so the n-grams at its end do not depend on which text follows.
     points = np.append(points, np.full(LONGEST_GRAM - 1, 0x20, np.uint32))
+    keys, counts = _count_grams(points, owner[:_POINTS_PER_PASS])
+    for start in range(_POINTS_PER_PASS, len(owner), _POINTS_PER_PASS):
+        more_keys, more_counts = _count_grams(points[start:], owner[start : start + _POINTS_PER_PASS])
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts))
+    return _Vectors(keys >> FEATURE_BITS, keys & _N_FEATURES - 1, counts)
+
+
+def _count_grams(points: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features, each below its ``owner``, of the n-grams at the first ``len(owner)`` points, counted."""
     keys, gram = np.empty((LONGEST_GRAM, len(owner)), np.uint32), np.zeros(len(owner), np.uint32)
     for extra, key in enumerate(keys):
         gram ^= gram >> 15
@@ -142,8 +153,7 @@ def _term_counts(texts: pa.Array) -> _Vectors:
     keys = keys.ravel()
     keys.sort()
     starts = np.flatnonzero(run_starts(keys))
-    distinct = keys[starts].astype(np.int64)
-    return _Vectors(distinct >> FEATURE_BITS, distinct & _N_FEATURES - 1, np.diff(starts, append=len(keys)))
+    return keys[starts].astype(np.int64), np.diff(starts, append=len(keys))
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
