@@ -7,6 +7,7 @@ lower-cased text, so one index serves patterns with and without regard to case.
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -44,7 +45,7 @@ def trigram_query(pattern: str) -> Query:
 
     Only syntax that Java and Python read alike is analysed; any other pattern gives ``EVERY_TEXT``.
     """
-    if "&&" in pattern or r"\v" in pattern or _nests_classes(pattern):
+    if re.search(r"&&|\\v|\(\?[a-z]*[ux]", pattern) or _nests_classes(pattern):
         return EVERY_TEXT
     try:
         return _sequence(syntax.parse(pattern))[1]

@@ -74,7 +74,9 @@ def test_mandatory_trigrams(pattern, trigrams):
     assert trigram_query(pattern).trigrams() == set(trigrams.split())
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "abc|de", "(abc)*x", "a.c", r"\p{L}abc", "[a[b]cde]", "(?!abc)x"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "abc|de", "(abc)*x", "a.c", r"\p{L}abc", "[a[b]cde]", "(?!abc)x", "(?iu)secret"]
+)
 def test_patterns_without_a_mandatory_trigram(pattern):
     assert trigram_query(pattern) == EVERY_TEXT
 
