@@ -30,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="scholarflow-")
+        _remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -66,8 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "step")
     stored = write_and_read(rows, folder)
-    store, location = filesystem.locate(rows.sparkSession, folder)
-    store.deleteOnExit(location)
+    _remove_at_exit(rows.sparkSession, folder)
     return stored
 
 
@@ -112,5 +112,10 @@ def lasting_folder(spark: SparkSession, label: str) -> str:
     folder = new_folder(spark, label)
     store, location = filesystem.locate(spark, folder)
     store.mkdirs(location)
-    store.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     return folder
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    store, location = filesystem.locate(spark, own_folder)
+    store.deleteOnExit(location)

@@ -18,19 +18,27 @@ from scholarflow.search.indexing import text_of
 
 # No page may end beyond this position.
 MAX_RESULT_WINDOW = 300_000_000
+# A page that ends no deeper than this is found without sorting all hits.
+SHALLOW_WINDOW = 10_000
 
 
 def page_results(hits: DataFrame, order: Order, offset: int, size: int) -> DataFrame:
     """The hits at places ``offset + 1`` to ``offset + size``, each with its ``position``. Ties go by ``id``.
 
-    ``orderBy().offset().limit()`` would gather every skipped row in one task. Select only the columns
-    that the page shows before calling this, since all hits are sorted.
+    For a deep page, ``orderBy().offset().limit()`` would gather every skipped row in one task, so all hits are
+    sorted in ranges instead. Select only the columns that the page shows before calling this.
     """
     if offset < 0 or size < 0:
         raise ValueError("offset and size must not be negative")
     if offset + size > MAX_RESULT_WINDOW:
         raise ValueError(f"offset + size must not exceed {MAX_RESULT_WINDOW:,}")
-    return with_position(hits, [*order, "id"]).where(F.col("position").between(offset + 1, offset + size))
+    order = [*order, "id"]
+    if offset + size <= SHALLOW_WINDOW:
+        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        placed = hits.orderBy(*order).limit(offset + size).withColumn("position", place)
+    else:
+        placed = with_position(hits, order)
+    return placed.where(F.col("position").between(offset + 1, offset + size))
 
 
 def count_facets(hits: DataFrame, facets: Mapping[str, Column]) -> DataFrame:

@@ -53,7 +53,8 @@ def test_a_query_without_words_finds_nothing(spark):
     assert results.rank_by_relevance(works, WORKS, "?!").isEmpty()
 
 
-def test_adjacent_pages_neither_overlap_nor_leave_gaps(spark, set_conf):
+def test_adjacent_pages_neither_overlap_nor_leave_gaps(spark, set_conf, monkeypatch):
+    monkeypatch.setattr(results, "SHALLOW_WINDOW", 400)
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     hits = spark.range(1000).withColumn("score", F.nullif(F.col("id") % 3, F.lit(1)))
     pages = [results.page_results(hits, [F.desc_nulls_last("score")], offset, 400) for offset in (0, 400, 800)]
