@@ -37,6 +37,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same, with one batch for each key."""
+    for batch in whole_groups(batches, key):
+        starts = np.flatnonzero(run_starts(batch[key].to_numpy()))
+        yield from map(batch.slice, starts, np.diff(starts, append=len(batch)))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries end to end, and the offsets between them."""
     values = values.cast(pa.large_binary())

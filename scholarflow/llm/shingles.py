@@ -18,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scholarflow.llm import corpus
 from scholarflow.llm.batches import (
     binaries,
     bounded,
+    each_group,
     flat_bytes,
     in_long_run,
     lists,
@@ -30,7 +32,6 @@ from scholarflow.llm.batches import (
     ranges,
     run_starts,
     split_words,
-    whole_groups,
     window_hashes,
 )
 from scholarflow.operators.joins import shuffle_partitions
@@ -50,10 +51,13 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     ``shared`` lists in ascending order the hashes that also occur in another document. It is null where they are
     less than ``min_percent`` of the set, since such a document is not that similar to any other.
     """
-    n_fragments = max(shuffle_partitions(docs), -(-corpus.text_bytes(docs) // TEXT_BYTES_PER_FRAGMENT))
+    # A task takes its fragments one after another, so its memory does not depend on the size of its partition.
+    n_tasks = shuffle_partitions(docs)
+    n_fragments = n_tasks * (1 + corpus.text_bytes(docs) // (n_tasks * TEXT_BYTES_PER_FRAGMENT))
     # The sort makes a task that is run again cut the same blocks.
     sent = map_batches(docs.sortWithinPartitions("doc_id"), partial(_send, width, n_fragments), _MESSAGES)
-    answers = map_batches(sent.repartitionById(n_fragments, "fragment"), _answer, _MESSAGES)
+    by_fragment = sent.repartitionById(n_tasks, F.col("fragment") % n_tasks).sortWithinPartitions("fragment")
+    answers = map_batches(by_fragment, _answer, _MESSAGES)
     by_block = answers.repartition("block").sortWithinPartitions("block")
     return map_batches(by_block, partial(_gather, min_percent), "doc_id long, n_shingles long, shared array<long>")
 
@@ -81,17 +85,17 @@ def _owners(entries: np.ndarray) -> np.ndarray:
 
 def _send(width: int, n_fragments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each block, a message per fragment and a summary with the entries that are shared within the block."""
-    lower_bounds = np.arange(n_fragments, dtype=np.uint64) * np.uint64((1 << HASH_BITS) // n_fragments) << _OWNER_BITS
+    hashes_per_fragment = np.uint64(-(-(1 << HASH_BITS) // n_fragments))
     for batch in bounded(batches, max_rows=_DOCS_PER_BLOCK):
         doc_ids, entries = batch["doc_id"].to_numpy(), _entries(batch["text"], width)
         hashes = entries >> _OWNER_BITS
         distinct = entries[run_starts(hashes)]
-        offsets = np.append(np.searchsorted(distinct, lower_bounds), len(distinct))
-        fragments = np.flatnonzero(np.diff(offsets))
+        fragments = (distinct >> _OWNER_BITS) // hashes_per_fragment
+        starts = np.flatnonzero(run_starts(fragments))
         yield {
-            "block": np.full(len(fragments), doc_ids[0]),
-            "fragment": fragments,
-            "entries": binaries(distinct, np.append(offsets[fragments], len(distinct))),
+            "block": np.full(len(starts), doc_ids[0]),
+            "fragment": fragments[starts],
+            "entries": binaries(distinct, np.append(starts, len(distinct))),
         }
         yield {
             "block": doc_ids[:1],
@@ -103,43 +107,32 @@ def _send(width: int, n_fragments: int, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Keep the entries of one fragment whose hash came from several blocks. Summaries pass through."""
-    blocks, parts = [], []
-    for batch in batches:
-        is_summary = batch["doc_ids"].is_valid()
-        yield dict(zip(batch.schema.names, batch.filter(is_summary).columns))
-        questions = batch.filter(pc.invert(is_summary))
-        blocks.append(questions["block"])
-        parts.append(questions["entries"])
-    if not parts:
-        return
-    data, offsets = flat_bytes(pa.concat_arrays(parts))
-    entries = data.view(np.uint64)
-    hashes = entries >> _OWNER_BITS
-    ordered = np.sort(hashes)
-    repeated = np.append(ordered[~run_starts(ordered)], np.uint64(1 << HASH_BITS))
-    shared = repeated[np.searchsorted(repeated, hashes)] == hashes
-    offsets = offsets_of(shared)[offsets // entries.itemsize]
-    filled = np.diff(offsets) > 0
-    yield {
-        "block": pa.concat_arrays(blocks).filter(filled), "entries": binaries(entries[shared], offsets).filter(filled)
-    }
+    """Keep the entries of each fragment whose hash came from several blocks. Summaries pass through."""
+    for fragment in each_group(batches, "fragment"):
+        is_summary = fragment["doc_ids"].is_valid()
+        yield dict(zip(fragment.schema.names, fragment.filter(is_summary).columns))
+
+        questions = fragment.filter(pc.invert(is_summary))
+        data, offsets = flat_bytes(questions["entries"])
+        entries = data.view(np.uint64)
+        hashes = entries >> _OWNER_BITS
+        ordered = np.sort(hashes)
+        repeated = np.append(ordered[~run_starts(ordered)], np.uint64(1 << HASH_BITS))
+        shared = repeated[np.searchsorted(repeated, hashes)] == hashes
+        offsets = offsets_of(shared)[offsets // entries.itemsize]
+        filled = np.diff(offsets) > 0
+        yield {"block": questions["block"].filter(filled), "entries": binaries(entries[shared], offsets).filter(filled)}
 
 
 def _gather(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Turn each block's summary and answers back into one row per document."""
-    for batch in whole_groups(batches, "block"):
-        starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            block = batch.slice(start, stop - start)
-            doc_ids, sizes = (
-                np.frombuffer(block[name].drop_null()[0].as_py(), np.int64) for name in ("doc_ids", "sizes")
-            )
-            entries = np.sort(flat_bytes(block["entries"])[0].view(np.uint64))
-            entries = entries[run_starts(entries)]
-            n_shared = np.bincount(_owners(entries), minlength=len(doc_ids))
-            may_link = (n_shared > 0) & (100 * n_shared >= min_percent * sizes)
-            entries = entries[may_link[_owners(entries)]]
-            hashes = (entries[np.argsort(_owners(entries), kind="stable")] >> _OWNER_BITS).astype(np.int64)
-            shared = lists(hashes, offsets_of(n_shared * may_link))
-            yield {"doc_id": doc_ids, "n_shingles": sizes, "shared": pc.if_else(may_link, shared, None)}
+    for block in each_group(batches, "block"):
+        doc_ids, sizes = (np.frombuffer(block[name].drop_null()[0].as_py(), np.int64) for name in ("doc_ids", "sizes"))
+        entries = np.sort(flat_bytes(block["entries"])[0].view(np.uint64))
+        entries = entries[run_starts(entries)]
+        n_shared = np.bincount(_owners(entries), minlength=len(doc_ids))
+        may_link = (n_shared > 0) & (100 * n_shared >= min_percent * sizes)
+        entries = entries[may_link[_owners(entries)]]
+        hashes = (entries[np.argsort(_owners(entries), kind="stable")] >> _OWNER_BITS).astype(np.int64)
+        shared = lists(hashes, offsets_of(n_shared * may_link))
+        yield {"doc_id": doc_ids, "n_shingles": sizes, "shared": pc.if_else(may_link, shared, None)}

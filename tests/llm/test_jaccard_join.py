@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from scholarflow.llm import jaccard_join
+from scholarflow.llm import jaccard_join, shingles
 from scholarflow.llm.components import components
 from scholarflow.llm.jaccard_join import jaccard_components
 from scholarflow.scratch import job_steps
@@ -47,7 +47,9 @@ def drifting_copies(seed: int, n_texts: int, n_words: int) -> list[str]:
 
 
 @pytest.mark.parametrize(("width", "percent", "open_pairs"), [(4, 85, 64), (5, 80, 0), (1, 95, 64)])
-def test_components_equal_those_of_brute_force(spark, monkeypatch, width, percent, open_pairs):
+def test_components_equal_those_of_brute_force(spark, monkeypatch, set_conf, width, percent, open_pairs):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    monkeypatch.setattr(shingles, "TEXT_BYTES_PER_FRAGMENT", 50_000)
     monkeypatch.setattr(jaccard_join, "OPEN_PAIRS_PER_MEMBER", open_pairs)
     boilerplate = [f"{prose(0, 60)} {prose(n, n)}" for n in range(1, 25)]
     short = ["a b c", "A B C", "a b", "a b c d", "É b c", "é b c", "go " * 50, "go " * 9]
