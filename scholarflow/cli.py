@@ -13,6 +13,7 @@ from scholarflow.entities import ENTITY_BY_NAME, WORKS, Entity
 from scholarflow.functions.identifiers import DOI_RESOLVER
 from scholarflow.ingest.lines import LINEAGE
 from scholarflow.ingest.loader import load_snapshot
+from scholarflow.ingest.reconciling import ledger_in_force
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
 from scholarflow.reports import REPORTS, run_report
 from scholarflow.search.indexing import folded_column
@@ -85,7 +86,8 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show how many snapshot files are new, changed, finished or deleted."""
-    entities, ledger = _entities(options), _store(spark, options).ledger.read()
+    entities = _entities(options)
+    ledger = ledger_in_force(_store(spark, options), entities)
     plan = plan_load(list_data_files(spark, options.snapshot, entities), ledger, options.version, entities)
     summary = plan.groupBy("entity", "status").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
     summary.orderBy("entity", "status").show()

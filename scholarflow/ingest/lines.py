@@ -62,9 +62,7 @@ class Load:
             def parse(rows: DataFrame, schema: StructType, kept: Column, name: str) -> tuple[DataFrame, DataFrame]:
                 records = self._cleaned(rows, entity, schema, kept).persist(StorageLevel.DISK_ONLY)
                 cached.callback(records.unpersist)
-                narrow = [F.col(column).alias(column[1:]) for column in (*LINEAGE, *_BOOKKEEPING)]
-                judged = flag_merged(records.select(F.lit(entity.name).alias("entity"), "id", *narrow), self.merged)
-                return records, write_and_read(judged, f"{scratch}/{name}")
+                return records, self._judged(records, entity, f"{scratch}/{name}")
 
             schema, line = entity.schema, F.col("line")
             covered = fits_schema(line, schema) if self.open_schema else F.lit(True)
@@ -108,6 +106,14 @@ class Load:
         )
         return with_folded_keys(apply_types(self.cleaner(raw, entity), entity.types), entity)
 
+    def _judged(self, records: DataFrame, entity: Entity, folder: str) -> DataFrame:
+        """The stored narrow table of some records. Only their ids meet the merged set, which may be huge."""
+        columns = [F.col(name).alias(name[1:]) for name in (*LINEAGE, *_BOOKKEEPING)]
+        narrow = records.select(F.lit(entity.name).alias("entity"), "id", *columns)
+        retired = self.merged.where(F.col("entity") == entity.name)
+        met = write_and_read(join_skewed(narrow.select("id"), retired, "id").distinct(), f"{folder}-merged")
+        return write_and_read(flag_merged(narrow, met), folder)
+
     def _reparsed(self, entity: Entity, schema: StructType) -> DataFrame:
         """The stored records whose line was kept, made again from it under a wider schema."""
         stored = self.store.records(entity).read().select("id", F.col("_path").alias("path"))
