@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.entities import Entity
 from scholarflow.functions.abstracts import rebuild_abstract
-from scholarflow.functions.identifiers import shorten, shorten_doi
+from scholarflow.functions.identifiers import non_empty, shorten, shorten_doi
 from scholarflow.operators.nested import prune_empty, reshape
 
 
@@ -22,17 +22,16 @@ def clean(records: DataFrame, entity: Entity) -> DataFrame:
         **dict.fromkeys(entity.shorten, shorten),
         **dict.fromkeys(entity.dois, partial(shorten_doi, resolver=entity.doi_resolver)),
     }
-    cleaned = reshape(records, rewrite=rewrite, drop=entity.drop, prune=entity.prune)
-    if entity.prune_last:
-        cleaned = prune_empty(cleaned, entity.prune_last)
-    if entity.inverted_index in cleaned.columns:
-        cleaned = with_abstract(cleaned, entity.inverted_index)
-    return cleaned
-
-
-def with_abstract(records: DataFrame, index: str) -> DataFrame:
-    """Replace the inverted index column by ``abstract``. A record without an index keeps its own text."""
-    abstract = rebuild_abstract(F.col(index))
-    if "abstract" in records.columns:
-        abstract = F.coalesce(abstract, F.col("abstract").cast("string"))
-    return records.withColumn("abstract", abstract).drop(index)
+    drop, derived = entity.drop, {}
+    if entity.inverted_index in records.columns:
+        drop, derived = (*drop, entity.inverted_index), {"abstract": _abstract(records, entity.inverted_index)}
+    cleaned = reshape(records, rewrite=rewrite, drop=drop, prune=entity.prune, add=derived)
+    return prune_empty(cleaned, entity.prune_last) if entity.prune_last else cleaned
+
+
+def _abstract(records: DataFrame, index: str) -> Column:
+    """The text of the inverted index. A record without an index keeps its own text."""
+    rebuilt = rebuild_abstract(F.col(index))
+    if "abstract" not in records.columns:
+        return rebuilt
+    return F.coalesce(rebuilt, non_empty(F.col("abstract").cast("string")))

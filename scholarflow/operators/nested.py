@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 from scholarflow.entities import TOP_LEVEL
 from scholarflow.functions import json_values
-from scholarflow.functions.identifiers import non_empty, shorten
+from scholarflow.functions.identifiers import shorten
 from scholarflow.operators.columns import column
 
 Rewrite = Callable[[Column], Column]
@@ -29,6 +29,7 @@ def reshape(
     rewrite: Mapping[str, Rewrite] | None = None,
     drop: Iterable[str] = (),
     prune: Iterable[str] = (),
+    add: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Apply many edits at once, building every struct only once.
 
@@ -38,9 +39,10 @@ def reshape(
         prune: Objects whose empty members become null, after those members were edited themselves.
             Empty are ``""``, lists and maps without entries, and objects whose fields are all null.
             Zero, false and white space stay, and lists never lose elements.
+        add: Columns to compute from the unedited record, which no other edit touches.
     """
     edits = _Edits(rewrite or {}, drop, prune)
-    members = edits.members(column, records.schema, ())
+    members = edits.members(column, records.schema, ()) | dict(add or {})
     return records.select(*[value.alias(name) for name, value in members.items()])
 
 
@@ -176,7 +178,8 @@ class _Edits:
 
 def _null_if_empty(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
-        return non_empty(value)
+        # With nullif, Spark would add a projection, which copies every whole record once more.
+        return F.when(value != "", value)
     if isinstance(data_type, MapType):
         return F.when(F.size(value) > 0, value)
     if isinstance(data_type, VariantType):
