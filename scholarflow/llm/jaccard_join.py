@@ -33,6 +33,10 @@ BITMAP_WORDS = 16
 # Further pivots are tried while more comparisons than this are open per member, and each try closes a tenth.
 OPEN_PAIRS_PER_MEMBER = 64
 
+# Plain columns keep the generated code of a comparison small enough for the JVM to compile.
+_BITMAP = [f"bits_{word}" for word in range(BITMAP_WORDS)]
+_MEMBER = ["doc_id", "component_id", "n_shingles", "n_shared", "remaining", *_BITMAP]
+
 
 def jaccard_components(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document; a component is named after its least id.
@@ -80,7 +84,7 @@ def _segments(sets: DataFrame) -> DataFrame:
 
 
 def _meeting_places(segments: DataFrame, min_percent: int, steps: Steps) -> DataFrame:
-    """``(place, doc_id, n_shingles, n_shared, remaining, bitmap)`` for the rare end of every set.
+    """``(place, doc_id, n_shingles, n_shared, remaining, *bitmap)`` for the rare end of every set.
 
     Shingles that the same documents hold form one place. Places are ordered by their number of documents, and
     ``remaining`` counts a document's shingles from a place on, which bounds its overlap with anyone first met there.
@@ -91,7 +95,7 @@ def _meeting_places(segments: DataFrame, min_percent: int, steps: Steps) -> Data
 
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("shingle") % 64).cast("int"))
     word = F.shiftright("shingle", 6) % BITMAP_WORDS
-    parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(f"bits_{n}") for n in range(BITMAP_WORDS)]
+    parities = [F.bit_xor(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP)]
     held = join_skewed(postings, steps.store(places), "shingle").repartition("doc_id")
     weights = held.groupBy("doc_id", "n_holders", "place").agg(F.count("*").alias("weight"), *parities)
 
@@ -102,7 +106,7 @@ def _meeting_places(segments: DataFrame, min_percent: int, steps: Steps) -> Data
         "doc_id",
         F.sum("weight").over(onward).alias("remaining"),
         F.sum("weight").over(document).alias("n_shared"),
-        F.array(*(F.bit_xor(f"bits_{n}").over(document) for n in range(BITMAP_WORDS))).alias("bitmap"),
+        *(F.bit_xor(name).over(document).alias(name) for name in _BITMAP),
     )
     sized = summed.join(segments.select("doc_id", "n_shingles").distinct(), "doc_id")
     return sized.where(100 * F.col("remaining") >= min_percent * F.col("n_shingles"))
@@ -123,7 +127,7 @@ def _connect(members: DataFrame, segments: DataFrame, min_percent: int, steps: S
 
         labelled = members.join(labels, "doc_id", "left")
         labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        left, right, n_open, n_members = _open_pairs(steps.store(_unsettled(labelled)), min_percent)
+        left, right, n_open, n_members = _open_pairs(steps.store(_unsettled(labelled, min_percent)), min_percent)
         if not n_open:
             return labels
         last = n_open <= OPEN_PAIRS_PER_MEMBER * n_members or n_open > 0.9 * open_before
@@ -137,7 +141,7 @@ def _connect(members: DataFrame, segments: DataFrame, min_percent: int, steps: S
 
 def _may_be_smaller(min_percent: int) -> Column:
     """Whether enough of a set remains for it to be linked with one that is at least as large."""
-    return (100 + min_percent) * F.col("remaining") >= 2 * min_percent * F.col("n_shingles")
+    return _similar(F.col("remaining"), 2 * F.col("n_shingles"), min_percent)
 
 
 def _centrality() -> Column:
@@ -145,26 +149,29 @@ def _centrality() -> Column:
     return F.struct(F.col("remaining") / F.col("n_shingles"), F.bitwise_not("doc_id"))
 
 
-def _member() -> Column:
-    return F.struct("doc_id", "component_id", "n_shingles", "n_shared", "remaining", "bitmap")
-
-
 def _as(side: str, members: DataFrame, *meeting: str) -> DataFrame:
-    return members.select(*meeting, _member().alias(side))
+    """Members as one side of a comparison. No value is null, and saying so spares every comparison the tests."""
+    return members.select(*meeting, *(F.coalesce(name, F.lit(0)).alias(f"{side}_{name}") for name in _MEMBER))
 
 
 def _pivots(members: DataFrame, meeting: list[str], merit: Column) -> DataFrame:
-    return members.groupBy(*meeting).agg(F.max_by(_member(), merit).alias("left"))
+    best = members.groupBy(*meeting).agg(F.max_by(F.struct(*_MEMBER), merit).alias("pivot"))
+    return _as("left", best.select(*meeting, "pivot.*"), *meeting)
+
 
+def _unsettled(members: DataFrame, min_percent: int) -> DataFrame:
+    """The members of places that span several components, with ``in_main`` for those in the central member's.
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of places that span several components, with ``in_main`` for those in the central member's."""
+    A member is left out if too little of it remains even for the smallest partner that the place offers.
+    """
     places = members.groupBy("place").agg(
         F.max_by("component_id", _centrality()).alias("main"),
+        F.min(F.when(_may_be_smaller(min_percent), F.col("n_shingles"))).alias("smallest"),
         (F.min("component_id") != F.max("component_id")).alias("divided"),
     )
     joined = join_skewed(members, places.where("divided"), "place")
-    return joined.select(*members.columns, (F.col("component_id") == F.col("main")).alias("in_main"))
+    hopeful = joined.where(_similar(F.col("remaining"), F.col("n_shingles") + F.col("smallest"), min_percent))
+    return hopeful.select(*members.columns, (F.col("component_id") == F.col("main")).alias("in_main"))
 
 
 def _open_pairs(members: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame, int, int]:
@@ -180,14 +187,17 @@ def _open_pairs(members: DataFrame, min_percent: int) -> tuple[DataFrame, DataFr
 
 
 def _plausible(pairs: DataFrame, min_percent: int) -> DataFrame:
-    """The distinct ``(a, b)`` among the ``(left, right)`` members that are unconnected and pass every bound."""
-    left, right = F.col("left"), F.col("right")
-    differing = (F.bit_count(left.bitmap[n].bitwiseXOR(right.bitmap[n])) for n in range(BITMAP_WORDS))
-    by_bitmap = (left.n_shared + right.n_shared - reduce(operator.add, differing)) / 2
-    overlap = F.least(left.remaining, right.remaining, by_bitmap)
-    possible = _similar(overlap, left.n_shingles + right.n_shingles, min_percent)
-    ends = F.least(left.doc_id, right.doc_id).alias("a"), F.greatest(left.doc_id, right.doc_id).alias("b")
-    return pairs.where((left.component_id != right.component_id) & possible).select(*ends).distinct()
+    """The distinct ``(a, b)`` among the pairs of members that are unconnected and pass every bound."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"left_{name}"), F.col(f"right_{name}")
+
+    sizes = operator.add(*both("n_shingles"))
+    differing = reduce(operator.add, (F.bit_count(left.bitwiseXOR(right)) for left, right in map(both, _BITMAP)))
+    by_position = _similar(F.least(*both("remaining")), sizes, min_percent)
+    by_bitmap = _similar(F.shiftright(operator.add(*both("n_shared")) - differing, 1), sizes, min_percent)
+    possible = pairs.where(operator.ne(*both("component_id")) & by_position & by_bitmap)
+    return possible.select(F.least(*both("doc_id")).alias("a"), F.greatest(*both("doc_id")).alias("b")).distinct()
 
 
 def _verified(candidates: DataFrame, segments: DataFrame, min_percent: int) -> DataFrame:
@@ -200,4 +210,5 @@ def _verified(candidates: DataFrame, segments: DataFrame, min_percent: int) -> D
 
 
 def _similar(overlap: Column, both_sizes: Column, min_percent: int) -> Column:
-    return 100 * overlap >= min_percent * (both_sizes - overlap)
+    """Whether an intersection is large enough; the union is ``both_sizes`` less the intersection."""
+    return (100 + min_percent) * overlap >= min_percent * both_sizes
