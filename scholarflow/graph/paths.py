@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_in_tiles, join_skewed, union_all
-from scholarflow.scratch import materialize
+from scholarflow.scratch import job_steps, materialize
 
 # A search keeps its levels as separate tables until there are this many, and then stores them as one.
 LEVELS_PER_TABLE = 16
@@ -56,19 +56,23 @@ def breadth_first(start: DataFrame, edges: DataFrame) -> DataFrame:
     Returns ``(id, distance, via)``, where ``via`` is the least node of the level before that links to it.
     Only each new level is written, never the nodes that are already known.
     """
-    edges = materialize(edges.select("source", "target"))
-    level = materialize(start.select("id", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
-    levels, distance = [level], 0
-    while not level.isEmpty():
-        distance += 1
-        leaving = join_skewed(edges, level.select(F.col("id").alias("source")), "source", "left_semi")
-        reached = leaving.groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
-        new = reached.join(union_all(levels).select("id", "distance"), "id", "left").where(F.col("distance").isNull())
-        level = materialize(new.select("id", F.lit(distance).alias("distance"), "via"))
-        levels.append(level)
-        if len(levels) > LEVELS_PER_TABLE:
-            levels = [materialize(union_all(levels))]
-    return union_all(levels)
+    with job_steps(edges.sparkSession, "search") as steps:
+        edges = steps.store(edges.select("source", "target"))
+        level = steps.store(start.select("id", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
+        levels, distance = [level], 0
+        while not level.isEmpty():
+            distance += 1
+            leaving = join_skewed(edges, level.select(F.col("id").alias("source")), "source", "left_semi")
+            reached = leaving.groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
+            new = reached.join(union_all(levels).select("id", "distance"), "id", "left").where(F.isnull("distance"))
+            if len(levels) > LEVELS_PER_TABLE:
+                superseded, levels = levels, [steps.store(union_all(levels))]
+            else:
+                superseded = []
+            level = steps.store(new.select("id", F.lit(distance).alias("distance"), "via"))
+            levels.append(level)
+            steps.release(*superseded)
+        return steps.result(union_all(levels))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -78,12 +82,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths by all known ones, which doubles the length covered.
     """
     different = F.col("source") != F.col("target")
-    paths = materialize(edges.where(different).select("source", "target", F.lit(1).alias("hops")).distinct())
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        heads = longest.select("source", F.col("target").alias("middle"))
-        extended = join_in_tiles(heads, paths.withColumnRenamed("source", "middle"), "middle")
-        longer = extended.where(different).select("source", "target", (F.col("hops") + reach).alias("hops"))
-        reach *= 2
-        paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
-    return paths
+    with job_steps(edges.sparkSession, "paths") as steps:
+        paths = steps.store(edges.where(different).select("source", "target", F.lit(1).alias("hops")).distinct())
+        reach = 1
+        while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+            heads = longest.select("source", F.col("target").alias("middle"))
+            extended = join_in_tiles(heads, paths.withColumnRenamed("source", "middle"), "middle")
+            longer = extended.where(different).select("source", "target", (F.col("hops") + reach).alias("hops"))
+            shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+            superseded, paths, reach = paths, steps.store(shortest), 2 * reach
+            steps.release(superseded)
+        return steps.result(paths)
