@@ -21,6 +21,8 @@ def bounded(
             n_rows = min(max(fitting, 1), max_rows)
             yield batch.slice(start, n_rows)
             start += n_rows
+    # The worker outlives its task, and Arrow would keep the freed memory from the rest of the executor.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -116,27 +118,27 @@ def split_words(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordCache:
     """Turns words into short runs of numbers, and remembers the answers, since most words of a corpus recur.
 
-    ``analyse`` maps a list of words to the raw bytes of each one's numbers.
+    ``analyse`` maps an array of words to one with the raw bytes of each word's numbers. Words and answers are kept
+    as two Arrow arrays, which take a fraction of the memory of a dictionary.
     """
 
-    def __init__(self, analyse: Callable[[list[bytes]], Iterable[bytes]], dtype: np.dtype, capacity: int = 400_000):
+    def __init__(self, analyse: Callable[[pa.Array], pa.Array], dtype: np.dtype, capacity: int = 400_000):
         self._analyse = analyse
         self._dtype = np.dtype(dtype)
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._answers = pa.array([], pa.large_binary())
 
     def expand(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words end to end, and the offset of each word's first number."""
-        encoded = words.cast(pa.large_binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        answers = list(map(self._known.get, distinct))
-        places = [place for place, answer in enumerate(answers) if answer is None]
-        for place, answer in zip(places, self._analyse([distinct[place] for place in places]), strict=True):
-            answers[place] = answer
-            if len(distinct[place]) <= 32:
-                self._known[distinct[place]] = answer
-        # Frequent words are met early, so the latest entries are the ones to give up.
-        for _ in range(len(self._known) - self._capacity):
-            self._known.popitem()
-        data, offsets = flat_bytes(pa.array(answers, pa.large_binary()).take(encoded.indices))
+        n_known = len(self._words)
+        encoded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
+        answers = pa.concat_arrays([self._answers, self._analyse(encoded.dictionary[n_known:])])
+        places = encoded.indices[n_known:].to_numpy()
+        # Frequent words are met early, so a full cache stays as it is until the texts change in kind.
+        if n_known < self._capacity:
+            short = np.flatnonzero(pc.binary_length(encoded.dictionary).to_numpy() <= 32)[: self._capacity]
+            self._words, self._answers = encoded.dictionary.take(short), answers.take(short)
+        elif 2 * np.count_nonzero(places >= n_known) > max(len(places), self._capacity // 4):
+            self._words = self._answers = pa.array([], pa.large_binary())
+        data, offsets = flat_bytes(answers.take(places))
         return data.view(self._dtype), offsets // self._dtype.itemsize

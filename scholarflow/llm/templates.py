@@ -85,7 +85,10 @@ def template(tokens: np.ndarray) -> np.ndarray:
 
 @cache
 def _words() -> WordCache:
-    return WordCache(lambda words: map(_analyse, words), np.dtype("<u8"))
+    def analyse(words: pa.Array) -> pa.Array:
+        return pa.array(list(map(_analyse, words.to_numpy(zero_copy_only=False))), pa.large_binary())
+
+    return WordCache(analyse, np.dtype("<u8"))
 
 
 def _analyse(word: bytes) -> bytes:

@@ -64,10 +64,10 @@ class Encoder:
             offsets = offsets_of(np.array(list(map(len, rows))))
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are encoded several at a time, except where writing them in a row could merge them."""
-        joined, word_ends = b"".join(words), offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        may_merge = ~_word_starts(np.frombuffer(joined, np.uint8))[word_ends]
+        data, word_ends = flat_bytes(words)
+        joined, may_merge = data.tobytes(), ~_word_starts(data)[word_ends]
         may_merge[::_WORDS_PER_CALL] = True
         ids: list[int] = []
         for start, stop in pairwise(word_ends[may_merge].tolist()):
@@ -75,7 +75,7 @@ class Encoder:
         flat = np.array(ids, "<u4")
         # Every token stands for a known number of bytes, which tells where each word's tokens end.
         offsets = np.searchsorted(offsets_of(self._token_bytes[flat]), word_ends)
-        return binaries(flat, offsets).to_numpy(zero_copy_only=False)
+        return binaries(flat, offsets)
 
 
 @lru_cache(maxsize=1)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from scholarflow.llm.__main__ import main
+from scholarflow.llm.batches import WordCache
 from scholarflow.llm.packing import assemble_sequences, hilbert_keys, pack_along_curve
 from scholarflow.llm.token_files import read_token_files, write_token_files
 from scholarflow.llm.tokenizing import Encoder, load_encoder, vocabulary_file
@@ -39,6 +40,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
     check()
 
 
+def test_a_full_word_cache_gives_the_same_answers_and_follows_the_texts():
+    asked = []
+    cache = WordCache(lambda words: asked.append(len(words)) or words, np.uint8, capacity=2)
+    for words in ("a b c a", "a b c", "x y x", "x y", "y x", ""):
+        data, offsets = cache.expand(pa.array(words.split(), pa.string()))
+        assert (data.tobytes().decode(), len(offsets) - 1) == (words.replace(" ", ""), len(words.split()))
+    assert asked == [3, 1, 2, 2, 0, 0]
+
+
 def test_other_tokenizers_are_given_whole_texts():
     texts, name = ["", "Some  Words\nhere"], "word_bpe_49k.json"
     assert encode(Encoder(vocabulary_file(name)), texts) == [[*plain_ids(text, name), 7] for text in texts]
