@@ -59,6 +59,12 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select("*", F.inline(F.transform(F.array(_plain_record(line, schema)), either_way)))
 
 
+def well_formed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Just the records of :func:`parse_records`, as columns, without a row for any other line."""
+    record = F.coalesce(_plain_record(F.col("line"), schema), _odd_record(F.col("line"), schema))
+    return lines.select(F.inline(F.array_compact(F.array(record))))
+
+
 def fits_schema(line: Column, schema: StructType) -> Column:
     """Whether a line certainly holds no field and no shape of value that the schema lacks.
 

@@ -15,6 +15,7 @@ the table's. Use one writer per dataset at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from scholarflow import filesystem
 from scholarflow.operators.joins import join_skewed, unmatched_in, without_keys
 from scholarflow.operators.nested import types_agree
 from scholarflow.operators.ranking import first_per_key
+from scholarflow.scratch import temporary_folder, write_and_read
 
 # Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
 # only a few times in its life. Opening a folder is charged as reading FOLDER_BYTES.
@@ -151,9 +153,15 @@ class Dataset:
         number = 1 + max((int(_name(folder).split("-")[0]) for folder in self._folders()), default=0)
         if kind in _CHANGES:
             rows = rows.withColumn("_write", F.lit(number))
-        writer = (rows.orderBy(*self.key) if self.in_ranges else rows.sortWithinPartitions(*self.key)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{number:08d}-{kind}")
+        with ExitStack() as scratch:
+            if self.in_ranges:
+                # The ranges come from a sample, which would compute the rows a second time.
+                folder = scratch.enter_context(temporary_folder(self.spark, "unsorted"))
+                ordered = write_and_read(rows, f"{folder}/rows").orderBy(*self.key)
+            else:
+                ordered = rows.sortWithinPartitions(*self.key)
+            writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{self.folder}/{number:08d}-{kind}")
 
     def _folders(self, holding: str = "") -> list[str]:
         pattern = f"{filesystem.escape_glob(self.folder)}/[0-9]*-{{{','.join(_KINDS)}}}{holding}"

@@ -19,7 +19,7 @@ from scholarflow.operators.cleaning import clean
 from scholarflow.operators.columns import few_rows, no_rows
 from scholarflow.operators.joins import shuffle_partitions, union_all
 from scholarflow.operators.nested import without_paths
-from scholarflow.operators.parsing import is_blank, member_of_type, parse_records
+from scholarflow.operators.parsing import is_blank, member_of_type, parse_records, well_formed_records
 from scholarflow.sources.gzip_files import read_by_name
 
 # A file below this size is never worth a shuffle of its lines.
@@ -123,8 +123,8 @@ def scan_snapshot(spark: SparkSession, root: str, entity: Entity, schema: Struct
 
 def scan_cleaned(spark: SparkSession, root: str, entity: Entity) -> DataFrame:
     """The entity's well-formed records, cleaned as they are read. Fields that cleaning drops are never parsed."""
-    scanned = scan_snapshot(spark, root, entity, without_paths(entity.schema, entity.drop))
-    return clean(scanned.where(F.col("record").isNotNull()).select("record.*"), entity)
+    lines = read_lines(root, list_data_files(spark, root, [entity]))
+    return clean(well_formed_records(lines, without_paths(entity.schema, entity.drop)), entity)
 
 
 def snapshot_inventory(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
