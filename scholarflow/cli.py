@@ -64,19 +64,25 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     totals = [F.sum(name).alias(name) for name in audit.columns if name.startswith("n_")]
     files = [F.count("*").alias("files"), F.count_if("finished").alias("finished")]
     audit.groupBy("entity").agg(*files, *totals).orderBy("entity").show()
-    if store.unreadable.exists() and (n_unreadable := store.unreadable.read().count()):
-        store.unreadable.read().orderBy("path").show(truncate=False)
-        raise SystemExit(f"{n_unreadable} files could not be read; restore them and load again")
+    _fail_if_unreadable(store)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the snapshot files that have arrived since the last run."""
+    store = _store(spark, options)
     for entity in _entities(options):
         merged_ids = scan_merge_lists(spark, options.snapshot, [entity])
         settings = {"open_schema": options.open_schema, "bytes_per_batch": _commit_bytes(options)}
-        ingest_new_files(_store(spark, options), entity, options.snapshot, merged_ids, **settings)
+        ingest_new_files(store, entity, options.snapshot, merged_ids, **settings)
     if options.index:
         _index(spark, options)
+    _fail_if_unreadable(store)
+
+
+def _fail_if_unreadable(store: Store) -> None:
+    if store.unreadable.exists() and (n_unreadable := store.unreadable.read().count()):
+        store.unreadable.read().orderBy("path").show(truncate=False)
+        raise SystemExit(f"{n_unreadable} files could not be read; restore them and load again")
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -130,9 +130,8 @@ def _commit(load: Load, root: str, entities: Sequence[Entity], batch: Sequence[R
     if due := [item for item in entities if sizes[item.name] or not store.records(item).exists()]:
         with temporary_folder(spark, "load") as scratch:
             screened = side_by_side(spark, *[partial(load_entity, entity, scratch) for entity in due])
-            if damage or store.unreadable.exists():
-                reasons = few_rows(spark, "path string, reason string", damage.items())
-                store.unreadable.upsert(reasons, replacing=files.select("path"))
+            if damage:
+                store.unreadable.upsert(few_rows(spark, "path string, reason string", damage.items()))
             account_for(store, files.where(~F.col("path").isin(list(damage))), union_all(screened))
 
 

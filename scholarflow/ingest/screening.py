@@ -126,19 +126,19 @@ def audit_files(files: DataFrame, judged: DataFrame) -> DataFrame:
     return audited.withColumn("finished", sum(F.col(f"n_{reason}") for reason in REASONS) == 0)
 
 
-def quarantine(store: Store, files: DataFrame, judged: DataFrame) -> None:
-    """Store the rejects of ``files`` in place of those from any earlier reading of the same files."""
-    store.rejects.upsert(find_rejects(judged), replacing=files.select("path"))
-
-
 def account_for(store: Store, files: DataFrame, judged: DataFrame) -> None:
     """Store the rejects and the audit of ``(entity, path, size, modified)`` files, then mark finished ones.
 
-    Call this only after the files' records are written: a marked file is not read again.
+    Both replace those of any earlier reading of the same files. Call this only after the files' records are
+    written: a marked file is not read again.
     """
+    if store.unreadable.exists():
+        restored = store.unreadable.read().join(files, "path", "left_semi")
+        if not restored.isEmpty():
+            store.unreadable.delete(restored)
     side_by_side(
         store.spark,
-        lambda: quarantine(store, files, judged),
+        lambda: store.rejects.upsert(find_rejects(judged), replacing=files.select("path")),
         lambda: store.audit.upsert(audit_files(files, judged)),
     )
     finished = store.audit.read().where("finished").join(files, "path", "left_semi")

@@ -27,6 +27,9 @@ MIN_BYTES_TO_SPREAD = 1 << 20
 
 _VISIBLE, _HIDDEN = "[^._]*.gz", "[._]*.gz"
 
+# A session that skips bad files would let a load mark them finished.
+_SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 def only_data_files(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Keep the rows whose ``path`` is a data file of one of the entities, and set ``entity`` from it."""
@@ -108,7 +111,7 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def stream_lines(spark: SparkSession, root: str, entity: Entity, bytes_per_batch: int) -> DataFrame:
     """A stream of ``(path, line)`` over the entity's data files as they arrive, except for the hidden ones."""
-    reader = file_stream(spark).option("maxBytesPerTrigger", bytes_per_batch)
+    reader = file_stream(spark).options(maxBytesPerTrigger=bytes_per_batch, **_SKIP_NOTHING)
     lines = _with_path(reader.text(_pattern(root, f"{entity.name}/*", _VISIBLE)), root)
     return only_data_files(lines, [entity]).drop("entity")
 
@@ -162,8 +165,7 @@ def _matching(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     if not paths:
         return no_rows(spark, "path string, line string, serial bigint")
-    # A session that skips bad files would let a load mark them finished.
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    reader = spark.read.options(**_SKIP_NOTHING)
     return with_serial(_with_path(reader.text([filesystem.escape_glob(f"{root}/{path}") for path in paths]), root))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from scholarflow.entities import Entity
 from scholarflow.ingest.lines import Load
 from scholarflow.ingest.loader import COMMIT_BYTES_PER_CORE, load_files
 from scholarflow.ingest.reconciling import with_purged
-from scholarflow.ingest.screening import quarantine
+from scholarflow.ingest.screening import account_for
 from scholarflow.ingest.updates import apply_updates
 from scholarflow.operators.joins import shuffle_partitions
 from scholarflow.operators.merges import merged_id_set, usable_merges
@@ -18,6 +20,9 @@ from scholarflow.sinks.store import Store
 from scholarflow.sources import snapshot
 from scholarflow.streaming.runner import run_until_drained
 
+# Spark's error condition for a file that a scan could not read to its end.
+_READ_FAILURE = "FAILED_READ_FILE"
+
 
 def ingest_new_files(
     store: Store,
@@ -30,27 +35,36 @@ def ingest_new_files(
 ) -> None:
     """Load the entity's files under ``root`` that earlier runs have not seen.
 
-    The result equals that of one batch load, whatever order the files arrive in. Files are known by path,
-    so one that changes in place is not read again; ``load_snapshot`` does notice that.
+    The result equals that of one batch load, whatever order the files arrive in, and so do the audit and the ledger.
+    A file that cannot be unpacked is reported in ``unreadable_<version>``, stops no other and is tried again in each
+    run. Files are known by path, so one that changes in place is not read again; ``load_snapshot`` does notice that.
     """
     spark, dataset = store.spark, store.records(entity)
     load = Load(store, materialize(merged_id_set(with_purged(store, merged_ids))), open_schema)
     bytes_per_batch = bytes_per_batch or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    listed = materialize(snapshot.only_data_files(snapshot.list_data_files(spark, root, [entity]), [entity]))
 
     def load_batch(batch: DataFrame) -> None:
         # A batch is often a handful of files, each read by one task, so their lines are spread for parsing.
         lines = snapshot.with_serial(batch).repartition(shuffle_partitions(batch), "serial")
         with temporary_folder(spark, "load") as scratch:
-            judged = load.write_lines(lines, entity, scratch)
-            quarantine(store, judged.select("path").distinct(), judged)
+            try:
+                judged = load.write_lines(lines, entity, scratch)
+            except (Py4JJavaError, PySparkException) as error:
+                if _READ_FAILURE not in str(error):
+                    raise
+            else:
+                account_for(store, listed.join(judged.select("path").distinct(), "path", "left_semi"), judged)
 
     run_until_drained(snapshot.stream_lines(spark, root, entity, bytes_per_batch), dataset, "files", load_batch)
 
-    # The stream never sees files with hidden names, so the audit remembers which of those were read.
-    hidden = snapshot.only_data_files(snapshot.list_hidden_files(spark, root, [f"{entity.name}/*"]), [entity])
-    unseen = hidden.join(store.audit.read(), "path", "left_anti") if store.audit.exists() else hidden
-    if not unseen.isEmpty():
-        load_files(load, root, [entity], materialize(unseen), bytes_per_batch)
+    # The audit now lacks just the files that the stream could not deliver: those with hidden names, those without
+    # lines, and all of a batch whose reading failed. They are read by name, which tells the damaged ones apart.
+    unread = listed
+    if store.audit.exists():
+        unread = listed.join(store.audit.read().where(F.col("size").isNotNull()), "path", "left_anti")
+    if not unread.isEmpty():
+        load_files(load, root, [entity], materialize(unread), bytes_per_batch)
 
 
 def upsert_revisions(store: Store, entity: Entity, updates: DataFrame, merged_ids: DataFrame) -> None:

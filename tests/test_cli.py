@@ -3,6 +3,8 @@ from __future__ import annotations
 import json
 import re
 
+import pytest
+
 from scholarflow.cli import main
 from scholarflow.sinks.exports import read_export
 from tests.building import rows_of, write_files
@@ -41,6 +43,16 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
     ]
 
 
+def test_following_ends_with_an_error_if_a_file_is_unreadable(spark, tmp_path, capsys):
+    root = write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1"}]})
+    # The damage is made up for the test: an error page saved under a data file's name.
+    (tmp_path / "in/venues/d/b.gz").write_text("<html>Not found</html>")
+    store = ["--store", str(tmp_path / "store"), "--version", "v1"]
+    with pytest.raises(SystemExit, match="1 files could not be read"):
+        main(["follow", "--snapshot", root, "--entities", "venues", *store])
+    assert "venues/d/b.gz" in capsys.readouterr().out
+
+
 def test_a_ready_made_job_writes_its_result(spark, sample_dir, tmp_path):
     main(["run", "citing_works", "--tables", sample_dir, "--out", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["id", "doi", "publication_year", "abstract"]

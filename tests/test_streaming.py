@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from scholarflow.entities import AUTHORS, VENUES, WORKS
 from scholarflow.ingest.loader import load_snapshot
+from scholarflow.ingest.reconciling import file_states
 from scholarflow.search.indexing import tokenize_texts
 from scholarflow.sinks.datasets import Dataset
 from scholarflow.streaming import indexes, loads, monitors
@@ -74,6 +75,32 @@ def test_files_may_arrive_in_any_order(spark, store, tmp_path, stopping_after_wr
     assert rows_of(store.rejects.read(), "path", "line_no", "record") == [("venues/d/z.gz", 2, "broken")]
 
 
+def test_a_damaged_file_stops_no_other_and_is_loaded_once_restored(spark, store, tmp_path, set_conf):
+    set_conf({"spark.sql.files.ignoreCorruptFiles": "true"})
+    merged = table(spark, MERGES, [])
+    files = {"venues/d/a.gz": [{"id": "V0"}, "broken"], "venues/d/b.gz": [{"id": f"V{n}"} for n in range(5000)]}
+    root, damaged = write_files(tmp_path / "in", files), tmp_path / "in/venues/d/b.gz"
+    whole = damaged.read_bytes()
+    # The damage is made up for the test: a download that broke off.
+    damaged.write_bytes(whole[: len(whole) // 2])
+    loads.ingest_new_files(store, VENUES, root, merged, open_schema=False)
+    states = rows_of(file_states(store, [VENUES]))
+    assert states == [("venues/d/a.gz", "rejects", 1), ("venues/d/b.gz", "unreadable", 0)]
+
+    damaged.write_bytes(whole)
+    loads.ingest_new_files(store, VENUES, root, merged, open_schema=False)
+    states = rows_of(file_states(store, [VENUES]))
+    assert states == [("venues/d/a.gz", "rejects", 0), ("venues/d/b.gz", "finished", 5000)]
+
+
+def test_a_batch_load_skips_the_files_that_the_stream_finished(spark, store, tmp_path):
+    root = write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1"}]})
+    store.unreadable.replace(table(spark, "path string, reason string", [("venues/d/a.gz", "cut off earlier")]))
+    loads.ingest_new_files(store, VENUES, root, table(spark, MERGES, []))
+    assert rows_of(file_states(store, [VENUES])) == [("venues/d/a.gz", "finished", 1)]
+    assert load_snapshot(spark, root, store.folder, store.version, [VENUES]).isEmpty()
+
+
 def test_a_late_revision_does_not_overwrite_a_newer_one(spark, store, deliver, stopping_after_writing):
     merged = table(spark, MERGES, [("works", "W5"), ("works", "")])
     with stopping_after_writing("works"):
