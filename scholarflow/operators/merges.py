@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scholarflow.entities import MERGEABLE, Entity
 from scholarflow.functions.identifiers import shorten
 from scholarflow.operators.joins import join_skewed, without_keys
+from scholarflow.scratch import materialize
 
 
 def merged_id_set(merged_ids: DataFrame) -> DataFrame:
@@ -43,6 +44,16 @@ def exclude_merged(
     return without_keys(records, merged_ids.where(F.col("entity") == entity.name).select(key).distinct(), [key])
 
 
+def merged_among(records: DataFrame, merged_ids: DataFrame, entity: Entity) -> DataFrame:
+    """The distinct short ids of the records that are merged away, found from ids alone and stored.
+
+    A merge list keeps every id ever retired, but a snapshot still holds few of them. This part can therefore be
+    broadcast long after the whole list cannot, and excluding it then shuffles no record.
+    """
+    ids = records.select(shorten("id").alias("id"))
+    return materialize(merged_ids_of(merged_ids, entity).join(ids, "id", "left_semi"))
+
+
 def flag_merged(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """Add ``is_merged`` to ``(entity, id)`` rows, which may repeat at will, given a :func:`merged_id_set`."""
     marks = merged.withColumn("is_merged", F.lit(True))

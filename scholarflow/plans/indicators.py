@@ -186,7 +186,7 @@ def approx_citation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """The words that dominate all abstracts, as candidates for a search stop list."""
-    frequent = estimates.frequent_tokens(Tables(spark, data_dir).unmerged(WORKS), min_share)
+    frequent = estimates.frequent_tokens(Tables(spark, data_dir).unmerged_in_place(WORKS), min_share)
     return frequent.withColumnRenamed("occurrences", "approx_count")
 
 

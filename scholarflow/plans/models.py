@@ -14,7 +14,7 @@ from scholarflow.sources.tables import Tables
 def classify_work_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """A field of study for every work, learned from titles and abstracts, so untagged works get one too."""
     tables = Tables(spark, data_dir)
-    return subjects.classify_fields(tables.unmerged(WORKS), tables.all(CONCEPTS))
+    return subjects.classify_fields(tables.unmerged_in_place(WORKS), tables.all(CONCEPTS))
 
 
 def predict_citations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def predict_citations(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_work_topics(spark: SparkSession, data_dir: str, n_topics: int = 12) -> DataFrame:
     """Topics found in the abstracts alone, beside each work's tagged field as a check on the tags."""
     tables = Tables(spark, data_dir)
-    works = tables.unmerged(WORKS)
+    works = tables.unmerged_in_place(WORKS)
     return subjects.cluster_topics(works, n_topics).join(work_fields(works, tables.all(CONCEPTS)), "id", "left")
 
 

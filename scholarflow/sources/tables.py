@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scholarflow.entities import Entity
 from scholarflow.functions.identifiers import shorten
-from scholarflow.operators.merges import exclude_merged
+from scholarflow.operators.joins import without_keys
+from scholarflow.operators.merges import exclude_merged, merged_among
 
 
 class Tables:
@@ -31,6 +32,11 @@ class Tables:
         """The records that were not merged away, with a short ``id`` and otherwise unchanged."""
         return self.without_merged(self.all(entity), entity)
 
+    def unmerged_in_place(self, entity: Entity) -> DataFrame:
+        """The same records for jobs that read wide columns such as abstracts: a pass over the ids spares a shuffle."""
+        records = self.all(entity)
+        return without_keys(records, merged_among(records, self["merged_ids"], entity), [records["id"]])
+
     def without_merged(self, records: DataFrame, entity: Entity) -> DataFrame:
         """Exclude merged records later in a job, once a search or projection has made the rows small."""
         return exclude_merged(records, self["merged_ids"], entity) if entity.has_merge_list else records

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from scholarflow import scratch
 from scholarflow.analytics import collaboration
+from scholarflow.entities import WORKS
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
-from tests.building import physical_plan
+from scholarflow.sources.tables import Tables
+from tests.building import physical_plan, rows_of
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,6 +54,18 @@ def test_the_matches_of_one_key_are_spread_over_tasks(spark, set_conf):
     assert largest_partition_share(joined) < 0.1
 
 
+def test_a_merge_list_too_large_to_broadcast_shuffles_no_wide_record(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    work_id = F.concat(F.lit("c/W"), "id").alias("id")
+    spark.range(10).select(work_id, F.lit("words").alias("abstract")).write.parquet(f"{tmp_path}/works.parquet")
+    retired = spark.range(3, 50_000).select(F.lit("works").alias("entity"), work_id)
+    retired.write.parquet(f"{tmp_path}/merged_ids.parquet")
+    tables = Tables(spark, str(tmp_path))
+    plain, in_place = tables.unmerged(WORKS), tables.unmerged_in_place(WORKS)
+    assert ["Exchange hashpartitioning" in physical_plan(rows) for rows in (plain, in_place)] == [True, False]
+    assert rows_of(in_place) == rows_of(plain) == [("W0", "words"), ("W1", "words"), ("W2", "words")]
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     below_the_shuffle = physical_plan(top_per_group(skewed, ["key"], ["id"], 3)).split("Exchange")[1]
     assert "WindowGroupLimit" in below_the_shuffle
