@@ -12,6 +12,8 @@ from scholarflow.scratch import job_steps, materialize
 
 # A search keeps its levels as separate tables until there are this many, and then stores them as one.
 LEVELS_PER_TABLE = 16
+# A level of up to this many nodes is looked up in the sorted edges; a larger one is joined with all of them.
+NODES_PER_LOOKUP = 1000
 
 
 def follow_chains(successors: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -54,15 +56,21 @@ def breadth_first(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node that ``(source, target)`` edges lead to from the ids in ``start``, at any depth.
 
     Returns ``(id, distance, via)``, where ``via`` is the least node of the level before that links to it.
-    Only each new level is written, never the nodes that are already known.
+    Only each new level is written, never the nodes that are already known. The edges are stored in ranges of their
+    source, so the many small levels at the start and the end of a search read only the row groups that they need.
     """
     with job_steps(edges.sparkSession, "search") as steps:
-        edges = steps.store(edges.select("source", "target"))
+        unordered = steps.store(edges.select("source", "target"))
+        edges = steps.store(unordered.orderBy("source", "target"))
+        steps.release(unordered)
         level = steps.store(start.select("id", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via")))
         levels, distance = [level], 0
-        while not level.isEmpty():
+        while first_nodes := level.select("id").take(NODES_PER_LOOKUP + 1):
             distance += 1
-            leaving = join_skewed(edges, level.select(F.col("id").alias("source")), "source", "left_semi")
+            if len(first_nodes) <= NODES_PER_LOOKUP:
+                leaving = edges.where(F.col("source").isin([node.id for node in first_nodes]))
+            else:
+                leaving = join_skewed(edges, level.select(F.col("id").alias("source")), "source", "left_semi")
             reached = leaving.groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
             new = reached.join(union_all(levels).select("id", "distance"), "id", "left").where(F.isnull("distance"))
             if len(levels) > LEVELS_PER_TABLE:

@@ -114,8 +114,10 @@ def test_long_chains_end_and_cycles_are_recognised(spark):
     assert_same_rows(paths.follow_chains(table(spark, "id string, successor string", links)).collect(), expected)
 
 
-def test_breadth_first_search_ends_on_a_ring(spark, monkeypatch):
+@pytest.mark.parametrize("nodes_per_lookup", [0, 1, 2])
+def test_breadth_first_search_ends_on_a_ring(spark, monkeypatch, nodes_per_lookup):
     monkeypatch.setattr(paths, "LEVELS_PER_TABLE", 2)
+    monkeypatch.setattr(paths, "NODES_PER_LOOKUP", nodes_per_lookup)
     ring = table(spark, "source string, target string", [*zip("abcde", "bcdea"), ("a", "z"), ("z", "c"), ("y", "a")])
     found = paths.breadth_first(table(spark, "id string", [("a",)]), ring)
     assert rows_of(found) == [("a", 0, None), ("b", 1, "a"), ("c", 2, "b"), ("d", 3, "c"), ("e", 4, "d"), ("z", 1, "a")]
