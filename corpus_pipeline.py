@@ -32,24 +32,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if not model.languages:
         return corpus.identified(docs).where(F.col("text").rlike(r"\p{L}"))
-    return corpus.only(docs, predict_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return corpus.without(docs, predict_language(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def drop_exact_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the greatest id."""
-    return corpus.only(docs, find_repeats(docs).where("kept"))
+    return corpus.without(docs, find_repeats(docs).where(~F.col("kept")))
 
 
 def drop_near_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% similarity on five-word shingles, keep the least id. Texts without words all stay."""
     groups = jaccard_components(docs, width=5, min_percent=80)
-    return corpus.only(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return corpus.without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the table ``benchmark``. An empty benchmark drops none."""
     checked = find_contamination(docs, Tables(spark, sf_dir)["benchmark"])
-    return corpus.only(docs, checked.where(~F.col("contaminated")))
+    return corpus.without(docs, checked.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

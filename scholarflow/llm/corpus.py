@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarflow.scratch import materialize
+
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One whole row for each non-null ``key``. Rows are shuffled only if some key does repeat."""
@@ -27,10 +29,14 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return identified(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more))
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among the chosen, once each, with all their columns unchanged."""
-    docs, chosen = identified(docs).alias("docs"), chosen.select("doc_id").alias("chosen")
-    return docs.join(chosen, F.col("docs.doc_id") == F.col("chosen.doc_id"), "left_semi")
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the dropped, once each, with all their columns unchanged.
+
+    The dropped ids are written out first, so that Spark knows their size. No text is shuffled while they are few
+    enough to broadcast, however large the corpus; beyond that, both sides are shuffled by id.
+    """
+    docs, dropped = identified(docs).alias("docs"), materialize(dropped.select("doc_id")).alias("dropped")
+    return docs.join(dropped, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
 
 
 def text_bytes(docs: DataFrame) -> int:
