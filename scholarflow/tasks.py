@@ -26,6 +26,11 @@ from scholarflow.scratch import lasting_folder
 
 type Columns = Mapping[str, object]
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch on its way to Python is held several times outside the heap, in buffers that grow by doubling. It ends with
+# the row that passes this limit, so the limit leaves room below 8 MiB.
+ARROW_BATCH_BYTES = 7 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -46,8 +51,14 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``task`` on the Arrow batches of each partition. It yields columns by name; those it omits are null."""
-    ship_package(rows.sparkSession)
+    """Run ``task`` on the Arrow batches of each partition. It yields columns by name; those it omits are null.
+
+    A session that has not chosen a size for Arrow batches is given ``ARROW_BATCH_BYTES``. A larger row stays whole.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
