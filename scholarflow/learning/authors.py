@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,16 +17,25 @@ from scholarflow.functions.arrays import bind, comma_join, names_where
 from scholarflow.functions.identifiers import short_id, short_ids
 from scholarflow.functions.text import fold, tokens
 from scholarflow.operators import overlaps
-from scholarflow.operators.joins import join_skewed
+from scholarflow.operators.joins import join_in_tiles, join_skewed, union_all
 from scholarflow.operators.merges import merged_ids_of
 from scholarflow.operators.ranking import first_per_key, top_per_group, with_position
 from scholarflow.scratch import materialize
 
-COAUTHOR, INSTITUTION, WORK = "coauthor", "institution", "work"
+COAUTHOR, COHORT, INSTITUTION, WORK = "coauthor", "cohort", "institution", "work"
 
-# In a block, each record is compared with so many of those that follow it.
+# In a block, each record forms a training pair with so many of those that follow it.
 NEIGHBOURS = 3
 
+# The field or the kind of contact that two records must share for a sign to hold. Narrow kinds come first.
+_FIELD_OF = {"same_orcid": "orcid", "same_given_name": "given_name", "same_last_institution": "last_institution"}
+_KIND_OF = {
+    "on_one_byline": WORK,
+    "shared_coauthor": COAUTHOR,
+    "shared_coauthor_in_large_team": COHORT,
+    "shared_institution": INSTITUTION,
+}
+
 
 def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``(author_id, merge_into_id, probability, evidence)`` for unmerged records that look like one person.
@@ -33,15 +44,25 @@ def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame,
     since they are the examples. Each record is proposed at most once, into one with more works (or a lesser
     id), so the proposals hold no cycle.
 
+    The model learns from pairs of alike records. The proposals are those that scoring every two unmerged records with
+    one ORCID, or one initial and surname, would give: a pair is skipped only if it cannot reach ``threshold``.
+
     Merge lists name only some duplicates, so an unlisted pair is no proof of two people. The model's scores
     are therefore divided by their mean on the known duplicates (Elkan and Noto, 2008).
     """
     profiles = materialize(_profiles(authors, merged_ids))
     contacts = materialize(_contacts(profiles, works))
-    candidates = materialize(_candidates(profiles, contacts))
-    candidates = candidates.join(_linked_by_large_teams(candidates, works), ["one", "other"], "left")
-    pairs = materialize(_with_evidence(candidates, profiles, contacts))
-    likely = _score(pairs).where(F.col("both_current") & (F.col("probability") >= threshold))
+
+    def described(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        pairs = pairs.join(_linked_by_large_teams(pairs, works), ["one", "other"], "left")
+        return materialize(_with_evidence(pairs, profiles, contacts))
+
+    examples = described(_candidates(profiles, contacts))
+    score, is_likely = _fit(examples), F.col("probability") >= threshold
+    keys = _block_keys(score(_possible_signs(examples)).where(is_likely))
+    pairs = described(_pairs_sharing(keys, profiles, contacts, works)) if keys else examples.limit(0)
+    likely = score(pairs).where(is_likely)
     return first_per_key(likely, ["one"], [F.desc("probability"), "other"]).select(
         F.col("one").alias("author_id"),
         F.col("other").alias("merge_into_id"),
@@ -98,7 +119,7 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``(one, other)`` for the records worth comparing, where ``other`` is the one that would stay.
+    """``(one, other)`` for the pairs that the model learns from, where ``other`` is the one that would stay.
 
     Records share a block by ORCID, by name, or by name and a contact. Blocks of namesakes can be huge, so each is
     sorted with alike records next to each other, and a record meets the block's leader and its own next few. That is
@@ -121,6 +142,65 @@ def _candidates(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     return pairs.select(*ends).where(F.col("one") != F.col("other")).distinct()
 
 
+def _possible_signs(pairs: DataFrame) -> DataFrame:
+    """One row for each combination of signs that two records with one ORCID or one short name might show."""
+    signs = _signs(pairs)
+    combinations = pairs.sparkSession.range(2 ** len(signs), numPartitions=1).select(
+        *[(F.col("id").bitwiseAND(1 << place) != 0).alias(name) for place, name in enumerate(signs)]
+    )
+    return combinations.where(
+        ~(F.col("same_orcid") & F.col("different_orcid"))
+        & ~(F.col("same_given_name") & F.col("different_given_name"))
+        & (F.col("same_orcid") | ~F.col("different_surname_or_initial"))
+        & (F.col("shared_coauthor") | ~F.col("several_shared_coauthors"))
+    )
+
+
+def _block_keys(combinations: DataFrame) -> list[list[str]]:
+    """Lists of fields with at most one kind of contact. A pair with any of these signs shares all of some list."""
+    keys = set()
+    for holds in combinations.select(*_FIELD_OF, *_KIND_OF).collect():
+        fields = [field for sign, field in _FIELD_OF.items() if holds[sign]]
+        kinds = [kind for sign, kind in _KIND_OF.items() if holds[sign]]
+        keys.add(frozenset(fields + kinds[:1] + ([] if holds["same_orcid"] else ["short_name"])))
+    return sorted(sorted(key) for key in keys if not any(wider < key for wider in keys))
+
+
+def _pairs_sharing(keys: list[list[str]], profiles: DataFrame, contacts: DataFrame, works: DataFrame) -> DataFrame:
+    """``(one, other)`` for every two unmerged records that agree in one of the keys. Large blocks meet in tiles."""
+    current = profiles.where("current")
+    if any(COHORT in key for key in keys):
+        contacts = contacts.union(materialize(_cohorts_met(contacts, works)))
+
+    def blocks_by(key: list[str]) -> DataFrame:
+        rows = current
+        for kind in set(key) & set(_KIND_OF.values()):
+            met = contacts.where(F.col("kind") == kind).select("id", F.col("contact").alias(kind))
+            rows = join_skewed(met, rows, "id")
+        # Blocks whose hashes collide only add pairs, which are judged by their own signs.
+        return rows.dropna(subset=key).select(F.xxhash64(F.lit("/".join(key)), *key).alias("block"), "precedence")
+
+    blocks = materialize(union_all(map(blocks_by, keys)))
+    pairs = join_in_tiles(blocks.toDF("block", "one"), blocks.toDF("block", "other"), "block")
+    ends = [F.col(side)["id"].alias(side) for side in ("one", "other")]
+    return pairs.where(F.col("one") > F.col("other")).select(*ends).distinct()
+
+
+def _cohorts_met(contacts: DataFrame, works: DataFrame) -> DataFrame:
+    """``(id, kind, contact)`` rows with the cohorts, by large teams, of everyone on an author's bylines.
+
+    Two authors have met the same cohort if they have a common coauthor who is in any large team.
+    """
+    teams = overlaps.as_sets(works.where(F.size("authorships.author.id") > overlaps.LARGE_SET), links.author_ids())
+    cohorts = overlaps.cohorts(teams)
+    present = cohorts.sets.select("id", "cohort")
+    together = join_in_tiles(present, present.toDF("id", "met"), "id").select("cohort", "met").distinct()
+    in_large = join_in_tiles(cohorts.members, materialize(together), "cohort").select("member", "met")
+    close = contacts.where(F.col("kind") == COAUTHOR).select("id", F.col("contact").alias("member"))
+    in_small = join_skewed(close, cohorts.members, "member").select("id", "cohort")
+    return in_small.union(in_large).distinct().select("id", F.lit(COHORT), "cohort").toDF(*contacts.columns)
+
+
 def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
     """The pairs, with ``via_large_team``, that have a common coauthor whom at least one of them met in a large team.
 
@@ -147,7 +227,7 @@ def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
 
 
 def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add ``known``, ``both_current`` and one boolean column per sign for or against being one person."""
+    """Add ``known`` and one boolean column per sign for or against being one person."""
     listed = contacts.select("id", F.concat_ws("/", "kind", "contact").alias("member"))
     kind = F.substring_index("member", "/", 1)
     shared = (
@@ -180,25 +260,25 @@ def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -
         "one",
         "other",
         agree("person").alias("known"),
-        (F.col("one_is.current") & F.col("other_is.current")).alias("both_current"),
         *[F.coalesce(holds, F.lit(False)).alias(name) for name, holds in signs.items()],
     )
 
 
 def _signs(pairs: DataFrame) -> list[str]:
-    return pairs.drop("one", "other", "known", "both_current").columns
+    return pairs.drop("one", "other", "known").columns
 
 
-def _score(pairs: DataFrame) -> DataFrame:
-    """Add ``probability``. Pairs are first counted by their signs, so the model iterates over few rows."""
+def _fit(pairs: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``probability``. Pairs are counted by their signs, so the model iterates over few rows."""
     signs = _signs(pairs)
     assembler = VectorAssembler(inputCols=signs, outputCol="features")
     patterns = materialize(pairs.groupBy(F.col("known").cast("int").alias("label"), *signs).count())
     if any(patterns.where(F.col("label") == label).isEmpty() for label in (0, 1)):
-        return pairs.withColumn("probability", F.lit(0.0))
+        return lambda rows: rows.withColumn("probability", F.lit(0.0))
     patterns = assembler.transform(patterns)
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4).fit(patterns)
     score = vector_to_array(F.col("probability"))[1]
     duplicates = model.transform(patterns.where(F.col("label") == 1))
     on_known = duplicates.agg(F.sum(score * F.col("count")) / F.sum("count")).first()[0]
-    return model.transform(assembler.transform(pairs)).withColumn("probability", F.least(score / on_known, F.lit(1.0)))
+    probability = F.least(score / on_known, F.lit(1.0))
+    return lambda rows: model.transform(assembler.transform(rows)).withColumn("probability", probability)

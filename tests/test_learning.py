@@ -146,6 +146,31 @@ def test_live_duplicates_are_compared_although_another_record_leads_their_block(
     assert rows_of(pairs) == [("A2", "A1"), ("A3", "A1"), ("A3", "A2")]
 
 
+def test_duplicates_are_found_however_many_namesakes_sort_between_them(spark):
+    def author(key, name, orcid=None, works_count=1):
+        stated = {"orcid": orcid, "works_count": works_count, "last_known_institution": {"id": "I1"}}
+        return {"id": key, "display_name": name, **stated}
+
+    def large_team(member, coauthor):
+        return work(f"W{member}", [member, coauthor, *(f"{member}x{n}" for n in range(70))])
+
+    # Past merges teach that a common coauthor in large teams marks a duplicate.
+    surnames = ["Arbo", "Belu", "Cado", "Demi", "Eski", "Faro"]
+    rows = [author(f"{name}1", f"Mia {name}", f"o/{name}") for name in surnames]
+    rows += [author(f"{name}2", f"M. {name}") for name in surnames]
+    teams = [large_team(f"{name}{n}", f"B{name}") for name in surnames for n in (1, 2)]
+    merged = [("authors", f"{name}2", f"{name}1") for name in surnames]
+
+    rows += [author(f"N{n}", f"J{letter}n Wang", f"o/5{n}", 9) for n, letter in enumerate("abcdefgh")]
+    rows += [author("A1", "Jing Wang", "o/8", 2), author("A2", "J. Wang")]
+    rows += [author("A3", "Jun Wang", "o/9", 2), author("A4", "J. Wang")]
+    teams += [large_team("A1", "B1"), large_team("A2", "B1"), large_team("A3", "B2"), work("W4", ["A4", "B2"])]
+
+    merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", merged)
+    proposals = authors.propose_merges(records(spark, AUTHORS, rows), records(spark, WORKS, teams), merges)
+    assert rows_of(proposals, "author_id", "merge_into_id") == [("A2", "A1"), ("A4", "A3")]
+
+
 def test_every_coauthor_counts_in_teams_of_any_size(spark):
     crowd = [f"B{n}" for n in range(200)]
     bylines = {"W1": list("abcdefgh"), "W2": ["x", *crowd, "w"], "W3": ["y", "B100"], "W4": ["z", "a"]}
