@@ -3,7 +3,7 @@
 Documents and items are reduced to templates (:mod:`scholarflow.llm.templates`), and their windows are joined by hash.
 Windows at one distance from each other form an alignment. It counts if its slots are consistent: what is one value in
 the item is one value in the document, and different names stay different. Literal windows are joined as well, so a
-copy in other letter case is found too.
+copy in other letter case is found too. What they cover always counts, whatever the slots around them hold.
 
 A bit filter of fixed size keeps nearly all windows of the corpus from being shuffled. It cannot hide a match, and a
 larger benchmark only lets more windows through to the join.
@@ -39,7 +39,8 @@ class Matching:
 
     Windows are ``window`` tokens long, and must cover ``min_tokens`` tokens of an item, or all of a shorter one. An
     item of fewer than ``shortest_item`` tokens could occur by chance and is not searched for. At least
-    ``min_consistency`` of an alignment's distinct substitutions must be free of conflict.
+    ``min_consistency`` of an alignment's distinct substitutions must be free of conflict, or else only its literal
+    windows count.
     """
 
     window: int = 8
@@ -136,15 +137,23 @@ def _passing(keys: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
 
 
 def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
-    """``(doc_id, item_id, n_tokens, pairs)``, where ``pairs`` has each covered item position with both its tokens."""
+    """``(doc_id, item_id, n_tokens, pairs)``, where ``pairs`` has each covered item position with both its tokens.
+
+    An alignment whose slots conflict is reduced to its literal windows.
+    """
 
     def pair(token: Column, index: Column) -> Column:
         own = F.col("doc_tokens")[index]
         return F.struct((F.col("position") + index).alias("position"), token.alias("item"), own.alias("doc"))
 
+    def covered(windows: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(windows)))
+
+    window = F.transform("tokens", pair)
     distance = F.col("doc_position") - F.col("position")
     aligned = hits.repartition("doc_id").groupBy("doc_id", "item_id", "n_tokens", distance)
-    aligned = aligned.agg(F.array_distinct(F.flatten(F.collect_list(F.transform("tokens", pair)))).alias("pairs"))
+    literal = F.when(F.forall(window, _is_unchanged), window)
+    aligned = aligned.agg(covered(window).alias("pairs"), covered(literal).alias("literal_pairs"))
 
     slots = F.filter("pairs", lambda p: p["item"].bitwiseAND(KIND_MASK) != Kind.WORD.value)
     values = F.transform(slots, lambda p: F.struct(p["item"].alias("item"), p["doc"].bitwiseOR(KIND_MASK).alias("doc")))
@@ -152,11 +161,13 @@ def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     names = F.filter(substitutions, lambda p: p["item"].bitwiseAND(KIND_MASK) == Kind.NAME.value)
     conflicts = _n_repeats(substitutions["item"]) + _n_repeats(names["doc"])
     consistent = F.size(substitutions) - conflicts >= matching.min_consistency * F.size(substitutions)
-    return aligned.withColumn("substitutions", F.array_distinct(values)).where(consistent)
+    counted = F.when(consistent, F.col("pairs")).otherwise(F.col("literal_pairs")).alias("pairs")
+    judged = aligned.withColumn("substitutions", F.array_distinct(values))
+    return judged.select("doc_id", "item_id", "n_tokens", counted)
 
 
 def _contained_items(alignments: DataFrame, matching: Matching) -> DataFrame:
-    same = F.filter("pairs", lambda p: p["item"].bitwiseOR(KIND_MASK) == p["doc"].bitwiseOR(KIND_MASK))
+    same = F.filter("pairs", _is_unchanged)
     covered, unchanged = (
         F.size(F.array_distinct(F.flatten(F.collect_set(pairs["position"])))) for pairs in (F.col("pairs"), same)
     )
@@ -165,5 +176,9 @@ def _contained_items(alignments: DataFrame, matching: Matching) -> DataFrame:
     return counted.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens)))
 
 
+def _is_unchanged(pair: Column) -> Column:
+    return pair["item"].bitwiseOR(KIND_MASK) == pair["doc"].bitwiseOR(KIND_MASK)
+
+
 def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))

@@ -51,6 +51,15 @@ def test_copies_and_reparameterised_questions_are_found(spark):
     assert [found[n][2:] for n in (0, 1, 2, 3)] == [(22, 0), (22, 0), (22, 9), (0, 0)]
 
 
+def test_a_verbatim_run_counts_although_a_slot_beside_it_conflicts(spark):
+    one_name_changed = QUESTION.format("Tom", 12, "miles", "Ann", 7, "Tom", "Anna", 3)
+    short_run = QUESTION.format("Tom", 12, "miles", "Lena", 7, "Tom", "Anna", 3)
+    texts = {1: one_name_changed, 2: one_name_changed.partition(" Anna")[0], 3: short_run}
+    result = find_contamination(documents(spark, texts), benchmark(spark, ITEMS))
+    found = by_id(result, "item_ids", "matched_tokens", "changed_slots")
+    assert found == {1: ([1], 18, 0), 2: ([1], 18, 0), 3: ([], 0, 0)}
+
+
 def test_the_sample_agrees_with_a_plain_search_for_thirteen_words(spark, sample_dir):
     def runs(text: str, length: int) -> set[tuple[str, ...]]:
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
