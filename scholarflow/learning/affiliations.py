@@ -59,7 +59,10 @@ def _authorships(works: DataFrame, institutions: DataFrame) -> DataFrame:
 
 
 def _name_matches(texts: DataFrame, institutions: DataFrame, min_share: float) -> DataFrame:
-    """``(words, predicted_id, votes, standing)``. A name is looked up only by its rarest word."""
+    """``(words, predicted_id, votes, standing)`` for every name of which a text holds ``min_share``.
+
+    A name is looked up by its rarest words, until those that remain weigh too little to reach that share.
+    """
     described = institutions.select(
         "id", _words("display_name").alias("name"), _words("geo.city").alias("city"), "works_count"
     )
@@ -73,9 +76,14 @@ def _name_matches(texts: DataFrame, institutions: DataFrame, min_share: float) -
     def total(words: Column) -> Column:
         return F.aggregate(words["weight"], F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
 
-    anchored = names.withColumn("word", F.col("weighted")[0]["word"])
+    def can_reach_share(_: Column, place: Column) -> Column:
+        return total(F.slice("weighted", place + 1, F.size("weighted"))) / total(F.col("weighted")) >= min_share
+
+    anchored = names.withColumn("word", F.explode(F.filter("weighted", can_reach_share)["word"]))
     met = join_skewed(texts.withColumn("word", F.explode("words")), anchored, "word")
-    held = total(F.filter("weighted", lambda entry: F.array_contains("words", entry["word"])))
+    common = F.filter("weighted", lambda entry: F.array_contains("words", entry["word"]))
+    # A text can meet a name under several words, but the name votes once.
+    met, held = met.where(F.col("word") == F.get(common, 0)["word"]), total(common)
     scored = met.select("words", "name", held.alias("held"), (held / total(F.col("weighted"))).alias("share"))
     standing = F.struct("held", F.arrays_overlap("city", "words").alias("in_city"), "works_count")
     return join_skewed(scored.where(F.col("share") >= min_share), places, "name").select(

@@ -206,3 +206,20 @@ def test_affiliations_are_linked_by_examples_or_by_name_and_never_by_held_out_la
         ("W5", 2, "test", "I3", None),
         ("W5", 3, "unlabelled", None, "I2"),
     ]
+
+
+def test_a_name_votes_once_even_if_a_text_lacks_its_rarest_word(spark):
+    def affiliated(key, text, *stated):
+        authorship = {"raw_affiliation_string": text, "institutions": [{"id": at} for at in stated]}
+        return {"id": key, "authorships": [authorship, authorship]}
+
+    name = "Zelma Royal Institute of Applied Marine and Polar Research"
+    institutions = records(spark, INSTITUTIONS, [{"id": "I1", "display_name": name}, {"id": "I2"}])
+    rows = [
+        affiliated("W1", name, "I2"),
+        affiliated("W2", name.replace("Zelma", "Selma")),
+        affiliated("W3", name.removeprefix("Zelma Royal")),
+        affiliated("W4", name.removeprefix("Zelma Royal Institute")),
+    ]
+    linked = affiliations.link_affiliations(records(spark, WORKS, rows), institutions).where("author_pos = 1")
+    assert rows_of(linked, "work_id", "predicted_id") == [("W1", "I2"), ("W2", "I1"), ("W3", "I1"), ("W4", None)]
