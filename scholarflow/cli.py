@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,21 @@ from pyspark.sql import functions as F
 from scholarflow.entities import ENTITY_BY_NAME, WORKS, Entity
 from scholarflow.functions.identifiers import DOI_RESOLVER
 from scholarflow.ingest.lines import LINEAGE
-from scholarflow.ingest.loader import load_snapshot
+from scholarflow.ingest.loader import load_into, load_searchable
 from scholarflow.ingest.reconciling import ledger_in_force
-from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search
+from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search, stores
 from scholarflow.reports import REPORTS, run_report
+from scholarflow.scratch import materialize
+from scholarflow.search.cursors import Cursor, SortKey
 from scholarflow.search.indexing import folded_column
-from scholarflow.search.results import rank_indexed
-from scholarflow.search.stored import Search, index_texts
+from scholarflow.search.related import related_records
+from scholarflow.search.stored import MOST_CITED, Search
 from scholarflow.session import build_session
-from scholarflow.sinks.exports import export_documents
+from scholarflow.sinks.exports import export_changes, export_documents
 from scholarflow.sinks.ledger import plan_load
+from scholarflow.sinks.retention import GRACE
 from scholarflow.sinks.store import Store
+from scholarflow.sources import mirror
 from scholarflow.sources.merge_lists import scan_merge_lists
 from scholarflow.sources.snapshot import list_data_files
 from scholarflow.streaming.loads import ingest_new_files
@@ -39,7 +45,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``plans`` package, by name."""
     return {
         name: job
-        for module in (loading, raw_records, cleaning, search, quality, indicators, networks, models)
+        for module in (loading, raw_records, cleaning, search, stores, quality, indicators, networks, models)
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -48,18 +54,14 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a snapshot, or resume a load, and show what became of its records."""
     store = _store(spark, options)
-    load_snapshot(
-        spark,
+    (load_searchable if options.index else load_into)(
+        store,
         options.snapshot,
-        options.store,
-        options.version,
         _entities(options),
         open_schema=options.open_schema,
         bytes_per_commit=_commit_bytes(options),
         remove_missing=options.remove_missing,
     )
-    if options.index:
-        index_texts(store, _entities(options))
     audit = store.audit.read().where(F.col("size").isNotNull())
     totals = [F.sum(name).alias(name) for name in audit.columns if name.startswith("n_")]
     files = [F.count("*").alias("files"), F.count_if("finished").alias("finished")]
@@ -68,8 +70,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the snapshot files that have arrived since the last run."""
-    store = _store(spark, options)
+    """Load the snapshot files that have arrived or changed since the last run."""
+    store = replace(_store(spark, options), searchable=options.index)
     for entity in _entities(options):
         merged_ids = scan_merge_lists(spark, options.snapshot, [entity])
         settings = {"open_schema": options.open_schema, "bytes_per_batch": _commit_bytes(options)}
@@ -86,8 +88,20 @@ def _fail_if_unreadable(store: Store) -> None:
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the token tables up to date with the stored records."""
-    index_texts(_store(spark, options), _entities(options))
+    """Index records that were loaded with --no-index. From then on, every write keeps the index current."""
+    for entity in _entities(options):
+        _store(spark, options).records(entity).build_index()
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a downloaded snapshot against the source's listing, and write the list of files to fetch again."""
+    entities = [ENTITY_BY_NAME[name] for name in dict.fromkeys(options.entities)]
+    report = mirror.verify_mirror(options.snapshot, spark.read.text(options.listing).toDF("path"), entities)
+    mirror.files_to_fetch(report).write.csv(options.out, header=True)
+    summary = report.groupBy("entity", "status").agg(F.count("*").alias("files"), F.sum("n_lines").alias("lines"))
+    summary.orderBy("entity", "status").show(100)
+    if n_faulty := report.where(F.col("status") != mirror.INTACT).count():
+        raise SystemExit(f"{n_faulty} files are not intact; those to fetch again are listed in {options.out}")
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,34 +114,34 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write loaded records as JSON documents for bulk indexing."""
+    """Write loaded records, or only what changed since a state, as JSON documents for bulk indexing."""
     for entity in _entities(options):
         dataset = _store(spark, options).records(entity)
-        records = dataset.read().drop(*LINEAGE, *map(folded_column, entity.folded_keywords))
-        print(export_documents(records, options.out, dataset.name))
+        hidden = [*LINEAGE, *map(folded_column, entity.folded_keywords)]
+        if options.since is None:
+            print(export_documents(dataset.read().drop(*hidden), options.out, dataset.name))
+        else:
+            print(export_changes(dataset, options.out, options.since, hidden))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold each dataset's changes into one Parquet folder, and list the folders that are no longer used."""
-    for dataset in map(_store(spark, options).records, _entities(options)):
-        dataset.compact()
-        for folder in dataset.unused_folders():
-            print(folder)
+    """Fold old changes in, expire all but the newest states, and list the files that can now be deleted."""
+    grace = timedelta(hours=options.grace_hours)
+    cleanup = _store(spark, options).maintain(options.keep, grace, _entities(options))
+    for label, paths in (("removed", cleanup.removed), ("unused", cleanup.left)):
+        for path in paths:
+            print(f"{label}\t{path}")
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the loaded works that are most relevant to some words."""
-    store = _store(spark, options)
-    index_texts(store, [WORKS])
-    best = F.broadcast(rank_indexed(store.tokens(WORKS).read(), options.query, options.top))
-    titles = store.records(WORKS).read().select("id", "display_name")
-    best.join(titles, "id").orderBy("rank").show(options.top, truncate=80)
+    best = Search.of(_store(spark, options), WORKS, options.state).ranked(options.query, options.top)
+    best.orderBy("position").show(options.top, truncate=80)
 
 
 def _find(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show one page of the loaded records that meet all given conditions, most cited first."""
-    store, entity = _store(spark, options), ENTITY_BY_NAME[options.entity]
-    found = Search.of(store, entity)
+    """Show one page of the loaded records that meet all given conditions, by default most cited first."""
+    found = Search.of(_store(spark, options), ENTITY_BY_NAME[options.entity], options.state)
     for path, *terms in options.term:
         found = found.term(path, *terms)
     for bound in _BOUNDS:
@@ -137,9 +151,22 @@ def _find(spark: SparkSession, options: argparse.Namespace) -> None:
         found = found.name(options.name)
     for query, require_all in ((options.any_word, False), (options.all_words, True)):
         if query is not None:
-            index_texts(store, [entity])
             found = found.text(query, require_all=require_all)
-    found.page(options.page, options.page_size).orderBy("position").show(options.page_size, truncate=80)
+
+    size, order = options.page_size, options.sort or MOST_CITED
+    if options.page:
+        found.page(options.page, size, order=order).orderBy("position").show(size, truncate=80)
+        return
+    page = materialize(found.page_after(options.after, size, order=order)).orderBy("position")
+    page.drop("sort_values").show(size, truncate=80)
+    for last in page.offset(size - 1).collect():
+        print(f"next page: --after {Cursor.after(last)}")
+
+
+def _related(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the works that are related to some works by DOI, venue and year, author or citation."""
+    works = Search.of(_store(spark, options), WORKS, options.state)
+    related_records(works, works.ids(*options.ids).hits).write.parquet(options.out)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     loading_options = argparse.ArgumentParser(add_help=False, parents=[snapshot])
     option = loading_options.add_argument
     option("--declared-only", dest="open_schema", action="store_false", help="skip undeclared fields")
-    option("--no-index", dest="index", action="store_false", help="leave the token tables for later")
+    option("--no-index", dest="index", action="store_false", help="do not start a search index")
     option("--commit-mb", type=int, help="compressed MiB between two records of progress; by default 128 per core")
     add(_load, loading_options).add_argument(
         "--remove-missing", action="store_true", help="remove the records of files that the snapshot no longer has"
@@ -198,12 +225,27 @@ def _parser() -> argparse.ArgumentParser:
     add(_follow, loading_options)
     add(_index, entities)
     add(_status, snapshot)
-    add(_export, entities).add_argument("--out", required=True, help="gets one folder per index")
-    add(_compact, entities)
-    searching = add(_search, store)
+    option = add(_verify).add_argument
+    option("--snapshot", required=True, help="the snapshot's root folder")
+    option("--listing", required=True, help="a text file with the source's paths, relative to that folder")
+    option("--entities", nargs="+", choices=ENTITY_BY_NAME, default=list(ENTITY_BY_NAME))
+    option("--out", required=True, help="a folder that does not exist yet")
+    option = add(_export, entities).add_argument
+    option("--out", required=True, help="gets one folder per index")
+    option("--since", type=int, help="export only the changes after this state; 0 is the empty table")
+    option = add(_compact, entities).add_argument
+    option("--keep", type=int, default=1, help="how many of the newest states stay readable")
+    option("--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="how long a reader may be at work")
+    reading = argparse.ArgumentParser(add_help=False, parents=[store])
+    reading.add_argument("--state", type=int, help="read the records as they were after this write")
+    option = add(_related, reading).add_argument
+    option("ids", nargs="+")
+    option("--out", required=True, help="a folder that does not exist yet")
+    searching = add(_search, reading)
     searching.add_argument("query")
     searching.add_argument("--top", type=int, default=20)
-    option = add(_find, store).add_argument
+    finding = add(_find, reading)
+    option = finding.add_argument
     option("entity", choices=ENTITY_BY_NAME)
     option("--term", nargs="+", action="append", default=[], metavar=("FIELD", "VALUE"), help="is one of these")
     for bound in _BOUNDS:
@@ -211,7 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--name", help="the display name, regardless of case and accents")
     option("--any-word", help="words of which the texts hold at least one")
     option("--all-words", help="words that the texts all hold")
-    option("--page", type=int, default=1)
+    option("--sort", nargs="+", type=SortKey.parse, metavar="FIELD[:desc]", help="ties go by id")
+    start = finding.add_mutually_exclusive_group()
+    start.add_argument("--page", type=int, help="the number of a page, from 1")
+    start.add_argument("--after", type=Cursor.parse, help="the cursor that the page before printed")
     option("--page-size", type=int, default=20)
     reporting = add(_report, store)
     reporting.add_argument("report", choices=sorted(REPORTS), metavar="report", help="one of: %(choices)s")

@@ -37,6 +37,7 @@ class Entity:
         capped_keywords: Fields matched exactly unless the value is too long to have a key.
         folded_keywords: Capped keywords that are matched regardless of case and accents.
         texts: Fields searched word by word.
+        ranges: Numeric fields that records are stored in order of, so that range searches skip most of them.
         has_merge_list: Whether the source publishes ids of this entity that were merged away.
     """
 
@@ -54,6 +55,7 @@ class Entity:
     capped_keywords: tuple[str, ...] = ()
     folded_keywords: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
+    ranges: tuple[str, ...] = ("cited_by_count", "works_count")
     has_merge_list: bool = True
 
     @cached_property
@@ -163,6 +165,7 @@ WORKS = Entity(
         "referenced_works",
     ),
     texts=("display_name", "abstract"),
+    ranges=("cited_by_count", "publication_year"),
 )
 
 AUTHORS = Entity(

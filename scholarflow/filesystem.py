@@ -6,6 +6,7 @@ They go through Hadoop's file system, so they reach the same stores with the sam
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The same for folders alone."""
+    store, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or () if status.isDirectory())
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, without fetching the others from the JVM."""
+    store, location = locate(spark, pattern)
+    statuses = store.globStatus(location)
+    return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     store, location = locate(spark, folder)
     return store.getContentSummary(location).getLength()
@@ -60,6 +74,33 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    store, location = locate(spark, path)
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def claim(spark: SparkSession, folder: str, name: str, content: bytes) -> bool:
+    """Make ``folder`` appear with one complete file in it, unless it exists. Tells whether this call made it.
+
+    Renaming a folder never replaces one that has files, so of several callers exactly one wins. That needs a store
+    whose renames are atomic, such as HDFS or a POSIX file system.
+    """
+    token = f"_draft-{uuid.uuid4().hex}"
+    draft = f"{folder.rpartition('/')[0]}/{token}"
+    write_bytes(spark, f"{draft}/{name}", content)
+    write_bytes(spark, f"{draft}/{token}.owner", b"")
+    store, source = locate(spark, draft)
+    target = locate(spark, folder)[1]
+    if store.exists(target) or not store.rename(source, target):
+        store.delete(source, True)
+    return store.exists(locate(spark, f"{folder}/{token}.owner")[1])
+
+
 def file_details(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
     """The path, size and modification time in epoch milliseconds of each file that matches a glob pattern."""
     store, location = locate(spark, pattern)

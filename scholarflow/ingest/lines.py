@@ -1,140 +1,228 @@
-"""Turn one batch of snapshot lines into stored records, for batch and streaming loads alike."""
+"""Turn one batch of snapshot files into stored records, for batch and streaming loads alike."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
 from scholarflow.ingest import open_schema as open_schemas
-from scholarflow.ingest.screening import BLANK, screen
+from scholarflow.ingest.open_schema import RESIDUAL, widen_records, widened_columns
+from scholarflow.ingest.screening import REASONS, screen
+from scholarflow.ingest.shapes import OpenSchema
 from scholarflow.operators.cleaning import clean
-from scholarflow.operators.columns import with_column_once
-from scholarflow.operators.conform import apply_types
+from scholarflow.operators.columns import few_rows, with_column_once
+from scholarflow.operators.conform import apply_types, types_in_force
 from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import flag_merged
 from scholarflow.operators.nested import without_paths
-from scholarflow.operators.parsing import IRREGULAR, fits_schema
-from scholarflow.operators.ranking import first_per_key
+from scholarflow.operators.parsing import IRREGULAR
 from scholarflow.scratch import write_and_read
 from scholarflow.search.indexing import with_folded_keys
 from scholarflow.sinks.store import Store
+from scholarflow.sources import snapshot
+from scholarflow.sources.gzip_files import without_bytes
 
 Cleaner = Callable[[DataFrame, Entity], DataFrame]
 
-# Stored with every record: its source file and a hash of its line.
-LINEAGE = ("_path", "_digest")
+# Stored with every record: its source file, a hash of its line, and the members that its columns cannot give back.
+LINEAGE = ("_path", "_digest", RESIDUAL)
 _BOOKKEEPING = ("_serial", "_fault", "_line")
 
+# Rows that the first pass holds back: a line that may widen the schema, and the note that a file is damaged.
+_ASIDE, _DAMAGE = "aside", "damage"
+# Spark's error conditions for a file that a scan could not find or read to its end.
+_READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+# In a smaller batch, setting every line aside costs less than a look ahead.
+MIN_BYTES_TO_LOOK_AHEAD = 4 << 20
+
+
+class Loaded(NamedTuple):
+    """``(entity, id, path, digest, serial, fault, line, is_merged)`` for the lines of all readable files, of which only
+    the faulty have their text, and the reason for each file that is ``unreadable``."""
+
+    judged: DataFrame
+    unreadable: dict[str, str]
+
+
+class _Parsed(NamedTuple):
+    schema: OpenSchema
+    records: DataFrame
+    judged: DataFrame
+
 
 @dataclass(frozen=True)
 class Load:
-    """Where lines go and by which rules. ``merged`` is a ``merged_id_set``."""
+    """Where the files below ``root`` go, and by which rules. ``merged`` is a ``merged_id_set``.
+
+    Spark's own text scan gives up at the first damaged file. A ``guarded`` load unpacks files itself and notes damage
+    as it goes, so every file is read once. Any other load does so only after such a failure.
+    """
 
     store: Store
+    root: str
     merged: DataFrame
     open_schema: bool = True
     cleaner: Cleaner = clean
+    guarded: bool = False
 
-    def write_lines(self, lines: DataFrame, entity: Entity, scratch: str, files: DataFrame | None = None) -> DataFrame:
-        """Write the sound records among ``(path, line, serial)`` rows to the entity's dataset.
+    def write_files(self, entity: Entity, sizes: Mapping[str, int], scratch: str) -> Loaded:
+        """Write the sound records of some files, given with their sizes, to the entity's dataset.
 
-        Lines are read, parsed and cleaned once and stay where they are. Under an open schema, those that the declared
-        fields do not cover are set aside, and parsed when it is known what they hold. Which lines are merged away,
-        repeated or already stored is decided on a narrow table of ids. Those exceptions are written out, so that
-        Spark knows their size: if they are few enough to broadcast, no whole record is ever shuffled.
-
-        ``files`` has the ``path`` of every file that was read, in case some of them have no lines any more.
-
-        Returns:
-            ``(entity, id, path, digest, serial, fault, line, is_merged)`` for every line, kept in the folder
-            ``scratch``. Only faulty and irregular lines have their text.
+        Lines are read, parsed and cleaned once and stay where they are. Under an open schema, the few that show a new
+        field or type are set aside, and parsed when it is known what they hold. Which lines are merged away, repeated
+        or already stored is decided on a narrow table of ids, kept in the folder ``scratch``. Those exceptions are
+        written out, so that Spark knows their size: if they are few enough to broadcast, no record is ever shuffled.
         """
+        spark = self.store.spark
         with ExitStack() as cached:
+            parsed = self._first_pass(entity, sizes, scratch, cached)
+            n_aside, unreadable = self._held_back(parsed.judged, sizes)
+            parsed = parsed._replace(
+                records=parsed.records.where(~F.col("_path").isin(list(unreadable))),
+                judged=parsed.judged.where(~F.col("path").isin(list(unreadable))),
+            )
+            if n_aside:
+                parsed = self._second_pass(parsed, n_aside, scratch, cached)
 
-            def parse(rows: DataFrame, schema: StructType, kept: Column, name: str) -> tuple[DataFrame, DataFrame]:
-                records = self._cleaned(rows, entity, schema, kept).persist(StorageLevel.DISK_ONLY)
-                cached.callback(records.unpersist)
-                return records, self._judged(records, entity, f"{scratch}/{name}")
-
-            schema, line = entity.schema, F.col("line")
-            covered = fits_schema(line, schema) if self.open_schema else F.lit(True)
-            split = with_column_once(lines, "aside", F.when(~covered, line))
-            declared = split.withColumn("line", F.when(F.isnull("aside"), line).otherwise(""))
-            cleaned, screened = parse(declared, schema, F.col("aside"), "declared")
-
-            was_set_aside = F.col("fault").eqNullSafe(BLANK) & line.isNotNull()
-            aside = screened.where(was_set_aside).select("entity", "path", "line", "serial")
-            if self.open_schema and not aside.isEmpty():
-                schema = open_schemas.learn_schema(aside, entity, self.store.fields(entity))
-                more_cleaned, more_screened = parse(aside, schema, line, "open")
-                cleaned = more_cleaned.unionByName(cleaned, allowMissingColumns=True)
-                screened = more_screened.unionByName(screened.where(~was_set_aside))
-
-            sound = screened.where(F.isnull("fault"))
-            paths = (screened if files is None else files).select("path").distinct()
+            records, sound = parsed.records.where(F.isnull("_fault")), parsed.judged.where(F.isnull("fault"))
+            state = self._make_room(records, parsed.schema)
+            paths = few_rows(spark, "path string", [(path,) for path in sizes if path not in unreadable])
             _, exceptions = side_by_side(
-                self.store.spark,
+                spark,
                 lambda: self._note_sources(sound, paths, entity),
-                lambda: write_and_read(self._exceptions(sound, entity), f"{scratch}/exceptions"),
+                lambda: write_and_read(self._exceptions(sound, entity, state), f"{scratch}/exceptions"),
             )
-            records = cleaned.where(F.isnull("_fault"))
-            if self.open_schema:
-                open_schemas.migrate(
-                    self.store.records(entity), entity, records.schema, lambda: self._reparsed(entity, schema)
-                )
-            self._write(records, sound, exceptions, entity)
-        return screened
-
-    def _cleaned(self, lines: DataFrame, entity: Entity, schema: StructType, kept: Column) -> DataFrame:
-        schema = without_paths(schema, entity.drop) if self.cleaner is clean else schema
-        doubtful = F.col(IRREGULAR) | F.col("fault").isNotNull()
-        raw = screen(lines.withColumn("entity", F.lit(entity.name)), [entity], schema).select(
+            self._write(records, sound, exceptions, entity, state)
+        return Loaded(parsed.judged, unreadable)
+
+    def _first_pass(self, entity: Entity, sizes: Mapping[str, int], scratch: str, cached: ExitStack) -> _Parsed:
+        schema = self._expected_schema(entity, sizes)
+
+        def attempt(guarded: bool) -> _Parsed:
+            lines = snapshot.read_noting_damage(self.store.spark, self.root, sizes, guarded)
+            return self._parse(lines, schema, f"{scratch}/{'guarded' if guarded else 'plain'}", cached, final=False)
+
+        try:
+            return attempt(self.guarded)
+        except (Py4JJavaError, PySparkException) as error:
+            if self.guarded or not any(failure in str(error) for failure in _READ_FAILURES):
+                raise
+        return attempt(True)
+
+    def _expected_schema(self, entity: Entity, sizes: Mapping[str, int]) -> OpenSchema:
+        """The fields known so far. A look at some first lines adds those that the source now puts on every line."""
+        if not self.open_schema:
+            return OpenSchema(entity)
+        schema = open_schemas.known_schema(entity, self.store.fields(entity))
+        if sum(sizes.values()) < MIN_BYTES_TO_LOOK_AHEAD:
+            return schema
+        head = snapshot.first_lines(self.store.spark, self.root, sizes, open_schemas.SEED_LINES)
+        unseen = head.where(schema.may_widen(schema.residual(F.col("line")))).withColumn("entity", F.lit(entity.name))
+        if unseen.isEmpty():
+            return schema
+        return open_schemas.learn_schema(unseen, entity, self.store.fields(entity), n_lines=open_schemas.SEED_LINES)
+
+    def _held_back(self, judged: DataFrame, sizes: Mapping[str, int]) -> tuple[int, dict[str, str]]:
+        """The number of lines that were set aside, and the reason for each unreadable file."""
+        fault = F.col("fault")
+        files = judged.groupBy("path").agg(F.count_if(fault == _ASIDE), F.max(F.when(fault == _DAMAGE, F.col("line"))))
+        found = {path: (n_aside, reason) for path, n_aside, reason in files.collect()}
+        unreadable = {path: reason for path, (_, reason) in found.items() if reason}
+        unreadable |= without_bytes(self.store.spark, self.root, sorted(sizes.keys() - found.keys()))
+        return sum(n_aside for n_aside, reason in found.values() if not reason), unreadable
+
+    def _second_pass(self, first: _Parsed, n_aside: int, scratch: str, cached: ExitStack) -> _Parsed:
+        entity, is_aside = first.schema.entity, F.col("fault").eqNullSafe(_ASIDE)
+        aside = first.judged.where(is_aside).select("entity", "path", "line", "serial")
+        schema = open_schemas.learn_schema(aside, entity, self.store.fields(entity), n_lines=n_aside)
+        more = self._parse(aside, schema, f"{scratch}/aside", cached, final=True)
+        earlier = self._widened(first.records, more.records, schema)
+        records = more.records.unionByName(earlier, allowMissingColumns=True)
+        return _Parsed(schema, records, more.judged.unionByName(first.judged.where(~is_aside)))
+
+    def _parse(self, lines: DataFrame, schema: OpenSchema, folder: str, cached: ExitStack, final: bool) -> _Parsed:
+        """Unless the schema is ``final``, damage and lines that may widen it are held back, with their text."""
+        entity, line = schema.entity, F.col("line")
+        held = text = F.lit(None).cast("string")
+        if self.open_schema:
+            lines = with_column_once(lines, "residual", schema.residual(line))
+        if not final:
+            may_widen = schema.may_widen(F.col("residual")) if self.open_schema else F.lit(False)
+            held = F.when(F.col("damage").isNotNull(), _DAMAGE).when(may_widen, _ASIDE)
+            text = F.coalesce("damage", line)
+        is_held = F.col("held").isNotNull()
+        split = with_column_once(lines, "held", held).withColumns(
+            {"entity": F.lit(entity.name), "text": F.when(is_held, text), "line": F.when(is_held, "").otherwise(line)}
+        )
+
+        parsed = without_paths(schema.struct, entity.drop) if self.cleaner is clean else schema.struct
+        residual = F.col("residual") if self.open_schema else F.when(F.col(IRREGULAR), schema.residual(line))
+        raw = screen(split, [entity], parsed).select(
             "record.*",
             F.col("path").alias("_path"),
             F.xxhash64("line").alias("_digest"),
+            residual.alias(RESIDUAL),
             F.col("serial").alias("_serial"),
-            F.col("fault").alias("_fault"),
-            F.coalesce(kept, F.when(doubtful & ~F.col("fault").eqNullSafe(BLANK), F.col("line"))).alias("_line"),
+            F.coalesce("held", "fault").alias("_fault"),
+            F.coalesce("text", F.when(F.col("fault").isin(*REASONS), line)).alias("_line"),
         )
+        records = self._to_stored(raw, entity).persist(StorageLevel.DISK_ONLY)
+        cached.callback(records.unpersist)
+        return _Parsed(schema, records, self._judged(records, entity, folder))
+
+    def _to_stored(self, raw: DataFrame, entity: Entity) -> DataFrame:
         return with_folded_keys(apply_types(self.cleaner(raw, entity), entity.types), entity)
 
+    def _widened(self, records: DataFrame, like: DataFrame, schema: OpenSchema) -> DataFrame:
+        to_stored = partial(self._to_stored, entity=schema.entity)
+        return widen_records(records, widened_columns(records, like.schema), schema, to_stored)
+
     def _judged(self, records: DataFrame, entity: Entity, folder: str) -> DataFrame:
         """The stored narrow table of some records. Only their ids meet the merged set, which may be huge."""
-        columns = [F.col(name).alias(name[1:]) for name in (*LINEAGE, *_BOOKKEEPING)]
+        columns = [F.col(name).alias(name[1:]) for name in ("_path", "_digest", *_BOOKKEEPING)]
         narrow = records.select(F.lit(entity.name).alias("entity"), "id", *columns)
         retired = self.merged.where(F.col("entity") == entity.name)
         met = write_and_read(join_skewed(narrow.select("id"), retired, "id").distinct(), f"{folder}-merged")
         return write_and_read(flag_merged(narrow, met), folder)
 
-    def _reparsed(self, entity: Entity, schema: StructType) -> DataFrame:
-        """The stored records whose line was kept, made again from it under a wider schema."""
-        stored = self.store.records(entity).read().select("id", F.col("_path").alias("path"))
-        own = join_skewed(self.store.sources(entity).read(), stored, ["id", "path"], "left_semi")
-        lines = first_per_key(own, ["id"], [F.desc("serial")]).where(F.col("line").isNotNull()).drop("id")
-        return self._cleaned(lines, entity, schema, F.col("line")).drop(*_BOOKKEEPING)
+    def _make_room(self, records: DataFrame, schema: OpenSchema) -> int:
+        """Rewrite the stored records if new ones widen the type of a column. Returns the dataset's state after that."""
+        entity, dataset = schema.entity, self.store.records(schema.entity)
+        if not (state := dataset.last_write()) or not self.open_schema:
+            return state
+        stored = dataset.read(state)
+        if types_in_force(stored.schema, entity.types) != entity.types:
+            raise TypeError(f"{dataset.folder} was written without the declared types")
+        if not widened_columns(stored, records.schema):
+            return state
+        dataset.replace(self._widened(stored, records, schema), based_on=state)
+        return state + 1
 
     def _note_sources(self, sound: DataFrame, paths: DataFrame, entity: Entity) -> None:
-        sources, rows = self.store.sources(entity), sound.select("path", "serial", "id", "line")
+        sources, rows = self.store.sources(entity), sound.select("path", "serial", "id")
         if sources.exists() and not sources.read().join(paths, "path", "left_semi").isEmpty():
             sources.upsert(rows, replacing=paths)
         else:
             sources.insert(rows)
 
-    def _exceptions(self, sound: DataFrame, entity: Entity) -> DataFrame:
+    def _exceptions(self, sound: DataFrame, entity: Entity, state: int) -> DataFrame:
         """``(_serial, superseded)`` for the sound lines that are left out or else replace a stored record."""
         copies = sound.groupBy("id").agg(F.count("*").alias("n"), F.max(F.struct("path", "serial")).alias("last"))
         earlier = join_skewed(sound, copies.where(F.col("n") > 1), "id").where(F.col("serial") != F.col("last.serial"))
         verdicts = [lines.select("serial", F.lit(True).alias("loses")) for lines in (earlier, sound.where("is_merged"))]
-        if (dataset := self.store.records(entity)).exists():
-            stored = dataset.read()
+        if state:
+            stored = self.store.records(entity).read(state)
             origin = [(F.col(name) if name in stored.columns else F.lit(None)).alias(name) for name in LINEAGE]
             came_again = (F.col("_path") == F.col("path")) & (F.col("_digest") == F.col("digest"))
             # A stored record without a path came from an update, which is newer than any snapshot file.
@@ -144,11 +232,12 @@ class Load:
         by_line = union_all(verdicts).groupBy(F.col("serial").alias("_serial"))
         return by_line.agg(F.bool_or("loses").alias("superseded"))
 
-    def _write(self, records: DataFrame, sound: DataFrame, exceptions: DataFrame, entity: Entity) -> None:
+    def _write(self, records: DataFrame, sound: DataFrame, exceptions: DataFrame, entity: Entity, state: int) -> None:
         """Insert the new ``records`` and upsert those that beat a stored one. ``sound`` is their narrow table."""
-        dataset = self.store.records(entity)
-        existed, replacements = dataset.exists(), exceptions.where(~F.col("superseded"))
-        if not existed or not sound.join(exceptions, F.col("serial") == F.col("_serial"), "left_anti").isEmpty():
-            dataset.insert(records.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING))
-        if existed and not replacements.isEmpty():
-            dataset.upsert(records.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING))
+        dataset, replacements = self.store.records(entity), exceptions.where(~F.col("superseded"))
+        has_replacements = state and not replacements.isEmpty()
+        if not state or not sound.join(exceptions, F.col("serial") == F.col("_serial"), "left_anti").isEmpty():
+            dataset.insert(records.join(exceptions, "_serial", "left_anti").drop(*_BOOKKEEPING), based_on=state)
+            state += 1
+        if has_replacements:
+            dataset.upsert(records.join(replacements, "_serial", "left_semi").drop(*_BOOKKEEPING), based_on=state)

@@ -6,41 +6,54 @@ after their records are written, and writing the same records again changes noth
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
+from typing import Any
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
 from scholarflow.ingest import reconciling
-from scholarflow.ingest.lines import Cleaner, Load
+from scholarflow.ingest.lines import Cleaner, Load, Loaded
 from scholarflow.ingest.screening import account_for
 from scholarflow.operators.cleaning import clean
-from scholarflow.operators.columns import few_rows
 from scholarflow.operators.joins import union_all
 from scholarflow.operators.merges import merged_id_set
 from scholarflow.scratch import materialize, temporary_folder
 from scholarflow.sinks.ledger import plan_load
 from scholarflow.sinks.store import Store
-from scholarflow.sources.gzip_files import find_damage
 from scholarflow.sources.merge_lists import scan_merge_lists
-from scholarflow.sources.snapshot import list_data_files, read_listed_files
+from scholarflow.sources.snapshot import list_data_files
 
 # Progress is recorded after this many compressed bytes per core, which is a few minutes of work.
 COMMIT_BYTES_PER_CORE = 128 << 20
 FILES_PER_COMMIT = 20_000
 
+FILE_COLUMNS = ("entity", "path", "size", "modified")
+
 
 def load_snapshot(
-    spark: SparkSession,
+    spark: SparkSession, root: str, out: str, version: str, entities: Sequence[Entity] = ENTITIES, **options: Any
+) -> DataFrame:
+    """:func:`load_into` the store for ``version`` in the folder ``out``."""
+    return load_into(Store(spark, out, version), root, entities, **options)
+
+
+def load_searchable(store: Store, root: str, entities: Sequence[Entity] = ENTITIES, **options: Any) -> DataFrame:
+    """:func:`load_into` a store, and leave all its records indexed. Every later write keeps them so."""
+    read = load_into(replace(store, searchable=True), root, entities, **options)
+    for entity in entities:
+        store.records(entity).build_index()
+    return read
+
+
+def load_into(
+    store: Store,
     root: str,
-    out: str,
-    version: str,
     entities: Sequence[Entity] = ENTITIES,
     *,
     listing: DataFrame | None = None,
@@ -50,12 +63,14 @@ def load_snapshot(
     bytes_per_commit: int | None = None,
     remove_missing: bool = False,
 ) -> DataFrame:
-    """Load the files under ``root`` that the ledger in ``out`` does not show as finished for ``version``.
+    """Load the files under ``root`` that the store's ledger does not show as finished for its version.
 
     Each entity goes to the dataset ``<entity>_<version>``. Where an id occurs more than once, the greatest
     path wins and then the later line, however many runs the load takes. A record that a changed file has lost, or
-    that was merged away since, is removed, and a copy that it had displaced returns. A file that cannot be unpacked
-    is reported in ``unreadable_<version>``; it contributes nothing, stops no other file and is tried again next time.
+    that was merged away since, is removed, and a copy that it had displaced returns.
+
+    A file that has 0 bytes or cannot be unpacked is reported in ``unreadable_<version>`` and audited as unfinished. It
+    adds nothing, stops no other file and is tried again next time. Records from an earlier, sound state of it stay.
 
     Args:
         listing: The source's ``(path, size, modified)`` manifest. By default the folder is listed.
@@ -69,79 +84,67 @@ def load_snapshot(
     Returns:
         ``(entity, path, size, modified)`` of the files that this run read or tried to.
     """
-    store = Store(spark, out, version)
+    spark = store.spark
     loaded_before = [entity for entity in entities if store.sources(entity).exists()]
 
     def plan_files() -> DataFrame:
         files = list_data_files(spark, root, entities) if listing is None else listing
-        return materialize(plan_load(files, reconciling.ledger_in_force(store, entities), version, entities))
+        return materialize(plan_load(files, reconciling.ledger_in_force(store, entities), store.version, entities))
 
     def find_merged() -> DataFrame:
         listed = scan_merge_lists(spark, root, entities) if merged_ids is None else merged_ids
         return materialize(merged_id_set(reconciling.with_purged(store, listed)))
 
     plan, merged = side_by_side(spark, plan_files, find_merged)
-    load = Load(store, merged, open_schema, cleaner)
-    columns = ["entity", "path", "size", "modified"]
-    listed, pending = plan.where("status != 'deleted'").select(*columns), plan.where("to_load").select(*columns)
+    load = Load(store, root, merged, open_schema, cleaner)
+    listed, pending = (plan.where(test).select(*FILE_COLUMNS) for test in ("status != 'deleted'", "to_load"))
     if remove_missing:
         reconciling.forget_unlisted(store, loaded_before, listed)
-    load_files(load, root, entities, pending, bytes_per_commit)
+    load_files(load, entities, pending, bytes_per_commit)
     if not loaded_before:
         return pending
-
-    displaced = side_by_side(spark, *[partial(reconciling.drop_stale, store, item, merged) for item in loaded_before])
-    again = listed.join(union_all(displaced), "path", "left_semi").select(*columns)
-    load_files(load, root, entities, again, bytes_per_commit)
-    return pending.union(again).distinct()
+    return pending.union(reconcile(load, loaded_before, listed, bytes_per_commit)).distinct()
 
 
-def load_files(
-    load: Load, root: str, entities: Sequence[Entity], files: DataFrame, bytes_per_commit: int | None = None
-) -> None:
+def load_files(load: Load, entities: Sequence[Entity], files: DataFrame, bytes_per_commit: int | None = None) -> None:
     """Load ``(entity, path, size, modified)`` files in path order, recording the progress after each batch."""
-    limit = bytes_per_commit or COMMIT_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
-    for batch in _batches(files, limit):
-        in_batch = F.col("path").between(batch[0].path, batch[-1].path) if batch else F.lit(False)
-        _commit(load, root, entities, batch, files.where(in_batch))
+    for rows, batch in in_batches(files, bytes_per_commit):
+        _commit(load, entities, rows, batch)
 
 
-def _commit(load: Load, root: str, entities: Sequence[Entity], batch: Sequence[Row], files: DataFrame) -> None:
-    """Load a batch of files, all entities side by side, and then account for it."""
-    store, spark = load.store, load.store.spark
-    sizes = {item.name: {file.path: file.size for file in batch if file.entity == item.name} for item in entities}
-    damage: dict[str, str] = {}
-
-    def attempt(entity: Entity, without: Mapping[str, str], scratch: str) -> DataFrame:
-        readable = {path: size for path, size in sizes[entity.name].items() if path not in without}
-        own = files.where((F.col("entity") == entity.name) & ~F.col("path").isin(list(without)))
-        return load.write_lines(read_listed_files(spark, root, readable), entity, scratch, own)
-
-    def load_entity(entity: Entity, scratch: str) -> DataFrame:
-        # Damage is rare, so files are examined one by one only after a read has failed. Nothing is stored by then.
-        try:
-            return attempt(entity, {}, f"{scratch}/{entity.name}")
-        except (Py4JJavaError, PySparkException):
-            if not (found := find_damage(spark, root, list(sizes[entity.name]))):
-                raise
-        damage.update(found)
-        return attempt(entity, found, f"{scratch}/{entity.name}-readable")
+def reconcile(
+    load: Load, entities: Sequence[Entity], listed: DataFrame, bytes_per_commit: int | None = None
+) -> DataFrame:
+    """Remove the records that a fresh load would not store and restore those it would. Returns the files read again."""
+    steps = [partial(reconciling.drop_stale, load.store, entity, load.merged) for entity in entities]
+    again = listed.join(union_all(side_by_side(load.store.spark, *steps)), "path", "left_semi").select(*FILE_COLUMNS)
+    load_files(load, entities, again, bytes_per_commit)
+    return again
 
-    if due := [item for item in entities if sizes[item.name] or not store.records(item).exists()]:
-        with temporary_folder(spark, "load") as scratch:
-            screened = side_by_side(spark, *[partial(load_entity, entity, scratch) for entity in due])
-            if damage:
-                store.unreadable.upsert(few_rows(spark, "path string, reason string", damage.items()))
-            account_for(store, files.where(~F.col("path").isin(list(damage))), union_all(screened))
 
+def in_batches(files: DataFrame, max_bytes: int | None = None) -> Iterator[tuple[list[Row], DataFrame]]:
+    """Runs of consecutive files, fetched one at a time, each as ``(path, entity, size)`` rows and as a table.
 
-def _batches(files: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
-    """Runs of consecutive files, fetched one at a time. An empty table gives one, so that it gives empty datasets."""
-    remaining = files = files.select("path", "entity", "size")
+    An empty table gives one empty run, so that loading it gives empty datasets.
+    """
+    max_bytes = max_bytes or COMMIT_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    remaining = files
     while True:
-        page = remaining.orderBy("path").take(FILES_PER_COMMIT)
-        batch = page[: max(1, sum(total <= max_bytes for total in accumulate(file.size for file in page)))]
-        yield batch
-        if len(batch) == len(page) < FILES_PER_COMMIT:
+        page = remaining.select("path", "entity", "size").orderBy("path").take(FILES_PER_COMMIT)
+        rows = page[: max(1, sum(total <= max_bytes for total in accumulate(file.size for file in page)))]
+        yield rows, files.where(F.col("path").between(rows[0].path, rows[-1].path) if rows else F.lit(False))
+        if len(rows) == len(page) < FILES_PER_COMMIT:
             return
-        remaining = files.where(F.col("path") > batch[-1].path)
+        remaining = files.where(F.col("path") > rows[-1].path)
+
+
+def _commit(load: Load, entities: Sequence[Entity], rows: Sequence[Row], files: DataFrame) -> None:
+    """Load a batch of files, all entities side by side, and then account for it."""
+    store = load.store
+    sizes = {item.name: {file.path: file.size for file in rows if file.entity == item.name} for item in entities}
+    if due := [item for item in entities if sizes[item.name] or not store.records(item).exists()]:
+        with temporary_folder(store.spark, "load") as scratch:
+            steps = [partial(load.write_files, item, sizes[item.name], f"{scratch}/{item.name}") for item in due]
+            loaded: list[Loaded] = side_by_side(store.spark, *steps)
+            unreadable = {path: reason for result in loaded for path, reason in result.unreadable.items()}
+            account_for(store, files, union_all(result.judged for result in loaded), unreadable)

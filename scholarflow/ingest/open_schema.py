@@ -1,16 +1,13 @@
-"""Open schemas: fields that no schema names become typed columns as they arrive.
+"""Fields that no schema names become typed columns as they arrive.
 
-A new field gets the type its values have. Fractions together with integers that a double holds exactly give
-``double``, other mixes of scalars and integers beyond 64 bits give ``string``, and a mix of scalars, lists and
-objects gives ``variant``. When a type widens, stored values are made again from the lines they came from, so they
-are the same in whatever order and batches the files arrive.
+When the type of such a column widens, its stored values are made again from the JSON they came from. That JSON is the
+value itself wherever the column held it exactly, and otherwise lies in the record's ``_residual``. Values are therefore
+the same in whatever order and batches the files arrive.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,106 +15,89 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scholarflow.entities import Entity
-from scholarflow.operators.columns import column
-from scholarflow.operators.conform import types_in_force
+from scholarflow.ingest.shapes import WIDE, OpenSchema
+from scholarflow.operators.columns import column, no_rows
 from scholarflow.operators.fields import MAX_FIELDS, TooManyFields, field_shapes
 from scholarflow.operators.nested import Steps, type_at, types_agree, values_at, without_lists
-from scholarflow.operators.parsing import JSON_NAME, fits_schema
-from scholarflow.scratch import materialize
+from scholarflow.operators.parsing import JSON_NAME, parse_records
+from scholarflow.scratch import job_steps
 from scholarflow.search.indexing import folded_column
 from scholarflow.sinks.datasets import Dataset
 
-# So many lines of the first batch give a provisional schema. All others are then checked against it.
-SEED_LINES = 2000
+RESIDUAL = "_residual"
 
-# An integer that a bigint holds and a double does not.
-_WIDE = "wide_long"
-_SCALARS = {
-    "string": T.StringType(),
-    "boolean": T.BooleanType(),
-    "long": T.LongType(),
-    _WIDE: T.LongType(),
-    "double": T.DoubleType(),
-}
+# So many lines give a provisional schema. All others are then checked against it.
+SEED_LINES = 500
 
+_FIELDS = "steps array<string>, json_type string, first_seen timestamp"
 
-@dataclass
-class _Shape:
-    """What was seen at one place in the records. The child under the key None is a list's elements."""
 
-    json_types: set[str] = field(default_factory=set)
-    children: dict[str | None, _Shape] = field(default_factory=lambda: defaultdict(_Shape))
+def known_schema(entity: Entity, known: Dataset) -> OpenSchema:
+    """The entity's schema, widened by the fields that ``known`` holds."""
+    return _schema_for(entity, known.read(), MAX_FIELDS) if known.exists() else OpenSchema(entity)
 
 
-def learn_schema(lines: DataFrame, entity: Entity, known: Dataset, limit: int = MAX_FIELDS) -> T.StructType:
-    """The entity's schema, widened by the fields in ``lines`` and those that ``known`` holds from before.
+def learn_schema(
+    lines: DataFrame, entity: Entity, known: Dataset, limit: int = MAX_FIELDS, n_lines: int | None = None
+) -> OpenSchema:
+    """Add the fields in ``(entity, line)`` rows to ``known``, and return the schema with all of them.
 
-    ``known`` is updated. Fields are ordered by when they first arrived, so earlier columns keep their place.
-    An underscore is appended to a name that differs from an earlier one only in case, and to a top-level
-    name that starts with one, as bookkeeping columns do.
-
-    Only lines that do not fit the fields known so far are taken apart, so a settled schema costs almost nothing.
+    Fields are ordered by when they first arrived, so earlier columns keep their place. Only a seed of the lines is
+    taken apart, and after it those that show something which the seed did not.
 
     Raises:
         TooManyFields: If there are more than ``limit`` fields. Nothing is stored then.
     """
-    maps = [item.name for item in entity.schema if isinstance(item.dataType, T.MapType)]
-
-    def shapes_in(some_lines: DataFrame) -> DataFrame:
-        bits = F.col("n_bits")
-        json_type = F.when(bits > 63, "string").when(bits > 53, _WIDE).otherwise(F.col("json_type"))
-        shapes = field_shapes(some_lines, opaque=[*maps, *entity.drop])
-        return shapes.select("steps", json_type.alias("json_type"), F.lit(arrival).alias("first_seen"))
-
-    def schema_for(shapes: DataFrame) -> T.StructType:
-        places = shapes.groupBy("steps").agg(
-            F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since")
-        )
-        rows = places.orderBy("since", "steps").select("steps", "types").take(limit + 1)
-        if len(rows) > limit:
-            raise TooManyFields(entity.name, limit)
-        return _with_distinct_names(widen(entity.schema, rows), top_level=True)
-
-    arrival = datetime.now(UTC)
-    before = known.read() if known.exists() else materialize(shapes_in(lines.limit(SEED_LINES)))
-    seen = before.unionByName(shapes_in(lines.where(~fits_schema(F.col("line"), schema_for(before)))))
-    seen = materialize(seen.groupBy(*known.key).agg(F.min("first_seen").alias("first_seen")))
-    schema = schema_for(seen)
-    known.replace(seen)
+    opaque = [*(item.name for item in entity.schema if isinstance(item.dataType, T.MapType)), *entity.drop]
+    arrival, bits = F.lit(datetime.now(UTC)).alias("first_seen"), F.col("n_bits")
+    json_type = F.when(bits > 63, "string").when(bits > 53, WIDE).otherwise(F.col("json_type")).alias("json_type")
+
+    with job_steps(known.spark, "fields") as steps:
+
+        def extended(fields: DataFrame, some_lines: DataFrame) -> DataFrame:
+            both = fields.union(field_shapes(some_lines, opaque).select("steps", json_type, arrival))
+            return steps.store(both.groupBy(*known.key).agg(F.min("first_seen").alias("first_seen")))
+
+        seen = extended(known.read() if known.exists() else no_rows(known.spark, _FIELDS), lines.limit(SEED_LINES))
+        schema = _schema_for(entity, seen, limit)
+        if n_lines is None or n_lines > SEED_LINES:
+            seen = extended(seen, lines.where(schema.may_widen(schema.residual(F.col("line")))))
+            schema = _schema_for(entity, seen, limit)
+        known.replace(seen)
     return schema
 
 
-def widen(schema: T.StructType, shapes: Iterable[tuple[Sequence[str | None], Iterable[str]]]) -> T.StructType:
-    """Add ``(steps, JSON types)`` shapes to a schema. Fields that it already has keep their types."""
-    root = _Shape()
-    for steps, json_types in shapes:
-        place = root
-        for step in steps:
-            place = place.children[step]
-        place.json_types.update(json_types)
-    return _type_for(root, schema)
+def widened_columns(records: DataFrame, schema: T.StructType) -> list[str]:
+    """The columns to which ``schema`` gives another type. New fields are not among them: they need no rewrite."""
+    shared = [item for item in records.schema if item.name in schema.names]
+    return [item.name for item in shared if not types_agree(item.dataType, schema[item.name].dataType)]
 
 
-def migrate(dataset: Dataset, entity: Entity, schema: T.StructType, reparse: Callable[[], DataFrame]) -> None:
-    """Rewrite a dataset if ``schema`` widens the type of a stored field. New fields need no rewrite.
+def widen_records(
+    records: DataFrame, columns: Sequence[str], schema: OpenSchema, to_stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give columns of stored records the values that parsing their lines under a wider schema would give.
 
-    ``reparse`` gives the records that have undeclared values, made again from their lines.
+    This is one projection. ``to_stored`` cleans raw records and passes other columns on.
     """
-    if not dataset.exists():
-        return
-    stored = dataset.read()
-    if types_in_force(stored.schema, entity.types) != entity.types:
-        raise TypeError(f"{dataset.folder} was written without the declared types")
-    changed = [
-        schema[item.name]
-        for item in stored.schema
-        if item.name in schema.names and not types_agree(schema[item.name].dataType, item.dataType)
-    ]
-    if changed:
-        remade = materialize(reparse()) if "_path" in stored.columns else stored.select("id").limit(0)
-        others = stored.join(remade.select("id"), "id", "left_anti")
-        retyped = others.withColumns({item.name: _through_json(item) for item in changed})
-        dataset.replace(retyped.unionByName(remade, allowMissingColumns=True))
+    if not columns:
+        return records
+    if RESIDUAL not in records.columns:
+        records = records.withColumn(RESIDUAL, F.lit(None).cast("string"))
+    whole = records.select(F.struct("*").alias("_stored"), F.col(RESIDUAL).alias("line"))
+    reparsed = to_stored(parse_records(whole, schema.struct).select("record.*", "_stored"))
+    stored = F.col("_stored")
+
+    def is_in_residual(name: str) -> Column:
+        member = schema.struct[name].metadata.get(JSON_NAME, name) if name in schema.struct.names else name
+        return F.coalesce(F.array_contains(F.json_object_keys(stored[RESIDUAL]), member), F.lit(False))
+
+    # These values were exact under their old types. Where they are not under the new ones, they join the residual.
+    exact = F.to_json(F.struct(*[F.when(~is_in_residual(name), stored[name]).alias(name) for name in columns]))
+    retyped = F.from_json(exact, T.StructType([reparsed.schema[name] for name in columns]))
+    values = {name: F.when(is_in_residual(name), column(name)).otherwise(retyped[name]) for name in columns}
+    values[RESIDUAL] = _joined_objects(stored[RESIDUAL], schema.residual(exact))
+    return reparsed.select(*[values.get(name, stored[name]).alias(name) for name in records.columns])
 
 
 def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str] = ()) -> DataFrame:
@@ -136,44 +116,17 @@ def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str]
     return records.select("id", F.inline(listed)).withColumn("value", F.explode("values")).drop("values")
 
 
-def _type_for(shape: _Shape, declared: T.DataType | None) -> T.DataType:
-    kinds = shape.json_types | ({"list"} if None in shape.children else set())
-    if isinstance(declared, T.ArrayType) or (declared is None and kinds == {"list"}):
-        return T.ArrayType(_type_for(shape.children[None], declared and declared.elementType))
-    if isinstance(declared, T.StructType) or (declared is None and kinds == {"object"} and shape.children):
-        members = {item.name: item.dataType for item in declared or ()}
-        names = dict.fromkeys([*members, *[name for name in shape.children if name is not None]])
-        return T.StructType([T.StructField(name, _type_for(shape.children[name], members.get(name))) for name in names])
-    if declared is not None:
-        return declared
-    if not kinds <= _SCALARS.keys():
-        return T.VariantType()
-    if kinds == {"long", "double"}:
-        return T.DoubleType()
-    if kinds == {"long", _WIDE}:
-        return T.LongType()
-    return _SCALARS[kinds.pop()] if len(kinds) == 1 else T.StringType()
-
-
-def _with_distinct_names(data_type: T.DataType, top_level: bool = False) -> T.DataType:
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_distinct_names(data_type.elementType))
-    if not isinstance(data_type, T.StructType):
-        return data_type
-    renamed, taken = T.StructType(), set()
-    for item in data_type:
-        name = f"{item.name}_" if top_level and item.name.startswith("_") else item.name
-        while not name or name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        metadata = {} if name == item.name else {JSON_NAME: item.name}
-        renamed.add(name, _with_distinct_names(item.dataType), metadata=metadata)
-    return renamed
-
-
-def _through_json(target: T.StructField) -> Column:
-    json = F.to_json(F.struct(column(target.name).alias("value")))
-    return F.from_json(json, T.StructType().add("value", target.dataType))["value"]
+def _schema_for(entity: Entity, fields: DataFrame, limit: int) -> OpenSchema:
+    places = fields.groupBy("steps").agg(F.collect_set("json_type").alias("types"), F.min("first_seen").alias("since"))
+    rows = places.orderBy("since", "steps").select("steps", "types").take(limit + 1)
+    if len(rows) > limit:
+        raise TooManyFields(entity.name, limit)
+    return OpenSchema(entity, rows)
+
+
+def _joined_objects(one: Column, other: Column) -> Column:
+    both = F.concat(F.left(one, F.length(one) - 1), F.lit(","), F.substr(other, F.lit(2)))
+    return F.coalesce(both, one, other)
 
 
 def _leaves(data_type: T.DataType, steps: Steps = ()) -> list[Steps]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
+from scholarflow.ingest.open_schema import RESIDUAL
 from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.operators.merges import flag_merged
 from scholarflow.operators.parsing import misshapen_members
@@ -99,9 +100,9 @@ def file_states(store: Store, entities: Sequence[Entity]) -> DataFrame:
 
 
 def misshapen_values(store: Store, entity: Entity) -> DataFrame:
-    """``(id, path, field, value)`` for the members of loaded lines that did not have their declared shape.
+    """``(id, path, field, value)`` for the members of loaded records that did not have their declared shape.
 
-    Such a record is loaded with nulls in their place; ``value`` is the member's JSON as the source meant it.
+    Such a record is stored with nulls in their place; ``value`` is the member's JSON as the source meant it.
     """
-    kept = store.sources(entity).read().where(F.col("line").isNotNull())
-    return kept.select("id", "path", F.inline(misshapen_members(F.col("line"), entity.schema)))
+    kept = store.records(entity).read().where(F.col(RESIDUAL).isNotNull())
+    return kept.select("id", F.col("_path").alias("path"), F.inline(misshapen_members(F.col(RESIDUAL), entity.schema)))

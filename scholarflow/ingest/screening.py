@@ -7,7 +7,7 @@ An argument named ``judged`` holds screened lines to which ``flag_merged`` has a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
 from scholarflow.functions.identifiers import short_id
 from scholarflow.functions.typed import strict_cast
+from scholarflow.operators.columns import few_rows
 from scholarflow.operators.conform import misfits
 from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.nested import Steps, is_multi_valued, steps_of
@@ -126,20 +127,27 @@ def audit_files(files: DataFrame, judged: DataFrame) -> DataFrame:
     return audited.withColumn("finished", sum(F.col(f"n_{reason}") for reason in REASONS) == 0)
 
 
-def account_for(store: Store, files: DataFrame, judged: DataFrame) -> None:
+def account_for(
+    store: Store, files: DataFrame, judged: DataFrame, unreadable: Mapping[str, str] | None = None
+) -> None:
     """Store the rejects and the audit of ``(entity, path, size, modified)`` files, then mark finished ones.
 
-    Both replace those of any earlier reading of the same files. Call this only after the files' records are
-    written: a marked file is not read again.
+    Both replace those of any earlier reading of the same files. Those that are ``unreadable`` are stored with their
+    reason, audited as unfinished, and keep their earlier rejects. Call this only after the files' records are written:
+    a marked file is not read again.
     """
+    is_readable = ~F.col("path").isin(list(unreadable or ()))
+    read = files.where(is_readable).select("path")
     if store.unreadable.exists():
-        restored = store.unreadable.read().join(files, "path", "left_semi")
+        restored = store.unreadable.read().join(read, "path", "left_semi")
         if not restored.isEmpty():
             store.unreadable.delete(restored)
+    if unreadable:
+        store.unreadable.upsert(few_rows(store.spark, "path string, reason string", unreadable.items()))
     side_by_side(
         store.spark,
-        lambda: store.rejects.upsert(find_rejects(judged), replacing=files.select("path")),
-        lambda: store.audit.upsert(audit_files(files, judged)),
+        lambda: store.rejects.upsert(find_rejects(judged), replacing=read),
+        lambda: store.audit.upsert(audit_files(files, judged).withColumn("finished", F.col("finished") & is_readable)),
     )
-    finished = store.audit.read().where("finished").join(files, "path", "left_semi")
+    finished = store.audit.read().where("finished").join(read, "path", "left_semi")
     store.ledger.mark_finished(finished.withColumn("version", F.lit(store.version)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from scholarflow.functions.identifiers import short_id
 from scholarflow.ingest.screening import BAD_TYPE, NO_ID
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.conform import apply_types, misfits, types_in_force
-from scholarflow.operators.joins import unmatched_in
+from scholarflow.operators.joins import unmatched_in, with_values
 from scholarflow.operators.merges import exclude_merged, usable_merges
 from scholarflow.operators.ranking import first_per_key
 from scholarflow.search.indexing import folded_column, with_folded_keys
@@ -36,13 +38,20 @@ def load_table(store: Store, entity: Entity, records: DataFrame, merged_ids: Dat
 
 
 def apply_updates(
-    store: Store, entity: Entity, updates: DataFrame, *, merged_ids: DataFrame | None = None, keep_newer: bool = False
+    store: Store,
+    entity: Entity,
+    updates: DataFrame,
+    *,
+    merged_ids: DataFrame | None = None,
+    keep_newer: bool = False,
+    beat_snapshot: bool = False,
 ) -> None:
     """Clean a batch of delivered raw records, each with an ``update_id``, and upsert them whole.
 
     Among the updates of one record the greatest ``updated_date`` wins, then the greatest ``update_id``.
     The winner replaces the stored record; with ``keep_newer``, only if it would also win against it, which
-    makes the order of batches irrelevant. Applying a batch again changes nothing.
+    makes the order of batches irrelevant. With ``beat_snapshot`` too, only a record from another update can stay.
+    Applying a batch again changes nothing.
 
     Updates are given those of the declared types that the stored records have. One with a value that does
     not fit them, or without a usable id, goes to ``store.rejected_updates``.
@@ -60,11 +69,20 @@ def apply_updates(
         latest = unmatched_in(latest, usable_merges(merged_ids).where(F.col("entity") == entity.name), ["id"])
     side_by_side(
         store.spark,
-        lambda: dataset.upsert(latest, unless=_is_not_older if keep_newer else None),
+        lambda: dataset.upsert(latest, unless=partial(_stays, beat_snapshot) if keep_newer else None),
         lambda: store.rejected_updates(entity).upsert(refused.dropDuplicates(["update_id"])),
     )
 
 
+def purge_records(store: Store, entity: Entity, notices: DataFrame) -> None:
+    """Delete the stored records that ``(entity, id)`` merge notices retire. Later loads leave them out too."""
+    retired = usable_merges(notices).where(F.col("entity") == entity.name).select("entity", "id").distinct()
+    store.purged.upsert(retired)
+    # A merge list names every id that was ever retired. Only the stored ones should touch buckets and count as changes.
+    state = store.records(entity).state()
+    store.records(entity).delete(with_values(state.rows(), "id", retired.select("id")), based_on=state.number)
+
+
 def _as_rejects(records: DataFrame, key: Column, reason: Column) -> DataFrame:
     return records.select(key, reason.alias("reason"), F.to_json(F.struct("*")).alias("record"))
 
@@ -76,5 +94,6 @@ def revision_of(records: DataFrame) -> Column:
     return F.struct(changed.alias("changed"), update_id.cast("bigint").alias("update_id"))
 
 
-def _is_not_older(stored: DataFrame, incoming: DataFrame) -> Column:
-    return revision_of(stored) >= revision_of(incoming)
+def _stays(beat_snapshot: bool, stored: DataFrame, incoming: DataFrame) -> Column:
+    is_not_older = revision_of(stored) >= revision_of(incoming)
+    return is_not_older & revision_of(stored)["update_id"].isNotNull() if beat_snapshot else is_not_older

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Rows per side that meet in one cell of a many-to-many join.
 TILE_ROWS = 256
+# Up to so many values are handed to a scan as a filter; more are joined.
+VALUES_PER_FILTER = 1000
 
 
 def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -64,6 +66,18 @@ def join_in_tiles(
     return tiled_left.join(tiled_right.hint("merge"), cell).drop("_rows", "_columns")
 
 
+def with_values(rows: DataFrame, path: str, values: DataFrame) -> DataFrame:
+    """The rows whose value at ``path`` is in a table of one column, which should be cheap to compute twice.
+
+    A few values become a filter, by which Parquet skips row groups and pages. Many are joined, with the same result.
+    """
+    wanted = values.toDF("_wanted").dropna()
+    few = [value for (value,) in wanted.take(VALUES_PER_FILTER + 1)]
+    if len(few) <= VALUES_PER_FILTER:
+        return rows.where(F.col(path).isin(sorted(set(few))))
+    return rows.join(wanted, F.col(path) == F.col("_wanted"), "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFrame:
     """The rows whose values ``on`` are not a row of ``keys``.
 

@@ -12,7 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from scholarflow.entities import TOP_LEVEL
 from scholarflow.functions import json_values
@@ -111,6 +111,17 @@ def types_agree(one: DataType, other: DataType) -> bool:
     return one.simpleString() == other.simpleString()
 
 
+def with_fields_of[T: DataType](one: T, other: DataType) -> T:
+    """A type followed, at every depth, by the fields that only another has. The two have to agree."""
+    if isinstance(one, ArrayType):
+        return ArrayType(with_fields_of(one.elementType, other.elementType))
+    if not isinstance(one, StructType):
+        return one
+    own, more = ({item.name: item.dataType for item in side} for side in (one, other))
+    shared = {name: with_fields_of(own[name], more[name]) for name in own.keys() & more.keys()}
+    return StructType([StructField(*item) for item in (own | more | shared).items()])
+
+
 def is_multi_valued(schema: StructType, path: str | Steps) -> bool:
     """Whether a path passes through, or ends in, a list."""
     steps = steps_of(path)

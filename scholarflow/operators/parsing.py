@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
@@ -18,17 +15,6 @@ JSON_NAME = "json_name"
 # The column that marks the lines which one plain pass could not read as they are.
 IRREGULAR = "irregular"
 
-# JSON scalars that a column of each type takes without any change. Longer integers may not survive as doubles.
-_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_SCALAR_PATTERNS = {
-    "string": rf"{_TEXT}|-?\d++|true|false",
-    "boolean": "true|false",
-    "int": r"-?\d{1,9}+",
-    "bigint": r"-?\d{1,15}+",
-    "double": r"-?\d{1,15}+(?:\.\d++)?+(?:[eE][+-]?\d++)?+",
-}
-_END_OF_ITEM = r"\s*+(?:,|(?=[\]}]))"
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -65,14 +51,6 @@ def well_formed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select(F.inline(F.array_compact(F.array(record))))
 
 
-def fits_schema(line: Column, schema: StructType) -> Column:
-    """Whether a line certainly holds no field and no shape of value that the schema lacks.
-
-    This is one pass of a regular expression, far cheaper than parsing. In doubt, the answer is no.
-    """
-    return line.rlike(rf"\A\s*+{_value_pattern(_as_written(schema))}\s*+\z")
-
-
 def misshapen_members(line: Column, schema: StructType) -> Column:
     """``(field, value)``, as JSON, for each top-level member of a line that its column cannot hold whole."""
 
@@ -129,19 +107,6 @@ def _odd_record(line: Column, schema: StructType) -> Column:
     return bind(record, with_ordered_maps) if maps else record
 
 
-def _value_pattern(data_type: DataType) -> str:
-    if isinstance(data_type, ArrayType):
-        return rf"(?>\[(?:\s*+{_value_pattern(data_type.elementType)}{_END_OF_ITEM})*+\s*+\]|null)"
-    if isinstance(data_type, MapType):
-        members = {_TEXT: data_type.valueType}
-    elif isinstance(data_type, StructType):
-        members = {re.escape(json.dumps(item.name, ensure_ascii=False)): item.dataType for item in data_type}
-    else:
-        return f"(?>{_SCALAR_PATTERNS.get(data_type.simpleString(), 'null')}|null)"
-    member = "|".join(rf"{name}\s*+:\s*+{_value_pattern(inner)}" for name, inner in members.items())
-    return rf"(?>\{{(?:\s*+(?>{member}){_END_OF_ITEM})*+\s*+\}}|null)"
-
-
 def _as_written(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_as_written(data_type.elementType))

@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import Entity
 from scholarflow.functions.arrays import bind
-from scholarflow.functions.text import fold, tokens
+from scholarflow.functions.text import MAX_KEYWORD_LENGTH, fold, tokens
 from scholarflow.operators.columns import with_column_once
 from scholarflow.operators.nested import is_multi_valued, values_at
 from scholarflow.search.indexing import folded_column, lookup_key, lookup_keys, text_of
 
 
-def filter_term(records: DataFrame, entity: Entity, path: str, terms: Sequence[Any]) -> DataFrame:
+def filter_term(
+    records: DataFrame, entity: Entity, path: str, terms: Sequence[Any], *, cleaned: bool = False
+) -> DataFrame:
     """The records whose keyword or boolean field equals one of ``terms``.
 
     A field inside lists matches on any element. A folded field folds the terms too, and a value that is
     too long to have a key matches nothing. Raw and cleaned records give the same hits, and no record
-    is found by an empty term. On a plain field or a stored key the test is pushed down to the scan.
+    is found by an empty term. On a plain field or a stored key the test is pushed down to the scan, and so it is on
+    identifiers if the records are known to be ``cleaned``.
     """
-    wanted = [F.lit(term) for term in terms if term != ""]
+    too_long = [term for term in terms if path in entity.capped_keywords and len(str(term)) > MAX_KEYWORD_LENGTH]
+    wanted = [F.lit(term) for term in terms if term != "" and term not in too_long]
     wanted = list(map(fold, wanted)) if path in entity.folded_keywords else wanted
     if folded_column(path) in records.columns:
         return records.where(F.col(folded_column(path)).isin(wanted))
     if is_multi_valued(records.schema, path):
         return records.where(F.exists(lookup_keys(records, entity, path), lambda key: key.isin(wanted)))
-    return records.where(lookup_key(F.col(path), entity, path).isin(wanted))
+    is_own_key = cleaned and path not in entity.folded_keywords
+    return records.where((F.col(path) if is_own_key else lookup_key(F.col(path), entity, path)).isin(wanted))
 
 
 def filter_range(
@@ -77,11 +82,13 @@ def match_text(records: DataFrame, entity: Entity, query: str, *, require_all: b
     return _matches(counted, query_tokens(query), require_all)
 
 
-def match_indexed_text(index: DataFrame, query: str, *, require_all: bool = False) -> DataFrame:
-    """The same search on a token index, as ``(entity, id, n_matched, all_matched)``. No text is read."""
+def match_indexed_text(
+    index: DataFrame, query: str, *, require_all: bool = False, by: Sequence[str] = ("entity", "id")
+) -> DataFrame:
+    """The same search on a token index, as ``(*by, n_matched, all_matched)``. No text is read."""
     counted = (
         index.where(F.col("token").isin(query_words(index.sparkSession, query)))
-        .groupBy("entity", "id")
+        .groupBy(*by)
         .agg(F.count_distinct("token").cast("int").alias("n_matched"))
     )
     return _matches(counted, query_tokens(query), require_all)

@@ -87,29 +87,42 @@ def rank_by_relevance(
     return _best_by_bm25(materialize(counted), list(frequency), top, k1, b)
 
 
-def rank_indexed(index: DataFrame, query: str, top: int = 100, *, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """The same ranking from one entity's token table, without reading or splitting any text."""
-    frequency = {f"tf_{number}": word for number, word in enumerate(query_words(index.sparkSession, query))}
+def score_postings(
+    token_rows: DataFrame, query: str, n_texts: int, n_tokens: int, *, k1: float = 1.2, b: float = 0.75
+) -> DataFrame:
+    """The same ``(id, score)`` for all hits, from ``(token, id, tf, length)`` rows and the totals of their collection.
+
+    Only the rows of the query's words are read.
+    """
+    frequency = {f"tf_{number}": word for number, word in enumerate(query_words(token_rows.sparkSession, query))}
     sums = [F.sum(F.when(F.col("token") == word, F.col("tf")).otherwise(0)).alias(tf) for tf, word in frequency.items()]
-    return _best_by_bm25(
-        materialize(index.groupBy("id").agg(F.sum("tf").alias("length"), *sums)), list(frequency), top, k1, b
-    )
+    postings = token_rows.where(F.col("token").isin(list(frequency.values())))
+    counted = materialize(postings.groupBy("id").agg(F.max("length").alias("length"), *sums))
+    holders = counted.agg(F.count("*"), *[F.count_if(F.col(tf) > 0) for tf in frequency]).first()[1:]
+    return counted.select("id", _bm25(dict(zip(frequency, holders)), n_texts, n_tokens, k1, b).alias("score"))
+
+
+def by_score() -> Column:
+    """The order of relevance. Scores are rounded, so that the order of a sum cannot decide between equal hits."""
+    return F.round("score", 6).desc()
 
 
 def _best_by_bm25(counted: DataFrame, frequency: Sequence[str], top: int, k1: float, b: float) -> DataFrame:
     """Rank ``(id, length, *frequency)`` rows, which cover the whole collection."""
-    totals = counted.agg(
-        F.count_if(F.col("length") > 0).alias("texts"),
-        F.avg(F.nullif("length", F.lit(0))).alias("mean_length"),
-        *[F.count_if(F.col(tf) > 0).alias(tf) for tf in frequency],
+    n_tokens, n_texts, *holders = counted.agg(
+        F.sum("length"), *[F.count_if(F.col(name) > 0) for name in ("length", *frequency)]
     ).first()
+    score = _bm25(dict(zip(frequency, holders)), n_texts, n_tokens, k1, b)
+    order = [by_score(), "id"]
+    best = counted.select("id", score.alias("score")).where(F.col("score") > 0).orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "score")
+
 
-    saturation = k1 * (1 - b + b * F.col("length") / (totals["mean_length"] or 1.0))
+def _bm25(holders: Mapping[str, int], n_texts: int, n_tokens: int, k1: float, b: float) -> Column:
+    """``holders`` maps the column with each word's frequency to the number of texts that hold the word."""
+    saturation = k1 * (1 - b + b * F.col("length") / (n_tokens / n_texts if n_texts else 1.0))
     score = F.lit(0.0)
-    for tf in frequency:
-        rarity = math.log(1 + (totals["texts"] - totals[tf] + 0.5) / (totals[tf] + 0.5))
+    for tf, n_holders in holders.items():
+        rarity = math.log(1 + (n_texts - n_holders + 0.5) / (n_holders + 0.5))
         score += F.when(F.col(tf) > 0, rarity * F.col(tf) * (k1 + 1) / (F.col(tf) + saturation)).otherwise(0.0)
-
-    order = [F.round("score", 6).desc(), "id"]
-    best = counted.select("id", score.alias("score")).where(F.col("score") > 0).orderBy(*order).limit(top)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "id", "score")
+    return score

@@ -1,4 +1,8 @@
-"""Search a loaded store by term, range, name and text, using the keys and token tables that it holds."""
+"""Search a loaded store by id, term, range, name and text, reading as little of it as possible.
+
+Conditions on single values reach the Parquet scan, where statistics and bloom filters skip row groups. Words, and
+values inside lists, are first looked up in the index, and the records are then fetched by id.
+"""
 
 from __future__ import annotations
 
@@ -6,78 +10,160 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.entities import ENTITIES, Entity
-from scholarflow.ingest.loader import load_snapshot
-from scholarflow.operators.columns import few_rows
-from scholarflow.operators.ranking import Order, with_position
-from scholarflow.search import filters
-from scholarflow.search.indexing import tokenize_texts
-from scholarflow.search.results import page_results
+from scholarflow.entities import Entity
+from scholarflow.functions.text import MAX_KEYWORD_LENGTH, fold
+from scholarflow.operators.joins import with_values
+from scholarflow.operators.nested import is_multi_valued
+from scholarflow.operators.ranking import with_position
+from scholarflow.scratch import materialize
+from scholarflow.search import filters, results
+from scholarflow.search.cursors import Cursor, SortKey, page_after
+from scholarflow.search.indexing import folded_column, lookup_keys
+from scholarflow.search.live_index import IndexedState, list_keywords
 from scholarflow.sinks.store import Store
 
 SHOWN = ("display_name", "cited_by_count")
-
-
-def load_searchable(store: Store, root: str, entities: Sequence[Entity] = ENTITIES, **options: Any) -> DataFrame:
-    """Run ``load_snapshot`` with these options and leave the store ready to search. Returns the files read."""
-    read = load_snapshot(store.spark, root, store.folder, store.version, entities, **options)
-    index_texts(store, entities)
-    return read
-
-
-def index_texts(store: Store, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Build the token table of each entity with texts, unless its records are as they were last time."""
-    states = store.dataset("indexed", "entity")
-    indexed = dict(states.read().collect()) if states.exists() else {}
-    for entity in entities:
-        records = store.records(entity)
-        if entity.texts and indexed.get(entity.name) != (state := records.last_write()):
-            store.tokens(entity).replace(tokenize_texts(records.read(), entity))
-            states.upsert(few_rows(store.spark, "entity string, state string", [(entity.name, state)]))
+MOST_CITED = (SortKey("cited_by_count", descending=True),)
 
 
 @dataclass(frozen=True)
 class Search:
-    """The stored records of one entity that meet some conditions. Each method adds one and returns a new search."""
+    """The stored records of one entity that meet some conditions. Each condition returns a new, narrower search.
 
-    store: Store
-    entity: Entity
+    A search sees the records and the index of one write, whatever is written while it lasts. ``hits`` are the whole
+    records. Null and empty values match nothing. Without an index the answers are the same, but records are scanned.
+    """
+
+    index: IndexedState
     hits: DataFrame
+    narrowed: bool = False
 
     @classmethod
-    def of(cls, store: Store, entity: Entity) -> Search:
-        return cls(store, entity, store.records(entity).read())
+    def of(cls, store: Store, entity: Entity, state: int | None = None) -> Search:
+        """All records as of now, or after an earlier write."""
+        pinned = store.records(entity).state(state)
+        return cls(IndexedState(pinned, entity), pinned.rows())
 
-    def term(self, path: str, *terms: Any) -> Search:
-        """The field equals one of the terms. Names and publishers match regardless of case and accents."""
-        return replace(self, hits=filters.filter_term(self.hits, self.entity, path, terms))
+    @property
+    def entity(self) -> Entity:
+        return self.index.entity
+
+    def ids(self, *ids: str) -> Search:
+        return self.term("id", *ids)
 
     def name(self, name: str) -> Search:
         return self.term("display_name", name)
 
+    def term(self, path: str, *terms: Any) -> Search:
+        """The field, or any element in lists, equals a term. Names and publishers ignore case and accents."""
+        if path in list_keywords(self.entity):
+            return self._fetch(self.index.keywords(path).where(F.col("value").isin(list(map(str, terms)))))
+        return self._with(filters.filter_term(self.hits, self.entity, path, terms, cleaned=True))
+
+    def term_in(self, path: str, terms: DataFrame) -> Search:
+        """The same for a table of one column with any number of terms."""
+        if self._is_plain(path):
+            return self._with(with_values(self.hits, self._stored_path(path), self._keys(path, terms)))
+        return self._fetch(self._entries(path, terms))
+
+    def matches(self, path: str, terms: DataFrame) -> DataFrame:
+        """``(value, id)`` for each hit of :meth:`term_in` and each distinct key by which it was found."""
+        if self._is_plain(path):
+            return self.term_in(path, terms).hits.select(F.col(self._stored_path(path)).alias("value"), "id")
+        entries = self._entries(path, terms)
+        return entries.join(self.hits, "id", "left_semi").select("value", "id") if self.narrowed else entries
+
     def range(self, path: str, **bounds: Any) -> Search:
         """The field is ``at_least``, ``above``, ``at_most`` or ``below`` the given values."""
-        return replace(self, hits=filters.filter_range(self.hits, path, **bounds))
+        return self._with(filters.filter_range(self.hits, path, **bounds))
 
     def text(self, query: str, *, require_all: bool = False) -> Search:
-        """The texts hold any or all of the words. Only the token table is consulted."""
-        if not self.entity.texts:
-            raise ValueError(f"{self.entity.name} have no text fields")
-        found = filters.match_indexed_text(self.store.tokens(self.entity).read(), query, require_all=require_all)
-        return replace(self, hits=self.hits.join(found.select("id"), "id", "left_semi"))
-
-    def page(self, number: int, size: int = 100, columns: Sequence[str] = SHOWN, order: Order = ()) -> DataFrame:
-        """One page of hits, counted from 1, with their ``position``. By default the most cited come first."""
-        return page_results(self.hits.select("id", *columns), order or _most_cited(), (number - 1) * size, size)
-
-    def pages(self, size: int = 100, columns: Sequence[str] = SHOWN, order: Order = ()) -> DataFrame:
+        """The texts hold any or all of the words."""
+        return self._fetch(filters.match_indexed_text(self._tokens(), query, require_all=require_all, by=["id"]))
+
+    def ranked(self, query: str, top: int | None = None, columns: Sequence[str] = SHOWN) -> DataFrame:
+        """``(id, position, score, *columns)`` for the ``top`` hits, or all, that hold any of the words, by BM25.
+
+        Scores are relative to all records of the entity. Those that agree to six decimals are ordered by id.
+        """
+        scores = results.score_postings(self._tokens(), query, *self.index.totals())
+        if self.narrowed:
+            scores = scores.join(self.hits, "id", "left_semi")
+        order = [results.by_score()]
+        if top is None:
+            placed = with_position(scores, [*order, "id"])
+        else:
+            placed = materialize(results.page_results(scores, order, 0, top))
+        shown = self._fetch(placed).hits.select("id", *columns)
+        return placed.join(shown, "id").select("id", "position", "score", *shown.columns[1:])
+
+    def page(
+        self, number: int, size: int = 100, columns: Sequence[str] = SHOWN, order: Sequence[SortKey] = MOST_CITED
+    ) -> DataFrame:
+        """One page of hits, counted from 1, with their ``position``. Ties go by id."""
+        paged = results.page_results(self._needed(columns, order), _orders(order), (number - 1) * size, size)
+        return paged.select("id", *columns, "position")
+
+    def page_after(
+        self,
+        cursor: Cursor | None,
+        size: int = 100,
+        columns: Sequence[str] = SHOWN,
+        order: Sequence[SortKey] = MOST_CITED,
+    ) -> DataFrame:
+        """The page that follows ``Cursor.after(hit)``, or the first. It costs the same at any depth."""
+        paged = page_after(self._needed(columns, order), order, size, cursor)
+        return paged.select("id", *columns, "position", "sort_values")
+
+    def pages(
+        self, size: int = 100, columns: Sequence[str] = SHOWN, order: Sequence[SortKey] = MOST_CITED
+    ) -> DataFrame:
         """All hits, each with its ``position`` and ``page``."""
-        placed = with_position(self.hits.select("id", *columns), [*(order or _most_cited()), "id"])
+        placed = with_position(self._needed(columns, order), [*_orders(order), "id"])
         return placed.select("id", "position", F.ceil(F.col("position") / size).alias("page"), *columns)
 
+    def _with(self, hits: DataFrame) -> Search:
+        return replace(self, hits=hits, narrowed=True)
+
+    def _fetch(self, found: DataFrame) -> Search:
+        return self._with(with_values(self.hits, "id", found.select("id")))
 
-def _most_cited() -> Order:
-    return [F.desc_nulls_last("cited_by_count")]
+    def _tokens(self) -> DataFrame:
+        if not self.entity.texts:
+            raise ValueError(f"{self.entity.name} have no text fields")
+        return self.index.tokens()
+
+    def _stored_path(self, path: str) -> str:
+        return folded_column(path) if path in self.entity.folded_keywords else path
+
+    def _is_plain(self, path: str) -> bool:
+        """Whether each record has its one key for this field in a column."""
+        if path in self.entity.folded_keywords:
+            return folded_column(path) in self.hits.columns
+        return path not in list_keywords(self.entity) and not is_multi_valued(self.hits.schema, path)
+
+    def _keys(self, path: str, terms: DataFrame) -> DataFrame:
+        term = F.col("term")
+        usable = terms.toDF("term").where(term.cast("string") != "")
+        if path in self.entity.capped_keywords:
+            usable = usable.where(F.length(term) <= MAX_KEYWORD_LENGTH)
+        return usable.select(fold(term)) if path in self.entity.folded_keywords else usable
+
+    def _entries(self, path: str, terms: DataFrame) -> DataFrame:
+        if path in list_keywords(self.entity):
+            entries = self.index.keywords(path)
+        else:
+            keys = F.array_distinct(lookup_keys(self.hits, self.entity, path))
+            entries = self.hits.select(F.explode(keys).alias("value"), "id")
+        return with_values(entries, "value", self._keys(path, terms))
+
+    def _needed(self, columns: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+        paths = ["id", *columns, *(key.path for key in order)]
+        return self.hits.select(*dict.fromkeys(path.partition(".")[0] for path in paths))
+
+
+def _orders(order: Sequence[SortKey]) -> list[Column]:
+    return [key.order for key in order]

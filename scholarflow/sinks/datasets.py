@@ -1,91 +1,165 @@
-"""Keyed tables on plain Parquet that can be replaced, upserted into and deleted from.
+"""Keyed tables on plain Parquet that can be replaced, upserted into, deleted from and read as of an earlier write.
 
-Parquet has no transactions, so nothing is ever overwritten. Each write adds a numbered folder, which counts
-only once Spark has put ``_SUCCESS`` in it::
+Nothing is ever overwritten. A write adds folders, and takes effect when its manifest enters the log::
 
-    works_2022_10_31/00000001-base/      the whole content, sorted by key within each file
-    works_2022_10_31/00000002-inserts/   more rows, with new keys
-    works_2022_10_31/00000003-upserts/   rows that may replace earlier ones
-    works_2022_10_31/00000004-deletes/   keys that are removed, possibly beside upserted rows
+    works_2022_10_31/_log/00000003/manifest.json
+    works_2022_10_31/00000001-base-5e0c.../       the whole content, one range of keys per file
+    works_2022_10_31/00000002-upserts-91af.../    rows that may replace earlier ones
+    works_2022_10_31/00000003-deletes-07b2.../    keys that are removed
 
-A write that stops halfway leaves the previous state readable. A batch of changes costs its own size, not
-the table's. Use one writer per dataset at a time.
+A batch of changes costs its own size, not the table's. A write that stops halfway changes nothing, and of two writes
+at the same time one raises ``ConcurrentWrite``. An index is written in the same commit as the rows it describes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
+from dataclasses import replace
+from datetime import timedelta
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scholarflow import filesystem
-from scholarflow.operators.joins import join_skewed, unmatched_in, without_keys
-from scholarflow.operators.nested import types_agree
-from scholarflow.operators.ranking import first_per_key
+from scholarflow.operators.joins import join_skewed, union_all, unmatched_in
+from scholarflow.operators.nested import types_agree, with_fields_of
 from scholarflow.scratch import temporary_folder, write_and_read
-
-# Changes are folded into a new base once they outweigh half of the rest, so that a row is rewritten
-# only a few times in its life. Opening a folder is charged as reading FOLDER_BYTES.
-FOLDER_BYTES = 4 << 20
-MIN_BYTES_TO_COMPACT = 64 << 20
-
-_BASE, _INSERTS, _UPSERTS, _DELETES = _KINDS = ("base", "inserts", "upserts", "deletes")
-_CHANGES = (_UPSERTS, _DELETES)
+from scholarflow.sinks import compaction, retention
+from scholarflow.sinks.layout import Layout
+from scholarflow.sinks.manifests import (
+    BASE,
+    BUCKETS,
+    CHANGES,
+    DELETES,
+    EXCHANGES,
+    INSERTS,
+    UPSERTS,
+    ConcurrentWrite,
+    ExpiredState,
+    Log,
+)
+from scholarflow.sinks.retention import GRACE, Cleanup
+from scholarflow.sinks.states import Draft, State, last_change_per_key
+
+
+class Index(Protocol):
+    """Tables that are derived from a dataset's rows and committed together with them."""
+
+    def follow(self, draft: Draft, added: DataFrame | None, displaced: DataFrame | None) -> None:
+        """Retire what was derived from the rows with the ``displaced`` keys, and derive from the ``added`` rows."""
+
+    def tidy(self, draft: Draft) -> None:
+        """Rewrite whatever has become costly to read, if anything has."""
 
 
 class Dataset:
     """A table in ``folder`` that is unique on ``key``. Key columns must not be null.
 
-    With ``in_ranges``, each write is sorted as a whole, so that a lookup by key skips nearly all of its files.
+    Once a dataset has an ``index``, every write keeps it current. With ``always_indexed`` the next write starts one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ("id",), in_ranges: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = ("id",),
+        layout: Layout = Layout(),
+        index: Index | None = None,
+        always_indexed: bool = False,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.key = list(key)
-        self.in_ranges = in_ranges
+        self.layout = layout
+        self._index = index
+        self._always_indexed = always_indexed
 
     @property
     def name(self) -> str:
-        return _name(self.folder)
+        return self.folder.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self.last_write() > 0
 
-    def last_write(self) -> str | None:
-        """Names the current state, for telling whether something derived from it is out of date."""
-        return max(map(_name, self._live_folders()), default=None)
+    def last_write(self) -> int:
+        """The number of writes so far, which names the current state. A write that changed nothing counts too."""
+        return self._latest().number
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
-        folders = self._live_folders()
-        if not folders:
+    def kept_states(self) -> range:
+        manifest = self._latest().manifest
+        return range(manifest.oldest, manifest.newest + 1)
+
+    def state(self, number: int | None = None) -> State:
+        """The rows and the index after a write, by default the last.
+
+        Raises:
+            ExpiredState: If that state is no longer kept.
+        """
+        latest = self._latest()
+        if not latest.number:
             raise FileNotFoundError(f"no finished write in {self.folder}")
-        changes = [folder for folder in folders if folder.endswith(_CHANGES)]
-        rows = self._scan([folder for folder in folders if not folder.endswith(_CHANGES)])
-        if not changes:
-            return rows
-        log = self._scan(changes)
-        latest = first_per_key(log, self.key, [F.desc("_write"), "_deleted"])
-        untouched = without_keys(rows, log.select(*self.key), [F.col(name) for name in self.key])
-        written = latest.where(~F.col("_deleted")).drop("_write", "_deleted")
-        return untouched.unionByName(written, allowMissingColumns=True)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which are unique on the key, the whole content."""
-        self._write(rows, _BASE)
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new, which then cost nothing to merge. Creates the dataset."""
-        folders = self._live_folders()
-        if not folders or any(folder.endswith(_DELETES) for folder in folders):
+        if number is None:
+            return latest
+        if not 1 <= number <= latest.number:
+            raise LookupError(f"{self.name} has no state {number}; its last write is {latest.number}")
+        if number < latest.manifest.oldest:
+            raise ExpiredState(f"state {number} of {self.name} has expired; the oldest is {latest.manifest.oldest}")
+        return replace(latest, number=number)
+
+    def read(self, state: int | None = None) -> DataFrame:
+        """The rows as of now, or after an earlier write. Later writes do not affect the returned DataFrame."""
+        return self.state(state).rows()
+
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """What turns state ``since`` into state ``until``: the last change of each key that was written in between.
+
+        A row has the number of its ``_write``, and either the new values or, if ``_deleted``, only the key. State 0 is
+        the empty table. Only the changes are read, unless a write in between replaced the whole content.
+        """
+
+        def as_changes(rows: DataFrame, number: int, deleted: bool = False) -> DataFrame:
+            return rows.withColumns({"_deleted": F.lit(deleted), "_write": F.lit(number)})
+
+        last = self.state(until)
+        if not since:
+            return as_changes(last.rows(), last.number)
+        if (first := self.state(since)).number > last.number:
+            raise ValueError(f"state {since} comes after state {last.number}")
+        if any(since < number <= last.number for number in last.manifest.replaced):
+            gone = first.rows().select(*self.key).join(last.rows(), self.key, "left_anti")
+            deleted = as_changes(gone, last.number, deleted=True)
+            return as_changes(last.rows(), last.number).unionByName(deleted, allowMissingColumns=True)
+        written = [part for part in last.manifest.parts if since < part.since <= last.number]
+        feed = [last.scan_changes([part for part in written if part.kind in CHANGES])]
+        for number in sorted({part.since for part in written if part.kind == INSERTS}):
+            feed.append(as_changes(last.scan(replace(last, number=number).new_parts(INSERTS)), number))
+        return last_change_per_key(union_all(feed), self.key)
+
+    def replace(self, rows: DataFrame, *, based_on: int | None = None) -> None:
+        """Make ``rows``, which are unique on the key, the whole content.
+
+        ``based_on`` names the state that the rows were derived from; the write fails if that is no longer the last.
+        """
+        before = self._latest(based_on)
+        with ExitStack() as scratch:
+            if self.layout.in_ranges:
+                # The ranges come from a sample, which would compute the rows a second time.
+                folder = scratch.enter_context(temporary_folder(self.spark, "unsorted"))
+                rows = write_and_read(rows, f"{folder}/rows")
+                rows = self.layout.sorted_into_buckets(rows, self.key, filesystem.size_in_bytes(self.spark, folder))
+            self._write(before, rows, BASE)
+
+    def insert(self, rows: DataFrame, *, based_on: int | None = None) -> None:
+        """Add rows whose keys are new in state ``based_on``, and so cost nothing to merge. Creates the dataset."""
+        before = self._latest(based_on)
+        if before.parts(DELETES, EXCHANGES):
             # A key that was deleted has to outrank its deletion.
-            self.upsert(rows)
+            self._write(before, rows.withColumn("_deleted", F.lit(False)), UPSERTS)
         else:
-            self._check_types(rows, self.read())
-            self._add(rows, _INSERTS)
+            self._write(before, rows, INSERTS if before.number else BASE)
 
     def upsert(
         self,
@@ -93,6 +167,7 @@ class Dataset:
         *,
         unless: Callable[[DataFrame, DataFrame], Column] | None = None,
         replacing: DataFrame | None = None,
+        based_on: int | None = None,
     ) -> None:
         """Insert ``rows``, which are unique on the key, replacing stored rows whole. Creates the dataset.
 
@@ -100,85 +175,127 @@ class Dataset:
             unless: Given the stored and the incoming table, the condition under which a stored row stays.
             replacing: Stored rows that match a row of this table on all its columns are deleted in the same
                 write, unless ``rows`` brings them again.
+            based_on: The state that has to be the last one still.
         """
-        if not self.exists():
-            self.replace(rows)
+        before = self._latest(based_on)
+        if not before.number:
+            self.replace(rows, based_on=0)
             return
-        stored = self.read()
-        self._check_types(rows, stored)
+        self._schema_after(before, rows)
         if unless:
+            stored = before.rows()
             rows = unmatched_in(rows, stored, self.key, unless(stored, rows))
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
-            outdated = join_skewed(stored, replacing, replacing.columns, "left_semi")
+            outdated = join_skewed(before.rows(), replacing, replacing.columns, "left_semi")
             changes = changes.unionByName(self._deletions(outdated), allowMissingColumns=True)
-        self._add(changes, _UPSERTS if replacing is None else _DELETES)
+        self._write(before, changes, UPSERTS if replacing is None else EXCHANGES)
 
-    def delete(self, keys: DataFrame) -> None:
+    def delete(self, keys: DataFrame, *, based_on: int | None = None) -> None:
         """Remove the rows with these keys. Unknown and repeated keys do no harm."""
-        self._add(self._deletions(keys).distinct(), _DELETES)
+        self._write(self._latest(based_on or self.state().number), self._deletions(keys).distinct(), DELETES)
 
-    def compact(self) -> None:
-        """Fold all changes into a new base, which any Parquet reader can use as it is."""
-        if len(self._live_folders()) > 1:
-            self.replace(self.read())
+    def build_index(self) -> None:
+        """Index the current rows, unless they have an index. This is no new state."""
+        if self._index and not (state := self.state()).is_indexed:
+            draft = Draft(state, self.layout)
+            self._start_index(draft)
+            draft.commit()
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and unfinished writes. They may be deleted when no job is using the dataset."""
-        return sorted(set(self._folders()) - set(self._live_folders()))
+    def compact(self, through: int | None = None) -> None:
+        """Fold the changes up to a state, by default all, into the buckets that hold their keys. No state changes."""
+        self._tidy(self.state(through), fold=True)
 
-    def _check_types(self, rows: DataFrame, stored: DataFrame) -> None:
+    def expire(self, keep: int, grace: timedelta = GRACE) -> Cleanup:
+        """Give up all states but the newest ``keep``, and free the files that no kept state needs.
+
+        A file stays for ``grace`` after a reader could last have opened it, so it may take a later call to go. Only
+        files that this run wrote are deleted; the others are returned for their owner to remove.
+        """
+        latest = self.state()
+        if (oldest := self._oldest_to_keep(latest, keep)) > latest.manifest.oldest:
+            Draft(replace(latest, manifest=latest.manifest.without_states_before(oldest)), self.layout).commit()
+        return retention.free_space(self.spark, self.folder, grace)
+
+    def maintain(self, keep: int, grace: timedelta = GRACE) -> Cleanup:
+        """Compact up to the oldest state that is kept, so that all kept states share their buckets, and expire."""
+        self.compact(through=self._oldest_to_keep(self.state(), keep))
+        return self.expire(keep, grace)
+
+    def _latest(self, expected: int | None = None) -> State:
+        manifest = Log(self.spark, self.folder).latest()
+        if expected not in (None, manifest.newest):
+            raise ConcurrentWrite(f"{self.name} went from state {expected} to {manifest.newest} meanwhile")
+        return State(self.spark, self.folder, tuple(self.key), manifest, manifest.newest)
+
+    def _write(self, before: State, rows: DataFrame, kind: str) -> None:
+        number, schemas = before.number + 1, before.manifest.schemas
+        schema = rows.schema if kind == BASE else self._schema_after(before, rows.drop("_deleted"))
+        if not schemas or schema.json() != schemas[-1][1]:
+            schemas = (*schemas, (number, schema.json()))
+        draft = Draft(replace(before, number=number), self.layout)
+        draft.amend(newest=number, schemas=schemas)
+
+        if kind == BASE:
+            draft.supersede(before.parts())
+            draft.amend(replaced=(*before.manifest.replaced, number))
+        if kind in CHANGES:
+            changes = draft.add_rows(rows.withColumn("_write", F.lit(number)), kind)
+            draft.touch([bucket for bucket in before.parts(*BUCKETS) if bucket.touched is None], changes)
+        else:
+            draft.add_rows(rows, kind)
+        self._update_index(draft, before)
+        draft.commit()
+
+        # The write has taken effect. If another writer is faster now, tidying is left to that one.
+        with suppress(ConcurrentWrite):
+            self._tidy(draft.state, fold=compaction.folding_pays(draft.state))
+
+    def _update_index(self, draft: Draft, before: State) -> None:
+        if self._index and before.is_indexed:
+            self._index.follow(draft, draft.state.added(), draft.state.displaced())
+        elif self._index and self._always_indexed:
+            self._start_index(draft)
+        elif before.is_indexed:
+            # A writer that cannot keep the index current must not leave it to be searched.
+            draft.supersede([part for part in draft.state.parts() if part.kind not in (*BUCKETS, *CHANGES)])
+            draft.amend(indexed_since=None)
+
+    def _start_index(self, draft: Draft) -> None:
+        self._index.follow(draft, draft.state.rows(), None)
+        draft.amend(indexed_since=draft.state.number)
+
+    def _tidy(self, state: State, fold: bool) -> None:
+        if state.number < state.manifest.rewritten:
+            return
+        draft = Draft(state, self.layout)
+        if fold:
+            compaction.fold_changes(draft)
+        compaction.merge_small_writes(draft)
+        if self._index and state.is_indexed:
+            self._index.tidy(draft)
+        if draft.state.manifest.parts != state.manifest.parts:
+            draft.commit()
+
+    def _schema_after(self, before: State, rows: DataFrame) -> StructType:
         """Rows may bring new fields, but another type for a stored one would make the dataset unreadable."""
-        for name in set(rows.columns) & set(stored.columns):
-            if not types_agree(rows.schema[name].dataType, stored.schema[name].dataType):
-                raise TypeError(f"column {name} has another type in {self.folder}")
+        for item in rows.schema:
+            if item.name in before.schema.names and not types_agree(item.dataType, before.schema[item.name].dataType):
+                raise TypeError(f"column {item.name} has another type in {self.folder}")
+        return with_fields_of(before.schema, rows.schema)
 
     def _deletions(self, keys: DataFrame) -> DataFrame:
         return keys.select(*self.key, F.lit(True).alias("_deleted"))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """Folders may differ in their columns but the files of one do not, so one file each gives the schema."""
-        patterns = list(map(filesystem.escape_glob, folders))
-        samples = [f"{pattern}/part-00000-*" for pattern in patterns]
-        return self.spark.read.schema(self.spark.read.parquet(*samples, mergeSchema=True).schema).parquet(*patterns)
-
-    def _add(self, rows: DataFrame, kind: str) -> None:
-        self._write(rows, kind)
-        sizes = {folder: filesystem.size_in_bytes(self.spark, folder) for folder in self._live_folders()}
-        changed = sum(size for folder, size in sizes.items() if folder.endswith(_CHANGES))
-        if changed + FOLDER_BYTES * len(sizes) > max((sum(sizes.values()) - changed) / 2, MIN_BYTES_TO_COMPACT):
-            self.compact()
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(_name(folder).split("-")[0]) for folder in self._folders()), default=0)
-        if kind in _CHANGES:
-            rows = rows.withColumn("_write", F.lit(number))
-        with ExitStack() as scratch:
-            if self.in_ranges:
-                # The ranges come from a sample, which would compute the rows a second time.
-                folder = scratch.enter_context(temporary_folder(self.spark, "unsorted"))
-                ordered = write_and_read(rows, f"{folder}/rows").orderBy(*self.key)
-            else:
-                ordered = rows.sortWithinPartitions(*self.key)
-            writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.folder}/{number:08d}-{kind}")
-
-    def _folders(self, holding: str = "") -> list[str]:
-        pattern = f"{filesystem.escape_glob(self.folder)}/[0-9]*-{{{','.join(_KINDS)}}}{holding}"
-        return [path.removesuffix(holding) for path in filesystem.glob(self.spark, pattern)]
-
-    def _live_folders(self) -> list[str]:
-        finished = self._folders(holding="/_SUCCESS")
-        bases = [index for index, folder in enumerate(finished) if folder.endswith(_BASE)]
-        return finished[bases[-1] :] if bases else []
+    @staticmethod
+    def _oldest_to_keep(latest: State, keep: int) -> int:
+        if keep < 1:
+            raise ValueError("at least the current state has to be kept")
+        return max(latest.number - keep + 1, latest.manifest.oldest)
 
 
 def publish(rows: DataFrame, folder: str, key: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """Make ``rows`` the content of the dataset in ``folder``, and return them as read from there."""
-    dataset = Dataset(rows.sparkSession, folder, key, in_ranges)
+    dataset = Dataset(rows.sparkSession, folder, key, Layout(in_ranges=in_ranges))
     dataset.replace(rows)
     return dataset.read()
-
-
-def _name(folder: str) -> str:
-    return folder.rsplit("/", 1)[-1]

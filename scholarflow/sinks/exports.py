@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow import filesystem
 from scholarflow.operators.documents import to_documents
+from scholarflow.sinks.datasets import Dataset
 
 # The size of one bulk request.
 DOCUMENTS_PER_FILE = 1_000
@@ -41,6 +44,17 @@ def export_documents(records: DataFrame, out: str, index: str, per_file: int = D
     return folder
 
 
+def export_changes(dataset: Dataset, out: str, since: int, hidden: Sequence[str] = ()) -> str:
+    """Export what brings a search server from state ``since`` of a dataset to its last, and return the folder.
+
+    Written records are exported as above, without the ``hidden`` columns. A deleted one gives a document with only its
+    id and the ``_op_type`` ``delete``. The folder is ``<out>/changes_<since>_<last>/<dataset>``.
+    """
+    last = dataset.last_write()
+    changes = dataset.changes(since, last).withColumn("_op_type", F.when(F.col("_deleted"), "delete"))
+    return export_documents(changes.drop("_deleted", "_write", *hidden), f"{out}/changes_{since}_{last}", dataset.name)
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """``(index_name, doc_id, members, document)`` for each document in an export folder."""
     tags = F.from_json("value", "_index string, _id string")

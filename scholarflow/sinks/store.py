@@ -2,46 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from scholarflow.entities import Entity
+from scholarflow.concurrency import side_by_side
+from scholarflow.entities import ENTITIES, Entity
+from scholarflow.search.live_index import LiveIndex, single_keywords
 from scholarflow.sinks.datasets import Dataset
+from scholarflow.sinks.layout import Layout
 from scholarflow.sinks.ledger import Ledger
+from scholarflow.sinks.retention import GRACE, Cleanup
 
 
 @dataclass(frozen=True)
 class Store:
-    """The datasets of one ``version``, such as ``2022_10_31``, in the output ``folder``."""
+    """The datasets of one ``version``, such as ``2022_10_31``, in the output ``folder``.
+
+    Attributes:
+        searchable: Give records a search index when they are written. One that they have is kept current either way.
+        rows_per_group: The records that a lookup reads or skips together.
+        bucket_bytes: The size of the files that a compaction rewrites or leaves alone.
+    """
 
     spark: SparkSession
     folder: str
     version: str
+    searchable: bool = False
+    rows_per_group: int = 10_000
+    bucket_bytes: int = Layout.bucket_bytes
 
-    def dataset(self, name: str, *key: str, in_ranges: bool = False) -> Dataset:
+    def dataset(self, name: str, *key: str, layout: Layout = Layout()) -> Dataset:
         """The dataset ``<name>_<version>``."""
-        return Dataset(self.spark, f"{self.folder}/{name}_{self.version}", key, in_ranges)
+        return Dataset(self.spark, self._folder_of(name), key, layout)
 
     def records(self, entity: Entity) -> Dataset:
-        """An entity's cleaned records, by short id."""
-        return self.dataset(entity.name, "id")
+        """An entity's cleaned records, by short id, together with their search index."""
+        layout = Layout(
+            in_ranges=True,
+            buckets=True,
+            cluster_by=entity.ranges,
+            bloom_filters=single_keywords(entity),
+            rows_per_group=self.rows_per_group,
+            bucket_bytes=self.bucket_bytes,
+        )
+        return Dataset(self.spark, self._folder_of(entity.name), ["id"], layout, LiveIndex.of(entity), self.searchable)
 
     def fields(self, entity: Entity) -> Dataset:
         """The fields and JSON types that loads under an open schema have met."""
         return self.dataset(f"{entity.name}_fields", "steps", "json_type")
 
     def sources(self, entity: Entity) -> Dataset:
-        """The ``id`` on every sound line of every loaded file, stored or not.
-
-        The ``line`` is kept too where it has undeclared fields or values of the wrong shape, so that no later change
-        of a column's type, and no null in place of such a value, loses what the source wrote.
-        """
-        return self.dataset(f"{entity.name}_sources", "path", "serial")
-
-    def tokens(self, entity: Entity) -> Dataset:
-        """The words of an entity's texts. Each file covers one range of tokens, so a search reads few of them."""
-        return self.dataset(f"{entity.name}_tokens", "token", "id", "field", in_ranges=True)
+        """The ``id`` on every sound line of every loaded file, stored or not."""
+        return self.dataset(f"{entity.name}_sources", "path", "serial", layout=Layout(buckets=True))
 
     def rejected_records(self, entity: Entity) -> Dataset:
         """Rows of a raw table that could not be loaded."""
@@ -74,3 +90,14 @@ class Store:
     @property
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger")
+
+    def maintain(self, keep: int, grace: timedelta = GRACE, entities: Sequence[Entity] = ENTITIES) -> Cleanup:
+        """Run ``Dataset.maintain`` on the records of these entities and on all bookkeeping of their loads."""
+        kinds = (self.records, self.sources, self.fields, self.rejected_records, self.rejected_updates)
+        shared = [self.rejects, self.audit, self.unreadable, self.purged]
+        datasets = shared + [kind(entity) for entity in entities for kind in kinds]
+        jobs = [partial(dataset.maintain, keep, grace) for dataset in datasets if dataset.exists()]
+        return sum(side_by_side(self.spark, *jobs), Cleanup())
+
+    def _folder_of(self, name: str) -> str:
+        return f"{self.folder}/{name}_{self.version}"

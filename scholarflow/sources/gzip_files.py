@@ -1,47 +1,112 @@
-"""What Spark's text source cannot do with gzip files: read those it hides by name, and say which are damaged."""
+"""What Spark's file sources cannot do with gzip files, done by tasks that reach the files through Arrow.
+
+Spark hides files by their names, skips those of 0 bytes, and ends a whole scan at the first damaged one.
+"""
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scholarflow import filesystem
-from scholarflow.tasks import Columns, map_batches, open_file
+from scholarflow.operators.joins import shuffle_partitions
+from scholarflow.tasks import Columns, list_files, map_batches, open_file
 
 _BYTES_PER_READ = 4 << 20
 
 
+class NoBytes(EOFError):
+    """Even a gzip file without lines has a header, so a file of 0 bytes is a download that failed."""
+
+    def __init__(self, message: str = "the file has 0 bytes"):
+        super().__init__(message)
+
+
+_DAMAGE = (EOFError, zlib.error, gzip.BadGzipFile, FileNotFoundError, PermissionError)
+
+
+def list_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """``(path, size, modified)`` of all files directly in some folders below ``root``, in epoch milliseconds."""
+
+    def list_folder(location: str, folder: str) -> Iterator[Columns]:
+        files = list_files(location)
+        yield {
+            "path": [f"{folder}/{file.base_name}" for file in files],
+            "size": [file.size for file in files],
+            "modified": [file.mtime_ns // 1_000_000 for file in files],
+        }
+
+    n_tasks = spark.sparkContext.defaultParallelism
+    return _per_path(spark, root, folders, n_tasks, list_folder, "path string, size bigint, modified bigint")
+
+
 def read_by_name(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``(path, line)`` for files below ``root``, each read in order by one task, with Spark's line endings."""
+    """``(path, line, damage)`` for files below ``root``, each read once and in order, with Spark's line endings.
+
+    The lines of a file that cannot be unpacked to its end are followed by one row that has the reason in ``damage``.
+    """
 
     def read_file(location: str, path: str) -> Iterator[Columns]:
-        with open_file(location) as stream, gzip.open(stream, "rt", encoding="utf-8-sig", errors="replace") as text:
-            while lines := text.readlines(_BYTES_PER_READ):
-                yield {"path": [path] * len(lines), "line": [line.removesuffix("\n") for line in lines]}
+        try:
+            for lines in _runs_of_lines(location):
+                yield {"path": pa.repeat(path, len(lines)), "line": lines}
+        except _DAMAGE as error:
+            yield {"path": [path], "damage": [_reason(error)]}
 
-    return _per_file(spark, root, paths, read_file, "path string, line string")
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    lines = _per_path(spark, root, paths, n_tasks, read_file, "path string, line binary, damage string")
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def find_damage(spark: SparkSession, root: str, paths: Sequence[str]) -> dict[str, str]:
-    """The reason for each of these files that cannot be unpacked to its end."""
+def inspect_files(root: str, files: DataFrame) -> DataFrame:
+    """Unpack each ``path``, for ``n_lines`` that are not empty or only spaces, or else the ``damage``."""
+    root = filesystem.qualified(files.sparkSession, root)
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                n_lines = sum(bool(line.strip(b" ")) for lines in _runs_of_lines(f"{root}/{path}") for line in lines)
+                yield {"path": [path], "n_lines": [n_lines]}
+            except _DAMAGE as error:
+                yield {"path": [path], "damage": [_reason(error)]}
+
+    # The names are tiny and the work is not, so the number of tasks must not be left to their size.
+    dealt = files.select("path").repartition(shuffle_partitions(files), "path")
+    return map_batches(dealt, inspect, "path string, n_lines bigint, damage string")
+
+
+def without_bytes(spark: SparkSession, root: str, paths: Sequence[str]) -> dict[str, str]:
+    """The reason for each of these files that has 0 bytes."""
+    return {path: _reason(NoBytes()) for path in paths if not filesystem.size_in_bytes(spark, f"{root}/{path}")}
+
+
+def _runs_of_lines(location: str) -> Iterator[list[bytes]]:
+    with open_file(location) as stream, gzip.GzipFile(fileobj=stream, mode="rb") as content:
+        if not stream.peek(1):
+            raise NoBytes
+        block = content.read(_BYTES_PER_READ).removeprefix(codecs.BOM_UTF8)
+        while block:
+            yield (block + content.readline()).splitlines()
+            block = content.read(_BYTES_PER_READ)
 
-    def unpack(location: str, path: str) -> Iterator[Columns]:
-        try:
-            with open_file(location) as stream, gzip.GzipFile(fileobj=stream, mode="rb") as content:
-                while content.read(_BYTES_PER_READ):
-                    pass
-        except (EOFError, zlib.error, gzip.BadGzipFile, FileNotFoundError, PermissionError) as error:
-            yield {"path": [path], "reason": [f"{type(error).__name__}: {error}"]}
 
-    return dict(_per_file(spark, root, paths, unpack, "path string, reason string").collect())
+def _reason(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
 
-def _per_file(
-    spark: SparkSession, root: str, paths: Sequence[str], task: Callable[[str, str], Iterator[Columns]], schema: str
+def _per_path(
+    spark: SparkSession,
+    root: str,
+    paths: Sequence[str],
+    n_tasks: int,
+    task: Callable[[str, str], Iterator[Columns]],
+    schema: str,
 ) -> DataFrame:
     root = filesystem.qualified(spark, root)
 
@@ -50,5 +115,4 @@ def _per_file(
             for number in batch["id"].to_pylist():
                 yield from task(f"{root}/{paths[number]}", paths[number])
 
-    n_tasks = max(min(len(paths), 4 * spark.sparkContext.defaultParallelism), 1)
-    return map_batches(spark.range(0, len(paths), 1, n_tasks), run, schema)
+    return map_batches(spark.range(0, len(paths), 1, max(min(len(paths), n_tasks), 1)), run, schema)

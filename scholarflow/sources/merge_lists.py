@@ -13,7 +13,14 @@ from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.merges import usable_merges
 from scholarflow.operators.parsing import is_blank
 from scholarflow.scratch import materialize
-from scholarflow.sources.snapshot import list_gzip_files, read_lines
+from scholarflow.sources.gzip_files import NoBytes
+from scholarflow.sources.snapshot import list_gzip_files, read_listed_files
+
+MERGE_FOLDER = "merged_ids"
+
+
+def merge_folders(entities: Sequence[Entity]) -> list[str]:
+    return [f"{MERGE_FOLDER}/{entity.name}" for entity in entities if entity.has_merge_list]
 
 
 def scan_merge_lists(
@@ -23,10 +30,12 @@ def scan_merge_lists(
 
     Columns are found by name in each file's own header. Spark's CSV reader would bind all files by the
     positions in one of them, and so read wrong ids where headers differ. A cell or column that is missing
-    gives null, and a missing folder gives no rows.
+    gives null, and a missing folder gives no rows. A file that is damaged or has 0 bytes raises an error.
     """
-    folders = [f"merged_ids/{item.name}" for item in entities if item.has_merge_list]
-    lines = read_lines(root, list_gzip_files(spark, root, folders))
+    sizes = dict(list_gzip_files(spark, root, merge_folders(entities)).select("path", "size").collect())
+    if failed := sorted(path for path, size in sizes.items() if not size):
+        raise NoBytes(f"the merge list {failed[0]} has 0 bytes")
+    lines = read_listed_files(spark, root, sizes)
     first_line = [F.min("serial").alias("start"), F.min_by("line", "serial").alias("header")]
     headers = materialize(lines.groupBy("path").agg(*first_line))
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1

@@ -1,7 +1,7 @@
 """Read a snapshot folder: gzip JSON lines at ``<entity>/<folder>/<name>.gz``, exactly so deep.
 
 Paths in the returned tables are relative to the snapshot root. Spark's sources hide files whose names start with
-``.`` or ``_``. Here those are data like any other, so they are listed and read separately.
+``.`` or ``_``. Here those are data like any other, so they are read separately.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from scholarflow.operators.columns import few_rows, no_rows
 from scholarflow.operators.joins import shuffle_partitions, union_all
 from scholarflow.operators.nested import without_paths
 from scholarflow.operators.parsing import is_blank, member_of_type, parse_records, well_formed_records
-from scholarflow.sources.gzip_files import read_by_name
+from scholarflow.sources.gzip_files import list_folders, read_by_name
+from scholarflow.tasks import arrow_reaches
 
 # A file below this size is never worth a shuffle of its lines.
 MIN_BYTES_TO_SPREAD = 1 << 20
 
-_VISIBLE, _HIDDEN = "[^._]*.gz", "[._]*.gz"
+GZIP_PATH = r"\A[^/]+/[^/]+/[^/]+\.gz\z"
 
 # A session that skips bad files would let a load mark them finished.
 _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
@@ -34,8 +35,7 @@ _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 def only_data_files(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Keep the rows whose ``path`` is a data file of one of the entities, and set ``entity`` from it."""
     named = rows.withColumn("entity", F.substring_index("path", "/", 1))
-    is_data_file = F.col("path").rlike(r"\A[^/]+/[^/]+/[^/]+\.gz\z")
-    return named.where(is_data_file & F.col("entity").isin([entity.name for entity in entities]))
+    return named.where(F.col("path").rlike(GZIP_PATH) & F.col("entity").isin([entity.name for entity in entities]))
 
 
 def list_data_files(spark: SparkSession, root: str, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -44,23 +44,21 @@ def list_data_files(spark: SparkSession, root: str, entities: Sequence[Entity] =
 
 
 def list_gzip_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """``(path, size, modified)`` of the gzip files directly in some folders, given as patterns two levels deep."""
-    hidden = list_hidden_files(spark, root, folders)
-    patterns = _matching(spark, [_pattern(root, folder, _VISIBLE) for folder in folders])
-    if not patterns:
-        return hidden
-    visible = spark.read.load(patterns, format="binaryFile").select(
-        relative_path(spark, root).alias("path"), F.col("length").alias("size"), _in_utc(F.col("modificationTime"))
-    )
-    return visible.where(F.size(F.split("path", "/")) == 3).unionByName(hidden)
+    """``(path, size, modified)`` of the gzip files directly in some folders, given as patterns two levels deep.
 
-
-def list_hidden_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The same for only those files that Spark's own sources would skip."""
-    found = (file for folder in folders for file in filesystem.file_details(spark, _pattern(root, folder, _HIDDEN)))
-    rows = [("/".join(path.split("/")[-3:]), size, modified) for path, size, modified in found]
-    files = few_rows(spark, "path string, size bigint, modified bigint", rows)
-    return files.select("path", "size", _in_utc(F.timestamp_millis("modified")))
+    Files of 0 bytes and those with hidden names are included. The executors list the folders, unless only Hadoop can
+    reach their store.
+    """
+    patterns = [f"{filesystem.escape_glob(root)}/{folder}" for folder in folders]
+    if arrow_reaches(filesystem.qualified(spark, root)):
+        found = [_last_names(path, 2) for pattern in patterns for path in filesystem.folders(spark, pattern)]
+        files = list_folders(spark, root, found)
+    else:
+        details = (file for pattern in patterns for file in filesystem.file_details(spark, f"{pattern}/*.gz"))
+        rows = [(_last_names(path, 3), size, modified) for path, size, modified in details]
+        files = few_rows(spark, "path string, size bigint, modified bigint", rows)
+    modified = F.convert_timezone(None, F.lit("UTC"), F.timestamp_millis("modified"))
+    return files.where(F.col("path").rlike(GZIP_PATH)).withColumn("modified", modified)
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
@@ -86,6 +84,18 @@ def read_lines(root: str, files: DataFrame) -> DataFrame:
 def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int]) -> DataFrame:
     """``(path, line, serial)`` for exactly the files in ``sizes``, which maps paths to sizes in bytes.
 
+    A damaged file fails the job that reads it.
+    """
+    failure = F.raise_error(F.concat_ws(": ", "path", "damage"))
+    lines = read_noting_damage(spark, root, sizes, guarded=False)
+    return lines.withColumn("line", F.when(F.isnull("damage"), F.col("line")).otherwise(failure)).drop("damage")
+
+
+def read_noting_damage(spark: SparkSession, root: str, sizes: Mapping[str, int], guarded: bool) -> DataFrame:
+    """The same with the column ``damage`` of ``read_by_name``, which reads all files if ``guarded``.
+
+    Otherwise it reads only the hidden ones, and the rest is left to Spark's text scan, which fails on damage.
+
     Unpacking is several times cheaper than parsing. The lines of a file that is much more than one core's
     share of the work are therefore spread over the cluster; all other files are parsed where they are read.
     """
@@ -93,29 +103,31 @@ def read_listed_files(spark: SparkSession, root: str, sizes: Mapping[str, int])
 
     groups: dict[tuple[bool, bool], list[str]] = {(False, False): []}
     for path, size in sorted(sizes.items()):
-        groups.setdefault((path.rpartition("/")[2].startswith((".", "_")), size > limit), []).append(path)
+        groups.setdefault((guarded or _is_hidden(path), size > limit), []).append(path)
 
-    def scan(hidden: bool, oversized: bool, paths: list[str]) -> DataFrame:
-        lines = with_serial(read_by_name(spark, root, paths)) if hidden else _scan(spark, root, paths)
+    def scan(by_name: bool, oversized: bool, paths: list[str]) -> DataFrame:
+        lines = with_serial(read_by_name(spark, root, paths) if by_name else _scan(spark, root, paths))
         # Each scan numbers its lines from 0, so they are shifted apart to keep serials unique.
-        lines = lines.withColumn("serial", F.col("serial") + (oversized << 62) + (hidden << 61))
+        lines = lines.withColumn("serial", F.col("serial") + (oversized << 62) + (by_name << 61))
         return lines.repartition(shuffle_partitions(lines), "serial") if oversized else lines
 
     return union_all(scan(*kind, paths) for kind, paths in groups.items())
 
 
+def first_lines(spark: SparkSession, root: str, sizes: Mapping[str, int], n_lines: int) -> DataFrame:
+    """Some ``line`` rows from the start of the largest of these files, as a hint of what they hold. May be empty."""
+    largest = max((path for path in sizes if not _is_hidden(path)), key=sizes.get, default=None)
+    pattern = filesystem.escape_glob(f"{root}/{largest}")
+    if largest is None or not filesystem.exists(spark, pattern):
+        return no_rows(spark, "line string")
+    return spark.read.option("ignoreCorruptFiles", True).text(pattern).toDF("line").coalesce(1).limit(n_lines)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that skips no file for being old. Mirrors keep the file times of their source."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def stream_lines(spark: SparkSession, root: str, entity: Entity, bytes_per_batch: int) -> DataFrame:
-    """A stream of ``(path, line)`` over the entity's data files as they arrive, except for the hidden ones."""
-    reader = file_stream(spark).options(maxBytesPerTrigger=bytes_per_batch, **_SKIP_NOTHING)
-    lines = _with_path(reader.text(_pattern(root, f"{entity.name}/*", _VISIBLE)), root)
-    return only_data_files(lines, [entity]).drop("entity")
-
-
 def scan_snapshot(spark: SparkSession, root: str, entity: Entity, schema: StructType | None = None) -> DataFrame:
     """One entity's raw records as ``(entity, path, line, record)``, without blank lines.
 
@@ -150,24 +162,16 @@ def _scan_records(spark: SparkSession, root: str, entities: Sequence[Entity], sc
     return parse_records(lines.where(~is_blank(F.col("line"))), schema).select("entity", "path", "line", "record")
 
 
-def _pattern(root: str, folder: str, name: str) -> str:
-    return f"{filesystem.escape_glob(root)}/{folder}/{name}"
-
+def _last_names(path: str, count: int) -> str:
+    return "/".join(path.split("/")[-count:])
 
-def _in_utc(moment: Column) -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), moment).alias("modified")
 
-
-def _matching(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    return [pattern for pattern in patterns if filesystem.exists(spark, pattern)]
+def _is_hidden(path: str) -> bool:
+    return path.rpartition("/")[2].startswith((".", "_"))
 
 
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     if not paths:
-        return no_rows(spark, "path string, line string, serial bigint")
-    reader = spark.read.options(**_SKIP_NOTHING)
-    return with_serial(_with_path(reader.text([filesystem.escape_glob(f"{root}/{path}") for path in paths]), root))
-
-
-def _with_path(text: DataFrame, root: str) -> DataFrame:
-    return text.select(relative_path(text.sparkSession, root).alias("path"), F.col("value").alias("line"))
+        return no_rows(spark, "path string, line string, damage string")
+    text = spark.read.options(**_SKIP_NOTHING).text([filesystem.escape_glob(f"{root}/{path}") for path in paths])
+    return text.select(relative_path(spark, root), "value", F.lit(None).cast("string")).toDF("path", "line", "damage")

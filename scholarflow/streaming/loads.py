@@ -1,27 +1,27 @@
-"""Keep an entity's dataset current as snapshot files, revisions and merge notices arrive."""
+"""Keep an entity's dataset, and its search index, current as snapshot files, revisions and merge notices arrive."""
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from scholarflow import filesystem
 from scholarflow.entities import Entity
 from scholarflow.ingest.lines import Load
-from scholarflow.ingest.loader import COMMIT_BYTES_PER_CORE, load_files
+from scholarflow.ingest.loader import FILE_COLUMNS, in_batches, load_files, reconcile
 from scholarflow.ingest.reconciling import with_purged
-from scholarflow.ingest.screening import account_for
-from scholarflow.ingest.updates import apply_updates
-from scholarflow.operators.joins import shuffle_partitions
-from scholarflow.operators.merges import merged_id_set, usable_merges
-from scholarflow.scratch import materialize, temporary_folder
+from scholarflow.ingest.updates import apply_updates, purge_records
+from scholarflow.operators.merges import merged_id_set
+from scholarflow.scratch import materialize
 from scholarflow.sinks.store import Store
 from scholarflow.sources import snapshot
-from scholarflow.streaming.runner import run_until_drained
+from scholarflow.streaming.runner import parquet_feed, run_until_drained
+from scholarflow.tasks import arrow_reaches
 
-# Spark's error condition for a file that a scan could not read to its end.
-_READ_FAILURE = "FAILED_READ_FILE"
+_ARRIVALS = "entity string, path string, size bigint, modified timestamp_ntz, met_before boolean"
 
 
 def ingest_new_files(
@@ -33,56 +33,64 @@ def ingest_new_files(
     open_schema: bool = True,
     bytes_per_batch: int | None = None,
 ) -> None:
-    """Load the entity's files under ``root`` that earlier runs have not seen.
+    """Load the entity's files under ``root`` that earlier runs have not seen with their present size and time.
+
+    Spark's file source knows files by path alone, and never sees those with hidden names or 0 bytes. So the executors
+    list the mirror, what is new or changed enters a feed of arrivals, and that feed is the stream.
 
-    The result equals that of one batch load, whatever order the files arrive in, and so do the audit and the ledger.
-    A file that cannot be unpacked is reported in ``unreadable_<version>``, stops no other and is tried again in each
-    run. Files are known by path, so one that changes in place is not read again; ``load_snapshot`` does notice that.
+    The result equals that of one batch load, whatever order the files arrive and change in, and so do the audit and
+    the ledger. A file that has 0 bytes or cannot be unpacked is reported in ``unreadable_<version>`` and tried again in
+    each run. It stops no other file and makes none be read twice.
     """
     spark, dataset = store.spark, store.records(entity)
-    load = Load(store, materialize(merged_id_set(with_purged(store, merged_ids))), open_schema)
-    bytes_per_batch = bytes_per_batch or COMMIT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    merged = materialize(merged_id_set(with_purged(store, merged_ids)))
+    load = Load(store, root, merged, open_schema, guarded=arrow_reaches(filesystem.qualified(spark, root)))
     listed = materialize(snapshot.only_data_files(snapshot.list_data_files(spark, root, [entity]), [entity]))
+    feed = f"{dataset.folder}/_arrivals"
 
-    def load_batch(batch: DataFrame) -> None:
-        # A batch is often a handful of files, each read by one task, so their lines are spread for parsing.
-        lines = snapshot.with_serial(batch).repartition(shuffle_partitions(batch), "serial")
-        with temporary_folder(spark, "load") as scratch:
-            try:
-                judged = load.write_lines(lines, entity, scratch)
-            except (Py4JJavaError, PySparkException) as error:
-                if _READ_FAILURE not in str(error):
-                    raise
-            else:
-                account_for(store, listed.join(judged.select("path").distinct(), "path", "left_semi"), judged)
+    def load_batch(arrivals: DataFrame) -> None:
+        load_files(load, [entity], arrivals.select(*FILE_COLUMNS), bytes_per_batch)
+        if not arrivals.where("met_before").isEmpty():
+            reconcile(load, [entity], listed, bytes_per_batch)
 
-    run_until_drained(snapshot.stream_lines(spark, root, entity, bytes_per_batch), dataset, "files", load_batch)
+    def drain() -> None:
+        stream = parquet_feed(spark, filesystem.escape_glob(feed), StructType.fromDDL(_ARRIVALS), files_per_batch=1)
+        run_until_drained(stream, dataset, "arrivals", load_batch)
 
-    # The audit now lacks just the files that the stream could not deliver: those with hidden names, those without
-    # lines, and all of a batch whose reading failed. They are read by name, which tells the damaged ones apart.
-    unread = listed
-    if store.audit.exists():
-        unread = listed.join(store.audit.read().where(F.col("size").isNotNull()), "path", "left_anti")
-    if not unread.isEmpty():
-        load_files(load, root, [entity], materialize(unread), bytes_per_batch)
+    # What a stopped run announced is loaded first, so that it is not announced again.
+    if filesystem.exists(spark, filesystem.escape_glob(feed)):
+        drain()
+    unseen = materialize(_unseen(store, listed))
+    if not (unseen.isEmpty() and dataset.exists()):
+        for _, batch in in_batches(unseen, bytes_per_batch):
+            batch.coalesce(1).write.mode("append").parquet(feed)
+        drain()
 
 
-def upsert_revisions(store: Store, entity: Entity, updates: DataFrame, merged_ids: DataFrame) -> None:
-    """Apply a stream of delivered records, except merged ones. A late or repeated one changes nothing."""
-
-    def apply_batch(batch: DataFrame) -> None:
-        apply_updates(store, entity, batch, merged_ids=merged_ids, keep_newer=True)
+def upsert_revisions(
+    store: Store, entity: Entity, updates: DataFrame, merged_ids: DataFrame, *, beat_snapshot: bool = False
+) -> None:
+    """Apply a stream of delivered records, except merged ones. A late or repeated one changes nothing.
 
-    run_until_drained(updates, store.records(entity), "revisions", apply_batch)
+    With ``beat_snapshot``, even an update that is older than the record from the snapshot replaces that.
+    """
+    apply = partial(apply_updates, store, entity, merged_ids=merged_ids, keep_newer=True, beat_snapshot=beat_snapshot)
+    run_until_drained(updates, store.records(entity), "revisions", apply)
 
 
 def purge_merged(store: Store, entity: Entity, notices: DataFrame) -> None:
     """Delete the stored records that a stream of ``(entity, id)`` merge notices retires."""
-    dataset = store.records(entity)
-    retired = usable_merges(notices).where(F.col("entity") == entity.name).select("entity", "id")
-
-    def purge(batch: DataFrame) -> None:
-        store.purged.upsert(batch.distinct())
-        dataset.delete(batch)
-
-    run_until_drained(retired, dataset, "merge_notices", purge)
+    run_until_drained(notices, store.records(entity), "merge_notices", partial(purge_records, store, entity))
+
+
+def _unseen(store: Store, listed: DataFrame) -> DataFrame:
+    """The listed files that the audit has in another state or not at all, and those that could not be read."""
+    if not store.audit.exists():
+        return listed.select(*FILE_COLUMNS, F.lit(False).alias("met_before"))
+    audit = store.audit.read().select("path", F.struct("size", "modified").alias("audited"))
+    if store.unreadable.exists():
+        audit = audit.join(store.unreadable.read(), "path", "left")
+        audit = audit.select("path", F.when(F.isnull("reason"), F.col("audited")).alias("audited"))
+    compared = listed.join(audit.withColumn("met_before", F.lit(True)), "path", "left")
+    unseen = compared.where(~F.col("audited").eqNullSafe(F.struct("size", "modified")))
+    return unseen.select(*FILE_COLUMNS, F.col("met_before").isNotNull().alias("met_before"))

@@ -81,6 +81,21 @@ def open_file(path: str) -> io.BufferedReader:
     return io.BufferedReader(store.open_input_file(location), 1 << 18)
 
 
+def list_files(folder: str) -> list[fs.FileInfo]:
+    """The files directly in a folder, whatever their names and sizes."""
+    store, location = _locate(folder)
+    return [entry for entry in store.get_file_info(fs.FileSelector(location, allow_not_found=True)) if entry.is_file]
+
+
+def arrow_reaches(folder: str) -> bool:
+    """Whether Arrow has a driver and credentials for the store of a folder that exists."""
+    try:
+        store, location = _locate(folder)
+        return store.get_file_info(location).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 @contextmanager
 def new_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only when complete, so a lost or repeated task does no harm."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,3 +66,17 @@ def write_files(root: Path, files: Mapping[str, Iterable[str | dict]]) -> str:
 def physical_plan(result: DataFrame) -> str:
     """The executed plan as text; after an action on ``result``, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all scans of an action take from their files, after skipping row groups and pages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)

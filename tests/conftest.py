@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from scholarflow.session import build_session
+from scholarflow.sinks.manifests import Log, Manifest
 from scholarflow.sinks.store import Store
 from tests.odd_tables import write_odd_tables
 
@@ -60,3 +63,23 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """Makes a job stop when all files of a commit are written but its manifest is not, after ``skipped`` commits."""
+
+    @contextmanager
+    def stopping(skipped: int = 0) -> Iterator[None]:
+        append, commits = Log.append, count()
+
+        def append_or_stop(log: Log, manifest: Manifest) -> None:
+            if next(commits) >= skipped:
+                raise InterruptedError
+            append(log, manifest)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Log, "append", append_or_stop)
+            yield
+
+    return stopping

@@ -23,7 +23,7 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
     write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "c/W2", "abstract_inverted_index": {"Optics": [0]}}]})
     assert "|works|new|1|" in run("status", *source)
     run("follow", *source, "--declared-only")
-    assert "00000001-base" in run("compact", "--entities", "works")
+    assert "audit_v1/00000001-base" in run("compact", "--entities", "works", "--grace-hours", "0")
     assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
     assert re.findall(
         r"\|(W\d)\|", run("find", "works", "--any-word", "optics", "--page", "2", "--page-size", "1")
@@ -32,6 +32,10 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
         "--term", "doi", "10.1", "10.2", "--at-least", "cited_by_count", "3", "--below", "cited_by_count", "10"
     ]
     assert re.findall(r"\|(W\d)\|", run("find", "works", *conditions)) == ["W1"]
+    by_id = ["find", "works", "--sort", "id:desc", "--page-size", "1"]
+    assert re.findall(r"\|(W\d)\|", run(*by_id, "--after", run(*by_id).split()[-1])) == ["W1"]
+    run("related", "W1", "--out", str(tmp_path / "related"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "related")), "relation") == [("same_doi",), ("self",)]
 
     run("report", "frequent_tokens", "--out", str(tmp_path / "report"))
     assert rows_of(spark.read.parquet(str(tmp_path / "report"))) == [("optics", 1, 1)]
@@ -53,6 +57,14 @@ def test_following_ends_with_an_error_if_a_file_is_unreadable(spark, tmp_path, c
     assert "venues/d/b.gz" in capsys.readouterr().out
 
 
+def test_verifying_lists_the_files_to_fetch_again(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1"}]})
+    (tmp_path / "listing.txt").write_text("venues/d/a.gz\nvenues/d/b.gz\n")
+    with pytest.raises(SystemExit, match="1 files are not intact"):
+        main(["verify", "--snapshot", root, "--listing", f"{tmp_path}/listing.txt", "--out", f"{tmp_path}/fetch"])
+    assert rows_of(spark.read.csv(f"{tmp_path}/fetch", header=True)) == [("venues/d/b.gz", "missing", None)]
+
+
 def test_a_ready_made_job_writes_its_result(spark, sample_dir, tmp_path):
     main(["run", "citing_works", "--tables", sample_dir, "--out", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["id", "doi", "publication_year", "abstract"]

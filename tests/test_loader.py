@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.entities import AUTHORS, CONCEPTS, VENUES, WORKS
 from scholarflow.ingest.loader import load_snapshot
+from scholarflow.ingest.reconciling import file_states
 from scholarflow.ingest.updates import apply_updates, load_table
 from scholarflow.operators.cleaning import clean
 from scholarflow.sinks.ledger import Ledger
@@ -58,7 +59,7 @@ def test_a_load_accounts_for_every_line_and_can_be_repeated_and_repaired(store,
 
     assert load(store, root) == [("venues/d/b.gz",)]
     assert (venues(store), rejects(store)) == (LOADED, REJECTED)
-    assert [folder.name for folder in (tmp_path / "store/venues_v1").iterdir()] == ["00000001-base"]
+    assert store.records(VENUES).last_write() == 1
     assert rows_of(store.ledger.read(), "path") == [("venues/d/a.gz",), ("venues/d/empty.gz",)]
 
     write_files(tmp_path / "snapshot", {"venues/d/b.gz": [{"id": "V1", "display_name": "repaired"}, {"id": "V9"}]})
@@ -204,3 +205,22 @@ def test_a_changed_mirror_gives_the_records_of_a_fresh_load(spark, store, tmp_pa
     assert venues(store) == [("V1", "a", None), ("V4", "b", None)]
     assert load(store, root) == [("venues/d/c.gz",)]
     assert len(venues(store)) == 3
+
+
+def test_a_file_of_0_bytes_is_reported_and_one_that_breaks_later_keeps_its_records(store, tmp_path):
+    files = {f"venues/d/{name}.gz": [{"id": f"V{name}"}] for name in ("a", "b", "_c")}
+    root = write_files(tmp_path / "in", files)
+    # The damage is made up for the test: downloads that never began, and one that broke off.
+    (tmp_path / "in/venues/d/_c.gz").write_bytes(b"")
+    load(store, root)
+    assert rows_of(store.audit.read().where("NOT finished"), "path", "size", "n_records") == [("venues/d/_c.gz", 0, 0)]
+
+    (tmp_path / "in/venues/d/a.gz").write_bytes(b"")
+    load(store, root)
+    (tmp_path / "in/venues/d/b.gz").write_bytes(b"\x1f\x8b")
+    load(store, root)
+    assert rows_of(file_states(store, [VENUES]), "status", "n_stored") == [("unreadable", n) for n in (0, 1, 1)]
+    assert sorted(row.reason[:7] for row in store.unreadable.read().collect()) == ["EOFErro", "NoBytes", "NoBytes"]
+
+    load(store, write_files(tmp_path / "in", files))
+    assert rows_of(file_states(store, [VENUES]), "status", "n_stored") == [("finished", 1)] * 3

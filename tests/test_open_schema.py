@@ -1,16 +1,23 @@
 from __future__ import annotations
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
+from scholarflow import filesystem
 from scholarflow.entities import INSTITUTIONS, WORKS
+from scholarflow.ingest import lines as line_loads
 from scholarflow.ingest import open_schema as open_schemas
 from scholarflow.ingest.lines import LINEAGE
 from scholarflow.ingest.loader import load_snapshot
-from scholarflow.ingest.open_schema import learn_schema, undeclared_values
+from scholarflow.ingest.open_schema import RESIDUAL, learn_schema, undeclared_values
 from scholarflow.ingest.reconciling import misshapen_values
+from scholarflow.ingest.shapes import OpenSchema
 from scholarflow.operators.fields import TooManyFields
 from scholarflow.search.filters import filter_range, filter_term
-from tests.building import lines, rows_of, write_files
+from scholarflow.sinks.store import Store
+from tests.building import evaluate, lines, rows_of, write_files
 
 
 def test_new_fields_become_typed_searchable_columns_as_they_arrive(spark, store, tmp_path):
@@ -82,11 +89,72 @@ def test_values_of_the_wrong_shape_can_be_recovered(spark, store, tmp_path, open
         ("W1", "works/d/a.gz", "biblio", '"12(3)"'),
         ("W1", "works/d/a.gz", "referenced_works", '"c/W2"'),
     ]
-    assert rows_of(store.sources(WORKS).read().dropna(), "id") == [("W1",)]
+    assert rows_of(store.records(WORKS).read().dropna(subset=RESIDUAL), "id") == [("W1",)]
 
 
 def test_fields_beyond_the_first_lines_are_learned(spark, store, monkeypatch):
     monkeypatch.setattr(open_schemas, "SEED_LINES", 1)
     raw = lines(spark, ['{"id": "I1", "n": 1}', '{"id": "I2", "n": 2}', '{"id": "I3", "n": 0.5, "geo": {"z": [true]}}'])
-    schema = learn_schema(raw, INSTITUTIONS, store.fields(INSTITUTIONS))
+    schema = learn_schema(raw, INSTITUTIONS, store.fields(INSTITUTIONS)).struct
     assert (schema["n"].simpleString(), schema["geo"].dataType["z"].simpleString()) == ("n:double", "z:array<boolean>")
+
+
+SEEN = [
+    (["language"], ["string", "long"]),
+    (["rank"], ["long"]),
+    (["score"], ["double"]),
+    (["geo", "region"], ["string"]),
+    (["grants", None], ["object"]),
+    (["grants", None, "by"], ["string"]),
+]
+# Made-up lines, each with its residual and whether it may widen the schema.
+RESIDUALS = [
+    ('{"id": "I1", "language": "en", "rank": 3, "geo": {"region": "N"}, "grants": [{"by": "F"}, null]}', None, False),
+    ('{"id": "I1", "x_concepts": [{"any": [{}]}], "unknown": null, "rank": null}', None, False),
+    (' { "language" : 7 , "id": "I1", "score": 1.50 } ', '{"language" : 7,"score": 1.50}', False),
+    ('{"score": 1e3, "display_name": "a \\"score\\": 1, }", "tags": []}', '{"score": 1e3,"tags": []}', False),
+    ('{"geo": "north", "id": "I1"}', '{"geo": "north"}', False),
+    ('{"grants": [{"by": null}], "id": "I1"}', '{"grants": [{"by": null}]}', False),
+    ('{"id": "I1", "score": 2}', '{"score": 2}', True),
+    ('{"id": "I1", "rank": 9007199254740993}', '{"rank": 9007199254740993}', True),
+    ('{"id": "I1", "geo": {"city": "X", "zone": "$1\\\\"}}', '{"geo": {"city": "X", "zone": "$1\\\\"}}', True),
+    ('{"id": "I1", "deep": [[[[[[[[[1]]]]]]]]], "rank": 1}', '{"deep": [[[[[[[[[1]]]]]]]]], "rank": 1}', True),
+]
+
+
+def test_the_residual_holds_only_what_columns_cannot_give_back(spark):
+    schema, texts = OpenSchema(INSTITUTIONS, SEEN), [line for line, *_ in RESIDUALS]
+    residual = schema.residual(F.col("x"))
+    found = evaluate(spark, F.struct(residual, schema.may_widen(residual)), "string", texts)
+    assert [(line, *row) for line, row in zip(texts, found)] == RESIDUALS
+    assert not any(evaluate(spark, schema.may_widen(residual), "string", ["", "}", '{"new": 1', "[1]", "{}"]))
+
+
+@pytest.mark.parametrize("arrivals", [["a", "b"], ["ab"]])
+def test_objects_and_lists_that_become_variants_stay_exact(spark, store, tmp_path, arrivals):
+    values = [{"a": 1, "A": "x"}, {"a": None}, {"a": 2}, "text"]
+    records = [{"id": f"I{number}", "_v": value, "w": value} for number, value in enumerate(values)]
+    files = {"a": records[:3], "b": records[3:]}
+    for names in arrivals:
+        root = write_files(tmp_path / "snapshot", {f"institutions/d/{name}.gz": files[name] for name in names})
+        load_snapshot(spark, root, store.folder, store.version, [INSTITUTIONS])
+    loaded = store.records(INSTITUTIONS).read().orderBy("id").select(F.to_json("_v_"), F.to_json("w"))
+    assert [list(map(json.loads, row)) for row in loaded.collect()] == [[value, value] for value in values]
+
+
+def test_undeclared_fields_on_every_line_need_no_second_pass_and_little_space(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_loads, "MIN_BYTES_TO_LOOK_AHEAD", 0)
+    monkeypatch.delattr(line_loads.Load, "_second_pass")
+    works = spark.read.parquet(f"{sample_dir}/works.parquet").coalesce(1)
+    named = F.transform("authorships", lambda authorship: authorship.withField("role", F.lit("middle")))
+    snapshots = {"plain": works, "extra": works.withColumns({"language": F.lit("en"), "authorships": named})}
+    for name, records in snapshots.items():
+        records.write.json(f"{tmp_path}/{name}/works/d", compression="gzip")
+        load_snapshot(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-store", "v1", [WORKS])
+
+    loaded = Store(spark, f"{tmp_path}/extra-store", "v1").records(WORKS).read()
+    assert rows_of(loaded.select("language", F.explode("authorships.role"), RESIDUAL).distinct().dropna(thresh=2)) == [
+        ("en", "middle", None)
+    ]
+    plain, extra = (filesystem.size_in_bytes(spark, f"{tmp_path}/{name}-store") for name in snapshots)
+    assert extra < 1.05 * plain

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarflow.entities import AUTHORS, CONCEPTS, ENTITIES, VENUES, WORKS
+from scholarflow.ingest.loader import load_searchable, load_snapshot
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.joins import union_all
 from scholarflow.plans import SAMPLE_DOI_RESOLVER, search
 from scholarflow.search import filters, indexing, results
-from scholarflow.search.stored import Search, index_texts, load_searchable
+from scholarflow.search.stored import Search
+from scholarflow.sinks import layout
 from scholarflow.sources.tables import Tables
 from tests.building import physical_plan, records, rows_of, table, write_files
 
@@ -85,11 +87,11 @@ def test_every_keyword_field_finds_the_same_raw_and_cleaned_records(spark, sampl
     assert found == hits(cleaned) and {path for path, _ in found} == set(paths)
 
 
-def test_the_token_index_is_written_once_in_ranges(spark, sample_dir, tmp_path, set_conf):
-    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_the_token_index_is_written_once_in_ranges(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_BUCKET_BYTES", 1)
     for query in ("velora", "tanmir"):
         assert not search.search_token_index(spark, sample_dir, query, str(tmp_path)).isEmpty()
-    (folder,) = (tmp_path / "tokens").iterdir()
+    (folder,) = (tmp_path / "tokens").glob("0*")
     files = spark.read.parquet(str(folder)).groupBy("_metadata.file_name").agg(F.min("token"), F.max("token"))
     ranges = sorted(files.collect())
     assert len(ranges) > 1 and all(one[2] <= following[1] for one, following in pairwise(ranges))
@@ -110,8 +112,9 @@ def test_a_loaded_store_is_searched_by_its_stored_keys_and_tokens(store, tmp_pat
     assert rows_of(optics.text("wave optics", require_all=True).page(2, size=1), "id") == [("W3",)]
     assert "regexp_extract_all" not in physical_plan(optics.hits)
 
-    index_texts(store, [WORKS])
-    assert store.tokens(WORKS).last_write() == "00000001-base"
-    write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "W1", "display_name": "Acoustics"}]})
     load_searchable(store, root, [WORKS])
+    assert store.records(WORKS).state().manifest.commit == 1
+    write_files(tmp_path / "in", {"works/d/b.gz": [{"id": "W1", "display_name": "Acoustics"}]})
+    load_snapshot(store.spark, root, store.folder, store.version, [WORKS])
+    assert store.records(WORKS).state().is_indexed
     assert rows_of(Search.of(store, WORKS).text("optics").range("cited_by_count", above=1).hits, "id") == [("W3",)]

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from scholarflow.sinks import datasets
+from scholarflow.sinks import compaction
 from scholarflow.sinks.exports import ExportConflict, export_documents, read_export
 from scholarflow.sinks.ledger import DDL, plan_load
+from scholarflow.sinks.retention import unused_paths
 from tests.building import physical_plan, rows_of, table
 
 
@@ -59,23 +60,24 @@ def test_rows_that_contradict_a_stored_type_are_refused(dataset, pairs):
             write(pairs(b=2).withColumn("value", F.lit("text")))
 
 
-def test_a_write_that_stops_leaves_the_dataset_readable(dataset, pairs):
+def test_a_write_that_stops_leaves_the_dataset_readable(spark, dataset, pairs, stop_before_commit):
     dataset.replace(pairs(a=1))
-    half_written = f"{dataset.folder}/00000002-base"
-    pairs(a=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(half_written)
+    with stop_before_commit():
+        dataset.replace(pairs(a=2))
     assert rows_of(dataset.read()) == [("a", 1)]
     dataset.upsert(pairs(b=3))
     assert rows_of(dataset.read()) == [("a", 1), ("b", 3)]
-    assert [Path(folder).name for folder in dataset.unused_folders()] == ["00000002-base"]
+    assert [Path(folder).name[:13] for folder in unused_paths(spark, dataset.folder)] == ["00000002-base"]
 
 
 def test_changes_are_folded_in_when_they_pile_up(spark, dataset, pairs, monkeypatch):
-    monkeypatch.setattr(datasets, "MIN_BYTES_TO_COMPACT", 3 * datasets.FOLDER_BYTES)
+    monkeypatch.setattr(compaction, "MIN_BYTES_TO_COMPACT", 2 * compaction.FOLDER_BYTES)
     dataset.replace(pairs(a=1, b=1))
     dataset.upsert(pairs(a=2))
-    assert not dataset.unused_folders()
+    assert len(dataset.state().parts()) == 2
     dataset.delete(pairs(b=0))
-    assert rows_of(spark.read.parquet(f"{dataset.folder}/00000004-base")) == rows_of(dataset.read()) == [("a", 2)]
+    (folded,) = dataset.state().parts()
+    assert rows_of(spark.read.parquet(f"{dataset.folder}/{folded.path}")) == rows_of(dataset.read()) == [("a", 2)]
 
 
 def test_reading_a_dataset_that_was_never_written_fails_clearly(dataset):

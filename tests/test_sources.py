@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import gzip
+
+import pytest
+
 from scholarflow.entities import VENUES, WORKS
-from scholarflow.sources import snapshot
+from scholarflow.sources import mirror, snapshot
+from scholarflow.sources.gzip_files import NoBytes
 from scholarflow.sources.merge_lists import count_merged_ids, scan_merge_lists
-from tests.building import physical_plan, rows_of, write_files
+from tests.building import physical_plan, rows_of, table, write_files
 
 
 def test_only_data_files_are_listed_and_read(spark, tmp_path):
@@ -65,3 +70,60 @@ def test_scans_take_hidden_names_and_clean_without_parsing_dropped_fields(spark,
     assert rows_of(cleaned, "id", "doi", "host_venue.id") == [("W1", "10.1/x", "V1"), ("W2", None, None)]
     assert "title" not in cleaned.columns
     assert snapshot.snapshot_inventory(spark, root).count() == 3
+
+
+def test_executors_list_what_hadoop_lists(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path / "a [b] 100%", dict.fromkeys(["works/d/a.gz", "works/_d/.b.gz", "works/d/c.txt"], []))
+    (tmp_path / "a [b] 100%/works/d/zero.gz").touch()
+    listed = rows_of(snapshot.list_data_files(spark, root))
+    assert [(path, size > 0) for path, size, _ in listed] == [
+        ("works/_d/.b.gz", True),
+        ("works/d/a.gz", True),
+        ("works/d/zero.gz", False),
+    ]
+    monkeypatch.setattr(snapshot, "arrow_reaches", lambda _: False)
+    assert rows_of(snapshot.list_data_files(spark, root)) == listed
+
+
+def test_a_guarded_read_splits_lines_as_spark_does(spark, tmp_path):
+    root = write_files(tmp_path, {"works/d/a.gz": []})
+    members = [b"\xef\xbb\xbfone\r\ntwo\rthree\n\n\x0b\xe2\x80\xa8\xff", b" four\n\nlast"]
+    (tmp_path / "works/d/a.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    reads = [snapshot.read_noting_damage(spark, root, {"works/d/a.gz": 1}, guarded) for guarded in (False, True)]
+    plain, guarded = (read.orderBy("serial").selectExpr("binary(line)", "damage").collect() for read in reads)
+    assert plain == guarded and len(plain) == 7
+
+
+def test_a_merge_list_of_0_bytes_is_not_taken_for_an_empty_one(spark, tmp_path):
+    root = write_files(tmp_path, {"merged_ids/works/a.gz": []})
+    (tmp_path / "merged_ids/works/a.gz").write_bytes(b"")
+    with pytest.raises(NoBytes, match="merged_ids/works/a.gz"):
+        scan_merge_lists(spark, root)
+
+
+def test_every_fault_of_a_mirror_is_found_and_no_file_is_changed(spark, tmp_path):
+    names = ["cut", "checksum", "zero", "_whole", "extra"]
+    files = {f"works/d/{name}.gz": ["a", "  ", "", "a"] for name in names}
+    root = write_files(tmp_path, files | {"merged_ids/venues/m.gz": ["id"], "venues/d/e.gz": [], "works/top.gz": []})
+    # The damage is made up for the test.
+    whole = (tmp_path / "works/d/cut.gz").read_bytes()
+    for name, content in {"cut": whole[:-9], "checksum": whole[:-8] + bytes(4) + whole[-4:], "zero": b""}.items():
+        (tmp_path / f"works/d/{name}.gz").write_bytes(content)
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*.gz")}
+
+    listed = [*(f"works/d/{name}.gz" for name in [*names[:-1], "absent", "absent"]), "merged_ids/concepts/m.gz"]
+    listing = table(spark, "path string", [(path,) for path in [*listed, "merged_ids/venues/m.gz", "venues/d/e.gz"]])
+    report = mirror.verify_mirror(root, listing)
+    assert rows_of(report.drop("damage")) == [
+        ("merged_ids/venues/m.gz", "venues", "merge", "intact", 1, True),
+        ("venues/d/e.gz", "venues", "data", "intact", 0, True),
+        ("works/d/_whole.gz", "works", "data", "intact", 2, False),
+        ("works/d/absent.gz", "works", "data", "missing", None, False),
+        ("works/d/checksum.gz", "works", "data", "damaged", None, False),
+        ("works/d/cut.gz", "works", "data", "damaged", None, False),
+        ("works/d/extra.gz", "works", "data", "unlisted", 2, False),
+        ("works/d/zero.gz", "works", "data", "zero_bytes", 0, False),
+    ]
+    reasons = sorted(file.reason for file in mirror.files_to_fetch(report).collect())
+    assert reasons == ["damaged", "damaged", "missing", "zero_bytes"]
+    assert {path: path.read_bytes() for path in tmp_path.rglob("*.gz")} == before

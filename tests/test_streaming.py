@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from scholarflow.entities import AUTHORS, VENUES, WORKS
 from scholarflow.ingest.loader import load_snapshot
 from scholarflow.ingest.reconciling import file_states
-from scholarflow.search.indexing import tokenize_texts
+from scholarflow.search.live_index import token_usage
+from scholarflow.search.stored import Search
 from scholarflow.sinks.datasets import Dataset
-from scholarflow.streaming import indexes, loads, monitors
+from scholarflow.sources import snapshot
+from scholarflow.streaming import loads, monitors
 from scholarflow.streaming.runner import parquet_feed
 from tests.building import rows_of, table, write_files
 
@@ -148,7 +151,7 @@ def test_files_with_hidden_names_arrive_too_and_are_read_once(spark, store, tmp_
             store, VENUES, write_files(tmp_path / "in", {f"venues/d/{name}.gz": [{"id": key}]}), merged
         )
     assert rows_of(store.records(VENUES).read(), "id", "_path") == [("V1", "venues/d/_a.gz"), ("V2", "venues/d/.b.gz")]
-    assert not store.sources(VENUES).last_write().endswith("deletes")
+    assert [part.kind for part in store.sources(VENUES).state().parts()] == ["base", "inserts"]
 
 
 def test_a_later_load_does_not_bring_purged_records_back(spark, store, tmp_path, deliver):
@@ -161,14 +164,43 @@ def test_a_later_load_does_not_bring_purged_records_back(spark, store, tmp_path,
 
 def test_revised_words_replace_the_indexed_ones(spark, store, deliver, stopping_after_writing):
     schema = "id string, display_name string, abstract string, updated_date string, update_id bigint"
-    store.tokens(WORKS).replace(
-        tokenize_texts(table(spark, schema, [("W1", "old word", "gone"), ("W2", "word")]), WORKS)
-    )
+    stored = table(spark, schema, [("W1", "old word", "gone", "9"), ("W2", "word")])
+    replace(store, searchable=True).records(WORKS).replace(stored)
     merged = table(spark, MERGES, [("works", "W5")])
     newer = ("c/W1", "Word word", None, "2", 1)
-    with stopping_after_writing("works_tokens"):
-        indexes.refresh_tokens(store, WORKS, deliver([newer, ("W5", "merged", None, "1", 2)], schema), merged)
+    with stopping_after_writing("works"):
+        first = deliver([newer, ("W5", "merged", None, "1", 2)], schema)
+        loads.upsert_revisions(store, WORKS, first, merged, beat_snapshot=True)
     late = [("W1", "late", None, None, 3), newer, ("W3", None, "new", None, 4), ("", "nameless", None, "1", 5)]
-    revised = indexes.refresh_tokens(store, WORKS, deliver(late, schema), merged)
-    usage = indexes.token_usage(store.tokens(WORKS).read(), revised.read())
+    loads.upsert_revisions(store, WORKS, deliver(late, schema), merged, beat_snapshot=True)
+    works = Search.of(store, WORKS)
+    assert works.index.state.is_indexed
+    usage = token_usage(works.index.tokens(), works.hits.dropna(subset="update_id"))
     assert rows_of(usage) == [("abstract", "new", 1, 1, 1), ("display_name", "word", 2, 1, 3)]
+
+
+def test_files_that_change_in_place_are_followed_and_none_is_read_twice(spark, store, tmp_path, monkeypatch):
+    def named(name, *ids):
+        return {f"venues/d/{name}.gz": [{"id": key, "display_name": name} for key in ids]}
+
+    def follow():
+        reads.clear()
+        loads.ingest_new_files(store, VENUES, str(tmp_path / "in"), table(spark, MERGES, []), open_schema=False)
+        return sorted(Path(path).stem for path in reads), rows_of(store.records(VENUES).read(), "id", "display_name")
+
+    def noting_reads(spark, root, sizes, guarded):
+        reads.extend(sizes)
+        return read(spark, root, sizes, guarded)
+
+    read, reads = snapshot.read_noting_damage, []
+    monkeypatch.setattr(snapshot, "read_noting_damage", noting_reads)
+    write_files(tmp_path / "in", named("a", "V1", None) | named("b", "V1", "V2"))
+    # The damage is made up for the test: a download that never began, and an error page.
+    (tmp_path / "in/venues/d/c.gz").write_bytes(b"")
+    (tmp_path / "in/venues/d/d.gz").write_text("<html>Not found</html>")
+    assert follow() == (list("abcd"), [("V1", "b"), ("V2", "b")])
+    assert rows_of(store.unreadable.read(), "path") == [("venues/d/c.gz",), ("venues/d/d.gz",)]
+
+    write_files(tmp_path / "in", named("b", "V2") | named("c", "V3") | named("d"))
+    assert follow() == (list("abcd"), [("V1", "a"), ("V2", "b"), ("V3", "c")])
+    assert follow()[0] == []
