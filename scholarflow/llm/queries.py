@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.llm import warc
+from scholarflow.llm import filter_audit, warc
+from scholarflow.llm.conversation_repair import repair_conversations
 from scholarflow.llm.decontamination import find_contamination
 from scholarflow.llm.exact_dedup import find_repeats
+from scholarflow.llm.host_reputation import fit_reputation
 from scholarflow.llm.jaccard_join import jaccard_components
 from scholarflow.llm.language_id import fit_language_model, predict_language
 from scholarflow.llm.packing import pack_along_curve
@@ -19,9 +21,18 @@ from scholarflow.llm.secret_scan import BASE_RULES, find_secrets
 from scholarflow.llm.sharding import assign_shards
 from scholarflow.llm.token_files import read_token_files, write_token_files
 from scholarflow.llm.tokenizing import vocabulary_file
+from scholarflow.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, page_outcomes
 from scholarflow.scratch import lasting_folder
 from scholarflow.sources.tables import Tables
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with an equal text that stays, the size of its group and its text's digest."""
@@ -117,3 +128,81 @@ def tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = assign_shards(Tables(spark, data_dir)["documents"], dimensions, n_shards=24)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def host_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: that of the longest fitting rule, or else that of its host's share of bad pages."""
+    tables = Tables(spark, data_dir)
+    # A page has the labels of the document with its id. One flaw makes it bad even if the other label is missing.
+    bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    labels = tables["labels"].select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
+    return judge_urls(tables["pages"], fit_reputation(page_outcomes(tables["pages"], labels)), URL_RULES)
+
+
+def conversation_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every conversation's faults and its cheapest repair. The repaired turns are written to ``out``."""
+    repair = repair_conversations(Tables(spark, data_dir)["conversations"])
+    if out:
+        repair.turns().write.parquet(f"{out}/conversations.parquet")
+    return repair.report()
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters keep, remove and cost in labelled documents, per source, in each of their 120 orders."""
+    tables = Tables(spark, data_dir)
+    filters = {
+        "A": filter_audit.fewer_words_than(200),
+        "B": filter_audit.distinct_words_below(percent=50),
+        "C": filter_audit.capitals_above(percent=2),
+        "D": filter_audit.holds_any("#$%&*|"),
+        "E": filter_audit.Repeats(F.col("text")),
+    }
+    labelled = {"good": tables["labels"].where("quality = 1"), "toxic": tables["labels"].where("toxic = 1")}
+    return filter_audit.audit_filters(filter_audit.find_failures(tables["documents"], filters, "source"), labelled)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, step::INTEGER AS step, filter_order[step] AS letter,
+           string_split(filter_order, '')[:step - 1] AS earlier
+    FROM (SELECT filter_order, unnest(range(1, 6)) AS step FROM orders WHERE length(filter_order) = 5)
+),
+texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           list_distinct([
+               CASE WHEN len(words) < 200 THEN 'A' END,
+               CASE WHEN 100 * len(list_distinct(words)) < 50 * len(words) THEN 'B' END,
+               CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body) THEN 'C' END,
+               CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+               CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END
+           ]) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+fates AS (
+    SELECT judged.*, unnest((SELECT list(steps) FROM steps), max_depth := 2) FROM judged
+),
+counted AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT gone AND NOT failing) AS kept,
+           count(*) FILTER (NOT gone AND failing) AS removed,
+           count(*) FILTER (gone AND failing) AS redundant,
+           count(*) FILTER (fails = [letter]) AS unique_fails,
+           count(*) FILTER (NOT gone AND failing AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND failing AND toxic) AS toxic_lost
+    FROM (SELECT *, list_has_any(fails, earlier) AS gone, list_contains(fails, letter) AS failing FROM fates)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS filter
+FROM counted
+"""
