@@ -86,7 +86,12 @@ class History:
 
 
 def build_index(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """The index over the distinct texts of ``docs``. Store it as Parquet to screen later deliveries."""
+    """The index over the distinct texts of ``docs``. Store it as Parquet to screen later deliveries.
+
+    Null and empty texts share one slot, long texts are hashed whole, and of equal texts the greatest ``doc_id`` is the
+    winner. An empty table gives an empty index. Null ids, repeated rows and other columns follow
+    :mod:`scholarflow.llm.corpus`.
+    """
     with job_steps(docs.sparkSession, "digest-index") as steps:
         return steps.result(_index(steps.store(_winners(_digests(corpus.texts(docs), digest)))))
 

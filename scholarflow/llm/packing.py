@@ -63,7 +63,11 @@ def pack_along_curve(docs: DataFrame, vocabulary: str, length: int = 1024, end_i
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """``(sequence_id, doc_ids, offsets, n_tokens, ids)``: the pieces of each sequence joined and padded."""
+    """``(sequence_id, doc_ids, offsets, n_tokens, ids)``: the pieces of each sequence joined and padded.
+
+    ``pieces`` is a result of :func:`pack_along_curve`, which has no nulls, ties or repeats; a long text has been cut
+    there, so a sequence holds at most ``length`` pieces. No pieces give no rows, and other columns are not read.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

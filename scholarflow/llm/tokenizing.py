@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from scholarflow.llm.batches import WordCache, binaries, flat_bytes, offsets_of
@@ -22,7 +22,9 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, with no special tokens added or recognised.
+    """Gives the ids that the tokenizer gives for each whole text, with no special tokens added.
+
+    A marker such as ``<|endoftext|>`` in a text becomes its special token, as it does by default in the library.
 
     A plain byte-level tokenizer never merges across the start of a run of white space, or the end of a run of
     letters. Texts are cut there, and the ids of frequent words are remembered. Any other tokenizer gets whole texts.
@@ -32,7 +34,6 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         vocabulary = tokenizer.get_vocab()
@@ -44,7 +45,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(map(_stays_in_one_word, tokenizer.get_added_tokens_decoder().values()))
             and all(symbol in vocabulary for symbol in ByteLevel.alphabet())
         )
         self._words = WordCache(self._encode_words, np.dtype("<u4"))
@@ -84,6 +85,12 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _stays_in_one_word(marker: AddedToken) -> bool:
+    """Whether no cut falls inside a marker, and it stands for exactly its own bytes whatever surrounds it."""
+    is_plain = marker.content.isascii() and not (marker.lstrip or marker.rstrip or marker.single_word)
+    return is_plain and not _word_starts(np.frombuffer(marker.content.encode(), np.uint8)).any()
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each gap between UTF-8 bytes, both ends included, whether a token certainly starts there.
 

@@ -19,7 +19,8 @@ from scholarflow.llm.tokenizing import Encoder, load_encoder, vocabulary_file
 from tests.llm.corpora import by_id, documents, plain_ids, prose, with_odd_texts
 
 TEXTS = with_odd_texts([prose(n, 5 * n) for n in range(40)])
-FRAGMENTS = [*" \n\t\r\x0b\x1f\x85  　aé漢😀1'.", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1f\x85  　aé漢😀1'.", "  ", "\n\n", "'s", "the"]
+FRAGMENTS += ["<|endoftext|>", "<|endoftext", "<", "|", "endoftext", "|>", ">"]
 
 
 def ids_of(raw: bytes) -> list[int]:
