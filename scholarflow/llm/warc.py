@@ -50,7 +50,7 @@ def write_archives(
     """Write one record per ``(page_id, url, html)`` row to a new folder, and return the number of records.
 
     Among equal payloads of at least ``min_revisit_bytes``, the greatest ``page_id`` gets a response and the others
-    revisit it. A null html is an empty payload, and a long one is stored whole. A null or empty url is replaced by
+    revisit it. A null html is an empty payload, and a long html or url is stored whole. A null or empty url becomes
     the page's URN, and characters that a URI cannot hold are percent-encoded. An empty table writes no file. Null
     ids, repeated rows and other columns follow :mod:`scholarflow.llm.corpus`.
     """
@@ -152,10 +152,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with open_file(path) as stream:
             stream.seek(start)
             data = stream.read(split["stop"] - start + len(magic) - 1)
-            places = (start + match.start() for match in re.finditer(re.escape(magic), data))
-            links = [
-                (at, end) for at in places if (end := warc_format.record_end(stream, at, split["length"], compressed))
-            ]
+            places = [start + match.start() for match in re.finditer(re.escape(magic), data)]
+            links = warc_format.record_links(stream, places, split["length"], compressed)
         if links:
             offsets, successors = np.array(links).T
             following = np.minimum(np.searchsorted(offsets, successors), len(links) - 1)

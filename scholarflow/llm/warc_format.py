@@ -7,7 +7,7 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 RECORD_MAGIC = b"WARC/"
@@ -15,7 +15,9 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BREAK = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
-_MAX_HEADER_BYTES = 1 << 20
+
+# Where some header lines end, and the last content length that they state. None if they are malformed.
+type _Head = tuple[int, str | None] | None
 
 
 def payload_digest(payload: bytes) -> str:
@@ -56,27 +58,41 @@ def parse_headers(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, colon, value in fields if colon}
 
 
-def record_end(stream: BinaryIO, offset: int, size: int, compressed: bool) -> int | None:
-    """Where the record that seems to start at ``offset`` ends, or None if no well-formed record starts there."""
-    stream.seek(offset)
-    return _member_end(stream) if compressed else _plain_end(stream, size)
+def record_links(stream: BinaryIO, offsets: Sequence[int], size: int, compressed: bool) -> list[tuple[int, int]]:
+    """``(offset, end)`` for each of the ascending offsets at which a well-formed record of any size starts."""
+    links, heads = [], {}
+    for offset in reversed(offsets):
+        stream.seek(offset)
+        if end := _member_end(stream) if compressed else _plain_end(stream, size, heads):
+            links.append((offset, end))
+    return links[::-1]
 
 
-def _plain_end(stream: BinaryIO, size: int) -> int | None:
-    head = bytearray(stream.readline(16))
-    if not _VERSION.fullmatch(head):
+def _plain_end(stream: BinaryIO, size: int, heads: dict[int, _Head]) -> int | None:
+    if not _VERSION.fullmatch(stream.readline(16)):
         return None
-    while (line := stream.readline(_MAX_HEADER_BYTES)) != b"\r\n":
-        head += line
-        if len(head) > _MAX_HEADER_BYTES or not (b":" in line or line.startswith((b" ", b"\t"))):
-            return None
-    length = parse_headers(bytes(head)).get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or stream.tell() + int(length) > size:
+    start = stream.tell()
+    heads[start] = _read_head(stream, start, heads)
+    block_start, length = heads[start] or (start, None)
+    if not re.fullmatch("[0-9]{1,18}", length or "") or block_start + int(length) > size:
         return None
-    stream.seek(int(length), 1)
+    stream.seek(block_start + int(length))
     return stream.tell() if stream.read(len(_BREAK)) == _BREAK else None
 
 
+def _read_head(stream: BinaryIO, position: int, heads: Mapping[int, _Head]) -> _Head:
+    """Lines that a later candidate has read are not read again, so a page full of lookalikes costs linear time."""
+    lines = bytearray(b"\r\n")
+    while position not in heads and (line := stream.readline()) != b"\r\n":
+        if not (b":" in line or line.startswith((b" ", b"\t"))):
+            return None
+        lines += line
+        position += len(line)
+    if not (rest := heads.get(position, (position + len(b"\r\n"), None))):
+        return None
+    return rest if rest[1] is not None else (rest[0], parse_headers(bytes(lines)).get("content-length"))
+
+
 def _member_end(stream: BinaryIO) -> int | None:
     inflater, opening = zlib.decompressobj(wbits=31), b""
     while not inflater.eof:

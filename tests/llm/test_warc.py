@@ -40,6 +40,15 @@ def test_pages_come_back_once_each(spark, tmp_path, compress, split_bytes, min_b
     assert by_id(read_back(spark, folder, split_bytes), *columns) == expected
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_huge_url_and_a_page_of_endless_headers_are_read_back(spark, tmp_path, compress):
+    rows = [(1, "http://a.example/" + "x" * 3_000_000, "short"), (2, "http://b.example/", "a: WARC/1.1\r\n" * 50_000)]
+    crawl = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(crawl, str(tmp_path), compress=compress)
+    found = by_id(read_back(spark, tmp_path, 1 << 20), "target_uri", "payload")
+    assert found == {page: (url, html.encode()) for page, url, html in rows}
+
+
 def test_gzip_members_inside_an_uncompressed_member_are_not_records(spark, tmp_path):
     inner = gzip.compress(QUOTED) * 12
     records = [encode_record({"WARC-Record-ID": f"<urn:x-page:{n}>"}, inner, compress=False) for n in range(3)]
