@@ -3,6 +3,8 @@
 The shards are the leaves of a k-d tree. Every node is split along its widest dimension at the median by bytes, or at
 the matching quantile if it has an odd number of leaves below it. All nodes of a level are split at once, by one
 distributed sort and running sum over a narrow table, so the medians are exact and no text is shuffled.
+
+Equal texts move as one unit. Only a unit that lies on a cut can be divided, and only if the balance demands it.
 """
 
 from __future__ import annotations
@@ -19,8 +21,11 @@ from scholarflow.operators.joins import join_skewed
 from scholarflow.operators.ranking import with_offset
 from scholarflow.scratch import Steps, job_steps
 
-# A cut may pass through equal texts only if they exceed this share of a shard and twice the largest document.
-GROUP_SHARE = 0.02
+_TEXT = ("text_hash", "size")
+_HALF = "struct<n_copies long, shard int, n_leaves int>"
+_PLACED = ("doc_id", "size", "text_crc32", "shard")
+# The copies of a divided text meet its parts in blocks of this many, so that no join key is hot.
+_COPIES_PER_BLOCK = 1 << 10
 
 
 def assign_shards(
@@ -29,16 +34,20 @@ def assign_shards(
     n_shards: int | None = None,
     target_bytes: int | None = None,
     row_overhead: int = 8,
+    tolerance: float = 0.02,
 ) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every document. Give ``n_shards`` or ``target_bytes``.
 
     ``size`` is the text's UTF-8 bytes plus ``row_overhead``, and ``slot`` numbers a shard's documents from 0 by id.
     A numeric dimension's width in a node is measured against its range in the corpus; other values are placed by
-    their hash. Equal texts lie at one point, and share a shard unless a cut has to divide them to keep the balance.
-
-    A null, NaN or infinite coordinate counts as 0, and a null text as empty. Ties go by a hash of the text. A text
-    larger than a shard stays whole, and some shards are then empty, as they are with few documents. An empty
-    table gives no rows. Null ids, repeated rows and other columns follow :mod:`scholarflow.llm.corpus`.
+    their hash. Equal texts lie at one point and share a shard, however many they are, as long as moving a cut aside
+    for them cannot take a shard further from the mean than the share ``tolerance``. Beyond that they are divided by id.
+    With ``math.inf`` they never are.
+
+    A null, NaN or infinite coordinate counts as 0, and a null text as empty. Of equally wide dimensions the first is
+    cut, and ties along it go by a hash of the text. A text larger than a shard stays whole, and some shards are then
+    empty, as they are with few documents. An empty table gives no rows. Null ids, repeated rows and other columns
+    follow :mod:`scholarflow.llm.corpus`.
     """
     if (n_shards is None) == (target_bytes is None) or (n_shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and a positive n_shards or target_bytes but not both")
@@ -55,23 +64,27 @@ def assign_shards(
     )
     with job_steps(docs.sparkSession, "sharding") as steps:
         measured = steps.store(measured)
-        spans = [F.max(axis) - F.min(axis) for axis in axes]
-        total, largest, *spans = (value or 1 for value in measured.agg(F.sum("size"), F.max("size"), *spans).first())
+        total, *extents = measured.agg(F.sum("size"), *(F.struct(F.min(axis), F.max(axis)) for axis in axes)).first()
+        total = total or 1
         n_shards = n_shards or -(-total // target_bytes)
-        members = steps.store(_in_units(measured, axes, max(GROUP_SHARE * total / n_shards, 2 * largest)))
 
-        scaled = [(F.min(axis) / span).alias(axis) for axis, span in zip(axes, spans)]
-        units = members.groupBy("unit").agg(F.sum("size").alias("size"), *scaled)
-        units = units.withColumns({"shard": F.lit(0), "n_leaves": F.lit(n_shards)})
+        scaled = [
+            ((F.min(axis) - low) / (high - low) if low != high else F.lit(0.0)).alias(axis)
+            for axis, (low, high) in zip(axes, extents)
+        ]
+        units = measured.groupBy(*_TEXT).agg(F.count("*").alias("n_copies"), *scaled)
+        units = units.withColumns({"whole": F.lit(True), "shard": F.lit(0), "n_leaves": F.lit(n_shards)})
         for _ in range((n_shards - 1).bit_length()):
-            units = _split_nodes(steps.store(units), axes, total / n_shards, steps)
-
-        placed = members.join(units.select("unit", "shard"), "unit").select("doc_id", "size", "text_crc32", "shard")
-        return steps.result(_with_slots(steps.store(placed), n_shards, steps))
+            units = _split_nodes(steps.store(units), axes, total / n_shards, tolerance, steps)
+        return steps.result(_with_slots(steps.store(_placed(measured, steps.store(units), steps)), n_shards, steps))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ``(slot, document)`` rows in slot order to one Parquet folder ``shard=<n>`` per shard."""
+    """Write ``(slot, document)`` rows in slot order to one Parquet folder ``shard=<n>`` per shard.
+
+    Documents keep all their columns, nulls and whole texts inside ``document``, where no name can clash. Those without
+    an assignment are left out, a repeated one is written once, and an empty table gives no shard folder.
+    """
     whole = corpus.identified(docs).select("doc_id", F.struct("*").alias("document"))
     placed = whole.join(assignment, "doc_id").select("shard", "slot", "document")
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -82,36 +95,56 @@ def _coordinate(value: Column, kind: DataType) -> Column:
     return F.when(value.isNotNull() & (F.abs(number) < float("inf")), number).otherwise(0.0)
 
 
-def _in_units(measured: DataFrame, axes: Sequence[str], unit_bytes: float) -> DataFrame:
-    """Give each document the point of its equal texts, and the ``unit`` it moves with: all of them, or a part."""
-    n_parts = F.ceil(F.sum("size") / unit_bytes).alias("n_parts")
-    groups = measured.groupBy("text_hash").agg(n_parts, *(F.min(axis).alias(axis) for axis in axes))
-    part = F.pmod(F.xxhash64("doc_id"), F.greatest("n_parts", F.lit(1))).alias("part")
-    return join_skewed(measured.drop(*axes), groups, "text_hash").withColumn("unit", F.struct("text_hash", part))
-
-
-def _split_nodes(units: DataFrame, axes: Sequence[str], shard_bytes: float, steps: Steps) -> DataFrame:
+def _split_nodes(
+    units: DataFrame, axes: Sequence[str], shard_bytes: float, tolerance: float, steps: Steps
+) -> DataFrame:
     """Split every node, which is known by its first ``shard`` and its ``n_leaves``, in two.
 
-    Cuts are placed on the running sum over all nodes, so the rounding of one level does not add to the next.
+    Cuts are placed on the running sum over all nodes, so the rounding of one level does not add to the next. A shard
+    lies between two cuts, so each may move by half the tolerance.
     """
     widths = F.array(*(F.max(axis) - F.min(axis) for axis in axes))
     nodes = units.groupBy("shard").agg((F.array_position(widths, F.array_max(widths)) - 1).alias("widest"))
     widest = dict(nodes.collect())
     axis = _per_shard([widest.get(shard, 0) for shard in range(max(widest, default=0) + 1)])
     along = units.withColumn("along", F.get(F.array(*axes), axis.cast("int")))
-    summed = with_offset(along, ["shard", "along", "unit"], "size", "before", steps.store)
+    n_copies, n_bytes = F.col("n_copies"), F.col("n_copies") * F.col("size")
+    summed = with_offset(along, ["shard", "along", *_TEXT], n_bytes, "before", steps.store)
     steps.release(units)
 
-    n_left = F.shiftright("n_leaves", 1)
-    left = (n_left > 0) & (F.col("before") + F.col("size") / 2 < (F.col("shard") + n_left) * shard_bytes)
-    return summed.select(
-        "unit",
-        "size",
-        *axes,
-        F.when(left, F.col("shard")).otherwise(F.col("shard") + n_left).alias("shard"),
-        F.when(left, n_left).otherwise(F.col("n_leaves") - n_left).alias("n_leaves"),
+    left_leaves = F.shiftright("n_leaves", 1)
+    room = (F.col("shard") + left_leaves) * shard_bytes - F.col("before")
+    left_copies = (
+        F.when(left_leaves == 0, 0)
+        .when(F.least(room, n_bytes - room) > tolerance * shard_bytes / 2, F.ceil(room / F.col("size") - 0.5))
+        .when(n_bytes / 2 < room, n_copies)
+        .otherwise(0)
+    )
+    halves = F.array(
+        F.struct(left_copies, F.col("shard"), left_leaves).cast(_HALF),
+        F.struct(n_copies - left_copies, F.col("shard") + left_leaves, F.col("n_leaves") - left_leaves).cast(_HALF),
     )
+    whole = (F.col("whole") & left_copies.isin(0, n_copies)).alias("whole")
+    halved = summed.select(*_TEXT, *axes, whole, F.explode(halves).alias("half")).where(F.col("half.n_copies") > 0)
+    return halved.select(*_TEXT, *axes, "whole", "half.*")
+
+
+def _placed(measured: DataFrame, units: DataFrame, steps: Steps) -> DataFrame:
+    """Give each document its shard. The copies of divided texts and their parts are numbered in the same order."""
+    placed, parts = join_skewed(measured, units.where("whole"), _TEXT).select(*_PLACED), units.where(~F.col("whole"))
+    if parts.isEmpty():
+        return placed
+    copies = join_skewed(measured, parts.select(*_TEXT).distinct(), _TEXT)
+    copies = with_offset(copies, [*_TEXT, "doc_id"], F.lit(1), "number", steps.store)
+    parts = with_offset(parts, [*_TEXT, "shard"], "n_copies", "first", steps.store)
+    parts = parts.select("shard", "first", (F.col("first") + F.col("n_copies") - 1).alias("last"))
+
+    def block(name: str) -> Column:
+        return F.floor(F.col(name) / _COPIES_PER_BLOCK)
+
+    blocks = parts.withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
+    met = copies.withColumn("block", block("number")).join(blocks, "block")
+    return placed.union(met.where(F.col("number").between(F.col("first"), F.col("last"))).select(*_PLACED))
 
 
 def _with_slots(placed: DataFrame, n_shards: int, steps: Steps) -> DataFrame:

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,25 @@ def test_sizes_stay_level_with_a_hot_text_and_small_groups_stay_together(spark):
     assert all(found[n][0] == found[n + 1][0] for n in range(1, 6000, 3))
 
 
+@pytest.mark.parametrize(("tolerance", "expected"), [(0.02, [100, 100]), (0.1, [104, 96]), (math.inf, [104, 96])])
+def test_equal_texts_are_divided_only_on_a_cut_and_beyond_the_tolerance(spark, tolerance, expected):
+    rows = [(n, n, "away" if n < 60 else "mids" if 74 <= n < 104 else f"{n:04d}") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, x long, text string")
+    found = by_id(assign_shards(docs, ["x"], 2, tolerance=tolerance), "shard")
+    assert [found[n] for n in range(200)] == [0] * expected[0] + [1] * expected[1]
+
+
+def test_one_text_can_fill_all_shards(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'same' AS text")
+    assert Counter(by_id(assign_shards(docs, ["text"], 5), "shard").values()) == dict.fromkeys(range(5), 1000)
+
+
+def test_of_equally_wide_dimensions_the_first_is_cut(spark):
+    docs = spark.range(4).selectExpr("id AS doc_id", "0.1D + id % 2 * 0.7 AS x", "id DIV 2 AS y", "string(id) AS text")
+    assert by_id(assign_shards(docs, ["x", "y"], 2), "shard") == {0: 0, 1: 1, 2: 0, 3: 1}
+    assert by_id(assign_shards(docs, ["y", "x"], 2), "shard") == {0: 0, 1: 0, 2: 1, 3: 1}
+
+
 def test_odd_rows_get_a_size_and_a_slot_and_are_written_in_order(spark, tmp_path):
     texts = with_odd_texts([prose(n, 50 * n) for n in range(40)])
     docs = documents(spark, texts)
