@@ -1,16 +1,16 @@
 """Identify languages with sparse multinomial logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled documents. The weights are learned from a bounded sample with
-FTRL-Proximal (McMahan and others, 2013), whose elastic-net penalty leaves most of them at exactly zero. Every epoch
-runs on several shards at once, and their states are averaged. A part of the sample is kept back to fit one
-temperature, which turns the scores into probabilities.
+:mod:`scholarflow.llm.ftrl`, whose elastic-net penalty leaves most of them at exactly zero. Every epoch runs on several
+shards at once. The executors average the shards' states, and only entries with a weight reach the driver. A part of the
+sample is kept back to fit one temperature, which turns the scores into probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,85 +18,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.llm import corpus
-from scholarflow.llm.batches import bounded, flat_bytes, lists, run_starts
+from scholarflow.llm import corpus, ftrl
+from scholarflow.llm.batches import bounded, flat_bytes, run_starts
+from scholarflow.llm.ftrl import FEATURE_BITS, N_FEATURES, Ftrl, Learner, State, Vectors, softmax
 from scholarflow.scratch import job_steps
 from scholarflow.tasks import Columns, map_batches
 
 UNDETERMINED = "und"
-FEATURE_BITS = 18
 LONGEST_GRAM = 3
-# With the number of features, this bounds the model that is broadcast.
-MAX_LANGUAGES = 256
+TEMPERATURES = np.geomspace(0.02, 50, 161)
 
-_N_FEATURES = 1 << FEATURE_BITS
 _CALIBRATION_EVERY = 5
 _POINTS_PER_PASS = 1 << 18
+_ENTRIES_PER_BATCH = 1 << 18
 
 
-@dataclass(frozen=True)
-class Training:
+@dataclass(frozen=True, kw_only=True)
+class Training(Ftrl):
     """How a model is fitted. At most ``rows_per_language`` documents of each language are sampled, by their hash."""
 
     rows_per_language: int = 2500
     shards: int = 6
     epochs: int = 3
     batch_rows: int = 16
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.005
-    l2: float = 0.01
-
-    def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The closed-form weights for FTRL's summed gradients ``z`` and summed squared gradients ``n``."""
-        return -np.sign(z) * np.maximum(np.abs(z) - self.l1, 0) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
-
-
-class _Vectors(NamedTuple):
-    """A sparse matrix with a row per text, as coordinates."""
-
-    rows: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per language and a column per feature."""
+    """The non-zero ``weights``, under sorted ``keys`` that consist of a language's index and a feature."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    keys: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """A row of uncalibrated scores per text."""
-        rows, features, values = _tf_idf(texts, self.idf)
-        return np.column_stack([np.bincount(rows, values * own[features], len(texts)) for own in self.weights])
+        return ftrl.logits(tf_idf(texts, self.idf), self.keys, self.weights, len(self.languages))
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all documents with a label; those with a null ``lang`` are ignored.
+    """Learn any number of languages from the whole ``text`` and the ``lang`` of all documents with a label.
 
-    The same rows give the same model however they are partitioned. Without any label, the model knows no language.
-
-    Raises:
-        ValueError: If there are more than ``MAX_LANGUAGES`` labels.
+    Documents with a null ``lang`` are ignored, and a null text is an empty one. The same rows give the same model
+    however they are partitioned; where hashes tie, the lesser id is sampled. Without any label, the model knows no
+    language. Null ids, repeated rows and other columns follow :mod:`scholarflow.llm.corpus`.
     """
     labelled = corpus.texts(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    idf = _inverse_document_frequencies(labelled, sum(counts.values()))
-    state = np.zeros((2, _N_FEATURES, len(counts)), np.float32)
+    counts = dict(sorted(labelled.groupBy("lang").count().collect()))
+    idf, state = _inverse_document_frequencies(labelled, sum(counts.values())), State()
     if not counts:
-        return LanguageModel((), idf, state[0].T)
+        return LanguageModel((), idf, state.keys, state.z)
     with job_steps(docs.sparkSession, "language-id") as steps:
         sample = steps.store(_sample(labelled, counts, training.rows_per_language))
         kept_back = F.col("place") % _CALIBRATION_EVERY == 0
         for epoch in range(training.epochs):
-            state = _train_epoch(sample.where(~kept_back), idf, state, training, epoch)
-        model = LanguageModel(tuple(counts), idf, np.ascontiguousarray(training.weights(*state).T))
+            state = _train_epoch(sample.where(~kept_back), len(counts), idf, state, training, epoch)
+        model = LanguageModel(tuple(counts), idf, state.keys, training.weights(state.z, state.n))
         return replace(model, temperature=_temperature(sample.where(kept_back), model))
 
 
@@ -116,17 +95,24 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             chances = np.zeros((len(batch), len(names)))
             if known.languages:
                 has_letter = pc.match_substring_regex(batch["text"], r"\p{L}").to_numpy(zero_copy_only=False)
-                chances[:, 1:] = _softmax(known.logits(batch["text"]) / known.temperature) * has_letter[:, None]
+                chances[:, 1:] = softmax(known.logits(batch["text"]) / known.temperature) * has_letter[:, None]
             yield {"doc_id": batch["doc_id"], "lang_pred": names.take(chances.argmax(1)), "score": chances.max(1)}
 
     return map_batches(corpus.texts(docs), predict, "doc_id long, lang_pred string, score double")
 
 
+def tf_idf(texts: pa.Array, idf: np.ndarray) -> Vectors:
+    """Each text as a vector of length 1 over its hashed n-grams, weighted by ``(1 + log(count)) * idf``."""
+    n_rows, rows, features, counts = _term_counts(texts)
+    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    return Vectors(n_rows, rows, features, values / np.sqrt(np.bincount(rows, values * values))[rows])
+
+
 def _small(batches: Iterator[pa.RecordBatch], max_rows: int = 4096) -> Iterator[pa.RecordBatch]:
     return bounded(batches, max_bytes=1 << 17, max_rows=max_rows)
 
 
-def _term_counts(texts: pa.Array) -> _Vectors:
+def _term_counts(texts: pa.Array) -> Vectors:
     """How often each hashed n-gram of code points occurs in each lower-cased text."""
     space = pa.scalar(" ", texts.type)
     padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, space)
@@ -139,7 +125,7 @@ def _term_counts(texts: pa.Array) -> _Vectors:
         more_keys, more_counts = _count_grams(points[start:], owner[start : start + _POINTS_PER_PASS])
         keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
         counts = np.bincount(places, np.append(counts, more_counts))
-    return _Vectors(keys >> FEATURE_BITS, keys & _N_FEATURES - 1, counts)
+    return Vectors(len(texts), keys >> FEATURE_BITS, keys & N_FEATURES - 1, counts)
 
 
 def _count_grams(points: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,27 +142,16 @@ def _count_grams(points: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
     return keys[starts].astype(np.int64), np.diff(starts, append=len(keys))
 
 
-def _tf_idf(texts: pa.Array, idf: np.ndarray) -> _Vectors:
-    rows, features, counts = _term_counts(texts)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
-    return _Vectors(rows, features, values / np.sqrt(np.bincount(rows, values * values))[rows])
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    raised = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return raised / raised.sum(axis=1, keepdims=True)
-
-
 def _inverse_document_frequencies(docs: DataFrame, n_docs: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders = np.zeros(_N_FEATURES, np.int64)
+        holders = np.zeros(N_FEATURES, np.int64)
         for batch in _small(batches):
             np.add.at(holders, _term_counts(batch["text"]).features, 1)
         yield {"feature": np.flatnonzero(holders), "n_docs": holders[holders > 0]}
 
     partial = map_batches(docs.select("text"), count, "feature int, n_docs long")
     features, totals = partial.groupBy("feature").sum("n_docs").toArrow().columns
-    holders = np.bincount(features.to_numpy(), totals.to_numpy(), _N_FEATURES)
+    holders = np.bincount(features.to_numpy(), totals.to_numpy(), N_FEATURES)
     return (1 + np.log((1 + n_docs) / (1 + holders))).astype(np.float32)
 
 
@@ -190,54 +165,60 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
     return likely.select(label.alias("label"), place.alias("place"), "text").where(F.col("place") <= limit)
 
 
-def _train_epoch(sample: DataFrame, idf: np.ndarray, state: np.ndarray, training: Training, epoch: int) -> np.ndarray:
+def _train_epoch(
+    sample: DataFrame, n_languages: int, idf: np.ndarray, state: State, training: Training, epoch: int
+) -> State:
     """Run FTRL over each shard from the same state, and average what the shards end with."""
     shared = sample.sparkSession.sparkContext.broadcast((idf, state))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         known_idf, start = shared.value
-        z, n = own = start.copy()
+        learner, (keys, z, n) = Learner(training, n_languages, start), State()
         for batch in _small(batches, training.batch_rows):
-            rows, features, values = _tf_idf(batch["text"], known_idf)
-            used, columns = np.unique(features, return_inverse=True)
-            inputs = np.zeros((len(batch), len(used)), np.float32)
-            inputs[rows, columns] = values
-            weights = training.weights(z[used], n[used])
-            errors = _softmax(inputs @ weights)
-            errors[np.arange(len(batch)), batch["label"].to_numpy()] -= 1
-            gradient = inputs.T @ errors
-            squares = n[used] + gradient * gradient
-            z[used] += gradient - (np.sqrt(squares) - np.sqrt(n[used])) / training.alpha * weights
-            n[used] = squares
-        touched = np.flatnonzero((own != start).any(axis=(0, 2)))
-        change = (own[:, touched] - start[:, touched]).transpose(1, 0, 2)
-        yield {"feature": touched, "change": lists(change.ravel(), np.arange(len(touched) + 1) * 2 * z.shape[1])}
+            learner.learn(tf_idf(batch["text"], known_idf), batch["label"].to_numpy())
+            keys, z, n = learner.state
+        for first in range(0, len(keys), _ENTRIES_PER_BATCH):
+            some = slice(first, first + _ENTRIES_PER_BATCH)
+            yield {"key": keys[some], "z": z[some], "n": n[some]}
 
     shard = ((F.col("place") + epoch * F.col("label")) % training.shards).cast("int")
+    n_filled = sample.select(shard).distinct().count()
     shards = sample.repartitionById(training.shards, shard).sortWithinPartitions("place", "label")
-    changes = map_batches(shards, learn, "feature int, change array<float>").toArrow()
+    means = [(F.sum(name) / n_filled).cast("float").alias(name) for name in ("z", "n")]
+    mixed = map_batches(shards, learn, "key long, z float, n float").groupBy("key").agg(*means)
+    with job_steps(sample.sparkSession, "epoch") as steps:
+        weighty = steps.store(mixed.where(F.abs("z") > training.l1))
+        entries = _strongest(weighty, training.max_weights).toArrow().sort_by("key")
     shared.destroy()
-    steps = pc.list_flatten(changes["change"]).to_numpy().reshape(-1, 2, state.shape[2])
-    mixed = state.copy()
-    np.add.at(mixed.transpose(1, 0, 2), changes["feature"].to_numpy(), steps / training.shards)
-    return mixed
+    return State(*(column.to_numpy() for column in entries.columns))
+
+
+def _strongest(entries: DataFrame, limit: int) -> DataFrame:
+    """All entries if there are at most ``limit``, and else those whose ``z`` is above a bound that leaves no more."""
+    level = F.floor(16 * F.log2(F.abs("z")))
+    histogram = sorted(entries.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    too_weak = next((own for (own, _), total in zip(histogram, totals) if total > limit), None)
+    return entries if too_weak is None else entries.where(level > too_weak)
 
 
 def _temperature(kept_back: DataFrame, model: LanguageModel) -> float:
     """The temperature with the least log loss. Targets are smoothed, so a faultless sample cannot drive it to 0."""
-    shared = kept_back.sparkSession.sparkContext.broadcast(model)
+    if not (n_rows := kept_back.count()):
+        return 1.0
+    shared, doubt = kept_back.sparkSession.sparkContext.broadcast(model), 1 / (n_rows + 2)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        losses = np.zeros(len(TEMPERATURES))
         for batch in _small(batches):
-            yield {"label": batch["label"], "logits": shared.value.logits(batch["text"]).tolist()}
-
-    scored = map_batches(kept_back, score, "label int, logits array<double>").toArrow()
+            logits = shared.value.logits(batch["text"])
+            logits -= logits.max(axis=1, keepdims=True)
+            own = logits[np.arange(len(batch)), batch["label"].to_numpy()]
+            aimed = ((1 - doubt) * own + doubt * logits.mean(axis=1)).sum()
+            losses += [np.log(np.exp(logits / trial).sum(axis=1)).sum() - aimed / trial for trial in TEMPERATURES]
+        yield {"temperature": TEMPERATURES, "loss": losses}
+
+    partial = map_batches(kept_back, measure, "temperature double, loss double")
+    losses = partial.groupBy("temperature").sum("loss").collect()
     shared.destroy()
-    if not len(scored):
-        return 1.0
-    logits = pc.list_flatten(scored["logits"]).to_numpy().reshape(len(scored), -1)
-    doubt = 1 / (len(scored) + 2)
-    targets = np.eye(logits.shape[1])[scored["label"].to_numpy()] * (1 - doubt) + doubt / logits.shape[1]
-    temperatures = np.geomspace(0.02, 50, 161)
-    losses = [-(targets * np.log(_softmax(logits / trial) + 1e-300)).sum() for trial in temperatures]
-    return float(temperatures[np.argmin(losses)])
+    return min((loss, temperature) for temperature, loss in losses)[1]

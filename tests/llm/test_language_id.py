@@ -1,12 +1,19 @@
 from __future__ import annotations
 
+import math
+import random
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from scholarflow.llm import queries
-from scholarflow.llm.language_id import Training, fit_language_model, predict_language
+from scholarflow.llm.ftrl import FEATURE_BITS
+from scholarflow.llm.language_id import TEMPERATURES, Training, fit_language_model, predict_language, tf_idf
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
 
 SYLLABLES = {"aa": "ka lo mi ne su".split(), "bb": "sch ung ei ber lo".split(), "cc": "да но ми ре".split()}
@@ -14,6 +21,98 @@ LANGS = {n: list(SYLLABLES)[n % 3] for n in range(150)}
 TEXTS = with_odd_texts([prose(n, 30, SYLLABLES[lang]) for n, lang in LANGS.items()])
 
 
+def plain_counts(text: str) -> Counter[int]:
+    padded, counts = f"  {text.lower()}    ", Counter()
+    for start in range(len(padded) - 2):
+        gram = 0
+        for character in padded[start : start + 3]:
+            gram = ((gram ^ gram >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            counts[gram >> 32 - FEATURE_BITS] += 1
+    return counts
+
+
+def plain_vectors(texts: dict[int, str]) -> dict[int, dict[int, float]]:
+    counts = {doc_id: plain_counts(text) for doc_id, text in texts.items()}
+    holders = Counter(feature for own in counts.values() for feature in own)
+    idf = {feature: 1 + math.log((1 + len(texts)) / (1 + n)) for feature, n in holders.items()}
+    raw = {doc_id: {f: (1 + math.log(n)) * idf[f] for f, n in own.items()} for doc_id, own in counts.items()}
+    return {doc_id: {f: x / math.hypot(*own.values()) for f, x in own.items()} for doc_id, own in raw.items()}
+
+
+def plain_weight(z: float, n: float, rules: Training) -> float:
+    return -math.copysign(max(abs(z) - rules.l1, 0), z) / ((rules.beta + math.sqrt(n)) / rules.alpha + rules.l2)
+
+
+def plain_chances(vector: dict[int, float], weights: dict, temperature: float = 1) -> list[float]:
+    scores = [sum(x * weights.get((label, f), 0) for f, x in vector.items()) / temperature for label in range(3)]
+    raised = [math.exp(score - max(scores)) for score in scores]
+    return [own / sum(raised) for own in raised]
+
+
+def plain_ftrl(rows: list[tuple[int, dict[int, float]]], rules: Training) -> tuple[dict, dict]:
+    z, n, weights = defaultdict(float), defaultdict(float), {}
+    for truth, vector in rows:
+        for label, chance in enumerate(plain_chances(vector, weights)):
+            for feature, x in vector.items():
+                key, gradient = (label, feature), (chance - (label == truth)) * x
+                slowing = (math.sqrt(n[key] + gradient**2) - math.sqrt(n[key])) / rules.alpha
+                z[key] += gradient - slowing * weights.get(key, 0)
+                n[key] += gradient**2
+                weights[key] = plain_weight(z[key], n[key], rules)
+    return z, n
+
+
+def test_vectors_one_epoch_and_the_temperature_equal_a_plain_version(spark):
+    texts = {n: prose(n, 4, SYLLABLES[LANGS[n if n % 7 else n + 1]]).title() + " 😀" for n in range(60)}
+    docs, rules = documents(spark, texts, LANGS), Training(shards=2, epochs=1, batch_rows=1)
+    model, vectors = fit_language_model(docs, rules), plain_vectors(texts)
+    _, rows, features, values = tf_idf(pa.array(texts.values()), model.idf)
+    flat = {(doc_id, feature): x for doc_id, own in vectors.items() for feature, x in own.items()}
+    assert dict(zip(zip(rows, features), values)) == pytest.approx(flat, rel=1e-5)
+
+    draws = by_id(spark.range(60).select("id", F.shiftrightunsigned(F.xxhash64("id"), 11).alias("draw")), "draw")
+    sample = sorted(
+        (place, label, vectors[doc_id])
+        for label in range(3)
+        for place, doc_id in enumerate(sorted(range(label, 60, 3), key=draws.get), 1)
+    )
+    shards = [plain_ftrl([row[1:] for row in sample if row[0] % 5 and row[0] % 2 == own], rules) for own in (0, 1)]
+    keys = {key for z, _ in shards for key in z}
+    weights = {key: plain_weight(*(sum(own[at][key] for own in shards) / 2 for at in (0, 1)), rules) for key in keys}
+    learned = {divmod(key, 1 << FEATURE_BITS): weight for key, weight in zip(model.keys.tolist(), model.weights)}
+    assert learned == pytest.approx({key: weight for key, weight in weights.items() if weight}, abs=1e-4)
+
+    def loss(temperature: float) -> float:
+        doubt, kept_back = 1 / (12 + 2), [row[1:] for row in sample if row[0] % 5 == 0]
+        return -sum(
+            ((label == truth) * (1 - doubt) + doubt / 3) * math.log(chance + 1e-300)
+            for truth, vector in kept_back
+            for label, chance in enumerate(plain_chances(vector, weights, temperature))
+        )
+
+    assert model.temperature == min(TEMPERATURES, key=loss)
+
+
+def test_three_hundred_languages_give_a_small_model(spark):
+    letters, source = "abcdefghijklmnopqrstuvwxyzäöüéñ", random.Random(1)
+    syllables = [["".join(source.choices(letters, k=2)) for _ in range(8)] for _ in range(300)]
+    texts = {n: prose(n, 12, syllables[n % 300]) for n in range(3600)}
+    docs = documents(spark, texts, {n: f"l{n % 300}" for n in range(3000)})
+    model = fit_language_model(docs)
+    found = by_id(predict_language(docs.where("doc_id >= 3000"), model), "lang_pred")
+    assert np.mean([lang == f"l{doc_id % 300}" for doc_id, lang in found.items()]) > 0.99
+    assert model.keys.nbytes + model.weights.nbytes < 4 << 20
+
+
+def test_a_model_keeps_its_strongest_weights_and_ties_go_to_the_first_language(spark):
+    docs = documents(spark, {doc_id: TEXTS[doc_id] for doc_id in LANGS}, LANGS)
+    model = fit_language_model(docs, Training(max_weights=100))
+    assert 50 < len(model.weights) <= 100
+    assert by_id(predict_language(docs, model), "lang_pred") == LANGS
+    blank = replace(model, keys=model.keys[:0], weights=model.weights[:0])
+    assert set(by_id(predict_language(docs, blank), "lang_pred", "score").values()) == {("aa", 1 / 3)}
+
+
 def test_held_out_documents_are_identified_with_calibrated_scores(spark, sample_dir):
     truth = spark.read.parquet(f"{sample_dir}/documents.parquet")
     rows = queries.language_id(spark, sample_dir).join(truth.select("doc_id", "lang"), "doc_id").collect()
