@@ -1,127 +1,147 @@
 """Find documents that contain benchmark items, even with other numbers, names or units filled in.
 
-Documents and items are reduced to templates (:mod:`scholarflow.llm.templates`), and their windows are joined by hash.
-Windows at one distance from each other form an alignment. It counts if its slots are consistent: what is one value in
-the item is one value in the document, and different names stay different. Literal windows are joined as well, so a
-copy in other letter case is found too. What they cover always counts, whatever the slots around them hold.
-
-A bit filter of fixed size keeps nearly all windows of the corpus from being shuffled. It cannot hide a match, and a
-larger benchmark only lets more windows through to the join.
+Documents and items are reduced to templates (:mod:`scholarflow.llm.templates`), and their spans are joined by hash
+(:mod:`scholarflow.llm.benchmark_index`). Template windows at one distance from each other form an alignment, as does a
+whole template. It counts if its slots are consistent: what is one value in the item is one value in the document, and
+different names stay different. Literal spans are joined as well, so a copy in other letter case is found too. What
+they cover always counts, whatever the slots around them hold.
+
+A bit filter of fixed size keeps nearly all spans of the corpus from being shuffled. It cannot hide a match, and a
+larger benchmark only lets more spans through to the join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.llm import corpus, templates
-from scholarflow.llm.batches import bounded, lists, window_hashes
-from scholarflow.llm.templates import KIND_MASK, Kind
-from scholarflow.operators.joins import join_skewed
-from scholarflow.scratch import materialize
+from scholarflow.llm.batches import bounded, lists, mix
+from scholarflow.llm.benchmark_index import PATTERN, BenchmarkIndex, build_index
+from scholarflow.llm.templates import KIND_MASK, Kind, SpanKeys
+from scholarflow.operators.joins import join_skewed, union_all
 from scholarflow.tasks import Columns, map_batches
 
 # The filter has 2 ** 20 words of 64 bits, which is 8 MiB whatever the benchmark's size.
 FILTER_WORD_BITS = 20
 
 _PROBE_SHIFTS = (0, 6, 12, 18)
-_WINDOWS = "id long, n_tokens long, position long, key long, tokens array<long>"
+_TOKENS_PER_BATCH = 1 << 19
+_SPANS = "doc_id long, doc_position long, key long, doc_tokens array<long>"
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document contains an item.
 
-    Windows are ``window`` tokens long, and must cover ``min_tokens`` tokens of an item, or all of a shorter one. An
-    item of fewer than ``shortest_item`` tokens could occur by chance and is not searched for. At least
-    ``min_consistency`` of an alignment's distinct substitutions must be free of conflict, or else only its literal
-    windows count.
+    An item of any length counts where it occurs whole. It also counts if windows of ``window`` tokens cover
+    ``min_tokens`` of its own tokens, or all if it has fewer, and at least half of ``min_tokens`` (or of a shorter item)
+    are covered unchanged. Windows that ``boilerplate_items`` different items share belong to none of them. At least
+    ``min_consistency`` of an alignment's distinct substitutions must be free of conflict. An item of fewer than
+    ``short_item`` tokens could occur by chance, and is marked as short.
     """
 
     window: int = 8
     min_tokens: int = 13
-    shortest_item: int = 5
+    boilerplate_items: int = 3
     min_consistency: float = 0.9
+    short_item: int = 5
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``(doc_id, contaminated, item_ids, matched_tokens, changed_slots)`` for every document.
+    """``(doc_id, contaminated, item_ids, short_item_ids, n_items, matched_tokens, changed_slots)`` for every document.
 
-    ``benchmark`` has ``(item_id, text)``. ``item_ids`` lists the items that a document contains, ``matched_tokens``
-    counts their tokens that it covers, and ``changed_slots`` those among them that it fills with another value.
+    ``benchmark`` has ``(item_id, text)``. ``item_ids`` lists the items that a document contains, and
+    ``short_item_ids`` the short ones among them. Equal items are listed by their least id and all counted in
+    ``n_items``. A template with new values is listed by the least id of its family; ``item_classes`` has the members.
+    ``matched_tokens`` counts the listed items' tokens that the document covers, and ``changed_slots`` those among them
+    that it fills with another value.
 
-    A null or empty text is clean, and as an item matches nothing. Long texts are searched whole. Equal items are all
-    listed. An empty benchmark leaves every document clean, and an empty corpus gives no rows. Null ids, repeated rows
-    and other columns follow :mod:`scholarflow.llm.corpus`, in both tables.
+    A null or empty text is clean, and as an item matches nothing. Long texts are searched whole. An empty benchmark
+    leaves every document clean, and an empty corpus gives no rows. Null ids, repeated rows and other columns follow
+    :mod:`scholarflow.llm.corpus`, in both tables.
     """
     docs = corpus.texts(docs)
-    items = corpus.texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    every_width = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    own_width = F.size("tokens") == F.least("n_tokens", F.lit(matching.window))
-    wanted = materialize(_windows(items, every_width, lambda keys: np.arange(len(keys))).where(own_width))
-
-    widths = [width for (width,) in wanted.select(F.size("tokens")).distinct().collect()]
-    bit_filter = docs.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
-    seen = _windows(docs, widths, lambda keys: _passing(keys, bit_filter.value))
-    hits = join_skewed(
-        seen.drop("n_tokens").toDF("doc_id", "doc_position", "key", "doc_tokens"),
-        wanted.withColumnRenamed("id", "item_id"),
-        "key",
-    )
-    leaks = _contained_items(_consistent_alignments(hits, matching), matching)
+    hits = span_hits(docs, build_index(benchmark, matching.window, matching.boilerplate_items), matching.window)
+    leaks = _best_per_item(_contained_patterns(_consistent_alignments(hits, matching), matching))
+    short_id = F.when(F.col("n_tokens") < matching.short_item, F.col("item_id"))
     found = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_list(short_id)).alias("short_item_ids"),
+        F.sum("n_equal").alias("n_items"),
         F.sum("matched_tokens").alias("matched_tokens"),
-        F.sum("changed_slots").alias("changed_slots"),
+        F.sum(F.col("matched_tokens") - F.col("unchanged_tokens")).alias("changed_slots"),
     )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("matched_tokens", "changed_slots")),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "short_item_ids")),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_items", "matched_tokens", "changed_slots")),
     )
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The chosen literal and template windows. A template needs a slot, and three words to tell it from others."""
+def span_hits(texts: DataFrame, index: BenchmarkIndex, window: int) -> DataFrame:
+    """The spans of ``corpus.texts`` joined with those of the index. Only template spans have their ``doc_tokens``."""
+    lengths = sorted(length for (length,) in index.spans.select("n_tokens").distinct().collect())
+    # An opening enters the filter twice, so that it can be told from other windows by its complement.
+    keys = union_all([index.spans.select("key"), index.openings, index.openings.selectExpr("~key AS key")])
+    bit_filter = texts.sparkSession.sparkContext.broadcast(_bit_filter(keys))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in bounded(batches):
             tokens, offsets = templates.tokenize(batch["text"])
-            for view in (templates.literal, templates.template):
-                for width in widths:
-                    keys = window_hashes(view(tokens), width)
-                    starts = choose(keys)
+            literal = SpanKeys(tokens, as_template=False)
+            for view in (literal, SpanKeys(tokens, as_template=True)):
+                for width, starts in _likely_spans(view, lengths, window, bit_filter.value):
                     owner = np.searchsorted(offsets, starts, "right") - 1
-                    content = tokens[starts[:, None] + np.arange(width)]
-                    usable = starts + width <= offsets[owner + 1]
-                    if view is templates.template:
-                        n_slots = np.count_nonzero(content & KIND_MASK, axis=1)
-                        usable &= (n_slots > 0) & (width - n_slots >= min(3, width // 2))
-                    starts, owner = starts[usable], owner[usable]
-                    yield {
-                        "id": batch["doc_id"].take(owner),
-                        "n_tokens": np.diff(offsets)[owner],
-                        "position": starts - offsets[owner],
-                        "key": keys[starts].view(np.int64),
-                        "tokens": lists(content[usable].view(np.int64).ravel(), np.arange(len(starts) + 1) * width),
-                    }
-
-    return map_batches(texts, cut, _WINDOWS)
-
-
-def _bit_filter(windows: DataFrame) -> np.ndarray:
+                    kept = np.flatnonzero(starts + width <= offsets[owner + 1])
+                    if view is literal or width != window:
+                        # Only the place of a template window matters; any other span need not be reported twice.
+                        content = literal.at(starts[kept], width) + mix(owner[kept])
+                        kept = kept[np.sort(np.unique(content, return_index=True)[1])]
+                    for some in np.array_split(kept, 1 + len(kept) * width // _TOKENS_PER_BATCH):
+                        yield {
+                            "doc_id": batch["doc_id"].take(owner[some]),
+                            "doc_position": starts[some] - offsets[owner[some]],
+                            "key": view.at(starts[some], width).view(np.int64),
+                            "doc_tokens": None if view is literal else _tokens_at(tokens, starts[some], width),
+                        }
+
+    return join_skewed(map_batches(texts, cut, _SPANS), index.spans, "key")
+
+
+def _likely_spans(
+    view: SpanKeys, lengths: Sequence[int], window: int, bit_filter: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """``(width, starts)`` of the spans that pass the filter. Longer items are tried only where one of them opens."""
+    openings = np.empty(0, np.int64)
+    for width in sorted({*lengths, *(min(length, window) for length in lengths)}):
+        if width <= window:
+            starts = _passing(view.everywhere(width), bit_filter)
+            openings = starts[_passing(~view.at(starts, width), bit_filter)]
+        else:
+            openings = openings[openings + width <= len(view)]
+            starts = openings[_passing(view.at(openings, width), bit_filter)]
+        if len(starts):
+            yield width, starts
+
+
+def _tokens_at(tokens: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
+    return lists(tokens[starts[:, None] + np.arange(width)].view(np.int64).ravel(), np.arange(len(starts) + 1) * width)
+
+
+def _bit_filter(keys: DataFrame) -> np.ndarray:
     """A blocked Bloom filter of the keys: the high bits of a key choose a word, and its low bits four bits of it."""
     bits = F.lit(0).cast("long")
     for shift in _PROBE_SHIFTS:
         place = F.shiftright("key", shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    by_word = windows.groupBy(F.shiftrightunsigned("key", 64 - FILTER_WORD_BITS).alias("word"))
+    by_word = keys.groupBy(F.shiftrightunsigned("key", 64 - FILTER_WORD_BITS).alias("word"))
     places, values = by_word.agg(F.bit_or(bits).alias("bits")).toArrow().columns
     words = np.zeros(1 << FILTER_WORD_BITS, np.uint64)
     words[places.to_numpy()] = values.to_numpy().view(np.uint64)
@@ -137,47 +157,46 @@ def _passing(keys: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
 
 
 def _consistent_alignments(hits: DataFrame, matching: Matching) -> DataFrame:
-    """``(doc_id, item_id, n_tokens, pairs)``, where ``pairs`` has each covered item position with both its tokens.
-
-    An alignment whose slots conflict is reduced to its literal windows.
-    """
-
-    def pair(token: Column, index: Column) -> Column:
-        own = F.col("doc_tokens")[index]
-        return F.struct((F.col("position") + index).alias("position"), token.alias("item"), own.alias("doc"))
-
-    def covered(windows: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(windows)))
-
-    window = F.transform("tokens", pair)
-    distance = F.col("doc_position") - F.col("position")
-    aligned = hits.repartition("doc_id").groupBy("doc_id", "item_id", "n_tokens", distance)
-    literal = F.when(F.forall(window, _is_unchanged), window)
-    aligned = aligned.agg(covered(window).alias("pairs"), covered(literal).alias("literal_pairs"))
-
-    slots = F.filter("pairs", lambda p: p["item"].bitwiseAND(KIND_MASK) != Kind.WORD.value)
-    values = F.transform(slots, lambda p: F.struct(p["item"].alias("item"), p["doc"].bitwiseOR(KIND_MASK).alias("doc")))
+    """``(doc_id, *PATTERN, whole, position, own, unchanged)`` for each token that a consistent alignment covers."""
+    distance = F.when(F.col("is_template"), F.col("doc_position") - F.col("position")).alias("distance")
+    cells = hits.select("doc_id", *PATTERN, "whole", distance, "doc_tokens", F.posexplode("cells").alias("at", "cell"))
+    token, kind = F.col("cell.token"), F.col("cell.token").bitwiseAND(KIND_MASK)
+    value = F.coalesce(F.get("doc_tokens", F.col("at")), token).bitwiseOR(KIND_MASK)
+    covered = F.struct("cell.position", "cell.own", (value == token.bitwiseOR(KIND_MASK)).alias("unchanged"))
+    substitution = F.struct("cell.role", value.alias("value"), (kind == Kind.NAME.value).alias("is_name"))
+    aligned = cells.groupBy("doc_id", *PATTERN, "whole", "distance").agg(
+        F.collect_set(covered).alias("covered"),
+        F.collect_set(F.when(F.col("is_template") & (kind != Kind.WORD.value), substitution)).alias("substitutions"),
+    )
     substitutions = F.col("substitutions")
-    names = F.filter(substitutions, lambda p: p["item"].bitwiseAND(KIND_MASK) == Kind.NAME.value)
-    conflicts = _n_repeats(substitutions["item"]) + _n_repeats(names["doc"])
+    names = F.filter(substitutions, lambda own: own["is_name"])
+    conflicts = _n_repeats(substitutions["role"]) + _n_repeats(names["value"])
     consistent = F.size(substitutions) - conflicts >= matching.min_consistency * F.size(substitutions)
-    counted = F.when(consistent, F.col("pairs")).otherwise(F.col("literal_pairs")).alias("pairs")
-    judged = aligned.withColumn("substitutions", F.array_distinct(values))
-    return judged.select("doc_id", "item_id", "n_tokens", counted)
+    return aligned.where(consistent).select("doc_id", *PATTERN, "whole", F.inline("covered"))
 
 
-def _contained_items(alignments: DataFrame, matching: Matching) -> DataFrame:
-    same = F.filter("pairs", _is_unchanged)
-    covered, unchanged = (
-        F.size(F.array_distinct(F.flatten(F.collect_set(pairs["position"])))) for pairs in (F.col("pairs"), same)
-    )
-    per_item = alignments.groupBy("doc_id", "item_id", "n_tokens")
-    counted = per_item.agg(covered.alias("matched_tokens"), (covered - unchanged).alias("changed_slots"))
-    return counted.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens)))
-
+def _contained_patterns(covered: DataFrame, matching: Matching) -> DataFrame:
+    def n_positions(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.col("position"))))
 
-def _is_unchanged(pair: Column) -> Column:
-    return pair["item"].bitwiseOR(KIND_MASK) == pair["doc"].bitwiseOR(KIND_MASK)
+    counted = covered.groupBy("doc_id", *PATTERN).agg(
+        F.bool_or("whole").alias("whole"),
+        n_positions(F.lit(True)).alias("matched_tokens"),
+        n_positions(F.col("own")).alias("own_tokens"),
+        n_positions(F.col("unchanged")).alias("unchanged_tokens"),
+    )
+    enough_own = F.col("own_tokens") >= F.greatest(F.least("n_own", F.lit(matching.min_tokens)), F.lit(1))
+    enough_unchanged = 2 * F.col("unchanged_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens))
+    return counted.where(F.col("whole") | (enough_own & enough_unchanged))
+
+
+def _best_per_item(contained: DataFrame) -> DataFrame:
+    """One row per document and item. A family's template counts where it covers more than any of its items does."""
+    matched, is_template = F.col("matched_tokens"), F.col("is_template")
+    literally = F.max(F.when(is_template, 0).otherwise(matched)).over(Window.partitionBy("doc_id", "family"))
+    telling = contained.withColumn("literally", literally).where(~is_template | (matched > F.col("literally")))
+    best = F.max(F.struct("matched_tokens", "unchanged_tokens", "n_equal", "n_tokens")).alias("best")
+    return telling.groupBy("doc_id", "family", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def _n_repeats(values: Column) -> Column:

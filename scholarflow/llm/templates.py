@@ -1,21 +1,24 @@
 """Reduce texts to templates, in which numbers, names and units are typed slots.
 
-A token is 64 bits: the hash of a case-folded word or number, with its kind in the two lowest bits. Punctuation and
-white space are ignored. Any capitalised word counts as a name, unless it is one that merely opens sentences.
+A token is 64 bits: the hash of a case-folded word or number, with its kind in the two lowest bits. White space and
+punctuation are ignored, except for arithmetic signs between numbers, units or single letters, which count as words.
+Any capitalised word counts as a name, unless it is one that merely opens sentences.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from enum import IntEnum
 from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
 
-from scholarflow.llm.batches import WordCache, split_words
+from scholarflow.llm.batches import WordCache, mix, split_words
 
 
 class Kind(IntEnum):
@@ -54,33 +57,80 @@ OPENERS = frozenset(
 # Pronouns change along with a name, so they all count as the same word.
 PRONOUNS = frozenset("he she him her his hers himself herself".split())
 
+# The signs of arithmetic and comparison, each in its usual spellings.
+SIGNS = ("+", "-−", "*×·", "/÷", "^", "=", "≠", "<", ">", "≤", "≥")
+
+# Signs have the smallest tokens, so that one comparison finds them all.
+_SIGN_TOKENS = {sign: number << 2 for number, spellings in enumerate(SIGNS, 1) for sign in spellings}
+
 # Scripts that are written without spaces give one token per character.
 _TOKEN = regex.compile(
     r"(?V1)\d+(?:[.,]\d+)*|[%$€£¥°\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
     r"|[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]]+"
+    f"|[{regex.escape(''.join(SIGNS))}]"
 )
+_HASH_BASE = 0x9E3779B97F4A7C15
+
+
+class SpanKeys:
+    """The hash of any span of some tokens, in constant time, from the prefix sums of a polynomial.
+
+    As a template each slot is the placeholder of its kind. Otherwise kinds are left out, so that case plays no part.
+    """
+
+    def __init__(self, tokens: np.ndarray, as_template: bool):
+        kinds = tokens & np.uint64(KIND_MASK)
+        values = np.where(kinds, kinds, tokens) if as_template else tokens ^ kinds
+        self._view = np.uint64(as_template)
+        self._sums = np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(values * _powers(_HASH_BASE, len(tokens)), out=self._sums[1:])
+        # Dividing by one power less than a span starts with leaves the constant term free for the view.
+        self._shifts = _powers(pow(_HASH_BASE, -1, 1 << 64), len(tokens) + 1) * np.uint64(_HASH_BASE)
+
+    def __len__(self) -> int:
+        return len(self._sums) - 1
+
+    def at(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
+        return self._between(starts, starts + widths)
+
+    def everywhere(self, width: int) -> np.ndarray:
+        return self._between(slice(None, -width), slice(width, None))
+
+    def _between(self, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+        return mix((self._sums[stops] - self._sums[starts]) * self._shifts[starts] + self._view)
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts end to end, and the offset of each text's first token."""
     words, first_words = split_words(texts)
     tokens, offsets = _words().expand(words)
-    tokens, offsets = tokens.copy(), offsets[first_words]
+    offsets = offsets[first_words]
+    stray = _stray_signs(tokens, offsets)
+    tokens, offsets = np.delete(tokens, stray), offsets - np.searchsorted(stray, offsets)
     after_number = np.setdiff1d(np.flatnonzero(tokens & KIND_MASK == Kind.NUMBER) + 1, offsets)
-    letters = np.array([_token(letter, Kind.WORD) for letter in UNIT_LETTERS], np.uint64)
-    tokens[after_number[np.isin(literal(tokens[after_number]), letters)]] |= np.uint64(Kind.UNIT)
+    tokens[after_number[_is_among(tokens[after_number], UNIT_LETTERS)]] |= np.uint64(Kind.UNIT)
     return tokens, offsets
 
 
-def literal(tokens: np.ndarray) -> np.ndarray:
-    """The tokens without their kinds, so that case plays no part."""
-    return tokens & ~np.uint64(KIND_MASK)
+def _stray_signs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where signs are mere punctuation, because their run does not stand between two operands of one text."""
+    signs = np.flatnonzero(tokens <= max(_SIGN_TOKENS.values()))
+    opens_run = np.diff(signs, prepend=-2) > 1
+    run, owner = np.cumsum(opens_run) - 1, np.searchsorted(offsets, signs, "right") - 1
+    before, after = signs[opens_run][run] - 1, signs[np.roll(opens_run, -1)][run] + 1
+    in_formula = (before >= offsets[owner]) & (after < offsets[owner + 1])
+    for side in (before, after):
+        neighbours = tokens.take(side, mode="clip")
+        in_formula &= (neighbours & KIND_MASK >= Kind.NUMBER) | _is_among(neighbours, ascii_lowercase)
+    return signs[~in_formula]
+
+
+def _is_among(tokens: np.ndarray, words: Iterable[str]) -> np.ndarray:
+    return np.isin(tokens & ~np.uint64(KIND_MASK), np.array([_token(word, Kind.WORD) for word in words], np.uint64))
 
 
-def template(tokens: np.ndarray) -> np.ndarray:
-    """The tokens with each slot replaced by the placeholder of its kind."""
-    kinds = tokens & np.uint64(KIND_MASK)
-    return np.where(kinds, kinds, tokens)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
 
 
 @cache
@@ -96,6 +146,8 @@ def _analyse(word: bytes) -> bytes:
 
 
 def _classify(text: str) -> bytes:
+    if text in _SIGN_TOKENS:
+        return _SIGN_TOKENS[text].to_bytes(8, "little")
     folded, kind = text.casefold(), Kind.WORD
     if folded in PRONOUNS:
         folded = "he"

@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+import random
 import re
 
-from scholarflow.llm import queries
-from scholarflow.llm.decontamination import find_contamination
+import pytest
+
+from scholarflow.llm import corpus, queries
+from scholarflow.llm.benchmark_index import build_index, item_classes
+from scholarflow.llm.decontamination import Matching, find_contamination, span_hits
 from tests.llm.corpora import by_id, documents, prose, with_odd_texts
+from tests.llm.plain_matching import PlainMatcher
 
 # The benchmark items are made up for the test.
 QUESTION = "{0} walks {1} {2} and {3} walks {4} {2} every morning. How much farther does {5} walk than {6} in {7} days?"
@@ -33,10 +38,10 @@ def test_copies_and_reparameterised_questions_are_found(spark):
         (QUESTION.format("Zoë", 4, "km", "Zoë", 2, "Zoë", "Zoë", 9), []),
         ("Name the largest moon of that planet!", [2]),
         ("name the largest moon of that", []),
-        ("too short", []),
-        (" ".join(words[10:23]), [5, 6]),
+        ("too short", [3]),
+        (" ".join(words[10:23]), [5]),
         (" ".join(words[10:22]), []),
-        (" ".join([*words[:9], "inserted", *words[9:18]]), [5, 6]),
+        (" ".join([*words[:9], "inserted", *words[9:18]]), [5]),
         (ITEMS[7], [7]),
         (" ".join(map(str, range(30))), []),
     ]
@@ -46,9 +51,74 @@ def test_copies_and_reparameterised_questions_are_found(spark):
     expected = dict.fromkeys(texts, []) | {n: items for n, (_, items) in enumerate(cases)} | {2**62: [2]}
 
     result = find_contamination(documents(spark, texts), benchmark(spark, ITEMS))
-    found = by_id(result, "item_ids", "contaminated", "matched_tokens", "changed_slots")
+    found = by_id(result, "item_ids", "contaminated", "matched_tokens", "changed_slots", "n_items", "short_item_ids")
     assert {doc_id: row[:2] for doc_id, row in found.items()} == {n: (ids, bool(ids)) for n, ids in expected.items()}
-    assert [found[n][2:] for n in (0, 1, 2, 3)] == [(22, 0), (22, 0), (22, 9), (0, 0)]
+    assert [found[n][2:4] for n in (0, 1, 2, 3)] == [(22, 0), (22, 0), (22, 9), (0, 0)]
+    assert [found[n][4:] for n in (0, 3, 7, 8, 10)] == [(1, []), (0, []), (1, [3]), (2, []), (2, [])]
+
+
+def test_equal_items_and_those_with_one_template_can_be_looked_up(spark):
+    items = {1: "Add 1 and 2.", 2: "ADD 1 AND 2", 3: "Add 3 and 4.", 4: "something else", 5: None}
+    found = by_id(item_classes(benchmark(spark, items)), "class_id", "family_id")
+    assert found == {1: (1, 1), 2: (1, 1), 3: (3, 1), 4: (4, 4)}
+
+
+def test_short_questions_and_arithmetic(spark):
+    items = {1: "Who wrote Paradise Lost?", 2: "What is 17 + 25 - 4 * 3?", 3: "Solve x + y = 7 for a well-known case"}
+    cases = {
+        "Who wrote Paradise Lost?": ([1], [1], 0),
+        "Who read Paradise Lost?": ([], [], 0),
+        "What is 19 + 31 - 6 * 2?": ([2], [], 4),
+        "- **What is** 17+25−4×3 ->": ([2], [], 0),
+        "What is 17 / 25 + 4 - 3?": ([], [], 0),
+        "Solve x+y=9 for a well known case": ([3], [], 1),
+        "Solve x - y = 7 for a well-known case": ([], [], 0),
+    }
+    result = find_contamination(documents(spark, dict(enumerate(cases))), benchmark(spark, items))
+    assert by_id(result, "item_ids", "short_item_ids", "changed_slots") == dict(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("question", ["{words}", "what is {number} times {number} plus 7"])
+def test_a_shared_instruction_is_no_leak_and_joins_no_rows(spark, question):
+    instruction = "read the following question carefully and then answer it with a single word or a number"
+    items = {n: f"{instruction} {question.format(words=prose(n, 10), number=n + 100)}" for n in range(300)}
+    clean = {n: f"{prose(n + 500, 20)} {instruction} now {prose(n + 999, 20)}" for n in range(300)}
+    leaks = {1000: f"so {items[17]} and more", 1001: items[40].removeprefix(instruction[:-9])}
+    found = by_id(find_contamination(documents(spark, clean | leaks), benchmark(spark, items)), "item_ids")
+    assert found == dict.fromkeys(clean, []) | {1000: [17], 1001: [40]}
+    assert span_hits(corpus.texts(documents(spark, clean)), build_index(benchmark(spark, items), 8, 3), 8).count() == 0
+
+
+def test_periodic_texts_join_linearly_many_rows(spark):
+    items = benchmark(spark, {1: "0 " * 100, 2: "1 + " * 50})
+    docs = documents(spark, {1: "0 " * 3000, 2: "2 + " * 1500})
+    assert by_id(find_contamination(docs, items), "item_ids", "matched_tokens") == {1: ([1], 100), 2: ([2], 99)}
+    n_hits = by_id(span_hits(corpus.texts(docs), build_index(items, 8, 3), 8).groupBy("doc_id").count(), "count")
+    assert n_hits[1] == 2 and n_hits[2] <= 3000
+
+
+@pytest.mark.parametrize("matching", [Matching(window=3, min_tokens=7), Matching(4, 6, 2, min_consistency=0.6)])
+def test_random_texts_equal_a_plain_matcher(spark, matching):
+    source = random.Random(5)
+    vocabulary = [prose(0, 12).split(), "Ann Bob Cyd".split(), list("1234")]
+
+    def text(n_tokens: int) -> list[str]:
+        return [source.choice(source.choice([vocabulary[0], *vocabulary])) for _ in range(n_tokens)]
+
+    def varied(tokens: list[str]) -> list[str]:
+        renamed = {old: new for kind in vocabulary[1:] for old, new in zip(kind, source.sample(kind, len(kind)))}
+        return [renamed.get(token, token) if source.random() < 0.9 else text(1)[0] for token in tokens]
+
+    opening, items = text(5), [text(source.randint(2, 16)) for _ in range(30)]
+    items += [*(opening + text(source.randrange(6)) for _ in range(8)), *map(varied, items[:15]), items[0], text(2) * 6]
+    passages = [source.choice([list, varied])(item)[source.choice([0, 0, 2]) :] for item in items * 4]
+    texts = {n: " ".join(text(6) + passage + text(6)) for n, passage in enumerate(passages)}
+    items = dict(enumerate(map(" ".join, items)))
+
+    result = find_contamination(documents(spark, texts), benchmark(spark, items), matching)
+    expected = dict(zip(texts, map(PlainMatcher(items, matching).find, texts.values())))
+    assert by_id(result, "item_ids", "matched_tokens", "changed_slots") == expected
+    assert any(not ids for ids, _, _ in expected.values()) and any(changed for _, _, changed in expected.values())
 
 
 def test_a_verbatim_run_counts_although_a_slot_beside_it_conflicts(spark):
