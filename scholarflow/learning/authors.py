@@ -22,30 +22,29 @@ from scholarflow.operators.merges import merged_ids_of
 from scholarflow.operators.ranking import first_per_key, top_per_group, with_position
 from scholarflow.scratch import materialize
 
-COAUTHOR, COHORT, INSTITUTION, WORK = "coauthor", "cohort", "institution", "work"
+COAUTHOR, LEAD, INSTITUTION, WORK = "coauthor", "lead", "institution", "work"
 
-# In a block, each record forms a training pair with so many of those that follow it.
-NEIGHBOURS = 3
+# So many common coauthors are "several".
+SEVERAL = 3
 
 # The field or the kind of contact that two records must share for a sign to hold. Narrow kinds come first.
 _FIELD_OF = {"same_orcid": "orcid", "same_given_name": "given_name", "same_last_institution": "last_institution"}
-_KIND_OF = {
-    "on_one_byline": WORK,
-    "shared_coauthor": COAUTHOR,
-    "shared_coauthor_in_large_team": COHORT,
-    "shared_institution": INSTITUTION,
-}
+_KIND_OF = {"on_one_byline": WORK, "shared_coauthor": COAUTHOR, "shared_institution": INSTITUTION}
 
 
-def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame, threshold: float = 0.5) -> DataFrame:
+def propose_merges(
+    authors: DataFrame, works: DataFrame, merged_ids: DataFrame, threshold: float = 0.5, neighbours: int = 3
+) -> DataFrame:
     """``(author_id, merge_into_id, probability, evidence)`` for unmerged records that look like one person.
 
     ``authors`` and ``works`` have short ids; ``authors`` has to include the records that were merged away,
     since they are the examples. Each record is proposed at most once, into one with more works (or a lesser
     id), so the proposals hold no cycle.
 
-    The model learns from pairs of alike records. The proposals are those that scoring every two unmerged records with
-    one ORCID, or one initial and surname, would give: a pair is skipped only if it cannot reach ``threshold``.
+    The model learns from pairs of alike records: in each of its blocks, a record is paired with the ``neighbours``
+    that follow it. The proposals are those that scoring every two unmerged records with one ORCID, or one initial and
+    surname, would give: a pair is skipped only if it cannot reach ``threshold``. A coauthor counts the same in a team
+    of any size.
 
     Merge lists name only some duplicates, so an unlisted pair is no proof of two people. The model's scores
     are therefore divided by their mean on the known duplicates (Elkan and Noto, 2008).
@@ -54,11 +53,9 @@ def propose_merges(authors: DataFrame, works: DataFrame, merged_ids: DataFrame,
     contacts = materialize(_contacts(profiles, works))
 
     def described(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        pairs = pairs.join(_linked_by_large_teams(pairs, works), ["one", "other"], "left")
-        return materialize(_with_evidence(pairs, profiles, contacts))
+        return materialize(_with_evidence(materialize(pairs), profiles, contacts, works))
 
-    examples = described(_candidates(profiles, contacts))
+    examples = described(_candidates(profiles, contacts, neighbours))
     score, is_likely = _fit(examples), F.col("probability") >= threshold
     keys = _block_keys(score(_possible_signs(examples)).where(is_likely))
     pairs = described(_pairs_sharing(keys, profiles, contacts, works)) if keys else examples.limit(0)
@@ -98,7 +95,8 @@ def _profiles(authors: DataFrame, merged_ids: DataFrame) -> DataFrame:
 def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
     """Distinct ``(id, kind, contact)`` rows: each author's works, institutions and coauthors in small teams.
 
-    The coauthors in large teams are too many to list for everyone; :func:`_linked_by_large_teams` looks them up.
+    The coauthors in large teams are too many to list for everyone; :func:`_met_in_large_teams` looks them up. The
+    ``lead`` of a team of any size is its first author, or for that one the last.
     """
 
     def of_kind(kind: str, ids: Column) -> Column:
@@ -108,7 +106,9 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
         def entry(institutions: Column, place: Column) -> Column:
             close = F.when(F.size(byline) <= overlaps.LARGE_SET, byline).otherwise(F.array())
             employers = short_ids(institutions["id"])
-            met = F.concat(of_kind(COAUTHOR, close), of_kind(INSTITUTION, employers), of_kind(WORK, F.array("id")))
+            lead = F.try_element_at(byline, F.when(place == 0, -1).otherwise(1))
+            kinds = {COAUTHOR: close, LEAD: F.array(lead), INSTITUTION: employers, WORK: F.array("id")}
+            met = F.concat(*(of_kind(kind, ids) for kind, ids in kinds.items()))
             return F.struct(F.get(byline, place).alias("id"), met.alias("met"))
 
         return F.transform("authorships.institutions", entry)
@@ -118,14 +118,14 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
     return published.select("id", F.inline("met")).union(stated).where(F.col("id") != F.col("contact")).distinct()
 
 
-def _candidates(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
+def _candidates(profiles: DataFrame, contacts: DataFrame, neighbours: int) -> DataFrame:
     """``(one, other)`` for the pairs that the model learns from, where ``other`` is the one that would stay.
 
-    Records share a block by ORCID, by name, or by name and a contact. Blocks of namesakes can be huge, so each is
-    sorted with alike records next to each other, and a record meets the block's leader and its own next few. That is
-    every pair of a small block, and the finer blocks bring the true duplicates in a large one together.
+    Records share a block by ORCID, by name, or by name and a work, institution or lead. Blocks of namesakes can be
+    huge, so each is sorted with alike records next to each other, and a record meets the block's leader and its own
+    next few. That is every pair of a small block, and the finer blocks bring the duplicates in a large one together.
     """
-    circles = contacts.select("id", "contact").union(profiles.select("id", F.lit("")))
+    circles = contacts.where(F.col("kind") != COAUTHOR).select("id", "contact").union(profiles.select("id", F.lit("")))
     by_name = [F.concat_ws("/", "short_name", "contact"), F.concat_ws("/", "short_name", "contact", "given_name")]
     likeness = F.struct("short_name", "current", "orcid", "given_name", "last_institution").alias("likeness")
     named = join_skewed(circles, profiles.where(F.col("short_name").isNotNull()), "id")
@@ -135,7 +135,7 @@ def _candidates(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     shared = materialize(join_skewed(blocks, leaders.where(F.col("size") > 1), "block"))
 
     placed = with_position(shared, ["block", "likeness", "precedence"])
-    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + NEIGHBOURS)).alias("position")
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + neighbours)).alias("position")
     adjacent = placed.join(placed.select("block", following, F.col("precedence").alias("near")), ["block", "position"])
     pairs = adjacent.select("precedence", "near").union(shared.select("precedence", "leader"))
     ends = F.greatest("precedence", "near")["id"].alias("one"), F.least("precedence", "near")["id"].alias("other")
@@ -169,7 +169,7 @@ def _block_keys(combinations: DataFrame) -> list[list[str]]:
 def _pairs_sharing(keys: list[list[str]], profiles: DataFrame, contacts: DataFrame, works: DataFrame) -> DataFrame:
     """``(one, other)`` for every two unmerged records that agree in one of the keys. Large blocks meet in tiles."""
     current = profiles.where("current")
-    if any(COHORT in key for key in keys):
+    if any(COAUTHOR in key for key in keys):
         contacts = contacts.union(materialize(_cohorts_met(contacts, works)))
 
     def blocks_by(key: list[str]) -> DataFrame:
@@ -189,7 +189,8 @@ def _pairs_sharing(keys: list[list[str]], profiles: DataFrame, contacts: DataFra
 def _cohorts_met(contacts: DataFrame, works: DataFrame) -> DataFrame:
     """``(id, kind, contact)`` rows with the cohorts, by large teams, of everyone on an author's bylines.
 
-    Two authors have met the same cohort if they have a common coauthor who is in any large team.
+    Two authors have met the same cohort if they have a common coauthor who is in any large team, so in a block key a
+    cohort stands in for the coauthors that ``contacts`` does not list.
     """
     teams = overlaps.as_sets(works.where(F.size("authorships.author.id") > overlaps.LARGE_SET), links.author_ids())
     cohorts = overlaps.cohorts(teams)
@@ -198,13 +199,14 @@ def _cohorts_met(contacts: DataFrame, works: DataFrame) -> DataFrame:
     in_large = join_in_tiles(cohorts.members, materialize(together), "cohort").select("member", "met")
     close = contacts.where(F.col("kind") == COAUTHOR).select("id", F.col("contact").alias("member"))
     in_small = join_skewed(close, cohorts.members, "member").select("id", "cohort")
-    return in_small.union(in_large).distinct().select("id", F.lit(COHORT), "cohort").toDF(*contacts.columns)
+    return in_small.union(in_large).distinct().select("id", F.lit(COAUTHOR), "cohort").toDF(*contacts.columns)
 
 
-def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
-    """The pairs, with ``via_large_team``, that have a common coauthor whom at least one of them met in a large team.
+def _met_in_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
+    """``(one, other, contact)`` for common coauthors whom at least one of a pair met in a large team.
 
-    Each two teams are intersected once, however many pairs ask, and three common members are enough to tell.
+    Each two teams are intersected once, however many pairs ask. They name all of a pair's common coauthors, or enough
+    of them to be ``SEVERAL``.
     """
     bylines = overlaps.as_sets(
         works, links.author_ids(), (F.size("authorships.author.id") > overlaps.LARGE_SET).alias("large")
@@ -217,21 +219,22 @@ def _linked_by_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
     asked, teams = materialize(asked.withColumnRenamed("id", "their_team")), ["team", "their_team"]
 
     common = overlaps.shared_members(asked.select(*teams).distinct(), listed.drop("large"), *teams, sizes=bylines)
-    witnesses = top_per_group(common, teams, ["member"], 3).groupBy(*teams).agg(
+    witnesses = top_per_group(common, teams, ["member"], SEVERAL + 2).groupBy(*teams).agg(
         F.collect_list("member").alias("common")
     )
-    third_parties = join_skewed(asked, witnesses, teams).where(
-        F.size(F.array_except("common", F.array("one", "other"))) > 0
-    )
-    return third_parties.select("one", "other", F.lit(True).alias("via_large_team")).distinct()
+    third_parties = F.explode(F.array_except("common", F.array("one", "other"))).alias("contact")
+    return join_skewed(asked, witnesses, teams).select("one", "other", third_parties)
 
 
-def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -> DataFrame:
+def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame, works: DataFrame) -> DataFrame:
     """Add ``known`` and one boolean column per sign for or against being one person."""
     listed = contacts.select("id", F.concat_ws("/", "kind", "contact").alias("member"))
     kind = F.substring_index("member", "/", 1)
+    unlisted = _met_in_large_teams(pairs, works).withColumn("contact", F.concat_ws("/", F.lit(COAUTHOR), "contact"))
     shared = (
         overlaps.shared_members(pairs, listed, "one", "other")
+        .union(unlisted)
+        .distinct()
         .groupBy("one", "other")
         .agg(*[F.count_if(kind == name).alias(name) for name in (COAUTHOR, INSTITUTION, WORK)])
     )
@@ -252,8 +255,7 @@ def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame) -
         "same_last_institution": agree("last_institution"),
         "shared_institution": F.col(INSTITUTION) > 0,
         "shared_coauthor": F.col(COAUTHOR) > 0,
-        "several_shared_coauthors": F.col(COAUTHOR) > 2,
-        "shared_coauthor_in_large_team": F.col("via_large_team"),
+        "several_shared_coauthors": F.col(COAUTHOR) >= SEVERAL,
         "on_one_byline": F.col(WORK) > 0,
     }
     return described.select(

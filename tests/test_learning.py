@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scholarflow.entities import AUTHORS, CONCEPTS, INSTITUTIONS, WORKS
 from scholarflow.functions.identifiers import shorten
 from scholarflow.learning import affiliations, authors, citations, subjects, venues
+from scholarflow.operators import overlaps
 from scholarflow.plans import models, sql
 from scholarflow.sources.tables import Tables
 from tests.building import records, rows_of, table, work
@@ -142,7 +143,7 @@ def test_live_duplicates_are_compared_although_another_record_leads_their_block(
     rows = [{"id": f"A{n}", "display_name": "Ana Li", "orcid": "o/1", "works_count": 9 - n} for n in (1, 2, 3)]
     merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", [("authors", "A1", "A9")])
     profiles = authors._profiles(records(spark, AUTHORS, rows), merges)
-    pairs = authors._candidates(profiles, authors._contacts(profiles, records(spark, WORKS, [])))
+    pairs = authors._candidates(profiles, authors._contacts(profiles, records(spark, WORKS, [])), neighbours=3)
     assert rows_of(pairs) == [("A2", "A1"), ("A3", "A1"), ("A3", "A2")]
 
 
@@ -178,7 +179,32 @@ def test_every_coauthor_counts_in_teams_of_any_size(spark):
     contacts = authors._contacts(table(spark, "id string, last_institution string", []), works)
     assert rows_of(contacts.where("id = 'b' AND kind = 'coauthor'"), "contact") == [(one,) for one in "acdefgh"]
     pairs = table(spark, "one string, other string", [("y", "x"), ("x", "z"), ("w", "y")])
-    assert rows_of(authors._linked_by_large_teams(pairs, works), "one", "other") == [("w", "y"), ("y", "x")]
+    assert rows_of(authors._met_in_large_teams(pairs, works)) == [("w", "y", "B100"), ("y", "x", "B100")]
+
+
+def test_the_size_at_which_a_team_is_large_changes_only_the_plan(spark, monkeypatch):
+    rows, teams, merged = [], [], []
+    for number, surname in enumerate(["Arbo", "Belu", "Cado", "Demi", "Eski", "Faro", "Gilo", "Hano"]):
+        common = [f"B{surname}{n}" for n in range(1 + 2 * (number % 2))]
+        for record in range(4):
+            key = f"{surname}{record}"
+            rows.append({"id": key, "display_name": f"Mia {surname}"})
+            byline = [key, *(common if record < 2 else []), *(f"{key}x{n}" for n in range(10))]
+            teams.append(work(f"W{key}", byline[: 5 + record]))
+        merged += [("authors", f"{surname}1", f"{surname}0")] * (number < 6)
+    merges = table(spark, "entity string, id string, merge_into_id string, merge_date date", merged)
+
+    def proposals(large: int) -> list[tuple]:
+        monkeypatch.setattr(overlaps, "LARGE_SET", large)
+        found = authors.propose_merges(records(spark, AUTHORS, rows), records(spark, WORKS, teams), merges)
+        return rows_of(found.withColumn("probability", F.round("probability", 9)))
+
+    listed = proposals(large=64)
+    assert [(row[0], row[3]) for row in listed] == [
+        ("Gilo1", "same_given_name,shared_coauthor"),
+        ("Hano1", "same_given_name,shared_coauthor,several_shared_coauthors"),
+    ]
+    assert proposals(large=5) == proposals(large=1) == listed
 
 
 def test_held_out_affiliations_are_linked(spark, data_root):
