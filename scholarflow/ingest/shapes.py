@@ -40,6 +40,9 @@ _SPELLINGS = {
     WIDE: r"-?(?:[1-8]\d{18}|\d{17,18}+)(?![\d.eE])",
     "double": r"-?\d++[.eE][\d.eE+-]++",
 }
+# A double is written back as it came if that was in plain notation, with at most 15 digits and no spare zero.
+_PLAIN_FRACTION = r"-?(?![\d.]{17})(?:(?:0|[1-9]\d{0,6})\.0|(?:[1-9]\d{0,6}\.|0\.(?!000))\d*[1-9])(?![\d.eE])"
+_EXACT_SPELLINGS = _SPELLINGS | {"double": _PLAIN_FRACTION}
 _WITHOUT_TYPE = either(NULL, patterns.list_of(NULL))
 
 
@@ -72,9 +75,9 @@ class OpenSchema:
     def residual(self, line: Column) -> Column:
         """The original text of those members of a line that their columns cannot give back, as one JSON object.
 
-        It is null for most lines: a string in a string column, an integer in an integer column and a boolean in a
-        boolean column can be turned into JSON again, at any depth. Members with anything else that is undeclared, such
-        as a number in a column of text or an unknown field, and declared members of the wrong shape are kept.
+        It is null for most lines: a string, integer, boolean or plain fraction in a column of its own type can be
+        turned into JSON again, at any depth. Members with anything else that is undeclared, such as a number in a
+        column of text or an unknown field, and declared members of the wrong shape are kept.
         """
         return patterns.without_members(line, self._exact_members(self._root, self.struct, self.entity.schema, ()))
 
@@ -93,8 +96,8 @@ class OpenSchema:
             return patterns.object_of(self._exact_members(shape, data_type, declared, steps))
         if declared is not None:
             return patterns.of_type(declared)
-        own_kinds = [kind for kind in sorted(shape.json_types - {"double"}) if _SCALARS.get(kind) == data_type]
-        return either(*(_SPELLINGS[kind] for kind in own_kinds))
+        own_kinds = [kind for kind in sorted(shape.json_types) if _SCALARS.get(kind) == data_type]
+        return either(*(_EXACT_SPELLINGS[kind] for kind in own_kinds))
 
     def _exact_members(
         self, shape: _Shape, struct: T.StructType, declared: T.StructType | None, steps: Steps

@@ -113,6 +113,7 @@ RESIDUALS = [
     ('{"id": "I1", "x_concepts": [{"any": [{}]}], "unknown": null, "rank": null}', None, False),
     (' { "language" : 7 , "id": "I1", "score": 1.50 } ', '{"language" : 7,"score": 1.50}', False),
     ('{"score": 1e3, "display_name": "a \\"score\\": 1, }", "tags": []}', '{"score": 1e3,"tags": []}', False),
+    ('{"id": "I1", "score": -0.0125}', None, False),
     ('{"geo": "north", "id": "I1"}', '{"geo": "north"}', False),
     ('{"grants": [{"by": null}], "id": "I1"}', '{"grants": [{"by": null}]}', False),
     ('{"id": "I1", "score": 2}', '{"score": 2}', True),
@@ -130,6 +131,20 @@ def test_the_residual_holds_only_what_columns_cannot_give_back(spark):
     assert not any(evaluate(spark, schema.may_widen(residual), "string", ["", "}", '{"new": 1', "[1]", "{}"]))
 
 
+def test_a_fraction_is_left_out_of_the_residual_only_if_its_double_gives_back_its_text(spark):
+    def digits(salt: int, most: int):
+        drawn = F.concat(F.lit("00000"), F.abs(F.xxhash64("id", F.lit(salt))))
+        return F.substr(drawn, 1 + F.pmod(F.hash("id", F.lit(salt)), 9), 1 + F.pmod(F.hash(F.lit(salt), "id"), most))
+
+    sign = F.when(F.col("id") % 2 == 0, "-").otherwise("")
+    text = F.concat(sign, digits(1, 9).cast("long"), F.lit("."), digits(2, 18))
+    fractions = spark.range(100_000).select(F.concat(F.lit('{"score":'), text, F.lit("}")).alias("line"))
+    left_out = OpenSchema(INSTITUTIONS, SEEN).residual(F.col("line")).isNull()
+    given_back = F.to_json(F.from_json("line", "score double")) == F.col("line")
+    assert dict(fractions.where(left_out).groupBy(given_back).count().collect()).keys() == {True}
+    assert 30_000 < fractions.where(left_out).count() < 90_000
+
+
 @pytest.mark.parametrize("arrivals", [["a", "b"], ["ab"]])
 def test_objects_and_lists_that_become_variants_stay_exact(spark, store, tmp_path, arrivals):
     values = [{"a": 1, "A": "x"}, {"a": None}, {"a": 2}, "text"]
@@ -147,7 +162,9 @@ def test_undeclared_fields_on_every_line_need_no_second_pass_and_little_space(sp
     monkeypatch.delattr(line_loads.Load, "_second_pass")
     works = spark.read.parquet(f"{sample_dir}/works.parquet").coalesce(1)
     named = F.transform("authorships", lambda authorship: authorship.withField("role", F.lit("middle")))
-    snapshots = {"plain": works, "extra": works.withColumns({"language": F.lit("en"), "authorships": named})}
+    weighted = F.transform("concepts", lambda tag: tag.withField("weight", F.lit(0.25)))
+    extra = works.withColumns({"language": F.lit("en"), "authorships": named, "concepts": weighted})
+    snapshots = {"plain": works, "extra": extra}
     for name, records in snapshots.items():
         records.write.json(f"{tmp_path}/{name}/works/d", compression="gzip")
         load_snapshot(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-store", "v1", [WORKS])
