@@ -16,6 +16,7 @@ from scholarflow.functions.identifiers import DOI_RESOLVER
 from scholarflow.ingest.lines import LINEAGE
 from scholarflow.ingest.loader import load_into, load_searchable
 from scholarflow.ingest.reconciling import ledger_in_force
+from scholarflow.operators.ranking import top_per_group
 from scholarflow.plans import cleaning, indicators, loading, models, networks, quality, raw_records, search, stores
 from scholarflow.reports import REPORTS, run_report
 from scholarflow.scratch import materialize
@@ -26,6 +27,7 @@ from scholarflow.search.stored import MOST_CITED, Search
 from scholarflow.session import build_session
 from scholarflow.sinks.exports import export_changes, export_documents
 from scholarflow.sinks.ledger import plan_load
+from scholarflow.sinks.manifests import BASE, CHANGES, INSERTS
 from scholarflow.sinks.retention import GRACE
 from scholarflow.sinks.store import Store
 from scholarflow.sources import mirror
@@ -127,16 +129,38 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold old changes in, expire all but the newest states, and list the files that can now be deleted."""
     grace = timedelta(hours=options.grace_hours)
-    cleanup = _store(spark, options).maintain(options.keep, grace, _entities(options))
+    cleanup = _store(spark, options).maintain(options.keep, grace, _entities(options), options.sort)
     for label, paths in (("removed", cleanup.removed), ("unused", cleanup.left)):
         for path in paths:
             print(f"{label}\t{path}")
 
 
+def _states(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the states of the loaded datasets that can still be read, with the kind and size of their writes."""
+    for dataset in map(_store(spark, options).records, _entities(options)):
+        for number in dataset.kept_states():
+            parts = dataset.state(number).new_parts(BASE, INSERTS, *CHANGES)
+            kinds = ",".join(sorted({part.kind for part in parts})) or "-"
+            print(f"{dataset.name}\t{number}\t{kinds}\t{sum(part.n_bytes for part in parts)}")
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Undo all writes to an entity's records after a state that is still kept. Searches follow at once."""
+    _store(spark, options).records(ENTITY_BY_NAME[options.entity]).restore(options.state)
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the loaded works that are most relevant to some words."""
-    best = Search.of(_store(spark, options), WORKS, options.state).ranked(options.query, options.top)
-    best.orderBy("position").show(options.top, truncate=80)
+    works = Search.of(_store(spark, options), WORKS, options.state)
+    page = works.ranked_after(options.query, options.after, options.top)
+    _show_page(page, options.top, f"--state {works.index.state.number} --after")
+
+
+def _show_page(page: DataFrame, size: int, continuation: str = "--after") -> None:
+    page = materialize(page).orderBy("position")
+    page.drop("sort_values").show(size, truncate=80)
+    for last in page.offset(size - 1).collect():
+        print(f"next page: {continuation} {Cursor.after(last)}")
 
 
 def _find(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,15 +176,19 @@ def _find(spark: SparkSession, options: argparse.Namespace) -> None:
     for query, require_all in ((options.any_word, False), (options.all_words, True)):
         if query is not None:
             found = found.text(query, require_all=require_all)
+    if options.phrase is not None:
+        found = found.phrase(options.phrase)
+    if options.prefix is not None:
+        found = found.prefix(options.prefix)
 
     size, order = options.page_size, options.sort or MOST_CITED
-    if options.page:
+    if options.count_by:
+        commonest = top_per_group(found.facets(*options.count_by), ["facet"], [F.desc("n_hits"), "value"], size)
+        commonest.orderBy("facet", "rank").show(size * len(options.count_by), truncate=80)
+    elif options.page:
         found.page(options.page, size, order=order).orderBy("position").show(size, truncate=80)
-        return
-    page = materialize(found.page_after(options.after, size, order=order)).orderBy("position")
-    page.drop("sort_values").show(size, truncate=80)
-    for last in page.offset(size - 1).collect():
-        print(f"next page: --after {Cursor.after(last)}")
+    else:
+        _show_page(found.page_after(options.after, size, order=order), size)
 
 
 def _related(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -236,6 +264,11 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_compact, entities).add_argument
     option("--keep", type=int, default=1, help="how many of the newest states stay readable")
     option("--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="how long a reader may be at work")
+    option("--sort", action="store_true", help="also sort loaded files into ranges of ids, which takes one shuffle")
+    add(_states, entities)
+    option = add(_restore, store).add_argument
+    option("entity", choices=ENTITY_BY_NAME)
+    option("--state", type=int, required=True, help="the number of the last write to keep")
     reading = argparse.ArgumentParser(add_help=False, parents=[store])
     reading.add_argument("--state", type=int, help="read the records as they were after this write")
     option = add(_related, reading).add_argument
@@ -244,6 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     searching = add(_search, reading)
     searching.add_argument("query")
     searching.add_argument("--top", type=int, default=20)
+    searching.add_argument("--after", type=Cursor.parse, help="the cursor that the page before printed")
     finding = add(_find, reading)
     option = finding.add_argument
     option("entity", choices=ENTITY_BY_NAME)
@@ -253,6 +287,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--name", help="the display name, regardless of case and accents")
     option("--any-word", help="words of which the texts hold at least one")
     option("--all-words", help="words that the texts all hold")
+    option("--phrase", help="words that one text holds in a row")
+    option("--prefix", help="the start of a word in the texts")
+    option("--count-by", nargs="+", metavar="FIELD", help="show the commonest values among the hits instead")
     option("--sort", nargs="+", type=SortKey.parse, metavar="FIELD[:desc]", help="ties go by id")
     start = finding.add_mutually_exclusive_group()
     start.add_argument("--page", type=int, help="the number of a page, from 1")

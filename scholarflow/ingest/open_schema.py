@@ -18,7 +18,7 @@ from scholarflow.entities import Entity
 from scholarflow.ingest.shapes import WIDE, OpenSchema
 from scholarflow.operators.columns import column, no_rows
 from scholarflow.operators.fields import MAX_FIELDS, TooManyFields, field_shapes
-from scholarflow.operators.nested import Steps, type_at, types_agree, values_at, without_lists
+from scholarflow.operators.nested import leaves, type_at, types_agree, values_at
 from scholarflow.operators.parsing import JSON_NAME, parse_records
 from scholarflow.scratch import job_steps
 from scholarflow.search.indexing import folded_column
@@ -109,7 +109,7 @@ def undeclared_values(records: DataFrame, entity: Entity, ignore: Sequence[str]
             F.lit(type_at(records.schema, steps).simpleString()).alias("data_type"),
             values_at(records.schema, steps).cast("array<string>").alias("values"),
         )
-        for steps in _leaves(records.schema)
+        for steps in leaves(records.schema)
         if steps[0] not in derived and type_at(entity.schema, steps) is None
     ]
     listed = F.array(*fields).cast("array<struct<field string, data_type string, values array<string>>>")
@@ -127,10 +127,3 @@ def _schema_for(entity: Entity, fields: DataFrame, limit: int) -> OpenSchema:
 def _joined_objects(one: Column, other: Column) -> Column:
     both = F.concat(F.left(one, F.length(one) - 1), F.lit(","), F.substr(other, F.lit(2)))
     return F.coalesce(both, one, other)
-
-
-def _leaves(data_type: T.DataType, steps: Steps = ()) -> list[Steps]:
-    inner = without_lists(data_type)
-    if not isinstance(inner, T.StructType):
-        return [steps]
-    return [leaf for item in inner for leaf in _leaves(item.dataType, (*steps, item.name))]

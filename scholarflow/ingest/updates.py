@@ -13,7 +13,7 @@ from scholarflow.functions.identifiers import short_id
 from scholarflow.ingest.screening import BAD_TYPE, NO_ID
 from scholarflow.operators.cleaning import clean
 from scholarflow.operators.conform import apply_types, misfits, types_in_force
-from scholarflow.operators.joins import unmatched_in, with_values
+from scholarflow.operators.joins import unmatched_in
 from scholarflow.operators.merges import exclude_merged, usable_merges
 from scholarflow.operators.ranking import first_per_key
 from scholarflow.search.indexing import folded_column, with_folded_keys
@@ -80,7 +80,7 @@ def purge_records(store: Store, entity: Entity, notices: DataFrame) -> None:
     store.purged.upsert(retired)
     # A merge list names every id that was ever retired. Only the stored ones should touch buckets and count as changes.
     state = store.records(entity).state()
-    store.records(entity).delete(with_values(state.rows(), "id", retired.select("id")), based_on=state.number)
+    store.records(entity).delete(state.lookup(retired), based_on=state.number)
 
 
 def _as_rejects(records: DataFrame, key: Column, reason: Column) -> DataFrame:

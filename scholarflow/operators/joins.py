@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -66,16 +66,24 @@ def join_in_tiles(
     return tiled_left.join(tiled_right.hint("merge"), cell).drop("_rows", "_columns")
 
 
-def with_values(rows: DataFrame, path: str, values: DataFrame) -> DataFrame:
-    """The rows whose value at ``path`` is in a table of one column, which should be cheap to compute twice.
+def few_values(values: DataFrame) -> list | None:
+    """The sorted, distinct, non-null values in a table of one column, or None if it is too long for a filter."""
+    few = [value for (value,) in values.toDF("_wanted").dropna().take(VALUES_PER_FILTER + 1)]
+    return sorted(set(few)) if len(few) <= VALUES_PER_FILTER else None
+
+
+def having_values(path: str, values: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows whose value at ``path`` is in a table of one column, which should be cheap to compute twice.
 
     A few values become a filter, by which Parquet skips row groups and pages. Many are joined, with the same result.
     """
-    wanted = values.toDF("_wanted").dropna()
-    few = [value for (value,) in wanted.take(VALUES_PER_FILTER + 1)]
-    if len(few) <= VALUES_PER_FILTER:
-        return rows.where(F.col(path).isin(sorted(set(few))))
-    return rows.join(wanted, F.col(path) == F.col("_wanted"), "left_semi")
+    if (few := few_values(values)) is not None:
+        return lambda rows: rows.where(F.col(path).isin(few))
+    return lambda rows: rows.join(values.toDF("_wanted"), F.col(path) == F.col("_wanted"), "left_semi")
+
+
+def with_values(rows: DataFrame, path: str, values: DataFrame) -> DataFrame:
+    return rows.transform(having_values(path, values))
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[Column]) -> DataFrame:

@@ -88,6 +88,14 @@ def type_at(schema: StructType, path: str | Steps) -> DataType | None:
     return data_type
 
 
+def leaves(data_type: DataType, steps: Steps = ()) -> list[Steps]:
+    """The paths to all values that are not objects or lists of objects."""
+    inner = without_lists(data_type)
+    if not isinstance(inner, StructType):
+        return [steps]
+    return [leaf for item in inner for leaf in leaves(item.dataType, (*steps, item.name))]
+
+
 def without_paths[T: DataType](data_type: T, paths: Iterable[str | Steps]) -> T:
     """A type without the fields at ``paths``, for not reading what would be dropped."""
     paths = list(map(steps_of, paths))

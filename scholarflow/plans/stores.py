@@ -167,6 +167,87 @@ COMPACT_STORE_SQL = sql.union(
 )
 
 
+def undo_late_writes(
+    spark: SparkSession,
+    data_dir: str,
+    cut: str = _DELIVERY_CUTS[0],
+    out: str | None = None,
+    doi_resolver: str = SAMPLE_DOI_RESOLVER,
+) -> DataFrame:
+    """Update and purge the stored works, and then take back the purge and all deliveries from the midnight ``cut`` on.
+
+    Returns the works after that, and for each whether it was ``restored``. No other work is written again.
+    """
+    tables, works = Tables(spark, data_dir), WORKS.for_source(doi_resolver)
+    store = Store(spark, out or new_folder(spark, "store"), VERSION)
+    dataset = store.records(works)
+    dataset.replace(clean(tables["works"], works))
+    apply_updates(store, works, filter_range(tables["work_updates"], "received_at", below=cut))
+    trusted = dataset.last_write()
+    apply_updates(store, works, filter_range(tables["work_updates"], "received_at", at_least=cut))
+    purge_records(store, works, tables["merged_ids"])
+
+    dataset.restore(trusted)
+    rewritten = dataset.changes(since=dataset.last_write() - 1).select("id", "_write")
+    restored = F.col("_write").isNotNull().alias("restored")
+    return dataset.read().join(rewritten, "id", "left").select("id", "update_id", "display_name", restored)
+
+
+UNDO_LATE_WRITES_SQL = f"""
+SELECT id, update_id, display_name, NOT ({_UNMERGED_SQL}) OR id IN (
+    SELECT {sql.short("late.id")} FROM work_updates late WHERE late.id IS NOT NULL AND {_PERIOD_SQL} > 1) AS restored
+FROM {_stored_sql(_PERIOD_SQL)}
+"""
+
+
+def search_stored_works(
+    spark: SparkSession,
+    data_dir: str,
+    phrase: str = "velora tanmir",
+    prefix: str = "osk",
+    out: str | None = None,
+    doi_resolver: str = SAMPLE_DOI_RESOLVER,
+) -> DataFrame:
+    """Load and update a searchable store, and answer from it the searches that its order and its index make cheap.
+
+    Returns every hit of a phrase, of a word's start, and of ranges on the year, the citations and both.
+    """
+    tables, entity = Tables(spark, data_dir), WORKS.for_source(doi_resolver)
+    store = Store(spark, out or new_folder(spark, "store"), VERSION, searchable=True)
+    store.records(entity).replace(clean(tables["works"], entity))
+    apply_updates(store, entity, tables["work_updates"])
+
+    works = Search.of(store, entity)
+    nineties = works.range("publication_year", at_least=1990, below=2000)
+    searches = {
+        "phrase": works.phrase(phrase),
+        "prefix": works.prefix(prefix),
+        "years": nineties,
+        "citations": works.range("cited_by_count", above=100),
+        "years_and_citations": nineties.range("cited_by_count", at_least=5, at_most=100),
+    }
+    shown = ["id", "display_name", "publication_year", "cited_by_count"]
+    return union_all(found.hits.select(F.lit(name).alias("search"), *shown) for name, found in searches.items())
+
+
+_STORED_SEARCHES_SQL = {
+    "phrase": "contains(words, ' velora tanmir ')",
+    "prefix": "contains(words, ' osk')",
+    "years": "publication_year BETWEEN 1990 AND 1999",
+    "citations": "cited_by_count > 100",
+    "years_and_citations": "publication_year BETWEEN 1990 AND 1999 AND cited_by_count BETWEEN 5 AND 100",
+}
+SEARCH_STORED_WORKS_SQL = f"""
+WITH stored AS (
+    SELECT *, concat(' ', array_to_string({sql.tokens("display_name")}, ' '), ' | ',
+        array_to_string({sql.tokens(sql.abstract())}, ' '), ' ') AS words
+    FROM {_stored_sql()})
+""" + sql.union(
+    f"SELECT '{name}' AS search, id, display_name, publication_year, cited_by_count FROM stored WHERE {test}"
+    for name, test in _STORED_SEARCHES_SQL.items()
+)
+
+
 def export_work_changes(
     spark: SparkSession, data_dir: str, out: str | None = None, doi_resolver: str = SAMPLE_DOI_RESOLVER
 ) -> DataFrame:

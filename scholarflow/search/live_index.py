@@ -25,9 +25,9 @@ from scholarflow.entities import Entity
 from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.text import tokens
 from scholarflow.operators.joins import with_values
-from scholarflow.operators.nested import is_multi_valued, type_at
 from scholarflow.scratch import temporary_folder, write_and_read
-from scholarflow.search.indexing import folded_column, lookup_keys
+from scholarflow.search.indexing import lookup_keys
+from scholarflow.search.keywords import list_keywords
 from scholarflow.sinks.manifests import Part
 from scholarflow.sinks.states import Draft, State, small_writes
 
@@ -45,18 +45,6 @@ _SCHEMAS = {
 _ORDERS = {TOKENS: ("token", "id"), KEYWORDS: ("field", "value", "id"), LENGTHS: ("id",), RETIRED: ("id",)}
 
 
-def list_keywords(entity: Entity) -> tuple[str, ...]:
-    """The keyword paths that run through lists, where Parquet's own statistics cannot help a lookup."""
-    return tuple(path for path in (*entity.keywords, *entity.capped_keywords) if is_multi_valued(entity.schema, path))
-
-
-def single_keywords(entity: Entity) -> tuple[str, ...]:
-    """The stored paths of all other keywords."""
-    in_lists = list_keywords(entity)
-    plain = [path for path in (*entity.keywords, *entity.capped_keywords) if path not in in_lists]
-    return (*plain, *map(folded_column, entity.folded_keywords))
-
-
 @dataclass(frozen=True)
 class IndexedState:
     """The index tables of one state. If the records have no index, the same tables are computed from them."""
@@ -70,7 +58,7 @@ class IndexedState:
         return _live(self.state, TOKENS).drop("_write")
 
     def keywords(self, path: str) -> DataFrame:
-        """``(value, id)`` for each distinct value at one of the entity's :func:`list_keywords`."""
+        """``(value, id)`` for each distinct value at one of the state's ``list_keywords``."""
         rows = _live(self.state, KEYWORDS) if self.state.is_indexed else _keyword_rows(self.state.rows(), self.entity)
         return rows.where(F.col("field") == path).select("value", "id")
 
@@ -88,12 +76,10 @@ class LiveIndex:
 
     entity: Entity
 
-    @classmethod
-    def of(cls, entity: Entity) -> LiveIndex | None:
-        """None for an entity whose records alone serve all its searches."""
-        return cls(entity) if entity.texts or list_keywords(entity) else None
-
     def follow(self, draft: Draft, added: DataFrame | None, displaced: DataFrame | None) -> None:
+        # Until records have a text or a list of keywords, they alone serve all searches.
+        if not (self.entity.texts or list_keywords(self.entity, draft.state.schema)):
+            return
         steps = [] if displaced is None else [partial(self._retire, draft, displaced)]
         if added is not None:
             steps += [partial(self._add_texts, draft, added), partial(self._add_keywords, draft, added)]
@@ -187,7 +173,7 @@ def _token_rows(counted: DataFrame) -> DataFrame:
 
 
 def _keyword_rows(records: DataFrame, entity: Entity) -> DataFrame:
-    present = [path for path in list_keywords(entity) if type_at(records.schema, path) is not None]
-    fields = [F.struct(F.lit(path), F.array_distinct(lookup_keys(records, entity, path))) for path in present]
+    keys = {path: lookup_keys(records, entity, path) for path in list_keywords(entity, records.schema)}
+    fields = [F.struct(F.lit(path), F.array_distinct(own.cast("array<string>"))) for path, own in keys.items()]
     typed = F.array(*fields).cast("array<struct<field string, values array<string>>>")
     return records.select("id", F.inline(typed)).select("field", F.explode("values").alias("value"), "id")

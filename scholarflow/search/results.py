@@ -102,9 +102,13 @@ def score_postings(
     return counted.select("id", _bm25(dict(zip(frequency, holders)), n_texts, n_tokens, k1, b).alias("score"))
 
 
+def rounded_score() -> Column:
+    """Hits are compared by this, so that the order of a sum cannot decide between equal ones."""
+    return F.round("score", 6)
+
+
 def by_score() -> Column:
-    """The order of relevance. Scores are rounded, so that the order of a sum cannot decide between equal hits."""
-    return F.round("score", 6).desc()
+    return rounded_score().desc()
 
 
 def _best_by_bm25(counted: DataFrame, frequency: Sequence[str], top: int, k1: float, b: float) -> DataFrame:

@@ -1,28 +1,34 @@
 """Search a loaded store by id, term, range, name and text, reading as little of it as possible.
 
 Conditions on single values reach the Parquet scan, where statistics and bloom filters skip row groups. Words, and
-values inside lists, are first looked up in the index, and the records are then fetched by id.
+values inside lists, are first looked up in the index, and the records are then fetched by id, from only those
+buckets whose range holds one of the ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scholarflow.entities import Entity
-from scholarflow.functions.text import MAX_KEYWORD_LENGTH, fold
-from scholarflow.operators.joins import with_values
+from scholarflow.functions.text import MAX_KEYWORD_LENGTH, fold, tokens
+from scholarflow.operators.columns import with_column_once
+from scholarflow.operators.joins import few_values, having_values, with_values
 from scholarflow.operators.nested import is_multi_valued
 from scholarflow.operators.ranking import with_position
 from scholarflow.scratch import materialize
 from scholarflow.search import filters, results
 from scholarflow.search.cursors import Cursor, SortKey, page_after
 from scholarflow.search.indexing import folded_column, lookup_keys
-from scholarflow.search.live_index import IndexedState, list_keywords
+from scholarflow.search.keywords import list_keywords
+from scholarflow.search.live_index import IndexedState
 from scholarflow.sinks.store import Store
 
 SHOWN = ("display_name", "cited_by_count")
@@ -38,67 +44,100 @@ class Search:
     """
 
     index: IndexedState
-    hits: DataFrame
-    narrowed: bool = False
+    conditions: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    candidates: frozenset[str] | None = None
 
     @classmethod
     def of(cls, store: Store, entity: Entity, state: int | None = None) -> Search:
         """All records as of now, or after an earlier write."""
-        pinned = store.records(entity).state(state)
-        return cls(IndexedState(pinned, entity), pinned.rows())
+        return cls(IndexedState(store.records(entity).state(state), entity))
 
     @property
     def entity(self) -> Entity:
         return self.index.entity
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        return reduce(DataFrame.transform, self.conditions, self.index.state.rows(self.candidates))
+
     def ids(self, *ids: str) -> Search:
-        return self.term("id", *ids)
+        return self._among(str(one) for one in ids if one not in (None, ""))
 
     def name(self, name: str) -> Search:
         return self.term("display_name", name)
 
     def term(self, path: str, *terms: Any) -> Search:
         """The field, or any element in lists, equals a term. Names and publishers ignore case and accents."""
-        if path in list_keywords(self.entity):
-            return self._fetch(self.index.keywords(path).where(F.col("value").isin(list(map(str, terms)))))
-        return self._with(filters.filter_term(self.hits, self.entity, path, terms, cleaned=True))
+        if path == "id":
+            return self.ids(*terms)
+        if self._is_listed(path):
+            wanted = [str(term) for term in terms if term is not None]
+            return self._fetch(self.index.keywords(path).where(F.col("value").isin(wanted)))
+        return self._with(partial(filters.filter_term, entity=self.entity, path=path, terms=terms, cleaned=True))
 
     def term_in(self, path: str, terms: DataFrame) -> Search:
         """The same for a table of one column with any number of terms."""
+        if path == "id":
+            return self._fetch(self._keys(path, terms).toDF("id"))
         if self._is_plain(path):
-            return self._with(with_values(self.hits, self._stored_path(path), self._keys(path, terms)))
+            return self._with(having_values(self._stored_path(path), self._keys(path, terms)))
         return self._fetch(self._entries(path, terms))
 
     def matches(self, path: str, terms: DataFrame) -> DataFrame:
         """``(value, id)`` for each hit of :meth:`term_in` and each distinct key by which it was found."""
         if self._is_plain(path):
             return self.term_in(path, terms).hits.select(F.col(self._stored_path(path)).alias("value"), "id")
-        entries = self._entries(path, terms)
-        return entries.join(self.hits, "id", "left_semi").select("value", "id") if self.narrowed else entries
+        return self._only_hits(self._entries(path, terms)).select("value", "id")
 
     def range(self, path: str, **bounds: Any) -> Search:
         """The field is ``at_least``, ``above``, ``at_most`` or ``below`` the given values."""
-        return self._with(filters.filter_range(self.hits, path, **bounds))
+        return self._with(partial(filters.filter_range, path=path, **bounds))
 
     def text(self, query: str, *, require_all: bool = False) -> Search:
         """The texts hold any or all of the words."""
         return self._fetch(filters.match_indexed_text(self._tokens(), query, require_all=require_all, by=["id"]))
 
+    def phrase(self, query: str) -> Search:
+        """One text holds the words in a row. Only the texts of records with all those words are looked at."""
+
+        def spaced(text: Column) -> Column:
+            return F.concat(F.lit(" "), F.array_join(tokens(text), " "), F.lit(" "))
+
+        texts = [F.col(name).cast("string") for name in self.entity.texts if name in self._schema.names]
+        in_a_row = reduce(or_, (spaced(text).contains(spaced(F.lit(query))) for text in texts), F.lit(False))
+
+        def checked(rows: DataFrame) -> DataFrame:
+            # A plain filter would be moved below the lookup of the words, and so split every stored text.
+            return with_column_once(rows, "_in_a_row", in_a_row).where("_in_a_row").drop("_in_a_row")
+
+        return self.text(query, require_all=True)._with(checked)
+
+    def prefix(self, query: str) -> Search:
+        """The texts hold a word that starts with one of these. Such words lie next to each other in the index."""
+        starts = [F.col("token").startswith(word) for word in filters.query_words(self.index.state.spark, query)]
+        return self._fetch(self._tokens().where(reduce(or_, starts, F.lit(False))))
+
+    def facets(self, *paths: str) -> DataFrame:
+        """``(facet, value, n_hits, share)``: how many hits have each value of these fields."""
+        keys = {path: F.array_distinct(lookup_keys(self.hits, self.entity, path)) for path in paths}
+        return results.count_facets(self.hits, keys)
+
     def ranked(self, query: str, top: int | None = None, columns: Sequence[str] = SHOWN) -> DataFrame:
         """``(id, position, score, *columns)`` for the ``top`` hits, or all, that hold any of the words, by BM25.
 
         Scores are relative to all records of the entity. Those that agree to six decimals are ordered by id.
         """
-        scores = results.score_postings(self._tokens(), query, *self.index.totals())
-        if self.narrowed:
-            scores = scores.join(self.hits, "id", "left_semi")
-        order = [results.by_score()]
-        if top is None:
-            placed = with_position(scores, [*order, "id"])
-        else:
-            placed = materialize(results.page_results(scores, order, 0, top))
-        shown = self._fetch(placed).hits.select("id", *columns)
-        return placed.join(shown, "id").select("id", "position", "score", *shown.columns[1:])
+        if top is not None:
+            return self.ranked_after(query, None, top, columns).drop("sort_values")
+        return self._shown(with_position(self._scores(query), [results.by_score(), "id"]), columns)
+
+    def ranked_after(
+        self, query: str, cursor: Cursor | None, size: int = 100, columns: Sequence[str] = SHOWN
+    ) -> DataFrame:
+        """The page of that ranking which follows ``Cursor.after(hit)``. Writes change scores, so keep to one state."""
+        scores = self._scores(query).withColumn("rounded", results.rounded_score())
+        placed = materialize(page_after(scores, [SortKey("rounded", descending=True)], size, cursor))
+        return self._shown(placed, columns, "sort_values")
 
     def page(
         self, number: int, size: int = 100, columns: Sequence[str] = SHOWN, order: Sequence[SortKey] = MOST_CITED
@@ -125,11 +164,34 @@ class Search:
         placed = with_position(self._needed(columns, order), [*_orders(order), "id"])
         return placed.select("id", "position", F.ceil(F.col("position") / size).alias("page"), *columns)
 
-    def _with(self, hits: DataFrame) -> Search:
-        return replace(self, hits=hits, narrowed=True)
+    @property
+    def _schema(self) -> StructType:
+        return self.index.state.schema
+
+    def _with(self, condition: Callable[[DataFrame], DataFrame]) -> Search:
+        return replace(self, conditions=(*self.conditions, condition))
+
+    def _among(self, ids: Iterable[str]) -> Search:
+        return replace(self, candidates=frozenset(ids) if self.candidates is None else self.candidates & set(ids))
 
     def _fetch(self, found: DataFrame) -> Search:
-        return self._with(with_values(self.hits, "id", found.select("id")))
+        ids = found.select(F.col("id").cast("string").alias("_found"))
+        if (few := few_values(ids)) is not None:
+            return self._among(few)
+        return self._with(lambda rows: rows.join(ids, F.col("id") == F.col("_found"), "left_semi"))
+
+    def _only_hits(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hits, "id", "left_semi") if self.conditions or self.candidates is not None else rows
+
+    def _scores(self, query: str) -> DataFrame:
+        return self._only_hits(results.score_postings(self._tokens(), query, *self.index.totals()))
+
+    def _shown(self, placed: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
+        shown = Search(self.index)._fetch(placed).hits.select("id", *columns)
+        return placed.join(shown, "id").select("id", "position", "score", *shown.columns[1:], *more)
+
+    def _is_listed(self, path: str) -> bool:
+        return path in list_keywords(self.entity, self._schema)
 
     def _tokens(self) -> DataFrame:
         if not self.entity.texts:
@@ -142,8 +204,8 @@ class Search:
     def _is_plain(self, path: str) -> bool:
         """Whether each record has its one key for this field in a column."""
         if path in self.entity.folded_keywords:
-            return folded_column(path) in self.hits.columns
-        return path not in list_keywords(self.entity) and not is_multi_valued(self.hits.schema, path)
+            return folded_column(path) in self._schema.names
+        return not is_multi_valued(self._schema, path)
 
     def _keys(self, path: str, terms: DataFrame) -> DataFrame:
         term = F.col("term")
@@ -153,12 +215,11 @@ class Search:
         return usable.select(fold(term)) if path in self.entity.folded_keywords else usable
 
     def _entries(self, path: str, terms: DataFrame) -> DataFrame:
-        if path in list_keywords(self.entity):
-            entries = self.index.keywords(path)
-        else:
-            keys = F.array_distinct(lookup_keys(self.hits, self.entity, path))
-            entries = self.hits.select(F.explode(keys).alias("value"), "id")
-        return with_values(entries, "value", self._keys(path, terms))
+        wanted = self._keys(path, terms).toDF("term")
+        if self._is_listed(path):
+            return with_values(self.index.keywords(path), "value", wanted.select(F.col("term").cast("string")))
+        keys = F.array_distinct(lookup_keys(self.hits, self.entity, path))
+        return with_values(self.hits.select(F.explode(keys).alias("value"), "id"), "value", wanted)
 
     def _needed(self, columns: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
         paths = ["id", *columns, *(key.path for key in order)]

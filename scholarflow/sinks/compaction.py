@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from scholarflow.sinks.layout import file_of
 from scholarflow.sinks.manifests import BUCKETS, CHANGES, COMPACTED, Part
@@ -20,16 +21,17 @@ def folding_pays(state: State) -> bool:
     return pending > max(touched / 2, MIN_BYTES_TO_COMPACT)
 
 
-def fold_changes(draft: Draft) -> None:
-    """Rewrite the buckets that hold a key which was changed up to the draft's state."""
+def fold_changes(draft: Draft, along: Sequence[Part] = ()) -> None:
+    """Rewrite the buckets that hold a key which was changed up to the draft's state, and any to be taken ``along``."""
     state = draft.state
     if not (changes := state.parts(*CHANGES)):
         return
-    touched = [bucket for bucket in state.parts(*BUCKETS) if bucket.is_touched_in(state.number)]
+    due = {bucket.path for bucket in along}
+    touched = [part for part in state.parts(*BUCKETS) if part.is_touched_in(state.number) and part.path not in due]
     spared = _without_changed_keys(state, [bucket for bucket in touched if bucket.keys], changes)
     spared_paths = {bucket.path for bucket in spared}
     outdated = [bucket for bucket in touched if bucket.path not in spared_paths]
-    _rewrite(draft, outdated, changes)
+    _rewrite(draft, [*along, *outdated], changes)
     draft.touch(spared, _later_changes(state))
 
 
@@ -41,6 +43,20 @@ def merge_small_writes(draft: Draft) -> None:
         _rewrite(draft, fragments, [])
 
 
+def overlapping(state: State) -> list[Part]:
+    """In key order, the buckets from the first to the last whose range overlaps that of another."""
+    ranged = sorted((bucket for bucket in state.parts(*BUCKETS) if bucket.keys), key=lambda bucket: bucket.keys)
+    reaches = accumulate((bucket.keys[1] for bucket in ranged), max)
+    places = [place for place, (reach, later) in enumerate(zip(reaches, ranged[1:])) if later.keys[0] < reach]
+    return ranged[places[0] : places[-1] + 2] if places else []
+
+
+def separate_ranges(draft: Draft) -> None:
+    """Sort overlapping buckets into ranges of their own. The state must have no pending changes."""
+    if buckets := overlapping(draft.state):
+        _rewrite(draft, buckets, [])
+
+
 def _rewrite(draft: Draft, buckets: Sequence[Part], changes: Sequence[Part]) -> None:
     state, inputs = draft.state, [*buckets, *changes]
     rows = state.with_changes(buckets) if changes else state.scan(buckets)

@@ -183,7 +183,7 @@ class Dataset:
             return
         self._schema_after(before, rows)
         if unless:
-            stored = before.rows()
+            stored = before.near(rows)
             rows = unmatched_in(rows, stored, self.key, unless(stored, rows))
         changes = rows.withColumn("_deleted", F.lit(False))
         if replacing is not None:
@@ -195,6 +195,19 @@ class Dataset:
         """Remove the rows with these keys. Unknown and repeated keys do no harm."""
         self._write(self._latest(based_on or self.state().number), self._deletions(keys).distinct(), DELETES)
 
+    def restore(self, number: int) -> None:
+        """Make the rows of a kept state current again, as a new write that can itself be undone.
+
+        Only the keys that were written since are rewritten and indexed, unless a write replaced the whole content.
+        """
+        latest, wanted = self.state(), self.state(number)
+        if any(write > number for write in latest.manifest.replaced):
+            self.replace(wanted.rows(), based_on=latest.number)
+            return
+        changed = self.changes(number, latest.number).select(*self.key)
+        earlier = wanted.lookup(changed).withColumn("_deleted", F.lit(False))
+        self._write(latest, earlier.unionByName(self._deletions(changed), allowMissingColumns=True), EXCHANGES)
+
     def build_index(self) -> None:
         """Index the current rows, unless they have an index. This is no new state."""
         if self._index and not (state := self.state()).is_indexed:
@@ -202,9 +215,13 @@ class Dataset:
             self._start_index(draft)
             draft.commit()
 
-    def compact(self, through: int | None = None) -> None:
-        """Fold the changes up to a state, by default all, into the buckets that hold their keys. No state changes."""
-        self._tidy(self.state(through), fold=True)
+    def compact(self, through: int | None = None, sort: bool = False) -> None:
+        """Fold the changes up to a state, by default all, into the buckets that hold their keys. No state changes.
+
+        Inserts are written without a shuffle, so the ranges of their buckets overlap. With ``sort`` those are sorted
+        into ranges of their own, after which a lookup or a change of one key concerns one bucket.
+        """
+        self._tidy(self.state(through), fold=True, sort=sort and self.layout.in_ranges)
 
     def expire(self, keep: int, grace: timedelta = GRACE) -> Cleanup:
         """Give up all states but the newest ``keep``, and free the files that no kept state needs.
@@ -217,9 +234,9 @@ class Dataset:
             Draft(replace(latest, manifest=latest.manifest.without_states_before(oldest)), self.layout).commit()
         return retention.free_space(self.spark, self.folder, grace)
 
-    def maintain(self, keep: int, grace: timedelta = GRACE) -> Cleanup:
+    def maintain(self, keep: int, grace: timedelta = GRACE, sort: bool = False) -> Cleanup:
         """Compact up to the oldest state that is kept, so that all kept states share their buckets, and expire."""
-        self.compact(through=self._oldest_to_keep(self.state(), keep))
+        self.compact(self._oldest_to_keep(self.state(), keep), sort)
         return self.expire(keep, grace)
 
     def _latest(self, expected: int | None = None) -> State:
@@ -265,13 +282,15 @@ class Dataset:
         self._index.follow(draft, draft.state.rows(), None)
         draft.amend(indexed_since=draft.state.number)
 
-    def _tidy(self, state: State, fold: bool) -> None:
+    def _tidy(self, state: State, fold: bool, sort: bool = False) -> None:
         if state.number < state.manifest.rewritten:
             return
         draft = Draft(state, self.layout)
         if fold:
-            compaction.fold_changes(draft)
+            compaction.fold_changes(draft, along=compaction.overlapping(state) if sort else ())
         compaction.merge_small_writes(draft)
+        if sort:
+            compaction.separate_ranges(draft)
         if self._index and state.is_indexed:
             self._index.tidy(draft)
         if draft.state.manifest.parts != state.manifest.parts:

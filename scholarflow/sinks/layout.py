@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from scholarflow.sinks.manifests import Part
 
@@ -32,7 +32,7 @@ class Layout:
         buckets: Record each file's range of keys. Otherwise the files of a write are all one bucket.
         cluster_by: Numeric columns to order each file by, instead of the key. All but the last are counts, and are
             taken by their order of magnitude. That makes a grid in which a range on any column meets few cells.
-        bloom_filters: Paths of single values that are looked up exactly.
+        bloom_filters: Given a table's schema, the paths of single values that are looked up exactly.
         rows_per_group: The rows that a scan reads or skips together. By default Parquet's own size.
         bucket_bytes: The size that sorted buckets aim at.
     """
@@ -40,7 +40,7 @@ class Layout:
     in_ranges: bool = False
     buckets: bool = False
     cluster_by: tuple[str, ...] = ()
-    bloom_filters: tuple[str, ...] = ()
+    bloom_filters: Callable[[StructType], Sequence[str]] | None = None
     rows_per_group: int | None = None
     bucket_bytes: int = 256 << 20
 
@@ -54,11 +54,11 @@ class Layout:
         clustered = [name for name in self.cluster_by if name in numeric]
         return [*(F.floor(F.log(4.0, name)) for name in clustered[:-1]), *reversed(clustered), *key]
 
-    @property
-    def parquet_options(self) -> dict[str, object]:
-        options: dict[str, object] = {f"parquet.bloom.filter.enabled#{path}": True for path in self.bloom_filters}
+    def parquet_options(self, schema: StructType) -> dict[str, object]:
+        paths = self.bloom_filters(schema) if self.bloom_filters else ()
+        options: dict[str, object] = {f"parquet.bloom.filter.enabled#{path}": True for path in paths}
         if self.rows_per_group:
-            options |= {f"parquet.bloom.filter.expected.ndv#{path}": self.rows_per_group for path in self.bloom_filters}
+            options |= {f"parquet.bloom.filter.expected.ndv#{path}": self.rows_per_group for path in paths}
             options["parquet.block.row.count.limit"] = self.rows_per_group
             options["parquet.page.row.count.limit"] = max(self.rows_per_group // _PAGES_PER_GROUP, 1)
         return options

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
@@ -60,6 +61,12 @@ class Part:
     def belongs_to(self, state: int) -> bool:
         return self.since <= state and (self.until is None or state < self.until)
 
+    def may_hold(self, ordered_keys: Sequence) -> bool:
+        """Whether one of these sorted values can be in the part's first key column."""
+        if not self.keys or (ordered_keys and not isinstance(ordered_keys[0], str)):
+            return True
+        return bisect_left(ordered_keys, self.keys[0]) < bisect_right(ordered_keys, self.keys[1])
+
     def is_touched_in(self, state: int) -> bool:
         return self.touched is not None and self.touched <= state
 

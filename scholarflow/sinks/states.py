@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from scholarflow import filesystem
 from scholarflow.operators.columns import no_rows
-from scholarflow.operators.joins import union_all, without_keys
+from scholarflow.operators.joins import few_values, union_all, without_keys
 from scholarflow.operators.ranking import first_per_key
 from scholarflow.sinks import retention
 from scholarflow.sinks.layout import Layout, mark_touched, split_into_buckets
@@ -69,8 +69,21 @@ class State:
         """The same for changes, with ``_deleted`` and the number of their ``_write``."""
         return self.scan(parts, StructType([*self.schema, *_CHANGE_MARKS]))
 
-    def rows(self) -> DataFrame:
-        return self.with_changes(self.parts(*BUCKETS))
+    def rows(self, keys: Iterable | None = None) -> DataFrame:
+        """All rows, or those with some values in the first key column. Buckets of other ranges are not even opened."""
+        if keys is None:
+            return self.with_changes(self.parts(*BUCKETS))
+        keys = sorted(keys)
+        buckets = [bucket for bucket in self.parts(*BUCKETS) if bucket.may_hold(keys)]
+        return self.with_changes(buckets).where(F.col(self.key[0]).isin(keys))
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """Rows that include those with the keys in a table, which has the key columns. Few keys give few rows."""
+        return self.rows(few_values(keys.select(self.key[0])))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Exactly the rows with those keys."""
+        return self.near(keys).join(keys, list(self.key), "left_semi")
 
     def with_changes(self, buckets: Sequence[Part]) -> DataFrame:
         """What pending changes leave of some buckets, and the rows they bring. Only touched buckets are joined."""
@@ -143,7 +156,7 @@ class Draft:
         """Write buckets or changes in the dataset's layout, without a shuffle, and list them."""
         layout, key = self.layout, self.state.key
         ordered = rows.sortWithinPartitions(*layout.order_within_files(rows, key))
-        parts = [self.write(ordered, kind, layout.parquet_options)]
+        parts = [self.write(ordered, kind, layout.parquet_options(rows.schema))]
         if layout.buckets and kind in BUCKETS:
             parts = split_into_buckets(parts[0], self.state.scan(parts), key)
         self.put(parts)

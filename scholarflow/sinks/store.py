@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.entities import ENTITIES, Entity
-from scholarflow.search.live_index import LiveIndex, single_keywords
+from scholarflow.search.keywords import single_keywords
+from scholarflow.search.live_index import LiveIndex
 from scholarflow.sinks.datasets import Dataset
 from scholarflow.sinks.layout import Layout
 from scholarflow.sinks.ledger import Ledger
@@ -45,11 +46,11 @@ class Store:
             in_ranges=True,
             buckets=True,
             cluster_by=entity.ranges,
-            bloom_filters=single_keywords(entity),
+            bloom_filters=partial(single_keywords, entity),
             rows_per_group=self.rows_per_group,
             bucket_bytes=self.bucket_bytes,
         )
-        return Dataset(self.spark, self._folder_of(entity.name), ["id"], layout, LiveIndex.of(entity), self.searchable)
+        return Dataset(self.spark, self._folder_of(entity.name), ["id"], layout, LiveIndex(entity), self.searchable)
 
     def fields(self, entity: Entity) -> Dataset:
         """The fields and JSON types that loads under an open schema have met."""
@@ -91,12 +92,14 @@ class Store:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger")
 
-    def maintain(self, keep: int, grace: timedelta = GRACE, entities: Sequence[Entity] = ENTITIES) -> Cleanup:
+    def maintain(
+        self, keep: int, grace: timedelta = GRACE, entities: Sequence[Entity] = ENTITIES, sort: bool = False
+    ) -> Cleanup:
         """Run ``Dataset.maintain`` on the records of these entities and on all bookkeeping of their loads."""
         kinds = (self.records, self.sources, self.fields, self.rejected_records, self.rejected_updates)
         shared = [self.rejects, self.audit, self.unreadable, self.purged]
         datasets = shared + [kind(entity) for entity in entities for kind in kinds]
-        jobs = [partial(dataset.maintain, keep, grace) for dataset in datasets if dataset.exists()]
+        jobs = [partial(dataset.maintain, keep, grace, sort) for dataset in datasets if dataset.exists()]
         return sum(side_by_side(self.spark, *jobs), Cleanup())
 
     def _folder_of(self, name: str) -> str:

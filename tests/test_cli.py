@@ -6,7 +6,9 @@ import re
 import pytest
 
 from scholarflow.cli import main
+from scholarflow.entities import WORKS
 from scholarflow.sinks.exports import read_export
+from scholarflow.sinks.store import Store
 from tests.building import rows_of, write_files
 
 
@@ -34,6 +36,10 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
     assert re.findall(r"\|(W\d)\|", run("find", "works", *conditions)) == ["W1"]
     by_id = ["find", "works", "--sort", "id:desc", "--page-size", "1"]
     assert re.findall(r"\|(W\d)\|", run(*by_id, "--after", run(*by_id).split()[-1])) == ["W1"]
+    by_score = ["search", "optics", "--top", "1"]
+    assert re.findall(r"\|(W\d)\|", run(*by_score, *run(*by_score).split()[-4:])) == ["W1"]
+    counted = run("find", "works", "--phrase", "wave optics", "--prefix", "opt", "--count-by", "language")
+    assert "|language|en|1|1.0|" in counted
     run("related", "W1", "--out", str(tmp_path / "related"))
     assert rows_of(spark.read.parquet(str(tmp_path / "related")), "relation") == [("same_doi",), ("self",)]
 
@@ -46,6 +52,12 @@ def test_from_snapshot_to_search_and_export(spark, tmp_path, capsys):
         {"_index": "works_v1", "_id": "W2", "id": "W2", "abstract": "Optics"},
     ]
 
+    records = Store(spark, str(tmp_path / "store"), "v1").records(WORKS)
+    records.delete(records.read())
+    assert run("states", "--entities", "works").splitlines()[-1].startswith("works_v1\t3\tdeletes\t")
+    run("restore", "works", "--state", "2")
+    assert re.findall(r"\|(W\d)\|", run("search", "optics")) == ["W2", "W1"]
+
 
 def test_following_ends_with_an_error_if_a_file_is_unreadable(spark, tmp_path, capsys):
     root = write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1"}]})

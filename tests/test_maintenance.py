@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarflow import filesystem
-from scholarflow.sinks import retention, states
+from scholarflow.sinks import compaction, retention, states
 from scholarflow.sinks.exports import export_changes, read_export
 from scholarflow.sinks.layout import Layout
 from scholarflow.sinks.manifests import BUCKETS, ConcurrentWrite, ExpiredState, Log
@@ -92,6 +92,57 @@ def test_a_change_reads_no_bucket_and_concerns_only_its_own(spark, dataset, pair
     assert [Path(path).name for path in dataset.expire(1, AT_ONCE).removed][0] == Path(first.path).name
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(dataset, pairs, hundred):
+    dataset.upsert(pairs({"k00": -1, "new": -2}))
+    dataset.delete(pairs({"k01": 0}))
+    found = dataset.state().lookup(pairs(dict.fromkeys(["a", "k00", "k01", "k02", "k99", "new", None])))
+    assert content_of(found) == {"k00": -1, "k02": 2, "k99": 99, "new": -2}
+    assert sum("-base-" in file for file in found.inputFiles()) == 2
+    assert dataset.state().rows([]).isEmpty()
+
+
+@pytest.mark.parametrize("with_changes", [False, True])
+def test_sorting_gives_inserted_buckets_ranges_of_their_own(dataset, pairs, hundred, with_changes):
+    settled, content = dataset.state().parts(), dict(hundred)
+    for start in range(3):
+        batch = {f"m{number:02d}": number for number in range(start, 90, 3)}
+        dataset.insert(pairs(batch))
+        content |= batch
+    if with_changes:
+        dataset.upsert(pairs({"m05": -1, "m99": -2}))
+        content |= {"m05": -1, "m99": -2}
+    assert len(compaction.overlapping(dataset.state())) == 3
+
+    dataset.maintain(keep=1, grace=AT_ONCE, sort=True)
+    assert content_of(dataset.read()) == content
+    assert [part for part in dataset.state().parts() if part.since == 1] == settled
+    assert len(dataset.state().rows(["m40"]).inputFiles()) == 1
+    after = files_in(dataset)
+    assert (dataset.maintain(keep=1, grace=AT_ONCE, sort=True), files_in(dataset)) == (Cleanup(), after)
+
+
+def test_restoring_rewrites_only_the_keys_that_changed_and_can_be_undone(dataset, pairs, hundred):
+    dataset.upsert(pairs({"k01": -1, "upserted": -2}))
+    dataset.insert(pairs({"inserted": -3}))
+    dataset.delete(pairs({"k99": 0}))
+    dataset.compact()
+    spoilt = content_of(dataset.read())
+
+    dataset.restore(1)
+    assert content_of(dataset.read()) == hundred
+    undone = {"k01": 1, "k99": 99, "upserted": None, "inserted": None}
+    assert content_of(dataset.changes(4).select("id", "value")) == undone
+    dataset.restore(4)
+    assert content_of(dataset.read()) == spoilt
+
+    dataset.replace(pairs({"other": 0}).withColumn("value", F.lit("text")))
+    dataset.restore(5)
+    assert content_of(dataset.read()) == hundred
+    dataset.expire(keep=1)
+    with pytest.raises(ExpiredState):
+        dataset.restore(4)
+
+
 def test_many_small_inserts_are_merged(store, pairs, monkeypatch):
     monkeypatch.setattr(states, "MAX_SMALL_WRITES", 2)
     dataset = store.dataset("things", "id", layout=Layout(buckets=True))

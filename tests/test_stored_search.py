@@ -8,7 +8,7 @@ from itertools import chain
 import pytest
 from pyspark.sql import functions as F
 
-from scholarflow.entities import WORKS
+from scholarflow.entities import INSTITUTIONS, WORKS
 from scholarflow.ingest.updates import apply_updates, purge_records
 from scholarflow.operators import joins
 from scholarflow.search import live_index
@@ -29,7 +29,10 @@ FIRST = [("W1", "old words", ["W2"]), ("W2", "words, words", None), ("W3", None,
 
 
 def many_works(spark):
-    """Made-up works in which no field follows the order of another. Citation counts are skewed, as real ones are."""
+    """Made-up works in which no field follows the order of another.
+
+    Citation counts are skewed, as real ones are. No schema declares ``grant`` or ``funders``.
+    """
 
     def drawn(salt: int, n_values: int):
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n_values))
@@ -45,6 +48,9 @@ def many_works(spark):
         F.array(named("W", drawn(4, 10_000)), named("W", drawn(5, 10_000))).alias("referenced_works"),
         (1985 + drawn(6, 38)).cast("smallint").alias("publication_year"),
         (10_000 / (drawn(7, 5000) + 1)).cast("int").alias("cited_by_count"),
+        F.lit(None).cast("string").alias("updated_date"),
+        named("g", drawn(8, 10**9)).alias("grant"),
+        F.array(named("f", drawn(9, 10_000))).alias("funders"),
     )
 
 
@@ -90,6 +96,54 @@ def test_search_follows_updates_and_purges_and_earlier_searches_keep_their_state
     assert rows_of(earlier.ids("W2").ranked("old words"), "position", "id") == [(1, "W2")]
 
 
+def test_search_follows_a_restore(spark, small):
+    apply_updates(small, WORKS, table(spark, FIELDS, [("W1", "fresh", ["W4"], 1), ("W9", "fresh words", [], 2)]))
+    purge_records(small, WORKS, table(spark, "entity string, id string", [("works", "W2")]))
+    small.records(WORKS).restore(1)
+    works = Search.of(small, WORKS)
+    assert rows_of(works.text("fresh words").hits, "id") == [("W1",), ("W2",)]
+    assert_index_equals_a_rebuild(works)
+
+
+@pytest.mark.parametrize(("indexed", "values_per_filter"), [(True, 1000), (True, 0), (False, 1000)])
+def test_phrases_prefixes_and_facets(spark, store, monkeypatch, indexed, values_per_filter):
+    monkeypatch.setattr(joins, "VALUES_PER_FILTER", values_per_filter)
+    rows = [
+        ("W1", "On WAVE-optics!", None, "book", ["W2", "W2"]),
+        ("W2", "optics wave", "Microwave optics", "", ["W2", "W3"]),
+        ("W3", "a wave", "optics", None, None),
+        ("W4", None, "wave wave optics, Öptical", "book", []),
+    ]
+    fields = "id string, display_name string, abstract string, type string, referenced_works array<string>"
+    replace(store, searchable=indexed).records(WORKS).replace(table(spark, fields, rows))
+    works = Search.of(store, WORKS)
+
+    def ids(found: Search) -> str:
+        return " ".join(hit for (hit,) in rows_of(found.hits, "id"))
+
+    assert [ids(works.phrase(query)) for query in ("Wave optics", "wave wave", "?")] == ["W1 W4", "W4", ""]
+    assert [ids(works.prefix(query)) for query in ("MICRO öp", "ave", "")] == ["W2 W4", "", ""]
+    assert ids(works.ids("W1", "W2", None).term("id", "W2", "W4").prefix("opt")) == "W2"
+    assert rows_of(works.text("wave").facets("type", "referenced_works")) == [
+        ("referenced_works", "W2", 2, 0.5), ("referenced_works", "W3", 1, 0.25), ("type", "book", 2, 0.5)
+    ]
+
+
+def test_fields_that_arrive_later_are_indexed_like_declared_ones(spark, store):
+    places = replace(store, searchable=True).records(INSTITUTIONS)
+    places.replace(table(spark, "id string", [("I1",), ("I2",)]))
+    assert not places.state().parts(live_index.KEYWORDS)
+    fields = "id string, aliases array<string>, grants array<struct<year bigint, share double>>"
+    places.upsert(table(spark, fields, [("I2", ["AU"], [{"year": 2020, "share": 0.5}]), ("I3", ["AU", "ZU"])]))
+    places.upsert(table(spark, fields, [("I3", ["ZU"])]))
+
+    found = Search.of(store, INSTITUTIONS)
+    assert rows_of(found.index.keywords("aliases")) == [("AU", "I2"), ("ZU", "I3")]
+    for path, value in (("aliases", "AU"), ("grants.year", 2020), ("grants.share", 0.5)):
+        assert rows_of(found.term(path, value).hits, "id") == [("I2",)]
+    assert rows_of(found.term_in("grants.year", spark.range(2019, 2021)).hits, "id") == [("I2",)]
+
+
 def test_a_write_that_stops_leaves_records_and_index_of_the_same_state(spark, small, stop_before_commit):
     with stop_before_commit():
         small.records(WORKS).upsert(table(spark, FIELDS, [("W1", "fresh")]))
@@ -119,9 +173,9 @@ def test_records_without_a_current_index_are_searched_directly(spark, small):
     assert_index_equals_a_rebuild(Search.of(small, WORKS))
 
 
-@pytest.mark.parametrize("path", ["id", "doi", "host_venue.id", "referenced_works"])
+@pytest.mark.parametrize("path", ["id", "doi", "host_venue.id", "referenced_works", "grant", "funders"])
 def test_a_lookup_reads_a_small_share_of_the_rows(spark, large, path):
-    in_list = path == "referenced_works"
+    in_list = path in ("referenced_works", "funders")
     value = many_works(spark).where("id = 'W777'").select(F.col(path)[0] if in_list else path).first()[0]
     expected = many_works(spark).where(F.array_contains(path, value) if in_list else F.col(path) == value)
 
@@ -149,10 +203,24 @@ def test_ranges_on_year_and_citations_skip_most_rows(spark, large, ranges, share
     assert 0 < rows_read(spark, found.hits.select("id").collect) < share * N_WORKS
 
 
+def test_a_prefix_reads_only_its_part_of_the_index(spark, large):
+    works, expected = Search.of(large, WORKS, state=1), many_works(spark).where(F.col("display_name").contains(" w499"))
+    assert rows_of(works.prefix("W499").hits, "id") == rows_of(expected, "id")
+    assert 0 < rows_read(spark, lambda: works.prefix("W499").candidates) < 0.05 * N_WORKS
+
+
+def test_a_ranking_can_be_continued_after_a_cursor(large):
+    works, walked, cursor = Search.of(large, WORKS, state=1).range("publication_year", at_least=1995), [], None
+    while page := works.ranked_after("w7 w8", cursor, size=9).orderBy("position").collect():
+        walked += [tuple(hit)[:-1] for hit in page]
+        cursor = Cursor.parse(str(Cursor.after(page[-1])))
+    assert len(walked) > 18 and walked == list(map(tuple, works.ranked("w7 w8").orderBy("position").collect()))
+
+
 def test_an_update_and_a_ranked_search_cost_their_own_size(spark, large):
     revised = table(spark, FIELDS, [(f"W{number}", "the fresh w7", ["W1"], number) for number in (5, 20_005, 10**6)])
     before = large.records(WORKS).state()
-    assert rows_read(spark, lambda: apply_updates(large, WORKS, revised)) < 0.03 * N_WORKS
+    assert rows_read(spark, lambda: apply_updates(large, WORKS, revised, keep_newer=True)) < 0.03 * N_WORKS
     after = large.records(WORKS).state()
     (appended,) = [part for part in after.parts(live_index.TOKENS) if part not in before.parts()]
     assert spark.read.parquet(f"{after.folder}/{appended.path}").count() == 9
