@@ -8,6 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Splitting a text into words and tokens takes about thirty times its size in working arrays.
+TEXT_BYTES_TO_TOKENIZE = 1 << 20
+
+_LONGEST_CACHED = 32
+
 
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20, max_rows: int = 4096
@@ -119,26 +124,59 @@ class WordCache:
     """Turns words into short runs of numbers, and remembers the answers, since most words of a corpus recur.
 
     ``analyse`` maps an array of words to one with the raw bytes of each word's numbers. Words and answers are kept
-    as two Arrow arrays, which take a fraction of the memory of a dictionary.
+    as two Arrow arrays in the order of their hashes. That takes a fraction of the memory of a dictionary, and a lookup
+    costs the size of its batch rather than of the cache, so batches can be small.
     """
 
     def __init__(self, analyse: Callable[[pa.Array], pa.Array], dtype: np.dtype, capacity: int = 400_000):
         self._analyse = analyse
         self._dtype = np.dtype(dtype)
         self._capacity = capacity
-        self._words = self._answers = pa.array([], pa.large_binary())
+        self._forget()
 
     def expand(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words end to end, and the offset of each word's first number."""
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words.cast(pa.large_binary())]).dictionary_encode()
-        answers = pa.concat_arrays([self._answers, self._analyse(encoded.dictionary[n_known:])])
-        places = encoded.indices[n_known:].to_numpy()
+        encoded = words.cast(pa.large_binary()).dictionary_encode()
+        hashes = _byte_hashes(encoded.dictionary)
+        by_hash = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes[:-1], hashes[by_hash])
+        is_known = np.zeros(len(hashes), bool)
+        if len(self._hashes):
+            is_known = pc.equal(self._words.take(slots), encoded.dictionary.take(by_hash)).to_numpy(False)
+
+        new = np.sort(by_hash[~is_known])
+        new_words = encoded.dictionary.take(new)
+        new_answers = self._analyse(new_words)
+        answers = pa.concat_arrays([new_answers, self._answers.take(slots[is_known])])
+        answer_of = np.empty(len(hashes), np.int32)
+        answer_of[np.concatenate([new, by_hash[is_known]])] = np.arange(len(hashes))
+        places = answer_of[encoded.indices.to_numpy()]
+
         # Frequent words are met early, so a full cache stays as it is until the texts change in kind.
-        if n_known < self._capacity:
-            short = np.flatnonzero(pc.binary_length(encoded.dictionary).to_numpy() <= 32)[: self._capacity]
-            self._words, self._answers = encoded.dictionary.take(short), answers.take(short)
-        elif 2 * np.count_nonzero(places >= n_known) > max(len(places), self._capacity // 4):
-            self._words = self._answers = pa.array([], pa.large_binary())
+        if len(self._hashes) < self._capacity:
+            self._remember(hashes[new], new_words, new_answers)
+        elif 2 * np.count_nonzero(places < len(new)) > max(len(places), self._capacity // 4):
+            self._forget()
         data, offsets = flat_bytes(answers.take(places))
         return data.view(self._dtype), offsets // self._dtype.itemsize
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array, answers: pa.Array) -> None:
+        room = self._capacity - len(self._hashes)
+        if len(short := np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_CACHED)[:room]):
+            hashes = np.concatenate([self._hashes, hashes[short]])
+            order = np.argsort(hashes, kind="stable")
+            self._hashes = hashes[order]
+            self._words = pa.concat_arrays([self._words, words.take(short)]).take(order)
+            self._answers = pa.concat_arrays([self._answers, answers.take(short)]).take(order)
+
+    def _forget(self) -> None:
+        self._hashes = np.empty(0, np.uint64)
+        self._words = self._answers = pa.array([], pa.large_binary())
+
+
+def _byte_hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix(np.arange(_LONGEST_CACHED)).take(places, mode="clip") * data, out=sums[1:])
+    return np.diff(sums[offsets])

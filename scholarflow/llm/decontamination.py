@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.llm import corpus, templates
-from scholarflow.llm.batches import bounded, lists, mix
+from scholarflow.llm.batches import TEXT_BYTES_TO_TOKENIZE, bounded, lists, mix
 from scholarflow.llm.benchmark_index import PATTERN, BenchmarkIndex, build_index
 from scholarflow.llm.templates import KIND_MASK, Kind, SpanKeys
 from scholarflow.operators.joins import join_skewed, union_all
@@ -93,7 +93,7 @@ def span_hits(texts: DataFrame, index: BenchmarkIndex, window: int) -> DataFrame
     bit_filter = texts.sparkSession.sparkContext.broadcast(_bit_filter(keys))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=TEXT_BYTES_TO_TOKENIZE):
             tokens, offsets = templates.tokenize(batch["text"])
             literal = SpanKeys(tokens, as_template=False)
             for view in (literal, SpanKeys(tokens, as_template=True)):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.llm import corpus
-from scholarflow.llm.batches import binaries, bounded, mix, offsets_of, ranges
+from scholarflow.llm.batches import TEXT_BYTES_TO_TOKENIZE, binaries, bounded, mix, offsets_of, ranges
 from scholarflow.llm.tokenizing import load_encoder
 from scholarflow.operators.ranking import with_offset
 from scholarflow.scratch import materialize
@@ -44,7 +44,7 @@ def pack_along_curve(docs: DataFrame, vocabulary: str, length: int = 1024, end_i
         raise ValueError("length must be positive")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, max_bytes=TEXT_BYTES_TO_TOKENIZE):
             ids, offsets = load_encoder(vocabulary).encode(batch["text"], end_id)
             yield {
                 "doc_id": batch["doc_id"],

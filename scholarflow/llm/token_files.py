@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from scholarflow import filesystem
 from scholarflow.llm import corpus
-from scholarflow.llm.batches import binaries, bounded, offsets_of
+from scholarflow.llm.batches import TEXT_BYTES_TO_TOKENIZE, binaries, bounded, offsets_of
 from scholarflow.llm.tokenizing import load_encoder
 from scholarflow.operators.joins import shuffle_partitions
 from scholarflow.operators.ranking import with_offset
@@ -62,7 +62,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = (
             (batch["doc_id"].to_numpy().copy(), *load_encoder(vocabulary).encode(batch["text"], end_id))
-            for batch in bounded(batches)
+            for batch in bounded(batches, max_bytes=TEXT_BYTES_TO_TOKENIZE)
         )
         for first in encoded:
             name = f"from-{first[0][0]:020d}.ids"
