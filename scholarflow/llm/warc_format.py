@@ -8,16 +8,22 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 RECORD_MAGIC = b"WARC/"
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
-_BREAK = b"\r\n\r\n"
+_NEW_LINE = b"\r\n"
+_BREAK = _NEW_LINE * 2
 _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
 
-# Where some header lines end, and the last content length that they state. None if they are malformed.
-type _Head = tuple[int, str | None] | None
+
+class _Head(NamedTuple):
+    """Where a run of header lines ends, and where it last states a content ``length``, if it is well-formed."""
+
+    end: int = -1
+    length_at: int = -1
+    length: bytes = b""
 
 
 def payload_digest(payload: bytes) -> str:
@@ -60,39 +66,40 @@ def parse_headers(head: bytes) -> dict[str, str]:
 
 def record_links(stream: BinaryIO, offsets: Sequence[int], size: int, compressed: bool) -> list[tuple[int, int]]:
     """``(offset, end)`` for each of the ascending offsets at which a well-formed record of any size starts."""
-    links, heads = [], {}
-    for offset in reversed(offsets):
+    links, head = [], _Head()
+    for offset in offsets:
         stream.seek(offset)
-        if end := _member_end(stream) if compressed else _plain_end(stream, size, heads):
+        end = _member_end(stream) if compressed else None
+        if not compressed and _VERSION.fullmatch(stream.readline(16)):
+            # Candidates within one run of header lines share it, so a page full of lookalikes costs linear time.
+            head = head if (start := stream.tell()) <= head.end else _read_head(stream, start)
+            end = _block_end(stream, head, size) if head.length_at >= start else None
+        if end:
             links.append((offset, end))
-    return links[::-1]
+    return links
+
+
+def _read_head(stream: BinaryIO, position: int) -> _Head:
+    length_at, length, in_length = -1, b"", False
+    while (line := stream.readline()) != _NEW_LINE:
+        name, colon, value = line.partition(b":")
+        if line.startswith((b" ", b"\t")):
+            length += line * in_length
+        elif not colon:
+            return _Head(position)
+        elif in_length := name.lower() == b"content-length":
+            length_at, length = position, value
+        position += len(line)
+    return _Head(position, length_at, length.strip())
 
 
-def _plain_end(stream: BinaryIO, size: int, heads: dict[int, _Head]) -> int | None:
-    if not _VERSION.fullmatch(stream.readline(16)):
+def _block_end(stream: BinaryIO, head: _Head, size: int) -> int | None:
+    if not re.fullmatch(b"[0-9]{1,18}", head.length) or head.end + len(_NEW_LINE) + int(head.length) > size:
         return None
-    start = stream.tell()
-    heads[start] = _read_head(stream, start, heads)
-    block_start, length = heads[start] or (start, None)
-    if not re.fullmatch("[0-9]{1,18}", length or "") or block_start + int(length) > size:
-        return None
-    stream.seek(block_start + int(length))
+    stream.seek(head.end + len(_NEW_LINE) + int(head.length))
     return stream.tell() if stream.read(len(_BREAK)) == _BREAK else None
 
 
-def _read_head(stream: BinaryIO, position: int, heads: Mapping[int, _Head]) -> _Head:
-    """Lines that a later candidate has read are not read again, so a page full of lookalikes costs linear time."""
-    lines = bytearray(b"\r\n")
-    while position not in heads and (line := stream.readline()) != b"\r\n":
-        if not (b":" in line or line.startswith((b" ", b"\t"))):
-            return None
-        lines += line
-        position += len(line)
-    if not (rest := heads.get(position, (position + len(b"\r\n"), None))):
-        return None
-    return rest if rest[1] is not None else (rest[0], parse_headers(bytes(lines)).get("content-length"))
-
-
 def _member_end(stream: BinaryIO) -> int | None:
     inflater, opening = zlib.decompressobj(wbits=31), b""
     while not inflater.eof:
