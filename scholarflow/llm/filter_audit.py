@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.concurrency import side_by_side
 from scholarflow.llm import corpus
-from scholarflow.operators.joins import join_skewed, union_all
+from scholarflow.operators.joins import join_skewed, shuffle_partitions, union_all
 from scholarflow.scratch import materialize
 
 type Moves = Mapping[tuple[int, int], list[str]]
@@ -115,8 +115,8 @@ def audit_filters(
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("part", "prefix", "bit").agg(F.count("*").alias("n")).withColumn("measure", F.lit(name))
 
-    # Rows are multiplied only after this shuffle, which all joins reuse.
-    documents = failures.documents.select("doc_id", "part").repartition("doc_id")
+    # Rows are multiplied only after this shuffle, which all joins reuse. Spark must not merge its small partitions.
+    documents = failures.documents.select("doc_id", "part").repartition(shuffle_partitions(failed), "doc_id")
     failings = matching(documents.withColumn("bit", F.explode(F.lit(list(bits.values())))), "bit", "left_semi")
     sets_before = [[prefix for prefix, own in moves if own == bit] for bit in bits.values()]
 
