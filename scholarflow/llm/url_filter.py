@@ -88,7 +88,7 @@ def judge_urls(
     The longest fitting rule decides; of equally long ones a block beats an allow, and then the longer host wins. Where
     none fits, ``rule`` is null and ``bad_rate_bound`` decides. A bound that equals the limit allows.
 
-    A null, empty or malformed URL has an empty host, which is judged like any host of which nothing is known. Long URLs
+    A null, empty or malformed URL has an empty host, which never has labels and is judged by its prior. Long URLs
     are used whole, and an empty table gives no rows. Null ids, repeated rows and other columns follow
     :mod:`scholarflow.llm.corpus`, with the URL in place of the text.
     """
