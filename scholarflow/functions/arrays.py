@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
-    Spark evaluates an expression again wherever a lambda or a branch mentions it.
+    Spark evaluates an expression again wherever a lambda or a branch mentions it. The value is the start of a fold
+    over nothing, because ``transform`` would make a deep copy of the result.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: body(bound))
 
 
 def length(values: Column | str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 NULL = "null"
-TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Java has a tight loop for a greedy run of characters, but not for a possessive one.
+TEXT = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 SCALAR = rf'(?>{TEXT}|[^\s,"\[\]{{}}]++)'
 
 # JSON scalars that a declared column of each type takes. Longer integers may not survive as doubles.

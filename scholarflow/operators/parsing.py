@@ -42,13 +42,13 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
         return F.struct(F.coalesce(plain, _odd_record(line, schema)).alias("record"), plain.isNull().alias(IRREGULAR))
 
     # Columns that come from a generator are computed once, however many filters mention them.
-    return lines.select("*", F.inline(F.transform(F.array(_plain_record(line, schema)), either_way)))
+    return lines.select("*", F.inline(F.array(bind(_plain_record(line, schema), either_way))))
 
 
 def well_formed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """Just the records of :func:`parse_records`, as columns, without a row for any other line."""
     record = F.coalesce(_plain_record(F.col("line"), schema), _odd_record(F.col("line"), schema))
-    return lines.select(F.inline(F.array_compact(F.array(record))))
+    return lines.select(F.inline(bind(record, lambda parsed: F.when(parsed.isNotNull(), F.array(parsed)))))
 
 
 def misshapen_members(line: Column, schema: StructType) -> Column:
