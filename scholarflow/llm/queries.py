@@ -5,6 +5,8 @@ Each takes ``(spark, data_dir)``. Where an operator yields texts, ids or files,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,13 +132,13 @@ def tree_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def host_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_reputation(spark: SparkSession, data_dir: str, rules: Sequence[Rule] | DataFrame = URL_RULES) -> DataFrame:
     """Every page's verdict: that of the longest fitting rule, or else that of its host's share of bad pages."""
     tables = Tables(spark, data_dir)
     # A page has the labels of the document with its id. One flaw makes it bad even if the other label is missing.
     bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     labels = tables["labels"].select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return judge_urls(tables["pages"], fit_reputation(page_outcomes(tables["pages"], labels)), URL_RULES)
+    return judge_urls(tables["pages"], fit_reputation(page_outcomes(tables["pages"], labels)), rules)
 
 
 def conversation_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from scholarflow.llm import corpus
 from scholarflow.llm.host_reputation import Reputation, beta_quantile, posterior_mean
+from scholarflow.llm.rule_lists import ALLOW, BLOCK, longest_rules
 from scholarflow.operators.joins import join_skewed
 from scholarflow.scratch import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -81,12 +80,13 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, reputation: Reputation, rules: Sequence[Rule] = (), threshold: Threshold = Threshold()
+    pages: DataFrame, reputation: Reputation, rules: Sequence[Rule] | DataFrame = (), threshold: Threshold = Threshold()
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, domain, n_labelled, n_bad, bad_rate, bad_rate_bound)`` for every page.
 
     The longest fitting rule decides; of equally long ones a block beats an allow, and then the longer host wins. Where
-    none fits, ``rule`` is null and ``bad_rate_bound`` decides. A bound that equals the limit allows.
+    none fits, ``rule`` is null and ``bad_rate_bound`` decides. A bound that equals the limit allows. A sequence of
+    rules is tested in the scan. Give a long list as a table, which :mod:`scholarflow.llm.rule_lists` joins instead.
 
     A null, empty or malformed URL has an empty host, which never has labels and is judged by its prior. Long URLs
     are used whole, and an empty table gives no rows. Null ids, repeated rows and other columns follow
@@ -101,7 +101,11 @@ def judge_urls(
         posterior_mean().alias("bad_rate"),
         beta_quantile(F.col("alpha"), F.col("beta"), threshold.quantile).alias("bad_rate_bound"),
     )
-    ruled = join_skewed(urls, materialize(standing), "host", "left").withColumn("fitting", _longest_fit(rules))
+    rated = join_skewed(urls, materialize(standing), "host", "left")
+    if isinstance(rules, DataFrame):
+        ruled = rated.join(longest_rules(urls, rules), "page_id", "left")
+    else:
+        ruled = rated.withColumn("fitting", _longest_fit(rules))
     by_reputation = F.when(F.col("bad_rate_bound") > threshold.max_bad_rate, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("fitting.verdict", by_reputation).alias("verdict")
     return ruled.select("page_id", "host", "path", "fitting.rule", verdict, *standing.columns[1:])
