@@ -197,7 +197,7 @@ class Load:
         return write_and_read(flag_merged(narrow, met), folder)
 
     def _make_room(self, records: DataFrame, schema: OpenSchema) -> int:
-        """Rewrite the stored records if new ones widen the type of a column. Returns the dataset's state after that."""
+        """Rewrite the stored records with a field whose type new ones widen. Returns the dataset's state then."""
         entity, dataset = schema.entity, self.store.records(schema.entity)
         if not (state := dataset.last_write()) or not self.open_schema:
             return state
@@ -206,7 +206,8 @@ class Load:
             raise TypeError(f"{dataset.folder} was written without the declared types")
         if not widened_columns(stored, records.schema):
             return state
-        dataset.replace(self._widened(stored, records, schema), based_on=state)
+        has_residual = F.col(RESIDUAL).isNotNull() if RESIDUAL in stored.columns else None
+        dataset.retype(partial(self._widened, like=records, schema=schema), also=has_residual, based_on=state)
         return state + 1
 
     def _note_sources(self, sound: DataFrame, paths: DataFrame, entity: Entity) -> None:

@@ -7,12 +7,13 @@
 
 Every row carries the number of its ``_write``, and counts until a later write retires its id. A write therefore only
 appends: it tokenizes its own records and reads no token or keyword of any other. The totals that relevance scores need
-are kept in the manifest. Retired rows are cleared out once they make up a good part of the index.
+are kept in the manifest. Retired rows are cleared out once they make up a good part of the index. Until then, a search
+with few hits looks up only those among the retired ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -24,7 +25,7 @@ from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
 from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.text import tokens
-from scholarflow.operators.joins import with_values
+from scholarflow.operators.joins import VALUES_PER_FILTER, few_values, with_values
 from scholarflow.scratch import temporary_folder, write_and_read
 from scholarflow.search.indexing import lookup_keys
 from scholarflow.search.keywords import list_keywords
@@ -44,6 +45,9 @@ _SCHEMAS = {
 }
 _ORDERS = {TOKENS: ("token", "id"), KEYWORDS: ("field", "value", "id"), LENGTHS: ("id",), RETIRED: ("id",)}
 
+# Keeps the rows of an index table that a search asks for.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class IndexedState:
@@ -52,15 +56,20 @@ class IndexedState:
     state: State
     entity: Entity
 
-    def tokens(self) -> DataFrame:
-        if not self.state.is_indexed:
-            return _token_rows(_counted_words(self.state.rows(), self.entity))
-        return _live(self.state, TOKENS).drop("_write")
+    def tokens(self, wanted: Selection | None = None) -> DataFrame:
+        if self.state.is_indexed:
+            return _live(self.state, TOKENS, wanted).drop("_write")
+        return _selected(_token_rows(_counted_words(self.state.rows(), self.entity)), wanted)
+
+    def keywords(self, path: str, wanted: Selection | None = None) -> DataFrame:
+        """``(value, id)`` for each distinct value, or each wanted one, at one of the state's ``list_keywords``."""
 
-    def keywords(self, path: str) -> DataFrame:
-        """``(value, id)`` for each distinct value at one of the state's ``list_keywords``."""
-        rows = _live(self.state, KEYWORDS) if self.state.is_indexed else _keyword_rows(self.state.rows(), self.entity)
-        return rows.where(F.col("field") == path).select("value", "id")
+        def at_path(rows: DataFrame) -> DataFrame:
+            return _selected(rows.where(F.col("field") == path), wanted)
+
+        if self.state.is_indexed:
+            return _live(self.state, KEYWORDS, at_path).select("value", "id")
+        return at_path(_keyword_rows(self.state.rows(), self.entity)).select("value", "id")
 
     def totals(self) -> tuple[int, int]:
         """The number of records with a token, and of all their tokens."""
@@ -87,8 +96,7 @@ class LiveIndex:
 
     def tidy(self, draft: Draft) -> None:
         state = draft.state
-        n_retired = -sum(part.counts["records"] for part in state.parts(RETIRED))
-        if n_retired > RETIRED_PER_LIVE * state.total("records"):
+        if _n_retired(state) > RETIRED_PER_LIVE * state.total("records"):
             outdated = {kind: state.parts(kind) for kind in (TOKENS, KEYWORDS, LENGTHS)}
             steps = [partial(_write, draft, _live(state, kind), kind) for kind in outdated]
             outdated[RETIRED] = state.parts(RETIRED)
@@ -123,14 +131,24 @@ def token_usage(token_rows: DataFrame, revised: DataFrame) -> DataFrame:
 
 
 def _scan(state: State, kind: str, parts: Sequence[Part]) -> DataFrame:
-    return state.scan(parts, _SCHEMAS[kind])
+    return state.scan_index(parts, _SCHEMAS[kind])
+
+
+def _selected(rows: DataFrame, wanted: Selection | None) -> DataFrame:
+    return wanted(rows) if wanted else rows
+
+
+def _n_retired(state: State) -> int:
+    return -sum(part.counts["records"] for part in state.parts(RETIRED))
 
 
-def _live(state: State, kind: str) -> DataFrame:
-    rows = _scan(state, kind, state.parts(kind))
+def _live(state: State, kind: str, wanted: Selection | None = None) -> DataFrame:
+    rows = _selected(_scan(state, kind, state.parts(kind)), wanted)
     if not (parts := state.parts(RETIRED)):
         return rows
     retired = _scan(state, RETIRED, parts).select(F.col("id").alias("_retired"), F.col("_write").alias("_retired_by"))
+    if wanted and _n_retired(state) > VALUES_PER_FILTER and (hits := few_values(rows.select("id"))) is not None:
+        retired = retired.where(F.col("_retired").isin(hits))
     is_outdated = (F.col("id") == F.col("_retired")) & (F.col("_write") < F.col("_retired_by"))
     return rows.join(retired, is_outdated, "left_anti")
 
@@ -141,9 +159,12 @@ def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
 
 def _write(draft: Draft, rows: DataFrame, kind: str) -> list[Part]:
     """Store a sorted table. Lengths add to the totals and retired lengths take away; without rows they are left out."""
-    options = {"parquet.page.row.count.limit": draft.layout.rows_per_group} if draft.layout.rows_per_group else {}
+    layout = draft.layout
     if kind in (TOKENS, KEYWORDS):
+        options = {"parquet.page.row.count.limit": layout.rows_per_group} if layout.rows_per_group else {}
         return [draft.write(rows.orderBy(*_ORDERS[kind]), kind, options)]
+    # Parquet's statistics compare a long list of ids only by its least and greatest. Bloom filters test each one.
+    options = replace(layout, bloom_filters=lambda _: ["id"]).parquet_options(rows.schema)
     part = draft.write(rows.sortWithinPartitions(*_ORDERS[kind]), kind, options)
     sign = -1 if kind == RETIRED else 1
     counts = {name: sign * count for name, count in _count(_scan(draft.state, kind, [part])).items()}

@@ -72,7 +72,7 @@ class Search:
             return self.ids(*terms)
         if self._is_listed(path):
             wanted = [str(term) for term in terms if term is not None]
-            return self._fetch(self.index.keywords(path).where(F.col("value").isin(wanted)))
+            return self._fetch(self.index.keywords(path, lambda rows: rows.where(F.col("value").isin(wanted))))
         return self._with(partial(filters.filter_term, entity=self.entity, path=path, terms=terms, cleaned=True))
 
     def term_in(self, path: str, terms: DataFrame) -> Search:
@@ -95,7 +95,7 @@ class Search:
 
     def text(self, query: str, *, require_all: bool = False) -> Search:
         """The texts hold any or all of the words."""
-        return self._fetch(filters.match_indexed_text(self._tokens(), query, require_all=require_all, by=["id"]))
+        return self._fetch(filters.match_indexed_text(self._postings(query), query, require_all=require_all, by=["id"]))
 
     def phrase(self, query: str) -> Search:
         """One text holds the words in a row. Only the texts of records with all those words are looked at."""
@@ -115,7 +115,7 @@ class Search:
     def prefix(self, query: str) -> Search:
         """The texts hold a word that starts with one of these. Such words lie next to each other in the index."""
         starts = [F.col("token").startswith(word) for word in filters.query_words(self.index.state.spark, query)]
-        return self._fetch(self._tokens().where(reduce(or_, starts, F.lit(False))))
+        return self._fetch(self._tokens(reduce(or_, starts, F.lit(False))))
 
     def facets(self, *paths: str) -> DataFrame:
         """``(facet, value, n_hits, share)``: how many hits have each value of these fields."""
@@ -184,7 +184,7 @@ class Search:
         return rows.join(self.hits, "id", "left_semi") if self.conditions or self.candidates is not None else rows
 
     def _scores(self, query: str) -> DataFrame:
-        return self._only_hits(results.score_postings(self._tokens(), query, *self.index.totals()))
+        return self._only_hits(results.score_postings(self._postings(query), query, *self.index.totals()))
 
     def _shown(self, placed: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
         shown = Search(self.index)._fetch(placed).hits.select("id", *columns)
@@ -193,10 +193,13 @@ class Search:
     def _is_listed(self, path: str) -> bool:
         return path in list_keywords(self.entity, self._schema)
 
-    def _tokens(self) -> DataFrame:
+    def _postings(self, query: str) -> DataFrame:
+        return self._tokens(F.col("token").isin(filters.query_words(self.index.state.spark, query)))
+
+    def _tokens(self, is_wanted: Column) -> DataFrame:
         if not self.entity.texts:
             raise ValueError(f"{self.entity.name} have no text fields")
-        return self.index.tokens()
+        return self.index.tokens(lambda rows: rows.where(is_wanted))
 
     def _stored_path(self, path: str) -> str:
         return folded_column(path) if path in self.entity.folded_keywords else path
@@ -217,7 +220,7 @@ class Search:
     def _entries(self, path: str, terms: DataFrame) -> DataFrame:
         wanted = self._keys(path, terms).toDF("term")
         if self._is_listed(path):
-            return with_values(self.index.keywords(path), "value", wanted.select(F.col("term").cast("string")))
+            return self.index.keywords(path, having_values("value", wanted.select(F.col("term").cast("string"))))
         keys = F.array_distinct(lookup_keys(self.hits, self.entity, path))
         return with_values(self.hits.select(F.explode(keys).alias("value"), "id"), "value", wanted)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.sql.types import StructType
+
 from scholarflow.sinks.layout import file_of
 from scholarflow.sinks.manifests import BUCKETS, CHANGES, COMPACTED, Part
 from scholarflow.sinks.states import Draft, State, small_writes
@@ -69,7 +71,8 @@ def _without_changed_keys(state: State, buckets: Sequence[Part], changes: Sequen
     """A key may lie in a bucket's range without being in the bucket. Only key columns are read to tell."""
     if not buckets:
         return []
-    stored, changed = state.scan(buckets), state.scan_changes(changes).select(*state.key)
+    keys = StructType([state.schema[name] for name in state.key])
+    stored, changed = state.scan(buckets, keys), state.scan(changes, keys)
     located = stored.select(*state.key, file_of(stored).alias("_file")).join(changed, list(state.key), "left_semi")
     holding = {path for (path,) in located.select("_file").distinct().collect()}
     return [bucket for bucket in buckets if bucket.path not in holding]

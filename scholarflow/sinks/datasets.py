@@ -28,6 +28,7 @@ from scholarflow.operators.joins import join_skewed, union_all, unmatched_in
 from scholarflow.operators.nested import types_agree, with_fields_of
 from scholarflow.scratch import temporary_folder, write_and_read
 from scholarflow.sinks import compaction, retention
+from scholarflow.sinks.evolution import has_value_at, retyped_paths
 from scholarflow.sinks.layout import Layout
 from scholarflow.sinks.manifests import (
     BASE,
@@ -44,6 +45,9 @@ from scholarflow.sinks.manifests import (
 from scholarflow.sinks.retention import GRACE, Cleanup
 from scholarflow.sinks.states import Draft, State, last_change_per_key
 
+# If this share of the rows has a field that changes its type, writing all rows costs less than folding those in.
+RETYPED_SHARE_TO_REPLACE = 0.5
+
 
 class Index(Protocol):
     """Tables that are derived from a dataset's rows and committed together with them."""
@@ -195,13 +199,36 @@ class Dataset:
         """Remove the rows with these keys. Unknown and repeated keys do no harm."""
         self._write(self._latest(based_on or self.state().number), self._deletions(keys).distinct(), DELETES)
 
+    def retype(
+        self, convert: Callable[[DataFrame], DataFrame], *, also: Column | None = None, based_on: int | None = None
+    ) -> None:
+        """Give fields at any depth other types, in one write that costs only the rows with a value in them.
+
+        Args:
+            convert: Gives rows their new types, and leaves a null as it is.
+            also: Marks further rows that ``convert`` changes.
+            based_on: The state that has to be the last one still.
+        """
+        before = self._latest(based_on or self.state().number)
+        stored = before.rows()
+        converted = convert(stored)
+        has_value = has_value_at(before.schema, retyped_paths(before.schema, converted.schema))
+        is_due = has_value if also is None else has_value | also
+        n_rows, n_due = stored.agg(F.count("*"), F.count_if(is_due)).first()
+        if n_due >= RETYPED_SHARE_TO_REPLACE * n_rows:
+            self.replace(converted, based_on=before.number)
+        else:
+            changes = convert(stored.where(is_due)).withColumn("_deleted", F.lit(False))
+            self._write(before, changes, UPSERTS, converted.schema)
+
     def restore(self, number: int) -> None:
         """Make the rows of a kept state current again, as a new write that can itself be undone.
 
-        Only the keys that were written since are rewritten and indexed, unless a write replaced the whole content.
+        Only the keys that were written since are rewritten and indexed, unless a write replaced the whole content or
+        changed a type.
         """
         latest, wanted = self.state(), self.state(number)
-        if any(write > number for write in latest.manifest.replaced):
+        if any(write > number for write in latest.manifest.replaced) or not types_agree(wanted.schema, latest.schema):
             self.replace(wanted.rows(), based_on=latest.number)
             return
         changed = self.changes(number, latest.number).select(*self.key)
@@ -245,9 +272,9 @@ class Dataset:
             raise ConcurrentWrite(f"{self.name} went from state {expected} to {manifest.newest} meanwhile")
         return State(self.spark, self.folder, tuple(self.key), manifest, manifest.newest)
 
-    def _write(self, before: State, rows: DataFrame, kind: str) -> None:
+    def _write(self, before: State, rows: DataFrame, kind: str, schema: StructType | None = None) -> None:
         number, schemas = before.number + 1, before.manifest.schemas
-        schema = rows.schema if kind == BASE else self._schema_after(before, rows.drop("_deleted"))
+        schema = schema or (rows.schema if kind == BASE else self._schema_after(before, rows.drop("_deleted")))
         if not schemas or schema.json() != schemas[-1][1]:
             schemas = (*schemas, (number, schema.json()))
         draft = Draft(replace(before, number=number), self.layout)

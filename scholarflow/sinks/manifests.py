@@ -93,11 +93,18 @@ class Manifest:
     schemas: tuple[tuple[int, str], ...] = ()
     parts: tuple[Part, ...] = ()
 
+    def schema_of(self, state: int) -> str:
+        return self.schemas[self._schema_index(state)][1]
+
     def without_states_before(self, oldest: int) -> Manifest:
-        first_schema = max(index for index, (since, _) in enumerate(self.schemas) if since <= oldest)
+        """The schema of an expired state stays for as long as a part that was written under it."""
         needed = tuple(part for part in self.parts if part.until is None or part.until > oldest)
+        first_schema = self._schema_index(min([oldest, *(part.since for part in needed)]))
         return replace(self, oldest=oldest, schemas=self.schemas[first_schema:], parts=needed)
 
+    def _schema_index(self, state: int) -> int:
+        return max(bisect_right(self.schemas, state, key=lambda entry: entry[0]) - 1, 0)
+
 
 class Log:
     """The commits of the dataset in ``folder``, numbered from 1 without gaps."""

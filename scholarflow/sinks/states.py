@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -17,7 +17,7 @@ from scholarflow import filesystem
 from scholarflow.operators.columns import no_rows
 from scholarflow.operators.joins import few_values, union_all, without_keys
 from scholarflow.operators.ranking import first_per_key
-from scholarflow.sinks import retention
+from scholarflow.sinks import evolution, retention
 from scholarflow.sinks.layout import Layout, mark_touched, split_into_buckets
 from scholarflow.sinks.manifests import BASE, BUCKETS, CHANGES, EXCHANGES, INSERTS, UPSERTS, Log, Manifest, Part
 
@@ -39,8 +39,7 @@ class State:
 
     @cached_property
     def schema(self) -> StructType:
-        in_force = [text for since, text in self.manifest.schemas if since <= self.number]
-        return StructType.fromJson(json.loads(in_force[-1]))
+        return _parsed(self.manifest.schema_of(self.number))
 
     @property
     def is_indexed(self) -> bool:
@@ -58,15 +57,26 @@ class State:
     def total(self, name: str) -> int:
         return sum(part.counts.get(name, 0) for part in self.parts())
 
-    def scan(self, parts: Sequence[Part], schema: StructType | str | None = None) -> DataFrame:
-        """The rows in some parts as they were written, by default in the schema of this state."""
+    def scan(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
+        """The rows in some parts, by default in the schema of this state. A field that was retyped since is null."""
+        schema = schema or self.schema
         if not parts:
-            return no_rows(self.spark, schema or self.schema)
-        paths = [filesystem.escape_glob(f"{self.folder}/{part.path}") for part in parts]
-        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+            return no_rows(self.spark, schema)
+        written = [self.manifest.schema_of(part.since) for part in parts]
+        retyped = {text: evolution.retyped_paths(_parsed(text), schema) for text in set(written)}
+        alike = defaultdict(list)
+        for part, text in zip(parts, written):
+            alike[retyped[text]].append(self._location(part))
+        return union_all(evolution.read_parquet(self.spark, files, schema, unread) for unread, files in alike.items())
+
+    def scan_index(self, parts: Sequence[Part], schema: str) -> DataFrame:
+        """The rows in some parts of one index table."""
+        if not parts:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
 
     def scan_changes(self, parts: Sequence[Part]) -> DataFrame:
-        """The same for changes, with ``_deleted`` and the number of their ``_write``."""
+        """The rows in some changes, with ``_deleted`` and the number of their ``_write``."""
         return self.scan(parts, StructType([*self.schema, *_CHANGE_MARKS]))
 
     def rows(self, keys: Iterable | None = None) -> DataFrame:
@@ -107,6 +117,9 @@ class State:
         """The keys that this state's write upserted or deleted, if it was such a write."""
         return self.scan_changes(changes).select(*self.key) if (changes := self.new_parts(*CHANGES)) else None
 
+    def _location(self, part: Part) -> str:
+        return filesystem.escape_glob(f"{self.folder}/{part.path}")
+
 
 def last_change_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest write wins, and within one write a row beats the deletion of its key."""
@@ -173,5 +186,9 @@ class Draft:
         Log(self.state.spark, self.state.folder).append(self.state.manifest)
 
 
+def _parsed(schema: str) -> StructType:
+    return StructType.fromJson(json.loads(schema))
+
+
 def _written(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_deleted")).drop("_deleted", "_write")

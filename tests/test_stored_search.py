@@ -228,6 +228,26 @@ def test_an_update_and_a_ranked_search_cost_their_own_size(spark, large):
     assert rows_read(spark, lambda: Search.of(large, WORKS).ranked("fresh w7", top=5).collect()) < 0.05 * N_WORKS
 
 
+def test_searches_stay_cheap_after_a_third_of_the_records_was_revised(spark, store):
+    store = replace(store, searchable=True, rows_per_group=50, bucket_bytes=1 << 20)
+    is_revised = F.pmod(F.xxhash64("id"), F.lit(3)) == 0
+    title = F.when(is_revised, F.replace("display_name", F.lit("w7"), F.lit("v7"))).otherwise(F.col("display_name"))
+    current = many_works(spark).withColumn("display_name", title)
+    store.records(WORKS).replace(many_works(spark))
+    store.records(WORKS).upsert(current.where(is_revised))
+    works = Search.of(store, WORKS)
+    assert works.index.state.parts(live_index.RETIRED)
+
+    searches = {
+        r"display_name RLIKE ' [vw]7( |$)'": lambda: works.text("w7 v7"),
+        "array_contains(referenced_works, 'W7')": lambda: works.term("referenced_works", "W7"),
+    }
+    for condition, search in searches.items():
+        assert rows_of(search().hits) == rows_of(current.where(condition)) != []
+        assert 0 < rows_read(spark, search) < 0.08 * N_WORKS
+    assert rows_read(spark, lambda: works.ranked("w7 v7", top=5).collect()) < 0.08 * N_WORKS
+
+
 @pytest.mark.parametrize("values_per_filter", [0, 1000])
 def test_related_works_are_the_same_by_filter_and_by_join(spark, store, monkeypatch, values_per_filter):
     monkeypatch.setattr(joins, "VALUES_PER_FILTER", values_per_filter)
