@@ -1,4 +1,4 @@
-"""Regular expressions for JSON of a known shape. One pass of these is far cheaper than parsing.
+"""Regular expressions for JSON of a known shape. Unlike a parser, they keep the original text of what does not fit.
 
 They tell shapes apart but do not validate: a text that matches may still be refused by a parser.
 """
@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from scholarflow.functions.arrays import bind
+
 NULL = "null"
 # Java has a tight loop for a greedy run of characters, but not for a possessive one.
 TEXT = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
@@ -22,11 +24,12 @@ SCALAR = rf'(?>{TEXT}|[^\s,"\[\]{{}}]++)'
 _TAKEN_BY = {
     "string": rf"{TEXT}|-?\d++|true|false",
     "boolean": "true|false",
-    "int": r"-?\d{1,9}+",
-    "bigint": r"-?\d{1,15}+",
-    "double": r"-?\d{1,15}+(?:\.\d++)?+(?:[eE][+-]?\d++)?+",
+    "int": r"-?\d{1,9}+(?!\d)",
+    "bigint": r"-?\d{1,15}+(?!\d)",
+    "double": r"-?\d{1,15}+(?!\d)(?:\.\d++)?+(?:[eE][+-]?\d++)?+",
 }
-_END_OF_ITEM = r"\s*+(?:,|(?=[\]}]))"
+# Inside brackets, punctuation is skipped unchecked. A value that matched only in part fails at the closing bracket.
+_TO_NEXT_ITEM, _TO_VALUE = r"[, \t\r\n]*", r"[: \t\r\n]*"
 
 
 def _brackets(depth: int) -> str:
@@ -48,12 +51,12 @@ def name(member: str) -> str:
 
 def list_of(element: str) -> str:
     """A list whose elements match or are null."""
-    return rf"\[(?:\s*+{either(element, NULL)}{_END_OF_ITEM})*+\s*+\]"
+    return rf"\[\s*(?:{either(element, NULL)}{_TO_NEXT_ITEM})*+\]"
 
 
 def object_of(members: Mapping[str, str]) -> str:
     """An object with any of these members, given as patterns for their names and values."""
-    return rf"\{{{_run_of(members)}\s*+\}}"
+    return rf"\{{\s*(?:{_one_of(members)}{_TO_NEXT_ITEM})*+\}}"
 
 
 def of_type(data_type: DataType) -> str:
@@ -61,9 +64,9 @@ def of_type(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return list_of(of_type(data_type.elementType))
     if isinstance(data_type, MapType):
-        return object_of({TEXT: either(of_type(data_type.valueType), NULL)})
+        return object_of({TEXT: f"{of_type(data_type.valueType)}|{NULL}"})
     if isinstance(data_type, StructType):
-        return object_of({name(item.name): either(of_type(item.dataType), NULL) for item in data_type})
+        return object_of({name(item.name): f"{of_type(item.dataType)}|{NULL}" for item in data_type})
     return _TAKEN_BY.get(data_type.simpleString(), either())
 
 
@@ -73,11 +76,32 @@ def matches(text: Column, pattern: str) -> Column:
 
 def without_members(text: Column, members: Mapping[str, str]) -> Column:
     """A JSON object without the top-level members that match, or null if none is left. The others keep their text."""
+    matching = rf"(?:\s*+{_one_of(members)}\s*+(?:,|(?=\}})))*+"
     other = rf"(?:\s*+({TEXT}\s*+:\s*+{ANY})\s*+(?:(,)|(?=\}})))?+"
-    rest = F.regexp_replace(text, rf"(?:\A\s*+\{{|\G(?!\A)){_run_of(members)}{other}\s*+", "$1$2")
+    rest = F.regexp_replace(text, rf"(?:\A\s*+\{{|\G(?!\A)){matching}{other}\s*+", "$1$2")
     return F.nullif(F.concat(F.lit("{"), F.regexp_replace(rest, r",?\}\s*+\z", "}")), F.lit("{}"))
 
 
-def _run_of(members: Mapping[str, str]) -> str:
-    member = either(*(rf"{key}\s*+:\s*+{either(value)}" for key, value in members.items()))
-    return rf"(?:\s*+{member}{_END_OF_ITEM})*+"
+def with_emptied_object(text: Column, member: str) -> Column:
+    """The text without what lies between the first ``"member": {`` and the next ``}``, found by plain byte searches.
+
+    If that brace does not end the object, the quotes or braces of the result are unbalanced, and it matches no shape.
+    """
+    key = json.dumps(member, ensure_ascii=False)
+
+    def after(whole: Column, n_bytes: Column) -> Column:
+        return F.substr(whole.cast("binary"), n_bytes + 1).cast("string")
+
+    def around(head: Column) -> Column:
+        def joined(rest: Column) -> Column:
+            tail = after(rest, F.octet_length(F.substring_index(rest, "}", 1)))
+            is_object = rest.startswith(":{") | rest.startswith(": {")
+            return F.when(is_object, F.concat(head, F.lit(f"{key}:{{"), tail)).otherwise(text)
+
+        return bind(after(text, F.octet_length(head) + len(key.encode())), joined)
+
+    return bind(F.substring_index(text, key, 1), around)
+
+
+def _one_of(members: Mapping[str, str]) -> str:
+    return either(*(f"{key}{_TO_VALUE}{either(value)}" for key, value in members.items()))

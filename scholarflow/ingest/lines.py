@@ -156,7 +156,7 @@ class Load:
         entity, line = schema.entity, F.col("line")
         held = text = F.lit(None).cast("string")
         if self.open_schema:
-            lines = with_column_once(lines, "residual", schema.residual(line))
+            lines = with_column_once(lines, "residual", schema.regular_residual(line))
         if not final:
             may_widen = schema.may_widen(F.col("residual")) if self.open_schema else F.lit(False)
             held = F.when(F.col("damage").isNotNull(), _DAMAGE).when(may_widen, _ASIDE)
@@ -167,7 +167,8 @@ class Load:
         )
 
         parsed = without_paths(schema.struct, entity.drop) if self.cleaner is clean else schema.struct
-        residual = F.col("residual") if self.open_schema else F.when(F.col(IRREGULAR), schema.residual(line))
+        if_regular = F.col("residual") if self.open_schema else None
+        residual = F.when(F.col(IRREGULAR), schema.residual(line)).otherwise(if_regular)
         raw = screen(split, [entity], parsed).select(
             "record.*",
             F.col("path").alias("_path"),

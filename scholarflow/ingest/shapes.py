@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,7 +66,11 @@ class OpenSchema:
         self.entity = entity
         self._dropped = set(map(steps_of, entity.drop))
         self._root = _Shape()
+        self._maps = [item.name for item in entity.schema if isinstance(item.dataType, T.MapType)]
         for steps, json_types in shapes:
+            # A map is found by its name alone, so it is looked at after all if another field could be taken for it.
+            others = [step for depth, step in enumerate(steps) if step and (depth or step not in entity.schema.names)]
+            self._maps = [name for name in self._maps if not any(step.endswith(name) for step in others)]
             place = self._root
             for step in steps:
                 place = place.children[step]
@@ -79,13 +84,25 @@ class OpenSchema:
         turned into JSON again, at any depth. Members with anything else that is undeclared, such as a number in a
         column of text or an unknown field, and declared members of the wrong shape are kept.
         """
-        return patterns.without_members(line, self._exact_members(self._root, self.struct, self.entity.schema, ()))
+        return patterns.without_members(line, self._exact_top_level)
+
+    def regular_residual(self, line: Column) -> Column:
+        """The same for a line whose declared maps have their declared shape, as those of any regular line do.
+
+        Maps, such as the words of an abstract, are slow to match and hold no fields, so a first test skips them.
+        """
+        outline = reduce(patterns.with_emptied_object, self._maps, line)
+        return F.when(~patterns.matches(outline, patterns.object_of(self._exact_top_level)), self.residual(line))
 
     def may_widen(self, residual: Column) -> Column:
         """Whether the line with this residual may hold a field, or a type of a field, that was not seen yet."""
         unseen = ~patterns.matches(residual, self._seen(self._root, self.entity.schema, ()))
         return F.when(unseen, object_members(residual).isNotNull()).otherwise(False)
 
+    @cached_property
+    def _exact_top_level(self) -> dict[str, str]:
+        return self._exact_members(self._root, self.struct, self.entity.schema, ())
+
     def _exact(self, shape: _Shape, data_type: T.DataType, declared: T.DataType | None, steps: Steps) -> str:
         if steps in self._dropped:
             return ANY

@@ -131,6 +131,34 @@ def test_the_residual_holds_only_what_columns_cannot_give_back(spark):
     assert not any(evaluate(spark, schema.may_widen(residual), "string", ["", "}", '{"new": 1', "[1]", "{}"]))
 
 
+def test_skipping_the_words_of_an_abstract_hides_no_field(spark):
+    # Made-up abstracts whose words look like the end of their object.
+    indexes = [{}, {"é😀": [0]}, {"a": None}, {"}": [0]}, {"a},": [0], ":": [1]}, {'},"id":"W9"}': [0]}, None]
+    others = [{}, {"new": {"a": [1]}}, {"biblio": {"page": 3}}, {"new": {"abstract_inverted_index": {"a": 1}}}]
+    texts = [
+        json.dumps({"id": "W1", **before, "abstract_inverted_index": index, **after, "type": "ü"}, **style)
+        for index in indexes
+        for other in others
+        for before, after in ((other, {}), ({}, other))
+        for style in ({}, {"separators": (",", ":"), "ensure_ascii": False}, {"separators": (" , ", " : ")})
+    ]
+    namesake = [(["new"], ["object"]), (["new", "abstract_inverted_index"], ["object"])]
+    for seen in ([], [*namesake, (["new", "abstract_inverted_index", "b"], ["long"])]):
+        schema, line = OpenSchema(WORKS, seen), F.col("x")
+        found = evaluate(spark, F.array(schema.regular_residual(line), schema.residual(line)), "string", texts)
+        assert all(skipping == whole for skipping, whole in found)
+        assert [whole is not None for _, whole in found] == ["new" in text or "page" in text for text in texts]
+
+
+def test_an_abstract_of_the_wrong_shape_can_be_recovered(spark, store, tmp_path):
+    indexes = [{"a": [0]}, {"a": "first"}, {"a": [12345678901]}, {"a": [0.5]}, {"a": {"b": [1]}}]
+    works = [{"id": f"W{number}", "abstract_inverted_index": index} for number, index in enumerate(indexes)]
+    root = write_files(tmp_path / "snapshot", {"works/d/a.gz": works})
+    load_snapshot(spark, root, store.folder, store.version, [WORKS])
+    kept = rows_of(store.records(WORKS).read().dropna(subset=RESIDUAL), "id", RESIDUAL)
+    assert [{"id": work_id, **json.loads(text)} for work_id, text in kept] == works[1:]
+
+
 def test_a_fraction_is_left_out_of_the_residual_only_if_its_double_gives_back_its_text(spark):
     def digits(salt: int, most: int):
         drawn = F.concat(F.lit("00000"), F.abs(F.xxhash64("id", F.lit(salt))))
