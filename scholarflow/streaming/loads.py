@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,6 +42,9 @@ def ingest_new_files(
     The result equals that of one batch load, whatever order the files arrive and change in, and so do the audit and
     the ledger. A file that has 0 bytes or cannot be unpacked is reported in ``unreadable_<version>`` and tried again in
     each run. It stops no other file and makes none be read twice.
+
+    Finding the records that changed files have lost takes a comparison of all ids. A second stream over the same feed
+    does that once per run, after all batches, and makes up for it in the next run if this one stops before.
     """
     spark, dataset = store.spark, store.records(entity)
     merged = materialize(merged_id_set(with_purged(store, merged_ids)))
@@ -50,21 +54,24 @@ def ingest_new_files(
 
     def load_batch(arrivals: DataFrame) -> None:
         load_files(load, [entity], arrivals.select(*FILE_COLUMNS), bytes_per_batch)
+
+    def settle_changed(arrivals: DataFrame) -> None:
         if not arrivals.where("met_before").isEmpty():
             reconcile(load, [entity], listed, bytes_per_batch)
 
-    def drain() -> None:
-        stream = parquet_feed(spark, filesystem.escape_glob(feed), StructType.fromDDL(_ARRIVALS), files_per_batch=1)
-        run_until_drained(stream, dataset, "arrivals", load_batch)
+    def drain(job: str, apply_batch: Callable[[DataFrame], None], files_per_batch: int | None = None) -> None:
+        if filesystem.exists(spark, pattern := filesystem.escape_glob(feed)):
+            stream = parquet_feed(spark, pattern, StructType.fromDDL(_ARRIVALS), files_per_batch)
+            run_until_drained(stream, dataset, job, apply_batch)
 
     # What a stopped run announced is loaded first, so that it is not announced again.
-    if filesystem.exists(spark, filesystem.escape_glob(feed)):
-        drain()
+    drain("arrivals", load_batch, files_per_batch=1)
     unseen = materialize(_unseen(store, listed))
     if not (unseen.isEmpty() and dataset.exists()):
         for _, batch in in_batches(unseen, bytes_per_batch):
             batch.coalesce(1).write.mode("append").parquet(feed)
-        drain()
+        drain("arrivals", load_batch, files_per_batch=1)
+    drain("changed_files", settle_changed)
 
 
 def upsert_revisions(

@@ -96,6 +96,28 @@ def test_a_damaged_file_stops_no_other_and_is_loaded_once_restored(spark, store,
     assert states == [("venues/d/a.gz", "rejects", 0), ("venues/d/b.gz", "finished", 5000)]
 
 
+def test_changed_files_are_settled_once_per_run_even_after_a_stop(spark, store, tmp_path, monkeypatch):
+    reconcile, calls = loads.reconcile, []
+
+    def stop_at_first(*arguments):
+        calls.append(arguments)
+        if len(calls) == 1:
+            raise InterruptedError
+        reconcile(*arguments)
+
+    def follow(**ids):
+        root = write_files(tmp_path / "in", {f"venues/d/{name}.gz": [{"id": own}] for name, own in ids.items()})
+        loads.ingest_new_files(store, VENUES, root, table(spark, MERGES, []), open_schema=False, bytes_per_batch=1)
+        return [own for (own,) in rows_of(store.records(VENUES).read(), "id")]
+
+    monkeypatch.setattr(loads, "reconcile", stop_at_first)
+    assert (follow(a="V1", b="V2"), len(calls)) == (["V1", "V2"], 0)
+    with pytest.raises(StreamingQueryException):
+        follow(a="V345", b="V678")
+    for _ in range(2):
+        assert (follow(), len(calls)) == (["V345", "V678"], 2)
+
+
 def test_a_batch_load_skips_the_files_that_the_stream_finished(spark, store, tmp_path):
     root = write_files(tmp_path / "in", {"venues/d/a.gz": [{"id": "V1"}]})
     store.unreadable.replace(table(spark, "path string, reason string", [("venues/d/a.gz", "cut off earlier")]))
