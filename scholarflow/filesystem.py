@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +37,20 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or () if status.isDirectory())
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob pattern, without fetching the others from the JVM."""
-    store, location = locate(spark, pattern)
-    statuses = store.globStatus(location)
-    return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+def last_number(spark: SparkSession, folder: str, name_of: Callable[[int], str]) -> int:
+    """The number of the last entry in a folder where they are numbered from 1 without gaps, or 0 if it has none.
+
+    The folder is not listed: doubling and then halving takes about 40 probes for a million entries.
+    """
+    store, location = locate(spark, folder)
+
+    def is_free(number: int) -> bool:
+        return not store.exists(location.suffix(f"/{name_of(number)}"))
+
+    taken, free = 0, 1
+    while not is_free(free):
+        taken, free = free, 2 * free
+    return taken + bisect_left(range(taken + 1, free), True, key=is_free)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -22,7 +22,7 @@ BASE, INSERTS, COMPACTED = BUCKETS = ("base", "inserts", "compacted")
 # Changes hold rows that may replace earlier ones, keys to remove, or both.
 UPSERTS, DELETES, EXCHANGES = CHANGES = ("upserts", "deletes", "exchanges")
 
-_FILE_NAME = "manifest.json"
+_ENTRY_NAME, _FILE_NAME = "{:08d}", "manifest.json"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -115,8 +115,8 @@ class Log:
 
     def latest(self) -> Manifest:
         """The last commit, or an empty manifest if there is none."""
-        last = filesystem.last_match(self._spark, f"{filesystem.escape_glob(self._folder)}/[0-9]*")
-        return self._read(int(last.rpartition("/")[2])) if last else Manifest()
+        last = filesystem.last_number(self._spark, self._folder, _ENTRY_NAME.format)
+        return self._read(last) if last else Manifest()
 
     def current_within(self, period: timedelta) -> Iterator[Manifest]:
         """The manifests that a reader may have opened in the last ``period``, latest first."""
@@ -142,4 +142,4 @@ class Log:
         return Manifest(**fields | lists)
 
     def _entry(self, commit: int) -> str:
-        return f"{self._folder}/{commit:08d}"
+        return f"{self._folder}/{_ENTRY_NAME.format(commit)}"

@@ -225,3 +225,17 @@ def test_exactly_one_of_many_claims_wins(spark, tmp_path):
         with ThreadPoolExecutor(8) as pool:
             won = list(pool.map(lambda writer: filesystem.claim(spark, folder, "owner", bytes([writer])), range(8)))
         assert (sum(won), filesystem.read_bytes(spark, f"{folder}/owner")) == (1, bytes([won.index(True)]))
+
+
+def test_the_last_commit_is_found_in_few_probes(spark, tmp_path):
+    log, probed = tmp_path / "a [log] 100%", []
+
+    def name_of(number: int) -> str:
+        probed.append(number)
+        return str(number)
+
+    for n_entries in range(70):
+        probed.clear()
+        assert filesystem.last_number(spark, str(log), name_of) == n_entries
+        assert len(probed) <= 2 * n_entries.bit_length() + 1
+        (log / str(n_entries + 1)).mkdir(parents=True)
