@@ -85,6 +85,30 @@ FROM scored JOIN stored USING (stage, id)
 """
 
 
+def search_after_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = "velora tanmir oskél",
+    out: str | None = None,
+    doi_resolver: str = SAMPLE_DOI_RESOLVER,
+) -> DataFrame:
+    """Load, update and purge a searchable store, merge its index into one sorted run, and rank all hits of a query.
+
+    The search then opens only the files of its words and meets no retired row. The job is its store's only reader, so
+    the earlier runs are freed at once.
+    """
+    tables, works = Tables(spark, data_dir), WORKS.for_source(doi_resolver)
+    store = Store(spark, out or new_folder(spark, "store"), VERSION, searchable=True)
+    store.records(works).replace(clean(tables["works"], works))
+    apply_updates(store, works, tables["work_updates"])
+    purge_records(store, works, tables["merged_ids"])
+    store.maintain(keep=1, grace=timedelta(0), entities=[works], sort=True)
+    return Search.of(store, works).ranked(query, columns=["display_name"])
+
+
+SEARCH_AFTER_COMPACTION_SQL = f"SELECT * EXCLUDE (stage) FROM ({SEARCH_AFTER_WRITES_SQL}) WHERE stage = 'purged'"
+
+
 def lookup_work_links(
     spark: SparkSession,
     data_dir: str,

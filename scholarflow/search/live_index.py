@@ -9,11 +9,14 @@ Every row carries the number of its ``_write``, and counts until a later write r
 appends: it tokenizes its own records and reads no token or keyword of any other. The totals that relevance scores need
 are kept in the manifest. Retired rows are cleared out once they make up a good part of the index. Until then, a search
 with few hits looks up only those among the retired ids.
+
+The tokens and the keywords of one write are each a sorted *run* of files, of which a search opens only those whose range
+holds its words or values. Sorting the dataset merges all runs into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -27,6 +30,7 @@ from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.text import tokens
 from scholarflow.operators.joins import VALUES_PER_FILTER, few_values, with_values
 from scholarflow.scratch import temporary_folder, write_and_read
+from scholarflow.search.index_files import Selection, split_into_ranges
 from scholarflow.search.indexing import lookup_keys
 from scholarflow.search.keywords import list_keywords
 from scholarflow.sinks.manifests import Part
@@ -43,10 +47,7 @@ _SCHEMAS = {
     LENGTHS: "id string, length bigint, _write int",
     RETIRED: "id string, length bigint, _write int",
 }
-_ORDERS = {TOKENS: ("token", "id"), KEYWORDS: ("field", "value", "id"), LENGTHS: ("id",), RETIRED: ("id",)}
-
-# Keeps the rows of an index table that a search asks for.
-Selection = Callable[[DataFrame], DataFrame]
+_RANGE_COLUMNS = {TOKENS: ("token",), KEYWORDS: ("field", "value")}
 
 
 @dataclass(frozen=True)
@@ -61,15 +62,12 @@ class IndexedState:
             return _live(self.state, TOKENS, wanted).drop("_write")
         return _selected(_token_rows(_counted_words(self.state.rows(), self.entity)), wanted)
 
-    def keywords(self, path: str, wanted: Selection | None = None) -> DataFrame:
+    def keywords(self, path: str, wanted: Selection = Selection()) -> DataFrame:
         """``(value, id)`` for each distinct value, or each wanted one, at one of the state's ``list_keywords``."""
-
-        def at_path(rows: DataFrame) -> DataFrame:
-            return _selected(rows.where(F.col("field") == path), wanted)
-
+        at_path = wanted.within("field", path)
         if self.state.is_indexed:
             return _live(self.state, KEYWORDS, at_path).select("value", "id")
-        return at_path(_keyword_rows(self.state.rows(), self.entity)).select("value", "id")
+        return at_path.keep(_keyword_rows(self.state.rows(), self.entity)).select("value", "id")
 
     def totals(self) -> tuple[int, int]:
         """The number of records with a token, and of all their tokens."""
@@ -94,9 +92,9 @@ class LiveIndex:
             steps += [partial(self._add_texts, draft, added), partial(self._add_keywords, draft, added)]
         draft.put(chain.from_iterable(side_by_side(draft.state.spark, *steps)))
 
-    def tidy(self, draft: Draft) -> None:
+    def tidy(self, draft: Draft, sort: bool) -> None:
         state = draft.state
-        if _n_retired(state) > RETIRED_PER_LIVE * state.total("records"):
+        if _n_retired(state) > RETIRED_PER_LIVE * state.total("records") or (sort and not _is_one_run(state)):
             outdated = {kind: state.parts(kind) for kind in (TOKENS, KEYWORDS, LENGTHS)}
             steps = [partial(_write, draft, _live(state, kind), kind) for kind in outdated]
             outdated[RETIRED] = state.parts(RETIRED)
@@ -135,15 +133,20 @@ def _scan(state: State, kind: str, parts: Sequence[Part]) -> DataFrame:
 
 
 def _selected(rows: DataFrame, wanted: Selection | None) -> DataFrame:
-    return wanted(rows) if wanted else rows
+    return wanted.keep(rows) if wanted else rows
 
 
 def _n_retired(state: State) -> int:
     return -sum(part.counts["records"] for part in state.parts(RETIRED))
 
 
+def _is_one_run(state: State) -> bool:
+    runs = [{part.folder for part in state.parts(kind)} for kind in _RANGE_COLUMNS]
+    return max(map(len, runs)) <= 1 and not state.parts(RETIRED)
+
+
 def _live(state: State, kind: str, wanted: Selection | None = None) -> DataFrame:
-    rows = _selected(_scan(state, kind, state.parts(kind)), wanted)
+    rows = _selected(_scan(state, kind, (wanted or Selection()).files(state.parts(kind))), wanted)
     if not (parts := state.parts(RETIRED)):
         return rows
     retired = _scan(state, RETIRED, parts).select(F.col("id").alias("_retired"), F.col("_write").alias("_retired_by"))
@@ -160,12 +163,14 @@ def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
 def _write(draft: Draft, rows: DataFrame, kind: str) -> list[Part]:
     """Store a sorted table. Lengths add to the totals and retired lengths take away; without rows they are left out."""
     layout = draft.layout
-    if kind in (TOKENS, KEYWORDS):
+    if columns := _RANGE_COLUMNS.get(kind):
         options = {"parquet.page.row.count.limit": layout.rows_per_group} if layout.rows_per_group else {}
-        return [draft.write(rows.orderBy(*_ORDERS[kind]), kind, options)]
+        run = draft.write(rows.orderBy(*columns, "id"), kind, options)
+        written = _scan(draft.state, kind, [run])
+        return split_into_ranges(run, written, columns) if len(written.inputFiles()) > 1 else [run]
     # Parquet's statistics compare a long list of ids only by its least and greatest. Bloom filters test each one.
     options = replace(layout, bloom_filters=lambda _: ["id"]).parquet_options(rows.schema)
-    part = draft.write(rows.sortWithinPartitions(*_ORDERS[kind]), kind, options)
+    part = draft.write(rows.sortWithinPartitions("id"), kind, options)
     sign = -1 if kind == RETIRED else 1
     counts = {name: sign * count for name, count in _count(_scan(draft.state, kind, [part])).items()}
     return [replace(part, counts=counts)] if counts["records"] else []

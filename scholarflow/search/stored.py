@@ -26,6 +26,7 @@ from scholarflow.operators.ranking import with_position
 from scholarflow.scratch import materialize
 from scholarflow.search import filters, results
 from scholarflow.search.cursors import Cursor, SortKey, page_after
+from scholarflow.search.index_files import Selection
 from scholarflow.search.indexing import folded_column, lookup_keys
 from scholarflow.search.keywords import list_keywords
 from scholarflow.search.live_index import IndexedState
@@ -72,7 +73,7 @@ class Search:
             return self.ids(*terms)
         if self._is_listed(path):
             wanted = [str(term) for term in terms if term is not None]
-            return self._fetch(self.index.keywords(path, lambda rows: rows.where(F.col("value").isin(wanted))))
+            return self._fetch(self.index.keywords(path, Selection.equal_to("value", wanted)))
         return self._with(partial(filters.filter_term, entity=self.entity, path=path, terms=terms, cleaned=True))
 
     def term_in(self, path: str, terms: DataFrame) -> Search:
@@ -114,8 +115,8 @@ class Search:
 
     def prefix(self, query: str) -> Search:
         """The texts hold a word that starts with one of these. Such words lie next to each other in the index."""
-        starts = [F.col("token").startswith(word) for word in filters.query_words(self.index.state.spark, query)]
-        return self._fetch(self._tokens(reduce(or_, starts, F.lit(False))))
+        starts = filters.query_words(self.index.state.spark, query)
+        return self._fetch(self._tokens(Selection.starting_with("token", starts)))
 
     def facets(self, *paths: str) -> DataFrame:
         """``(facet, value, n_hits, share)``: how many hits have each value of these fields."""
@@ -194,12 +195,12 @@ class Search:
         return path in list_keywords(self.entity, self._schema)
 
     def _postings(self, query: str) -> DataFrame:
-        return self._tokens(F.col("token").isin(filters.query_words(self.index.state.spark, query)))
+        return self._tokens(Selection.equal_to("token", filters.query_words(self.index.state.spark, query)))
 
-    def _tokens(self, is_wanted: Column) -> DataFrame:
+    def _tokens(self, wanted: Selection) -> DataFrame:
         if not self.entity.texts:
             raise ValueError(f"{self.entity.name} have no text fields")
-        return self.index.tokens(lambda rows: rows.where(is_wanted))
+        return self.index.tokens(wanted)
 
     def _stored_path(self, path: str) -> str:
         return folded_column(path) if path in self.entity.folded_keywords else path
@@ -220,7 +221,7 @@ class Search:
     def _entries(self, path: str, terms: DataFrame) -> DataFrame:
         wanted = self._keys(path, terms).toDF("term")
         if self._is_listed(path):
-            return self.index.keywords(path, having_values("value", wanted.select(F.col("term").cast("string"))))
+            return self.index.keywords(path, Selection.among("value", wanted.select(F.col("term").cast("string"))))
         keys = F.array_distinct(lookup_keys(self.hits, self.entity, path))
         return with_values(self.hits.select(F.explode(keys).alias("value"), "id"), "value", wanted)
 

@@ -55,8 +55,8 @@ class Index(Protocol):
     def follow(self, draft: Draft, added: DataFrame | None, displaced: DataFrame | None) -> None:
         """Retire what was derived from the rows with the ``displaced`` keys, and derive from the ``added`` rows."""
 
-    def tidy(self, draft: Draft) -> None:
-        """Rewrite whatever has become costly to read, if anything has."""
+    def tidy(self, draft: Draft, sort: bool) -> None:
+        """Rewrite whatever has become costly to read, if anything has. With ``sort``, leave each table in one order."""
 
 
 class Dataset:
@@ -246,7 +246,8 @@ class Dataset:
         """Fold the changes up to a state, by default all, into the buckets that hold their keys. No state changes.
 
         Inserts are written without a shuffle, so the ranges of their buckets overlap. With ``sort`` those are sorted
-        into ranges of their own, after which a lookup or a change of one key concerns one bucket.
+        into ranges of their own, after which a lookup or a change of one key concerns one bucket. The index is then
+        merged as well, without reading a row of the dataset.
         """
         self._tidy(self.state(through), fold=True, sort=sort and self.layout.in_ranges)
 
@@ -319,7 +320,7 @@ class Dataset:
         if sort:
             compaction.separate_ranges(draft)
         if self._index and state.is_indexed:
-            self._index.tidy(draft)
+            self._index.tidy(draft, sort)
         if draft.state.manifest.parts != state.manifest.parts:
             draft.commit()
 

@@ -40,7 +40,7 @@ class Part:
     Attributes:
         kind: One of ``BUCKETS`` or ``CHANGES``, or a table of the dataset's index.
         path: Relative to the dataset's folder.
-        keys: The least and the greatest value of a bucket's first key column, if they are known.
+        keys: The least and the greatest value of a bucket's first key column or an index file's key, if known.
         touched: The first write that changed a key in that range and is not folded in yet.
         counts: What the part adds to the totals of a state.
     """
