@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from scholarflow.operators.columns import no_rows
 from scholarflow.session import changed_settings
 from scholarflow.sinks.datasets import Dataset
+from scholarflow.sinks.manifests import ConcurrentWrite
 from scholarflow.sources.snapshot import file_stream
 
 # State lives on disk rather than on the heap, and only its changes are uploaded with each batch.
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# So often a batch is tried while other writers commit before it.
+ATTEMPTS = 5
 
 
 def parquet_feed(
@@ -37,10 +41,20 @@ def run_until_drained(
     Progress is kept inside the target dataset, under the job's name, so the two cannot get separated. A
     batch that was interrupted is delivered again, so ``apply_batch`` has to be idempotent. If nothing has
     arrived yet, an empty batch creates the target.
+
+    A batch that loses its commit to another writer is applied again to that writer's result, so several streams and
+    a compaction can share one dataset. If it loses all its ``ATTEMPTS``, the run fails and the next one takes it up.
     """
+
+    def apply_until_committed(batch: DataFrame) -> None:
+        for _ in range(ATTEMPTS - 1):
+            with suppress(ConcurrentWrite):
+                return apply_batch(batch)
+        return apply_batch(batch)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(lambda batch, _: apply_until_committed(batch))
         .option("checkpointLocation", f"{target.folder}/_streams/{job}")
         .trigger(availableNow=True)
     )
@@ -48,4 +62,4 @@ def run_until_drained(
         query = writer.start()
     query.awaitTermination()
     if not target.exists():
-        apply_batch(no_rows(target.spark, stream.schema))
+        apply_until_committed(no_rows(target.spark, stream.schema))

@@ -14,9 +14,10 @@ from scholarflow.ingest.reconciling import file_states
 from scholarflow.search.live_index import token_usage
 from scholarflow.search.stored import Search
 from scholarflow.sinks.datasets import Dataset
+from scholarflow.sinks.manifests import ConcurrentWrite, Log
 from scholarflow.sources import snapshot
 from scholarflow.streaming import loads, monitors
-from scholarflow.streaming.runner import parquet_feed
+from scholarflow.streaming.runner import ATTEMPTS, parquet_feed, run_until_drained
 from tests.building import rows_of, table, write_files
 
 UPDATES = """update_id bigint, received_at timestamp_ntz, id string, updated_date string, type string,
@@ -166,6 +167,27 @@ def test_only_new_retractions_raise_alerts(store, deliver, works, stopping_after
     assert rows_of(alerts.read()) == [("W1", "W2", datetime(2022, 11, 4), "two")]
 
 
+def test_a_batch_that_loses_its_commit_is_applied_to_the_winners_result(spark, store, deliver, monkeypatch):
+    def append_after_a_rival(log, manifest):
+        monkeypatch.setattr(Log, "append", append)
+        things.upsert(table(spark, fields, [("a", "rival"), ("b", "rival")]))
+        append(log, manifest)
+
+    def always_losing(batch):
+        attempts.append(batch)
+        raise ConcurrentWrite
+
+    things, fields, append, attempts = store.dataset("things", "id"), "id string, writer string", Log.append, []
+    feed = deliver([("b", "stream")], fields)
+    with pytest.raises(StreamingQueryException, match="ConcurrentWrite"):
+        run_until_drained(feed, things, "job", always_losing)
+    assert len(attempts) == ATTEMPTS
+
+    monkeypatch.setattr(Log, "append", append_after_a_rival)
+    run_until_drained(feed, things, "job", things.upsert)
+    assert (rows_of(things.read()), things.last_write()) == ([("a", "rival"), ("b", "stream")], 2)
+
+
 def test_files_with_hidden_names_arrive_too_and_are_read_once(spark, store, tmp_path):
     merged = table(spark, MERGES, [])
     for name, key in (("_a", "V1"), (".b", "V2")):
