@@ -264,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_compact, entities).add_argument
     option("--keep", type=int, default=1, help="how many of the newest states stay readable")
     option("--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="how long a reader may be at work")
-    option("--sort", action="store_true", help="also sort loaded files into ranges of ids, which takes one shuffle")
+    option("--sort", action="store_true", help="also sort loaded files into ranges of ids, and merge the index")
     add(_states, entities)
     option = add(_restore, store).add_argument
     option("entity", choices=ENTITY_BY_NAME)

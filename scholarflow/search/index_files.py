@@ -60,6 +60,11 @@ class Selection:
         return [part for part in parts if part.may_hold(starts) or part.keys[0].startswith(starts)]
 
 
+def fills_a_file(value: str, parts: Sequence[Part]) -> bool:
+    """Whether some file of a table that is sorted by one column holds no other value. No file is opened to tell."""
+    return any(part.keys == (value + _CLOSED,) * 2 for part in parts)
+
+
 def split_into_ranges(folder: Part, scan: DataFrame, columns: Sequence[str]) -> list[Part]:
     """One part with its range of keys for each file of a folder that has rows."""
     metadata = scan.metadataColumn("_metadata")

@@ -10,8 +10,8 @@ appends: it tokenizes its own records and reads no token or keyword of any other
 are kept in the manifest. Retired rows are cleared out once they make up a good part of the index. Until then, a search
 with few hits looks up only those among the retired ids.
 
-The tokens and the keywords of one write are each a sorted *run* of files, of which a search opens only those whose range
-holds its words or values. Sorting the dataset merges all runs into one.
+The tokens and the keywords of one write are each a sorted *run* of files, of which a search opens only those whose
+range holds its words or values. Sorting the dataset merges all runs into one.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.text import tokens
 from scholarflow.operators.joins import VALUES_PER_FILTER, few_values, with_values
 from scholarflow.scratch import temporary_folder, write_and_read
-from scholarflow.search.index_files import Selection, split_into_ranges
+from scholarflow.search.index_files import Selection, fills_a_file, split_into_ranges
 from scholarflow.search.indexing import lookup_keys
 from scholarflow.search.keywords import list_keywords
 from scholarflow.sinks.manifests import Part
@@ -69,6 +69,11 @@ class IndexedState:
             return _live(self.state, KEYWORDS, at_path).select("value", "id")
         return at_path.keep(_keyword_rows(self.state.rows(), self.entity)).select("value", "id")
 
+    def rare_words(self, words: Sequence[str]) -> list[str]:
+        """The words without those that are so common that they fill a file of the index."""
+        parts = self.state.parts(TOKENS)
+        return [word for word in words if not fills_a_file(word, parts)]
+
     def totals(self) -> tuple[int, int]:
         """The number of records with a token, and of all their tokens."""
         if self.state.is_indexed:

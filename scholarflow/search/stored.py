@@ -95,8 +95,17 @@ class Search:
         return self._with(partial(filters.filter_range, path=path, **bounds))
 
     def text(self, query: str, *, require_all: bool = False) -> Search:
-        """The texts hold any or all of the words."""
-        return self._fetch(filters.match_indexed_text(self._postings(query), query, require_all=require_all, by=["id"]))
+        """The texts hold any or all of the words.
+
+        Where all are required and the rare ones leave few records, those records are tested for the common words. The
+        index rows of a word like "the", which nearly every record has, are then never read.
+        """
+        words = filters.query_words(self.index.state.spark, query)
+        if require_all and (few := self._few_with_rare_words(words)) is not None:
+            missing = F.array_except(F.lit(words), tokens(F.concat_ws(" ", *self._texts)))
+            return self._among(few)._checked(F.size(missing) == 0)
+        postings = self._tokens(Selection.equal_to("token", words))
+        return self._fetch(filters.match_indexed_text(postings, query, require_all=require_all, by=["id"]))
 
     def phrase(self, query: str) -> Search:
         """One text holds the words in a row. Only the texts of records with all those words are looked at."""
@@ -104,14 +113,8 @@ class Search:
         def spaced(text: Column) -> Column:
             return F.concat(F.lit(" "), F.array_join(tokens(text), " "), F.lit(" "))
 
-        texts = [F.col(name).cast("string") for name in self.entity.texts if name in self._schema.names]
-        in_a_row = reduce(or_, (spaced(text).contains(spaced(F.lit(query))) for text in texts), F.lit(False))
-
-        def checked(rows: DataFrame) -> DataFrame:
-            # A plain filter would be moved below the lookup of the words, and so split every stored text.
-            return with_column_once(rows, "_in_a_row", in_a_row).where("_in_a_row").drop("_in_a_row")
-
-        return self.text(query, require_all=True)._with(checked)
+        in_a_row = reduce(or_, (spaced(text).contains(spaced(F.lit(query))) for text in self._texts), F.lit(False))
+        return self.text(query, require_all=True)._checked(in_a_row)
 
     def prefix(self, query: str) -> Search:
         """The texts hold a word that starts with one of these. Such words lie next to each other in the index."""
@@ -169,6 +172,22 @@ class Search:
     def _schema(self) -> StructType:
         return self.index.state.schema
 
+    @property
+    def _texts(self) -> list[Column]:
+        return [F.col(name).cast("string") for name in self.entity.texts if name in self._schema.names]
+
+    def _checked(self, test: Column) -> Search:
+        # A plain filter would be moved below the lookup of the words, and so split every stored text.
+        return self._with(lambda rows: with_column_once(rows, "_passes", test).where("_passes").drop("_passes"))
+
+    def _few_with_rare_words(self, words: Sequence[str]) -> list[str] | None:
+        """The ids of the records with all the rare words, if they are few and there are rare and common words."""
+        if not 0 < len(rare := self.index.rare_words(words)) < len(words):
+            return None
+        postings = self._tokens(Selection.equal_to("token", rare))
+        counted = postings.groupBy("id").agg(F.count_distinct("token").alias("n"))
+        return few_values(counted.where(F.col("n") == len(rare)).select("id"))
+
     def _with(self, condition: Callable[[DataFrame], DataFrame]) -> Search:
         return replace(self, conditions=(*self.conditions, condition))
 

@@ -56,7 +56,7 @@ class Index(Protocol):
         """Retire what was derived from the rows with the ``displaced`` keys, and derive from the ``added`` rows."""
 
     def tidy(self, draft: Draft, sort: bool) -> None:
-        """Rewrite whatever has become costly to read, if anything has. With ``sort``, leave each table in one order."""
+        """Rewrite whatever has become costly to read, if anything has. With ``sort``, merge each table too."""
 
 
 class Dataset:

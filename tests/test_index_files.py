@@ -16,7 +16,7 @@ from scholarflow.search.index_files import KEY_LENGTH, Selection
 from scholarflow.search.live_index import KEYWORDS, RETIRED, TOKENS
 from scholarflow.search.stored import Search
 from scholarflow.sinks.manifests import Part
-from tests.building import physical_plan, rows_of, table
+from tests.building import physical_plan, rows_of, rows_read, table
 
 FIELDS = "id string, display_name string, referenced_works array<string>, funders array<string>"
 LONG = "m" * KEY_LENGTH
@@ -74,6 +74,24 @@ def test_a_search_opens_only_the_files_of_its_words_and_values(spark, spread, mo
     assert rows_of(found) == [("f3", "W3")] and len(found.inputFiles()) <= 10
 
 
+def test_a_common_word_is_tested_on_the_hits_of_the_rare_ones(spark, store, set_conf, monkeypatch):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [("X1", "The wave", None), ("X2", "wave", "THE"), ("X3", "wave theory", None), ("X4", None, "wave, the")]
+    common = [(f"W{n}", "the") for n in range(4000)]
+    works = replace(store, searchable=True, rows_per_group=100).records(WORKS)
+    works.replace(table(spark, "id string, display_name string, abstract string", rows + common))
+    found = Search.of(store, WORKS)
+    assert found.index.rare_words(["the", "theory", "absent"]) == ["theory", "absent"]
+    assert 0 < rows_read(spark, lambda: found.phrase("the wave")) < 400
+
+    for values_per_filter in (1000, 0):
+        monkeypatch.setattr(joins, "VALUES_PER_FILTER", values_per_filter)
+        assert rows_of(found.text("wave the", require_all=True).hits) == [rows[0], rows[1], rows[3]]
+        assert rows_of(found.phrase("the wave").hits) == rows[:1]
+        assert found.text("the absent", require_all=True).hits.isEmpty()
+    assert found.text("the", require_all=True).hits.count() == 4003
+
+
 def test_a_value_with_broken_bytes_hides_no_other(spark, spread):
     # The byte 0xF8 is made up for the test. It sorts after every character, but its replacement does not.
     listed = F.array(F.lit("😀"), F.unhex(F.lit("F8")).cast("string"), F.concat(F.lit("f"), "id"))
