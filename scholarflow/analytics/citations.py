@@ -12,7 +12,7 @@ from scholarflow.graph.pagerank import pagerank
 from scholarflow.graph.paths import breadth_first
 from scholarflow.operators import overlaps
 from scholarflow.operators.columns import with_column_once
-from scholarflow.operators.joins import join_skewed
+from scholarflow.operators.joins import join_skewed, look_up
 from scholarflow.operators.merges import merged_ids_of
 from scholarflow.scratch import materialize
 
@@ -59,7 +59,9 @@ def retracted_citations(works: DataFrame) -> DataFrame:
 
 def disruption(works: DataFrame) -> DataFrame:
     """Score each cited and citing work from -1, if all its citers also cite its sources, to 1, if none does."""
-    lists = overlaps.as_sets(_cited_lists(works), F.col("members"))
+    numbers = _numbers(works)
+    numbered = look_up(_cited_numbers(works, numbers), numbers, "id").withColumn("id", F.col("number"))
+    lists = overlaps.as_sets(numbered, F.col("members"))
     listed = overlaps.memberships(lists)
     edges = listed.toDF("citing_id", "cited_id")
     shared = overlaps.shared_members(edges, listed, "citing_id", "cited_id", sizes=lists)
@@ -67,7 +69,7 @@ def disruption(works: DataFrame) -> DataFrame:
     received = edges.groupBy(F.col("cited_id").alias("id")).count()
     counts = received.join(lists.select("id"), "id").join(building, "id", "left").fillna({"n_building": 0})
     displacing = F.col("count") - F.col("n_building")
-    return counts.select(
+    return look_up(counts.withColumnRenamed("id", "number"), numbers, "number").select(
         "id",
         "n_building",
         displacing.alias("n_displacing"),
@@ -109,6 +111,17 @@ def generations(works: DataFrame, landmark_id: str) -> DataFrame:
     return reached.toDF("id", "generation", "via_id")
 
 
+def _numbers(works: DataFrame) -> DataFrame:
+    """``(id, number)``. Jobs that move each citation many times use the number, which is a fraction of the bytes."""
+    return materialize(works.select("id").distinct().withColumn("number", F.monotonically_increasing_id()))
+
+
+def _cited_numbers(works: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``(id, members)``: the numbers of what each work cites. No list is longer than that in the work's own record."""
+    known = look_up(references(works), numbers.withColumnRenamed("id", "cited_id"), "cited_id")
+    return known.groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("number").alias("members"))
+
+
 def _cited_lists(works: DataFrame) -> DataFrame:
     """``(id, members)``: what each work cites. No list is longer than the one in the work's own record."""
     return citations(works).groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("cited_id").alias("members"))

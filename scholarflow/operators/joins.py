@@ -28,6 +28,17 @@ def join_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_skewed` for many or wide ``rows`` and a ``table`` that has no hot key.
+
+    The rows stream past a hash table of each partition of ``table``, so they are neither sorted nor spilled. One bit
+    of the key's hash is enough for a partitioning of its own, and adds next to nothing to a compressed shuffle.
+    """
+    keys = _names(on)
+    rows, table = (side.withColumn("_key_bit", F.xxhash64(*keys) < 0) for side in (rows, table))
+    return rows.join(table.hint("shuffle_hash"), ["_key_bit", *keys], how).drop("_key_bit")
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

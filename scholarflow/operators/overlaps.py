@@ -13,11 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.operators.joins import join_in_tiles, join_skewed
+from scholarflow.operators.joins import join_in_tiles, join_skewed, look_up
 from scholarflow.scratch import materialize
 
 # A set with more members than this is looked into, rather than paired up, wherever that is possible.
 LARGE_SET = 64
+# Two sets with up to so many members each are intersected as arrays, within one row.
+WHOLE_SET = 256
 
 
 def as_sets(rows: DataFrame, members: Column, *others: Column | str) -> DataFrame:
@@ -87,18 +89,38 @@ def shared_members(
 ) -> DataFrame:
     """``(left, right, member)`` for every member that the two sets named by a pair have in common.
 
-    The sets are given as ``(id, member)`` rows, so they may be of any size; pass their ``(id, size)`` if
-    that is at hand. The members of the smaller set are looked up in the larger, so a pair costs only the
-    smaller size.
+    The sets are given as ``(id, member)`` rows, so they may be of any size; pass their ``(id, size)`` or their whole
+    set table if that is at hand. The smaller set of a pair travels to the larger as one array. Only if the larger is
+    huge are the members looked up in it one by one, so a pair never moves more than the smaller size.
     """
-    sizes = listed.groupBy("id").count() if sizes is None else sizes.select("id", "size")
+    sets = sizes if sizes is not None and "members" in sizes.columns else _packed(listed, sizes)
     sized = pairs.select(left, right)
     for side in (left, right):
-        sized = join_skewed(sized, sizes.toDF(side, f"{side}_size"), side)
-    smaller = F.when(F.col(f"{left}_size") <= F.col(f"{right}_size"), F.col(left)).otherwise(F.col(right))
-    larger = F.when(F.col("id") == F.col(left), F.col(right)).otherwise(F.col(left))
-    probes = join_skewed(sized.select(left, right, smaller.alias("id")), listed, "id").withColumn("id", larger)
-    return join_skewed(probes, listed, ["id", "member"], "left_semi").select(left, right, "member")
+        sized = look_up(sized, sets.select("id", "size").toDF(side, f"{side}_size"), side)
+    left_size, right_size = F.col(f"{left}_size"), F.col(f"{right}_size")
+    routes = {"from_left": left_size <= right_size, "whole": F.greatest(left_size, right_size) <= WHOLE_SET}
+    smaller = F.when(F.col("from_left"), F.col(left)).otherwise(F.col(right))
+    larger = F.when(F.col("from_left"), F.col(right)).otherwise(F.col(left))
+    routed = materialize(sized.withColumns(routes).select(left, right, *routes)).withColumn("id", smaller)
+
+    arrays = sets.where(F.col("size") <= WHOLE_SET).select("id", F.col("members").alias("sent"))
+    targets = arrays.groupBy("id").agg(F.flatten(F.collect_list("sent")).alias("members"))
+    met = look_up(look_up(routed.where("whole"), arrays, "id").withColumn("id", larger), targets, "id")
+    shared = met.select(left, right, F.explode(F.array_intersect("members", "sent")).alias("member"))
+    if (rest := routed.where(~F.col("whole"))).isEmpty():
+        return shared
+    involved = materialize(rest.select(F.explode(F.array(left, right)).alias("id")).distinct())
+    listed = materialize(join_skewed(listed, involved, "id", "left_semi"))
+    probes = join_skewed(rest, listed, "id").withColumn("id", larger)
+    return shared.union(join_skewed(probes, listed, ["id", "member"], "left_semi").select(left, right, "member"))
+
+
+def _packed(listed: DataFrame, sizes: DataFrame | None) -> DataFrame:
+    """A stored set table of ``(id, member)`` rows, in which a set beyond ``WHOLE_SET`` has only its size."""
+    sizes = listed.groupBy("id").agg(F.count("*").alias("size")) if sizes is None else sizes.select("id", "size")
+    huge = materialize(sizes.where(F.col("size") > WHOLE_SET))
+    others = join_skewed(listed, huge, "id", "left_anti").groupBy("id").agg(F.collect_list("member").alias("members"))
+    return materialize(others.withColumn("size", F.size("members")).unionByName(huge, allowMissingColumns=True))
 
 
 def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:

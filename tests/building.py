@@ -70,6 +70,11 @@ def physical_plan(result: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all scans of an action take from their files, after skipping row groups and pages."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's metrics for each stage of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -79,4 +84,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [statuses.lastStageAttempt(stage) for stage in stages]

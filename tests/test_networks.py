@@ -14,6 +14,7 @@ from scholarflow.entities import WORKS
 from scholarflow.graph import paths
 from scholarflow.graph.components import connected_components
 from scholarflow.graph.pagerank import pagerank
+from scholarflow.operators import overlaps
 from tests.building import records, rows_of, table, work
 from tests.comparing import assert_same_rows
 
@@ -70,6 +71,14 @@ def test_communities(works, lists, iterations):
     assert dict(rows_of(found, "author_id", "community_id")) == labels
 
 
+def test_disruption_with_short_and_huge_lists(works, lists, monkeypatch):
+    monkeypatch.setattr(overlaps, "WHOLE_SET", LARGE)
+    cited = {key: set(members) - {key} for key, members in lists.items()}
+    builds = {key: [bool(own & theirs) for theirs in cited.values() if key in theirs] for key, own in cited.items()}
+    counts = [(key, sum(each), len(each) - sum(each)) for key, each in builds.items() if each and cited[key]]
+    assert_same_rows(citations.disruption(works).collect(), [(key, b, d, (d - b) / (d + b)) for key, b, d in counts])
+
+
 def test_cocitations(works, lists):
     cited = [sorted(set(members) - {key}) for key, members in lists.items()]
     received = Counter(member for members in cited for member in members)

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarflow import scratch
-from scholarflow.analytics import collaboration
+from scholarflow.analytics import citations, collaboration
 from scholarflow.entities import WORKS
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
 from scholarflow.sources.tables import Tables
-from tests.building import physical_plan, rows_of
+from tests.building import physical_plan, records, rows_of, stages_of, work
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -136,3 +136,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_disruption_shuffles_no_row_for_each_source_of_each_citation(spark):
+    ids = [f"W{number:02}" for number in range(80)]
+    works = records(spark, WORKS, [work(key, cites=ids[:place]) for place, key in enumerate(ids)])
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows_of(citations.disruption(works))))
+    assert found == [(ids[place], 79 - place, 0, -1.0) for place in range(1, 79)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 80 * 79 // 2
