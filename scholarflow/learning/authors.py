@@ -17,7 +17,7 @@ from scholarflow.functions.arrays import bind, comma_join, names_where
 from scholarflow.functions.identifiers import short_id, short_ids
 from scholarflow.functions.text import fold, tokens
 from scholarflow.operators import overlaps
-from scholarflow.operators.joins import join_in_tiles, join_skewed, union_all
+from scholarflow.operators.joins import join_in_tiles, join_skewed, look_up, union_all
 from scholarflow.operators.merges import merged_ids_of
 from scholarflow.operators.ranking import first_per_key, top_per_group, with_position
 from scholarflow.scratch import materialize
@@ -50,7 +50,8 @@ def propose_merges(
     are therefore divided by their mean on the known duplicates (Elkan and Noto, 2008).
     """
     profiles = materialize(_profiles(authors, merged_ids))
-    contacts = materialize(_contacts(profiles, works))
+    all_contacts = materialize(_contacts(profiles, works))
+    contacts = materialize(_telling(all_contacts, profiles))
 
     def described(pairs: DataFrame) -> DataFrame:
         return materialize(_with_evidence(materialize(pairs), profiles, contacts, works))
@@ -58,7 +59,10 @@ def propose_merges(
     examples = described(_candidates(profiles, contacts, neighbours))
     score, is_likely = _fit(examples), F.col("probability") >= threshold
     keys = _block_keys(score(_possible_signs(examples)).where(is_likely))
-    pairs = described(_pairs_sharing(keys, profiles, contacts, works)) if keys else examples.limit(0)
+    in_keys = contacts
+    if any(COAUTHOR in key for key in keys):
+        in_keys = contacts.union(materialize(_cohorts_met(all_contacts, works)))
+    pairs = described(_pairs_sharing(keys, profiles, in_keys)) if keys else examples.limit(0)
     likely = score(pairs).where(is_likely)
     return first_per_key(likely, ["one"], [F.desc("probability"), "other"]).select(
         F.col("one").alias("author_id"),
@@ -118,6 +122,20 @@ def _contacts(profiles: DataFrame, works: DataFrame) -> DataFrame:
     return published.select("id", F.inline("met")).union(stated).where(F.col("id") != F.col("contact")).distinct()
 
 
+def _telling(contacts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The contacts that two alike records may share: those of a namesake too, and all of a record with a common ORCID.
+
+    Most contacts are neither. Hashes that collide only keep a contact that could have gone.
+    """
+    common_orcids = profiles.groupBy("orcid").count().where(F.col("count") > 1)
+    owners = look_up(profiles, common_orcids, "orcid", "left")
+    owners = owners.select("id", "short_name", F.isnotnull("count").alias("by_orcid"))
+    marked = look_up(contacts, owners, "id").withColumn("circle", F.xxhash64("short_name", "contact"))
+    owner = F.xxhash64("id")
+    repeated = marked.groupBy("circle").agg((F.min(owner) != F.max(owner)).alias("by_name")).where("by_name")
+    return look_up(marked, repeated, "circle", "left").where("by_orcid OR by_name").select(*contacts.columns)
+
+
 def _candidates(profiles: DataFrame, contacts: DataFrame, neighbours: int) -> DataFrame:
     """``(one, other)`` for the pairs that the model learns from, where ``other`` is the one that would stay.
 
@@ -166,11 +184,9 @@ def _block_keys(combinations: DataFrame) -> list[list[str]]:
     return sorted(sorted(key) for key in keys if not any(wider < key for wider in keys))
 
 
-def _pairs_sharing(keys: list[list[str]], profiles: DataFrame, contacts: DataFrame, works: DataFrame) -> DataFrame:
+def _pairs_sharing(keys: list[list[str]], profiles: DataFrame, contacts: DataFrame) -> DataFrame:
     """``(one, other)`` for every two unmerged records that agree in one of the keys. Large blocks meet in tiles."""
     current = profiles.where("current")
-    if any(COAUTHOR in key for key in keys):
-        contacts = contacts.union(materialize(_cohorts_met(contacts, works)))
 
     def blocks_by(key: list[str]) -> DataFrame:
         rows = current
@@ -205,25 +221,40 @@ def _cohorts_met(contacts: DataFrame, works: DataFrame) -> DataFrame:
 def _met_in_large_teams(pairs: DataFrame, works: DataFrame) -> DataFrame:
     """``(one, other, contact)`` for common coauthors whom at least one of a pair met in a large team.
 
-    Each two teams are intersected once, however many pairs ask. They name all of a pair's common coauthors, or enough
-    of them to be ``SEVERAL``.
+    A large team of one record is intersected with the *circles* of the other: each of its large teams, and all its
+    small teams as one set, so the cost does not grow with the works of a prolific author. Each team and circle are
+    intersected once, however many pairs ask. They name all of a pair's common coauthors, or enough to be ``SEVERAL``.
     """
     bylines = overlaps.as_sets(
         works, links.author_ids(), (F.size("authorships.author.id") > overlaps.LARGE_SET).alias("large")
     )
-    listed = overlaps.memberships(bylines, "large")
+    in_large, in_small = (overlaps.memberships(bylines.where(F.col("large") == large)) for large in (True, False))
     both_ways = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("member"))
-    in_large = join_skewed(both_ways, listed.where("large"), "member").withColumnRenamed("id", "team")
     partner = F.when(F.col("member") == F.col("one"), F.col("other")).otherwise(F.col("one")).alias("member")
-    asked = join_skewed(in_large.select("one", "other", "team", partner), listed, "member")
-    asked, teams = materialize(asked.withColumnRenamed("id", "their_team")), ["team", "their_team"]
-
-    common = overlaps.shared_members(asked.select(*teams).distinct(), listed.drop("large"), *teams, sizes=bylines)
-    witnesses = top_per_group(common, teams, ["member"], SEVERAL + 2).groupBy(*teams).agg(
+    asking = join_skewed(both_ways, in_large, "member").select("one", "other", F.col("id").alias("team"), partner)
+    asking, enough = materialize(asking), SEVERAL + 2
+
+    def named(kind: str, name: str) -> Column:
+        return F.concat_ws("/", F.lit(kind), name)
+
+    of_partners = join_skewed(in_small, asking.select("member").distinct(), "member")
+    reachable = join_skewed(in_small, in_large.select("member").distinct(), "member")
+    close = of_partners.select("id", named("close", "member").alias("circle")).join(reachable, "id")
+    # Large teams share whole cohorts, so a few members of each speak for the rest.
+    cohorts = overlaps.cohorts(bylines.where("large").distinct(), store=lambda rows: rows)
+    few = join_skewed(in_large, top_per_group(cohorts.members, ["cohort"], ["member"], enough), "member")
+    listed = in_large.union(close.select("circle", "member")).union(few.select(named("few", "id"), "member"))
+
+    sides = ["team", "circle"]
+    with_small = asking.select("one", "other", "team", named("close", "member").alias("circle"))
+    with_large = join_skewed(asking.where(F.col("member") == F.col("other")), in_large, "member")
+    asked = materialize(with_small.union(with_large.select("one", "other", named("few", "team"), named("few", "id"))))
+    common = overlaps.shared_members(asked.select(*sides).distinct(), materialize(listed.distinct()), *sides)
+    witnesses = top_per_group(common, sides, ["member"], enough).groupBy(*sides).agg(
         F.collect_list("member").alias("common")
     )
     third_parties = F.explode(F.array_except("common", F.array("one", "other"))).alias("contact")
-    return join_skewed(asked, witnesses, teams).select("one", "other", third_parties)
+    return look_up(asked, witnesses, sides).select("one", "other", third_parties)
 
 
 def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame, works: DataFrame) -> DataFrame:
@@ -238,10 +269,11 @@ def _with_evidence(pairs: DataFrame, profiles: DataFrame, contacts: DataFrame, w
         .groupBy("one", "other")
         .agg(*[F.count_if(kind == name).alias(name) for name in (COAUTHOR, INSTITUTION, WORK)])
     )
-    described = pairs.join(shared, ["one", "other"], "left")
+    described = look_up(pairs, shared, ["one", "other"], "left")
+    compared = F.struct("orcid", "short_name", "given_name", "last_institution", "person")
     for side in ("one", "other"):
-        whole = profiles.select(F.col("id").alias(side), F.struct("*").alias(f"{side}_is"))
-        described = join_skewed(described, whole, side)
+        whole = profiles.select(F.col("id").alias(side), compared.alias(f"{side}_is"))
+        described = look_up(described, whole, side)
 
     def agree(field: str) -> Column:
         return F.col("one_is")[field] == F.col("other_is")[field]

@@ -15,7 +15,7 @@ from scholarflow.learning import affiliations, authors, citations, subjects, ven
 from scholarflow.operators import overlaps
 from scholarflow.plans import models, sql
 from scholarflow.sources.tables import Tables
-from tests.building import records, rows_of, table, work
+from tests.building import records, rows_of, stages_of, table, work
 from tests.comparing import connect
 
 
@@ -182,6 +182,24 @@ def test_every_coauthor_counts_in_teams_of_any_size(spark):
     assert rows_of(authors._met_in_large_teams(pairs, works)) == [("w", "y", "B100"), ("y", "x", "B100")]
 
 
+def test_the_works_of_a_prolific_author_are_not_paired_with_the_teams_of_each_namesake(spark):
+    own = [work(f"W{n}", ["hub", f"B{n}"]) for n in range(400)]
+    teams = [work(f"T{n}", [f"N{n}", f"B{n * 20}", *(f"N{n}x{m}" for m in range(63))]) for n in range(30)]
+    works = records(spark, WORKS, own + teams)
+    pairs, found = table(spark, "one string, other string", [(f"N{n}", "hub") for n in range(30)]), []
+    stages = stages_of(spark, lambda: found.extend(rows_of(authors._met_in_large_teams(pairs, works))))
+    assert sorted(found) == sorted((f"N{n}", "hub", f"B{n * 20}") for n in range(20))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 30 * 400 / 4
+
+
+def test_only_contacts_that_alike_records_may_share_are_compared(spark):
+    people = [("A1", "a li", None), ("A2", "a li", "o1"), ("A3", "b wu", "o2"), ("A4", None, "o2")]
+    kept = [("A1", "coauthor", "X"), ("A2", "coauthor", "X"), ("A3", "work", "Y"), ("A4", "work", "Y")]
+    contacts = table(spark, "id string, kind string, contact string", [*kept, ("A1", "work", "Y"), ("A2", "work", "Z")])
+    profiles = table(spark, "id string, short_name string, orcid string", people)
+    assert rows_of(authors._telling(contacts, profiles)) == kept
+
+
 def test_the_size_at_which_a_team_is_large_changes_only_the_plan(spark, monkeypatch):
     rows, teams, merged = [], [], []
     for number, surname in enumerate(["Arbo", "Belu", "Cado", "Demi", "Eski", "Faro", "Gilo", "Hano"]):
