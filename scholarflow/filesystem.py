@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``(FileSystem, Path)`` pair for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name the class takes one call to the JVM, not one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

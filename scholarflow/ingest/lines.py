@@ -29,6 +29,7 @@ from scholarflow.operators.nested import without_paths
 from scholarflow.operators.parsing import IRREGULAR
 from scholarflow.scratch import write_and_read
 from scholarflow.search.indexing import with_folded_keys
+from scholarflow.session import changed_settings
 from scholarflow.sinks.store import Store
 from scholarflow.sources import snapshot
 from scholarflow.sources.gzip_files import without_bytes
@@ -45,6 +46,9 @@ _ASIDE, _DAMAGE = "aside", "damage"
 _READ_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 # In a smaller batch, setting every line aside costs less than a look ahead.
 MIN_BYTES_TO_LOOK_AHEAD = 4 << 20
+# Opening a file takes as long as parsing a few KiB of gzip. At Spark's estimate of 4 MiB a task gets at most 32 files,
+# however small, and every later step inherits that many tasks and writes that many files.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(8 << 10)}
 
 
 class Loaded(NamedTuple):
@@ -111,7 +115,8 @@ class Load:
 
         def attempt(guarded: bool) -> _Parsed:
             lines = snapshot.read_noting_damage(self.store.spark, self.root, sizes, guarded)
-            return self._parse(lines, schema, f"{scratch}/{'guarded' if guarded else 'plain'}", cached, final=False)
+            with changed_settings(self.store.spark, _PACK_SMALL_FILES):
+                return self._parse(lines, schema, f"{scratch}/{'guarded' if guarded else 'plain'}", cached, final=False)
 
         try:
             return attempt(self.guarded)

@@ -20,6 +20,7 @@ from scholarflow.operators.columns import few_rows, no_rows
 from scholarflow.operators.joins import shuffle_partitions, union_all
 from scholarflow.operators.nested import without_paths
 from scholarflow.operators.parsing import is_blank, member_of_type, parse_records, well_formed_records
+from scholarflow.session import changed_settings
 from scholarflow.sources.gzip_files import list_folders, read_by_name
 from scholarflow.tasks import arrow_reaches
 
@@ -30,6 +31,7 @@ GZIP_PATH = r"\A[^/]+/[^/]+/[^/]+\.gz\z"
 
 # A session that skips bad files would let a load mark them finished.
 _SKIP_NOTHING = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def only_data_files(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -173,5 +175,7 @@ def _is_hidden(path: str) -> bool:
 def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     if not paths:
         return no_rows(spark, "path string, line string, damage string")
-    text = spark.read.options(**_SKIP_NOTHING).text([filesystem.escape_glob(f"{root}/{path}") for path in paths])
+    # Left to itself, Spark starts one task for each named file just to learn its size.
+    with changed_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        text = spark.read.options(**_SKIP_NOTHING).text([filesystem.escape_glob(f"{root}/{path}") for path in paths])
     return text.select(relative_path(spark, root), "value", F.lit(None).cast("string")).toDF("path", "line", "damage")

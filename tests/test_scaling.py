@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from scholarflow import scratch
 from scholarflow.analytics import citations, collaboration
-from scholarflow.entities import WORKS
+from scholarflow.entities import AUTHORS, WORKS
+from scholarflow.ingest.loader import load_into
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
 from scholarflow.sources.tables import Tables
-from tests.building import physical_plan, records, rows_of, stages_of, work
+from tests.building import physical_plan, records, rows_of, stages_of, work, write_files
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -145,3 +146,14 @@ def test_disruption_shuffles_no_row_for_each_source_of_each_citation(spark):
     stages = stages_of(spark, lambda: found.extend(rows_of(citations.disruption(works))))
     assert found == [(ids[place], 79 - place, 0, -1.0) for place in range(1, 79)]
     assert max(stage.shuffleWriteRecords() for stage in stages) <= 80 * 79 // 2
+
+
+def test_many_small_files_are_loaded_by_few_tasks_into_few_buckets(spark, store, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"authors/day/{number}.gz": [{"id": f"A{number}"}] for number in range(100 * cores)}
+    root = write_files(tmp_path / "snapshot", files)
+    stages = stages_of(spark, lambda: load_into(store, root, [AUTHORS]))
+    stored = store.records(AUTHORS).read()
+    assert dict(rows_of(stored, "_path", "id")) == {path: lines[0]["id"] for path, lines in files.items()}
+    assert len(stored.inputFiles()) <= 2 * cores
+    assert max(stage.numTasks() for stage in stages) <= len(files) / 4
