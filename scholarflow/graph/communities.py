@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.overlaps import LARGE_SET, Cohorts, cohorts, memberships, pairs_within
-from scholarflow.operators.ranking import top_per_group
+from scholarflow.operators.ranking import top_per_group, with_position
 from scholarflow.scratch import Steps, job_steps
 
 
@@ -21,24 +21,44 @@ def propagate_labels(teams: DataFrame, iterations: int, large: int = LARGE_SET)
     Large teams are never turned into links. Their labels are tallied once per iteration, and all members of the same
     large teams, a cohort, see the same tallies. A label that a member meets in no small team can win only by leading
     those, so the member weighs just the leaders and the labels of its small teams.
+
+    Every iteration moves all links, so it works on the members' places in id order, which are far shorter than ids.
     """
     with job_steps(teams.sparkSession, "communities") as steps:
+        places = with_position(memberships(teams).select("member").distinct(), ["member"], "place")
+        teams = steps.store(_by_place(teams, places))
         grouped = cohorts(teams.where(F.col("size") > large), steps.store)
-        everyone = memberships(teams).select("member").distinct()
+        everyone = places.select(F.col("place").alias("member"))
         links = steps.store(_links(everyone, teams.where(F.col("size") <= large), grouped))
         any_large = not grouped.members.isEmpty()
 
         labels = everyone.withColumn("label", F.col("member"))
         for _ in range(iterations):
-            votes = join_skewed(links, labels.withColumnRenamed("member", "neighbour"), "neighbour").drop("neighbour")
+            scores = _total(_votes(links.where(F.isnull("cohort")), labels), "member", "label")
             best = F.min(F.struct(-F.col("weight"), "label"))["label"]
             with job_steps(teams.sparkSession, "tallies") as own:
-                scores = _with_tallies(votes, grouped, labels, own) if any_large else _total(votes, "member", "label")
+                if any_large:
+                    tallied = _with_tallies(_votes(links.where(F.isnotnull("cohort")), labels), grouped, labels, own)
+                    scores = scores.union(tallied.select(*scores.columns))
                 earlier, labels = labels, steps.store(scores.groupBy("member").agg(best.alias("label")))
             steps.release(earlier)
+        for name in ("member", "label"):
+            labels = join_skewed(labels.withColumnRenamed(name, "place"), places.toDF(name, "place"), "place")
+            labels = labels.select("member", "label")
         return steps.result(labels)
 
 
+def _by_place(teams: DataFrame, places: DataFrame) -> DataFrame:
+    """The same teams with a number as ``id`` and the ``place`` of each member."""
+    placed = join_skewed(memberships(teams, "size", "weight"), places, "member")
+    regrouped = placed.groupBy("id", "size", "weight").agg(F.collect_list("place").alias("members"))
+    return regrouped.withColumn("id", F.monotonically_increasing_id())
+
+
+def _votes(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return join_skewed(links, labels.withColumnRenamed("member", "neighbour"), "neighbour").drop("neighbour")
+
+
 def _links(everyone: DataFrame, small: DataFrame, grouped: Cohorts) -> DataFrame:
     """``(member, cohort, neighbour, weight)`` for all links that the tallies of large teams do not cover."""
     others = _total(pairs_within(small, "weight").toDF("member", "neighbour", "weight"), "member", "neighbour")

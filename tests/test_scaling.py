@@ -157,3 +157,16 @@ def test_many_small_files_are_loaded_by_few_tasks_into_few_buckets(spark, store,
     assert dict(rows_of(stored, "_path", "id")) == {path: lines[0]["id"] for path, lines in files.items()}
     assert len(stored.inputFiles()) <= 2 * cores
     assert max(stage.numTasks() for stage in stages) <= len(files) / 4
+
+
+def test_an_iteration_of_label_propagation_shuffles_no_ids(spark):
+    """2,000 teams of four have 32,000 links, counting those of each author to themself. An id has 128 characters."""
+    ids = F.transform(F.sequence(F.col("id") * 4, F.col("id") * 4 + 3), lambda n: F.sha2(n.cast("string"), 512))
+    bylines = F.transform(ids, lambda one: F.struct(F.struct(one.alias("id")).alias("author")))
+    works = spark.range(2_000).select(bylines.alias("authorships"), F.lit(2020).alias("publication_year"))
+
+    def shuffled(iterations):
+        stages = stages_of(spark, lambda: collaboration.coauthor_communities(works, iterations))
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    assert shuffled(2) - shuffled(1) < 32_000 * 50
