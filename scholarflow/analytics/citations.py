@@ -79,14 +79,17 @@ def disruption(works: DataFrame) -> DataFrame:
 
 def cocitations(works: DataFrame, large: int = overlaps.LARGE_SET) -> DataFrame:
     """The pairs of works that at least two works both cite, with the cosine of their citers as ``strength``."""
-    lists = materialize(overlaps.at_most_two_copies(_cited_lists(works)))
-    received = overlaps.memberships(lists, "weight").groupBy("member").agg(F.sum("weight"))
+    numbers = _numbers(works)
+    copies = overlaps.at_most_two_copies(_cited_numbers(works, numbers))
+    lists = materialize(copies.withColumn("id", F.monotonically_increasing_id()))
+    received = overlaps.memberships(lists, "weight").groupBy(F.col("member").alias("number")).agg(F.sum("weight"))
+    cited = materialize(look_up(received, numbers, "number"))
     pairs = overlaps.recurring_pairs(lists, large)
     for side in ("a", "b"):
-        pairs = join_skewed(pairs, received.toDF(side, f"n_{side}"), side)
+        pairs = look_up(pairs, cited.toDF(side, f"n_{side}", f"id_{side}"), side)
     return pairs.select(
-        F.col("a").alias("work_a"),
-        F.col("b").alias("work_b"),
+        F.least("id_a", "id_b").alias("work_a"),
+        F.greatest("id_a", "id_b").alias("work_b"),
         F.col("weight").alias("n_together"),
         (F.col("weight") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("strength"),
     )
@@ -120,8 +123,3 @@ def _cited_numbers(works: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(id, members)``: the numbers of what each work cites. No list is longer than that in the work's own record."""
     known = look_up(references(works), numbers.withColumnRenamed("id", "cited_id"), "cited_id")
     return known.groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("number").alias("members"))
-
-
-def _cited_lists(works: DataFrame) -> DataFrame:
-    """``(id, members)``: what each work cites. No list is longer than the one in the work's own record."""
-    return citations(works).groupBy(F.col("citing_id").alias("id")).agg(F.collect_list("cited_id").alias("members"))

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scholarflow.session import changed_settings
+
+# So many narrow rows are sorted or aggregated by one task in little memory, and without spilling.
+ROWS_PER_TASK = 1_000_000
 # Rows per side that meet in one cell of a many-to-many join.
 TILE_ROWS = 256
 # Up to so many values are handed to a scan as a filter; more are joined.
@@ -126,5 +131,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(n_rows: int) -> int:
+    """How many tasks it takes to sort or aggregate so many rows."""
+    return -(-n_rows // ROWS_PER_TASK)
+
+
+def shuffles_sized_for(rows: DataFrame, n_rows: int) -> AbstractContextManager[None]:
+    """For the length of a block, shuffles have enough partitions for the ``n_rows`` that are made out of ``rows``."""
+    partitions = max(shuffle_partitions(rows), tasks_for(n_rows))
+    return changed_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

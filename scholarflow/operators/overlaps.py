@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.operators.joins import join_in_tiles, join_skewed, look_up
+from scholarflow.operators.joins import join_in_tiles, join_skewed, look_up, shuffles_sized_for
 from scholarflow.scratch import materialize
 
 # A set with more members than this is looked into, rather than paired up, wherever that is possible.
@@ -28,8 +28,8 @@ def as_sets(rows: DataFrame, members: Column, *others: Column | str) -> DataFram
 
 
 def fingerprint(members: Column | str) -> Column:
-    """Identifies a set of short ids by its content."""
-    return F.unhex(F.md5(F.array_join(F.sort_array(members), "/")))
+    """Identifies a set of short ids or of numbers by its content."""
+    return F.unhex(F.md5(F.array_join(F.sort_array(members).cast("array<string>"), "/")))
 
 
 def distinct_sets(sets: DataFrame, *aggregates: Column) -> DataFrame:
@@ -139,10 +139,17 @@ def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:
     listed = memberships(sets, "size", "weight", "latest")
     profiles = listed.groupBy("member").agg(F.count("*").alias("n_sets"), largest_set(large).alias("largest"))
     kept = materialize(
-        join_skewed(listed, profiles.where(F.col("n_sets") > 1), "member")
+        look_up(listed, profiles.where(F.col("n_sets") > 1), "member")
         .where(~F.col("largest.id").eqNullSafe(F.col("id")))
         .select("id", "member", "largest", "weight", "latest")
     )
+    n_pairs = kept.groupBy("id").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    with shuffles_sized_for(kept, int(n_pairs or 0)):
+        return materialize(_count_pairs(kept, listed.where(F.col("size") > large)))
+
+
+def _count_pairs(kept: DataFrame, in_large_sets: DataFrame) -> DataFrame:
+    """The pairs that recur among the ``kept`` memberships of a set, or once there and once in a set left out."""
     first = kept.withColumnsRenamed({"member": "a", "largest": "largest_a"})
     second = kept.select("id", F.col("member").alias("b"), F.col("largest").alias("largest_b"))
 
@@ -158,9 +165,8 @@ def recurring_pairs(sets: DataFrame, large: int = LARGE_SET) -> DataFrame:
         .withColumn("member", F.when(F.col("hidden_by_a"), F.col("b")).otherwise(F.col("a")))
     )
     more = F.struct("weight", "latest").alias("more")
-    in_large_sets = listed.where(F.col("size") > large).select("id", "member", more)
     return (
-        join_skewed(candidates, in_large_sets, ["id", "member"], "left")
+        look_up(candidates, in_large_sets.select("id", "member", more), ["id", "member"], "left")
         .where((F.col("n_sets") > 1) | F.col("more").isNotNull())
         .select(
             "a",

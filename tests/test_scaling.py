@@ -12,6 +12,7 @@ from scholarflow import scratch
 from scholarflow.analytics import citations, collaboration
 from scholarflow.entities import AUTHORS, WORKS
 from scholarflow.ingest.loader import load_into
+from scholarflow.operators import joins
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
 from scholarflow.sources.tables import Tables
@@ -170,3 +171,17 @@ def test_an_iteration_of_label_propagation_shuffles_no_ids(spark):
         return sum(stage.shuffleWriteBytes() for stage in stages)
 
     assert shuffled(2) - shuffled(1) < 32_000 * 50
+
+
+def test_cocitations_are_counted_in_as_many_tasks_as_their_pairs_need(spark, monkeypatch):
+    """Each of 200 works on a ring cites the next 20, which makes 38,000 pairs."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2_000)
+    ring = [work(f"W{n}", cites=[f"W{(n + step) % 200}" for step in range(1, 21)]) for n in range(200)]
+    found = []
+
+    def count_by_weight():
+        found.extend(rows_of(citations.cocitations(records(spark, WORKS, ring)).groupBy("n_together").count()))
+
+    pairing = max(stages_of(spark, count_by_weight), key=lambda stage: stage.shuffleWriteRecords())
+    assert sorted(found) == [(n_together, 200) for n_together in range(2, 20)]
+    assert (pairing.numTasks(), spark.conf.get("spark.sql.shuffle.partitions")) == (19, "8")
