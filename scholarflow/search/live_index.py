@@ -28,7 +28,7 @@ from scholarflow.concurrency import side_by_side
 from scholarflow.entities import Entity
 from scholarflow.functions.arrays import value_counts
 from scholarflow.functions.text import tokens
-from scholarflow.operators.joins import VALUES_PER_FILTER, few_values, with_values
+from scholarflow.operators.joins import VALUES_PER_FILTER, few_values, shuffle_partitions, tasks_for, with_values
 from scholarflow.scratch import temporary_folder, write_and_read
 from scholarflow.search.index_files import Selection, fills_a_file, split_into_ranges
 from scholarflow.search.indexing import lookup_keys
@@ -170,7 +170,7 @@ def _write(draft: Draft, rows: DataFrame, kind: str) -> list[Part]:
     layout = draft.layout
     if columns := _RANGE_COLUMNS.get(kind):
         options = {"parquet.page.row.count.limit": layout.rows_per_group} if layout.rows_per_group else {}
-        run = draft.write(rows.orderBy(*columns, "id"), kind, options)
+        run = draft.write(_sorted(rows, *columns, "id"), kind, options)
         written = _scan(draft.state, kind, [run])
         return split_into_ranges(run, written, columns) if len(written.inputFiles()) > 1 else [run]
     # Parquet's statistics compare a long list of ids only by its least and greatest. Bloom filters test each one.
@@ -181,6 +181,13 @@ def _write(draft: Draft, rows: DataFrame, kind: str) -> list[Part]:
     return [replace(part, counts=counts)] if counts["records"] else []
 
 
+def _sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """A record gives many index rows, so the session's number of partitions is raised where they need more."""
+    if (n_tasks := tasks_for(rows.count())) <= shuffle_partitions(rows):
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+
+
 def _count(lengths: DataFrame) -> dict[str, int]:
     n_records, n_texts, n_tokens = lengths.agg(F.count("*"), F.count_if(F.col("length") > 0), F.sum("length")).first()
     return {"records": n_records, "texts": n_texts, "tokens": n_tokens or 0}

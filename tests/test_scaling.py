@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from scholarflow.ingest.loader import load_into
 from scholarflow.operators import joins
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
+from scholarflow.search.live_index import IndexedState
 from scholarflow.sources.tables import Tables
 from tests.building import physical_plan, records, rows_of, stages_of, work, write_files
 
@@ -31,6 +33,17 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_per_file(scan) -> list[int]:
+    return [row["count"] for row in scan.select(F.input_file_name().alias("file")).groupBy("file").count().collect()]
+
+
+@pytest.fixture
+def titled(spark):
+    """3,000 works whose titles have one word in common and one of their own."""
+    key = F.concat(F.lit("W"), "id")
+    return spark.range(3_000).select(key.alias("id"), F.concat(F.lit("the "), key).alias("display_name"))
+
+
 @pytest.fixture
 def skewed(spark):
     """60,000 rows, a third of which have key 0."""
@@ -185,3 +198,11 @@ def test_cocitations_are_counted_in_as_many_tasks_as_their_pairs_need(spark, mon
     pairing = max(stages_of(spark, count_by_weight), key=lambda stage: stage.shuffleWriteRecords())
     assert sorted(found) == [(n_together, 200) for n_together in range(2, 20)]
     assert (pairing.numTasks(), spark.conf.get("spark.sql.shuffle.partitions")) == (19, "8")
+
+
+def test_a_store_sorts_its_index_in_runs_of_bounded_length(store, titled, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    dataset = replace(store, searchable=True).records(WORKS)
+    dataset.replace(titled)
+    sizes = rows_per_file(IndexedState(dataset.state(), WORKS).tokens())
+    assert sum(sizes) == 6_000 and max(sizes) < 1_000
