@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.joins import few_values
+from scholarflow.sinks.layout import split_by_file
 from scholarflow.sinks.manifests import Part
 
 # Ranges are kept to so many characters, which bounds the manifest. Longer keys only make a search open more files.
@@ -67,12 +68,5 @@ def fills_a_file(value: str, parts: Sequence[Part]) -> bool:
 
 def split_into_ranges(folder: Part, scan: DataFrame, columns: Sequence[str]) -> list[Part]:
     """One part with its range of keys for each file of a folder that has rows."""
-    metadata = scan.metadataColumn("_metadata")
-    # Spark sorts rows to find the least text, so the many rows of a word are first reduced to one.
-    values = scan.select(metadata["file_name"].alias("file"), metadata["file_size"].alias("size"), *columns).distinct()
     key = F.substring(F.make_valid_utf8(F.concat_ws(_CLOSED, *columns, F.lit(""))), 1, KEY_LENGTH)
-    ranges = values.groupBy("file", "size").agg(F.min(key), F.max(key)).collect()
-    return [
-        replace(folder, path=f"{folder.path}/{name}", n_bytes=size, keys=(low, high))
-        for name, size, low, high in sorted(ranges)
-    ]
+    return split_by_file(folder, scan, key)

@@ -76,9 +76,15 @@ def file_of(scan: DataFrame) -> Column:
 
 def split_into_buckets(folder: Part, scan: DataFrame, key: Sequence[str]) -> list[Part]:
     """One part with its range of keys for each file of a folder that has rows."""
-    by_file = scan.groupBy(file_of(scan), scan.metadataColumn("_metadata")["file_size"])
-    ranges = by_file.agg(F.min(range_key(key)), F.max(range_key(key))).collect()
-    return [replace(folder, path=path, n_bytes=size, keys=(low, high)) for path, size, low, high in sorted(ranges)]
+    return split_by_file(folder, scan, range_key(key))
+
+
+def split_by_file(folder: Part, scan: DataFrame, text: Column) -> list[Part]:
+    """One part with the least and the greatest ``text`` for each file of a folder that has rows."""
+    # Spark sorts all rows of a task to find the least text of each group, unless one of the aggregates is a collection.
+    size = F.collect_set(scan.metadataColumn("_metadata")["file_size"])[0]
+    ranges = scan.groupBy(file_of(scan)).agg(size, F.min(text), F.max(text)).collect()
+    return [replace(folder, path=path, n_bytes=n, keys=(low, high)) for path, n, low, high in sorted(ranges)]
 
 
 def mark_touched(buckets: Sequence[Part], changes: DataFrame, key: Sequence[str]) -> list[Part]:

@@ -16,7 +16,9 @@ from scholarflow.ingest.loader import load_into
 from scholarflow.operators import joins
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
+from scholarflow.search.index_files import split_into_ranges
 from scholarflow.search.live_index import IndexedState
+from scholarflow.sinks.manifests import Part
 from scholarflow.sources.tables import Tables
 from tests.building import physical_plan, records, rows_of, stages_of, work, write_files
 
@@ -206,3 +208,13 @@ def test_a_store_sorts_its_index_in_runs_of_bounded_length(store, titled, monkey
     dataset.replace(titled)
     sizes = rows_per_file(IndexedState(dataset.state(), WORKS).tokens())
     assert sum(sizes) == 6_000 and max(sizes) < 1_000
+
+
+def test_the_ranges_of_index_files_are_found_without_holding_their_rows(spark, tmp_path):
+    folder, parts = f"{tmp_path}/run", []
+    spark.range(100_000, 400_000, 1, 2).select(F.col("id").cast("string").alias("token")).write.parquet(folder)
+    run, scan = Part("tokens", "run", 0, since=1), spark.read.parquet(folder)
+    stages = stages_of(spark, lambda: parts.extend(split_into_ranges(run, scan, ["token"])))
+    assert [part.keys for part in parts] == [("100000\0", "249999\0"), ("250000\0", "399999\0")]
+    assert [part.n_bytes for part in parts] == [(tmp_path / part.path).stat().st_size for part in parts]
+    assert sum(stage.peakExecutionMemory() for stage in stages) < 300_000 * 8
