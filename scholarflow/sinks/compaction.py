@@ -62,7 +62,8 @@ def separate_ranges(draft: Draft) -> None:
 def _rewrite(draft: Draft, buckets: Sequence[Part], changes: Sequence[Part]) -> None:
     state, inputs = draft.state, [*buckets, *changes]
     rows = state.with_changes(buckets) if changes else state.scan(buckets)
-    ranged = draft.layout.sorted_into_buckets(rows, state.key, sum(part.n_bytes for part in inputs))
+    n_bytes, n_rows = sum(part.n_bytes for part in inputs), state.scan(inputs).count()
+    ranged = draft.layout.sorted_into_buckets(rows, state.key, n_bytes, n_rows)
     draft.touch(draft.add_rows(ranged, COMPACTED), _later_changes(state))
     draft.supersede(inputs)
 

@@ -153,7 +153,8 @@ class Dataset:
                 # The ranges come from a sample, which would compute the rows a second time.
                 folder = scratch.enter_context(temporary_folder(self.spark, "unsorted"))
                 rows = write_and_read(rows, f"{folder}/rows")
-                rows = self.layout.sorted_into_buckets(rows, self.key, filesystem.size_in_bytes(self.spark, folder))
+                n_bytes = filesystem.size_in_bytes(self.spark, folder)
+                rows = self.layout.sorted_into_buckets(rows, self.key, n_bytes, rows.count())
             self._write(before, rows, BASE)
 
     def insert(self, rows: DataFrame, *, based_on: int | None = None) -> None:

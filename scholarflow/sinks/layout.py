@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from scholarflow.operators.joins import tasks_for
 from scholarflow.sinks.manifests import Part
 
 _PAGES_PER_GROUP = 10
@@ -44,10 +45,14 @@ class Layout:
     rows_per_group: int | None = None
     bucket_bytes: int = 256 << 20
 
-    def sorted_into_buckets(self, rows: DataFrame, key: Sequence[str], n_bytes: int) -> DataFrame:
-        """Deal rows of about this size into ranges of their key."""
+    def sorted_into_buckets(self, rows: DataFrame, key: Sequence[str], n_bytes: int, n_rows: int) -> DataFrame:
+        """Deal rows of about this size and number into ranges of their key.
+
+        Narrow rows take many times their stored bytes while they are sorted, so their number bounds a range too.
+        """
         for_idle_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // MIN_BUCKET_BYTES)
-        return rows.repartitionByRange(max(-(-n_bytes // self.bucket_bytes), for_idle_cores, 1), *key)
+        n_ranges = max(-(-n_bytes // self.bucket_bytes), tasks_for(n_rows), for_idle_cores, 1)
+        return rows.repartitionByRange(n_ranges, *key)
 
     def order_within_files(self, rows: DataFrame, key: Sequence[str]) -> list[Column | str]:
         numeric = [item.name for item in rows.schema if isinstance(item.dataType, NumericType)]

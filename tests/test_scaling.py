@@ -16,6 +16,7 @@ from scholarflow.ingest.loader import load_into
 from scholarflow.operators import joins
 from scholarflow.operators.joins import join_in_tiles, join_skewed
 from scholarflow.operators.ranking import top_per_group
+from scholarflow.search import indexing
 from scholarflow.search.index_files import split_into_ranges
 from scholarflow.search.live_index import IndexedState
 from scholarflow.sinks.manifests import Part
@@ -218,3 +219,10 @@ def test_the_ranges_of_index_files_are_found_without_holding_their_rows(spark, t
     assert [part.keys for part in parts] == [("100000\0", "249999\0"), ("250000\0", "399999\0")]
     assert [part.n_bytes for part in parts] == [(tmp_path / part.path).stat().st_size for part in parts]
     assert sum(stage.peakExecutionMemory() for stage in stages) < 300_000 * 8
+
+
+def test_a_token_index_of_few_bytes_and_many_rows_is_sorted_in_bounded_ranges(titled, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    token_rows = indexing.tokenize_texts(titled.withColumn("abstract", F.lit("")), WORKS)
+    sizes = rows_per_file(indexing.write_token_index(token_rows, str(tmp_path / "tokens")))
+    assert sum(sizes) == 6_000 and max(sizes) < 1_000
